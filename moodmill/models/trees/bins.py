@@ -1,0 +1,121 @@
+"""Candidate thresholds, and the training rows as binned blocks."""
+
+from __future__ import annotations
+
+import math
+import sys
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from moodmill.arrays import SparseRows, pack, sortable_pairs, unpack
+from moodmill.execution import parallelism
+from moodmill.functions.hashing import SEED, random_fraction
+from moodmill.functions.vectors import entries
+from moodmill.models.base import TrainingSet
+from moodmill.models.trees.nodes import Columns
+
+# A few features can afford thresholds so fine that they are practically exact; a vocabulary cannot.
+MAX_BINS = 4096
+WIDE_TABLE_BINS = 64
+NARROW_TABLE_WIDTH = 32
+# Thresholds are quantiles of about this many rows. The trees themselves are always grown on all rows.
+ROWS_FOR_THRESHOLDS = 200_000
+ROWS_PER_BLOCK = 100_000
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The sorted (feature, threshold) pairs. Bins are numbered outwards from 0, which holds just the zeros."""
+
+    edges: np.ndarray
+    zero_edges: np.ndarray
+
+    @classmethod
+    def fit(cls, data: TrainingSet) -> Bins:
+        share = min(ROWS_FOR_THRESHOLDS / max(data.n_rows, 1), 1.0)
+        n_bins = MAX_BINS if data.width <= NARROW_TABLE_WIDTH else WIDE_TABLE_BINS
+        rows_per_bin = max(share * data.n_rows / n_bins, 1.0)
+        ascending = Window.partitionBy("feature").orderBy("value")
+        up_to = F.sum("count").over(ascending)
+        fills_bin = F.floor(up_to / rows_per_bin) > F.floor((up_to - F.col("count")) / rows_per_bin)
+        next_fills_bin = F.lead("count").over(ascending) >= rows_per_bin
+        midpoint = (F.col("value") + F.lead("value").over(ascending)) / 2
+        quantiles = (
+            data.rows.where(random_fraction("thresholds", SEED, "id") < share)
+            .select(entries("features"))
+            .groupBy("feature", "value")
+            .count()
+            .select("feature", F.when(fills_bin | next_fills_bin, midpoint).alias("edge"))
+            .dropna()
+            .toArrow()
+        )
+        features = np.arange(data.width)
+        at_zero, below_zero = sortable_pairs(features, 0.0), sortable_pairs(features, -sys.float_info.min)
+        found = sortable_pairs(quantiles["feature"].to_numpy(), quantiles["edge"].to_numpy())
+        edges = np.unique(np.concatenate((found, at_zero, below_zero)))
+        return cls(edges, np.searchsorted(edges, at_zero))
+
+    def of(self, vectors: SparseRows) -> SparseRows:
+        """The vectors with every value replaced by the number of its bin."""
+        places = np.searchsorted(self.edges, sortable_pairs(vectors.indices, vectors.values))
+        return vectors._replace(values=(places - self.zero_edges[vectors.indices]).astype(np.int16))
+
+    def upper_edges(self, features: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The thresholds that separate the given bins from the ones above."""
+        return self.edges[self.zero_edges[features] + bins.astype(np.int64)].imag
+
+
+class Block(NamedTuple):
+    """A bounded number of training rows, binned and stored by column."""
+
+    ids: np.ndarray
+    folds: np.ndarray
+    codes: np.ndarray
+    columns: Columns
+
+    def to_bytes(self) -> bytes:
+        return pack(self.ids, self.folds, self.codes, *self.columns[1:])
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Block:
+        ids, folds, codes, *columns = unpack(packed)
+        return cls(ids, folds, codes, Columns(len(ids), *columns))
+
+
+class Blocks(NamedTuple):
+    """The units of work: one row (`block`, `shard`, `packed`) per partition.
+
+    With fewer blocks than cores every block is copied to several shards, which divide the trees among them.
+    """
+
+    units: DataFrame
+    n_blocks: int
+    n_shards: int
+    rows_per_block: int
+
+    @classmethod
+    def of(cls, data: TrainingSet, bins: Bins) -> Blocks:
+        n_blocks = max(math.ceil(data.n_rows / ROWS_PER_BLOCK), 1)
+        n_shards = max(parallelism(data.spark) // n_blocks, 1)
+        width = data.width
+
+        def pack_block(key: tuple, rows: pa.Table) -> pa.Table:
+            columns = Columns.of(bins.of(SparseRows.from_arrow(rows["features"])), width)
+            block = Block(*(rows[name].to_numpy() for name in ("id", "fold", "code")), columns)
+            return pa.table({"block": pa.array([key[0]]), "packed": pa.array([block.to_bytes()], pa.binary())})
+
+        block_number = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
+        units = (
+            data.rows.select("id", "fold", data.label_code.alias("code"), "features", block_number.alias("block"))
+            .repartitionById(n_blocks, "block")
+            .groupBy("block")
+            .applyInArrow(pack_block, "block int, packed binary")
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+            .repartitionById(n_blocks * n_shards, F.col("block") * n_shards + F.col("shard"))
+        )
+        return cls(units, n_blocks, n_shards, math.ceil(data.n_rows / n_blocks))
