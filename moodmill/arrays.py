@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+GATHERED_PER_STEP = 2**17
 
 
 def _contiguous(column: ArrowColumn) -> pa.Array:
@@ -18,7 +20,9 @@ def _contiguous(column: ArrowColumn) -> pa.Array:
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where segments of the given lengths start when laid end to end, followed by the total."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    offsets = np.zeros(len(lengths) + 1, dtype=np.int64)
+    lengths.cumsum(out=offsets[1:])
+    return offsets
 
 
 def flatten_lists(column: ArrowColumn) -> tuple[np.ndarray, pa.Array]:
@@ -52,6 +56,11 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
 def places_in_runs(ordered: np.ndarray) -> np.ndarray:
     """Each element's position, from 0, within its run of equal values."""
     starts = run_starts(ordered)
@@ -119,7 +128,7 @@ class SparseRows(NamedTuple):
 
     @property
     def lengths(self) -> np.ndarray:
-        return np.diff(self.offsets)
+        return self.offsets[1:] - self.offsets[:-1]
 
     def entry_rows(self) -> np.ndarray:
         """The row number of every stored entry."""
@@ -131,6 +140,21 @@ class SparseRows(NamedTuple):
         entries = ranges(self.offsets[rows], lengths)
         return SparseRows(offsets_of(lengths), self.indices[entries], self.values[entries])
 
-    def project(self, weights: np.ndarray) -> np.ndarray:
-        """`weights` (outputs x features) times every vector, as outputs x rows."""
-        return np.stack([segment_sums(line[self.indices] * self.values, self.offsets) for line in weights])
+    def transposed(self, width: int) -> SparseRows:
+        """One row per feature, listing the rows that hold it."""
+        order = np.sort((self.indices << 32) | np.arange(len(self.indices))) & 0xFFFFFFFF
+        offsets = offsets_of(np.bincount(self.indices, minlength=width))
+        return SparseRows(offsets, self.entry_rows()[order], self.values[order])
+
+    def dot(self, matrix: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix of features x outputs. Rows of equal length share a BLAS call."""
+        matrix, values = np.ascontiguousarray(matrix), self.values.astype(matrix.dtype, copy=False)
+        product = np.empty((self.n_rows, matrix.shape[1]), dtype=matrix.dtype)
+        by_length = np.argsort(self.lengths, kind="stable")
+        lengths = self.lengths[by_length]
+        steps = offsets_of(lengths)[:-1] * matrix.shape[1] // GATHERED_PER_STEP
+        for first, stop in pairwise([*run_starts(lengths + steps), self.n_rows]):
+            rows = by_length[first:stop]
+            stored = self.offsets[rows, None] + np.arange(lengths[first])
+            product[rows] = (values[stored][:, None] @ matrix.take(self.indices[stored], axis=0))[:, 0]
+        return product

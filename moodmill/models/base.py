@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from typing import Any, Protocol
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,13 @@ class Classifier(Protocol):
         """Store the model in a new folder."""
 
 
+class CrossValidation(NamedTuple):
+    """Confusion `counts` in `FOLD_COUNTS_SCHEMA`, and a way to `refit` any combination on all rows."""
+
+    counts: DataFrame
+    refit: Callable[[int], Classifier]
+
+
 def likeliest(classes: list[str], shares: np.ndarray) -> pa.StructArray:
     """The winning class of every row of `shares` and its share, as `PREDICTION_TYPE`."""
     columns = [pa.array(classes, pa.string()).take(shares.argmax(axis=1)), pa.array(shares.max(axis=1))]
@@ -99,6 +107,14 @@ def with_prediction(rows: DataFrame, prediction: Column) -> DataFrame:
     return rows.withColumn("_prediction", prediction).withColumns(fields).drop("_prediction")
 
 
+def by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Every batch cut into its folds."""
+    for batch in batches:
+        folds = batch["fold"].to_numpy()
+        for fold in np.unique(folds):
+            yield fold, batch.filter(folds == fold)
+
+
 def fold_counts(
     combination: int, fold: int, classes: list[str], truth: np.ndarray, predicted: np.ndarray
 ) -> pa.RecordBatch:

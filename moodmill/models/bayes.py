@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodmill.execution import collect_bounded
 from moodmill.functions.literals import constant, named
 from moodmill.functions.vectors import array_sum
-from moodmill.models.base import Parameters, TrainingSet
+from moodmill.models.base import CrossValidation, Parameters, TrainingSet
 from moodmill.models.linear import LinearModel, check_model_size, held_out_counts
 from moodmill.operators.sampling import MAX_CLASSES, N_FOLDS
 
@@ -51,7 +51,7 @@ def fit_multinomial(data: TrainingSet, alpha: float = 1.0, fit_prior: bool = Tru
     return _multinomial(data.classes, _feature_totals(data, F.lit(0), 1)[0], alpha, fit_prior)
 
 
-def cross_validate_multinomial(data: TrainingSet, grid: Sequence[Parameters]) -> DataFrame:
+def cross_validate_multinomial(data: TrainingSet, grid: Sequence[Parameters]) -> CrossValidation:
     """Two scans serve the whole grid, since every fold's model follows from the other folds' sums."""
     check_model_size(data, len(grid) * N_FOLDS)
     totals = _feature_totals(data, F.col("fold"), N_FOLDS)
@@ -62,7 +62,11 @@ def cross_validate_multinomial(data: TrainingSet, grid: Sequence[Parameters]) ->
         for fold in range(N_FOLDS)
         if others[fold].any()
     }
-    return held_out_counts(data, models)
+
+    def refit(place: int) -> LinearModel:
+        return _multinomial(data.classes, totals.sum(axis=0), **grid[place])
+
+    return CrossValidation(held_out_counts(data, models), refit)
 
 
 @dataclass(frozen=True)

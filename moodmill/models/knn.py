@@ -7,44 +7,49 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.arrays import flatten_lists, places_in_runs
 from moodmill.execution import concurrently, union_all
-from moodmill.functions.literals import constant
-from moodmill.models.base import Parameters, TrainingSet
+from moodmill.models import base
+from moodmill.models.base import CrossValidation, Parameters, TrainingSet
 from moodmill.models.storage import save_model
-from moodmill.operators.metrics import confusion_counts
 from moodmill.operators.neighbours import Metric, NeighbourSearch, searchable
 
 UNIFORM, BY_DISTANCE = WEIGHTS = ("uniform", "distance")
 
 
-def _votes(neighbours: Column, weights: Column, label: Column | None = None) -> Column:
-    """The summed votes for `label`, or for any label.
+def _vote_shares(neighbour_lists: pa.Array, classes: list[str], k: int, weights: str) -> np.ndarray:
+    """Every class's share of the votes of each row's first k neighbours.
 
-    A vote by distance weighs 1 / distance, except that neighbours at distance 0 vote alone and equally.
+    A vote by distance weighs 1 / distance, except that neighbours at distance 0 vote alone and equally. Sums
+    that agree to nine decimals count as equal.
     """
-    has_exact_match = F.get(neighbours, 0)["distance"] == 0
+    offsets, neighbours = flatten_lists(neighbour_lists)
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    votes = (places_in_runs(rows) < k).astype(float)
+    if weights == BY_DISTANCE:
+        distances = neighbours.field("distance").to_numpy()
+        has_twin = distances[offsets[rows]] == 0
+        votes *= np.divide(1, distances, out=(distances == 0).astype(float), where=~has_twin)
+    sums = np.zeros((len(offsets) - 1, len(classes)))
+    np.add.at(sums, (rows, pc.index_in(neighbours.field("label"), pa.array(classes, pa.string()))), votes)
+    leaders = sums.max(axis=1, keepdims=True)
+    tied = np.where(np.round(sums, 9) == np.round(leaders, 9), leaders, sums)
+    return tied / np.where(leaders > 0, sums.sum(axis=1, keepdims=True), 1.0)
 
-    def add_vote(total: Column, neighbour: Column) -> Column:
-        vote = (
-            F.when(weights == UNIFORM, 1.0)
-            .when(has_exact_match, (neighbour["distance"] == 0).cast("double"))
-            .otherwise(1 / neighbour["distance"])
-        )
-        return total + vote if label is None else F.when(neighbour["label"] == label, total + vote).otherwise(total)
 
-    return F.aggregate(neighbours, F.lit(0.0), add_vote)
+def vote(classes: list[str], k: int, weights: str) -> Column:
+    """The struct (`predicted`, `probability`) that a row's `neighbours` elect; ties go to the first class."""
 
+    def count_votes(neighbour_lists: pa.Array) -> pa.Array:
+        return base.likeliest(classes, _vote_shares(neighbour_lists, classes, k, weights))
 
-def winning_label(neighbours: Column, weights: Column) -> Column:
-    """The label with the most votes. Sums that are equal to nine decimals go to the first label."""
-    ballots = F.transform(
-        F.array_distinct(neighbours["label"]),
-        lambda label: F.struct(F.rint(-1e9 * _votes(neighbours, weights, label)), label.alias("label")),
-    )
-    return F.array_min(ballots)["label"]
+    return F.arrow_udf(count_votes, base.PREDICTION_TYPE)("neighbours")
 
 
 @dataclass(frozen=True)
@@ -52,28 +57,28 @@ class NeighbourModel:
     """The training rows themselves, which stay a distributed table, and how they vote."""
 
     known: DataFrame
+    classes: list[str]
     width: int
     k: int
     p: int
     weights: str
 
     KIND = "neighbours"
+    SETTINGS = ("classes", "width", "k", "p", "weights")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         vector = searchable(F.col("features"), self.width)
-        search = NeighbourSearch.between(rows.withColumn("vector", vector), self.known.withColumn("vector", vector), self.k)
-        neighbours, weights = F.col("neighbours"), F.lit(self.weights)
-        share = F.try_divide(_votes(neighbours, weights, F.col("predicted")), _votes(neighbours, weights))
-        voted = search.find(Metric(self.p)).withColumn("predicted", winning_label(neighbours, weights))
-        return voted.withColumn("probability", share).drop("vector", "neighbours")
+        queries, known = (side.withColumn("vector", vector) for side in (rows, self.known))
+        found = NeighbourSearch.between(queries, known, self.k).find(Metric(self.p)).drop("vector")
+        return base.with_prediction(found, vote(self.classes, self.k, self.weights)).drop("neighbours")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        description = {"kind": self.KIND, "width": self.width, "k": self.k, "p": self.p, "weights": self.weights}
-        save_model(spark, path, description, self.known)
+        settings = {name: getattr(self, name) for name in self.SETTINGS}
+        save_model(spark, path, {"kind": self.KIND, **settings}, self.known)
 
     @classmethod
     def restore(cls, description: dict[str, Any], parameters: DataFrame) -> NeighbourModel:
-        return cls(parameters, *(description[name] for name in ("width", "k", "p", "weights")))
+        return cls(parameters, *(description[name] for name in cls.SETTINGS))
 
 
 def _check(k: int, p: int, weights: str) -> None:
@@ -83,23 +88,28 @@ def _check(k: int, p: int, weights: str) -> None:
 
 def fit_neighbours(data: TrainingSet, k: int = 3, p: int = 2, weights: str = UNIFORM) -> NeighbourModel:
     _check(k, p, weights)
-    return NeighbourModel(data.rows.select("id", "label", "features"), data.width, k, p, weights)
+    return NeighbourModel(data.rows.select("id", "label", "features"), data.classes, data.width, k, p, weights)
 
 
-def cross_validate_neighbours(data: TrainingSet, grid: Sequence[Parameters]) -> DataFrame:
+def cross_validate_neighbours(data: TrainingSet, grid: Sequence[Parameters]) -> CrossValidation:
     """One search per distance order, for the largest k, serves all folds, smaller k and both kinds of vote."""
     for parameters in grid:
         _check(**parameters)
     rows = data.rows.withColumn("vector", searchable(F.col("features"), data.width))
     search = NeighbourSearch.across_folds(rows, max(parameters["k"] for parameters in grid))
+    classes = data.classes
 
     def counts_for(p: int) -> DataFrame:
-        own = [{"combination": place, **parameters} for place, parameters in enumerate(grid) if parameters["p"] == p]
-        settings = F.inline(constant(own, "array<struct<combination: int, k: int, weights: string>>"))
-        voters = search.find(Metric(p)).select("fold", "label", "neighbours", settings)
-        voters = voters.withColumn("neighbours", F.slice("neighbours", 1, F.col("k")))
-        voted = voters.withColumn("predicted", winning_label(F.col("neighbours"), F.col("weights")))
-        return confusion_counts(voted, ["combination", "fold"])
+        def count_predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fold, own in base.by_fold(batches):
+                for place, parameters in enumerate(grid):
+                    if parameters["p"] == p:
+                        shares = _vote_shares(own["neighbours"], classes, parameters["k"], parameters["weights"])
+                        yield base.fold_counts(place, fold, classes, own["code"].to_numpy(), shares.argmax(axis=1))
+
+        found = search.find(Metric(p)).select("fold", data.label_code.alias("code"), "neighbours")
+        return found.mapInArrow(count_predictions, base.FOLD_COUNTS_SCHEMA)
 
     orders = sorted({parameters["p"] for parameters in grid})
-    return union_all(concurrently(data.spark, *(partial(counts_for, p) for p in orders)))
+    counts = union_all(concurrently(data.spark, *(partial(counts_for, p) for p in orders)))
+    return CrossValidation(counts, lambda place: fit_neighbours(data, **grid[place]))

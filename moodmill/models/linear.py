@@ -40,7 +40,7 @@ class LinearModel:
     KIND = "linear"
 
     def scores(self, vectors: SparseRows) -> np.ndarray:
-        return vectors.project(self.weights).T + self.bias
+        return vectors.dot(self.weights.T) + self.bias
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def classify(features: pa.Array) -> pa.Array:
@@ -63,17 +63,19 @@ class LinearModel:
 
 def held_out_counts(data: TrainingSet, models: Mapping[tuple[int, int], LinearModel]) -> DataFrame:
     """Confusion counts of every (combination, fold) model on its own fold, from one scan of the rows."""
-    classes = data.classes
+    classes, per_fold = data.classes, {}
+    for fold in {fold for _, fold in models}:
+        own = {combination: model for (combination, other), model in models.items() if other == fold}
+        weights = np.vstack([model.weights for model in own.values()]).T.copy()
+        per_fold[fold] = list(own), weights, np.concatenate([model.bias for model in own.values()])
 
     def count_predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, folds = SparseRows.from_arrow(batch["features"]), batch["fold"].to_numpy()
-            for held_out in np.unique(folds):
-                rows = np.flatnonzero(folds == held_out)
-                own, truth = vectors.take(rows), batch["code"].to_numpy()[rows]
-                for (combination, fold), model in models.items():
-                    if fold == held_out:
-                        yield base.fold_counts(combination, fold, classes, truth, model.scores(own).argmax(axis=1))
+        for fold, rows in base.by_fold(batches):
+            combinations, weights, bias = per_fold[fold]
+            scores = SparseRows.from_arrow(rows["features"]).dot(weights) + bias
+            winners = scores.reshape(rows.num_rows, len(combinations), len(classes)).argmax(axis=2)
+            for combination, predicted in zip(combinations, winners.T):
+                yield base.fold_counts(combination, fold, classes, rows["code"].to_numpy(), predicted)
 
     coded = data.rows.select("fold", data.label_code.alias("code"), "features")
-    return coded.mapInArrow(count_predictions, base.FOLD_COUNTS_SCHEMA)
+    return coded.where(F.col("fold").isin(*per_fold)).mapInArrow(count_predictions, base.FOLD_COUNTS_SCHEMA)

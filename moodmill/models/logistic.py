@@ -1,93 +1,199 @@
-"""Multinomial logistic regression with an elastic-net penalty, fitted by MLlib."""
+"""Multinomial logistic regression with an elastic-net penalty.
+
+MLlib fits one model at a time and scans the rows once per iteration, so twelve combinations in five folds
+cost it many thousands of scans. Here all models advance together: one scan returns the loss and gradient of
+every model that has not converged yet, and the whole grid needs as many scans as its slowest member.
+"""
 
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from moodmill.execution import cached, collect_bounded, concurrently, task_count
-from moodmill.models.base import Parameters, TrainingSet
+from moodmill.arrays import SparseRows
+from moodmill.execution import broadcasting, cached, task_count
+from moodmill.models.base import CrossValidation, Parameters, TrainingSet
 from moodmill.models.linear import LinearModel, check_model_size, held_out_counts
-from moodmill.operators.sampling import N_FOLDS
+from moodmill.operators.reduction import sum_over_partitions
+from moodmill.operators.sampling import N_FOLDS, NO_FOLD
 
 MAX_ITERATIONS = 10_000
-TOLERANCE = 1e-6
-# Every iteration is a Spark job, so a task needs this many rows to be worth scheduling.
-LEAST_ROWS_PER_TASK = 20_000
-MOST_ROWS_PER_TASK = 1_000_000
+# A model has converged when this many successful steps together lower its objective by less than this share.
+PATIENCE = 3
+TOLERANCE = 5e-5
+REMEMBERED_STEPS = 8
+SMALLEST_STEP = 1e-3
+# Every task returns a gradient as large as the models, so it needs this many rows to be worth that.
+LEAST_ROWS_PER_TASK = 10_000
+
 
+class _Descent:
+    """The search for one model: orthant-wise L-BFGS (Andrew and Gao, 2007) with a diagonal preconditioner.
 
-def _mllib_rows(data: TrainingSet, fold: Column) -> DataFrame:
-    """The rows as (`fold`, `code`, `features`) with MLlib's vector type, whose storage is nearly ours."""
-    schema = StructType.fromDDL("fold int, code int").add("features", VectorUDT())
-    arrow_schema, width = to_arrow_schema(schema), data.width
+    A point is a matrix of classes x (features + 1) whose last column holds the intercepts. The caller
+    evaluates the summed log loss at `trial` and reports it to `advance`, until `trial` is None.
+    """
 
-    def wrap_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(
+        self, moments: list[np.ndarray], fold: int, C: float, l1_ratio: float, max_iter: int = MAX_ITERATIONS
+    ) -> None:
+        if C <= 0 or not 0 <= l1_ratio <= 1:
+            raise ValueError(f"Expected C > 0 and an l1_ratio from 0 to 1, not {C} and {l1_ratio}")
+        counts, sums, squares = moments
+        self.fold, self.iterations_left = fold, max_iter
+        self.class_sizes = counts[np.arange(N_FOLDS) != fold].sum(axis=0)
+        is_penalised = np.append(np.ones(len(sums)), 0.0)
+        self.l1, self.l2 = l1_ratio / C * is_penalised, (1 - l1_ratio) / C * is_penalised
+        self.means = np.append(sums / counts.sum(), 0.0)
+        spreads = np.append(np.maximum(squares - sums**2 / counts.sum(), 1e-6 * squares), counts.sum())
+        self.inverse_curvature = 1 / (0.1 * spreads + self.l2 + 1e-12)
+        self.trial = np.zeros((counts.shape[1], len(self.means)))
+        self.trial[:, -1] = np.log(self.class_sizes + 1e-6)
+        self.point = self.trial
+        self.objectives = deque([math.inf], maxlen=PATIENCE + 1)
+        self.steps = deque(maxlen=REMEMBERED_STEPS)
+        self.gradient = self.direction = self.orthant = None
+        self.step_size = 1.0
+
+    def advance(self, loss: float, loss_gradient: np.ndarray) -> None:
+        """Accept `trial` if it lowers the objective, or else step shorter, and set the next `trial`."""
+        trial, self.trial = self.trial, None
+        objective = loss + (np.abs(trial) @ self.l1).sum() + (np.square(trial) @ self.l2).sum() / 2
+        self.iterations_left -= 1
+        if objective < self.objectives[-1]:
+            gradient = loss_gradient + self.l2 * trial
+            if self.gradient is not None:
+                move, change = trial - self.point, gradient - self.gradient
+                if (curvature := np.vdot(move, change)) > 0:
+                    self.steps.append((move, change, curvature))
+            self.point, self.gradient = trial, gradient
+            self.objectives.append(objective)
+            self._aim()
+        else:
+            self.step_size *= 0.3
+        has_converged = self.objectives[0] - self.objectives[-1] <= TOLERANCE * self.objectives[-1]
+        if not has_converged and self.step_size >= SMALLEST_STEP and self.iterations_left > 0:
+            moved = self.point + self.step_size * self.direction
+            self.trial = self._least_penalised(moved * (moved * self.orthant >= 0))
+
+    def _aim(self) -> None:
+        shrunk = self.gradient - np.clip(self.gradient, -self.l1, self.l1)
+        slope = np.where(self.point == 0, shrunk, self.gradient + self.l1 * np.sign(self.point))
+        is_free = (self.point != 0) | (slope != 0)
+
+        def precondition(vector: np.ndarray) -> np.ndarray:
+            centred = (vector - self.means * vector[:, -1:]) * self.inverse_curvature * is_free
+            centred[:, -1] -= centred @ self.means
+            return centred
+
+        remainder, shares = slope.copy(), []
+        for move, change, curvature in reversed(self.steps):
+            shares.append(np.vdot(move, remainder) / curvature)
+            remainder -= shares[-1] * change
+        scale = 0.25
+        if self.steps:
+            _, change, curvature = self.steps[-1]
+            scale = curvature / max(np.vdot(change, precondition(change)), 1e-300)
+        ascent = scale * precondition(remainder)
+        for (move, change, curvature), share in zip(self.steps, reversed(shares)):
+            ascent += (share - np.vdot(change, ascent) / curvature) * move
+        self.direction, self.step_size = -ascent * is_free, 1.0
+        self.orthant = np.where(self.point == 0, -slope, self.point) * self.l1
+
+    def _least_penalised(self, point: np.ndarray) -> np.ndarray:
+        """Shift each feature's coefficients, all alike, to where they cost least. No probability changes."""
+        if not self.l1.any():
+            return point
+        marks = point
+        if self.l2.any():
+            kinks = self.l1[0] / self.l2[0] * np.linspace(-1, 1, len(point) + 1)
+            marks = np.vstack((point, point.mean(axis=0) + kinks[:, None]))
+        used = np.flatnonzero(point.any(axis=0))
+        point[:, used] -= np.sort(marks[:, used], axis=0)[len(marks) // 2] * (self.l1[used] > 0)
+        return point
+
+    def model(self, classes: list[str]) -> LinearModel:
+        """The best point so far. A class without training rows is never predicted."""
+        return LinearModel(classes, self.point[:, :-1], np.where(self.class_sizes, self.point[:, -1], -np.inf))
+
+
+def _moments(rows: DataFrame, n_tasks: int, n_classes: int, width: int) -> list[np.ndarray]:
+    """The rows per fold and class, and every feature's sum and sum of squares."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+        counts, sums, squares = np.zeros((N_FOLDS, n_classes)), np.zeros(width), np.zeros(width)
         for batch in batches:
-            is_dense, size = np.zeros(batch.num_rows, np.int8), np.full(batch.num_rows, width, np.int32)
-            fields = list(arrow_schema.field("features").type)
-            parts = [pa.array(is_dense), pa.array(size), *batch["features"].flatten()]
-            vectors = pa.StructArray.from_arrays([p.cast(f.type) for p, f in zip(parts, fields)], fields=fields)
-            yield pa.record_batch([batch["fold"], batch["code"], vectors], schema=arrow_schema)
-
-    worthwhile = max(math.ceil(data.n_rows / LEAST_ROWS_PER_TASK), 1)
-    n_tasks = min(worthwhile, task_count(data.spark, data.n_rows, MOST_ROWS_PER_TASK))
+            vectors = SparseRows.from_arrow(batch["features"])
+            np.add.at(counts, (batch["fold"].to_numpy(), batch["code"].to_numpy()), 1)
+            sums += np.bincount(vectors.indices, vectors.values, width)
+            squares += np.bincount(vectors.indices, np.square(vectors.values), width)
+        return [counts, sums, squares]
+
+    return sum_over_partitions(rows, n_tasks, summarise)
+
+
+def _losses(rows: DataFrame, n_tasks: int, searches: Sequence[_Descent]) -> Iterator[tuple[float, np.ndarray]]:
+    """Every search's log loss and its gradient at `trial`, summed over the rows outside its fold."""
+    trials = np.stack([search.trial for search in searches], axis=1, dtype=np.float32)
+    n_classes, n_models, n_columns = trials.shape
+    held_out = np.array([search.fold for search in searches])
+    with broadcasting(rows.sparkSession, trials.reshape(-1, n_columns).T.copy()) as shared:
+
+        def summarise(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+            losses, gradients = np.zeros(n_models), np.zeros_like(shared.value)
+            for batch in batches:
+                vectors = SparseRows.from_arrow(batch["features"])
+                truth = np.arange(batch.num_rows), batch["code"].to_numpy()
+                is_training = batch["fold"].to_numpy()[:, None] != held_out
+                scores = (vectors.dot(shared.value) + shared.value[-1]).reshape(-1, n_classes, n_models)
+                scores -= scores.max(axis=1, keepdims=True)
+                errors = np.exp(scores)
+                totals = errors.sum(axis=1)
+                losses += ((np.log(totals) - scores[truth]) * is_training).sum(axis=0, dtype=float)
+                errors *= (is_training / totals)[:, None]
+                errors[truth] -= is_training
+                errors = errors.reshape(batch.num_rows, -1)
+                gradients += vectors.transposed(n_columns).dot(errors)
+                gradients[-1] += errors.sum(axis=0)
+            return [losses, gradients]
+
+        losses, gradients = sum_over_partitions(rows, n_tasks, summarise)
+    return zip(losses, gradients.T.reshape(trials.shape).swapaxes(0, 1).astype(float, order="C"))
+
+
+def _fit_together(data: TrainingSet, fold: Column, fits: Sequence[tuple[Parameters, int]]) -> list[LinearModel]:
+    """One model per (parameters, held-out fold)."""
+    if not data.n_rows:
+        raise ValueError("There are no rows to train on")
+    check_model_size(data, len(fits) * REMEMBERED_STEPS)
+    n_tasks = min(task_count(data.spark, data.n_rows), math.ceil(data.n_rows / LEAST_ROWS_PER_TASK))
     arranged = data.rows.repartition(n_tasks, "id").sortWithinPartitions("id")
-    return arranged.select(fold.alias("fold"), data.label_code.alias("code"), "features").mapInArrow(wrap_vectors, schema)
-
-
-def _fit(data: TrainingSet, rows: DataFrame, counts: np.ndarray, C: float, l1_ratio: float, max_iter: int) -> LinearModel:
-    """Fit to `rows`, of which class i has `counts[i]`. A class without rows is never predicted."""
-    present = np.flatnonzero(counts)
-    weights, bias = np.zeros((len(counts), data.width)), np.full(len(counts), -np.inf)
-    bias[present] = np.log(counts[present])
-    if len(present) > 1 and data.width:
-        estimator = LogisticRegression(
-            family="multinomial",
-            regParam=1 / (C * float(counts.sum())),
-            elasticNetParam=float(l1_ratio),
-            maxIter=max_iter,
-            tol=TOLERANCE,
-            standardization=False,
-        )
-        model = estimator.fit(rows.withColumn("label", F.array_position(F.lit(present.tolist()), F.col("code")) - 1))
-        weights[present], bias[present] = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-    return LinearModel(data.classes, weights, bias)
-
-
-def fit_logistic(data: TrainingSet, C: float = 1.0, l1_ratio: float = 0.0, max_iter: int = MAX_ITERATIONS) -> LinearModel:
+    with cached(arranged.select(fold.alias("fold"), data.label_code.alias("code"), "features")) as rows:
+        moments = _moments(rows, n_tasks, len(data.classes), data.width)
+        searches = [_Descent(moments, held_out, **parameters) for parameters, held_out in fits]
+        while active := [search for search in searches if search.trial is not None]:
+            for search, (loss, gradient) in zip(active, _losses(rows, n_tasks, active)):
+                search.advance(loss, gradient)
+    return [search.model(data.classes) for search in searches]
+
+
+def fit_logistic(data: TrainingSet, C: float, l1_ratio: float, max_iter: int = MAX_ITERATIONS) -> LinearModel:
     """Minimise `C` times the summed log loss plus the penalty on the unstandardised coefficients.
 
     The penalty is `l1_ratio` times their absolute sum plus `(1 - l1_ratio) / 2` times their squared sum.
     """
-    check_model_size(data, 1)
-    with cached(_mllib_rows(data, F.lit(0))) as rows:
-        return _fit(data, rows, np.array(list(data.sizes.values())), C, l1_ratio, max_iter)
-
-
-def cross_validate_logistic(data: TrainingSet, grid: Sequence[Parameters]) -> DataFrame:
-    """Fit every combination and fold, several at a time over one cached copy, and score them in one scan."""
-    check_model_size(data, len(grid) * N_FOLDS)
-    with cached(_mllib_rows(data, F.col("fold"))) as rows:
-        counts = np.zeros((N_FOLDS, len(data.classes)), dtype=np.int64)
-        for fold, code, count in collect_bounded(rows.groupBy("fold", "code").count(), counts.size, "fold sizes"):
-            counts[fold, code] = count
-        others = counts.sum(axis=0) - counts
-        fits = {
-            (combination, fold): partial(_fit, data, rows.where(F.col("fold") != fold), others[fold], **parameters)
-            for combination, parameters in enumerate(grid)
-            for fold in range(N_FOLDS)
-            if counts[fold].any() and others[fold].any()
-        }
-        models = dict(zip(fits, concurrently(data.spark, *fits.values())))
-    return held_out_counts(data, models)
+    return _fit_together(data, F.lit(0), [({"C": C, "l1_ratio": l1_ratio, "max_iter": max_iter}, NO_FOLD)])[0]
+
+
+def cross_validate_logistic(data: TrainingSet, grid: Sequence[Parameters]) -> CrossValidation:
+    """Every combination is also fitted to all rows in the same scans, so refitting the winner is free."""
+    keys = [(place, fold) for place in range(len(grid)) for fold in (*range(N_FOLDS), NO_FOLD)]
+    models = dict(zip(keys, _fit_together(data, F.col("fold"), [(grid[place], fold) for place, fold in keys])))
+    complete = [models.pop((place, NO_FOLD)) for place in range(len(grid))]
+    return CrossValidation(held_out_counts(data, models), complete.__getitem__)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,12 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.arrays import SparseRows, pack, sortable_pairs, unpack
-from moodmill.execution import parallelism
+from moodmill.arrays import SparseRows, offsets_of, pack, run_starts, sortable_pairs, unpack
+from moodmill.execution import checkpoint, parallelism
 from moodmill.functions.hashing import SEED, random_fraction
 from moodmill.functions.vectors import entries
 from moodmill.models.base import TrainingSet
-from moodmill.models.trees.nodes import Columns
 
 # A few features can afford thresholds so fine that they are practically exact; a vocabulary cannot.
 MAX_BINS = 4096
@@ -26,6 +26,7 @@ NARROW_TABLE_WIDTH = 32
 # Thresholds are quantiles of about this many rows. The trees themselves are always grown on all rows.
 ROWS_FOR_THRESHOLDS = 200_000
 ROWS_PER_BLOCK = 100_000
+BIN_SPAN = 2**15
 
 
 @dataclass(frozen=True)
@@ -61,30 +62,55 @@ class Bins:
         return cls(edges, np.searchsorted(edges, at_zero))
 
     def of(self, vectors: SparseRows) -> SparseRows:
-        """The vectors with every value replaced by the number of its bin."""
+        """The vectors with every value replaced by the number of its bin, and without their zeros."""
         places = np.searchsorted(self.edges, sortable_pairs(vectors.indices, vectors.values))
-        return vectors._replace(values=(places - self.zero_edges[vectors.indices]).astype(np.int16))
+        bins = places - self.zero_edges[vectors.indices]
+        return SparseRows(offsets_of(bins != 0)[vectors.offsets], vectors.indices[bins != 0], bins[bins != 0])
 
     def upper_edges(self, features: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """The thresholds that separate the given bins from the ones above."""
         return self.edges[self.zero_edges[features] + bins.astype(np.int64)].imag
 
 
+def histogram_key(feature: np.ndarray, bins: np.ndarray, code: np.ndarray, n_classes: int) -> np.ndarray:
+    """One number that sorts like (feature, bin, class)."""
+    return (feature.astype(np.int64) * BIN_SPAN + BIN_SPAN // 2 + bins) * n_classes + code
+
+
 class Block(NamedTuple):
-    """A bounded number of training rows, binned and stored by column."""
+    """A bounded number of binned training rows, stored both by row and by feature.
+
+    The `columns` are sorted by histogram key, and `runs` lists each feature's keys with their numbers of rows.
+    """
 
     ids: np.ndarray
     folds: np.ndarray
     codes: np.ndarray
-    columns: Columns
+    rows: SparseRows
+    columns: SparseRows
+    runs: SparseRows
+
+    @classmethod
+    def of(cls, table: pa.Table, width: int, n_classes: int) -> Block:
+        ids, folds, codes = (table[name].to_numpy() for name in ("id", "fold", "code"))
+        offsets, features, bins = binned = SparseRows.from_arrow(table["bins"])
+        owners = binned.entry_rows().astype(np.int32)
+        keys = histogram_key(features, bins, codes[owners], n_classes)
+        order = np.argsort(keys)
+        starts, column_offsets = run_starts(keys[order]), offsets_of(np.bincount(features, minlength=width))
+        runs = SparseRows(np.searchsorted(starts, column_offsets), keys[order[starts]], np.diff(starts, append=len(keys)))
+        columns = SparseRows(column_offsets, owners[order], bins[order])
+        return cls(ids, folds, codes, SparseRows(offsets, features.astype(np.int32), bins), columns, runs)
 
     def to_bytes(self) -> bytes:
-        return pack(self.ids, self.folds, self.codes, *self.columns[1:])
+        return pack(self.ids, self.folds, self.codes, *self.rows, *self.columns, *self.runs)
 
-    @classmethod
-    def from_bytes(cls, packed: bytes) -> Block:
-        ids, folds, codes, *columns = unpack(packed)
-        return cls(ids, folds, codes, Columns(len(ids), *columns))
+
+def read_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Block]]:
+    """The block number, shard and block of every unit of work."""
+    for unit in (unit for batch in batches for unit in batch.to_pylist()):
+        arrays = unpack(unit["packed"])
+        yield unit["block"], unit["shard"], Block(*arrays[:3], *(SparseRows(*arrays[at : at + 3]) for at in (3, 6, 9)))
 
 
 class Blocks(NamedTuple):
@@ -102,16 +128,20 @@ class Blocks(NamedTuple):
     def of(cls, data: TrainingSet, bins: Bins) -> Blocks:
         n_blocks = max(math.ceil(data.n_rows / ROWS_PER_BLOCK), 1)
         n_shards = max(parallelism(data.spark) // n_blocks, 1)
-        width = data.width
+        width, n_classes = data.width, len(data.classes)
+
+        def to_bins(features: pa.Array) -> pa.Array:
+            binned = bins.of(SparseRows.from_arrow(features))
+            return binned._replace(values=binned.values.astype(np.int16)).to_arrow()
 
         def pack_block(key: tuple, rows: pa.Table) -> pa.Table:
-            columns = Columns.of(bins.of(SparseRows.from_arrow(rows["features"])), width)
-            block = Block(*(rows[name].to_numpy() for name in ("id", "fold", "code")), columns)
-            return pa.table({"block": pa.array([key[0]]), "packed": pa.array([block.to_bytes()], pa.binary())})
+            packed = Block.of(rows, width, n_classes).to_bytes()
+            return pa.table({"block": pa.array([key[0]]), "packed": pa.array([packed], pa.binary())})
 
-        block_number = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
-        units = (
-            data.rows.select("id", "fold", data.label_code.alias("code"), "features", block_number.alias("block"))
+        binned = F.arrow_udf(to_bins, "struct<indices: array<int>, values: array<smallint>>")("features")
+        units = checkpoint(
+            data.rows.select("id", "fold", data.label_code.alias("code"), binned.alias("bins"))
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
             .repartitionById(n_blocks, "block")
             .groupBy("block")
             .applyInArrow(pack_block, "block int, packed binary")

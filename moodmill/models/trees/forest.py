@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import Any
 
 import numpy as np
@@ -15,18 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.arrays import SparseRows, dense_rows, offsets_of, run_starts, to_lists
-from moodmill.execution import broadcasting, cached, checkpoint
+from moodmill.execution import broadcasting, checkpoint
 from moodmill.functions.hashing import SEED
 from moodmill.models import base
-from moodmill.models.base import Parameters, TrainingSet
+from moodmill.models.base import CrossValidation, Parameters, TrainingSet
 from moodmill.models.storage import save_model
 from moodmill.models.trees import nodes
-from moodmill.models.trees.bins import Bins, Block, Blocks
+from moodmill.models.trees.bins import Bins, Block, Blocks, read_units
 from moodmill.models.trees.growth import RECIPE, grow
-from moodmill.operators.sampling import N_FOLDS
+from moodmill.operators.sampling import N_FOLDS, NO_FOLD
 
 CRITERIA = ("gini", "entropy")
-NO_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,7 @@ class ForestSettings:
     def recipes(self, width: int, held_out_fold: int = NO_FOLD) -> np.ndarray:
         common = (held_out_fold, self.bootstrap, self.criterion == "entropy", max(self._n_tried(width), 1))
         seeds = ((self.seed << 20) + member for member in range(self.n_estimators))
-        return np.array([(seed, *common, *self.pruning, self.min_samples_leaf) for seed in seeds], RECIPE)
+        return np.array([(seed, *common, *self.pruning, self.min_samples_leaf, 0) for seed in seeds], RECIPE)
 
 
 @dataclass(frozen=True)
@@ -78,8 +77,8 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def classify(features: pa.Array) -> pa.Array:
-            columns = nodes.Columns.of(SparseRows.from_arrow(features), self.width)
-            *_, total = nodes.accumulate_shares(columns, self.levels, [(nodes.MAX_DEPTH, 0)])
+            vectors = SparseRows.from_arrow(features)
+            *_, total = nodes.accumulate_shares(vectors, self.width, self.levels, [(nodes.MAX_DEPTH, 0)])
             return base.likeliest(self.classes, total[:, 0] / len(self.levels[0]))
 
         return base.with_prediction(rows, F.arrow_udf(classify, base.PREDICTION_TYPE)("features"))
@@ -127,17 +126,19 @@ class Forest:
         return cls(description["classes"], description["width"], levels)
 
 
+def _with_thresholds(data: TrainingSet, bins: Bins, levels: nodes.Levels) -> Forest:
+    for level in levels:
+        splits = level["feature"] != nodes.LEAF
+        level["threshold"][splits] = bins.upper_edges(level["feature"][splits], level["threshold"][splits])
+    return Forest(data.classes, data.width, levels)
+
+
 def fit_forest(data: TrainingSet, **parameters: Any) -> Forest:
     """Grow the forest that `ForestSettings(**parameters)` describes."""
     recipes = ForestSettings(**parameters).recipes(data.width)
     bins = Bins.fit(data)
     blocks = Blocks.of(replace(data, rows=data.rows.withColumn("fold", F.lit(0))), bins)
-    with cached(blocks.units):
-        levels = grow(blocks, recipes, data.width, len(data.classes))
-    for level in levels:
-        splits = level["feature"] != nodes.LEAF
-        level["threshold"][splits] = bins.upper_edges(level["feature"][splits], level["threshold"][splits])
-    return Forest(data.classes, data.width, levels)
+    return _with_thresholds(data, bins, grow(blocks, recipes, data.width, len(data.classes)))
 
 
 def _families(grid: Sequence[Parameters]) -> list[tuple[ForestSettings, dict[int, ForestSettings]]]:
@@ -160,36 +161,45 @@ def _families(grid: Sequence[Parameters]) -> list[tuple[ForestSettings, dict[int
 def _score_family(
     block: Block, fold: int, levels: nodes.Levels, members: dict[int, ForestSettings], classes: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    held_out = block.folds == fold
+    held_out = np.flatnonzero(block.folds == fold)
     prunings = sorted({member.pruning for member in members.values()})
-    for n_trees, shares in enumerate(nodes.accumulate_shares(block.columns.only(held_out), levels, prunings), 1):
+    running_sums = nodes.accumulate_shares(block.rows.take(held_out), block.columns.n_rows, levels, prunings)
+    for n_trees, shares in enumerate(running_sums, 1):
         for combination, member in members.items():
             if member.n_estimators == n_trees:
                 predicted = shares[:, prunings.index(member.pruning)].argmax(axis=1)
                 yield base.fold_counts(combination, fold, classes, block.codes[held_out], predicted)
 
 
-def cross_validate_forests(data: TrainingSet, grid: Sequence[Parameters]) -> DataFrame:
+def cross_validate_forests(data: TrainingSet, grid: Sequence[Parameters]) -> CrossValidation:
     """Grow one forest per family and fold, all at once, and read every combination's predictions off them.
 
-    The counts are exactly those that fitting each combination and fold by itself would give.
+    The counts are exactly those that fitting each combination and fold by itself would give. Single trees are
+    so cheap that they are grown on all rows too, which saves the scans of a separate refit.
     """
-    fits = [(largest, members, fold) for largest, members in _families(grid) for fold in range(N_FOLDS)]
-    recipes = np.concatenate([largest.recipes(data.width, fold) for largest, _, fold in fits])
-    first_trees = offsets_of(np.array([largest.n_estimators for largest, _, _ in fits]))
-    blocks = Blocks.of(data, Bins.fit(data))
+    families = _families(grid)
+    fits = [(largest, members, fold) for largest, members in families for fold in range(N_FOLDS)]
+    complete = [(largest, members, NO_FOLD) for largest, members in families if largest.n_estimators == 1]
+    recipes = [largest.recipes(data.width, fold) for largest, _, fold in fits + complete]
+    spans = list(pairwise(accumulate(map(len, recipes), initial=0)))
+    bins = Bins.fit(data)
+    blocks = Blocks.of(data, bins)
     classes, n_shards = data.classes, blocks.n_shards
+    levels = grow(blocks, np.concatenate(recipes), data.width, len(classes))
+
+    def refit(combination: int) -> Forest:
+        settings = ForestSettings(**grid[combination])
+        for (_, members, _), span in zip(complete, spans[len(fits) :]):
+            if combination in members:
+                return _with_thresholds(data, bins, nodes.pruned(nodes.some_trees(levels, *span), *settings.pruning))
+        return _with_thresholds(data, bins, grow(blocks, settings.recipes(data.width), data.width, len(classes)))
 
-    with cached(blocks.units), broadcasting(data.spark, grow(blocks, recipes, data.width, len(classes))) as grown:
+    with broadcasting(data.spark, levels) as grown:
 
         def count_predictions(units: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for unit in (unit for batch in units for unit in batch.to_pylist()):
-                block = Block.from_bytes(unit["packed"])
-                for place in range(unit["shard"], len(fits), n_shards):
-                    _, members, fold = fits[place]
-                    levels = nodes.some_trees(grown.value, first_trees[place], first_trees[place + 1])
-                    yield from _score_family(block, fold, levels, members, classes)
+            for _, shard, block in read_units(units):
+                for (_, members, fold), span in list(zip(fits, spans))[shard::n_shards]:
+                    yield from _score_family(block, fold, nodes.some_trees(grown.value, *span), members, classes)
 
         counts = blocks.units.mapInArrow(count_predictions, base.FOLD_COUNTS_SCHEMA)
-        cell = ["combination", "fold", "label", "predicted"]
-        return checkpoint(counts.groupBy(cell).agg(F.sum("n_rows").alias("n_rows")))
+        return CrossValidation(checkpoint(counts), refit)

@@ -8,16 +8,16 @@ collected.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 
-from moodmill.arrays import offsets_of, pack, places_in_runs, ranges, run_starts, slices_by_cost, unpack
+from moodmill.arrays import offsets_of, pack, places_in_runs, ranges, run_starts, slices_by_cost, sorted_distinct, unpack
 from moodmill.execution import broadcasting
-from moodmill.models.trees.bins import Block, Blocks
-from moodmill.models.trees.nodes import LEAF, Levels, new_nodes, open_lanes, route, some_trees
+from moodmill.models.trees.bins import BIN_SPAN, Block, Blocks, histogram_key, read_units
+from moodmill.models.trees.nodes import ENTRIES_PER_STEP, LEAF, Levels, new_nodes, open_lanes, route, some_trees
 from moodmill.operators.reduction import PARTIAL_SCHEMA, merge_partials, partial_result, sum_over_partitions
 from moodmill.operators.sampling import N_FOLDS
 
@@ -32,14 +32,12 @@ RECIPE = np.dtype(
         ("max_depth", np.int32),
         ("min_split", np.int32),
         ("min_leaf", np.int32),
+        ("n_rows", np.int64),
     ],
     align=True,
 )
 MAX_NODES = 2**25
 WORK_PER_CHUNK = 2**20
-BIN_BITS = 16
-ZERO_BIN = 2 ** (BIN_BITS - 1)
-WEIGHT_BITS = 4
 
 
 def _random_bits(seeds: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -50,14 +48,17 @@ def _random_bits(seeds: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> 31)
 
 
-def _bootstrap_weights(seeds: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
-    """How often a row is in a bootstrap sample: Poisson with mean 1, which needs no view of the other rows."""
+def _sample_weights(recipe: np.void, row_ids: np.ndarray) -> np.ndarray:
+    """How often each row is in a tree's sample. Poisson counts need no view of the other rows."""
+    if not recipe["bootstrap"]:
+        return np.ones(len(row_ids), dtype=np.uint8)
     cumulative = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
-    return np.searchsorted((cumulative * 2.0**64).astype(np.uint64), _random_bits(~seeds, row_ids))
+    draws = (_random_bits(np.array([~recipe["seed"]]), row_ids) >> 32).astype(np.uint32)
+    return (draws > (cumulative * 2**32).astype(np.uint32)[:, None]).sum(axis=0, dtype=np.uint8)
 
 
 def _tried_features(nodes: np.ndarray, recipes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(node, feature) for the distinct random features that each node tries.
+    """(node, feature) for the distinct random features of the nodes that do not try all of them.
 
     They are a random arithmetic progression modulo a prime, so every task derives the same ones cheaply.
     """
@@ -65,7 +66,7 @@ def _tried_features(nodes: np.ndarray, recipes: np.ndarray, width: int) -> tuple
     wanted = recipes["n_tried"][nodes["tree"]]
     bits = _random_bits(recipes["seed"][nodes["tree"]], nodes["node_id"])
     start, stride = (bits % prime).astype(np.int64), ((bits >> 32) % (prime - 1)).astype(np.int64) + 1
-    n_steps = wanted + (prime - width)
+    n_steps = np.where(wanted < width, wanted + (prime - width), 0)
     node = np.repeat(np.arange(len(nodes)), n_steps)
     feature = (start[node] + stride[node] * ranges(np.zeros_like(start), n_steps)) % prime
     node, feature = node[feature < width], feature[feature < width]
@@ -73,33 +74,72 @@ def _tried_features(nodes: np.ndarray, recipes: np.ndarray, width: int) -> tuple
     return node[kept], feature[kept]
 
 
-def _sum_by_key(ordered_keys: np.ndarray, weights: np.ndarray) -> bytes:
-    starts = run_starts(ordered_keys)
-    return pack(ordered_keys[starts], np.add.reduceat(weights, starts))
-
-
-def _merge_histograms(parts: list[bytes]) -> bytes:
-    keys, weights = map(np.concatenate, zip(*map(unpack, parts)))
-    order = np.argsort(keys, kind="stable")
-    return _sum_by_key(keys[order], weights[order])
-
+def _sum_by_key(parts: Iterable[Sequence[np.ndarray]]) -> bytes:
+    keys, weights = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return pack(keys[order[starts]], np.add.reduceat(weights[order], starts, dtype=np.int64))
+
+
+def _count_by_column(
+    block: Block, lanes: np.ndarray, weights: np.ndarray, trials: np.ndarray, features: np.ndarray, bases: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Histogram cells of large nodes: read the column of each tried feature, for the node in `trials`."""
+    starts = block.columns.offsets[features]
+    lengths = block.columns.offsets[features + 1] - starts
+    first_cells, own_lanes = trials["tree"] * np.int64(len(block.ids)), trials["lane"].astype(lanes.dtype)
+    for part in slices_by_cost(lengths, ENTRIES_PER_STEP):
+        cells = np.repeat(first_cells[part], lengths[part])
+        cells += block.columns.indices.take(ranges(starts[part], lengths[part]))
+        present = weights.take(cells) * (lanes.take(cells) == np.repeat(own_lanes[part], lengths[part]))
+        runs = block.runs.take(features[part])
+        sums = np.add.reduceat(present, offsets_of(runs.values)[:-1], dtype=np.int32)
+        yield (np.repeat(bases[part], runs.lengths) + runs.indices)[sums > 0], sums[sums > 0]
+
+
+def _count_by_row(
+    block: Block, lanes: np.ndarray, weights: np.ndarray, nodes: np.ndarray, is_tried: np.ndarray, bases: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Histogram cells of small nodes: read each node's rows and keep the features that it tries."""
+    node_at = np.full((len(lanes), max(lanes.max(), nodes["lane"].max(initial=0)) + np.int64(1)), -1, dtype=np.int32)
+    node_at[nodes["tree"], nodes["lane"]] = np.arange(len(nodes))
+    lowest_lanes = (node_at[:, :1] < 0).astype(lanes.dtype)
+    tree, row = np.divmod(np.flatnonzero((lanes >= lowest_lanes) & (weights > 0)), len(block.ids))
+    node = node_at[tree, lanes[tree, row]]
+    tree, row, node = tree[node >= 0], row[node >= 0], node[node >= 0]
+    stored = block.rows.take(row)
+    owners = stored.entry_rows()
+    kept = np.flatnonzero(is_tried[node[owners], stored.indices])
+    owners, n_classes = owners[kept], nodes["counts"].shape[1]
+    keys = histogram_key(stored.indices[kept], stored.values[kept], block.codes[row][owners], n_classes)
+    return bases[node][owners] + keys, weights[tree, row][owners]
+
+
+def _histogram(block: Block, samples: dict, splits: Levels, nodes: np.ndarray, recipes: np.ndarray) -> bytes:
+    """The weight of the block's non-zero values per node, tried feature, bin and class.
+
+    `samples` remembers the block's sample weights from one call to the next.
+    """
+    width, first, stop = block.columns.n_rows, nodes["tree"][0], nodes["tree"][-1] + 1
+    *splits, nodes = some_trees([*splits, nodes], first, stop)
+    recipes = recipes[first:stop]
+    lanes, _ = route(block.columns, len(block.ids), splits, len(recipes))
+    weights = np.empty(lanes.shape, dtype=np.uint8)
+    for own, recipe in zip(weights, recipes):
+        if (sample := recipe["seed"] if recipe["bootstrap"] else None) not in samples:
+            samples[sample] = _sample_weights(recipe, block.ids)
+        np.multiply(samples[sample], block.folds != recipe["held_out_fold"], out=own)
 
-def _histogram(block: Block, splits: Levels, nodes: np.ndarray, recipes: np.ndarray, width: int) -> bytes:
-    """The weight of the block's non-zero values per (tried feature of a node, bin, class)."""
-    columns, n_classes = block.columns, nodes["counts"].shape[1]
-    first, stop = nodes["tree"][0], nodes["tree"][-1] + 1
-    lanes, n_lanes = route(columns, some_trees(splits, first, stop), stop - first)
     node, feature = _tried_features(nodes, recipes, width)
-    trees = nodes["tree"][node]
-    trial, entry = columns.entries_in_lanes(lanes, n_lanes, trees - first, nodes["lane"][node], feature)
-
-    tree, row = trees[trial], columns.rows[entry]
-    weights = (block.folds[row] != recipes["held_out_fold"][tree]).astype(np.int64)
-    sampled = np.flatnonzero(recipes["bootstrap"][tree] & (weights > 0))
-    weights[sampled] = _bootstrap_weights(recipes["seed"][tree[sampled]], block.ids[row[sampled]])
-    keys = ((trial << BIN_BITS) + ZERO_BIN + columns.values[entry]) * n_classes + block.codes[row]
-    weighted_keys = np.sort(((keys << WEIGHT_BITS) | weights)[weights > 0])
-    return _sum_by_key(weighted_keys >> WEIGHT_BITS, weighted_keys % 2**WEIGHT_BITS)
+    own_recipes = recipes[nodes["tree"]]
+    is_small = nodes["counts"].sum(axis=1) / own_recipes["n_rows"] <= own_recipes["n_tried"] / width
+    is_tried = np.zeros((is_small.sum(), width), dtype=bool)
+    is_tried[own_recipes["n_tried"][is_small] == width] = True
+    by_row = is_small[node]
+    is_tried[offsets_of(is_small)[node[by_row]], feature[by_row]] = True
+    bases = np.arange(len(nodes)) * width * BIN_SPAN * nodes["counts"].shape[1]
+    large = _count_by_column(block, lanes, weights, nodes.take(node[~by_row]), feature[~by_row], bases[node[~by_row]])
+    return _sum_by_key([*large, _count_by_row(block, lanes, weights, nodes[is_small], is_tried, bases[is_small])])
 
 
 def _impurity(counts: np.ndarray, entropy: np.ndarray) -> np.ndarray:
@@ -115,16 +155,15 @@ def _best_splits(histogram: bytes, nodes: np.ndarray, recipes: np.ndarray, width
     """The node, feature, last left bin and left class counts of every node's best allowed split."""
     keys, weights = unpack(histogram)
     filled_cells, codes = np.divmod(keys, nodes["counts"].shape[1])
-    trials = (filled_cells >> BIN_BITS)[run_starts(filled_cells >> BIN_BITS)]
-    cells = np.sort(np.concatenate((filled_cells[run_starts(filled_cells)], (trials << BIN_BITS) + ZERO_BIN)))
-    trial, bins = cells >> BIN_BITS, cells % 2**BIN_BITS - ZERO_BIN
-    trial_node, trial_feature = _tried_features(nodes, recipes, width)
-    node, starts = trial_node[trial], run_starts(trial)
+    trials = sorted_distinct(filled_cells // BIN_SPAN)
+    cells = sorted_distinct(np.concatenate((filled_cells, trials * BIN_SPAN + BIN_SPAN // 2)))
+    trial = cells // BIN_SPAN
+    bins, node, starts = cells - trial * BIN_SPAN - BIN_SPAN // 2, trial // width, run_starts(trial)
 
     # The zeros of a feature are whatever the node holds beyond the stored values.
     counts = np.zeros((nodes["counts"].shape[1], len(cells)), dtype=np.int64)
     counts[codes, np.searchsorted(cells, filled_cells)] = weights
-    totals = nodes["counts"].T[:, node]
+    totals = nodes["counts"].T.take(node, axis=1)
     counts[:, bins == 0] = totals[:, starts] - np.add.reduceat(counts, starts, axis=1)
     counts[:, starts[1:]] -= totals[:, starts[:-1]]
     left = np.cumsum(counts, axis=1)
@@ -137,13 +176,14 @@ def _best_splits(histogram: bytes, nodes: np.ndarray, recipes: np.ndarray, width
     np.minimum.at(lowest, node[allowed], impurity)
     winners = allowed[impurity == lowest[node[allowed]]]
     best = winners[run_starts(node[winners])]
-    return [node[best], trial_feature[trial[best]], (bins[best] + bins[best + 1] - 1) // 2, left[:, best].T]
+    return [node[best], trial[best] % width, (bins[best] + bins[best + 1] - 1) // 2, left[:, best].T]
 
 
 def _split_level(blocks: Blocks, levels: Levels, open_nodes: np.ndarray, recipes: np.ndarray, width: int) -> list:
     """Run one level's job and return the arrays of `_best_splits` for all open nodes."""
-    costs = recipes["n_tried"][open_nodes["tree"]].astype(np.int64) * 8
-    costs[run_starts(open_nodes["tree"])] += blocks.rows_per_block
+    n_tried, first_nodes = recipes["n_tried"][open_nodes["tree"]].astype(np.int64), run_starts(open_nodes["tree"])
+    costs = n_tried % width * 8 + width // 16
+    costs[first_nodes] += blocks.rows_per_block * (1 + 16 * n_tried[first_nodes] // width)
     n_shards = blocks.n_shards
     chunks = list(slices_by_cost(costs, min(WORK_PER_CHUNK, int(offsets_of(costs)[-1]) // n_shards + 1)))
     splits_so_far = [level[level["feature"] != LEAF] for level in levels[:-1]]
@@ -152,11 +192,11 @@ def _split_level(blocks: Blocks, levels: Levels, open_nodes: np.ndarray, recipes
 
         def count_rows(units: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             splits, nodes, all_recipes, parts = shared.value
-            for unit in (unit for batch in units for unit in batch.to_pylist()):
-                block = Block.from_bytes(unit["packed"])
-                for chunk in range(unit["shard"], len(parts), n_shards):
-                    histogram = _histogram(block, splits, nodes[parts[chunk]], all_recipes, width)
-                    yield partial_result(chunk, unit["block"], histogram)
+            for number, shard, block in read_units(units):
+                samples = {}
+                for chunk in range(shard, len(parts), n_shards):
+                    histogram = _histogram(block, samples, splits, nodes[parts[chunk]], all_recipes)
+                    yield partial_result(chunk, number, histogram)
 
         def choose_splits(histograms: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, nodes, all_recipes, parts = shared.value
@@ -166,7 +206,7 @@ def _split_level(blocks: Blocks, levels: Levels, open_nodes: np.ndarray, recipes
                 yield partial_result(merged["item"], 0, pack(node + part.start, *split))
 
         partial = blocks.units.mapInArrow(count_rows, PARTIAL_SCHEMA)
-        complete = merge_partials(partial, blocks.n_blocks, _merge_histograms)
+        complete = merge_partials(partial, blocks.n_blocks, lambda parts: _sum_by_key(map(unpack, parts)))
         chosen = complete.mapInArrow(choose_splits, PARTIAL_SCHEMA).toArrow().sort_by("item")
     return [np.concatenate(arrays) for arrays in zip(*map(unpack, chosen["packed"].to_pylist()))]
 
@@ -178,10 +218,9 @@ def _root_counts(blocks: Blocks, recipes: np.ndarray, n_classes: int) -> np.ndar
 
     def count_samples(units: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
         totals = np.zeros((len(samples), N_FOLDS * n_classes))
-        for unit in (unit for batch in units for unit in batch.to_pylist()):
-            block = Block.from_bytes(unit["packed"])
-            for place in range(unit["shard"], len(samples), n_shards):
-                weights = _bootstrap_weights(samples["seed"][[place]], block.ids) if samples["bootstrap"][place] else None
+        for _, shard, block in read_units(units):
+            for place in range(shard, len(samples), n_shards):
+                weights = _sample_weights(samples[place], block.ids)
                 totals[place] += np.bincount(block.folds * n_classes + block.codes, weights, totals.shape[1])
         return [totals]
 
@@ -194,6 +233,8 @@ def _root_counts(blocks: Blocks, recipes: np.ndarray, n_classes: int) -> np.ndar
 def grow(blocks: Blocks, recipes: np.ndarray, width: int, n_classes: int) -> Levels:
     """One tree per recipe, with bin numbers for thresholds."""
     levels = [new_nodes(np.arange(len(recipes)), 1, _root_counts(blocks, recipes, n_classes))]
+    recipes = recipes.copy()
+    recipes["n_rows"] = levels[0]["counts"].sum(axis=1)
     last_lanes = np.zeros(len(recipes), dtype=np.int64)
     while width:
         level = levels[-1]

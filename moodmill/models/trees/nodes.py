@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 
-from moodmill.arrays import SparseRows, offsets_of, places_in_runs, ranges, run_starts, slices_by_cost
+from moodmill.arrays import SparseRows, places_in_runs, ranges, slices_by_cost
 
 LEAF = -1
 MAX_DEPTH = 30
-ENTRIES_PER_STEP = 2**16
+ENTRIES_PER_STEP = 2**15
 LANES_PER_STEP = 2**20
 
 Levels = list[np.ndarray]
@@ -60,67 +59,50 @@ def some_trees(levels: Levels, first: int, stop: int) -> Levels:
     return parts
 
 
-class Columns(NamedTuple):
-    """Sparse rows stored by feature, without their zeros."""
-
-    n_rows: int
-    offsets: np.ndarray
-    rows: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, vectors: SparseRows, width: int) -> Columns:
-        stored = np.flatnonzero(vectors.values)
-        order = stored[np.argsort(vectors.indices[stored], kind="stable")]
-        offsets = offsets_of(np.bincount(vectors.indices[stored], minlength=width))
-        return cls(vectors.n_rows, offsets, vectors.entry_rows()[order].astype(np.int32), vectors.values[order])
-
-    def only(self, wanted: np.ndarray) -> Columns:
-        """The rows for which the mask `wanted` holds."""
-        kept = wanted[self.rows]
-        rows = offsets_of(wanted)[self.rows[kept]]
-        return Columns(int(wanted.sum()), offsets_of(kept)[self.offsets], rows, self.values[kept])
-
-    def entries_in_lanes(
-        self, lanes: np.ndarray, n_lanes: int, tree: np.ndarray, lane: np.ndarray, feature: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """(request, entry) for every stored entry of a requested feature whose row is in the requested lane.
-
-        A column is read once per tree, however many of the tree's nodes ask for it.
-        """
-        keys = tree.astype(np.int64) * len(self.offsets) + feature
-        requests = np.argsort(keys)
-        bounds = np.append(run_starts(keys[requests]), len(requests))
-        scans = requests[bounds[:-1]]
-        slots = np.repeat(np.arange(len(scans)) * n_lanes, np.diff(bounds)) + lane[requests]
-        starts, first_cells = self.offsets[feature[scans]], tree[scans].astype(np.int64) * self.n_rows
-        lengths = self.offsets[feature[scans] + 1] - starts
-        found = [(requests[:0], requests[:0])]
-        for part in slices_by_cost(lengths + n_lanes // 4, ENTRIES_PER_STEP):
-            own = slice(bounds[part.start], bounds[part.stop])
-            asked = np.full((part.stop - part.start) * n_lanes, -1, dtype=np.int32)
-            asked[slots[own] - part.start * n_lanes] = requests[own]
-            entry = ranges(starts[part], lengths[part])
-            cells = np.repeat(first_cells[part], lengths[part])
-            cells += self.rows.take(entry)
-            slot = np.repeat(np.arange(0, len(asked), n_lanes), lengths[part])
-            slot += lanes.take(cells)
-            request = asked.take(slot)
-            hits = np.flatnonzero(request >= 0)
-            found.append((request[hits], entry[hits]))
-        return tuple(map(np.concatenate, zip(*found)))
-
-
-def route(columns: Columns, levels: Levels, n_trees: int) -> tuple[np.ndarray, int]:
-    """The lane of every row in every tree after all splits in `levels`, and how many lanes there are."""
+def pruned(levels: Levels, max_depth: int, min_split: int) -> Levels:
+    """The trees as they would have grown under tighter limits."""
+    kept, is_reached = [], np.ones(len(levels[0]), dtype=bool)
+    for depth, level in enumerate(levels):
+        may_split = (depth < max_depth) & (level["counts"].sum(axis=1) >= min_split)
+        kept.append(level[is_reached])
+        kept[-1]["feature"][~may_split[is_reached]] = LEAF
+        is_reached = np.repeat(may_split[level["feature"] != LEAF], 2)
+    return kept
+
+
+def _apply_splits(columns: SparseRows, splits: np.ndarray, lanes: np.ndarray, n_lanes: int) -> None:
+    """Move the rows that one level's splits send away from zero's side.
+
+    A column is read once per tree, however many of the tree's nodes split on it.
+    """
+    keys = splits["tree"].astype(np.int64) * columns.n_rows + splits["feature"]
+    scans, scan_of_split = np.unique(keys, return_inverse=True)
+    trees, features = np.divmod(scans, columns.n_rows)
+    starts = columns.offsets[features]
+    lengths = columns.offsets[features + 1] - starts
+    thresholds, moved_lanes = splits["threshold"].copy(), splits["moved_lane"].astype(lanes.dtype)
+    for part in slices_by_cost(lengths + n_lanes, ENTRIES_PER_STEP):
+        own = np.flatnonzero((scan_of_split >= part.start) & (scan_of_split < part.stop))
+        split_at = np.full((part.stop - part.start, n_lanes), -1)
+        split_at[scan_of_split[own] - part.start, splits["lane"][own]] = own
+        entries = ranges(starts[part], lengths[part])
+        cells = np.repeat(trees[part] * lanes.shape[1], lengths[part]) + columns.indices.take(entries)
+        split = split_at.take(np.repeat(np.arange(0, split_at.size, n_lanes), lengths[part]) + lanes.take(cells))
+        met = np.flatnonzero(split >= 0)
+        threshold = thresholds.take(split.take(met))
+        moving = met[(columns.values.take(entries.take(met)) <= threshold) != (0 <= threshold)]
+        lanes.put(cells.take(moving), moved_lanes.take(split.take(moving)))
+
+
+def route(columns: SparseRows, n_rows: int, levels: Levels, n_trees: int) -> tuple[np.ndarray, int]:
+    """The lane of every row in every tree after all splits in `levels`, and how many lanes there are.
+
+    `columns` holds the rows transposed, one line per feature.
+    """
     n_lanes = 1 + max((int(level["moved_lane"].max(initial=0)) for level in levels), default=0)
-    lanes = np.zeros((n_trees, columns.n_rows), dtype=np.min_scalar_type(n_lanes))
+    lanes = np.zeros((n_trees, n_rows), dtype=np.min_scalar_type(n_lanes))
     for level in levels:
-        splits = level[level["feature"] != LEAF]
-        node, entry = columns.entries_in_lanes(lanes, n_lanes, splits["tree"], splits["lane"], splits["feature"])
-        threshold = splits["threshold"][node]
-        moves = (columns.values[entry] <= threshold) != (0 <= threshold)
-        lanes[splits["tree"][node[moves]], columns.rows[entry[moves]]] = splits["moved_lane"][node[moves]]
+        _apply_splits(columns, level[level["feature"] != LEAF], lanes, n_lanes)
     return lanes, n_lanes
 
 
@@ -138,15 +120,16 @@ def _shares_by_lane(levels: Levels, n_trees: int, n_lanes: int, prunings: Sequen
     return by_lane
 
 
-def accumulate_shares(columns: Columns, levels: Levels, prunings: Sequence[tuple[int, int]]) -> Iterator[np.ndarray]:
+def accumulate_shares(rows: SparseRows, width: int, levels: Levels, prunings: Sequence[tuple[int, int]]) -> Iterator[np.ndarray]:
     """After each tree, the class shares summed over the trees so far, as rows x prunings x classes.
 
     A pruning (max depth, least rows to split) stops a row early, just as if the tree had been grown so.
     """
-    total = np.zeros((columns.n_rows, len(prunings), levels[0]["counts"].shape[1]))
-    for part in slices_by_cost(np.full(len(levels[0]), columns.n_rows), LANES_PER_STEP):
+    columns = rows.transposed(width)
+    total = np.zeros((rows.n_rows, len(prunings), levels[0]["counts"].shape[1]))
+    for part in slices_by_cost(np.full(len(levels[0]), rows.n_rows), LANES_PER_STEP):
         trees, n_trees = some_trees(levels, part.start, part.stop), part.stop - part.start
-        lanes, n_lanes = route(columns, trees, n_trees)
+        lanes, n_lanes = route(columns, rows.n_rows, trees, n_trees)
         for shares, own_lanes in zip(_shares_by_lane(trees, n_trees, n_lanes, prunings), lanes):
             total += shares.take(own_lanes, axis=0)
             yield total

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from itertools import product, zip_longest
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.execution import collect_bounded
 from moodmill.models import bayes, knn, logistic, trees
-from moodmill.models.base import Classifier, Parameters, TrainingSet
+from moodmill.models.base import Classifier, CrossValidation, Parameters, TrainingSet
 from moodmill.models.linear import LinearModel
 from moodmill.models.storage import read_model
 from moodmill.operators.metrics import SCORERS, summary_scores
@@ -26,8 +27,7 @@ class Algorithm:
 
     name_format: str
     defaults: Parameters
-    fit: Callable[..., Classifier]
-    cross_validate: Callable[[TrainingSet, Sequence[Parameters]], DataFrame]
+    cross_validate: Callable[[TrainingSet, Sequence[Parameters]], CrossValidation]
 
     def combinations(self, grid: Mapping[str, Sequence[Any]]) -> list[Parameters]:
         """Every combination of the listed values; parameters that are not listed keep their default."""
@@ -41,25 +41,21 @@ ALGORITHMS = {
     "knn": Algorithm(
         "kNN_K{k}_P{p}_{weights}",
         {"k": 5, "p": 2, "weights": knn.UNIFORM},
-        knn.fit_neighbours,
         knn.cross_validate_neighbours,
     ),
     "naive_bayes": Algorithm(
         "NB_Alpha{alpha}_Prior{fit_prior}",
         {"alpha": 1.0, "fit_prior": True},
-        bayes.fit_multinomial,
         bayes.cross_validate_multinomial,
     ),
     "logistic_regression": Algorithm(
         "LR_C{C}_L1ratio{l1_ratio}",
         {"C": 1.0, "l1_ratio": 0, "max_iter": logistic.MAX_ITERATIONS},
-        logistic.fit_logistic,
         logistic.cross_validate_logistic,
     ),
     "decision_tree": Algorithm(
         "DT_{criterion}_D{max_depth}_S{min_samples_split}_L{min_samples_leaf}_{max_features}",
         {"criterion": "gini", "max_depth": None, "min_samples_split": 2, "min_samples_leaf": 1, "max_features": None},
-        trees.fit_forest,
         trees.cross_validate_forests,
     ),
     "random_forest": Algorithm(
@@ -73,7 +69,6 @@ ALGORITHMS = {
             "max_features": "sqrt",
             "criterion": "gini",
         },
-        trees.fit_forest,
         trees.cross_validate_forests,
     ),
 }
@@ -104,6 +99,7 @@ class Trial(NamedTuple):
     name: str
     parameters: Parameters
     scores: dict[str, float | None]
+    refit: Callable[[], Classifier]
 
 
 def search_grid(
@@ -118,14 +114,15 @@ def search_grid(
     if not data.n_rows:
         raise ValueError("There are no rows to train on")
     combinations = algorithm.combinations(grid)
-    per_fold = summary_scores(algorithm.cross_validate(data, combinations), ["combination", "fold"])
+    counts, refit = algorithm.cross_validate(data, combinations)
+    cells = counts.groupBy("combination", "fold", "label", "predicted").agg(F.sum("n_rows").alias("n_rows"))
+    per_fold = summary_scores(cells.coalesce(1), ["combination", "fold"])
     means = per_fold.groupBy("combination").agg(F.array(*map(F.avg, SCORERS)))
     found = dict(collect_bounded(means, len(combinations), "combinations"))
-    unscored = [None] * len(SCORERS)
-    trials = (
-        Trial(algorithm.name_format.format(**parameters), parameters, dict(zip(SCORERS, found.get(place, unscored))))
-        for place, parameters in enumerate(combinations)
-    )
+    trials = []
+    for place, parameters in enumerate(combinations):
+        scores = dict(zip_longest(SCORERS, found.get(place, ())))
+        trials.append(Trial(algorithm.name_format.format(**parameters), parameters, scores, partial(refit, place)))
     return sorted(trials, key=lambda trial: -round(trial.scores[scorer] or 0.0, 9))
 
 

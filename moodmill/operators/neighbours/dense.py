@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.arrays import dense_rows
+from moodmill.arrays import dense_rows, slices_by_cost
 from moodmill.execution import parallelism, task_count
 from moodmill.functions.hashing import SEED, random_fraction
-from moodmill.operators.neighbours.tiles import Metric, Pairs, Probe, with_cells
+from moodmill.operators.neighbours.tiles import Metric, Probe, Shortlist, with_cells
 
 POINTS_PER_BOX_AND_DIMENSION = 64
 SMALLEST_BOX = 64
@@ -26,7 +26,8 @@ SMALLEST_BOX = 64
 SAMPLED_PER_BOX = 32
 MAX_SAMPLED_VALUES = 2**23
 VALUES_PER_TASK = 2**19
-DISTANCES_PER_STEP = 2**15
+DISTANCES_PER_BLOCK = 2**15
+CANCELLATION = 1e-12
 # An approximate search covers this multiple of the distance that a neighbour is expected to lie away along
 # the axes that the tree cuts.
 APPROXIMATE_REACH = 0.8
@@ -93,7 +94,7 @@ class BoxIndex:
         box_size = max(min(POINTS_PER_BOX_AND_DIMENSION * width, n_points / parallelism(spark)), SMALLEST_BOX)
         share = min(SAMPLED_PER_BOX / box_size, MAX_SAMPLED_VALUES / n_values)
         chosen = candidates.where(random_fraction("boxes", SEED, "point") < share)
-        sample = chosen.select("point", "scope", "vector").toArrow().sort_by("point")
+        sample = chosen.select("point.low", "scope", "vector").toArrow().sort_by("low")
         scopes, trees = sample["scope"].to_numpy(), {}
         for scope in np.unique(scopes):
             points = dense_rows(sample["vector"].filter(scopes == scope))
@@ -123,20 +124,27 @@ class BoxIndex:
             visits.append((rows[visitors], boxes))
         return with_cells(points, *map(np.concatenate, zip(*visits)))
 
-    def compare(self, cell: int, queries: pa.Table, candidates: pa.Table, probe: Probe) -> Iterator[Pairs]:
-        metric = probe.metric
-        vectors, axes = dense_rows(queries["vector"]), dense_rows(candidates["vector"]).T.copy()
-        barred, folds = queries["barred_fold"].to_numpy(), candidates["fold"].to_numpy()
-        radii = queries["radius"].to_numpy()
-        last = min(probe.k, len(folds)) - 1
-        step = max(DISTANCES_PER_STEP // len(folds), 1)
-        for start in range(0, len(vectors), step):
-            block = slice(start, start + step)
-            allowed = barred[block, None] != folds
-            power_sums = np.where(allowed, 0.0, np.inf)
-            for position, axis in zip(vectors[block].T, axes):
-                power_sums += metric.power(position[:, None] - axis)
-            kth = metric.distance(np.partition(power_sums, last, axis=1)[:, last])
-            limits = metric.power_limit(np.minimum(kth, radii[block]))
-            query, candidate = np.nonzero(allowed & (power_sums <= limits[:, None]))
-            yield query + start, candidate, power_sums[query, candidate]
+    def compare(self, cell: int, queries: pa.Table, known: pa.Table, best: Shortlist) -> None:
+        metric, ours, theirs = best.probe.metric, dense_rows(queries["vector"]), dense_rows(known["vector"])
+        everyone, axes, squares = np.arange(len(theirs)), theirs.T.copy(), np.square(theirs).sum(axis=1)
+        last = min(best.probe.k, len(theirs)) - 1
+
+        def bounds(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The power sums from below and from above. A matrix product is quick, but cancels digits."""
+            if metric.p == 2:
+                apart, products = np.square(block).sum(axis=1)[:, None] + squares, 2 * block @ axes
+                return apart * (1 - CANCELLATION) - products, apart * (1 + CANCELLATION) - products
+            exact = np.zeros((len(block), len(theirs)))
+            for positions, axis in zip(block.T, axes):
+                exact += metric.power(positions[:, None] - axis)
+            return exact, exact
+
+        def hopeful_pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for part in slices_by_cost(np.full(len(ours), len(theirs)), DISTANCES_PER_BLOCK):
+                query, (lower, upper) = np.arange(part.start, part.stop), bounds(ours[part])
+                upper = np.where(best.is_barred(query[:, None], everyone), np.inf, upper)
+                kth = metric.power_limit(metric.distance(np.partition(upper, last, axis=1)[:, last]))
+                rows, candidate = np.nonzero(lower <= np.minimum(best.limits[query], kth)[:, None])
+                yield query[rows], candidate
+
+        best.consider(hopeful_pairs(), lambda query, other: metric.power(ours[query] - theirs[other]).sum(axis=1))

@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from moodmill.execution import checkpoint, concurrently
+from moodmill.execution import checkpoint, concurrently, task_count
 from moodmill.functions.hashing import fingerprint
 from moodmill.functions.vectors import to_dense
 from moodmill.operators.lookup import salted_join
 from moodmill.operators.neighbours.dense import BoxIndex
 from moodmill.operators.neighbours.sparse import TermIndex, with_anchors
-from moodmill.operators.neighbours.tiles import CellIndex, Metric, Probe, probe_cells
+from moodmill.operators.neighbours.tiles import CellIndex, Metric, Probe, merge_neighbours, probe_cells
+from moodmill.operators.ranking import first_rows
+from moodmill.operators.sampling import NO_FOLD
 
 MAX_DENSE_WIDTH = 64
-NO_FOLD = -1
+POINTS_PER_MERGE = 50_000
 
 
 def searchable(features: Column, width: int) -> Column:
@@ -29,45 +31,34 @@ def searchable(features: Column, width: int) -> Column:
 
 
 class Points(NamedTuple):
-    """Rows collapsed into one point per distinct vector, named after the smallest id that has it.
+    """Rows collapsed into one `point` per distinct vector, scope and fold.
 
-    `members` keeps a point's k smallest ids, as no further copy can ever be among anyone's k nearest.
+    A point's `members` are its k rows with the smallest ids; no further copy can be among anyone's k nearest.
     """
 
-    members: DataFrame
+    table: DataFrame
     n_points: int
     n_values: int
 
     @classmethod
     def collapse(cls, keyed: DataFrame, k: int) -> Points:
-        copies = Window.partitionBy("_copies").orderBy("id")
-        label = ["label"] if "label" in keyed.columns else []
-        kept = (
-            keyed.select("id", *label, "vector", "_copies", F.col("_scope").alias("scope"), F.col("_fold").alias("fold"))
-            .withColumn("place", F.row_number().over(copies))
-            .where(F.col("place") <= k)
-        )
-        members = checkpoint(kept.withColumn("point", F.first("id").over(copies)))
-        values = "vector" if isinstance(keyed.schema["vector"].dataType, ArrayType) else "vector.values"
-        n_points, n_values = members.where("place = 1").agg(F.count("*"), F.sum(F.size(values))).first()
-        return cls(members, n_points, n_values or 0)
-
-    @property
-    def distinct(self) -> DataFrame:
-        return self.members.where("place = 1")
+        member = F.struct(*(name for name in ("id", "label") if name in keyed.columns))
+        own = (F.col(f"_{name}").alias(name) for name in ("point", "scope", "fold"))
+        kept = first_rows(keyed.select(*own, "vector", member.alias("member")), ["point"], ["member.id"], k)
+        members = F.sort_array(F.collect_list("member").over(Window.partitionBy("point")))
+        table = checkpoint(kept.withColumn("members", members).where("place = 1").drop("member", "place"))
+        values = "vector" if _is_dense(keyed) else "vector.values"
+        n_points, n_values = table.agg(F.count("*"), F.sum(F.size(values))).first()
+        return cls(table, n_points, n_values or 0)
 
 
-def _keyed(rows: DataFrame, scope: Column, fold: Column) -> DataFrame:
-    marked = rows.withColumns({"_scope": scope.cast("bigint"), "_fold": fold.cast("int")})
-    return marked.withColumn("_copies", fingerprint("_scope", "_fold", "vector"))
+def _is_dense(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["vector"].dataType, ArrayType)
 
 
-def _closest(pairs: DataFrame, tie_break: str, k: int, *carried: str) -> DataFrame:
-    """Per `point`, its k closest pairs as the sorted array `neighbours`. A pair found twice counts once."""
-    place = F.dense_rank().over(Window.partitionBy("point").orderBy("distance", tie_break))
-    neighbours = F.sort_array(F.collect_set(F.struct("distance", tie_break, *carried)))
-    best = pairs.withColumn("place", place).where(F.col("place") <= k)
-    return best.groupBy("point").agg(neighbours.alias("neighbours"))
+def _keyed(rows: DataFrame, scope: Column, fold: Column) -> DataFrame:
+    marked = rows.withColumns({"_scope": scope.cast("bigint"), "_fold": fold.cast("int")})
+    return marked.withColumn("_point", fingerprint("_scope", "_fold", "vector"))
 
 
 @dataclass(frozen=True)
@@ -112,8 +103,7 @@ class NeighbourSearch:
         collapses = (partial(Points.collapse, side, k + skip_self) for side in sides)
         n_queries, *points = concurrently(queries.sparkSession, queries.count, *collapses)
         known = points[-1]
-        kind = BoxIndex if isinstance(queries.schema["vector"].dataType, ArrayType) else TermIndex
-        index = kind.build(known.distinct, known.n_points, known.n_values)
+        index = (BoxIndex if _is_dense(queries) else TermIndex).build(*known)
         return cls(queries, n_queries, points[0], known, index, k, skip_self, skip_own_fold)
 
     def find(self, metric: Metric, exact: bool = True) -> DataFrame:
@@ -122,33 +112,27 @@ class NeighbourSearch:
         Distances are rounded to nine decimals and ties go to the smaller id. Without `exact`, cells that are
         unlikely to matter are skipped; the distances are still true, but a few neighbours may be missed.
         """
-        depth = self.k + self.skip_self
-        members = self.candidate_points.members
-        label = ["label"] if "label" in members.columns else []
-        pairs = self._nearest_points(Probe(metric, depth, True, exact)).select("point", F.inline("neighbours"))
-        holders = members.select(F.col("point").alias("neighbour"), "id", *label)
-        rows = salted_join(pairs, holders, "neighbour", ["point"], depth * self.query_points.n_points)
-        named_points = self.query_points.distinct.select("point", "_copies")
-        answers = _closest(rows, "id", depth, *label).join(named_points, "point").drop("point")
-
-        found = F.coalesce("neighbours", F.array().cast(answers.schema["neighbours"].dataType))
-        if self.skip_self:
-            found = F.slice(F.filter(found, lambda neighbour: neighbour["id"] != F.col("id")), 1, self.k)
-        answered = salted_join(self.queries, answers, "_copies", ["id"], self.n_queries)
-        return answered.withColumn("neighbours", found).drop("_copies", "_scope", "_fold")
-
-    def _nearest_points(self, probe: Probe) -> DataFrame:
+        probe = Probe(metric, self.k + self.skip_self, first=True, exact=exact)
         barred = F.col("fold") if self.skip_own_fold else F.lit(NO_FOLD)
-        queries = self.query_points.distinct.select("point", "scope", barred.alias("barred_fold"), "vector")
-        candidates = self.candidate_points.distinct.select("point", "scope", "fold", "vector")
+        queries = self.query_points.table.select("point", "scope", barred.alias("barred_fold"), "vector")
+        known = self.candidate_points.table
         n_points = max(self.query_points.n_points, self.candidate_points.n_points)
         unlimited = F.lit(math.inf)
 
-        likely = with_anchors(candidates, probe) if isinstance(self.index, TermIndex) else candidates
+        likely = with_anchors(known, probe) if isinstance(self.index, TermIndex) else known
         first = probe_cells(queries.withColumn("radius", unlimited), likely, n_points, self.index, probe)
-        so_far = checkpoint(_closest(first, "neighbour", probe.k))
-
+        so_far = checkpoint(self._closest(first, probe.k))
         radii = so_far.select("point", F.get("neighbours", probe.k - 1)["distance"].alias("radius"))
         bounded = queries.join(radii, "point", "left").withColumn("radius", F.coalesce("radius", unlimited))
-        second = probe_cells(bounded, candidates, n_points, self.index, probe._replace(first=False))
-        return _closest(second.unionByName(so_far.select("point", F.inline("neighbours"))), "neighbour", probe.k)
+        second = probe_cells(bounded, known, n_points, self.index, probe._replace(first=False))
+        answers = self._closest(second.unionByName(so_far), probe.k).withColumnRenamed("point", "_point")
+
+        found = F.coalesce("neighbours", F.array().cast(answers.schema["neighbours"].dataType))
+        if self.skip_self:
+            found = F.slice(F.filter(found, lambda neighbour: neighbour["id"] != F.col("id")), 1, self.k)
+        answered = salted_join(self.queries, answers, "_point", ["id"], self.n_queries)
+        return answered.withColumn("neighbours", found).drop("_point", "_scope", "_fold")
+
+    def _closest(self, found: DataFrame, k: int) -> DataFrame:
+        n_tasks = task_count(found.sparkSession, self.query_points.n_points, POINTS_PER_MERGE)
+        return merge_neighbours(found.repartition(n_tasks, "point"), k)

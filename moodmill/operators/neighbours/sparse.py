@@ -1,14 +1,10 @@
 """Cells for sparse vectors: an inverted index with prefix filtering.
 
 Features are ordered from rare to common. If the first feature that two vectors share is w, then all that
-either holds before w counts in full towards their distance. With `before` and `rest` for a vector's parts
-ahead of w and from w on,
-
-    distance^p >= |before_q|^p + |before_c|^p + abs(|rest_q| - |rest_c|)^p.
-
-So a query meets a candidate under a feature only while that bound is within its radius. Common features come
-last, where little of the radius is left, which keeps their long posting lists from pairing everything with
-everything (after Bayardo, Ma and Srikant, 2007, and Anastasiu and Karypis, 2014).
+either holds ahead of w counts in full towards their distance. So a query has to meet a candidate under w only
+while those two beginnings together fit into its radius. Common features come last, where little of the radius
+is left, which keeps their long posting lists from pairing everything with everything (after Bayardo, Ma and
+Srikant, "Scaling up all pairs similarity search", 2007).
 
 Of the candidates that share nothing with a query the shortest are the nearest. Those few, the anchors, are
 compared with every query. This requires that a feature which can be negative is stored in every vector.
@@ -18,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.arrays import (
-    SparseRows,
-    offsets_of,
-    ranges,
-    run_starts,
-    segment_sums,
-    slices_by_cost,
-    sortable_pairs,
-)
+from moodmill.arrays import SparseRows, ranges, run_starts, sortable_pairs, sorted_distinct
 from moodmill.execution import task_count
-from moodmill.operators.neighbours.tiles import DECIMALS, Metric, Pairs, Probe, with_cells
+from moodmill.functions.vectors import entries
+from moodmill.operators.neighbours.sparse_pairs import Profile, Sketches, power_sums
+from moodmill.operators.neighbours.tiles import DECIMALS, Metric, Probe, Shortlist, with_cells
 from moodmill.operators.ranking import first_rows
 
 # The first probe pairs vectors that share a feature within this leading share of their weight.
@@ -46,93 +35,56 @@ APPROXIMATE_REACH = 0.7
 # Only the most common features need an order among themselves; all others go first, by index.
 MAX_RANKED_FEATURES = 2**18
 POSTINGS_PER_CELL = 2**18
-# A feature's postings are banded by the weight ahead of them, so that a query can skip the late bands.
+# Posting lists longer than this are banded by the weight ahead of the feature, so queries skip late bands.
+BANDED_ABOVE = 2**15
 N_BANDS = 8
-WORK_PER_STEP = 2**17
-QUERIES_PER_STEP = 128
-FIXED_POINT = 2**40
-BOUND_TOLERANCE = 1e-4
-
-
-class Profile(NamedTuple):
-    """Vectors in feature order with their power sums, and per entry its row and the power sum ahead of it."""
-
-    vectors: SparseRows
-    totals: np.ndarray
-    rows: np.ndarray
-    before: np.ndarray
-
-    @classmethod
-    def of(cls, vectors: SparseRows, metric: Metric) -> Profile:
-        # Running sums in fixed point make a vector's profile independent of the batch that it arrives in.
-        powers, rows = metric.power(vectors.values), vectors.entry_rows()
-        totals = segment_sums(powers, vectors.offsets)
-        unit = np.where(totals > 0, totals / FIXED_POINT, 1.0)[rows]
-        running = offsets_of((powers / unit).astype(np.int64))
-        return cls(vectors, totals, rows, (running[:-1] - running[vectors.offsets[rows]]) * unit)
-
-    def is_leading(self) -> np.ndarray:
-        return self.before <= LEADING_SHARE * self.totals[self.rows]
-
-    def rest(self, entries: np.ndarray, metric: Metric) -> np.ndarray:
-        """The length of the vector from each of `entries` on."""
-        return np.maximum(self.totals[self.rows[entries]] - self.before[entries], 0.0) ** (1 / metric.p)
+PROBES_PER_BLOCK = 64
+CANDIDATES_PER_BLOCK = 256
 
 
 def with_anchors(candidates: DataFrame, probe: Probe) -> DataFrame:
     """The candidates plus, marked as `anchor`, a copy of the k shortest of every scope and fold."""
     p = probe.metric.p
     power_sum = F.aggregate("vector.values", F.lit(0.0), lambda total, value: total + F.abs(value) ** p)
-    measured = candidates.withColumn("length", F.rint(power_sum * 10**DECIMALS))
-    shortest = first_rows(measured, ["scope", "fold"], ["length", "point"], probe.k).select(candidates.columns)
-    return candidates.withColumn("anchor", F.lit(False)).unionByName(shortest.withColumn("anchor", F.lit(True)))
-
-
-def _power_sums(
-    queries: Profile, block: slice, query: np.ndarray, candidates: SparseRows, candidate: np.ndarray, metric: Metric
-) -> np.ndarray:
-    """The exact power sums of pairs whose queries lie in `block`. Equal vectors give exactly 0."""
-    own = slice(queries.vectors.offsets[block.start], queries.vectors.offsets[block.stop])
-    features, columns = np.unique(queries.vectors.indices[own], return_inverse=True)
-    width = len(features) + 1
-    column_of = np.zeros(features.max(initial=0) + 2, dtype=np.intp)
-    column_of[features] = np.arange(1, width)
-    dense = np.zeros((block.stop - block.start) * width)
-    dense[(queries.rows[own] - block.start) * width + columns + 1] = queries.vectors.values[own]
-
-    sums = queries.totals[query]
-    lengths = candidates.offsets[candidate + 1] - candidates.offsets[candidate]
-    for part in slices_by_cost(lengths, WORK_PER_STEP // 4):
-        theirs = candidates.take(candidate[part])
-        places = np.repeat((query[part] - block.start) * width, lengths[part])
-        places += column_of.take(theirs.indices, mode="clip")
-        ours = dense[places]
-        sums[part] += segment_sums(metric.power(ours - theirs.values) - metric.power(ours), theirs.offsets)
-    return sums
+    order = [F.rint(power_sum * 10**DECIMALS), F.col("members")[0]["id"]]
+    anchors = first_rows(candidates, ["scope", "fold"], order, probe.k).drop("place")
+    return candidates.withColumn("anchor", F.lit(False)).union(anchors.withColumn("anchor", F.lit(True)))
+
+
+def _anchors(points: pa.RecordBatch | pa.Table, probe: Probe) -> np.ndarray:
+    return np.flatnonzero(points["anchor"].to_numpy(zero_copy_only=False) if probe.first else [])
+
+
+def _leading(points: Profile) -> np.ndarray:
+    return np.flatnonzero(points.before <= LEADING_SHARE * points.totals[points.rows])
 
 
 @dataclass(frozen=True)
 class TermIndex:
-    """Postings, dealt into `n_tasks` cells by feature and band."""
+    """Postings, dealt into `n_tasks` cells by feature and, from rank `first_banded` on, by band."""
 
     common_features: pa.Array
+    first_banded: int
     mean_power_sums: dict[int, float]
     n_tasks: int
 
     @classmethod
     def build(cls, candidates: DataFrame, n_points: int, n_values: int) -> TermIndex:
-        stored = candidates.select(F.inline(F.arrays_zip("vector.indices", "vector.values")).alias("feature", "value"))
         common = (
-            stored.groupBy("feature")
+            candidates.select(entries("vector"))
+            .groupBy("feature")
             .agg(F.count("*").alias("df"), *(F.sum(F.abs("value") ** p).alias(f"sum_{p}") for p in (1, 2)))
             .orderBy(F.desc("df"), "feature")
             .limit(MAX_RANKED_FEATURES)
             .toArrow()
             .sort_by([("df", "ascending"), ("feature", "ascending")])
         )
-        means = {p: common[f"sum_{p}"].to_numpy().sum() / max(n_points, 1) for p in (1, 2)}
-        n_cells = task_count(candidates.sparkSession, n_values, POSTINGS_PER_CELL)
-        return cls(common["feature"].combine_chunks(), means, n_cells)
+        return cls(
+            common_features=common["feature"].combine_chunks(),
+            first_banded=int(np.searchsorted(common["df"].to_numpy(), BANDED_ABOVE, side="right")),
+            mean_power_sums={p: common[f"sum_{p}"].to_numpy().sum() / max(n_points, 1) for p in (1, 2)},
+            n_tasks=task_count(candidates.sparkSession, n_values, POSTINGS_PER_CELL),
+        )
 
     def _in_rarity_order(self, points: pa.RecordBatch, metric: Metric) -> tuple[pa.RecordBatch, Profile]:
         """Renumber the features: common ones by rank from 0, all others below 0."""
@@ -142,103 +94,99 @@ class TermIndex:
         order = np.argsort((vectors.entry_rows() << 33) + ranks)
         ranked = SparseRows(vectors.offsets, ranks[order], vectors.values[order])
         column = points.schema.get_field_index("vector")
-        return points.set_column(column, "vector", ranked.to_arrow()), Profile.of(ranked, metric)
+        field = points.schema.field(column)
+        return points.set_column(column, field, ranked.to_arrow().cast(field.type)), Profile.of(ranked, metric)
 
-    def _bands(self, before: np.ndarray, metric: Metric) -> np.ndarray:
+    def _bands(self, features: np.ndarray, before: np.ndarray, metric: Metric) -> np.ndarray:
         band_width = (self.mean_power_sums.get(metric.p) or 1.0) / N_BANDS
-        return np.minimum(before / band_width, N_BANDS - 1).astype(np.int64)
-
-    def _cells(self, features: np.ndarray, bands: np.ndarray | int) -> np.ndarray:
-        return (features * (N_BANDS + 1) + bands) % self.n_tasks
+        return np.minimum(before / band_width, N_BANDS - 1).astype(np.int64) * (features >= self.first_banded)
 
-    def _postings(self, candidates: Profile, probe: Probe) -> tuple[np.ndarray, np.ndarray]:
-        """The entries that are indexed for this probe, and their cells."""
-        features = candidates.vectors.indices
+    def _postings(self, points: Profile, probe: Probe) -> tuple[np.ndarray, np.ndarray]:
+        """The entries under which candidates are filed for this probe, and their cells."""
+        features = points.vectors.indices
         if probe.first:
-            leading = np.flatnonzero(candidates.is_leading())
-            return leading, self._cells(features[leading], 0)
-        return np.arange(len(features)), self._cells(features, self._bands(candidates.before, probe.metric))
+            leading = _leading(points)
+            return leading, features[leading] % self.n_tasks
+        return np.arange(len(features)), self._cells(features, self._bands(features, points.before, probe.metric))
+
+    def _cells(self, features: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        return (features + bands * max(self.n_tasks // N_BANDS, 1)) % self.n_tasks
 
     @staticmethod
-    def _allowances(queries: Profile, radii: np.ndarray, probe: Probe) -> np.ndarray:
-        """Per query entry, how much a candidate may hold ahead of that feature; negative if none qualifies."""
+    def _probes(points: Profile, radii: np.ndarray, probe: Probe) -> tuple[np.ndarray, np.ndarray]:
+        """The entries that queries look up, and how much a candidate may hold ahead of each."""
         if probe.first:
-            return np.where(queries.is_leading(), np.inf, -1.0)
+            leading = _leading(points)
+            return leading, np.full(len(leading), np.inf)
         reach = 1.0 if probe.exact else APPROXIMATE_REACH
-        return reach * probe.metric.power_limit(radii)[queries.rows] - queries.before
+        allowances = reach * probe.metric.power_limit(radii)[points.rows] - points.before
+        return np.flatnonzero(allowances >= 0), allowances[allowances >= 0]
 
     def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
         points, profile = self._in_rarity_order(points, probe.metric)
-        entries, cells = self._postings(profile, probe)
-        rows = profile.rows[entries]
-        if probe.first:
-            anchors = np.flatnonzero(points["anchor"].to_numpy(zero_copy_only=False))
-            rows = np.concatenate((rows, np.repeat(anchors, self.n_tasks)))
-            cells = np.concatenate((cells, np.tile(np.arange(self.n_tasks), len(anchors))))
-        return with_cells(points, rows, cells)
+        filed, cells = self._postings(profile, probe)
+        anchors = _anchors(points, probe)
+        rows = np.concatenate((profile.rows[filed], np.repeat(anchors, self.n_tasks)))
+        return with_cells(points, rows, np.concatenate((cells, np.tile(np.arange(self.n_tasks), len(anchors)))))
 
     def place_queries(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
         points, profile = self._in_rarity_order(points, probe.metric)
+        asked, allowances = self._probes(profile, points["radius"].to_numpy(), probe)
+        n_bands = self._bands(profile.vectors.indices[asked], allowances, probe.metric) * (not probe.first) + 1
+        asked = np.repeat(asked, n_bands)
+        cells = self._cells(profile.vectors.indices[asked], ranges(np.zeros_like(n_bands), n_bands))
+        rows = profile.rows[asked]
         if probe.first:
-            entries, cells = self._postings(profile, probe)
-            empty = np.flatnonzero(profile.vectors.lengths == 0)
-            rows = np.concatenate((profile.rows[entries], empty))
-            return with_cells(points, rows, np.concatenate((cells, np.zeros_like(empty))))
-        allowances = self._allowances(profile, points["radius"].to_numpy(), probe)
-        entries = np.flatnonzero(allowances >= 0)
-        n_bands = self._bands(allowances[entries], probe.metric) + 1
-        entries, bands = np.repeat(entries, n_bands), ranges(np.zeros_like(n_bands), n_bands)
-        return with_cells(points, profile.rows[entries], self._cells(profile.vectors.indices[entries], bands))
-
-    def compare(self, cell: int, queries: pa.Table, candidates: pa.Table, probe: Probe) -> Iterator[Pairs]:
-        metric, radii = probe.metric, queries["radius"].to_numpy()
-        ours, theirs = (Profile.of(SparseRows.from_arrow(side["vector"]), metric) for side in (queries, candidates))
-        barred, folds = queries["barred_fold"].to_numpy(), candidates["fold"].to_numpy()
-        anchors = np.flatnonzero(candidates["anchor"].to_numpy() if probe.first else [])
-        limits = metric.power_limit(radii)
-        shortlists = self._shortlists(cell, ours, theirs, radii, probe)
-
-        features = np.concatenate((ours.vectors.indices, theirs.vectors.indices))
-        compact = pa.array(features).dictionary_encode().indices.to_numpy().astype(np.intp)
-        our_features, their_features = np.split(compact, [len(ours.rows)])
-        ours = ours._replace(vectors=ours.vectors._replace(indices=our_features))
-        their_vectors = theirs.vectors._replace(indices=their_features)
-
-        for block, pairs in shortlists:
-            to_anchors = (np.arange(block.start, block.stop)[:, None] << 32) | anchors
-            pairs = np.sort(np.concatenate((pairs, to_anchors.ravel())))
-            pairs = pairs[run_starts(pairs)]
-            pairs = pairs[barred[pairs >> 32] != folds[pairs & 0xFFFFFFFF]]
-            query, candidate = pairs >> 32, pairs & 0xFFFFFFFF
-            power_sums = _power_sums(ours, block, query, their_vectors, candidate, metric)
-            close = power_sums <= limits[query]
-            yield query[close], candidate[close], power_sums[close]
-
-    def _shortlists(
+            rows, cells = np.append(rows, np.arange(points.num_rows)), np.append(cells, self._home_cells(profile))
+        return with_cells(points, rows, cells)
+
+    def _home_cells(self, queries: Profile) -> np.ndarray:
+        """Where each query meets the anchors: in the cell of its rarest feature, if it has any."""
+        rarest = np.append(queries.vectors.indices, 0)[queries.vectors.offsets[:-1]]
+        return np.where(queries.vectors.lengths, rarest % self.n_tasks, 0)
+
+    def compare(self, cell: int, queries: pa.Table, known: pa.Table, best: Shortlist) -> None:
+        probe, metric = best.probe, best.probe.metric
+        sides = [Profile.of(SparseRows.from_arrow(side["vector"]), metric) for side in (queries, known)]
+        our_sketches, their_sketches = (Sketches.of(side, len(self.common_features) - 1, metric) for side in sides)
+        ours, theirs = sides
+
+        def hopeful_pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            yield np.flatnonzero(self._home_cells(ours) == cell)[:, None], _anchors(known, probe)
+            for query, candidate in self._meetings(cell, ours, theirs, queries["radius"].to_numpy(), probe):
+                bounds = our_sketches.take(query).lower_bounds(their_sketches.take(candidate), metric)
+                if probe.first:
+                    # Any k candidates give a valid radius, so the most promising ones are enough.
+                    np.putmask(bounds, best.is_barred(query[:, None], candidate), np.inf)
+                    columns = np.argpartition(bounds, min(probe.k, len(candidate)) - 1, axis=1)[:, : probe.k]
+                    yield query[:, None], candidate[columns]
+                else:
+                    rows, columns = np.divmod(np.flatnonzero(bounds <= best.limits[query, None]), len(candidate))
+                    yield query[rows], candidate[columns]
+
+        best.consider(hopeful_pairs(), lambda query, other: power_sums(ours, query, theirs.vectors, other, metric))
+
+    def _meetings(
         self, cell: int, ours: Profile, theirs: Profile, radii: np.ndarray, probe: Probe
-    ) -> Iterator[tuple[slice, np.ndarray]]:
-        """Per block of queries, the pairs (query << 32 | candidate) whose lower bound is within the radius."""
-        metric = probe.metric
-        entries, cells = self._postings(theirs, probe)
-        postings = entries[cells == cell]
-        postings = postings[np.lexsort((theirs.before[postings], theirs.vectors.indices[postings]))]
-        features, before, holders = theirs.vectors.indices[postings], theirs.before[postings], theirs.rows[postings]
-        their_rest = theirs.rest(postings, metric)
-
-        allowances = self._allowances(ours, radii, probe)
-        probing = np.flatnonzero(allowances >= 0)
-        starts = np.searchsorted(features, ours.vectors.indices[probing])
-        last_allowed = sortable_pairs(ours.vectors.indices[probing], allowances[probing])
-        ends = np.searchsorted(sortable_pairs(features, before), last_allowed, side="right")
-        counts, askers, our_rest = ends - starts, ours.rows[probing], ours.rest(probing, metric)
-        spare = (metric.power_limit(radii) + BOUND_TOLERANCE * ours.totals)[askers] - ours.before[probing]
-        spent = before - BOUND_TOLERANCE * theirs.totals[holders]
-
-        costs = np.bincount(askers, counts, len(radii)).astype(np.int64)
-        costs += WORK_PER_STEP // QUERIES_PER_STEP + 8 * ours.vectors.lengths
-        for block in slices_by_cost(costs, WORK_PER_STEP):
-            own = slice(*np.searchsorted(askers, (block.start, block.stop)))
-            met = ranges(starts[own], counts[own])
-            bounds = spent[met] + metric.power(np.repeat(our_rest[own], counts[own]) - their_rest[met])
-            hopeful = np.flatnonzero(bounds <= np.repeat(spare[own], counts[own]))
-            yield block, (np.repeat(askers[own], counts[own])[hopeful] << 32) | holders[met[hopeful]]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few queries that look up the same or adjacent features, with the candidates that they allow."""
+        filed, cells = self._postings(theirs, probe)
+        filed = filed[cells == cell]
+        filed = filed[np.lexsort((theirs.before[filed], theirs.vectors.indices[filed]))]
+        features, holders = theirs.vectors.indices[filed], theirs.rows[filed]
+
+        asked, allowances = self._probes(ours, radii, probe)
+        is_here = np.isin(ours.vectors.indices[asked], features)
+        wanted, askers = ours.vectors.indices[asked[is_here]], ours.rows[asked[is_here]]
+        last_allowed = sortable_pairs(wanted, allowances[is_here])
+        starts = np.searchsorted(features, wanted)
+        ends = np.searchsorted(sortable_pairs(features, theirs.before[filed]), last_allowed, side="right")
+        useful = np.flatnonzero(ends > starts)
+        useful = useful[np.argsort(ends[useful], kind="stable")]
+        for first in range(0, len(useful), PROBES_PER_BLOCK):
+            block = useful[first : first + PROBES_PER_BLOCK]
+            widest = block[run_starts(starts[block]) - 1]
+            met = ranges(starts[widest], ends[widest] - starts[widest])
+            query, candidates = sorted_distinct(askers[block]), sorted_distinct(holders[met])
+            for start in range(0, len(candidates), CANDIDATES_PER_BLOCK):
+                yield query, candidates[start : start + CANDIDATES_PER_BLOCK]

@@ -7,19 +7,21 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from moodmill.arrays import offsets_of, places_in_runs, run_starts, to_lists
+from moodmill.arrays import flatten_lists, offsets_of, places_in_runs, run_starts, sorted_distinct, to_lists
+from moodmill.operators.lookup import Dictionary
 
 DECIMALS = 9
 # Searching this much beyond a rounded distance finds every candidate that ties with it.
 TIE_MARGIN = 2 * 10.0**-DECIMALS
 POINTS_PER_TILE = 200_000
-PAIR_SCHEMA = "point bigint, neighbour bigint, distance double"
-
-Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+LOW_HALF = 2**32 - 1
+PAIRS_PER_STEP = 2**17
 
 
 class Metric(NamedTuple):
@@ -36,7 +38,6 @@ class Metric(NamedTuple):
 
     def distance(self, power_sums: np.ndarray) -> np.ndarray:
         """Distances as they are compared and reported: rounded, so that summation order breaks no tie."""
-        power_sums = np.maximum(power_sums, 0.0)
         return np.round(power_sums ** (1 / self.p) if self.rooted else power_sums, DECIMALS)
 
     def power_limit(self, distances: np.ndarray) -> np.ndarray:
@@ -60,6 +61,54 @@ class Probe(NamedTuple):
     exact: bool
 
 
+class Shortlist:
+    """The closest pairs found in a tile so far, and per query the power limit that a new pair has to meet."""
+
+    def __init__(self, queries: pa.Table, known: pa.Table, probe: Probe) -> None:
+        self.probe, self.limits = probe, probe.metric.power_limit(queries["radius"].to_numpy())
+        self._points, self._members = queries["point"], known["members"]
+        self._barred, self._folds = queries["barred_fold"].to_numpy(), known["fold"].to_numpy()
+        offsets, members = flatten_lists(self._members)
+        self._first_ids = members.field("id").to_numpy()[offsets[:-1]]
+        self._pairs, self._distances = np.empty(0, dtype=np.int64), np.empty(0)
+
+    def is_barred(self, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        return self._barred[query] == self._folds[candidate]
+
+    def consider(self, hopeful: Iterator[tuple[np.ndarray, np.ndarray]], measure: Callable) -> None:
+        """Take in (query, candidate) rows, a bounded number at a time. `measure` gives their power sums."""
+        waiting, n_waiting = [self._pairs[:0]], 0
+        for query, candidate in hopeful:
+            waiting.append(((query << 32) | candidate).ravel())
+            n_waiting += len(waiting[-1])
+            if n_waiting >= max(PAIRS_PER_STEP, len(self._pairs)):
+                self._admit(np.concatenate(waiting), measure)
+                waiting, n_waiting = [self._pairs[:0]], 0
+        self._admit(np.concatenate(waiting), measure)
+
+    def _admit(self, pairs: np.ndarray, measure: Callable) -> None:
+        pairs = sorted_distinct(pairs)
+        pairs = pairs[~self.is_barred(pairs >> 32, pairs & LOW_HALF)]
+        power_sums = measure(pairs >> 32, pairs & LOW_HALF)
+        is_close = power_sums <= self.limits[pairs >> 32]
+        pairs = np.append(self._pairs, pairs[is_close])
+        distances = np.append(self._distances, self.probe.metric.distance(power_sums[is_close]))
+        kept = _k_smallest(pairs >> 32, distances, self._first_ids[pairs & LOW_HALF], self.probe.k)
+        self._pairs, self._distances = pairs[kept], distances[kept]
+        is_kth = places_in_runs(self._pairs >> 32) == self.probe.k - 1
+        self.limits[self._pairs[is_kth] >> 32] = self.probe.metric.power_limit(self._distances[is_kth])
+
+    def neighbours(self) -> pa.Table:
+        """(`point`, `neighbours`), with each candidate replaced by the rows that it stands for."""
+        offsets, members = flatten_lists(self._members.take(self._pairs & LOW_HALF))
+        columns = [np.repeat(self._distances, np.diff(offsets)), *members.flatten()]
+        found = pa.StructArray.from_arrays(columns, ["distance", *members.type.names])
+        return _keep_nearest(self._points, np.repeat(self._pairs >> 32, np.diff(offsets)), found, self.probe.k)
+
+
+Placement = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
+
+
 class CellIndex(Protocol):
     """Divides the search into cells. Its methods run inside tasks, on batches of points."""
 
@@ -71,37 +120,37 @@ class CellIndex(Protocol):
     def place_queries(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
         """Add `cells`: where each query has to look."""
 
-    def compare(self, cell: int, queries: pa.Table, candidates: pa.Table, probe: Probe) -> Iterator[Pairs]:
-        """Yield (query row, candidate row, power sum) for the pairs that may be among the nearest."""
+    def compare(self, cell: int, queries: pa.Table, known: pa.Table, best: Shortlist) -> None:
+        """Have `best` consider every pair of the tile that may be among a query's nearest."""
 
 
 def with_cells(points: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     """Append the list column `cells` from (row, cell) pairs, which may repeat."""
-    pairs = np.sort((rows.astype(np.int64) << 32) | cells)
-    pairs = pairs[run_starts(pairs)]
+    pairs = sorted_distinct((rows << 32) | cells)
     offsets = offsets_of(np.bincount(pairs >> 32, minlength=points.num_rows))
-    return points.append_column("cells", to_lists(offsets, pairs & 0xFFFFFFFF))
+    return points.append_column("cells", to_lists(offsets, pairs & LOW_HALF))
 
 
-def _placed(points: DataFrame, place: Callable[[pa.RecordBatch, Probe], pa.RecordBatch], probe: Probe) -> DataFrame:
+def _placed(points: DataFrame, place: Placement, probe: Probe) -> DataFrame:
     def place_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (place(batch, probe) for batch in batches)
 
-    schema = StructType([*points.schema, StructField("cells", ArrayType(LongType()))]).toNullable()
+    schema = StructType([*points.schema, StructField("cells", ArrayType(LongType()))])
     return points.mapInArrow(place_points, schema).withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def _cut_crowded_cells(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add `tile`, dealing each side of a cell into slices. Cells that lack one side drop out here."""
-    cell = ["scope", "cell"]
+    cell = F.struct("scope", "cell").alias("scoped_cell")
     n_slices = F.ceil(F.count("*") / POINTS_PER_TILE)
-    grid = queries.groupBy(cell).agg(n_slices.alias("n_rows"))
-    grid = grid.join(candidates.groupBy(cell).agg(n_slices.alias("n_columns")), cell)
+    rows = queries.groupBy(cell).agg(n_slices.alias("n_rows"))
+    columns = candidates.groupBy(cell).agg(n_slices.alias("n_columns"))
+    grid = Dictionary.of(rows.join(columns, "scoped_cell"), "scoped_cell")
 
     def tiled(side: DataFrame, dealt: str, copied: str) -> DataFrame:
         return (
-            side.join(grid, cell)
-            .withColumn(dealt, F.pmod(F.xxhash64("point"), F.col(f"n_{dealt}s")))
+            grid.join(side.select("*", cell), grid.table, "scoped_cell", ["point"])
+            .withColumn(dealt, F.pmod(F.col("point.low"), F.col(f"n_{dealt}s")))
             .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"n_{copied}s") - 1)))
             .select(*side.columns, (F.col("row") * F.col("n_columns") + F.col("column")).alias("tile"))
         )
@@ -109,31 +158,67 @@ def _cut_crowded_cells(queries: DataFrame, candidates: DataFrame) -> tuple[DataF
     return tiled(queries, "row", "column"), tiled(candidates, "column", "row")
 
 
-def probe_cells(queries: DataFrame, candidates: DataFrame, n_points: int, index: CellIndex, probe: Probe) -> DataFrame:
-    """Each query's k closest candidates in every cell that it visits, as rows of `PAIR_SCHEMA`.
+def _k_smallest(owners: np.ndarray, distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each owner's k smallest distinct (distance, id), in order."""
+    order = np.lexsort((ids, distances, owners))
+    is_repeat = (np.diff(ids[order]) == 0) & (np.diff(owners[order]) == 0)
+    order = np.delete(order, np.flatnonzero(is_repeat) + 1)
+    return order[places_in_runs(owners[order]) < k]
+
+
+def _keep_nearest(points: pa.Array, owners: np.ndarray, found: pa.StructArray, k: int) -> pa.Table:
+    best = _k_smallest(owners, found.field("distance").to_numpy(), found.field("id").to_numpy(), k)
+    starts = run_starts(owners[best])
+    neighbours = to_lists(np.append(starts, len(best)), found.take(best))
+    return pa.table({"point": points.take(owners[best][starts]), "neighbours": neighbours})
+
+
+def merge_neighbours(found: DataFrame, k: int) -> DataFrame:
+    """One row per `point` with the k nearest of all its lists, for a table that is partitioned by point."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            lists = pa.concat_tables([*unfinished, pa.table(batch.columns, batch.schema.names)])
+            points = lists["point"].combine_chunks()
+            is_new = np.any([np.diff(half.to_numpy()) != 0 for half in points.flatten()], axis=0)
+            first_rows = np.maximum.accumulate(np.append(0, is_new) * np.arange(len(points)))
+            offsets, neighbours = flatten_lists(lists["neighbours"])
+            merged = _keep_nearest(points, np.repeat(first_rows, np.diff(offsets)), neighbours, k)
+            yield from merged[:-1].to_batches()
+            unfinished = [merged[-1:]]
+        for last in unfinished:
+            yield from last.to_batches()
+
+    return found.sortWithinPartitions("point.high", "point.low").mapInArrow(merge, found.schema)
+
+
+def probe_cells(queries: DataFrame, known: DataFrame, n_points: int, index: CellIndex, probe: Probe) -> DataFrame:
+    """For every cell that a query visits, its `point` and its k nearest `neighbours` there.
 
     `n_points` is the size of the larger side; if that fits one tile, no cell can be crowded.
     """
-
-    def search_tile(key: tuple, own_queries: pa.Table, own_candidates: pa.Table) -> pa.Table:
-        query_ids, candidate_ids = own_queries["point"].to_numpy(), own_candidates["point"].to_numpy()
-        found = [(query_ids[:0], candidate_ids[:0], np.empty(0))]
-        if len(query_ids) and len(candidate_ids):
-            for query, candidate, power_sums in index.compare(key[0].as_py(), own_queries, own_candidates, probe):
-                neighbours, distances = candidate_ids[candidate], probe.metric.distance(power_sums)
-                order = np.lexsort((neighbours, distances, query))
-                best = order[places_in_runs(query[order]) < probe.k]
-                found.append((query_ids[query[best]], neighbours[best], distances[best]))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["point", "neighbour", "distance"])
-
-    sides = _placed(queries, index.place_queries, probe), _placed(candidates, index.place_candidates, probe)
+    neighbour = StructType([StructField("distance", DoubleType()), *known.schema["members"].dataType.elementType])
+    schema = StructType([queries.schema["point"], StructField("neighbours", ArrayType(neighbour))]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def search_tile(key: tuple, own_queries: pa.Table, own_known: pa.Table) -> pa.Table:
+        if not own_queries.num_rows or not own_known.num_rows:
+            return arrow_schema.empty_table()
+        # Which points share a block can change an approximate result, so their order must not be accidental.
+        sides = [side.sort_by([(pc.field("point", "low"), "ascending")]) for side in (own_queries, own_known)]
+        best = Shortlist(*sides, probe)
+        index.compare(key[0].as_py(), *sides, best)
+        return best.neighbours().cast(arrow_schema)
+
+    def by_tile(side: DataFrame) -> GroupedData:
+        task = F.pmod(F.col("cell") + F.hash("scope", "tile"), F.lit(index.n_tasks)).cast("int")
+        dealt = side.withColumn("task", task).repartitionById(index.n_tasks, "task")
+        return dealt.groupBy("cell", "scope", "tile", "task")
+
+    sides = _placed(queries, index.place_queries, probe), _placed(known, index.place_candidates, probe)
     if n_points > POINTS_PER_TILE:
-        sides = _cut_crowded_cells(*sides)
+        left, right = _cut_crowded_cells(*sides)
     else:
-        sides = [side.withColumn("tile", F.lit(0)) for side in sides]
-    task = F.pmod(F.col("cell") + F.hash("scope", "tile"), F.lit(index.n_tasks)).cast("int")
-    left, right = (
-        side.withColumn("task", task).repartitionById(index.n_tasks, "task").groupBy("cell", "scope", "tile", "task")
-        for side in sides
-    )
-    return left.cogroup(right).applyInArrow(search_tile, PAIR_SCHEMA)
+        left, right = (side.withColumn("tile", F.lit(0)) for side in sides)
+    return by_tile(left).cogroup(by_tile(right)).applyInArrow(search_tile, schema)

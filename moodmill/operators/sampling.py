@@ -22,6 +22,7 @@ from moodmill.operators.ranking import BUCKET, bucketed_totals, running_totals
 
 MAX_CLASSES = 10_000
 N_FOLDS = 5
+NO_FOLD = -1
 LOWEST_HASH, HIGHEST_HASH = -(2**63), 2**63 - 1
 
 ClassSizes = dict[Any, int]
