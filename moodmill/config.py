@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from typing import Any
@@ -195,9 +194,9 @@ class BalanceConfig:
     balance_threshold: float = 0.4
 
     @classmethod
-    def from_json(cls, text: str) -> BalanceConfig:
-        """Read the section `train` of a configuration."""
-        section = json.loads(text)["train"]
+    def from_settings(cls, settings: Mapping[str, Any]) -> BalanceConfig:
+        """Read the section `train` of a parsed JSON file."""
+        section = settings["train"]
         return cls(section["target"], section.get("balance_threshold", cls.balance_threshold))
 
 

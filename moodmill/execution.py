@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK = 250_000
+LEAST_BYTES_PER_TASK = 2**16
+SPREAD_BELOW_BYTES_PER_CORE = 2**23
 CONCURRENT_ACTIONS = 8
 
 
@@ -77,6 +79,17 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TAS
     return max(parallelism(spark), math.ceil(rows / rows_per_task))
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly per-row work, deal a small input out to the cores by a unique `key`.
+
+    Spark makes no file split smaller than a few megabytes, which leaves most cores idle on a small table.
+    An input that is large enough to keep them busy is never shuffled for this.
+    """
+    size, cores = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()), parallelism(frame.sparkSession)
+    n_tasks = min(size // LEAST_BYTES_PER_TASK, cores)
+    return frame.repartition(n_tasks, key) if n_tasks > 1 and size < cores * SPREAD_BELOW_BYTES_PER_CORE else frame
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be small, failing rather than truncating if it is not."""
     rows = frame.limit(limit + 1).collect()

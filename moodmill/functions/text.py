@@ -46,24 +46,28 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _separate_fused_words(text: Column) -> Column:
-    return F.regexp_replace(text, f"(^|[^{WORD}])(?=(?:{'|'.join(FUSED_WORDS)})(?![{WORD}]))(...)", "$1$2 ")
+    halves = "|".join(f"{word[:3]}(?={word[3:]}(?![{WORD}]))" for word in FUSED_WORDS)
+    initials = "".join(word[0] for word in FUSED_WORDS)
+    return F.regexp_replace(text, f"(?=[{initials}])(?<![{WORD}])({halves})", "$1 ")
 
 
 def plain_words(text: Column | str) -> Column:
     """The lower-cased runs of letters, numbers and underscores."""
-    return _matches(_lower(text), f"[{WORD}]+")
+    return _matches(_lower(text), f"[a-z{WORD}]++")
 
 
 def clean_text(text: Column | str) -> Column:
     """Lower-cased text without links, mentions, digits and punctuation."""
     without_links = F.regexp_replace(_lower(text), f"http[^{SPACE}]+", "")
-    return F.regexp_replace(without_links, rf"@[{WORD}]+|\p{{Nd}}|[^{WORD}{SPACE}]", "")
+    # Ruling out the commonest characters first spares them the slow tests for Unicode properties.
+    return F.regexp_replace(without_links, rf"(?![a-z ])(?:@[{WORD}]+|\p{{Nd}}|[^{WORD}{SPACE}])", "")
 
 
 def clean_words(text: Column | str) -> Column:
     """The purely alphabetic words of the cleaned text."""
-    words = _matches(_separate_fused_words(clean_text(text)), f"[{WORD}]+")
-    return F.filter(words, lambda word: word.rlike(r"^\p{L}+$"))
+    spaced = F.regexp_replace(_separate_fused_words(clean_text(text)), f"(?![a-z ])[{SPACE}]", " ")
+    marked = F.regexp_replace(spaced, r"\p{N}", "_")
+    return F.filter(F.split(marked, " "), lambda word: (word != "") & ~word.contains("_"))
 
 
 def _decompose(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.arrays import SparseRows, dense_rows, offsets_of, run_starts, to_lists
+from moodmill.arrays import SparseRows, dense_rows, run_starts, to_lists
 from moodmill.execution import broadcasting, checkpoint
 from moodmill.functions.hashing import SEED
 from moodmill.models import base

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.arrays import flatten_lists, offsets_of
-from moodmill.execution import checkpoint, union_all
+from moodmill.execution import checkpoint, parallelism, union_all
 from moodmill.operators.topic_corpus import TopicCorpus
 
 TOP_WORDS = 20
@@ -94,7 +94,7 @@ def _scores(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     conditional = (in_documents + EPSILON) / F.max(F.when(i == j, in_documents)).over(by_i)
     npmi, whole = F.col("npmi"), F.col("whole")
     per_word = (
-        cells.repartition(*keys)
+        cells.repartition(parallelism(cells.sparkSession), *keys)
         .withColumns({"npmi": F.log(joint / chance) / -F.log(joint), "log_share": F.when(i < j, F.log(conditional))})
         .withColumn("whole", F.sum(npmi).over(by_j))
         .groupBy(*keys, "i")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import urllib.request
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -10,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +20,9 @@ from moodmill.execution import parallelism
 from moodmill.operators.prompting import PromptRun
 from moodmill.operators.ranking import first_rows
 
+log = logging.getLogger(__name__)
+
+MODEL_URL_SETTING = "spark.moodmill.modelUrl"
 MAX_ATTEMPTS = 3
 TASKS_PER_CORE = 4
 OUTCOME = pa.schema({"answer": pa.string(), "n_attempts": pa.int32(), "error": pa.string()})
@@ -53,28 +57,37 @@ class LanguageModel(ABC):
 class HttpModel(LanguageModel):
     """A model behind an Ollama-compatible `/api/generate` endpoint that the executors can reach."""
 
-    def __init__(self, url: str, timeout_seconds: float = 120.0, calls_at_once: int = 4) -> None:
-        self.url = f"{url.rstrip('/')}/api/generate"
-        self.timeout_seconds = timeout_seconds
-        self.calls_at_once = calls_at_once
+    def __init__(self, url: str | None, timeout_seconds: float = 120.0, calls_at_once: int = 4) -> None:
+        self.url, self.timeout_seconds, self.calls_at_once = url, timeout_seconds, calls_at_once
+
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> HttpModel:
+        """The model that the session names. Without one, no request is made and every call counts as failed."""
+        url = spark.conf.get(MODEL_URL_SETTING, None)
+        if not url:
+            log.warning("%s is not set, so no prompt will be answered", MODEL_URL_SETTING)
+        return cls(url)
 
     def complete(self, call: Call) -> str:
+        if not self.url:
+            raise ConnectionError(f"no model is configured; set {MODEL_URL_SETTING}")
         options = {name: value for name, value in call.settings.items() if name != "model" and value is not None}
         body = {"model": call.settings["model"], "prompt": call.prompt, "stream": False, "options": options}
-        request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
+        endpoint = f"{self.url.rstrip('/')}/api/generate"
+        request = urllib.request.Request(endpoint, json.dumps(body).encode(), {"Content-Type": "application/json"})
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return json.load(response)["response"]
 
 
-def first_calls(log: DataFrame, keys: Sequence[str], n: int = MAX_ATTEMPTS) -> DataFrame:
+def first_calls(calls: DataFrame, keys: Sequence[str], n: int = MAX_ATTEMPTS) -> DataFrame:
     """The `answer` of the first `n` distinct calls for each key, numbered in `attempt`."""
-    calls = log.select(*keys, "call_id", "answer").distinct()
-    return first_rows(calls, keys, ["call_id"], n, "attempt").drop("call_id")
+    distinct = calls.select(*keys, "call_id", "answer").distinct()
+    return first_rows(distinct, keys, ["call_id"], n, "attempt").drop("call_id")
 
 
-def first_answers(log: DataFrame) -> DataFrame:
+def first_answers(calls: DataFrame) -> DataFrame:
     """Per `run_id` and `row_id`, the `answer` of the first call that did not fail."""
-    answered = log.where(F.col("answer").isNotNull())
+    answered = calls.where(F.col("answer").isNotNull())
     return answered.groupBy("run_id", "row_id").agg(F.min_by("answer", "call_id").alias("answer"))
 
 
@@ -86,16 +99,16 @@ class ReplayedModel(LanguageModel):
         self._recorded, self._keys = recorded, list(keys)
 
     @classmethod
-    def call_by_call(cls, log: DataFrame, keys: Sequence[str]) -> ReplayedModel:
+    def call_by_call(cls, calls: DataFrame, keys: Sequence[str]) -> ReplayedModel:
         """Attempt i gets what the i-th logged call got, failures included."""
         in_order = F.sort_array(F.collect_list(F.struct("attempt", "answer")))["answer"]
-        return cls(first_calls(log, keys).groupBy(*keys).agg(in_order.alias("context")), keys)
+        return cls(first_calls(calls, keys).groupBy(*keys).agg(in_order.alias("context")), keys)
 
     @classmethod
-    def first_success(cls, log: DataFrame) -> ReplayedModel:
+    def first_success(cls, calls: DataFrame) -> ReplayedModel:
         """The first attempt gets the first logged answer of that run and review."""
         keys = ["run_id", "row_id"]
-        return cls(first_answers(log).select(*keys, F.array("answer").alias("context")), keys)
+        return cls(first_answers(calls).select(*keys, F.array("answer").alias("context")), keys)
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return requests.join(self._recorded, self._keys, "left")

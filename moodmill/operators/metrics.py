@@ -19,8 +19,8 @@ SCORERS = ("accuracy", "precision_macro", "recall_macro", "f1_macro", "f1_micro"
 
 
 def confusion_counts(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Count (`n_rows`) the rows with each `label` and `predicted`. Rows that lack either are not scored."""
-    scored = predictions.dropna(subset=["label", "predicted"])
+    """Count (`n_rows`) the rows with each `label` and `predicted`. Rows without a label are not scored."""
+    scored = predictions.where(F.col("label").isNotNull())
     return scored.groupBy(*groups, "label", "predicted").agg(F.count("*").alias("n_rows"))
 
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moodmill.arrays import dense_rows, slices_by_cost
 from moodmill.execution import parallelism, task_count

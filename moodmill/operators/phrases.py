@@ -5,11 +5,11 @@ Documents have a unique `row_id`, a `sentiment` and `tokens`; each sentiment has
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.execution import checkpoint
-from moodmill.functions.text import following
+from moodmill.functions.text import adjacent_pairs, following
 from moodmill.operators.lookup import Dictionary
 
 MIN_COUNT = 20
@@ -17,45 +17,60 @@ THRESHOLD = 10.0
 N_PASSES = 3
 
 
-def find_phrases(documents: DataFrame, min_count: int = MIN_COUNT, threshold: float = THRESHOLD) -> DataFrame:
-    """One row (`sentiment`, `first_word`, `second_word`, `pair_count`, `score`) per phrase.
+def _scored_spellings(documents: DataFrame, min_count: int, threshold: float) -> Dictionary:
+    """Every way of cutting a frequent spelling `a_b` into two words that scores above `threshold`, by `pair`.
 
-    Tokens and pairs, spelt `a_b`, share one tally of V distinct strings, so a pair also counts the tokens that
-    an earlier pass formed from it. Its score is (count(a_b) - min_count) * V / (count(a) * count(b)).
+    Tokens and pairs share one tally of V distinct spellings, so a pair also counts the tokens that an earlier
+    pass formed from it. The score is (count(a_b) - min_count) * V / (count(a) * count(b)).
     """
-    with_next = F.inline(F.arrays_zip("tokens", following(F.col("tokens")))).alias("first_word", "second_word")
-    adjacent = documents.select("sentiment", with_next).groupBy("sentiment", "first_word", "second_word").count()
-    spellings = F.array("first_word", F.concat("first_word", F.lit("_"), "second_word"))
-    as_pair = F.when(F.col("spelling") != F.col("first_word"), F.struct("first_word", "second_word"))
-    tally = checkpoint(
-        adjacent.withColumn("spelling", F.explode(spellings))
-        .dropna(subset="spelling")
-        .groupBy("sentiment", "spelling")
-        .agg(F.sum("count").alias("n"), F.collect_list(as_pair).alias("pairs"))
-    )
+    spellings = F.explode(F.concat("tokens", adjacent_pairs(F.col("tokens"), "_"))).alias("spelling")
+    tally = checkpoint(documents.select("sentiment", spellings).groupBy("sentiment", "spelling").count())
+    per_sentiment = tally.groupBy("sentiment").agg(F.count("*").cast("double").alias("n_spellings"))
 
     def count_of(word: str) -> DataFrame:
-        return tally.select("sentiment", F.col("spelling").alias(word), F.col("n").cast("double").alias(f"n_{word}"))
+        return tally.select("sentiment", F.col("spelling").alias(word), F.col("count").cast("double").alias(f"n_{word}"))
 
+    n_parts, cut = F.size(F.split("spelling", "_")), F.col("cut")
     score = (F.col("pair_count") - min_count) * F.col("n_spellings") / (F.col("n_first_word") * F.col("n_second_word"))
-    return (
-        tally.where(F.col("n") > min_count)
-        .select("sentiment", F.inline("pairs"), F.col("n").alias("pair_count"))
+    phrases = (
+        tally.where((F.col("count") > min_count) & F.col("spelling").contains("_"))
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), n_parts - 1)))
+        .select(
+            "sentiment",
+            F.call_function("substring_index", "spelling", F.lit("_"), cut).alias("first_word"),
+            F.call_function("substring_index", "spelling", F.lit("_"), cut - n_parts).alias("second_word"),
+            F.col("spelling").alias("phrase"),
+            F.col("count").alias("pair_count"),
+        )
         .join(count_of("first_word"), ["sentiment", "first_word"])
         .join(count_of("second_word"), ["sentiment", "second_word"])
-        .join(F.broadcast(tally.groupBy("sentiment").agg(F.count("*").cast("double").alias("n_spellings"))), "sentiment")
-        .select("sentiment", "first_word", "second_word", "pair_count", score.alias("score"))
+        .join(F.broadcast(per_sentiment), "sentiment")
+        .select("sentiment", "first_word", "second_word", "phrase", "pair_count", score.alias("score"))
         .where(F.col("score") > threshold)
     )
+    return Dictionary.of(phrases.withColumn("pair", _pair_key(F.col("first_word"), F.col("second_word"))), "pair")
 
 
-def _append_once(documents: DataFrame, phrases: DataFrame) -> DataFrame:
-    spelled = phrases.select(
-        F.concat_ws("\t", "sentiment", "first_word", "second_word").alias("pair"),
-        F.concat_ws("_", "first_word", "second_word").alias("phrase"),
-    )
-    pairs = F.zip_with("tokens", following(F.col("tokens")), lambda a, b: F.concat_ws("\t", "sentiment", a, b))
-    found = Dictionary.of(spelled, "pair").look_up_each(documents, "row_id", pairs, ["phrase"])
+def _pair_key(first: Column, second: Column) -> Column:
+    return F.concat_ws("\t", "sentiment", first, second)
+
+
+def _pair_keys() -> Column:
+    return F.zip_with("tokens", following(F.col("tokens")), _pair_key)
+
+
+def find_phrases(documents: DataFrame, min_count: int = MIN_COUNT, threshold: float = THRESHOLD) -> DataFrame:
+    """One row (`sentiment`, `first_word`, `second_word`, `pair_count`, `score`) per adjacent pair that is a phrase."""
+    documents = checkpoint(documents)
+    phrases = _scored_spellings(documents, min_count, threshold)
+    adjacent = documents.select("row_id", F.explode(_pair_keys()).alias("pair"))
+    occurrences = phrases.join(adjacent, phrases.table, "pair", ["row_id"]).where(F.col("score").isNotNull())
+    return occurrences.drop("row_id", "pair", "phrase").distinct()
+
+
+def _append_once(documents: DataFrame) -> DataFrame:
+    phrases = _scored_spellings(documents, MIN_COUNT, THRESHOLD)
+    found = phrases.look_up_each(documents, "row_id", _pair_keys(), ["phrase"])
     # Replacing runs from left to right without overlap, exactly as a greedy scan takes its pairs.
     marks = F.array_join(F.transform("found.phrase", lambda phrase: F.when(phrase.isNull(), "-").otherwise("x")), "")
     taken = F.split(F.replace(marks, F.lit("xx"), F.lit("x-")), "")
@@ -69,6 +84,5 @@ def with_phrases(documents: DataFrame, passes: int = N_PASSES) -> DataFrame:
     Each pass looks for phrases in the lists as the previous pass left them, so longer phrases can form.
     """
     for _ in range(passes):
-        documents = checkpoint(documents)
-        documents = _append_once(documents, find_phrases(documents))
+        documents = _append_once(checkpoint(documents))
     return documents

@@ -12,7 +12,7 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.execution import ROWS_PER_TASK, collect_bounded, task_count
@@ -65,17 +65,14 @@ def random_part(frame: DataFrame, stratum: Column, order: Column, sizes: Mapping
     ranks = {name: list(accumulate(parts))[:-1] for name, parts in sizes.items()}
     bands = {name: [_band_around(r, sum(sizes[name])) for r in set(ranks[name]) if r] for name in sizes}
     band_type = "array<struct<rank: bigint, low: bigint, high: bigint>>"
-    up_to_here = Window.partitionBy("stratum", "rank").orderBy("hash")
+    is_below = F.col("hash") < F.col("low")
+    in_band = F.sort_array(F.collect_list(F.when(~is_below, F.col("hash"))))
     boundaries = (
         frame.select(stratum.alias("stratum"), order.alias("hash"))
         .select("*", F.inline(per_class(F.col("stratum"), bands, band_type)))
         .where(F.col("hash") <= F.col("high"))
-        .groupBy("stratum", "rank", F.greatest("hash", "low").alias("hash"))
-        .count()
-        .withColumn("reached", F.sum("count").over(up_to_here))
-        .where(F.col("reached") >= F.col("rank"))
         .groupBy("stratum", "rank")
-        .agg(F.min("hash"))
+        .agg(in_band[(F.col("rank") - F.count_if(is_below) - 1).cast("int")])
     )
     n_boundaries = sum(map(len, bands.values()))
     found = {(name, rank): cut for name, rank, cut in collect_bounded(boundaries, n_boundaries, "boundaries")}

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.execution import concurrently
+from moodmill.execution import concurrently, spread
 from moodmill.functions import text
 from moodmill.functions.stemming import stems
 from moodmill.operators.lookup import Dictionary
@@ -53,7 +53,7 @@ class Tokenizer:
 
     def tokenize(self, frame: DataFrame, key: str, source: Column | str) -> DataFrame:
         """Add the array `tokens`, which is empty for null text. `key` is a unique column."""
-        tokenized = frame.withColumn("tokens", SPLITTERS[self.splitter](source))
+        tokenized = spread(frame, key).withColumn("tokens", SPLITTERS[self.splitter](source))
         if self.word_form == RAW_WORDS:
             return tokenized
         tokenized = self._drop_stop_words(tokenized, key)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.sources.exports import LOADED, NO_RECORDS, parse_exports
+from moodmill.execution import spread
+from moodmill.sources.exports import LOADED, parse_exports
 from moodmill.sources.tables import stored
 
 
@@ -13,7 +14,7 @@ def ingest_exports(exports: DataFrame, output: str) -> DataFrame:
     """Parse the files (`file_id`, `body`) once, store their records and return the clean reviews.
 
     The reviews go to `<output>/status=loaded`. Records with more fields than their header are set aside, with
-    their `file_id` and text, in `<output>/status=rejected`.
+    their `file_id` and text, in `<output>/status=rejected`, and empty files are listed in `status=no_records`.
     """
-    records = stored(parse_exports(exports).where(F.col("status") != NO_RECORDS), output, "status")
+    records = stored(parse_exports(spread(exports, "file_id")), output, "status")
     return records.where(F.col("status") == LOADED).drop("status", "record")

@@ -31,6 +31,11 @@ def measured_rows(table: DataFrame, key: str, columns: Sequence[str], target: st
     return model_rows(complete, key, named(target) if target else F.lit(None)).withColumnRenamed("_features", "features")
 
 
+def _labelled_by_last_column(table: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+    *columns, target = (name for name in table.columns if name != key)
+    return measured_rows(table.where(named(target).isNotNull()), key, columns, target), columns
+
+
 def evaluate_neighbours(
     table: DataFrame, key: str, output: str, k: int = 3, weights: str = UNIFORM, p: int = 2, seed: int = SEED
 ) -> DataFrame:
@@ -39,8 +44,7 @@ def evaluate_neighbours(
     The class is the table's last column. Returns all labelled rows with `split`, and `predicted` on the test
     rows; writes `predictions` and `report` into `output`.
     """
-    *columns, target = (name for name in table.columns if name != key)
-    labelled = measured_rows(table, key, columns, target).dropna(subset="label")
+    labelled, columns = _labelled_by_last_column(table, key)
     rows = holdout_split(labelled, "id", TEST_SIZE, "test", seed)
     is_test = F.col("split") == "test"
     spreads = fit_spreads(rows.where(~is_test), columns)
@@ -57,6 +61,13 @@ def save_measurement_model(spark: SparkSession, model: Classifier, columns: Sequ
     files.write_json(spark, f"{path}/measurements.json", list(columns))
 
 
+def save_neighbour_model(table: DataFrame, key: str, path: str, k: int, weights: str, p: int = 2) -> None:
+    """Store the labelled rows of a table whose last column is the class, unscaled, for `classify_items`."""
+    labelled, columns = _labelled_by_last_column(table, key)
+    model = fit_neighbours(TrainingSet.of(labelled, len(columns)), k, p, weights)
+    save_measurement_model(table.sparkSession, model, columns, path)
+
+
 def classify_items(items: DataFrame, key: str, model_path: str, output: str) -> DataFrame:
     """Write and return every item with `predicted_value` and `probability`, null if a measurement is missing."""
     spark = items.sparkSession

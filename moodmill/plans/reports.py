@@ -1,42 +1,54 @@
-"""The small tables and log lines with which jobs report how good their predictions are."""
+"""The small files and log lines with which jobs report how good their predictions are."""
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from functools import partial
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from moodmill.execution import checkpoint, collect_bounded, concurrently
+from moodmill.execution import collect_bounded, concurrently
+from moodmill.models.tuning import Trial
 from moodmill.operators import metrics
-from moodmill.operators.prompting import MAX_RUNS
 from moodmill.sources import files
-from moodmill.sources.inputs import csv_writer
 
 log = logging.getLogger(__name__)
 
+MAX_REPORT_ROWS = 1_000_000
+N_LOGGED_TRIALS = 10
 
-def write_small_table(table: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Write a table whose size does not depend on the data as a single CSV file in the folder `path`."""
-    single = table.coalesce(1)
-    csv_writer(single.sortWithinPartitions(*order) if order else single).save(path)
 
+def write_report(table: DataFrame, path: str) -> list[Row]:
+    """Write a table whose size does not depend on the number of rows as one sorted CSV file."""
+    rows = sorted(collect_bounded(table, MAX_REPORT_ROWS, "report rows"))
+    files.write_csv(table.sparkSession, path, table.columns, rows)
+    return rows
 
-def report_quality(predictions: DataFrame, folder: str, groups: Sequence[str] = ()) -> list[dict[str, Any]]:
-    """Write the class report, confusion matrix and summary scores of the labelled rows; return the last."""
-    spark = predictions.sparkSession
-    counts = checkpoint(metrics.confusion_counts(predictions, groups)).coalesce(1)
-    report, matrix = metrics.class_report(counts, groups), metrics.full_confusion_matrix(counts, groups)
-    rows, _, _ = concurrently(
-        spark,
-        partial(collect_bounded, metrics.summary_scores(counts, groups), MAX_RUNS, "experiments"),
-        partial(write_small_table, report, f"{folder}/class_report", [*groups, "support", "entry"]),
-        partial(write_small_table, matrix, f"{folder}/confusion_matrix", [*groups, "true_label", "predicted"]),
+
+def report_quality(predictions: DataFrame, folder: str, groups: Sequence[str] = ()) -> None:
+    """Write the class report and the confusion matrix of the labelled rows, and log micro and macro F1.
+
+    Micro F1 is the accuracy.
+    """
+    counts = metrics.confusion_counts(predictions, groups).coalesce(1)
+    report, _ = concurrently(
+        predictions.sparkSession,
+        partial(write_report, metrics.class_report(counts, groups), f"{folder}/class_report.csv"),
+        partial(write_report, metrics.full_confusion_matrix(counts, groups), f"{folder}/confusion_matrix.csv"),
     )
-    summaries = [row.asDict() for row in sorted(rows) if row.n_scored]
-    files.write_json(spark, f"{folder}/scores.json", summaries)
-    for scores in summaries:
-        log.info("Scores: %s", ", ".join(f"{name} {round(value, 4)}" for name, value in scores.items()))
-    return summaries
+    for row in report:
+        where = "".join(f"{name} {row[name]}: " for name in groups)
+        log.info("%s%-12s precision %.4f, recall %.4f, F1 %.4f on %d rows", where, *row[len(groups) :])
+
+
+def report_trials(spark: SparkSession, trials: Sequence[Trial], folder: str) -> None:
+    """Log the best combinations, and write the mean fold scores of all to four decimals."""
+    lines = []
+    for place, trial in enumerate(trials, 1):
+        scores = {name: score and round(score, 4) for name, score in trial.scores.items()}
+        lines.append([place, trial.name, json.dumps(trial.parameters), *scores.values()])
+        if place <= N_LOGGED_TRIALS:
+            log.info("%2d. %s %s", place, trial.name, scores)
+    files.write_csv(spark, f"{folder}/grid_scores.csv", ["place", "combination", "parameters", *metrics.SCORERS], lines)

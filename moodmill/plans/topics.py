@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from moodmill.config import JobConfig
 from moodmill.execution import checkpoint, collect_bounded, concurrently, local_frame
 from moodmill.functions.literals import constant
-from moodmill.models.topics import Fit, TopicModel, dominant_topics, fit_topics, topic_mixtures
+from moodmill.models.topics import Fit, TopicModel, dominant_topics, fit_topics
 from moodmill.models.tuning import expand_values
 from moodmill.operators.coherence import TOP_WORDS, coherences
 from moodmill.operators.phrases import with_phrases
@@ -22,7 +22,7 @@ from moodmill.operators.profiling import require_columns
 from moodmill.operators.ranking import first_rows
 from moodmill.operators.topic_corpus import TopicCorpus, topic_documents
 from moodmill.operators.vocabulary import COUNTS, TF_IDF
-from moodmill.plans.reports import write_small_table
+from moodmill.plans.reports import write_report
 from moodmill.sources import files
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def _describe(models: Mapping[str, TopicModel], vectors: DataFrame, texts: DataF
         for place, word in zip_longest(range(1, REPORTED_PER_TOPIC + 1), words)
     )
     schema = "sentiment string, topic int, place int, word string, word_weight double"
-    dominated = dominant_topics(topic_mixtures(vectors, models)).select("sentiment", "topic", "row_id", "confidence")
+    dominated = dominant_topics(vectors, models).select("sentiment", "topic", "row_id", "confidence")
     typical = first_rows(dominated, ["sentiment", "topic"], [F.desc("confidence"), "row_id"], REPORTED_PER_TOPIC)
     quoted = F.broadcast(typical).join(texts, "row_id")
     return local_frame(vectors.sparkSession, places, schema).join(quoted, ["sentiment", "topic", "place"], "left")
@@ -66,7 +66,7 @@ def _describe(models: Mapping[str, TopicModel], vectors: DataFrame, texts: DataF
 def discover_topics(reviews: DataFrame, score: str, config: JobConfig, word_lists: str, output: str) -> TopicResult:
     """Find phrases, fit the configured grid of topic models per sentiment and keep the most coherent.
 
-    Writes one folder per sentiment with `grid` (mean coherences), `best.json`, `report` and `model`.
+    Writes one folder per sentiment with `grid.csv` (mean coherences), `best.json`, `report.csv` and `model`.
     """
     spark, settings = reviews.sparkSession, config.clustering
     require_columns(reviews, [score, settings.text_column], "score or text column")
@@ -88,8 +88,8 @@ def discover_topics(reviews: DataFrame, score: str, config: JobConfig, word_list
         log.info("Best %s model: %s", settings.kind, winner.asDict())
         folder, own = f"{output}/{name}", F.col("sentiment") == name
         writes += [
-            partial(write_small_table, means.where(own), f"{folder}/grid", Fit._fields),
-            partial(write_small_table, report.where(own), f"{folder}/report", ["topic", "place"]),
+            partial(write_report, means.where(own), f"{folder}/grid.csv"),
+            partial(write_report, report.where(own), f"{folder}/report.csv"),
             partial(files.write_json, spark, f"{folder}/best.json", {"kind": settings.kind, **winner.asDict()}),
             partial(best_models[name].save, spark, f"{folder}/model"),
         ]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -47,14 +46,14 @@ def _training(messages: DataFrame) -> DataFrame:
 
 def ingest_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """The clean, typed records of all raw CSV exports; malformed records are set aside."""
-    return ingest_exports(read_table(spark, folder, "review_files", spread=True), new_run_folder(spark, "ingested"))
+    return ingest_exports(read_table(spark, folder, "review_files"), new_run_folder(spark, "ingested"))
 
 
 def check_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts and shares of each table's target, and whether it needs rebalancing before training."""
 
     def check(table: str) -> DataFrame:
-        config = BalanceConfig.from_json(json.dumps({"train": {"target": TARGETS[table]}}))
+        config = BalanceConfig.from_settings({"train": {"target": TARGETS[table]}})
         balance = class_balance(read_table(spark, folder, table), config.target, config.balance_threshold)
         return balance.select(F.lit(f"{table}.{config.target}").alias("target"), "*")
 

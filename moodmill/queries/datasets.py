@@ -21,14 +21,14 @@ MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 TEXT_ONLY = PreparationConfig(text_columns=("content",))
 
 
-def labelled_reviews(spark: SparkSession, folder: str, table: str = "reviews", spread: bool = False) -> DataFrame:
+def labelled_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The validly rated reviews with their sentiment as `label`."""
-    return read_table(spark, folder, table, spread=spread).where(is_rated()).withColumn("label", sentiment())
+    return read_table(spark, folder, "reviews").where(is_rated()).withColumn("label", sentiment())
 
 
 def review_texts(spark: SparkSession, folder: str, table: str = "reviews", rated_only: bool = True) -> DataFrame:
-    """Reviews as (`id`, `label`, `content`), spread for text processing."""
-    reviews = read_table(spark, folder, table, spread=True)
+    """Reviews as (`id`, `label`, `content`)."""
+    reviews = read_table(spark, folder, table)
     kept = reviews.where(is_rated()) if rated_only else reviews
     return model_rows(kept, "row_id", sentiment()).select("id", "label", "content")
 

@@ -18,8 +18,8 @@ from moodmill.models.tuning import algorithm_named, expand_values, search_grid
 from moodmill.operators.metrics import SCORERS
 from moodmill.operators.sampling import consecutive_folds, holdout_split
 from moodmill.plans.measurements import save_measurement_model
+from moodmill.plans.reports import report_trials
 from moodmill.plans.scoring import Scorer
-from moodmill.plans.training import report_trials
 from moodmill.queries import datasets
 from moodmill.queries.datasets import MEASUREMENTS
 

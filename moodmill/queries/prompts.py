@@ -1,16 +1,15 @@
-"""Building prompts and running prompted experiments, with logged answers replayed in place of a live model."""
+"""Building prompts and running prompted experiments, against a live model or by replaying logged answers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodmill.execution import new_run_folder
 from moodmill.operators import prompting
-from moodmill.operators.inference import ReplayedModel
+from moodmill.operators.inference import HttpModel, ReplayedModel, ask
 from moodmill.operators.prompting import CLASSIFY, EVALUATE, PromptRun, for_each_run, load_runs, per_run
 from moodmill.plans import experiments
-from moodmill.sources.tables import read_table
+from moodmill.sources.tables import read_table, stored
 
 
 def _runs(spark: SparkSession, folder: str, *tasks: str) -> list[PromptRun]:
@@ -40,6 +39,19 @@ def render_few_shot_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return prompts.select("run_id", "row_id", row_ids.alias("example_row_ids"), "prompt")
 
 
+def live_model_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw answer of the live model at `spark.moodmill.modelUrl` to every zero-shot and few-shot prompt.
+
+    A call that fails three times leaves a null `answer` and says why in `error`. With no model configured,
+    that is every call.
+    """
+    runs = _runs(spark, folder, CLASSIFY, EVALUATE)
+    model = HttpModel.from_session(spark)
+    shown = prompting.shuffled_examples(read_table(spark, folder, "reviews"), runs)
+    prompts = prompting.render_prompts(read_table(spark, folder, "new_reviews"), runs, shown)
+    return stored(ask(model, model.prepare(prompts), runs), new_run_folder(spark, "live-answers"))
+
+
 def classify_dev_by_prompt(spark: SparkSession, folder: str) -> DataFrame:
     """Every rated new review per classification experiment, with the judged answer on the dev rows."""
     runs, output = _runs(spark, folder, CLASSIFY), new_run_folder(spark, "prompted-classification")

@@ -18,16 +18,16 @@ def _joined(tokenized: DataFrame, key: str, name: str) -> DataFrame:
 
 def _simplified_reviews(spark: SparkSession, folder: str, word_form: str) -> DataFrame:
     tokenizer = Tokenizer.load(spark, folder, word_form=word_form)
-    return tokenizer.tokenize(read_table(spark, folder, "reviews", spread=True), "row_id", "content")
+    return tokenizer.tokenize(read_table(spark, folder, "reviews"), "row_id", "content")
 
 
 def _stemmed_messages(spark: SparkSession, folder: str, splitter: str) -> DataFrame:
-    messages, text = read_table(spark, folder, "messages", spread=True), F.concat_ws(" ", "subject", "body")
+    messages, text = read_table(spark, folder, "messages"), F.concat_ws(" ", "subject", "body")
     return Tokenizer.load(spark, folder, splitter, STEMS).tokenize(messages, "message_id", text).select("message_id", "tokens")
 
 
 def _training_documents(spark: SparkSession, folder: str, tokenizer: Tokenizer) -> DataFrame:
-    return tokenizer.tokenize(labelled_reviews(spark, folder, spread=True), "row_id", "content").select("row_id", "tokens")
+    return tokenizer.tokenize(labelled_reviews(spark, folder), "row_id", "content").select("row_id", "tokens")
 
 
 def simplify_text_lemmas(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def bag_of_words(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer, path = Tokenizer.load(spark, folder), new_run_folder(spark, "vocabulary")
     Vocabulary.fit(_training_documents(spark, folder, tokenizer)).save(path)
     vocabulary = Vocabulary.load(spark, path)
-    documents = tokenizer.tokenize(read_table(spark, folder, "new_reviews", spread=True), "row_id", "content")
+    documents = tokenizer.tokenize(read_table(spark, folder, "new_reviews"), "row_id", "content")
     counts = vocabulary.spell_out(vocabulary.vectorize(documents, "row_id", COUNTS), "row_id")
     return counts.withColumn("term_count", F.col("weight").cast("bigint")).drop("weight")
 

@@ -23,7 +23,7 @@ FEATURE_KINDS = {NUMERIC: "numeric", CATEGORICAL: "category", FLAG: "flag"}
 
 
 def _review_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
-    return read_table(spark, folder, "reviews", spread=True), datasets.synthetic_reviews(spark, folder)
+    return read_table(spark, folder, "reviews"), datasets.synthetic_reviews(spark, folder)
 
 
 def prepare_classifier_splits(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,13 +73,13 @@ def score_new_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The true and predicted sentiment of every new review, from a saved vocabulary and classifier."""
     trained = new_run_folder(spark, "review-classifier")
     datasets.bayes_scorer(spark, folder).save(spark, trained)
-    reviews = read_table(spark, folder, "new_reviews", spread=True)
+    reviews = read_table(spark, folder, "new_reviews")
     return score_reviews(reviews, "score", trained, new_run_folder(spark, "scored-reviews")).select("row_id", "label", "predicted")
 
 
 def prepare_table_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored feature of every complete labelled message: numbers, categories, flags and terms."""
-    messages, output = read_table(spark, folder, "messages", spread=True), new_run_folder(spark, "prepared-table")
+    messages, output = read_table(spark, folder, "messages"), new_run_folder(spark, "prepared-table")
     prepared = prepare_table(messages, "message_id", "label", TABLE_DEFAULTS, folder, output)
     state = prepared.state
     cells = prepared.rows.select("message_id", entries("features", "term_index"))
@@ -91,7 +91,7 @@ def prepare_table_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trained_on_messages(spark: SparkSession, folder: str, output: str) -> TrainingResult:
-    messages = read_table(spark, folder, "messages", spread=True)
+    messages = read_table(spark, folder, "messages")
     return train_on_table(messages, "message_id", "label", TABLE_DEFAULTS, folder, output)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from typing import Any
 
@@ -32,16 +35,22 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def _create(spark: SparkSession, path: str, text: str) -> None:
     storage, location = _resolve(spark, path)
-    return storage.getContentSummary(location).getLength()
+    with closing(storage.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file. An existing file is an error."""
-    storage, location = _resolve(spark, path)
-    with closing(storage.create(location, False)) as stream:
-        stream.write(json.dumps(content, indent=2, ensure_ascii=False).encode())
+    _create(spark, path, json.dumps(content, indent=2, ensure_ascii=False))
+
+
+def write_csv(spark: SparkSession, path: str, header: Sequence[str], rows: Iterable[Sequence[Any]]) -> None:
+    """Create a single CSV file for a report whose size does not depend on the data."""
+    text = io.StringIO()
+    csv.writer(text).writerows([header, *rows])
+    _create(spark, path, text.getvalue())
 
 
 def read_json(spark: SparkSession, path: str, what: str) -> Any:

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.execution import checkpoint, parallelism
+from moodmill.execution import checkpoint, spread
 from moodmill.functions.literals import named
 from moodmill.functions.text import WHITESPACE, trim
 from moodmill.sources import files
@@ -80,9 +80,7 @@ def read_input(spark: SparkSession, path: str, key: str | None = None) -> DataFr
     table = read_csv(spark, path) if is_csv else spark.read.parquet(path)
     if key is None or key in table.columns:
         return table
-    numbered = checkpoint(table.select(F.monotonically_increasing_id().alias(key), "*"))
-    cores = parallelism(spark)
-    return numbered.repartition(cores, key) if numbered.rdd.getNumPartitions() < cores else numbered
+    return checkpoint(spread(table.select(F.monotonically_increasing_id().alias(key), "*"), key))
 
 
 def read_reviews(spark: SparkSession, path: str, key: str | None = "row_id") -> DataFrame:

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.execution import parallelism
 from moodmill.functions.literals import named
-from moodmill.sources import files
 
 REVIEW_COLUMNS = (
     "review_id string, content string, score int, gender string, location string, review_date string, "
@@ -38,29 +36,15 @@ SCHEMAS = {
     "lemmas": "form string, lemma string",
     "keyword_lists": "list_id bigint, words array<string>",
 }
-SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Ask for `spread` ahead of costly per-row work: a table too small to give every core a file split is
-    then repartitioned by its first column. Large tables are never shuffled for this.
-    """
-    path = table_path(folder, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread_if_small(table, path, table.columns[0]) if spread else table
-
-
-def spread_if_small(table: DataFrame, path: str, key: str) -> DataFrame:
-    """Give every core a share of a table whose files at `path` are too small to do so."""
-    cores = parallelism(table.sparkSession)
-    is_small = files.size_in_bytes(table.sparkSession, path) < cores * SPREAD_BELOW_BYTES_PER_CORE
-    return table.repartition(cores, key) if is_small else table
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_arrivals(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
