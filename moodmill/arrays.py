@@ -142,7 +142,7 @@ class SparseRows(NamedTuple):
 
     def transposed(self, width: int) -> SparseRows:
         """One row per feature, listing the rows that hold it."""
-        order = np.sort((self.indices << 32) | np.arange(len(self.indices))) & 0xFFFFFFFF
+        order = np.sort((self.indices.astype(np.int64) << 32) | np.arange(len(self.indices))) & 0xFFFFFFFF
         offsets = offsets_of(np.bincount(self.indices, minlength=width))
         return SparseRows(offsets, self.entry_rows()[order], self.values[order])
 

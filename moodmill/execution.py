@@ -6,7 +6,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
@@ -21,7 +21,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK = 250_000
 LEAST_BYTES_PER_TASK = 2**16
 SPREAD_BELOW_BYTES_PER_CORE = 2**23
-CONCURRENT_ACTIONS = 8
+
+# Threads start on demand and are reused, as each needs a connection of its own to the JVM.
+_THREADS = ThreadPoolExecutor(max_workers=128, thread_name_prefix="moodmill")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -111,6 +113,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    futures = [_THREADS.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    wait(futures)
+    return [future.result() for future in futures]

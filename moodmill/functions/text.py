@@ -48,7 +48,8 @@ def _matches(text: Column, pattern: str) -> Column:
 def _separate_fused_words(text: Column) -> Column:
     halves = "|".join(f"{word[:3]}(?={word[3:]}(?![{WORD}]))" for word in FUSED_WORDS)
     initials = "".join(word[0] for word in FUSED_WORDS)
-    return F.regexp_replace(text, f"(?=[{initials}])(?<![{WORD}])({halves})", "$1 ")
+    # Java looks behind by one UTF-16 unit, so it sees a letter beyond the basic plane as a surrogate.
+    return F.regexp_replace(text, rf"(?=[{initials}])(?<![{WORD}\p{{Cs}}])({halves})", "$1 ")
 
 
 def plain_words(text: Column | str) -> Column:

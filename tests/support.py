@@ -24,9 +24,9 @@ def run_sql(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
-def csv_rows(folder):
-    rows = []
-    for path in sorted(Path(folder).rglob("part-*.csv")):
+def csv_rows(file_or_folder):
+    rows, location = [], Path(file_or_folder)
+    for path in [location] if location.is_file() else sorted(location.rglob("part-*.csv")):
         with path.open(newline="", encoding="utf-8") as lines:
             rows += csv.DictReader(lines)
     return rows
