@@ -56,6 +56,10 @@ class TrainingSet:
         """The position of the row's label among the sorted classes."""
         return per_class(F.col("label"), {name: code for code, name in enumerate(self.sizes)}, "int")
 
+    def require_rows(self) -> None:
+        if not self.sizes:
+            raise ValueError("There are no rows to train on")
+
     def with_random_folds(self, seed: int = SEED) -> TrainingSet:
         """Add a label-stratified `fold` to the rows."""
         return replace(self, rows=random_folds(self.rows, "label", "id", self.sizes, seed=seed))

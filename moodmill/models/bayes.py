@@ -47,6 +47,7 @@ def _multinomial(classes: list[str], totals: np.ndarray, alpha: float, fit_prior
 
 def fit_multinomial(data: TrainingSet, alpha: float = 1.0, fit_prior: bool = True) -> LinearModel:
     """The weights are smoothed log likelihoods. The biases are log priors, which MLlib would smooth too."""
+    data.require_rows()
     check_model_size(data, 1)
     return _multinomial(data.classes, _feature_totals(data, F.lit(0), 1)[0], alpha, fit_prior)
 

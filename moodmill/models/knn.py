@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 
 from moodmill.arrays import flatten_lists, places_in_runs
 from moodmill.execution import concurrently, union_all
-from moodmill.models import base
-from moodmill.models.base import CrossValidation, Parameters, TrainingSet
+from moodmill.models.base import (
+    FOLD_COUNTS_SCHEMA,
+    PREDICTION_TYPE,
+    CrossValidation,
+    Parameters,
+    TrainingSet,
+    by_fold,
+    fold_counts,
+    likeliest,
+    with_prediction,
+)
 from moodmill.models.storage import save_model
 from moodmill.operators.neighbours import Metric, NeighbourSearch, searchable
 
@@ -47,9 +56,9 @@ def vote(classes: list[str], k: int, weights: str) -> Column:
     """The struct (`predicted`, `probability`) that a row's `neighbours` elect; ties go to the first class."""
 
     def count_votes(neighbour_lists: pa.Array) -> pa.Array:
-        return base.likeliest(classes, _vote_shares(neighbour_lists, classes, k, weights))
+        return likeliest(classes, _vote_shares(neighbour_lists, classes, k, weights))
 
-    return F.arrow_udf(count_votes, base.PREDICTION_TYPE)("neighbours")
+    return F.arrow_udf(count_votes, PREDICTION_TYPE)("neighbours")
 
 
 @dataclass(frozen=True)
@@ -70,7 +79,7 @@ class NeighbourModel:
         vector = searchable(F.col("features"), self.width)
         queries, known = (side.withColumn("vector", vector) for side in (rows, self.known))
         found = NeighbourSearch.between(queries, known, self.k).find(Metric(self.p)).drop("vector")
-        return base.with_prediction(found, vote(self.classes, self.k, self.weights)).drop("neighbours")
+        return with_prediction(found, vote(self.classes, self.k, self.weights)).drop("neighbours")
 
     def save(self, spark: SparkSession, path: str) -> None:
         settings = {name: getattr(self, name) for name in self.SETTINGS}
@@ -88,6 +97,7 @@ def _check(k: int, p: int, weights: str) -> None:
 
 def fit_neighbours(data: TrainingSet, k: int = 3, p: int = 2, weights: str = UNIFORM) -> NeighbourModel:
     _check(k, p, weights)
+    data.require_rows()
     return NeighbourModel(data.rows.select("id", "label", "features"), data.classes, data.width, k, p, weights)
 
 
@@ -101,14 +111,14 @@ def cross_validate_neighbours(data: TrainingSet, grid: Sequence[Parameters]) ->
 
     def counts_for(p: int) -> DataFrame:
         def count_predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fold, own in base.by_fold(batches):
+            for fold, own in by_fold(batches):
                 for place, parameters in enumerate(grid):
                     if parameters["p"] == p:
                         shares = _vote_shares(own["neighbours"], classes, parameters["k"], parameters["weights"])
-                        yield base.fold_counts(place, fold, classes, own["code"].to_numpy(), shares.argmax(axis=1))
+                        yield fold_counts(place, fold, classes, own["code"].to_numpy(), shares.argmax(axis=1))
 
         found = search.find(Metric(p)).select("fold", data.label_code.alias("code"), "neighbours")
-        return found.mapInArrow(count_predictions, base.FOLD_COUNTS_SCHEMA)
+        return found.mapInArrow(count_predictions, FOLD_COUNTS_SCHEMA)
 
     orders = sorted({parameters["p"] for parameters in grid})
     counts = union_all(concurrently(data.spark, *(partial(counts_for, p) for p in orders)))

@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.arrays import SparseRows, dense_rows, to_lists
-from moodmill.models import base
-from moodmill.models.base import TrainingSet
+from moodmill.models.base import (
+    FOLD_COUNTS_SCHEMA,
+    PREDICTION_TYPE,
+    TrainingSet,
+    by_fold,
+    fold_counts,
+    likeliest,
+    with_prediction,
+)
 from moodmill.models.storage import save_model
 
 MAX_WEIGHTS = 2**27
@@ -46,9 +53,9 @@ class LinearModel:
         def classify(features: pa.Array) -> pa.Array:
             scores = self.scores(SparseRows.from_arrow(features))
             odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-            return base.likeliest(self.classes, odds / odds.sum(axis=1, keepdims=True))
+            return likeliest(self.classes, odds / odds.sum(axis=1, keepdims=True))
 
-        return base.with_prediction(rows, F.arrow_udf(classify, base.PREDICTION_TYPE)("features"))
+        return with_prediction(rows, F.arrow_udf(classify, PREDICTION_TYPE)("features"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         lines = to_lists(np.arange(len(self.classes) + 1) * self.weights.shape[1], self.weights.ravel())
@@ -70,12 +77,12 @@ def held_out_counts(data: TrainingSet, models: Mapping[tuple[int, int], LinearMo
         per_fold[fold] = list(own), weights, np.concatenate([model.bias for model in own.values()])
 
     def count_predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fold, rows in base.by_fold(batches):
+        for fold, rows in by_fold(batches):
             combinations, weights, bias = per_fold[fold]
             scores = SparseRows.from_arrow(rows["features"]).dot(weights) + bias
             winners = scores.reshape(rows.num_rows, len(combinations), len(classes)).argmax(axis=2)
             for combination, predicted in zip(combinations, winners.T):
-                yield base.fold_counts(combination, fold, classes, rows["code"].to_numpy(), predicted)
+                yield fold_counts(combination, fold, classes, rows["code"].to_numpy(), predicted)
 
     coded = data.rows.select("fold", data.label_code.alias("code"), "features")
-    return coded.where(F.col("fold").isin(*per_fold)).mapInArrow(count_predictions, base.FOLD_COUNTS_SCHEMA)
+    return coded.where(F.col("fold").isin(*per_fold)).mapInArrow(count_predictions, FOLD_COUNTS_SCHEMA)

@@ -169,8 +169,7 @@ def _losses(rows: DataFrame, n_tasks: int, searches: Sequence[_Descent]) -> Iter
 
 def _fit_together(data: TrainingSet, fold: Column, fits: Sequence[tuple[Parameters, int]]) -> list[LinearModel]:
     """One model per (parameters, held-out fold)."""
-    if not data.n_rows:
-        raise ValueError("There are no rows to train on")
+    data.require_rows()
     check_model_size(data, len(fits) * REMEMBERED_STEPS)
     n_tasks = min(task_count(data.spark, data.n_rows), math.ceil(data.n_rows / LEAST_ROWS_PER_TASK))
     arranged = data.rows.repartition(n_tasks, "id").sortWithinPartitions("id")

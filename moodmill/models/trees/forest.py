@@ -17,12 +17,29 @@ from pyspark.sql import functions as F
 from moodmill.arrays import SparseRows, dense_rows, run_starts, to_lists
 from moodmill.execution import broadcasting, checkpoint
 from moodmill.functions.hashing import SEED
-from moodmill.models import base
-from moodmill.models.base import CrossValidation, Parameters, TrainingSet
+from moodmill.models.base import (
+    FOLD_COUNTS_SCHEMA,
+    PREDICTION_TYPE,
+    CrossValidation,
+    Parameters,
+    TrainingSet,
+    fold_counts,
+    likeliest,
+    with_prediction,
+)
 from moodmill.models.storage import save_model
-from moodmill.models.trees import nodes
 from moodmill.models.trees.bins import Bins, Block, Blocks, read_units
 from moodmill.models.trees.growth import RECIPE, grow
+from moodmill.models.trees.nodes import (
+    LEAF,
+    MAX_DEPTH,
+    Levels,
+    accumulate_shares,
+    new_nodes,
+    open_lanes,
+    pruned,
+    some_trees,
+)
 from moodmill.operators.sampling import N_FOLDS, NO_FOLD
 
 CRITERIA = ("gini", "entropy")
@@ -46,12 +63,12 @@ class ForestSettings:
             raise ValueError(f"Unknown criterion {self.criterion!r}; choose from {CRITERIA}")
         if isinstance(self.max_features, str) and self.max_features not in ("sqrt", "log2"):
             raise ValueError(f"Unknown max_features {self.max_features!r}")
-        if min(self.n_estimators, self.min_samples_leaf) < 1 or not 0 <= self.pruning[0] <= nodes.MAX_DEPTH:
-            raise ValueError(f"Expected a tree or more, a row or more per leaf and depth <= {nodes.MAX_DEPTH}")
+        if min(self.n_estimators, self.min_samples_leaf) < 1 or not 0 <= self.pruning[0] <= MAX_DEPTH:
+            raise ValueError(f"Expected a tree or more, a row or more per leaf and depth <= {MAX_DEPTH}")
 
     @property
     def pruning(self) -> tuple[int, int]:
-        return nodes.MAX_DEPTH if self.max_depth is None else self.max_depth, self.min_samples_split
+        return MAX_DEPTH if self.max_depth is None else self.max_depth, self.min_samples_split
 
     def _n_tried(self, width: int) -> int:
         if isinstance(self.max_features, float):
@@ -71,22 +88,22 @@ class Forest:
 
     classes: list[str]
     width: int
-    levels: nodes.Levels
+    levels: Levels
 
     KIND = "forest"
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def classify(features: pa.Array) -> pa.Array:
             vectors = SparseRows.from_arrow(features)
-            *_, total = nodes.accumulate_shares(vectors, self.width, self.levels, [(nodes.MAX_DEPTH, 0)])
-            return base.likeliest(self.classes, total[:, 0] / len(self.levels[0]))
+            *_, total = accumulate_shares(vectors, self.width, self.levels, [(MAX_DEPTH, 0)])
+            return likeliest(self.classes, total[:, 0] / len(self.levels[0]))
 
-        return base.with_prediction(rows, F.arrow_udf(classify, base.PREDICTION_TYPE)("features"))
+        return with_prediction(rows, F.arrow_udf(classify, PREDICTION_TYPE)("features"))
 
     def rules(self, feature_names: Sequence[str]) -> Iterator[dict[str, Any]]:
         """Every node with its test, if it has one, and a description of the training rows that reach it."""
         for node in np.concatenate(self.levels):
-            is_split, n_rows = node["feature"] != nodes.LEAF, int(node["counts"].sum())
+            is_split, n_rows = node["feature"] != LEAF, int(node["counts"].sum())
             yield {
                 "tree": node["tree"],
                 "node_id": node["node_id"],
@@ -100,7 +117,7 @@ class Forest:
     def save(self, spark: SparkSession, path: str) -> None:
         """One row per node. Rows whose `feature` is at most `threshold` go to node 2k, the others to 2k + 1."""
         every = np.concatenate(self.levels)
-        is_leaf = every["feature"] == nodes.LEAF
+        is_leaf = every["feature"] == LEAF
         table = pa.table(
             {
                 "tree": every["tree"],
@@ -116,25 +133,26 @@ class Forest:
     @classmethod
     def restore(cls, description: dict[str, Any], parameters: DataFrame) -> Forest:
         table = parameters.toArrow().sort_by([(name, "ascending") for name in ("depth", "tree", "node_id")])
-        every = nodes.new_nodes(table["tree"].to_numpy(), table["node_id"].to_numpy(), dense_rows(table["counts"]))
-        every["feature"] = table["feature"].fill_null(nodes.LEAF).to_numpy()
+        every = new_nodes(table["tree"].to_numpy(), table["node_id"].to_numpy(), dense_rows(table["counts"]))
+        every["feature"] = table["feature"].fill_null(LEAF).to_numpy()
         every["threshold"] = table["threshold"].fill_null(0.0).to_numpy()
         levels = np.split(every, run_starts(table["depth"].to_numpy())[1:])
         last_lanes = np.zeros(len(levels[0]), dtype=np.int64)
         for level, children in pairwise(levels):
-            nodes.open_lanes(level, children, last_lanes)
+            open_lanes(level, children, last_lanes)
         return cls(description["classes"], description["width"], levels)
 
 
-def _with_thresholds(data: TrainingSet, bins: Bins, levels: nodes.Levels) -> Forest:
+def _with_thresholds(data: TrainingSet, bins: Bins, levels: Levels) -> Forest:
     for level in levels:
-        splits = level["feature"] != nodes.LEAF
+        splits = level["feature"] != LEAF
         level["threshold"][splits] = bins.upper_edges(level["feature"][splits], level["threshold"][splits])
     return Forest(data.classes, data.width, levels)
 
 
 def fit_forest(data: TrainingSet, **parameters: Any) -> Forest:
     """Grow the forest that `ForestSettings(**parameters)` describes."""
+    data.require_rows()
     recipes = ForestSettings(**parameters).recipes(data.width)
     bins = Bins.fit(data)
     blocks = Blocks.of(replace(data, rows=data.rows.withColumn("fold", F.lit(0))), bins)
@@ -159,16 +177,16 @@ def _families(grid: Sequence[Parameters]) -> list[tuple[ForestSettings, dict[int
 
 
 def _score_family(
-    block: Block, fold: int, levels: nodes.Levels, members: dict[int, ForestSettings], classes: list[str]
+    block: Block, fold: int, levels: Levels, members: dict[int, ForestSettings], classes: list[str]
 ) -> Iterator[pa.RecordBatch]:
     held_out = np.flatnonzero(block.folds == fold)
     prunings = sorted({member.pruning for member in members.values()})
-    running_sums = nodes.accumulate_shares(block.rows.take(held_out), block.columns.n_rows, levels, prunings)
+    running_sums = accumulate_shares(block.rows.take(held_out), block.columns.n_rows, levels, prunings)
     for n_trees, shares in enumerate(running_sums, 1):
         for combination, member in members.items():
             if member.n_estimators == n_trees:
                 predicted = shares[:, prunings.index(member.pruning)].argmax(axis=1)
-                yield base.fold_counts(combination, fold, classes, block.codes[held_out], predicted)
+                yield fold_counts(combination, fold, classes, block.codes[held_out], predicted)
 
 
 def cross_validate_forests(data: TrainingSet, grid: Sequence[Parameters]) -> CrossValidation:
@@ -191,7 +209,7 @@ def cross_validate_forests(data: TrainingSet, grid: Sequence[Parameters]) -> Cro
         settings = ForestSettings(**grid[combination])
         for (_, members, _), span in zip(complete, spans[len(fits) :]):
             if combination in members:
-                return _with_thresholds(data, bins, nodes.pruned(nodes.some_trees(levels, *span), *settings.pruning))
+                return _with_thresholds(data, bins, pruned(some_trees(levels, *span), *settings.pruning))
         return _with_thresholds(data, bins, grow(blocks, settings.recipes(data.width), data.width, len(classes)))
 
     with broadcasting(data.spark, levels) as grown:
@@ -199,7 +217,7 @@ def cross_validate_forests(data: TrainingSet, grid: Sequence[Parameters]) -> Cro
         def count_predictions(units: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, shard, block in read_units(units):
                 for (_, members, fold), span in list(zip(fits, spans))[shard::n_shards]:
-                    yield from _score_family(block, fold, nodes.some_trees(grown.value, *span), members, classes)
+                    yield from _score_family(block, fold, some_trees(grown.value, *span), members, classes)
 
-        counts = blocks.units.mapInArrow(count_predictions, base.FOLD_COUNTS_SCHEMA)
+        counts = blocks.units.mapInArrow(count_predictions, FOLD_COUNTS_SCHEMA)
         return CrossValidation(checkpoint(counts), refit)

@@ -111,8 +111,7 @@ def search_grid(
     """
     if scorer not in SCORERS:
         raise ValueError(f"Unknown scorer {scorer!r}; choose from {list(SCORERS)}")
-    if not data.n_rows:
-        raise ValueError("There are no rows to train on")
+    data.require_rows()
     combinations = algorithm.combinations(grid)
     counts, refit = algorithm.cross_validate(data, combinations)
     cells = counts.groupBy("combination", "fold", "label", "predicted").agg(F.sum("n_rows").alias("n_rows"))
