@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import pickle
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -89,20 +89,13 @@ def slices_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Several arrays as one value of a binary column."""
-    buffer = io.BytesIO()
-    for array in arrays:
-        np.save(buffer, array, allow_pickle=False)
-    return buffer.getvalue()
+    """Several arrays as one value of a binary column, for passing them between the tasks of a job."""
+    return pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
 
 
-def unpack(packed: bytes) -> list[np.ndarray]:
+def unpack(packed: bytes | pa.Buffer) -> tuple[np.ndarray, ...]:
     """The inverse of `pack`."""
-    buffer = io.BytesIO(packed)
-    arrays = []
-    while buffer.tell() < len(packed):
-        arrays.append(np.load(buffer))
-    return arrays
+    return pickle.loads(packed)
 
 
 class SparseRows(NamedTuple):

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -18,6 +18,7 @@ from moodmill.operators.inference import HttpModel, LanguageModel, ReplayedModel
 from moodmill.operators.profiling import require_columns
 from moodmill.operators.prompting import AUGMENT, CLASSIFY, EVALUATE, PromptRun, render_prompts
 from moodmill.plans import augmentation, experiments, measurements, preparation, scoring, training
+from moodmill.plans.inference import answer_resumably
 from moodmill.plans.ingest import ingest_exports
 from moodmill.plans.topics import discover_topics
 from moodmill.sources.exports import read_export_folder, stream_export_folder
@@ -52,6 +53,12 @@ OPTIONS = {
     "reviews": (str, "the reviews that the logged calls were about"),
     "every": (str, "keep running at this interval, such as '1 minute', rather than stop when caught up"),
 }
+COMMANDS = []
+
+
+def subcommand(function: Callable) -> Callable:
+    COMMANDS.append(function)
+    return function
 
 
 def _json(path: str | None) -> dict[str, Any]:
@@ -74,11 +81,13 @@ def _with_extra_rows(spark: SparkSession, data: str, synthetic: str | None) -> t
     return read_reviews(spark, data), extra
 
 
+@subcommand
 def ingest(spark, data, output):
     """Load a folder of raw CSV review exports into a typed table."""
     ingest_exports(read_export_folder(spark, data), output)
 
 
+@subcommand
 def check_balance(spark, data, config):
     """Show the class counts of the configured target and whether it is unbalanced."""
     table, settings = read_input(spark, data), BalanceConfig.from_settings(_json(config))
@@ -86,68 +95,81 @@ def check_balance(spark, data, config):
     class_balance(table, settings.target, settings.balance_threshold).orderBy("n_rows").show(100, truncate=False)
 
 
+@subcommand
 def prepare(spark, data, output, word_lists, target="score", config=None, synthetic=None):
     """Split and vectorise reviews, and save the fitted state."""
     settings = _configured(REVIEW_DEFAULTS, config)
     preparation.prepare_reviews(*_with_extra_rows(spark, data, synthetic), target, settings, word_lists, output)
 
 
+@subcommand
 def train(spark, data, output, word_lists, target="score", config=None, synthetic=None, algorithm=None, scorer=None):
     """Tune and save a sentiment classifier for reviews."""
     settings = _configured(REVIEW_DEFAULTS, config, algorithm=algorithm, estimator=scorer)
     training.train_on_reviews(*_with_extra_rows(spark, data, synthetic), target, settings, word_lists, output)
 
 
+@subcommand
 def score(spark, data, trained, output, target="score"):
     """Predict the sentiment of reviews with a saved classifier, and report F1 where they have stars."""
     scoring.score_reviews(read_reviews(spark, data), target, trained, output)
 
 
+@subcommand
 def topics(spark, data, output, word_lists, target="score", text_column=None, config=None):
     """Discover the topics of positive and of negative reviews."""
     settings = _configured(REVIEW_DEFAULTS, config, clustering=text_column and {"textClustering": text_column})
     discover_topics(read_reviews(spark, data), target, settings, word_lists, output)
 
 
+@subcommand
 def prepare_table(spark, data, target, output, key="row_id", word_lists=None, config=None):
     """Vectorise any labelled table, and save the fitted state."""
     settings = _configured(TABLE_DEFAULTS, config)
     preparation.prepare_table(read_input(spark, data, key), key, target, settings, word_lists, output)
 
 
+@subcommand
 def train_table(spark, data, target, output, key="row_id", word_lists=None, config=None, algorithm=None, scorer=None):
     """Tune and save a classifier for any labelled table."""
     settings = _configured(TABLE_DEFAULTS, config, algorithm=algorithm, estimator=scorer)
     training.train_on_table(read_input(spark, data, key), key, target, settings, word_lists, output)
 
 
+@subcommand
 def score_table(spark, data, trained, output, key="row_id", target=None):
     """Predict the class of a table's rows with a saved classifier."""
     scoring.score_table(read_input(spark, data, key), key, target, trained, output)
 
 
+@subcommand
 def knn_holdout(spark, data, output, key="row_id", k=3, weights="uniform", p=2):
     """Score nearest neighbours on a held-out quarter of a numeric table whose last column is the class."""
     measurements.evaluate_neighbours(read_input(spark, data, key), key, output, k, weights, p)
 
 
+@subcommand
 def save_neighbours(spark, data, model, key="row_id", k=3, weights="distance", p=2):
     """Save a numeric table whose last column is the class as a nearest-neighbour model."""
     measurements.save_neighbour_model(read_input(spark, data, key), key, model, k, weights, p)
 
 
+@subcommand
 def classify_items(spark, data, model, output, key="row_id"):
     """Attach a predicted class and its probability to new numeric items."""
     measurements.classify_items(read_input(spark, data, key), key, model, output)
 
 
+@subcommand
 def prompt_classify(spark, data, prompts, answers, output, report, shots=0, sample=None, run_id=1, config=None):
     """Have a language model classify the dev reviews, and log and report the experiment."""
     run, settings = PromptRun.from_config(_json(prompts), CLASSIFY, shots, run_id), _configured(REVIEW_DEFAULTS, config)
-    split, model = experiments.split_for_prompts(read_reviews(spark, data), settings), _language_model(spark, answers, CLASSIFY)
+    split = experiments.split_for_prompts(read_reviews(spark, data), settings)
+    model = _language_model(spark, answers, CLASSIFY)
     experiments.classify_dev(split, [run], model, output, report, sample, settings.seed)
 
 
+@subcommand
 def prompt_evaluate(spark, data, test_file, prompts, answers, output, shots=0, run_id=1, config=None):
     """Have a language model classify an outside review file, with examples from the train rows of the data."""
     run, settings = PromptRun.from_config(_json(prompts), EVALUATE, shots, run_id), _configured(REVIEW_DEFAULTS, config)
@@ -155,6 +177,7 @@ def prompt_evaluate(spark, data, test_file, prompts, answers, output, shots=0, r
     experiments.evaluate_file(split, test, [run], _language_model(spark, answers, EVALUATE), output, settings.seed)
 
 
+@subcommand
 def augment(spark, data, prompts, answers, output, shots=0, sample=None, config=None):
     """Have a language model reword training reviews of the smaller sentiments."""
     run, settings = PromptRun.from_config(_json(prompts), AUGMENT, shots), _configured(REVIEW_DEFAULTS, config)
@@ -162,55 +185,54 @@ def augment(spark, data, prompts, answers, output, shots=0, sample=None, config=
     augmentation.augment(split, run, _language_model(spark, answers, AUGMENT), output, sample, settings.seed)
 
 
+@subcommand
 def infer(spark, data, prompts, answers, output, run_id=1):
     """Collect a language model's raw answer for every review. Run it again to resume after a stop."""
     run = PromptRun.from_config(_json(prompts), CLASSIFY, 0, run_id)
     table = read_reviews(spark, data, key=None)
     require_columns(table, ["row_id"], "key by which stored answers are recognised")
     model = _language_model(spark, answers, CLASSIFY)
-    experiments.answer_resumably(render_prompts(table, [run], {}), [run], model, output)
+    answer_resumably(render_prompts(table, [run], {}), [run], model, output)
 
 
+@subcommand
 def stream_ingest(spark, data, output, every=None):
     """Load CSV review exports as they arrive in a folder."""
     review_streams.start_ingesting(stream_export_folder(spark, data), output, every).awaitTermination()
 
 
+@subcommand
 def stream_score(spark, data, trained, output, every=None):
     """Predict the sentiment of reviews as they arrive."""
     review_streams.start_scoring(read_arrivals(spark, data, "new_reviews"), trained, output, every).awaitTermination()
 
 
+@subcommand
 def stream_balance(spark, data, output, every=None):
     """Keep the sentiment counts of arriving reviews current."""
     review_streams.start_counting_labels(read_arrivals(spark, data, "new_reviews"), output, every).awaitTermination()
 
 
+@subcommand
 def stream_metrics(spark, data, reviews, output, every=None):
     """Keep hourly metrics of running prompted experiments current."""
     arrivals = read_arrivals(spark, data, "model_answers")
     call_streams.start_hourly_metrics(arrivals, read_reviews(spark, reviews, None), output, every).awaitTermination()
 
 
+@subcommand
 def stream_rewordings(spark, data, reviews, output, every=None):
     """Keep a table of distinct usable rewordings current."""
     arrivals, sources = read_arrivals(spark, data, "paraphrases"), read_reviews(spark, reviews, None)
     call_streams.start_collecting_rewordings(arrivals, sources, output, every).awaitTermination()
 
 
-COMMANDS = (
-    *(ingest, check_balance, prepare, train, score, topics),
-    *(prepare_table, train_table, score_table, knn_holdout, save_neighbours, classify_items),
-    *(prompt_classify, prompt_evaluate, augment, infer),
-    *(stream_ingest, stream_score, stream_balance, stream_metrics, stream_rewordings),
-)
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moodmill", description="Spark jobs for review and table classification.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
     for command in COMMANDS:
-        own = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        job = command.__name__.replace("_", "-")
+        own = subcommands.add_parser(job, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             kind, meaning = OPTIONS[name]

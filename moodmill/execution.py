@@ -87,7 +87,8 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     Spark makes no file split smaller than a few megabytes, which leaves most cores idle on a small table.
     An input that is large enough to keep them busy is never shuffled for this.
     """
-    size, cores = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()), parallelism(frame.sparkSession)
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = parallelism(frame.sparkSession)
     n_tasks = min(size // LEAST_BYTES_PER_TASK, cores)
     return frame.repartition(n_tasks, key) if n_tasks > 1 and size < cores * SPREAD_BELOW_BYTES_PER_CORE else frame
 

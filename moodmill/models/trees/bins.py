@@ -98,7 +98,8 @@ class Block(NamedTuple):
         keys = histogram_key(features, bins, codes[owners], n_classes)
         order = np.argsort(keys)
         starts, column_offsets = run_starts(keys[order]), offsets_of(np.bincount(features, minlength=width))
-        runs = SparseRows(np.searchsorted(starts, column_offsets), keys[order[starts]], np.diff(starts, append=len(keys)))
+        run_lengths = np.diff(starts, append=len(keys))
+        runs = SparseRows(np.searchsorted(starts, column_offsets), keys[order[starts]], run_lengths)
         columns = SparseRows(column_offsets, owners[order], bins[order])
         return cls(ids, folds, codes, SparseRows(offsets, features.astype(np.int32), bins), columns, runs)
 

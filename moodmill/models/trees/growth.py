@@ -14,7 +14,16 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from moodmill.arrays import offsets_of, pack, places_in_runs, ranges, run_starts, slices_by_cost, sorted_distinct, unpack
+from moodmill.arrays import (
+    offsets_of,
+    pack,
+    places_in_runs,
+    ranges,
+    run_starts,
+    slices_by_cost,
+    sorted_distinct,
+    unpack,
+)
 from moodmill.execution import broadcasting
 from moodmill.models.trees.bins import BIN_SPAN, Block, Blocks, histogram_key, read_units
 from moodmill.models.trees.nodes import ENTRIES_PER_STEP, LEAF, Levels, new_nodes, open_lanes, route, some_trees

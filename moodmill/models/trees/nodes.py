@@ -120,7 +120,9 @@ def _shares_by_lane(levels: Levels, n_trees: int, n_lanes: int, prunings: Sequen
     return by_lane
 
 
-def accumulate_shares(rows: SparseRows, width: int, levels: Levels, prunings: Sequence[tuple[int, int]]) -> Iterator[np.ndarray]:
+def accumulate_shares(
+    rows: SparseRows, width: int, levels: Levels, prunings: Sequence[tuple[int, int]]
+) -> Iterator[np.ndarray]:
     """After each tree, the class shares summed over the trees so far, as rows x prunings x classes.
 
     A pruning (max depth, least rows to split) stops a row early, just as if the tree had been grown so.

@@ -30,6 +30,10 @@ def accuracy_so_far(scored: DataFrame) -> DataFrame:
     """Per answer, the counts and accuracy of its run over the reviews up to and including its `row_id`."""
     is_correct = (F.col("label") == F.col("predicted")).alias("correct")
     verdicts = checkpoint(scored.select("run_id", "row_id", is_correct, "invalid"))
-    measures = {"n_seen": F.lit(1), "n_correct": F.col("correct").cast("int"), "n_invalid": F.col("invalid").cast("int")}
+    measures = {
+        "n_seen": F.lit(1),
+        "n_correct": F.col("correct").cast("int"),
+        "n_invalid": F.col("invalid").cast("int"),
+    }
     totals = running_totals(verdicts, ["run_id"], "row_id", measures).drop("correct", "invalid")
     return totals.withColumn("accuracy_percent", F.round(100 * F.col("n_correct") / F.col("n_seen"), 2))

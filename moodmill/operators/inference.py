@@ -38,16 +38,18 @@ class Call(NamedTuple):
 
 
 class LanguageModel(ABC):
-    """Anything that answers prompts. Instances are pickled and sent to the tasks."""
+    """Anything that answers prompts. Instances are pickled and sent to the tasks.
 
+    When a call `is_slow` compared with reading its row, the rows are first dealt into many short tasks. Each
+    task keeps `calls_at_once` calls in flight.
+    """
+
+    is_slow = True
     calls_at_once = 1
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        """Arrange the rows for calling, and add a `context` column if `complete` needs more than the prompt.
-
-        A call takes far longer than reading its row, so by default the rows are dealt into many short tasks.
-        """
-        return requests.repartition(TASKS_PER_CORE * parallelism(requests.sparkSession))
+        """Add a `context` column if `complete` needs more than the prompt."""
+        return requests
 
     @abstractmethod
     def complete(self, call: Call) -> str | None:
@@ -94,6 +96,8 @@ def first_answers(calls: DataFrame) -> DataFrame:
 class ReplayedModel(LanguageModel):
     """Answers from a log of earlier calls, so that an experiment can be repeated without paying again."""
 
+    is_slow = False
+
     def __init__(self, recorded: DataFrame, keys: Sequence[str]) -> None:
         """`recorded` has one row per value of `keys`, with the answers of successive attempts in `context`."""
         self._recorded, self._keys = recorded, list(keys)
@@ -135,7 +139,9 @@ def _call_until_answered(model: LanguageModel, call: Call, max_attempts: int) ->
     return {"n_attempts": max_attempts, "error": error}
 
 
-def ask(model: LanguageModel, prepared: DataFrame, runs: Sequence[PromptRun], max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def ask(
+    model: LanguageModel, prepared: DataFrame, runs: Sequence[PromptRun], max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """Send each row's `prompt` with the settings of its `run_id`; add `answer`, `n_attempts` and `error`.
 
     `prepared` comes from `model.prepare`. A failed call never fails the task, and a null prompt is not sent.
@@ -144,6 +150,7 @@ def ask(model: LanguageModel, prepared: DataFrame, runs: Sequence[PromptRun], ma
     settings = {run.run_id: run.settings for run in runs}
     inputs = [name for name in ("run_id", "prompt", "attempt", "context") if name in prepared.columns]
     kept = prepared.drop("prompt", "context").schema
+    schema = StructType([*kept, *from_arrow_schema(OUTCOME)]).toNullable()
 
     def call_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def outcome(row: dict[str, Any]) -> dict[str, Any]:
@@ -153,7 +160,10 @@ def ask(model: LanguageModel, prepared: DataFrame, runs: Sequence[PromptRun], ma
         with ThreadPoolExecutor(model.calls_at_once) as pool:
             for_all = pool.map if model.calls_at_once > 1 else map
             for batch in batches:
-                outcomes = pa.RecordBatch.from_pylist(list(for_all(outcome, batch.select(inputs).to_pylist())), OUTCOME)
-                yield pa.record_batch([*batch.select(kept.names).columns, *outcomes.columns], kept.names + OUTCOME.names)
+                calls = batch.select(inputs).to_pylist()
+                outcomes = pa.RecordBatch.from_pylist(list(for_all(outcome, calls)), OUTCOME)
+                yield pa.record_batch([*batch.select(kept.names).columns, *outcomes.columns], schema.names)
 
-    return prepared.mapInArrow(call_model, StructType([*kept, *from_arrow_schema(OUTCOME)]).toNullable())
+    if model.is_slow:
+        prepared = prepared.repartition(TASKS_PER_CORE * parallelism(prepared.sparkSession))
+    return prepared.mapInArrow(call_model, schema)

@@ -36,13 +36,14 @@ def full_confusion_matrix(counts: DataFrame, groups: Sequence[str] = ()) -> Data
     return cells.select(*groups, F.col("label").alias("true_label"), "predicted", n_rows.alias("n_rows"))
 
 
+def rows_where(condition: Column) -> Column:
+    """An aggregate over confusion counts: how many rows are in the cells that meet `condition`."""
+    return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
+
+
 def class_scores(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per `label`: `support`, `n_predicted`, `n_correct`, `precision`, `recall` and `f1`."""
     is_truth, is_prediction = F.col("class") == F.col("label"), F.col("class") == F.col("predicted")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
-
     totals = (
         counts.withColumn("class", F.explode(F.array_distinct(F.array("label", "predicted"))))
         .groupBy(*groups, "class")

@@ -28,7 +28,7 @@ def _scored_spellings(documents: DataFrame, min_count: int, threshold: float) ->
     per_sentiment = tally.groupBy("sentiment").agg(F.count("*").cast("double").alias("n_spellings"))
 
     def count_of(word: str) -> DataFrame:
-        return tally.select("sentiment", F.col("spelling").alias(word), F.col("count").cast("double").alias(f"n_{word}"))
+        return tally.withColumn("count", F.col("count").cast("double")).toDF("sentiment", word, f"n_{word}")
 
     n_parts, cut = F.size(F.split("spelling", "_")), F.col("cut")
     score = (F.col("pair_count") - min_count) * F.col("n_spellings") / (F.col("n_first_word") * F.col("n_second_word"))

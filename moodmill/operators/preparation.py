@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from moodmill.config import PreparationConfig
-from moodmill.execution import checkpoint, concurrently
+from moodmill.execution import checkpoint, concurrently, local_frame
 from moodmill.functions.literals import named
 from moodmill.functions.numbers import finite_or_null
 from moodmill.functions.text import trim_to_null
-from moodmill.functions.vectors import sparse_vector, vector_of
+from moodmill.functions.vectors import entries, sparse_vector, vector_of
 from moodmill.operators import imputation, profiling, scaling
 from moodmill.operators.encoding import UNSEEN, CategoryEncoder, code_column
+from moodmill.operators.lookup import Dictionary
 from moodmill.operators.profiling import CATEGORICAL, NUMERIC, TEXT
 from moodmill.operators.tokens import Tokenizer
 from moodmill.operators.vocabulary import Vocabulary
 from moodmill.sources import files
 
 FLAG = "flag"
+FEATURE_KINDS = {NUMERIC: "numeric", CATEGORICAL: "category", FLAG: "flag"}
 
 
 def _fit_roles(train: DataFrame, config: PreparationConfig) -> dict[str, str]:
@@ -59,7 +61,12 @@ class Preparation:
 
     @classmethod
     def fit_transform(
-        cls, rows: DataFrame, columns: Sequence[str], is_train: Column, config: PreparationConfig, word_lists: str | None
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        is_train: Column,
+        config: PreparationConfig,
+        word_lists: str | None,
     ) -> tuple[Preparation, DataFrame]:
         """Fit to the `columns` of the rows where `is_train` holds, and transform all rows.
 
@@ -91,6 +98,22 @@ class Preparation:
         profiling.require_columns(rows, self.columns(NUMERIC, FLAG, CATEGORICAL, TEXT), "feature columns")
         return self._vectorized(self._tokenized(self._without_gaps(self._typed(rows))))
 
+    def spell_out(self, vectors: DataFrame, key: str) -> DataFrame:
+        """The `features` as one row (`key`, `kind`, `feature`, `value`) per stored value."""
+        plain = (
+            {"index": index, "kind": FEATURE_KINDS[self.roles[name]], "feature": name}
+            for index, name in enumerate(self.plain_features, self.n_terms)
+        )
+        names = local_frame(vectors.sparkSession, plain, "index int, kind string, feature string")
+        if self.vocabulary:
+            names = names.union(self.vocabulary.terms.table.select("term_index", F.lit("term"), "term"))
+        if self._is_one_hot and self.encoder.categories:
+            index = F.col("indicator_index") + self.n_terms + len(self.plain_features)
+            names = names.union(self.encoder.table().select(index, F.lit("indicator"), "indicator"))
+        legend = Dictionary.of(names, "index")
+        values = vectors.select(key, entries("features", "index"))
+        return legend.join(values, legend.table, "index", [key]).select(key, "kind", "feature", "value")
+
     def columns(self, *roles: str) -> list[str]:
         return [name for name, role in self.roles.items() if role in roles]
 
@@ -120,7 +143,8 @@ class Preparation:
 
         def category(name: str) -> Column:
             value = named(name).cast("string")
-            return F.coalesce(trim_to_null(value) if self.config.trim_strings else value, F.lit(self.config.missing_category))
+            present = trim_to_null(value) if self.config.trim_strings else value
+            return F.coalesce(present, F.lit(self.config.missing_category))
 
         numbers = {name: finite_or_null(named(name).try_cast("double")) for name in self.columns(NUMERIC, FLAG)}
         return rows.withColumns(numbers | {name: category(name) for name in self.columns(CATEGORICAL)})
@@ -172,7 +196,12 @@ class Preparation:
         if self._has_text:
             writes += [partial(self.vocabulary.save, f"{path}/vocabulary"), partial(self.tokenizer.save, path)]
         concurrently(spark, *writes)
-        description = {"config": asdict(self.config), "roles": self.roles, "fillers": self.fillers, "spreads": self.spreads}
+        description = {
+            "config": asdict(self.config),
+            "roles": self.roles,
+            "fillers": self.fillers,
+            "spreads": self.spreads,
+        }
         files.write_json(spark, f"{path}/preparation.json", description)
 
     @classmethod

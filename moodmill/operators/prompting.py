@@ -19,6 +19,7 @@ from moodmill.functions.text import trim, trim_to_empty
 from moodmill.operators.sampling import class_sizes
 
 CLASSIFY, EVALUATE, AUGMENT = "classify", "evaluate", "augment"
+MODEL_SETTINGS = ("model", "temperature", "num_predict", "top_k", "top_p")
 MAX_RUNS = 1_000
 # Classification runs draw their examples from this many random reviews; evaluation runs from all.
 POOL_SIZE = 150
@@ -57,8 +58,15 @@ class PromptRun:
         templates = [settings.get(key, "") for key in TEMPLATE_KEYS[task]]
         for spelling, hole in HOLE_SPELLINGS.items():
             templates = [template.replace(spelling, hole) for template in templates]
-        sampling = (model[name] for name in ("temperature", "num_predict", "top_k", "top_p"))
-        run = cls(run_id, task, model["model"], *sampling, model.get("stop"), shots, *templates, settings.get("aug_fewshot_list"))
+        run = cls(
+            run_id=run_id,
+            task=task,
+            shots=shots,
+            stop_marks=model.get("stop"),
+            examples=settings.get("aug_fewshot_list"),
+            **{name: model[name] for name in MODEL_SETTINGS},
+            **dict(zip(("prompt_zero", "prompt_prefix", "prompt_suffix"), templates)),
+        )
         if "{review}" not in run.template:
             raise ValueError(f"The template for {task} with {shots} shots is missing or has no {{review}} hole")
         return run
@@ -66,8 +74,7 @@ class PromptRun:
     @property
     def settings(self) -> dict[str, Any]:
         """What the model is told with every prompt."""
-        names = ("model", "temperature", "num_predict", "top_k", "top_p")
-        return {name: getattr(self, name) for name in names} | {"stop": self.stop_marks}
+        return {name: getattr(self, name) for name in MODEL_SETTINGS} | {"stop": self.stop_marks}
 
     @property
     def template(self) -> str:
@@ -115,8 +122,11 @@ def pick_examples(reviews: DataFrame, runs: Sequence[PromptRun], seed: int = SEE
     The labels take turns at giving a random unused review of the run's pool, until the run has its shots.
     Only reviews whose random number is small enough to have a chance are ranked.
     """
-    usable = reviews.where(is_rated()).select("row_id", sentiment(names=PROMPT_LABELS).alias("label"), trim("content").alias("content"))
-    usable = usable.where(~F.col("content").rlike(r"\A(?i:nan)?\z"))
+    usable = (
+        reviews.where(is_rated())
+        .select("row_id", sentiment(names=PROMPT_LABELS).alias("label"), trim("content").alias("content"))
+        .where(~F.col("content").rlike(r"\A(?i:nan)?\z"))
+    )
     sizes = class_sizes(usable, "label")
     runs = [run for run in runs if run.shots > 0]
 
@@ -177,7 +187,9 @@ def render_prompts(reviews: DataFrame, runs: Sequence[PromptRun], shown: ShownEx
     return requests.select("run_id", "row_id", classification_prompt(runs, shown).alias("prompt"))
 
 
-def with_rewording_prompt(rows: DataFrame, runs: Sequence[PromptRun], keys: Sequence[str], seed: int = SEED) -> DataFrame:
+def with_rewording_prompt(
+    rows: DataFrame, runs: Sequence[PromptRun], keys: Sequence[str], seed: int = SEED
+) -> DataFrame:
     """Add `prompt` to rows with `run_id`, `label` and `content`.
 
     Every distinct value of `keys` draws its own examples; `example_places` lists their positions from 1.

@@ -23,8 +23,12 @@ def partial_result(item: int, part: int, packed: bytes) -> pa.RecordBatch:
     return pa.record_batch(columns, ["item", "part", "packed"])
 
 
+def _in_part_order(partials: pa.Table) -> list[pa.Buffer]:
+    return [partials["packed"][row].as_buffer() for row in np.argsort(partials["part"].to_numpy())]
+
+
 def merge_partials(
-    partials: DataFrame, n_parts: int, merge: Callable[[list[bytes]], bytes], down_to: int = 1
+    partials: DataFrame, n_parts: int, merge: Callable[[list[pa.Buffer]], bytes], down_to: int = 1
 ) -> DataFrame:
     """Merge each item's parts in a tree, until at most `down_to` are left.
 
@@ -33,7 +37,7 @@ def merge_partials(
     """
 
     def merge_group(key: tuple, group: pa.Table) -> pa.Table:
-        merged = merge(group.sort_by("part")["packed"].to_pylist())
+        merged = merge(_in_part_order(group))
         return pa.Table.from_batches([partial_result(key[0].as_py(), key[1].as_py(), merged)])
 
     while n_parts > down_to:
@@ -43,7 +47,7 @@ def merge_partials(
     return partials
 
 
-def _add_up(parts: list[bytes]) -> list[np.ndarray]:
+def _add_up(parts: list[pa.Buffer]) -> list[np.ndarray]:
     return [sum(arrays) for arrays in zip(*map(unpack, parts))]
 
 
@@ -57,4 +61,4 @@ def sum_over_partitions(
 
     partials = frame.mapInArrow(summarise_partition, PARTIAL_SCHEMA)
     merged = merge_partials(partials, n_partitions, lambda parts: pack(*_add_up(parts)), down_to=FAN_IN)
-    return _add_up(merged.toArrow().sort_by("part")["packed"].to_pylist())
+    return _add_up(_in_part_order(merged.toArrow()))

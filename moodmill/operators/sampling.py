@@ -107,6 +107,14 @@ def holdout_split(frame: DataFrame, key: str, share: float, name: str, seed: int
     return frame.withColumn("split", F.lit([name, "train"])[part])
 
 
+def random_rows(frame: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
+    """Exactly `n` uniformly random rows, or all if there are fewer."""
+    n_rows = frame.count()
+    if n >= n_rows:
+        return frame
+    return frame.where(random_part(frame, F.lit(0), random_long("rows", seed, key), {0: (n, n_rows - n)}) == 0)
+
+
 def random_folds(
     frame: DataFrame, label: str, key: str, sizes: ClassSizes, n_folds: int = N_FOLDS, seed: int = SEED
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from moodmill.sources.inputs import csv_writer, export_layout
 log = logging.getLogger(__name__)
 
 MAX_WAVES = 10
+REQUEST_COLUMNS = ("turn", "run_id", "label", "content", "context")
 
 
 def _holders(asked: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def augment(
     first_turn = per_class(F.col("label"), dict(zip(wanted, accumulate(wanted.values(), initial=0))), "bigint")
     drawn = draw_with_replacement(train, "label", "row_id", sizes, wanted, seed)
     slots = checkpoint(model.prepare(for_each_run(drawn.withColumn("turn", first_turn + F.col("j")), [run])))
-    sources = slots.select(*(name for name in ("turn", "run_id", "label", "content", "context") if name in slots.columns))
+    sources = slots.select(*(name for name in REQUEST_COLUMNS if name in slots.columns))
 
     def propose(attempts: DataFrame) -> DataFrame:
         requests = with_rewording_prompt(sources.join(attempts, "turn"), [run], ["turn", "attempt"], seed)

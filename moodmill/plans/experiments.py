@@ -1,94 +1,94 @@
-"""Prompted classification: experiments on the dev split, evaluation of outside files and resumable inference."""
+"""Prompted classification: experiments on the dev split, evaluation of outside files, and the report of both."""
 
 from __future__ import annotations
 
 import json
-import logging
-import math
 from collections.abc import Sequence
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.config import REVIEW_DEFAULTS, JobConfig
-from moodmill.execution import checkpoint, concurrently, local_frame, new_run_folder
-from moodmill.functions.hashing import SEED, random_long
+from moodmill.execution import checkpoint, concurrently, local_frame
+from moodmill.functions.hashing import SEED
 from moodmill.functions.labels import PROMPT_LABELS, is_rated, read_answer, sentiment
 from moodmill.functions.literals import named
 from moodmill.functions.text import trim_to_null
-from moodmill.operators import prompting
 from moodmill.operators.inference import LanguageModel, ask
 from moodmill.operators.metrics import summary_scores
-from moodmill.operators.prompting import PromptRun, ShownExamples, classification_prompt, for_each_run, per_run
-from moodmill.operators.sampling import random_part, stratified_split
+from moodmill.operators.prompting import (
+    Example,
+    PromptRun,
+    ShownExamples,
+    classification_prompt,
+    for_each_run,
+    per_run,
+    preamble,
+    shuffled_examples,
+)
+from moodmill.operators.sampling import random_rows, stratified_split
 from moodmill.plans.reports import report_quality
-from moodmill.sources.batches import BatchFolder
 from moodmill.sources.inputs import csv_writer
-from moodmill.sources.tables import stored
-
-log = logging.getLogger(__name__)
 
 # What stands in place of an answer for a review without text.
 BLANK_TEXT_OUTPUT = "ERROR: Texto vacío o NaN"
-REPORT_SCHEMA = (
-    "run_id bigint, model string, shots int, n_scored bigint, n_invalid bigint, accuracy_percent double, "
-    "f1_macro_percent double, log_name string, settings string, examples string, prompt_template string"
-)
-ANSWER_SCHEMA = "run_id bigint, row_id bigint, n_attempts int, answer string, error string"
-CALLS_PER_COMMIT = 10_000
-MAX_COMMITS = 1_000
+SETTING_COLUMNS = "run_id bigint, model string, shots int"
+SCORE_COLUMNS = "n_scored bigint, n_invalid bigint, accuracy_percent double, f1_macro_percent double"
+PROMPT_COLUMNS = "log_name string, settings string, examples string, prompt_template string"
 
 
 def split_for_prompts(reviews: DataFrame, config: JobConfig = REVIEW_DEFAULTS) -> DataFrame:
     """The rated reviews with `label` and the same `split` that the training job gives them."""
-    split = stratified_split(reviews.where(is_rated()), "score", "row_id", config.test_size, config.dev_size, config.seed)
-    return split.withColumn("label", sentiment(names=PROMPT_LABELS))
+    rated = reviews.where(is_rated()).withColumn("label", sentiment(names=PROMPT_LABELS))
+    return stratified_split(rated, "score", "row_id", config.test_size, config.dev_size, config.seed)
 
 
-def append_to_report(
-    spark: SparkSession, path: str, runs: Sequence[PromptRun], scored: DataFrame, shown: ShownExamples | None = None
-) -> DataFrame:
+def _describe(run: PromptRun, examples: Sequence[Example]) -> dict[str, Any]:
+    return {
+        "run_id": run.run_id,
+        "model": run.model,
+        "shots": run.shots,
+        "log_name": run.log_name,
+        "settings": json.dumps(run.settings),
+        "examples": json.dumps([example._asdict() for example in examples], ensure_ascii=False),
+        "prompt_template": preamble(run, examples) + run.template,
+    }
+
+
+def append_to_report(path: str, runs: Sequence[PromptRun], scored: DataFrame, shown: ShownExamples) -> DataFrame:
     """Append one line per run to the report at `path`, creating it on first use, and return the whole report.
 
     `scored` has the `run_id`, `label`, `predicted` and `invalid` of every scored answer.
     """
-    lines = []
-    for run in runs:
-        examples = (shown or {}).get(run.run_id, ())
-        lines.append(
-            {
-                "run_id": run.run_id,
-                "model": run.model,
-                "shots": run.shots,
-                "log_name": run.log_name,
-                "settings": json.dumps(run.settings),
-                "examples": json.dumps([example._asdict() for example in examples], ensure_ascii=False),
-                "prompt_template": prompting.preamble(run, examples) + run.template,
-            }
+    spark = scored.sparkSession
+    counts = checkpoint(
+        scored.groupBy("run_id", "label", "predicted").agg(
+            F.count("*").alias("n_rows"), F.count_if("invalid").alias("n_invalid")
         )
-    measured = ["n_scored", "n_invalid", "accuracy_percent", "f1_macro_percent"]
-    described = local_frame(spark, lines, REPORT_SCHEMA)
-    cells = scored.groupBy("run_id", "label", "predicted")
-    counts = checkpoint(cells.agg(F.count("*").alias("n_rows"), F.count_if("invalid").alias("n_invalid"))).coalesce(1)
-    scores = summary_scores(counts, ["run_id"]).join(counts.groupBy("run_id").agg(F.sum("n_invalid").alias("n_invalid")), "run_id")
-    percents = {f"{name}_percent": F.round(100 * F.col(name), 2) for name in ("accuracy", "f1_macro")}
-    complete = described.drop(*measured).join(scores.withColumns(percents), "run_id", "left")
-    complete.fillna(0, ["n_scored", "n_invalid"]).select(described.columns).coalesce(1).write.mode("append").parquet(path)
-    return spark.read.schema(REPORT_SCHEMA).parquet(path)
+    ).coalesce(1)
+    scores = summary_scores(counts, ["run_id"]).select(
+        "run_id",
+        "n_scored",
+        F.round(100 * F.col("accuracy"), 2).alias("accuracy_percent"),
+        F.round(100 * F.col("f1_macro"), 2).alias("f1_macro_percent"),
+    )
+    descriptions = (_describe(run, shown.get(run.run_id, ())) for run in runs)
+    lines = (
+        local_frame(spark, descriptions, f"{SETTING_COLUMNS}, {PROMPT_COLUMNS}")
+        .join(scores, "run_id", "left")
+        .join(counts.groupBy("run_id").agg(F.sum("n_invalid").alias("n_invalid")), "run_id", "left")
+        .fillna(0, ["n_scored", "n_invalid"])
+    )
+    lines.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(f"{SETTING_COLUMNS}, {SCORE_COLUMNS}, {PROMPT_COLUMNS}").parquet(path)
 
 
 def _write_per_run(rows: DataFrame, runs: Sequence[PromptRun], names: Sequence[str], folder: str) -> None:
     csv_writer(rows.withColumn("file", per_run(runs, names))).partitionBy("run_id", "file").save(folder)
 
 
-def _at_most(rows: DataFrame, cap: int | None, seed: int) -> DataFrame:
-    """A random `cap` of the rows, or all of them."""
-    if cap is None or cap >= (n_rows := rows.count()):
-        return rows
-    return rows.where(random_part(rows, F.lit(0), random_long("cap", seed, "row_id"), {0: (cap, n_rows - cap)}) == 0)
-
-
 def classify_dev(
     split: DataFrame,
     runs: Sequence[PromptRun],
@@ -103,23 +103,36 @@ def classify_dev(
     Writes `logs` and `report` into `output`, appends to the experiment report at `report` and returns the
     judged answers. `max_rows` limits a trial to that many random dev reviews.
     """
-    spark = split.sparkSession
-    shown = prompting.shuffled_examples(split.where("split = 'train'"), runs, seed)
-    dev = _at_most(split.where("split = 'dev'").select("row_id", "split", "label", "content"), max_rows, seed)
+    shown = shuffled_examples(split.where("split = 'train'"), runs, seed)
+    dev = split.where("split = 'dev'").select("row_id", "split", "label", "content")
+    if max_rows is not None:
+        dev = random_rows(dev, "row_id", max_rows, seed)
     requests = model.prepare(for_each_run(dev, runs)).withColumn("prompt", classification_prompt(runs, shown))
     judged = checkpoint(ask(model, requests, runs).withColumns(read_answer()))
     logged = judged.select("run_id", "row_id", "content", "predicted", "label", "raw_answer", "error")
     concurrently(
-        spark,
+        split.sparkSession,
         partial(report_quality, judged, f"{output}/report", ["run_id"]),
-        partial(append_to_report, spark, report, runs, judged, shown),
+        partial(append_to_report, report, runs, judged, shown),
         partial(_write_per_run, logged, runs, [run.log_name for run in runs], f"{output}/logs"),
     )
     return judged
 
 
+def _label_of_any_score(test: DataFrame) -> Column:
+    """Null without a score. A score that is neither low nor high, even an invalid one, counts as neutral."""
+    if "score" not in test.columns:
+        return F.lit(None).cast("string")
+    return F.when(F.col("score").isNotNull(), F.coalesce(sentiment(names=PROMPT_LABELS), F.lit(PROMPT_LABELS.neutral)))
+
+
 def evaluate_file(
-    split: DataFrame, test: DataFrame | None, runs: Sequence[PromptRun], model: LanguageModel, output: str, seed: int = SEED
+    split: DataFrame,
+    test: DataFrame | None,
+    runs: Sequence[PromptRun],
+    model: LanguageModel,
+    output: str,
+    seed: int = SEED,
 ) -> DataFrame:
     """Classify every row of `test` in every run, with examples from the train rows of `split`.
 
@@ -127,19 +140,18 @@ def evaluate_file(
     """
     if test is None:
         raise ValueError("An evaluation needs a test file")
-    has_scores = "score" in test.columns
-    label = F.when(F.col("score").isNotNull(), F.coalesce(sentiment(names=PROMPT_LABELS), F.lit(PROMPT_LABELS.neutral)))
     is_blank = trim_to_null("content").isNull()
-    shown = prompting.shuffled_examples(split.where("split = 'train'"), runs, seed)
-    requests = model.prepare(for_each_run(test, runs))
-    answered = ask(model, requests.withColumn("prompt", F.when(~is_blank, classification_prompt(runs, shown))), runs)
+    shown = shuffled_examples(split.where("split = 'train'"), runs, seed)
+    prompt = F.when(~is_blank, classification_prompt(runs, shown))
+    answered = ask(model, model.prepare(for_each_run(test, runs)).withColumn("prompt", prompt), runs)
+
     parsed = read_answer()
     status = F.when(is_blank, "blank").when(F.col("answer").isNull(), "failed").when(parsed["invalid"], "invalid")
     judged = checkpoint(
         answered.select(
             "run_id",
             *map(named, test.columns),
-            (label if has_scores else F.lit(None).cast("string")).alias("label"),
+            _label_of_any_score(test).alias("label"),
             status.otherwise("ok").alias("status"),
             parsed["predicted"].alias("llm_prediction"),
             F.when(is_blank, BLANK_TEXT_OUTPUT).otherwise(parsed["raw_answer"]).alias("llm_raw_output"),
@@ -147,30 +159,8 @@ def evaluate_file(
     )
     names = [f"test_predictions_{run.file_safe_model}.csv" for run in runs]
     writes = [partial(_write_per_run, judged, runs, names, f"{output}/predictions")]
-    if has_scores:
+    if "score" in test.columns:
         scored = judged.where("status != 'blank'").select("run_id", "label", F.col("llm_prediction").alias("predicted"))
         writes.append(partial(report_quality, scored, f"{output}/report", ["run_id"]))
     concurrently(test.sparkSession, *writes)
     return judged
-
-
-def answer_resumably(
-    requests: DataFrame, runs: Sequence[PromptRun], model: LanguageModel, store: str, calls_per_commit: int = CALLS_PER_COMMIT
-) -> DataFrame:
-    """Answer the prompts (`run_id`, `row_id`, `prompt`) that `store` lacks, and return all that it then holds.
-
-    Answers are committed in portions, so a job that is stopped and started again on the same store pays again
-    for at most one portion.
-    """
-    spark, keys = requests.sparkSession, ["run_id", "row_id"]
-    answers = BatchFolder(spark, store)
-    pending = requests.join(answers.read(ANSWER_SCHEMA), keys, "left_anti") if answers.finished() else requests
-    n_portions = min(math.ceil(pending.count() / calls_per_commit), MAX_COMMITS)
-    portioned = model.prepare(pending).withColumn("portion", F.pmod(F.xxhash64(*keys), F.lit(max(n_portions, 1))))
-    if n_portions > 1:
-        portioned = stored(portioned, new_run_folder(spark, "pending-prompts"), "portion")
-    for portion in range(n_portions):
-        own = portioned.where(F.col("portion") == portion)
-        ask(model, own, runs).select(*keys, "n_attempts", "answer", "error").write.parquet(answers.new_folder())
-        log.info("Stored portion %d of %d", portion + 1, n_portions)
-    return answers.read(ANSWER_SCHEMA)

@@ -16,7 +16,7 @@ from moodmill.models.tuning import load_classifier
 from moodmill.operators.profiling import drop_incomplete, is_complete, require_columns
 from moodmill.operators.sampling import holdout_split
 from moodmill.operators.scaling import fit_spreads
-from moodmill.plans.preparation import model_rows
+from moodmill.plans.preparation import model_rows, unreserved
 from moodmill.plans.reports import report_quality
 from moodmill.sources import files
 from moodmill.sources.tables import stored
@@ -28,7 +28,8 @@ def measured_rows(table: DataFrame, key: str, columns: Sequence[str], target: st
     """The rows whose measurements are all finite, with `id`, `label` and the unscaled `features`."""
     require_columns(table, columns, "measurements")
     complete = drop_incomplete(table, columns).withColumn("_features", vector_of(list(map(named, columns))))
-    return model_rows(complete, key, named(target) if target else F.lit(None)).withColumnRenamed("_features", "features")
+    label = named(target) if target else F.lit(None)
+    return model_rows(complete, key, label).withColumnRenamed("_features", "features")
 
 
 def _labelled_by_last_column(table: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
@@ -47,8 +48,9 @@ def evaluate_neighbours(
     labelled, columns = _labelled_by_last_column(table, key)
     rows = holdout_split(labelled, "id", TEST_SIZE, "test", seed)
     is_test = F.col("split") == "test"
-    spreads = fit_spreads(rows.where(~is_test), columns)
-    rows = rows.withColumn("features", vector_of([spreads[name].scale(named(name), "standard") for name in columns]))
+    spreads = fit_spreads(rows.where(~is_test), list(map(unreserved, columns)))
+    standardised = [spread.scale(named(name), "standard") for name, spread in spreads.items()]
+    rows = rows.withColumn("features", vector_of(standardised))
     model = fit_neighbours(TrainingSet.of(rows.where(~is_test), len(columns)), k, p, weights)
     predictions = stored(model.predict(rows.where(is_test)), f"{output}/predictions")
     report_quality(predictions, f"{output}/report")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from moodmill.config import JobConfig
-from moodmill.execution import concurrently
+from moodmill.execution import collect_bounded, concurrently
 from moodmill.functions.labels import is_rated, sentiment
 from moodmill.functions.literals import named, per_class
 from moodmill.models.base import TrainingSet
 from moodmill.operators.preparation import Preparation
 from moodmill.operators.profiling import drop_columns, require_columns
-from moodmill.operators.sampling import class_sizes, stratified_split
+from moodmill.operators.sampling import MAX_CLASSES, stratified_split
 from moodmill.sources.inputs import EXPORT_COLUMNS
 from moodmill.sources.tables import stored
 
@@ -37,16 +37,21 @@ class PreparedTable:
         return TrainingSet.of(train, self.state.width)
 
 
+def unreserved(name: str) -> str:
+    """What the input column `name` is called once `model_rows` has added its own columns."""
+    return f"{name}_" if name.lower() in RESERVED else name
+
+
 def model_rows(table: DataFrame, key: str, label: Column) -> DataFrame:
     """`table` with the `label` and the bigint `id` that models work with."""
     is_number = isinstance(table.schema[key].dataType, IntegralType)
-    own = (named(name).alias(f"{name}_" if name in RESERVED else name) for name in table.columns)
+    own = (named(name).alias(unreserved(name)) for name in table.columns)
     row_id = named(key).cast("bigint") if is_number else F.xxhash64(named(key))
     return table.select(*own, row_id.alias("id"), label.cast("string").alias("label"))
 
 
 def _feature_columns(table: DataFrame, others: Sequence[str]) -> list[str]:
-    return [f"{name}_" if name in RESERVED else name for name in table.columns if name not in others]
+    return [unreserved(name) for name in table.columns if name not in others]
 
 
 def with_synthetic(real: DataFrame, synthetic: DataFrame | None) -> DataFrame:
@@ -73,6 +78,14 @@ def _split_reviews(reviews: DataFrame, synthetic: DataFrame | None, target: str,
     return with_synthetic(real, extra.withColumns({"split": F.lit("train"), "row_key": F.col("review_id")}))
 
 
+def _label_code(rows: DataFrame, is_train: Column) -> Column:
+    """The position of the row's label among the sorted labels, all of which train must have."""
+    in_train = dict(collect_bounded(rows.groupBy("label").agg(F.max(is_train)), MAX_CLASSES, "labels"))
+    if unseen := sorted(name for name, is_seen in in_train.items() if not is_seen):
+        raise ValueError(f"The labels {unseen} occur in dev or test but not in train")
+    return per_class(F.col("label"), {name: code for code, name in enumerate(sorted(in_train))}, "int")
+
+
 def prepare_reviews(
     reviews: DataFrame, synthetic: DataFrame | None, target: str, config: JobConfig, word_lists: str, output: str
 ) -> PreparedTable:
@@ -81,18 +94,13 @@ def prepare_reviews(
     Everything is fitted on train alone. Writes `<output>/features/split=...` and `<output>/preparation`.
     """
     require_columns(reviews, [target], "target column")
-    spark, is_train = reviews.sparkSession, F.col("split") == "train"
+    is_train = F.col("split") == "train"
     dropped = [EXPORT_COLUMNS.get(name, name) for name in config.preprocessing.drop_features]
     columns = _feature_columns(drop_columns(reviews, dropped), ["row_id", target])
     rows = _split_reviews(reviews, synthetic, target, config)
     rows = rows.select("row_id", "row_key", "origin", "id", "split", "label", *map(named, columns))
     state, prepared = Preparation.fit_transform(rows, columns, is_train, config.preprocessing, word_lists)
-
-    labels, train_labels = concurrently(spark, *(partial(class_sizes, own, "label") for own in (prepared, prepared.where(is_train))))
-    if unseen := sorted(labels.keys() - train_labels.keys()):
-        raise ValueError(f"The labels {unseen} occur in dev or test but not in train")
-    codes = {name: code for code, name in enumerate(train_labels)}
-    return _store(prepared.withColumn("label_code", per_class(F.col("label"), codes, "int")), state, output, "split")
+    return _store(prepared.withColumn("label_code", _label_code(prepared, is_train)), state, output, "split")
 
 
 def prepare_table(

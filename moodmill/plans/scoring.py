@@ -28,12 +28,15 @@ class Scorer(NamedTuple):
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scorer:
         """Read both from the output folder of a training job."""
-        reads = partial(Preparation.load, spark, f"{folder}/preparation"), partial(load_classifier, spark, f"{folder}/model")
-        return cls(*concurrently(spark, *reads))
+        read_state = partial(Preparation.load, spark, f"{folder}/preparation")
+        read_model = partial(load_classifier, spark, f"{folder}/model")
+        return cls(*concurrently(spark, read_state, read_model))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        writes = partial(self.state.save, spark, f"{folder}/preparation"), partial(self.model.save, spark, f"{folder}/model")
-        concurrently(spark, *writes)
+        """Store both as a training job does."""
+        write_state = partial(self.state.save, spark, f"{folder}/preparation")
+        write_model = partial(self.model.save, spark, f"{folder}/model")
+        concurrently(spark, write_state, write_model)
 
     def predict(self, table: DataFrame, key: str, label: Column | None = None) -> DataFrame:
         """The processed rows with `features`, their true `label` if known, `predicted` and `probability`."""

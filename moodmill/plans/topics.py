@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodmill.config import JobConfig
@@ -63,12 +63,37 @@ def _describe(models: Mapping[str, TopicModel], vectors: DataFrame, texts: DataF
     return local_frame(vectors.sparkSession, places, schema).join(quoted, ["sentiment", "topic", "place"], "left")
 
 
+def _winners(fits: Sequence[Row], coherence: str) -> dict[str, Row]:
+    """Each sentiment's most coherent fit. Ties go to fewer topics, then to fewer passes."""
+    winners = {}
+    for fit in sorted(fits, key=lambda fit: (-round(fit[coherence], 9), fit)):
+        winners.setdefault(fit.sentiment, fit)
+    return winners
+
+
+def _write_results(
+    means: DataFrame, report: DataFrame, winners: Mapping[str, Row], models: Mapping[str, TopicModel], output: str
+) -> None:
+    spark, writes = means.sparkSession, []
+    for name, winner in winners.items():
+        summary = {"kind": models[name].kind, **winner.asDict()}
+        log.info("Best topic model: %s", summary)
+        folder, is_own = f"{output}/{name}", F.col("sentiment") == name
+        writes += [
+            partial(write_report, means.where(is_own), f"{folder}/grid.csv"),
+            partial(write_report, report.where(is_own), f"{folder}/report.csv"),
+            partial(files.write_json, spark, f"{folder}/best.json", summary),
+            partial(models[name].save, spark, f"{folder}/model"),
+        ]
+    concurrently(spark, *writes)
+
+
 def discover_topics(reviews: DataFrame, score: str, config: JobConfig, word_lists: str, output: str) -> TopicResult:
     """Find phrases, fit the configured grid of topic models per sentiment and keep the most coherent.
 
     Writes one folder per sentiment with `grid.csv` (mean coherences), `best.json`, `report.csv` and `model`.
     """
-    spark, settings = reviews.sparkSession, config.clustering
+    settings = config.clustering
     require_columns(reviews, [score, settings.text_column], "score or text column")
     documents = topic_documents(reviews, word_lists, score, settings.text_column)
     corpus = TopicCorpus.build(checkpoint(with_phrases(documents.select("row_id", "sentiment", "tokens"))))
@@ -78,21 +103,11 @@ def discover_topics(reviews: DataFrame, score: str, config: JobConfig, word_list
 
     topics = _score_topics(models, corpus.documents)
     means = topics.coalesce(1).groupBy(*Fit._fields).agg(*(F.avg(name).alias(name) for name in ("u_mass", "c_v")))
-    ranked = sorted(collect_bounded(means, len(models), "fits"), key=lambda fit: (-round(fit[settings.select_by], 9), fit))
-    winners = {fit.sentiment: fit for fit in reversed(ranked)}
+    winners = _winners(collect_bounded(means, len(models), "fits"), settings.select_by)
     best_models = {name: models[Fit(*fit[: len(Fit._fields)])] for name, fit in winners.items()}
-    report = checkpoint(_describe(best_models, vectors, reviews.select("row_id", F.col(settings.text_column).alias("content"))))
+    texts = reviews.select("row_id", F.col(settings.text_column).alias("content"))
+    report = checkpoint(_describe(best_models, vectors, texts))
+    _write_results(means, report, winners, best_models, output)
 
-    writes = []
-    for name, winner in winners.items():
-        log.info("Best %s model: %s", settings.kind, winner.asDict())
-        folder, own = f"{output}/{name}", F.col("sentiment") == name
-        writes += [
-            partial(write_report, means.where(own), f"{folder}/grid.csv"),
-            partial(write_report, report.where(own), f"{folder}/report.csv"),
-            partial(files.write_json, spark, f"{folder}/best.json", {"kind": settings.kind, **winner.asDict()}),
-            partial(best_models[name].save, spark, f"{folder}/model"),
-        ]
-    concurrently(spark, *writes)
     best_fits = constant([fit.asDict() for fit in winners.values()], f"array<struct<{FIT_SCHEMA}>>")
     return TopicResult(topics.withColumn("is_best", F.array_contains(best_fits, F.struct(*Fit._fields))), report)

@@ -40,5 +40,5 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
 def append_experiment_report(spark: SparkSession, folder: str) -> DataFrame:
     """A new append-only report with one summary line per classification or evaluation experiment."""
     runs = load_runs(read_table(spark, folder, "prompt_runs"), CLASSIFY, EVALUATE)
-    report = append_to_report(spark, new_run_folder(spark, "experiments"), runs, _scored(spark, folder))
+    report = append_to_report(new_run_folder(spark, "experiments"), runs, _scored(spark, folder), shown={})
     return report.drop("settings", "examples", "prompt_template")

@@ -26,7 +26,13 @@ def plan_augmentation(spark: SparkSession, folder: str) -> DataFrame:
     sizes = class_sizes(_labelled(spark, folder), "label")
     lacking = deficits(sizes)
     lines = (
-        {"label": name, "n_rows": sizes[name], "deficit": lacking[name], "n_slots": slots, "limited": slots < lacking[name]}
+        {
+            "label": name,
+            "n_rows": sizes[name],
+            "deficit": lacking[name],
+            "n_slots": slots,
+            "limited": slots < lacking[name],
+        }
         for name, slots in plan_slots(sizes).items()
     )
     return local_frame(spark, lines, "label string, n_rows bigint, deficit bigint, n_slots bigint, limited boolean")
@@ -56,7 +62,8 @@ def augment_minority_classes(spark: SparkSession, folder: str) -> DataFrame:
     if not runs:
         raise ValueError("The table prompt_runs has no run with the task 'augment'")
     model = ReplayedModel.call_by_call(read_table(spark, folder, "paraphrases"), ["row_id"])
-    slots = augment(split_for_prompts(read_table(spark, folder, "reviews")), runs[0], model, new_run_folder(spark, "augmented"))
+    split = split_for_prompts(read_table(spark, folder, "reviews"))
+    slots = augment(split, runs[0], model, new_run_folder(spark, "augmented"))
     return slots.select(
         "review_id", "label", "source_row_id", "content", "score", "gender", "location", "review_date", "anonymous"
     )

@@ -76,7 +76,8 @@ def route_columns(spark: SparkSession, folder: str) -> DataFrame:
         ]
 
     reviews, messages = concurrently(spark, partial(route, "reviews"), partial(route, "messages"))
-    return local_frame(spark, reviews + messages, "table_name string, column_name string, n_distinct bigint, role string")
+    schema = "table_name string, column_name string, n_distinct bigint, role string"
+    return local_frame(spark, reviews + messages, schema)
 
 
 def approx_distinct_routing(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +135,8 @@ def _imputed(messages: DataFrame, **strategies: str) -> DataFrame:
 
     def cells(column: str) -> dict[str, Column]:
         value = finite_or_null(F.col(column))
-        return {"was_missing": value.isNull()} | {name: F.coalesce(value, F.lit(own[column])) for name, own in fillers.items()}
+        filled = {name: F.coalesce(value, F.lit(fillers[name][column])) for name in strategies}
+        return {"was_missing": value.isNull(), **filled}
 
     return _row_per_column(messages, NUMBERS, "feature", cells)
 
@@ -178,10 +180,12 @@ def normalize_rows(spark: SparkSession, folder: str) -> DataFrame:
 def encode_ordinal(spark: SparkSession, folder: str) -> DataFrame:
     """Gender and location of training and later reviews, numbered as they are in the training reviews."""
     columns = ["gender", "location"]
-    train, later = (
-        trim_strings(read_table(spark, folder, name), columns).select(F.lit(name).alias("table_name"), "row_id", *columns)
-        for name in ("reviews", "new_reviews")
-    )
+
+    def categories(name: str) -> DataFrame:
+        trimmed = trim_strings(read_table(spark, folder, name), columns)
+        return trimmed.select(F.lit(name).alias("table_name"), "row_id", *columns)
+
+    train, later = categories("reviews"), categories("new_reviews")
     return CategoryEncoder.fit(train, columns).encode(train.unionByName(later), "row_id").drop(*columns)
 
 

@@ -59,7 +59,8 @@ _NUMBERS = " UNION ALL ".join(
 )
 IMPUTED_NUMBERS = f"""
 WITH numbers AS ({_NUMBERS}),
-train AS (SELECT *, count(*) OVER (PARTITION BY feature, x) AS n FROM numbers WHERE label IS NOT NULL AND x IS NOT NULL),
+train AS (
+    SELECT *, count(*) OVER (PARTITION BY feature, x) AS n FROM numbers WHERE label IS NOT NULL AND x IS NOT NULL),
 fitted AS (
     SELECT feature, avg(x) AS mean, median(x) AS median, first(x ORDER BY n DESC, x) AS mode FROM train GROUP BY ALL)
 SELECT message_id, feature, x IS NULL AS was_missing, coalesce(x, mean) AS by_mean, coalesce(x, median) AS by_median,
@@ -90,7 +91,8 @@ _CATEGORIES = " UNION ALL ".join(
     for name in ("channel", "device", "district")
 )
 _SEEN_CATEGORIES = f"""cells AS ({_CATEGORIES}),
-seen AS (SELECT column_name, value, count(*) AS n FROM cells WHERE label IS NOT NULL AND value IS NOT NULL GROUP BY ALL)"""
+seen AS (
+    SELECT column_name, value, count(*) AS n FROM cells WHERE label IS NOT NULL AND value IS NOT NULL GROUP BY ALL)"""
 IMPUTED_CATEGORIES = f"""
 WITH {_SEEN_CATEGORIES},
 fillers AS (SELECT column_name, first(value ORDER BY n DESC, value) AS filler FROM seen GROUP BY ALL)

@@ -41,7 +41,9 @@ def summary_scores(predictions: str, groups: str) -> str:
     FROM ({class_scores(predictions, groups)}) GROUP BY ALL"""
 
 
-LABEL = "CASE WHEN score IN (1, 2) THEN 'negativo' WHEN score = 3 THEN 'neutro' WHEN score IN (4, 5) THEN 'positivo' END"
+LABEL = (
+    "CASE WHEN score IN (1, 2) THEN 'negativo' WHEN score = 3 THEN 'neutro' WHEN score IN (4, 5) THEN 'positivo' END"
+)
 PROMPT_LABEL = (
     "CASE WHEN score IN (1, 2) THEN 'negative' WHEN score = 3 THEN 'neutral' WHEN score IN (4, 5) THEN 'positive' END"
 )

@@ -54,7 +54,8 @@ def gaussian_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
 
 def decision_tree_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The nodes of one saved decision tree for the species, as readable rules."""
-    tree = fit_forest(datasets.specimen_training_set(spark, folder), max_depth=6, min_samples_split=5, min_samples_leaf=2)
+    data = datasets.specimen_training_set(spark, folder)
+    tree = fit_forest(data, max_depth=6, min_samples_split=5, min_samples_leaf=2)
     save_measurement_model(spark, tree, MEASUREMENTS, new_run_folder(spark, "tree"))
     schema = "node_id int, feature string, threshold double, n_rows bigint, gini double, predicted string"
     return local_frame(spark, tree.rules(MEASUREMENTS), schema)
@@ -78,7 +79,8 @@ def _ranked_grid(data: TrainingSet, algorithm: str, grid: Grid, parameter_schema
     trials = search_grid(folded, algorithm_named(algorithm), grid)
     report_trials(data.spark, trials, new_run_folder(data.spark, "grid-scores"))
     lines = ({**trial.parameters, **trial.scores, "place": place} for place, trial in enumerate(trials, 1))
-    return local_frame(data.spark, lines, ", ".join([parameter_schema, *(f"{name} double" for name in SCORERS), "place int"]))
+    score_schema = ", ".join(f"{name} double" for name in SCORERS)
+    return local_frame(data.spark, lines, f"{parameter_schema}, {score_schema}, place int")
 
 
 def grid_search_knn(spark: SparkSession, folder: str) -> DataFrame:

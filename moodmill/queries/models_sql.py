@@ -16,7 +16,8 @@ fits AS (
 # Each of `fits` is trained on the `members` outside its fold and predicts those inside.
 _BAYES = """
 priors AS (
-    SELECT fits.*, label AS class, ln(if(fit_prior, count(*) / sum(count(*)) OVER own, 1 / count(*) OVER own)) AS log_prior
+    SELECT fits.*, label AS class,
+           ln(if(fit_prior, count(*) / sum(count(*)) OVER own, 1 / count(*) OVER own)) AS log_prior
     FROM fits JOIN members ON members.fold != fits.fold GROUP BY fits.fold, alpha, fit_prior, label
     WINDOW own AS (PARTITION BY fits.fold, alpha, fit_prior)),
 sums AS (
@@ -52,9 +53,13 @@ SELECT *, row_number() OVER (ORDER BY round(f1_macro, 9) DESC, {tie_break})::INT
     FROM ({summary_scores("predictions", f"fold, {parameters}")}) GROUP BY ALL)"""
 
 
-NAIVE_BAYES_PARAMETERS = f"WITH {bayes_on_new_reviews('train')} SELECT class AS label, term, log_likelihood, log_prior FROM model"
+NAIVE_BAYES_PARAMETERS = (
+    f"WITH {bayes_on_new_reviews('train')} SELECT class AS label, term, log_likelihood, log_prior FROM model"
+)
 
-NAIVE_BAYES_GRID = f"WITH {vectors('train')}, {_GRID_FITS}, {_BAYES} {_ranked('alpha, fit_prior', 'alpha, fit_prior DESC')}"
+NAIVE_BAYES_GRID = (
+    f"WITH {vectors('train')}, {_GRID_FITS}, {_BAYES} {_ranked('alpha, fit_prior', 'alpha, fit_prior DESC')}"
+)
 
 NEIGHBOUR_GRID = f"""
 WITH {MEASURED},

@@ -9,6 +9,7 @@ from moodmill.operators import prompting
 from moodmill.operators.inference import HttpModel, ReplayedModel, ask
 from moodmill.operators.prompting import CLASSIFY, EVALUATE, PromptRun, for_each_run, load_runs, per_run
 from moodmill.plans import experiments
+from moodmill.plans.inference import answer_resumably
 from moodmill.sources.tables import read_table, stored
 
 
@@ -65,8 +66,9 @@ def classify_dev_by_prompt(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_file_by_prompt(spark: SparkSession, folder: str) -> DataFrame:
     """The prediction and raw output of every evaluation experiment for every new review."""
     model = ReplayedModel.first_success(read_table(spark, folder, "model_answers"))
-    split, test = experiments.split_for_prompts(read_table(spark, folder, "reviews")), read_table(spark, folder, "new_reviews")
-    judged = experiments.evaluate_file(split, test, _runs(spark, folder, EVALUATE), model, new_run_folder(spark, "prompted-evaluation"))
+    split = experiments.split_for_prompts(read_table(spark, folder, "reviews"))
+    runs, output = _runs(spark, folder, EVALUATE), new_run_folder(spark, "prompted-evaluation")
+    judged = experiments.evaluate_file(split, read_table(spark, folder, "new_reviews"), runs, model, output)
     return judged.select("run_id", "row_id", "label", "status", "llm_prediction", "llm_raw_output")
 
 
@@ -75,4 +77,4 @@ def resume_batch_inference(spark: SparkSession, folder: str) -> DataFrame:
     runs = _zero_shot_runs(spark, folder)
     model = ReplayedModel.call_by_call(read_table(spark, folder, "model_answers"), ["run_id", "row_id"])
     prompts = prompting.render_prompts(read_table(spark, folder, "new_reviews"), runs, {})
-    return experiments.answer_resumably(prompts, runs, model, new_run_folder(spark, "answers")).drop("error")
+    return answer_resumably(prompts, runs, model, new_run_folder(spark, "answers")).drop("error")

@@ -4,7 +4,8 @@ from moodmill.queries.datasets_sql import RATED
 
 
 def fold(order: str) -> str:
-    return f"(5 * (row_number() OVER (PARTITION BY label ORDER BY {order}) - 1) // count(*) OVER (PARTITION BY label))::INT"
+    position = f"row_number() OVER (PARTITION BY label ORDER BY {order}) - 1"
+    return f"(5 * ({position}) // count(*) OVER (PARTITION BY label))::INT"
 
 
 CONSECUTIVE_FOLDS = f"WITH {RATED} SELECT row_id, label, {fold('row_id')} AS fold FROM rated"

@@ -23,7 +23,8 @@ def _simplified_reviews(spark: SparkSession, folder: str, word_form: str) -> Dat
 
 def _stemmed_messages(spark: SparkSession, folder: str, splitter: str) -> DataFrame:
     messages, text = read_table(spark, folder, "messages"), F.concat_ws(" ", "subject", "body")
-    return Tokenizer.load(spark, folder, splitter, STEMS).tokenize(messages, "message_id", text).select("message_id", "tokens")
+    tokenizer = Tokenizer.load(spark, folder, splitter, STEMS)
+    return tokenizer.tokenize(messages, "message_id", text).select("message_id", "tokens")
 
 
 def _training_documents(spark: SparkSession, folder: str, tokenizer: Tokenizer) -> DataFrame:

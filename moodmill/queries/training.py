@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from moodmill.config import REVIEW_DEFAULTS, TABLE_DEFAULTS
 from moodmill.execution import new_run_folder
-from moodmill.functions.literals import constant
-from moodmill.functions.vectors import array_sum, entries
-from moodmill.operators.preparation import FLAG
-from moodmill.operators.profiling import CATEGORICAL, NUMERIC
+from moodmill.functions.vectors import array_sum
 from moodmill.plans.preparation import prepare_reviews, prepare_table
 from moodmill.plans.scoring import score_reviews, score_table
 from moodmill.plans.training import TrainingResult, train_on_reviews, train_on_table
 from moodmill.queries import datasets
 from moodmill.sources.tables import read_table
 
-FEATURE_KINDS = {NUMERIC: "numeric", CATEGORICAL: "category", FLAG: "flag"}
-
 
 def _review_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
     return read_table(spark, folder, "reviews"), datasets.synthetic_reviews(spark, folder)
@@ -33,7 +28,13 @@ def prepare_classifier_splits(spark: SparkSession, folder: str) -> DataFrame:
     n_terms = F.size("features.indices") - len(prepared.state.plain_features)
     weight_sum = array_sum(F.slice("features.values", 1, n_terms))
     return prepared.rows.select(
-        "row_key", "split", "label", "label_code", "anonymous_code", n_terms.alias("n_terms"), weight_sum.alias("weight_sum")
+        "row_key",
+        "split",
+        "label",
+        "label_code",
+        "anonymous_code",
+        n_terms.alias("n_terms"),
+        weight_sum.alias("weight_sum"),
     )
 
 
@@ -74,20 +75,15 @@ def score_new_reviews(spark: SparkSession, folder: str) -> DataFrame:
     trained = new_run_folder(spark, "review-classifier")
     datasets.bayes_scorer(spark, folder).save(spark, trained)
     reviews = read_table(spark, folder, "new_reviews")
-    return score_reviews(reviews, "score", trained, new_run_folder(spark, "scored-reviews")).select("row_id", "label", "predicted")
+    scored = score_reviews(reviews, "score", trained, new_run_folder(spark, "scored-reviews"))
+    return scored.select("row_id", "label", "predicted")
 
 
 def prepare_table_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored feature of every complete labelled message: numbers, categories, flags and terms."""
     messages, output = read_table(spark, folder, "messages"), new_run_folder(spark, "prepared-table")
     prepared = prepare_table(messages, "message_id", "label", TABLE_DEFAULTS, folder, output)
-    state = prepared.state
-    cells = prepared.rows.select("message_id", entries("features", "term_index"))
-    cells = state.vocabulary.name_terms(cells, ["message_id"]) if state.vocabulary else cells.withColumn("term", F.lit(None))
-    described = [{"kind": FEATURE_KINDS[state.roles[name]], "name": name} for name in state.plain_features]
-    column = F.get(constant(described, "array<struct<kind: string, name: string>>"), F.col("term_index") - state.n_terms)
-    kind, feature = F.coalesce(column["kind"], F.lit("term")), F.coalesce(column["name"], "term")
-    return cells.select("message_id", kind.alias("kind"), feature.alias("feature"), "value")
+    return prepared.state.spell_out(prepared.rows, "message_id")
 
 
 def _trained_on_messages(spark: SparkSession, folder: str, output: str) -> TrainingResult:

@@ -1,12 +1,14 @@
-"""An output that grows one numbered batch at a time and can be resumed after a crash."""
+"""Outputs that grow one numbered batch at a time and can be resumed after a crash."""
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.sources import files
 
@@ -15,7 +17,7 @@ from moodmill.sources import files
 class BatchFolder:
     """Every attempt at a batch writes a subfolder of its own, which counts once Spark marks it `_SUCCESS`.
 
-    Readers therefore never see half a batch, a repeated batch is stored once, and nothing is deleted.
+    Readers therefore never see half a batch, a repeated batch counts once, and nothing is deleted.
     """
 
     spark: SparkSession
@@ -48,7 +50,30 @@ class BatchFolder:
 
     def read_latest(self, schema: str) -> DataFrame:
         """The rows of the newest complete batch, for outputs in which a batch replaces the one before."""
-        return self.spark.read.schema(schema).parquet(*list(self.finished().values())[-1:])
+        return self.spark.read.schema(schema).parquet(*filter(None, [self.latest()]))
 
     def _prefix(self, number: int) -> str:
         return f"{self.path}/batch-{number:010d}-"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose rows get updated. A batch holds only the rows that it changed, and the newest one counts."""
+
+    folder: BatchFolder
+    schema: str
+    keys: Sequence[str]
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those whose key occurs in `only`."""
+        versions = self.folder.read(f"{self.schema}, batch bigint")
+        if only is not None:
+            versions = versions.join(only, list(self.keys), "left_semi")
+        row = F.struct(*versions.drop("batch", *self.keys).columns)
+        return versions.groupBy(*self.keys).agg(F.max_by(row, "batch").alias("row")).select(*self.keys, "row.*")
+
+    def merge(self, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int) -> None:
+        """Store as batch `number` what `combine` makes of each key's `arrivals` and its current row."""
+        if self.folder.latest():
+            arrivals = arrivals.unionByName(self.read(only=arrivals.select(*self.keys).distinct()))
+        self.folder.append(combine(arrivals).withColumn("batch", F.lit(number).cast("bigint")), number)

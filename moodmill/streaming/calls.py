@@ -6,54 +6,103 @@ grows by one id per call; on a cluster, keep it in RocksDB (`spark.sql.streaming
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodmill.execution import cached
 from moodmill.functions.labels import read_answer
 from moodmill.operators.acceptance import usable_text, wording
 from moodmill.operators.answers import true_labels
-from moodmill.streaming.runner import read_updated, start_updating
+from moodmill.operators.lookup import salted_join
+from moodmill.sources.batches import BatchFolder, KeyedTable
+from moodmill.streaming.runner import start
 
-HOURLY_SCHEMA = (
-    "run_id bigint, hour_start timestamp_ntz, n_calls bigint, n_failed bigint, n_invalid bigint, "
-    "n_scored bigint, n_correct bigint, accuracy double"
-)
+COUNTERS = ("n_calls", "n_failed", "n_invalid", "n_scored", "n_correct")
+HOURLY_SCHEMA = "run_id bigint, hour_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in COUNTERS)
 REWORDING_SCHEMA = "wording binary, call_id bigint, row_id bigint, accepted_text string, n_calls bigint"
 
 
+def _for_new_calls(
+    calls: DataFrame, reviews: DataFrame, store: Callable[[DataFrame, int], None], output: str, every: str | None
+) -> StreamingQuery:
+    """Hand `store` each batch of calls that were not seen before, with the columns of their review.
+
+    The join runs inside the batch, where it can be salted: a retry loop may aim most calls at one review.
+    """
+
+    def join_and_store(arrived: DataFrame, number: int) -> None:
+        with cached(arrived) as new_calls:
+            store(salted_join(new_calls, reviews, "row_id", ["call_id"], new_calls.count()), number)
+
+    return start(calls.dropDuplicates(["call_id"]), join_and_store, "append", output, every)
+
+
+def _hours(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(BatchFolder(spark, f"{output}/hours"), HOURLY_SCHEMA, ["run_id", "hour_start"])
+
+
+def _add_up_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("run_id", "hour_start").agg(*(F.sum(name).alias(name) for name in COUNTERS))
+
+
 def start_hourly_metrics(calls: DataFrame, reviews: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep failed calls, unusable answers and accuracy per run and clock hour current."""
-    judged = calls.dropDuplicates(["call_id"]).withColumns(read_answer()).join(true_labels(reviews), "row_id", "left")
     is_answered = F.col("answer").isNotNull()
-    hourly = judged.groupBy("run_id", F.window("answered_at", "1 hour")["start"].alias("hour_start")).agg(
-        F.count("*").alias("n_calls"),
-        F.count_if(~is_answered).alias("n_failed"),
-        F.count_if(is_answered & F.col("invalid")).alias("n_invalid"),
-        F.count_if(is_answered & F.col("label").isNotNull()).alias("n_scored"),
-        F.count_if(is_answered & (F.col("label") == F.col("predicted"))).alias("n_correct"),
-    )
-    return start_updating(hourly.withColumn("accuracy", F.try_divide("n_correct", "n_scored")), "update", output, "hours", every)
+    is_scored = is_answered & F.col("label").isNotNull()
+    counted = {
+        "n_calls": F.lit(True),
+        "n_failed": ~is_answered,
+        "n_invalid": is_answered & F.col("invalid"),
+        "n_scored": is_scored,
+        "n_correct": is_scored & (F.col("label") == F.col("predicted")),
+    }
+
+    def store(new_calls: DataFrame, number: int) -> None:
+        per_call = new_calls.withColumns(read_answer()).select(
+            "run_id",
+            F.window("answered_at", "1 hour")["start"].alias("hour_start"),
+            *(condition.cast("bigint").alias(name) for name, condition in counted.items()),
+        )
+        _hours(new_calls.sparkSession, output).merge(per_call, _add_up_hours, number)
+
+    return _for_new_calls(calls, true_labels(reviews), store, output, every)
 
 
 def read_hourly_metrics(spark: SparkSession, output: str) -> DataFrame:
-    return read_updated(spark, f"{output}/hours", HOURLY_SCHEMA, ["run_id", "hour_start"])
+    """The current counts and accuracy per run and hour."""
+    return _hours(spark, output).read().withColumn("accuracy", F.try_divide("n_correct", "n_scored"))
+
+
+def _rewordings(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(BatchFolder(spark, f"{output}/rewordings"), REWORDING_SCHEMA, ["wording"])
+
+
+def _earliest_holders(texts: DataFrame) -> DataFrame:
+    holder = F.min(F.struct("call_id", "row_id", "accepted_text"))
+    merged = texts.groupBy("wording").agg(holder.alias("holder"), F.sum("n_calls").alias("n_calls"))
+    return merged.select("wording", "holder.*", "n_calls")
 
 
 def start_collecting_rewordings(
     calls: DataFrame, reviews: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per distinct usable rewording, held by the earliest call that gave it."""
-    usable = (
-        calls.dropDuplicates(["call_id"])
-        .join(reviews.select("row_id", "content"), "row_id")
-        .select("call_id", "row_id", usable_text().alias("accepted_text"))
-        .dropna(subset="accepted_text")
-    )
-    per_wording = usable.groupBy(wording("accepted_text").alias("wording"))
-    holders = per_wording.agg(F.min(F.struct(*usable.columns)).alias("holder"), F.count("*").alias("n_calls"))
-    return start_updating(holders.select("wording", "holder.*", "n_calls"), "update", output, "rewordings", every)
+
+    def store(new_calls: DataFrame, number: int) -> None:
+        usable = (
+            new_calls.select("call_id", "row_id", F.when(F.col("is_known"), usable_text()).alias("accepted_text"))
+            .dropna(subset="accepted_text")
+            .withColumns({"wording": wording("accepted_text"), "n_calls": F.lit(1).cast("bigint")})
+        )
+        _rewordings(new_calls.sparkSession, output).merge(usable, _earliest_holders, number)
+
+    sources = reviews.select("row_id", "content", F.lit(True).alias("is_known"))
+    return _for_new_calls(calls, sources, store, output, every)
 
 
 def read_rewordings(spark: SparkSession, output: str) -> DataFrame:
-    return read_updated(spark, f"{output}/rewordings", REWORDING_SCHEMA, ["wording"]).drop("wording")
+    """The current holder and number of calls of every distinct rewording."""
+    return _rewordings(spark, output).read().drop("wording")

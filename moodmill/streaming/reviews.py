@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodmill.execution import cached, concurrently
+from moodmill.execution import cached, concurrently, spread
 from moodmill.functions.labels import is_rated, sentiment
 from moodmill.operators.balancing import SKEWED_BELOW_RATIO
 from moodmill.plans.scoring import Scorer
 from moodmill.sources.batches import BatchFolder
 from moodmill.sources.exports import LOADED, REJECTED, parse_exports
 from moodmill.sources.tables import REVIEW_COLUMNS
-from moodmill.streaming.runner import start, start_updating
+from moodmill.streaming.runner import start
 
 INGESTED_SCHEMAS = {
     "reviews": f"file_id bigint, {REVIEW_COLUMNS}",
@@ -28,11 +28,11 @@ COUNT_SCHEMA = "label string, n_rows bigint, last_received_at timestamp_ntz"
 
 def start_ingesting(exports: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append the records of arriving files (`file_id`, `body`) to `reviews` or `rejected`, with a `summary`."""
-    spark = exports.sparkSession
+    folders = {name: BatchFolder(exports.sparkSession, f"{output}/{name}") for name in INGESTED_SCHEMAS}
     is_loaded, is_rejected = F.col("status") == LOADED, F.col("status") == REJECTED
 
     def store(arrived: DataFrame, number: int) -> None:
-        with cached(parse_exports(arrived)) as records:
+        with cached(parse_exports(spread(arrived, "file_id"))) as records:
             tables = {
                 "reviews": records.where(is_loaded).drop("status", "record"),
                 "rejected": records.where(is_rejected).select("file_id", "record"),
@@ -43,7 +43,7 @@ def start_ingesting(exports: DataFrame, output: str, every: str | None = None) -
                     F.count_if(is_loaded & F.col("content").isNull()).alias("n_without_text"),
                 ),
             }
-            appends = (partial(BatchFolder(spark, f"{output}/{name}").append, rows, number) for name, rows in tables.items())
+            appends = (partial(folders[name].append, rows, number) for name, rows in tables.items())
             concurrently(arrived.sparkSession, *appends)
 
     return start(exports, store, "append", output, every)
@@ -66,6 +66,7 @@ def start_scoring(reviews: DataFrame, trained: str, output: str, every: str | No
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
+    """All predictions that `start_scoring` has stored."""
     return BatchFolder(spark, f"{output}/predictions").read(PREDICTION_SCHEMA)
 
 
@@ -73,7 +74,13 @@ def start_counting_labels(reviews: DataFrame, output: str, every: str | None = N
     """Keep the number of rated reviews per sentiment current. The state is three rows, so nothing is too late."""
     per_label = reviews.where(is_rated()).groupBy(sentiment().alias("label"))
     counts = per_label.agg(F.count("*").alias("n_rows"), F.max("received_at").alias("last_received_at"))
-    return start_updating(counts, "complete", output, "counts", every)
+    snapshots = BatchFolder(reviews.sparkSession, f"{output}/counts")
+
+    def store(snapshot: DataFrame, number: int) -> None:
+        # A repeated batch is written again rather than skipped, as computing it is what commits its state.
+        snapshot.write.parquet(snapshots.new_folder(number))
+
+    return start(counts, store, "complete", output, every)
 
 
 def read_class_balance(spark: SparkSession, output: str) -> DataFrame:

@@ -1,40 +1,20 @@
-"""Starting a stream whose micro-batches are stored exactly once, and reading tables that it keeps updating."""
+"""Starting a stream whose micro-batches are stored exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from moodmill.operators.ranking import first_rows
-from moodmill.sources.batches import BatchFolder
-
 
 def start(
     stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str, output: str, every: str | None
 ) -> StreamingQuery:
     """Run `store` on each micro-batch: `every` so often ("1 minute"), or else until the input is used up.
 
-    After a crash Spark repeats the unfinished batch under its old number, which a `BatchFolder` stores once.
+    After a crash Spark repeats the unfinished batch under its old number, which a `BatchFolder` counts once.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store).option("checkpointLocation", f"{output}/progress")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-def start_updating(aggregated: DataFrame, mode: str, output: str, table: str, every: str | None) -> StreamingQuery:
-    """Store the rows of a streaming aggregate that each micro-batch emits in `<output>/<table>`."""
-    folder = BatchFolder(aggregated.sparkSession, f"{output}/{table}")
-
-    def store(rows: DataFrame, number: int) -> None:
-        # A repeated batch is written again rather than skipped, as computing it is what commits its state.
-        rows.withColumn("batch", F.lit(number).cast("bigint")).write.parquet(folder.new_folder(number))
-
-    return start(aggregated, store, mode, output, every)
-
-
-def read_updated(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key of a table that `start_updating` writes in update mode."""
-    versions = BatchFolder(spark, path).read(f"{schema}, batch bigint")
-    return first_rows(versions, keys, [F.desc("batch")], 1).drop("batch", "place")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/progress")
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return triggered.foreachBatch(store).start()

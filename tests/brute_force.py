@@ -189,7 +189,8 @@ class Coherence:
     def c_v(self, words):
         if len(words) < 2:
             return None
-        shares = np.array([[len(self.in_windows[a] & self.in_windows[b]) for b in words] for a in words]) / self.n_windows
+        held = self.in_windows
+        shares = np.array([[len(held[a] & held[b]) for b in words] for a in words]) / self.n_windows
         npmi = np.log((shares + 1e-12) / np.outer(shares.diagonal(), shares.diagonal())) / -np.log(shares + 1e-12)
         whole = npmi.sum(axis=0)
         return float(np.mean(npmi @ whole / np.linalg.norm(npmi, axis=1) / np.linalg.norm(whole)))
@@ -208,7 +209,17 @@ def parse_export(body):
             review = {}
             for name in ("review_id", "content", "score", "gender", "location", "review_date", "anonymous"):
                 value = values.get(name, "")
-                review[name] = None if value in ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None") else value
+                review[name] = None if value in (
+                    "",
+                    "NA",
+                    "N/A",
+                    "n/a",
+                    "NaN",
+                    "nan",
+                    "NULL",
+                    "null",
+                    "None",
+                ) else value
             whole = regex.fullmatch(r"(-?[0-9]{1,9})(\.0)?", review["score"] or "")
             flag = {"true": True, "false": False}.get((review["anonymous"] or "").lower())
             reviews.append(review | {"score": whole and int(whole[1]), "anonymous": flag})

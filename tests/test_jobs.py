@@ -22,7 +22,11 @@ from moodmill.streaming.reviews import read_ingested
 from tests.support import assert_same_rows, csv_rows, json_file, rows_of, table
 
 SETTINGS = {
-    "preprocessing": {"scaling": "minMax", "sampling": "generativa", "drop_features": ["reviewId", "date", "location", "absent"]},
+    "preprocessing": {
+        "scaling": "minMax",
+        "sampling": "generativa",
+        "drop_features": ["reviewId", "date", "location", "absent"],
+    },
     "knn_config": {"k": [-1, 2, 6, 1], "p": [1], "weights": ["uniform"], "pares": False},
     "nb_config": {"alpha": [0.1, 1.0], "fit_prior": [True]},
     "lr_config": {"C": [1], "solver": ["saga"], "max_iter": [50, 100]},
@@ -31,7 +35,10 @@ SETTINGS = {
 }
 PROMPTS = {
     "model": {"model": "tiny:1b", "temperature": 0.6, "num_predict": 80, "top_k": 40, "top_p": 0.85},
-    "settings": {"prompt_zeroshot": "Mood of {texto_nuevo}?", "prompt_augmentation": "Reword this {etiqueta} text: {texto}"},
+    "settings": {
+        "prompt_zeroshot": "Mood of {texto_nuevo}?",
+        "prompt_augmentation": "Reword this {etiqueta} text: {texto}",
+    },
 }
 
 
@@ -63,7 +70,14 @@ def export(spark, small_folder, tmp_path):
 def test_train_then_score_an_export(spark, small_folder, export, tmp_path, caplog):
     trained, config = tmp_path / "trained", write_json(tmp_path / "config.json", SETTINGS)
     with caplog.at_level(logging.INFO):
-        run("train", data=export, output=trained, word_lists=small_folder, config=config, synthetic=tmp_path / "absent.csv")
+        run(
+            "train",
+            data=export,
+            output=trained,
+            word_lists=small_folder,
+            config=config,
+            synthetic=tmp_path / "absent.csv",
+        )
     assert "Going on with the real rows" in caplog.text and "macro avg" in caplog.text
     grid = csv_rows(trained / "grid_scores.csv")
     assert {row["combination"] for row in grid} == {"NB_Alpha0.1_PriorTrue", "NB_Alpha1.0_PriorTrue"}
@@ -73,7 +87,9 @@ def test_train_then_score_an_export(spark, small_folder, export, tmp_path, caplo
     assert len(csv_rows(trained / "dev_report/confusion_matrix.csv")) == 9
 
     run("score", data=export, trained=trained, output=tmp_path / "scored")
-    dev, scored = (spark.read.parquet(str(path)) for path in (trained / "dev_predictions", tmp_path / "scored/predictions"))
+    dev, scored = (
+        spark.read.parquet(str(path)) for path in (trained / "dev_predictions", tmp_path / "scored/predictions")
+    )
     columns = ["row_id", "label", "predicted", "probability"]
     assert_same_rows(rows_of(scored.join(dev, "row_id", "left_semi").select(columns)), rows_of(dev.select(columns)))
     assert {"micro avg", "macro avg"} <= {row["entry"] for row in csv_rows(tmp_path / "scored/report/class_report.csv")}
@@ -84,7 +100,13 @@ def test_train_then_score_an_export(spark, small_folder, export, tmp_path, caplo
 
 
 def test_topics_are_written_per_sentiment(small_folder, export, tmp_path):
-    run("topics", data=export, output=tmp_path / "out", word_lists=small_folder, config=write_json(tmp_path / "c.json", SETTINGS))
+    run(
+        "topics",
+        data=export,
+        output=tmp_path / "out",
+        word_lists=small_folder,
+        config=write_json(tmp_path / "c.json", SETTINGS),
+    )
     for name in ("negativo", "positivo"):
         best, grid = json_file(tmp_path / f"out/{name}/best.json"), csv_rows(tmp_path / f"out/{name}/grid.csv")
         assert len(grid) == 2 and best["u_mass"] == pytest.approx(max(float(row["u_mass"]) for row in grid))
@@ -107,15 +129,28 @@ def test_a_folder_of_exports_is_ingested_at_once_or_as_a_stream(spark, small_fol
 
 def test_rewordings_flow_from_augmentation_into_training(spark, small_folder, tmp_path):
     reviews, prompts = f"{small_folder}/reviews.parquet", write_json(tmp_path / "prompts.json", PROMPTS)
-    run("augment", data=reviews, prompts=prompts, answers=f"{small_folder}/paraphrases.parquet", output=tmp_path / "extra")
+    run(
+        "augment",
+        data=reviews,
+        prompts=prompts,
+        answers=f"{small_folder}/paraphrases.parquet",
+        output=tmp_path / "extra",
+    )
     run("prepare", data=reviews, output=tmp_path / "out", word_lists=small_folder, synthetic=tmp_path / "extra")
-    synthetic = rows_of(spark.read.parquet(str(tmp_path / "out/features")).where("origin = 'synthetic'").select("row_key", "split"))
+    synthetic = rows_of(
+        spark.read.parquet(str(tmp_path / "out/features")).where("origin = 'synthetic'").select("row_key", "split")
+    )
     assert {row["split"] for row in synthetic} == {"train"}
-    assert {row["row_key"] for row in synthetic} == {row["reviewId"] for row in csv_rows(tmp_path / "extra") if row["anonymous"]}
+    assert {row["row_key"] for row in synthetic} == {
+        row["reviewId"] for row in csv_rows(tmp_path / "extra") if row["anonymous"]
+    }
 
 
 def test_prompted_jobs_replay_a_log(spark, small_folder, tmp_path):
-    shared = {"prompts": write_json(tmp_path / "prompts.json", PROMPTS), "answers": f"{small_folder}/model_answers.parquet"}
+    shared = {
+        "prompts": write_json(tmp_path / "prompts.json", PROMPTS),
+        "answers": f"{small_folder}/model_answers.parquet",
+    }
     later = f"{small_folder}/new_reviews.parquet"
     run("prompt-classify", data=later, output=tmp_path / "dev", report=tmp_path / "experiments", **shared)
     run("prompt-evaluate", data=f"{small_folder}/reviews.parquet", test_file=later, output=tmp_path / "test", **shared)
@@ -143,7 +178,8 @@ def test_numeric_tables_with_awkward_column_names(spark, tmp_path, capsys):
     run("save-neighbours", data=data, model=tmp_path / "model")
     items = write_csv(tmp_path / "items.csv", [{"id": 0.5, "petal.length": 6.1}, {"id": 0.5, "petal.length": "NA"}])
     run("classify-items", data=items, model=tmp_path / "model", output=tmp_path / "items")
-    assert {row.predicted_value for row in spark.read.parquet(str(tmp_path / "items/predictions")).collect()} == {"2", None}
+    classified = spark.read.parquet(str(tmp_path / "items/predictions")).collect()
+    assert {row.predicted_value for row in classified} == {"2", None}
 
 
 def test_csv_types_are_inferred_after_missing_markers(spark, tmp_path):
@@ -161,13 +197,18 @@ def test_csv_types_are_inferred_after_missing_markers(spark, tmp_path):
         ({"scaling": "maxAbs", "cat2num": "oneHot"}, [[0.5, 1, 0], [1, 0, 1], [0.25, 0, 1], [1.75, 0, 0]]),
         ({"scaling": "normalizer"}, [[1, 0], [1, 1], [1, 1], [1, -1]]),
         ({"missing_values": "impute", "scaling": "none"}, [[20, 0], [40, 1], [10, 1], [70 / 3, 1], [70, -1]]),
-        ({"missing_values": "impute", "impute_strategy": "median", "scaling": "none"}, [[20, 0], [40, 1], [10, 1], [20, 1], [70, -1]]),
+        (
+            {"missing_values": "impute", "impute_strategy": "median", "scaling": "none"},
+            [[20, 0], [40, 1], [10, 1], [20, 1], [70, -1]],
+        ),
     ],
 )
 def test_preparation_is_fitted_on_train_and_survives_saving(spark, tmp_path, settings, expected):
     values = [(0, 20, "A"), (1, 40, " B"), (2, 10, "B"), (3, None, None), (4, 70, "C")]
     rows = spark.createDataFrame(values, "id bigint, age int, kind string")
-    state, prepared = Preparation.fit_transform(rows, ["age", "kind"], F.col("id") < 4, PreparationConfig().updated(settings), None)
+    state, prepared = Preparation.fit_transform(
+        rows, ["age", "kind"], F.col("id") < 4, PreparationConfig().updated(settings), None
+    )
     state.save(spark, str(tmp_path))
     for result in (prepared, Preparation.load(spark, str(tmp_path)).transform(rows)):
         vectors = result.orderBy("id").select(to_dense(F.col("features"), state.width)).collect()
@@ -204,4 +245,5 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x/"}, sparkContext=context)) == "hdfs:///x"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x/"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///x"

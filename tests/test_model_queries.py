@@ -79,7 +79,9 @@ def prepared_splits(folder, split_of):
     train += [row for row in brute_force.rated(folder, "synthetic_reviews") if row["anonymous"] is not None]
     dev = [row for row in real if split_of[row["row_id"]] == "dev"]
     matrices = brute_force.review_matrices(folder, train, dev)
-    return [(rows, np.column_stack((own, [row["anonymous"] for row in rows]))) for rows, own in zip((train, dev), matrices)]
+    return [
+        (rows, np.column_stack((own, [row["anonymous"] for row in rows]))) for rows, own in zip((train, dev), matrices)
+    ]
 
 
 def test_prepared_splits_use_the_train_vocabulary(spark, folder):
@@ -168,10 +170,14 @@ def test_table_features(spark, folder):
         values = np.array([row[name] for row in kept])
         for own, value in zip(cells, (values - values.mean()) / (values.std() or 1)):
             own["numeric", name] = value
-    documents = [brute_force.terms(brute_force.message_tokens(folder, *map(row.get, texts)), pairs=False) for row in kept]
+    documents = [
+        brute_force.terms(brute_force.message_tokens(folder, *map(row.get, texts)), pairs=False) for row in kept
+    ]
     idf = brute_force.fit_idf(documents, pruned=False)
     for own, document in zip(cells, documents):
-        own.update({("term", term): weight for term, weight in brute_force.weigh(document, idf, sublinear=False).items()})
+        own.update(
+            {("term", term): weight for term, weight in brute_force.weigh(document, idf, sublinear=False).items()}
+        )
     expected = [
         {"message_id": row["message_id"], "kind": kind, "feature": feature, "value": float(value)}
         for row, own in zip(kept, cells)
@@ -203,13 +209,19 @@ def test_text_settings_are_compared_by_naive_bayes(spark, folder):
         for weighting in ("tf-idf", "bow"):
             known, queries = brute_force.review_matrices(folder, train, later, word_form, counts=weighting == "bow")
             predicted = brute_force.bayes_predictions(known, labels, queries)
-            scores = {"accuracy": float(np.equal(truth, predicted).mean()), "f1_macro": brute_force.macro_f1(truth, predicted)}
+            scores = {
+                "accuracy": float(np.equal(truth, predicted).mean()),
+                "f1_macro": brute_force.macro_f1(truth, predicted),
+            }
             expected.append({"word_form": word_form, "weighting": weighting, "n_terms": known.shape[1], **scores})
     assert_same_rows(rows_of(comparisons.compare_text_settings(spark, folder)), expected)
 
 
 def test_balancing_methods_trade_recall_between_labels(spark, sample_folder):
-    rows = {(row["method"], row["label"]): row for row in rows_of(comparisons.compare_balancing_methods(spark, sample_folder))}
+    rows = {
+        (row["method"], row["label"]): row
+        for row in rows_of(comparisons.compare_balancing_methods(spark, sample_folder))
+    }
     train, later = brute_force.rated(sample_folder), brute_force.rated(sample_folder, "new_reviews")
     labels, support = [LABELS[row["score"]] for row in train], Counter(LABELS[row["score"]] for row in later)
     known, queries = brute_force.review_matrices(sample_folder, train, later)

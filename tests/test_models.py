@@ -36,7 +36,9 @@ def training_set(spark, points, labels):
         {"id": own, "label": label, "features": {"indices": np.flatnonzero(point), "values": point[point != 0]}}
         for own, (point, label) in enumerate(zip(points, labels))
     )
-    return TrainingSet.of(checkpoint(local_frame(spark, rows, f"id bigint, label string, features {VECTOR_TYPE}")), WIDTH)
+    return TrainingSet.of(
+        checkpoint(local_frame(spark, rows, f"id bigint, label string, features {VECTOR_TYPE}")), WIDTH
+    )
 
 
 def predictions(model, rows):
@@ -46,8 +48,16 @@ def predictions(model, rows):
 @pytest.mark.parametrize(
     ("algorithm", "fit", "grid"),
     [
-        ("decision_tree", trees.fit_forest, {"max_depth": [3, 6], "min_samples_split": [40, 2], "max_features": ["sqrt"]}),
-        ("random_forest", trees.fit_forest, {"n_estimators": [3, 7], "max_depth": [3, 5], "min_samples_split": [40, 2]}),
+        (
+            "decision_tree",
+            trees.fit_forest,
+            {"max_depth": [3, 6], "min_samples_split": [40, 2], "max_features": ["sqrt"]},
+        ),
+        (
+            "random_forest",
+            trees.fit_forest,
+            {"n_estimators": [3, 7], "max_depth": [3, 5], "min_samples_split": [40, 2]},
+        ),
         ("naive_bayes", bayes.fit_multinomial, {"alpha": [30, 0.1], "fit_prior": [False, True]}),
         ("knn", knn.fit_neighbours, {"k": [2, 5], "weights": ["distance", "uniform"]}),
     ],
@@ -65,7 +75,9 @@ def test_a_shared_grid_fit_equals_separate_fits(spark, algorithm, fit, grid):
         thresholds = bins.Bins.fit(data)
         patch.setattr(bins.Bins, "fit", lambda _: thresholds)
         alone = fit(TrainingSet.of(data.rows.where("fold != 3"), WIDTH), **combinations[0])
-    assert shared == Counter((row["label"], row["predicted"]) for row in predictions(alone, data.rows.where("fold = 3")))
+    assert shared == Counter(
+        (row["label"], row["predicted"]) for row in predictions(alone, data.rows.where("fold = 3"))
+    )
 
 
 def test_trees_do_not_depend_on_how_rows_are_cut_into_blocks(spark, monkeypatch):
@@ -89,27 +101,38 @@ def test_logistic_objective_is_as_low_as_that_of_mllib(spark, monkeypatch, C, l1
     points[:, -1] = 170 + 10 * points[:, -1]
     data = training_set(spark, points, labels)
     ours = logistic.fit_logistic(data, C, l1_ratio)
-    rows = data.rows.select(data.label_code.alias("label"), array_to_vector(to_dense(F.col("features"), WIDTH)).alias("features"))
+    rows = data.rows.select(
+        data.label_code.alias("label"), array_to_vector(to_dense(F.col("features"), WIDTH)).alias("features")
+    )
     estimator = LogisticRegression(regParam=1 / (C * len(points)), elasticNetParam=l1_ratio, standardization=False)
     theirs = estimator.fit(rows.coalesce(1))
     truth = labels[:, None] == np.array(data.classes)
     objectives = [
         brute_force.logistic_objective(points, truth, weights, bias, C, l1_ratio)[0]
-        for weights, bias in ((ours.weights, ours.bias), (theirs.coefficientMatrix.toArray(), theirs.interceptVector.toArray()))
+        for weights, bias in (
+            (ours.weights, ours.bias),
+            (theirs.coefficientMatrix.toArray(), theirs.interceptVector.toArray()),
+        )
     ]
     assert objectives[0] <= 1.0005 * objectives[1]
 
 
 @pytest.mark.parametrize(
     "fit",
-    [bayes.fit_multinomial, knn.fit_neighbours, lambda data: trees.fit_forest(data, n_estimators=4, bootstrap=True, max_depth=4)],
+    [
+        bayes.fit_multinomial,
+        knn.fit_neighbours,
+        lambda data: trees.fit_forest(data, n_estimators=4, bootstrap=True, max_depth=4),
+    ],
     ids=["linear", "neighbours", "forest"],
 )
 def test_a_loaded_model_predicts_what_it_did_before_saving(spark, tmp_path, fit):
     data = training_set(spark, *generated())
     model = fit(data)
     model.save(spark, str(tmp_path))
-    assert_same_rows(predictions(load_classifier(spark, str(tmp_path)), data.rows), predictions(model, data.rows), tolerance=0)
+    assert_same_rows(
+        predictions(load_classifier(spark, str(tmp_path)), data.rows), predictions(model, data.rows), tolerance=0
+    )
 
 
 @pytest.mark.parametrize("algorithm", ALGORITHMS)
@@ -141,7 +164,8 @@ def test_ranges_include_both_ends():
 def test_scores_of_a_worked_example(spark):
     pairs = zip([0, 1, 2] * 3 + [None], [0, 1, 1, 0, 1, 2, 0, 0, 2, 2])
     counts = metrics.confusion_counts(spark.createDataFrame(pairs, "label int, predicted int"))
-    assert [row.n_rows for row in sorted(metrics.full_confusion_matrix(counts).collect())] == [3, 0, 0, 1, 2, 0, 0, 1, 2]
+    cells = sorted(metrics.full_confusion_matrix(counts).collect())
+    assert [cell.n_rows for cell in cells] == [3, 0, 0, 1, 2, 0, 0, 1, 2]
     scores = metrics.summary_scores(counts).first()
     assert (scores.f1_micro, scores.f1_macro) == pytest.approx((0.7778, 0.7746), abs=5e-5)
 
@@ -150,10 +174,16 @@ def test_scores_of_a_worked_example(spark):
 def test_planted_topics_are_recovered_and_survive_saving(spark, tmp_path, kind):
     generator = np.random.default_rng(2)
     rows = (
-        {"row_id": own, "sentiment": "negativo", "tokens": [f"{'xyz'[own % 3]}{word}" for word in generator.integers(0, 15, 12)]}
+        {
+            "row_id": own,
+            "sentiment": "negativo",
+            "tokens": [f"{'xyz'[own % 3]}{word}" for word in generator.integers(0, 15, 12)],
+        }
         for own in range(600)
     )
-    corpus = TopicCorpus.build(checkpoint(local_frame(spark, rows, "row_id bigint, sentiment string, tokens array<string>")))
+    corpus = TopicCorpus.build(
+        checkpoint(local_frame(spark, rows, "row_id bigint, sentiment string, tokens array<string>"))
+    )
     vectors = corpus.vectors(features="bow")
     models = fit_topics(corpus, vectors, kind, [3], [4, 12])
     early, final = models.values()

@@ -28,7 +28,10 @@ def as_frame(spark, kind, points):
         stored = np.union1d([0], np.flatnonzero(point))
         return point.tolist() if kind == "dense" else {"indices": stored.tolist(), "values": point[stored].tolist()}
 
-    rows = ({"id": own, "label": f"c{own % 2}", "fold": own % 5, "vector": vector(point)} for own, point in enumerate(points))
+    rows = (
+        {"id": own, "label": f"c{own % 2}", "fold": own % 5, "vector": vector(point)}
+        for own, point in enumerate(points)
+    )
     vector_type = "array<double>" if kind == "dense" else VECTOR_TYPE
     return local_frame(spark, rows, f"id bigint, label string, fold int, vector {vector_type}")
 
@@ -75,12 +78,15 @@ def test_within_a_label_and_across_folds(spark, cells, kind):
 @pytest.mark.parametrize("n_known", [0, 2])
 def test_fewer_candidates_than_asked_for(spark, kind, n_known):
     points = generated(kind, 6)
-    found = NeighbourSearch.between(as_frame(spark, kind, points), as_frame(spark, kind, points[:n_known]), 3).find(EUCLIDEAN)
+    queries, known = as_frame(spark, kind, points), as_frame(spark, kind, points[:n_known])
+    found = NeighbourSearch.between(queries, known, 3).find(EUCLIDEAN)
     assert [len(row["neighbours"]) for row in rows_of(found)] == [n_known] * 6
 
 
 def test_approximate_search_in_a_large_class_of_random_vectors(spark):
     points = np.random.default_rng(0).normal(size=(5_000, 64))
-    rows = rows_of(NeighbourSearch.among(as_frame(spark, "dense", points), 5).find(EUCLIDEAN, exact=False).where("id < 300"))
+    rows = rows_of(
+        NeighbourSearch.among(as_frame(spark, "dense", points), 5).find(EUCLIDEAN, exact=False).where("id < 300")
+    )
     fifth = [brute_force.nearest(point, range(len(points)), points, 6)[-1][0] for point in points[:300]]
     assert 0.85 <= np.mean([other["distance"] <= fifth[row["id"]] for row in rows for other in row["neighbours"]]) < 1

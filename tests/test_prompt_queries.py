@@ -14,7 +14,9 @@ def by_id(folder, name, key="row_id"):
 
 
 def test_examples_take_turns_and_fix_the_few_shot_prompts(spark, folder):
-    reviews, later, runs = by_id(folder, "reviews"), by_id(folder, "new_reviews"), by_id(folder, "prompt_runs", "run_id")
+    reviews, later, runs = by_id(folder, "reviews"), by_id(folder, "new_reviews"), by_id(
+        folder, "prompt_runs", "run_id"
+    )
     runs = {run_id: run for run_id, run in runs.items() if run["shots"] and run["task"] != "augment"}
     picked = sorted(rows_of(prompts.pick_few_shot_examples(spark, folder)), key=lambda row: row["turn"])
     rendered = rows_of(prompts.render_few_shot_prompts(spark, folder))
@@ -24,7 +26,10 @@ def test_examples_take_turns_and_fix_the_few_shot_prompts(spark, folder):
         turns = list(enumerate(islice(cycle(["positive", "neutral", "negative"]), run["shots"]), 1))
         assert [(row["turn"], row["label"]) for row in examples.values()] == turns
         for row_id, row in examples.items():
-            assert (row["label"], row["content"]) == (PROMPT_LABELS[reviews[row_id]["score"]], trim(reviews[row_id]["content"]))
+            assert (row["label"], row["content"]) == (
+                PROMPT_LABELS[reviews[row_id]["score"]],
+                trim(reviews[row_id]["content"]),
+            )
             assert row["content"].lower() not in ("", "nan")
         own = [row for row in rendered if row["run_id"] == run_id]
         (order,) = {row["example_row_ids"] for row in own}
@@ -46,9 +51,12 @@ def test_rewording_prompts_show_their_own_examples(spark, folder):
         run, review = runs[row["run_id"]], reviews[row["row_id"]]
         places = [int(place) for place in row["example_places"].split(",") if place]
         assert len(set(places)) == len(places) == min(run["shots"], len(run["examples"]))
-        solved = ("Review: {original}\n New version: {paraphrase}\n\n".format(**run["examples"][own - 1]) for own in places)
+        solved = (
+            "Review: {original}\n New version: {paraphrase}\n\n".format(**run["examples"][own - 1]) for own in places
+        )
         template = run["prompt_suffix" if run["shots"] else "prompt_zero"]
-        request = template.replace("{label}", PROMPT_LABELS[review["score"]]).replace("{review}", trim(review["content"]))
+        assert row["label"] == PROMPT_LABELS[review["score"]]
+        request = template.replace("{label}", row["label"]).replace("{review}", trim(review["content"]))
         assert row["prompt"] == (run["prompt_prefix"] if run["shots"] else "") + "".join(solved) + request
 
 
@@ -64,7 +72,9 @@ def test_only_dev_reviews_are_classified(spark, folder):
         for review in rated if run["task"] == "classify" else ():
             key, split = (run["run_id"], review["row_id"]), split_of[review["row_id"]]
             answer = parsed.get(key, unanswered) if split == "dev" else dict.fromkeys(unanswered)
-            expected.append({"run_id": key[0], "row_id": key[1], "split": split, "label": PROMPT_LABELS[review["score"]]} | answer)
+            expected.append(
+                {"run_id": key[0], "row_id": key[1], "split": split, "label": PROMPT_LABELS[review["score"]]} | answer
+            )
     assert_same_rows(rows, expected)
 
 
@@ -72,7 +82,9 @@ def test_rewordings_are_accepted_as_if_served_in_turn(spark, folder):
     reviews, candidates = by_id(folder, "reviews"), brute_force.candidates(folder)
     row_ids = sorted(candidates.keys() & reviews.keys())
     outcomes = brute_force.serve_in_turn((reviews[row_id]["content"], candidates[row_id]) for row_id in row_ids)
-    expected = [{"row_id": own, "attempt": attempt, "accepted_text": text} for own, (attempt, text) in zip(row_ids, outcomes)]
+    expected = [
+        {"row_id": own, "attempt": attempt, "accepted_text": text} for own, (attempt, text) in zip(row_ids, outcomes)
+    ]
     assert_same_rows(rows_of(augmentation.accept_paraphrases(spark, folder)), expected)
 
 
@@ -88,7 +100,9 @@ def test_augmentation_rewords_train_rows_in_turn(spark, folder):
     ]
     assert not rows
     sources = [reviews[slot["source_row_id"]] for slot in slots]
-    outcomes = brute_force.serve_in_turn((source["content"], candidates.get(source["row_id"], [])) for source in sources)
+    outcomes = brute_force.serve_in_turn(
+        (source["content"], candidates.get(source["row_id"], [])) for source in sources
+    )
     for slot, source, (_, text) in zip(slots, sources, outcomes):
         assert source["row_id"] in train and slot["review_id"].startswith(f"gen_{PROMPT_LABELS[source['score']]}_")
         assert slot["content"] == text

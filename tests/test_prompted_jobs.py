@@ -16,6 +16,7 @@ from moodmill.operators import inference, prompting
 from moodmill.operators.inference import Call, HttpModel, LanguageModel
 from moodmill.operators.prompting import PromptRun
 from moodmill.plans import augmentation, experiments
+from moodmill.plans.inference import answer_resumably
 from moodmill.queries.prompts import live_model_inference
 from moodmill.sources.batches import BatchFolder
 from moodmill.sources.inputs import read_reviews
@@ -29,13 +30,12 @@ RUN = PromptRun(1, "classify", "lab/tiny:1b", 0.0, 8, 10, 0.85, ["\n"], 0, "Q {r
 class RecordingModel(LanguageModel):
     """Leaves one file per call and answers with `reply(call)`."""
 
+    is_slow = False
+
     def __init__(self, folder, reply):
         folder.mkdir()
         self.folder, self.reply = folder, reply
 
-    def prepare(self, requests):
-        return requests
-
     def complete(self, call):
         Path(self.folder, uuid.uuid4().hex).write_text(json.dumps(call._asdict()))
         return self.reply(call)
@@ -47,7 +47,9 @@ class RecordingModel(LanguageModel):
 @pytest.fixture
 def reviews(spark):
     score = F.expr("CAST(least(id % 10 + 1, 5) AS INT)").alias("score")
-    return spark.range(100).select(F.col("id").alias("row_id"), F.format_string("text <%d>", "id").alias("content"), score)
+    return spark.range(100).select(
+        F.col("id").alias("row_id"), F.format_string("text <%d>", "id").alias("content"), score
+    )
 
 
 def test_classification_shows_only_train_examples_and_appends_to_the_report(spark, reviews, tmp_path):
@@ -70,7 +72,9 @@ def test_classification_shows_only_train_examples_and_appends_to_the_report(spar
 
 def test_evaluation_without_scores_only_predicts_and_skips_blank_text(spark, reviews, tmp_path):
     model, split = RecordingModel(tmp_path / "calls", lambda call: "negative"), experiments.split_for_prompts(reviews)
-    test = spark.createDataFrame([(1, " fine ", "x"), (2, " ", "y"), (3, None, "z")], "row_id int, content string, note string")
+    test = spark.createDataFrame(
+        [(1, " fine ", "x"), (2, " ", "y"), (3, None, "z")], "row_id int, content string, note string"
+    )
     experiments.evaluate_file(split, test, [RUN], model, str(tmp_path / "out"))
     assert [call["prompt"] for call in model.calls()] == ["Q fine"]
     written = {row["note"]: row["llm_prediction"] for row in csv_rows(tmp_path / "out/predictions")}
@@ -90,14 +94,15 @@ def test_a_stopped_job_resumes_without_repeating_calls(reviews, tmp_path, monkey
             raise KeyboardInterrupt
         return new_folder(folder)
 
-    model, store, new_folder = RecordingModel(tmp_path / "calls", flaky), str(tmp_path / "store"), BatchFolder.new_folder
+    model, store = RecordingModel(tmp_path / "calls", flaky), str(tmp_path / "store")
+    new_folder = BatchFolder.new_folder
     prompts = prompting.render_prompts(reviews, [RUN], {})
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(BatchFolder, "new_folder", stop_after_two)
-        experiments.answer_resumably(prompts, [RUN], model, store, calls_per_commit=25)
+        answer_resumably(prompts, [RUN], model, store, portion_size=25)
     assert 0 < len(model.calls()) < 210
     for _ in range(2):
-        rows = rows_of(experiments.answer_resumably(prompts, [RUN], model, store, calls_per_commit=25))
+        rows = rows_of(answer_resumably(prompts, [RUN], model, store, portion_size=25))
         outcomes = Counter((row["n_attempts"], row["answer"], row["error"]) for row in rows)
         assert outcomes == {(2, "", None): 90, (3, None, "TimeoutError: too slow"): 10}
         assert len(model.calls()) == 210
@@ -110,7 +115,9 @@ def test_augmentation_asks_no_more_than_needed_and_supersedes_its_file(spark, re
     model, output = RecordingModel(tmp_path / "calls", reword), str(tmp_path / "augmented")
     split = experiments.split_for_prompts(reviews.withColumn("_c7", F.lit("unnamed")))
     slots = rows_of(augmentation.augment(split, RUN, model, output))
-    needed = [3 if not slot["content"] else int(slot["content"][6]) if "Take" in slot["content"] else 1 for slot in slots]
+    needed = [
+        3 if not slot["content"] else int(slot["content"][6]) if "Take" in slot["content"] else 1 for slot in slots
+    ]
     assert len(model.calls()) == sum(needed) and needed.count(1) == 1
     stored = read_reviews(spark, augmentation.latest_augmentation(spark, output), key=None)
     assert stored.columns == ["review_id", "content", "score", "gender", "location", "review_date", "anonymous"]

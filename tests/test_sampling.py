@@ -23,13 +23,16 @@ def scored(spark, n_rows):
 def test_split_sizes_are_exact(spark, n_rows):
     rows = rows_of(sampling.stratified_split(scored(spark, n_rows), "score", "id"))
     assert len(rows) == n_rows
-    assert Counter((row["score"], row["split"]) for row in rows) == brute_force.split_sizes(row["score"] for row in rows)
+    sizes = Counter((row["score"], row["split"]) for row in rows)
+    assert sizes == brute_force.split_sizes(row["score"] for row in rows)
 
 
 def test_split_ignores_layout_and_row_order_but_follows_the_seed(spark):
     frame = scored(spark, 20_000)
     rows = rows_of(sampling.stratified_split(frame, "score", "id"))
-    assert_same_rows(rows_of(sampling.stratified_split(frame.orderBy(F.desc("id")).repartition(3), "score", "id")), rows)
+    assert_same_rows(
+        rows_of(sampling.stratified_split(frame.orderBy(F.desc("id")).repartition(3), "score", "id")), rows
+    )
     assert rows != rows_of(sampling.stratified_split(frame, "score", "id", seed=1))
     assert abs(np.corrcoef([row["id"] for row in rows], [row["split"] == "test" for row in rows])[0, 1]) < 0.03
 
@@ -46,20 +49,30 @@ def test_draws_are_uniform_and_a_tiny_class_can_serve_many(spark, monkeypatch):
     sizes = sampling.class_sizes(frame, "score")
     unsalted = rows_of(sampling.draw_with_replacement(frame, "score", "id", sizes, wanted))
     monkeypatch.setattr(sampling, "ROWS_PER_TASK", 100)
-    assert_same_rows(rows_of(sampling.draw_with_replacement(frame.repartition(2), "score", "id", sizes, wanted)), unsalted)
+    assert_same_rows(
+        rows_of(sampling.draw_with_replacement(frame.repartition(2), "score", "id", sizes, wanted)), unsalted
+    )
     assert sorted(row["j"] for row in unsalted if row["score"] == 5) == list(range(9_000))
-    assert Counter(row["id"] for row in unsalted if row["score"] == 5) == pytest.approx(dict.fromkeys((8, 17, 26), 3_000), abs=200)
+    times_drawn = Counter(row["id"] for row in unsalted if row["score"] == 5)
+    assert times_drawn == pytest.approx(dict.fromkeys((8, 17, 26), 3_000), abs=200)
 
 
 @pytest.mark.parametrize(
     ("sizes", "action"),
-    [({"a": 100, "b": 5}, "none"), ({"a": 9_998, "b": 1}, "oversample"), ({"a": 9_999, "b": 1}, "undersample"), ({}, "none")],
+    [
+        ({"a": 100, "b": 5}, "none"),
+        ({"a": 9_998, "b": 1}, "oversample"),
+        ({"a": 9_999, "b": 1}, "undersample"),
+        ({}, "none"),
+    ],
 )
 def test_automatic_action(sizes, action):
     assert balancing.choose_action(sizes) == action
 
 
-@pytest.mark.parametrize(("method", "sizes"), [("undersample", (2, 2)), ("oversample", (8, 8)), ("smote", (8, 8)), ("auto", (8, 2))])
+@pytest.mark.parametrize(
+    ("method", "sizes"), [("undersample", (2, 2)), ("oversample", (8, 8)), ("smote", (8, 8)), ("auto", (8, 2))]
+)
 def test_balanced_training_sets_keep_ids_unique(spark, method, sizes):
     rows = spark.range(10).withColumns({"label": F.expr("if(id < 8, 'Normal', 'Spam')"), "features": vector_of(["id"])})
     balanced = TrainingSet.of(rows, 1).balanced(method)
@@ -70,6 +83,9 @@ def test_balanced_training_sets_keep_ids_unique(spark, method, sizes):
 def test_running_totals_across_extreme_keys(spark):
     keys = [-(2**63), *range(-5, 300), *range(2**62, 2**62 + 300), 2**63 - 1]
     frame = spark.createDataFrame([(key, key % 2, key % 7) for key in keys], "key bigint, own int, amount int")
-    rows = sorted(rows_of(running_totals(frame, ["own"], "key", {"total": F.col("amount")})), key=lambda row: row["key"])
+    rows = sorted(
+        rows_of(running_totals(frame, ["own"], "key", {"total": F.col("amount")})), key=lambda row: row["key"]
+    )
     for own in (0, 1):
-        assert [row["total"] for row in rows if row["own"] == own] == list(accumulate(k % 7 for k in keys if k % 2 == own))
+        expected = accumulate(key % 7 for key in keys if key % 2 == own)
+        assert [row["total"] for row in rows if row["own"] == own] == list(expected)

@@ -32,7 +32,7 @@ def run_with_a_crash(spark, folder, name, inbox, start):
     for part in range(3):
         pq.write_table(rows.take(order[part::4]), inbox / f"{part}.parquet")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(runner, "start", crashing_start)
+        patch.setattr(calls, "start", crashing_start)
         patch.setattr(reviews, "start", crashing_start)
         start(read_arrivals(spark, str(inbox), name, files_per_batch=1)).awaitTermination()
     pq.write_table(rows.take(order[3::4]), inbox / "3.parquet")
@@ -41,7 +41,9 @@ def run_with_a_crash(spark, folder, name, inbox, start):
 
 def test_exports_are_loaded_once(spark, odd_folder, tmp_path):
     output = str(tmp_path / "out")
-    run_with_a_crash(spark, odd_folder, "review_files", tmp_path / "in", lambda files: reviews.start_ingesting(files, output))
+    run_with_a_crash(
+        spark, odd_folder, "review_files", tmp_path / "in", lambda files: reviews.start_ingesting(files, output)
+    )
     summary = rows_of(reviews.read_ingested(spark, output, "summary"))
     assert_same_rows(summary, rows_of(streams.stream_ingest_review_files(spark, odd_folder)))
     for table, column in (("reviews", "n_loaded"), ("rejected", "n_rejected")):
@@ -51,7 +53,9 @@ def test_exports_are_loaded_once(spark, odd_folder, tmp_path):
 def test_reviews_are_scored_once(spark, odd_folder, tmp_path):
     trained, output, scorer = str(tmp_path / "trained"), str(tmp_path / "out"), bayes_scorer(spark, odd_folder)
     scorer.save(spark, trained)
-    run_with_a_crash(spark, odd_folder, "new_reviews", tmp_path / "in", lambda rows: reviews.start_scoring(rows, trained, output))
+    run_with_a_crash(
+        spark, odd_folder, "new_reviews", tmp_path / "in", lambda rows: reviews.start_scoring(rows, trained, output)
+    )
     stored = reviews.read_predictions(spark, output)
     at_once = scorer.predict(read_table(spark, odd_folder, "new_reviews"), "row_id").select(stored.columns)
     assert_same_rows(rows_of(stored), rows_of(at_once))
@@ -59,15 +63,31 @@ def test_reviews_are_scored_once(spark, odd_folder, tmp_path):
 
 def test_labels_are_counted_once(spark, odd_folder, tmp_path):
     output = str(tmp_path / "out")
-    run_with_a_crash(spark, odd_folder, "new_reviews", tmp_path / "in", lambda rows: reviews.start_counting_labels(rows, output))
-    assert_same_rows(rows_of(reviews.read_class_balance(spark, output)), rows_of(streams.stream_class_balance(spark, odd_folder)))
+    run_with_a_crash(
+        spark, odd_folder, "new_reviews", tmp_path / "in", lambda rows: reviews.start_counting_labels(rows, output)
+    )
+    assert_same_rows(
+        rows_of(reviews.read_class_balance(spark, output)), rows_of(streams.stream_class_balance(spark, odd_folder))
+    )
 
 
 @pytest.mark.parametrize(
     ("log", "table", "start", "read", "at_once"),
     [
-        ("model_answers", "new_reviews", calls.start_hourly_metrics, calls.read_hourly_metrics, streams.stream_answer_metrics),
-        ("paraphrases", "reviews", calls.start_collecting_rewordings, calls.read_rewordings, streams.stream_distinct_paraphrases),
+        (
+            "model_answers",
+            "new_reviews",
+            calls.start_hourly_metrics,
+            calls.read_hourly_metrics,
+            streams.stream_answer_metrics,
+        ),
+        (
+            "paraphrases",
+            "reviews",
+            calls.start_collecting_rewordings,
+            calls.read_rewordings,
+            streams.stream_distinct_paraphrases,
+        ),
     ],
     ids=["hourly metrics", "rewordings"],
 )

@@ -46,7 +46,17 @@ def test_linguistic_words_keep_numbers_and_split_contractions(spark):
     assert words == "do n't pay 3.50 it 's 1,000 e-mail me x.example i can not at 10:30 👍".split()
 
 
-PIECES = ["http", "cannot", "wanna", "videos", "the", *"@_ a7é²Ⅷ٣İΣ𠀀𝟗.'\n", *text.WHITESPACE, "\x1c", "\N{COMBINING TILDE}"]
+PIECES = [
+    "http",
+    "cannot",
+    "wanna",
+    "videos",
+    "the",
+    *"@_ a7é²Ⅷ٣İΣ𠀀𝟗.'\n",
+    *text.WHITESPACE,
+    "\x1c",
+    "\N{COMBINING TILDE}",
+]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -61,7 +71,8 @@ def test_cleaning_agrees_with_the_rules_on_random_text(spark, small_folder, seed
 def test_vocabulary_limits_are_inclusive_and_ties_go_by_code_point(spark):
     token_lists = [["every", "nine"]] * 6 + [["every", "nine", "😀😀", "～～", "zz", "x"]] * 3 + [["every", "once"]]
     vocabulary = Vocabulary.fit(documents(spark, token_lists), TermRules(pairs=False, max_terms=3))
-    assert [(row["term"], row["term_index"]) for row in rows_of(vocabulary.terms.table)] == [("nine", 0), ("zz", 1), ("～～", 2)]
+    indices = {row["term"]: row["term_index"] for row in rows_of(vocabulary.terms.table)}
+    assert indices == {"nine": 0, "zz": 1, "～～": 2}
 
 
 def test_topic_dictionary_keeps_the_most_widespread_terms(spark):

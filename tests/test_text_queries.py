@@ -37,14 +37,18 @@ def test_streamed_exports_are_summarised_per_file(spark, folder):
     [(text.simplify_text_lemmas, "lem", "simplified"), (text.simplify_text_stems, "stem", "stemmed")],
 )
 def test_simplified_reviews(spark, folder, query, word_form, column):
-    tokens = {row["row_id"]: brute_force.review_tokens(folder, row["content"], word_form) for row in table(folder, "reviews")}
+    tokens = {
+        row["row_id"]: brute_force.review_tokens(folder, row["content"], word_form) for row in table(folder, "reviews")
+    }
     expected = [{"row_id": row_id, column: " ".join(own), "n_tokens": len(own)} for row_id, own in tokens.items()]
     assert_same_rows(rows_of(query(spark, folder)), expected)
 
 
 def test_unlimited_vocabulary_weights(spark, folder):
     documents = {
-        row["message_id"]: brute_force.terms(brute_force.message_tokens(folder, row["subject"], row["body"]), pairs=False)
+        row["message_id"]: brute_force.terms(
+            brute_force.message_tokens(folder, row["subject"], row["body"]), pairs=False
+        )
         for row in table(folder, "messages")
     }
     idf = brute_force.fit_idf(documents.values(), pruned=False)

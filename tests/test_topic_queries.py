@@ -32,7 +32,12 @@ def test_detected_phrases(spark, folder):
 def test_appended_phrases(spark, folder):
     plain = brute_force.topic_documents(folder)
     expected = [
-        {"row_id": row_id, "sentiment": name, "tokens": " ".join(tokens), "n_added": len(tokens) - len(plain[name][row_id])}
+        {
+            "row_id": row_id,
+            "sentiment": name,
+            "tokens": " ".join(tokens),
+            "n_added": len(tokens) - len(plain[name][row_id]),
+        }
         for name, documents in brute_force.topic_documents(folder, with_phrases=True).items()
         for row_id, tokens in documents.items()
     ]
@@ -59,10 +64,14 @@ def test_dictionary_and_corpus(spark, folder):
 def test_keyword_coherence(spark, folder, query, measure):
     expected = []
     for name, documents in brute_force.topic_documents(folder).items():
-        known, score = brute_force.topic_idf(documents.values()), getattr(brute_force.Coherence(documents.values()), measure)
+        known, score = brute_force.topic_idf(documents.values()), getattr(
+            brute_force.Coherence(documents.values()), measure
+        )
         for row in table(folder, "keyword_lists"):
             words = [word for word in dict.fromkeys(row["words"] or []) if word in known][:20]
-            expected.append({"sentiment": name, "list_id": row["list_id"], "n_words": len(words), measure: score(words)})
+            expected.append(
+                {"sentiment": name, "list_id": row["list_id"], "n_words": len(words), measure: score(words)}
+            )
     assert_same_rows(rows_of(query(spark, folder)), expected)
 
 
@@ -73,7 +82,9 @@ def factors(rows, name, documents):
     weights = {(row["factor"], row["item"], row["topic"]): row["weight"] for row in rows if row["sentiment"] == name}
     assert len(weights) == 5 * (len(filled) + len(idf)) and min(weights.values()) >= 0
     reviews = np.array([[weights["review", item, topic] for topic in range(5)] for item in filled])
-    return idf, filled.values(), reviews, np.array([[weights["term", term, topic] for term in idf] for topic in range(5)])
+    return idf, filled.values(), reviews, np.array(
+        [[weights["term", term, topic] for term in idf] for topic in range(5)]
+    )
 
 
 def test_lda_explains_tokens_better_than_their_frequencies(spark, folder):
