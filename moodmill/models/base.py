@@ -99,16 +99,21 @@ class CrossValidation(NamedTuple):
     refit: Callable[[int], Classifier]
 
 
-def likeliest(classes: list[str], shares: np.ndarray) -> pa.StructArray:
-    """The winning class of every row of `shares` and its share, as `PREDICTION_TYPE`."""
-    columns = [pa.array(classes, pa.string()).take(shares.argmax(axis=1)), pa.array(shares.max(axis=1))]
+def prediction(classes: list[str], codes: np.ndarray, probabilities: np.ndarray) -> pa.StructArray:
+    """A column of `PREDICTION_TYPE`."""
+    columns = [pa.array(classes, pa.string()).take(codes), pa.array(probabilities)]
     return pa.StructArray.from_arrays(columns, ["predicted", "probability"])
 
 
-def with_prediction(rows: DataFrame, prediction: Column) -> DataFrame:
+def likeliest(classes: list[str], shares: np.ndarray) -> pa.StructArray:
+    """The winning class of every row of `shares` with its share."""
+    return prediction(classes, shares.argmax(axis=1), shares.max(axis=1))
+
+
+def with_prediction(rows: DataFrame, outcome: Column) -> DataFrame:
     """Add the two fields of a `PREDICTION_TYPE` column."""
     fields = {name: F.col("_prediction")[name] for name in ("predicted", "probability")}
-    return rows.withColumn("_prediction", prediction).withColumns(fields).drop("_prediction")
+    return rows.withColumn("_prediction", outcome).withColumns(fields).drop("_prediction")
 
 
 def by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

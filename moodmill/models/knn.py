@@ -23,7 +23,7 @@ from moodmill.models.base import (
     TrainingSet,
     by_fold,
     fold_counts,
-    likeliest,
+    prediction,
     with_prediction,
 )
 from moodmill.models.storage import save_model
@@ -32,8 +32,8 @@ from moodmill.operators.neighbours import Metric, NeighbourSearch, searchable
 UNIFORM, BY_DISTANCE = WEIGHTS = ("uniform", "distance")
 
 
-def _vote_shares(neighbour_lists: pa.Array, classes: list[str], k: int, weights: str) -> np.ndarray:
-    """Every class's share of the votes of each row's first k neighbours.
+def _elect(neighbour_lists: pa.Array, classes: list[str], k: int, weights: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code of the class that each row's first k neighbours vote for most, and its share of the votes.
 
     A vote by distance weighs 1 / distance, except that neighbours at distance 0 vote alone and equally. Sums
     that agree to nine decimals count as equal.
@@ -47,16 +47,15 @@ def _vote_shares(neighbour_lists: pa.Array, classes: list[str], k: int, weights:
         votes *= np.divide(1, distances, out=(distances == 0).astype(float), where=~has_twin)
     sums = np.zeros((len(offsets) - 1, len(classes)))
     np.add.at(sums, (rows, pc.index_in(neighbours.field("label"), pa.array(classes, pa.string()))), votes)
-    leaders = sums.max(axis=1, keepdims=True)
-    tied = np.where(np.round(sums, 9) == np.round(leaders, 9), leaders, sums)
-    return tied / np.where(leaders > 0, sums.sum(axis=1, keepdims=True), 1.0)
+    winners = np.round(sums, 9).argmax(axis=1)
+    return winners, sums[np.arange(len(sums)), winners] / np.where(np.diff(offsets), sums.sum(axis=1), 1.0)
 
 
 def vote(classes: list[str], k: int, weights: str) -> Column:
     """The struct (`predicted`, `probability`) that a row's `neighbours` elect; ties go to the first class."""
 
     def count_votes(neighbour_lists: pa.Array) -> pa.Array:
-        return likeliest(classes, _vote_shares(neighbour_lists, classes, k, weights))
+        return prediction(classes, *_elect(neighbour_lists, classes, k, weights))
 
     return F.arrow_udf(count_votes, PREDICTION_TYPE)("neighbours")
 
@@ -114,8 +113,8 @@ def cross_validate_neighbours(data: TrainingSet, grid: Sequence[Parameters]) ->
             for fold, own in by_fold(batches):
                 for place, parameters in enumerate(grid):
                     if parameters["p"] == p:
-                        shares = _vote_shares(own["neighbours"], classes, parameters["k"], parameters["weights"])
-                        yield fold_counts(place, fold, classes, own["code"].to_numpy(), shares.argmax(axis=1))
+                        winners, _ = _elect(own["neighbours"], classes, parameters["k"], parameters["weights"])
+                        yield fold_counts(place, fold, classes, own["code"].to_numpy(), winners)
 
         found = search.find(Metric(p)).select("fold", data.label_code.alias("code"), "neighbours")
         return found.mapInArrow(count_predictions, FOLD_COUNTS_SCHEMA)

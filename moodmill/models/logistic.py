@@ -28,7 +28,9 @@ MAX_ITERATIONS = 10_000
 PATIENCE = 3
 TOLERANCE = 5e-5
 REMEMBERED_STEPS = 8
-SMALLEST_STEP = 1e-3
+FIRST_STEP, STEP_CUT, SMALLEST_STEP = 0.25, 0.3, 1e-3
+# Stands in for p * (1 - p) in the diagonal of the Hessian.
+TYPICAL_VARIANCE = 0.1
 # Every task returns a gradient as large as the models, so it needs this many rows to be worth that.
 LEAST_ROWS_PER_TASK = 10_000
 
@@ -48,12 +50,12 @@ class _Descent:
         counts, sums, squares = moments
         self.fold, self.iterations_left = fold, max_iter
         self.class_sizes = counts[np.arange(N_FOLDS) != fold].sum(axis=0)
-        is_penalised = np.append(np.ones(len(sums)), 0.0)
+        is_penalised = np.append(np.ones(len(sums)), 0.0).astype(np.float32)
         self.l1, self.l2 = l1_ratio / C * is_penalised, (1 - l1_ratio) / C * is_penalised
-        self.means = np.append(sums / counts.sum(), 0.0)
+        self.means = np.append(sums / counts.sum(), 0.0).astype(np.float32)
         spreads = np.append(np.maximum(squares - sums**2 / counts.sum(), 1e-6 * squares), counts.sum())
-        self.inverse_curvature = 1 / (0.1 * spreads + self.l2 + 1e-12)
-        self.trial = np.zeros((counts.shape[1], len(self.means)))
+        self.inverse_curvature = (1 / (TYPICAL_VARIANCE * spreads + self.l2 + 1e-12)).astype(np.float32)
+        self.trial = np.zeros((counts.shape[1], len(self.means)), dtype=np.float32)
         self.trial[:, -1] = np.log(self.class_sizes + 1e-6)
         self.point = self.trial
         self.objectives = deque([math.inf], maxlen=PATIENCE + 1)
@@ -64,7 +66,7 @@ class _Descent:
     def advance(self, loss: float, loss_gradient: np.ndarray) -> None:
         """Accept `trial` if it lowers the objective, or else step shorter, and set the next `trial`."""
         trial, self.trial = self.trial, None
-        objective = loss + (np.abs(trial) @ self.l1).sum() + (np.square(trial) @ self.l2).sum() / 2
+        objective = loss + (np.abs(trial) * (self.l1 + np.abs(trial) * self.l2 / 2)).sum(dtype=float)
         self.iterations_left -= 1
         if objective < self.objectives[-1]:
             gradient = loss_gradient + self.l2 * trial
@@ -76,7 +78,7 @@ class _Descent:
             self.objectives.append(objective)
             self._aim()
         else:
-            self.step_size *= 0.3
+            self.step_size *= STEP_CUT
         has_converged = self.objectives[0] - self.objectives[-1] <= TOLERANCE * self.objectives[-1]
         if not has_converged and self.step_size >= SMALLEST_STEP and self.iterations_left > 0:
             moved = self.point + self.step_size * self.direction
@@ -96,10 +98,10 @@ class _Descent:
         for move, change, curvature in reversed(self.steps):
             shares.append(np.vdot(move, remainder) / curvature)
             remainder -= shares[-1] * change
-        scale = 0.25
+        scale = FIRST_STEP
         if self.steps:
             _, change, curvature = self.steps[-1]
-            scale = curvature / max(np.vdot(change, precondition(change)), 1e-300)
+            scale = curvature / max(np.vdot(change, precondition(change)), 1e-30)
         ascent = scale * precondition(remainder)
         for (move, change, curvature), share in zip(self.steps, reversed(shares)):
             ascent += (share - np.vdot(change, ascent) / curvature) * move
@@ -112,7 +114,7 @@ class _Descent:
             return point
         marks = point
         if self.l2.any():
-            kinks = self.l1[0] / self.l2[0] * np.linspace(-1, 1, len(point) + 1)
+            kinks = self.l1[0] / self.l2[0] * np.linspace(-1, 1, len(point) + 1, dtype=np.float32)
             marks = np.vstack((point, point.mean(axis=0) + kinks[:, None]))
         used = np.flatnonzero(point.any(axis=0))
         point[:, used] -= np.sort(marks[:, used], axis=0)[len(marks) // 2] * (self.l1[used] > 0)
@@ -120,7 +122,8 @@ class _Descent:
 
     def model(self, classes: list[str]) -> LinearModel:
         """The best point so far. A class without training rows is never predicted."""
-        return LinearModel(classes, self.point[:, :-1], np.where(self.class_sizes, self.point[:, -1], -np.inf))
+        point = self.point.astype(float)
+        return LinearModel(classes, point[:, :-1], np.where(self.class_sizes, point[:, -1], -np.inf))
 
 
 def _moments(rows: DataFrame, n_tasks: int, n_classes: int, width: int) -> list[np.ndarray]:
@@ -164,7 +167,7 @@ def _losses(rows: DataFrame, n_tasks: int, searches: Sequence[_Descent]) -> Iter
             return [losses, gradients]
 
         losses, gradients = sum_over_partitions(rows, n_tasks, summarise)
-    return zip(losses, gradients.T.reshape(trials.shape).swapaxes(0, 1).astype(float, order="C"))
+    return zip(losses, gradients.T.reshape(trials.shape).swapaxes(0, 1).copy())
 
 
 def _fit_together(data: TrainingSet, fold: Column, fits: Sequence[tuple[Parameters, int]]) -> list[LinearModel]:

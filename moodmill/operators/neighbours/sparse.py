@@ -31,7 +31,7 @@ from moodmill.operators.ranking import first_rows
 # The first probe pairs vectors that share a feature within this leading share of their weight.
 LEADING_SHARE = 0.2
 # An approximate search stops where the unshared beginnings use up this share of the radius.
-APPROXIMATE_REACH = 0.7
+APPROXIMATE_REACH = 0.55
 # Only the most common features need an order among themselves; all others go first, by index.
 MAX_RANKED_FEATURES = 2**18
 POSTINGS_PER_CELL = 2**18
