@@ -76,9 +76,11 @@ def _language_model(spark: SparkSession, answers: str, task: str) -> LanguageMod
     return ReplayedModel.call_by_call(read_input(spark, answers), keys)
 
 
-def _with_extra_rows(spark: SparkSession, data: str, synthetic: str | None) -> tuple:
-    extra = synthetic and read_synthetic_reviews(spark, augmentation.latest_augmentation(spark, synthetic))
-    return read_reviews(spark, data), extra
+def _training_inputs(spark: SparkSession, data: str, synthetic: str | None, target: str) -> tuple:
+    reviews = read_reviews(spark, data, score=target)
+    if not synthetic:
+        return reviews, None, target
+    return reviews, read_synthetic_reviews(spark, augmentation.latest_augmentation(spark, synthetic), target), target
 
 
 @subcommand
@@ -99,27 +101,27 @@ def check_balance(spark, data, config):
 def prepare(spark, data, output, word_lists, target="score", config=None, synthetic=None):
     """Split and vectorise reviews, and save the fitted state."""
     settings = _configured(REVIEW_DEFAULTS, config)
-    preparation.prepare_reviews(*_with_extra_rows(spark, data, synthetic), target, settings, word_lists, output)
+    preparation.prepare_reviews(*_training_inputs(spark, data, synthetic, target), settings, word_lists, output)
 
 
 @subcommand
 def train(spark, data, output, word_lists, target="score", config=None, synthetic=None, algorithm=None, scorer=None):
     """Tune and save a sentiment classifier for reviews."""
     settings = _configured(REVIEW_DEFAULTS, config, algorithm=algorithm, estimator=scorer)
-    training.train_on_reviews(*_with_extra_rows(spark, data, synthetic), target, settings, word_lists, output)
+    training.train_on_reviews(*_training_inputs(spark, data, synthetic, target), settings, word_lists, output)
 
 
 @subcommand
 def score(spark, data, trained, output, target="score"):
     """Predict the sentiment of reviews with a saved classifier, and report F1 where they have stars."""
-    scoring.score_reviews(read_reviews(spark, data), target, trained, output)
+    scoring.score_reviews(read_reviews(spark, data, score=target), target, trained, output)
 
 
 @subcommand
 def topics(spark, data, output, word_lists, target="score", text_column=None, config=None):
     """Discover the topics of positive and of negative reviews."""
     settings = _configured(REVIEW_DEFAULTS, config, clustering=text_column and {"textClustering": text_column})
-    discover_topics(read_reviews(spark, data), target, settings, word_lists, output)
+    discover_topics(read_reviews(spark, data, score=target), target, settings, word_lists, output)
 
 
 @subcommand

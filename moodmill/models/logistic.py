@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.arrays import SparseRows
-from moodmill.execution import broadcasting, cached, task_count
+from moodmill.execution import broadcasting, cached
 from moodmill.models.base import CrossValidation, Parameters, TrainingSet
 from moodmill.models.linear import LinearModel, check_model_size, held_out_counts
-from moodmill.operators.reduction import sum_over_partitions
+from moodmill.operators.reduction import arrange_for_passes, sum_over_partitions
 from moodmill.operators.sampling import N_FOLDS, NO_FOLD
 
 MAX_ITERATIONS = 10_000
@@ -31,7 +31,6 @@ REMEMBERED_STEPS = 8
 FIRST_STEP, STEP_CUT, SMALLEST_STEP = 0.25, 0.3, 1e-3
 # Stands in for p * (1 - p) in the diagonal of the Hessian.
 TYPICAL_VARIANCE = 0.1
-# Every task returns a gradient as large as the models, so it needs this many rows to be worth that.
 LEAST_ROWS_PER_TASK = 10_000
 
 
@@ -174,8 +173,7 @@ def _fit_together(data: TrainingSet, fold: Column, fits: Sequence[tuple[Paramete
     """One model per (parameters, held-out fold)."""
     data.require_rows()
     check_model_size(data, len(fits) * REMEMBERED_STEPS)
-    n_tasks = min(task_count(data.spark, data.n_rows), math.ceil(data.n_rows / LEAST_ROWS_PER_TASK))
-    arranged = data.rows.repartition(n_tasks, "id").sortWithinPartitions("id")
+    arranged, n_tasks = arrange_for_passes(data.rows, "id", data.n_rows, LEAST_ROWS_PER_TASK)
     with cached(arranged.select(fold.alias("fold"), data.label_code.alias("code"), "features")) as rows:
         moments = _moments(rows, n_tasks, len(data.classes), data.width)
         searches = [_Descent(moments, held_out, **parameters) for parameters, held_out in fits]

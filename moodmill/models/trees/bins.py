@@ -72,15 +72,20 @@ class Bins:
         return self.edges[self.zero_edges[features] + bins.astype(np.int64)].imag
 
 
-def histogram_key(feature: np.ndarray, bins: np.ndarray, code: np.ndarray, n_classes: int) -> np.ndarray:
-    """One number that sorts like (feature, bin, class)."""
-    return (feature.astype(np.int64) * BIN_SPAN + BIN_SPAN // 2 + bins) * n_classes + code
+def cell_key(feature: np.ndarray, bins: np.ndarray | int) -> np.ndarray:
+    """One number that sorts like (feature, bin)."""
+    return feature.astype(np.int64) * BIN_SPAN + BIN_SPAN // 2 + bins
+
+
+def read_cell_key(key: np.ndarray | int) -> tuple:
+    """The inverse of `cell_key`."""
+    return key // BIN_SPAN, (key & (BIN_SPAN - 1)) - BIN_SPAN // 2
 
 
 class Block(NamedTuple):
     """A bounded number of binned training rows, stored both by row and by feature.
 
-    The `columns` are sorted by histogram key, and `runs` lists each feature's keys with their numbers of rows.
+    Each of the `columns` is sorted by bin and class; `runs` has the key and length of every such stretch.
     """
 
     ids: np.ndarray
@@ -95,7 +100,7 @@ class Block(NamedTuple):
         ids, folds, codes = (table[name].to_numpy() for name in ("id", "fold", "code"))
         offsets, features, bins = binned = SparseRows.from_arrow(table["bins"])
         owners = binned.entry_rows().astype(np.int32)
-        keys = histogram_key(features, bins, codes[owners], n_classes)
+        keys = cell_key(features, bins) * n_classes + codes[owners]
         order = np.argsort(keys)
         starts, column_offsets = run_starts(keys[order]), offsets_of(np.bincount(features, minlength=width))
         run_lengths = np.diff(starts, append=len(keys))
@@ -124,6 +129,8 @@ class Blocks(NamedTuple):
     n_blocks: int
     n_shards: int
     rows_per_block: int
+    width: int
+    n_classes: int
 
     @classmethod
     def of(cls, data: TrainingSet, bins: Bins) -> Blocks:
@@ -149,4 +156,4 @@ class Blocks(NamedTuple):
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
             .repartitionById(n_blocks * n_shards, F.col("block") * n_shards + F.col("shard"))
         )
-        return cls(units, n_blocks, n_shards, math.ceil(data.n_rows / n_blocks))
+        return cls(units, n_blocks, n_shards, math.ceil(data.n_rows / n_blocks), width, n_classes)

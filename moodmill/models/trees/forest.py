@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -15,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.arrays import SparseRows, dense_rows, run_starts, to_lists
-from moodmill.execution import broadcasting, checkpoint
-from moodmill.functions.hashing import SEED
+from moodmill.execution import broadcasting, checkpoint, spread
 from moodmill.models.base import (
     FOLD_COUNTS_SCHEMA,
     PREDICTION_TYPE,
@@ -29,58 +27,11 @@ from moodmill.models.base import (
 )
 from moodmill.models.storage import save_model
 from moodmill.models.trees.bins import Bins, Block, Blocks, read_units
-from moodmill.models.trees.growth import RECIPE, grow
-from moodmill.models.trees.nodes import (
-    LEAF,
-    MAX_DEPTH,
-    Levels,
-    accumulate_shares,
-    new_nodes,
-    open_lanes,
-    pruned,
-    some_trees,
-)
+from moodmill.models.trees.growth import grow
+from moodmill.models.trees.nodes import LEAF, MAX_DEPTH, Levels, accumulate_shares, new_nodes, pruned, some_trees
+from moodmill.models.trees.recipes import ForestSettings
 from moodmill.operators.sampling import N_FOLDS, NO_FOLD
 
-CRITERIA = ("gini", "entropy")
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """`max_features` is how many random features a split tries: sqrt, log2, a count, a share or None for all."""
-
-    n_estimators: int = 1
-    criterion: str = "gini"
-    max_depth: int | None = None
-    min_samples_split: int = 2
-    min_samples_leaf: int = 1
-    bootstrap: bool = False
-    max_features: str | float | None = None
-    seed: int = SEED
-
-    def __post_init__(self) -> None:
-        if self.criterion not in CRITERIA:
-            raise ValueError(f"Unknown criterion {self.criterion!r}; choose from {CRITERIA}")
-        if isinstance(self.max_features, str) and self.max_features not in ("sqrt", "log2"):
-            raise ValueError(f"Unknown max_features {self.max_features!r}")
-        if min(self.n_estimators, self.min_samples_leaf) < 1 or not 0 <= self.pruning[0] <= MAX_DEPTH:
-            raise ValueError(f"Expected a tree or more, a row or more per leaf and depth <= {MAX_DEPTH}")
-
-    @property
-    def pruning(self) -> tuple[int, int]:
-        return MAX_DEPTH if self.max_depth is None else self.max_depth, self.min_samples_split
-
-    def _n_tried(self, width: int) -> int:
-        if isinstance(self.max_features, float):
-            return int(self.max_features * width)
-        named = {None: width, "sqrt": math.isqrt(width), "log2": width.bit_length() - 1}
-        return min(named.get(self.max_features, self.max_features), width)
-
-    def recipes(self, width: int, held_out_fold: int = NO_FOLD) -> np.ndarray:
-        common = (held_out_fold, self.bootstrap, self.criterion == "entropy", max(self._n_tried(width), 1))
-        seeds = ((self.seed << 20) + member for member in range(self.n_estimators))
-        return np.array([(seed, *common, *self.pruning, self.min_samples_leaf, 0) for seed in seeds], RECIPE)
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -98,7 +49,7 @@ class Forest:
             *_, total = accumulate_shares(vectors, self.width, self.levels, [(MAX_DEPTH, 0)])
             return likeliest(self.classes, total[:, 0] / len(self.levels[0]))
 
-        return with_prediction(rows, F.arrow_udf(classify, PREDICTION_TYPE)("features"))
+        return with_prediction(spread(rows, "id"), F.arrow_udf(classify, PREDICTION_TYPE)("features"))
 
     def rules(self, feature_names: Sequence[str]) -> Iterator[dict[str, Any]]:
         """Every node with its test, if it has one, and a description of the training rows that reach it."""
@@ -137,9 +88,6 @@ class Forest:
         every["feature"] = table["feature"].fill_null(LEAF).to_numpy()
         every["threshold"] = table["threshold"].fill_null(0.0).to_numpy()
         levels = np.split(every, run_starts(table["depth"].to_numpy())[1:])
-        last_lanes = np.zeros(len(levels[0]), dtype=np.int64)
-        for level, children in pairwise(levels):
-            open_lanes(level, children, last_lanes)
         return cls(description["classes"], description["width"], levels)
 
 
@@ -156,7 +104,7 @@ def fit_forest(data: TrainingSet, **parameters: Any) -> Forest:
     recipes = ForestSettings(**parameters).recipes(data.width)
     bins = Bins.fit(data)
     blocks = Blocks.of(replace(data, rows=data.rows.withColumn("fold", F.lit(0))), bins)
-    return _with_thresholds(data, bins, grow(blocks, recipes, data.width, len(data.classes)))
+    return _with_thresholds(data, bins, grow(blocks, recipes))
 
 
 def _families(grid: Sequence[Parameters]) -> list[tuple[ForestSettings, dict[int, ForestSettings]]]:
@@ -203,14 +151,14 @@ def cross_validate_forests(data: TrainingSet, grid: Sequence[Parameters]) -> Cro
     bins = Bins.fit(data)
     blocks = Blocks.of(data, bins)
     classes, n_shards = data.classes, blocks.n_shards
-    levels = grow(blocks, np.concatenate(recipes), data.width, len(classes))
+    levels = grow(blocks, np.concatenate(recipes))
 
     def refit(combination: int) -> Forest:
         settings = ForestSettings(**grid[combination])
         for (_, members, _), span in zip(complete, spans[len(fits) :]):
             if combination in members:
                 return _with_thresholds(data, bins, pruned(some_trees(levels, *span), *settings.pruning))
-        return _with_thresholds(data, bins, grow(blocks, settings.recipes(data.width), data.width, len(classes)))
+        return _with_thresholds(data, bins, grow(blocks, settings.recipes(data.width)))
 
     with broadcasting(data.spark, levels) as grown:
 

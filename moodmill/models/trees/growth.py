@@ -7,229 +7,68 @@ collected.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from moodmill.arrays import (
-    offsets_of,
-    pack,
-    places_in_runs,
-    ranges,
-    run_starts,
-    slices_by_cost,
-    sorted_distinct,
-    unpack,
-)
+from moodmill.arrays import pack, slices_by_cost, unpack
 from moodmill.execution import broadcasting
-from moodmill.models.trees.bins import BIN_SPAN, Block, Blocks, histogram_key, read_units
-from moodmill.models.trees.nodes import ENTRIES_PER_STEP, LEAF, Levels, new_nodes, open_lanes, route, some_trees
+from moodmill.models.trees.bins import Blocks, read_cell_key, read_units
+from moodmill.models.trees.histograms import BlockCounter, OpenNodes, Splits, add_up, best_splits
+from moodmill.models.trees.nodes import Levels, new_nodes
+from moodmill.models.trees.recipes import sample_weights
 from moodmill.operators.reduction import PARTIAL_SCHEMA, merge_partials, partial_result, sum_over_partitions
 from moodmill.operators.sampling import N_FOLDS
 
-# How each tree is grown. Trees with the same `seed` draw the same bootstrap sample and try the same features.
-RECIPE = np.dtype(
-    [
-        ("seed", np.int64),
-        ("held_out_fold", np.int32),
-        ("bootstrap", bool),
-        ("entropy", bool),
-        ("n_tried", np.int32),
-        ("max_depth", np.int32),
-        ("min_split", np.int32),
-        ("min_leaf", np.int32),
-        ("n_rows", np.int64),
-    ],
-    align=True,
-)
-MAX_NODES = 2**25
-WORK_PER_CHUNK = 2**20
+MAX_NODES = 20_000_000
+BYTES_PER_CHUNK = 2**23
+TYPICAL_BYTES_PER_ROW = 256
 
 
-def _random_bits(seeds: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """64 random bits per (seed, key), from the SplitMix64 generator."""
-    bits = seeds.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + keys.astype(np.uint64)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> 31)
+def _chunks(nodes: OpenNodes, blocks: Blocks) -> list[slice]:
+    """Stretches of nodes that take about `BYTES_PER_CHUNK` to count, and enough of them for all shards."""
+    share_read = np.minimum(nodes.row_shares, nodes.recipes["n_tried"] / blocks.width)
+    costs = (blocks.width + blocks.rows_per_block * (1 / 8 + TYPICAL_BYTES_PER_ROW * share_read)).astype(np.int64)
+    return list(slices_by_cost(costs, min(BYTES_PER_CHUNK, costs.sum() // blocks.n_shards + 1)))
 
 
-def _sample_weights(recipe: np.void, row_ids: np.ndarray) -> np.ndarray:
-    """How often each row is in a tree's sample. Poisson counts need no view of the other rows."""
-    if not recipe["bootstrap"]:
-        return np.ones(len(row_ids), dtype=np.uint8)
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
-    draws = (_random_bits(np.array([~recipe["seed"]]), row_ids) >> 32).astype(np.uint32)
-    return (draws > (cumulative * 2**32).astype(np.uint32)[:, None]).sum(axis=0, dtype=np.uint8)
+def _find_splits(blocks: Blocks, open_nodes: OpenNodes) -> Splits:
+    """Run one level's job."""
+    n_shards, width, n_classes = blocks.n_shards, blocks.width, blocks.n_classes
+    chunks = _chunks(open_nodes, blocks)
 
-
-def _tried_features(nodes: np.ndarray, recipes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(node, feature) for the distinct random features of the nodes that do not try all of them.
-
-    They are a random arithmetic progression modulo a prime, so every task derives the same ones cheaply.
-    """
-    prime = next(n for n in count(max(width, 2)) if all(n % d for d in range(2, math.isqrt(n) + 1)))
-    wanted = recipes["n_tried"][nodes["tree"]]
-    bits = _random_bits(recipes["seed"][nodes["tree"]], nodes["node_id"])
-    start, stride = (bits % prime).astype(np.int64), ((bits >> 32) % (prime - 1)).astype(np.int64) + 1
-    n_steps = np.where(wanted < width, wanted + (prime - width), 0)
-    node = np.repeat(np.arange(len(nodes)), n_steps)
-    feature = (start[node] + stride[node] * ranges(np.zeros_like(start), n_steps)) % prime
-    node, feature = node[feature < width], feature[feature < width]
-    kept = places_in_runs(node) < wanted[node]
-    return node[kept], feature[kept]
-
-
-def _sum_by_key(parts: Iterable[Sequence[np.ndarray]]) -> bytes:
-    keys, weights = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return pack(keys[order[starts]], np.add.reduceat(weights[order], starts, dtype=np.int64))
-
-
-def _count_by_column(
-    block: Block, lanes: np.ndarray, weights: np.ndarray, trials: np.ndarray, features: np.ndarray, bases: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Histogram cells of large nodes: read the column of each tried feature, for the node in `trials`."""
-    starts = block.columns.offsets[features]
-    lengths = block.columns.offsets[features + 1] - starts
-    first_cells, own_lanes = trials["tree"] * np.int64(len(block.ids)), trials["lane"].astype(lanes.dtype)
-    for part in slices_by_cost(lengths, ENTRIES_PER_STEP):
-        cells = np.repeat(first_cells[part], lengths[part])
-        cells += block.columns.indices.take(ranges(starts[part], lengths[part]))
-        present = weights.take(cells) * (lanes.take(cells) == np.repeat(own_lanes[part], lengths[part]))
-        runs = block.runs.take(features[part])
-        sums = np.add.reduceat(present, offsets_of(runs.values)[:-1], dtype=np.int32)
-        yield (np.repeat(bases[part], runs.lengths) + runs.indices)[sums > 0], sums[sums > 0]
-
-
-def _count_by_row(
-    block: Block, lanes: np.ndarray, weights: np.ndarray, nodes: np.ndarray, is_tried: np.ndarray, bases: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Histogram cells of small nodes: read each node's rows and keep the features that it tries."""
-    node_at = np.full((len(lanes), max(lanes.max(), nodes["lane"].max(initial=0)) + np.int64(1)), -1, dtype=np.int32)
-    node_at[nodes["tree"], nodes["lane"]] = np.arange(len(nodes))
-    lowest_lanes = (node_at[:, :1] < 0).astype(lanes.dtype)
-    tree, row = np.divmod(np.flatnonzero((lanes >= lowest_lanes) & (weights > 0)), len(block.ids))
-    node = node_at[tree, lanes[tree, row]]
-    tree, row, node = tree[node >= 0], row[node >= 0], node[node >= 0]
-    stored = block.rows.take(row)
-    owners = stored.entry_rows()
-    kept = np.flatnonzero(is_tried[node[owners], stored.indices])
-    owners, n_classes = owners[kept], nodes["counts"].shape[1]
-    keys = histogram_key(stored.indices[kept], stored.values[kept], block.codes[row][owners], n_classes)
-    return bases[node][owners] + keys, weights[tree, row][owners]
-
-
-def _histogram(block: Block, samples: dict, splits: Levels, nodes: np.ndarray, recipes: np.ndarray) -> bytes:
-    """The weight of the block's non-zero values per node, tried feature, bin and class.
-
-    `samples` remembers the block's sample weights from one call to the next.
-    """
-    width, first, stop = block.columns.n_rows, nodes["tree"][0], nodes["tree"][-1] + 1
-    *splits, nodes = some_trees([*splits, nodes], first, stop)
-    recipes = recipes[first:stop]
-    lanes, _ = route(block.columns, len(block.ids), splits, len(recipes))
-    weights = np.empty(lanes.shape, dtype=np.uint8)
-    for own, recipe in zip(weights, recipes):
-        if (sample := recipe["seed"] if recipe["bootstrap"] else None) not in samples:
-            samples[sample] = _sample_weights(recipe, block.ids)
-        np.multiply(samples[sample], block.folds != recipe["held_out_fold"], out=own)
-
-    node, feature = _tried_features(nodes, recipes, width)
-    own_recipes = recipes[nodes["tree"]]
-    is_small = nodes["counts"].sum(axis=1) / own_recipes["n_rows"] <= own_recipes["n_tried"] / width
-    is_tried = np.zeros((is_small.sum(), width), dtype=bool)
-    is_tried[own_recipes["n_tried"][is_small] == width] = True
-    by_row = is_small[node]
-    is_tried[offsets_of(is_small)[node[by_row]], feature[by_row]] = True
-    bases = np.arange(len(nodes)) * width * BIN_SPAN * nodes["counts"].shape[1]
-    large = _count_by_column(block, lanes, weights, nodes.take(node[~by_row]), feature[~by_row], bases[node[~by_row]])
-    return _sum_by_key([*large, _count_by_row(block, lanes, weights, nodes[is_small], is_tried, bases[is_small])])
-
-
-def _impurity(counts: np.ndarray, entropy: np.ndarray) -> np.ndarray:
-    """Gini impurity, or entropy where asked, times the number of rows, for counts of classes x cases."""
-    sizes = np.maximum(counts.sum(axis=0), 1)
-    impurity = sizes - np.square(counts, dtype=float).sum(axis=0) / sizes
-    own = counts[:, entropy]
-    impurity[entropy] = -(own * np.log(np.maximum(own, 1) / sizes[entropy])).sum(axis=0)
-    return impurity
-
-
-def _best_splits(histogram: bytes, nodes: np.ndarray, recipes: np.ndarray, width: int) -> list[np.ndarray]:
-    """The node, feature, last left bin and left class counts of every node's best allowed split."""
-    keys, weights = unpack(histogram)
-    filled_cells, codes = np.divmod(keys, nodes["counts"].shape[1])
-    trials = sorted_distinct(filled_cells // BIN_SPAN)
-    cells = sorted_distinct(np.concatenate((filled_cells, trials * BIN_SPAN + BIN_SPAN // 2)))
-    trial = cells // BIN_SPAN
-    bins, node, starts = cells - trial * BIN_SPAN - BIN_SPAN // 2, trial // width, run_starts(trial)
-
-    # The zeros of a feature are whatever the node holds beyond the stored values.
-    counts = np.zeros((nodes["counts"].shape[1], len(cells)), dtype=np.int64)
-    counts[codes, np.searchsorted(cells, filled_cells)] = weights
-    totals = nodes["counts"].T.take(node, axis=1)
-    counts[:, bins == 0] = totals[:, starts] - np.add.reduceat(counts, starts, axis=1)
-    counts[:, starts[1:]] -= totals[:, starts[:-1]]
-    left = np.cumsum(counts, axis=1)
-    right = totals - left
-
-    entropy, min_leaf = (recipes[name][nodes["tree"]][node] for name in ("entropy", "min_leaf"))
-    allowed = np.flatnonzero(np.minimum(left.sum(axis=0), right.sum(axis=0)) >= min_leaf)
-    impurity = (_impurity(left, entropy) + _impurity(right, entropy))[allowed]
-    lowest = np.full(len(nodes), np.inf)
-    np.minimum.at(lowest, node[allowed], impurity)
-    winners = allowed[impurity == lowest[node[allowed]]]
-    best = winners[run_starts(node[winners])]
-    return [node[best], trial[best] % width, (bins[best] + bins[best + 1] - 1) // 2, left[:, best].T]
-
-
-def _split_level(blocks: Blocks, levels: Levels, open_nodes: np.ndarray, recipes: np.ndarray, width: int) -> list:
-    """Run one level's job and return the arrays of `_best_splits` for all open nodes."""
-    n_tried, first_nodes = recipes["n_tried"][open_nodes["tree"]].astype(np.int64), run_starts(open_nodes["tree"])
-    costs = n_tried % width * 8 + width // 16
-    costs[first_nodes] += blocks.rows_per_block * (1 + 16 * n_tried[first_nodes] // width)
-    n_shards = blocks.n_shards
-    chunks = list(slices_by_cost(costs, min(WORK_PER_CHUNK, int(offsets_of(costs)[-1]) // n_shards + 1)))
-    splits_so_far = [level[level["feature"] != LEAF] for level in levels[:-1]]
-
-    with broadcasting(blocks.units.sparkSession, (splits_so_far, open_nodes, recipes, chunks)) as shared:
+    with broadcasting(blocks.units.sparkSession, tuple(open_nodes)) as shared:
 
         def count_rows(units: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            splits, nodes, all_recipes, parts = shared.value
             for number, shard, block in read_units(units):
-                samples = {}
-                for chunk in range(shard, len(parts), n_shards):
-                    histogram = _histogram(block, samples, splits, nodes[parts[chunk]], all_recipes)
-                    yield partial_result(chunk, number, histogram)
+                counter = BlockCounter(block, n_classes)
+                for chunk in range(shard, len(chunks), n_shards):
+                    histogram = counter.histogram(OpenNodes(*shared.value).only(chunks[chunk]))
+                    yield partial_result(chunk, number, pack(*histogram))
 
         def choose_splits(histograms: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _, nodes, all_recipes, parts = shared.value
             for merged in (row for batch in histograms for row in batch.to_pylist()):
-                part = parts[merged["item"]]
-                node, *split = _best_splits(merged["packed"], nodes[part], all_recipes, width)
-                yield partial_result(merged["item"], 0, pack(node + part.start, *split))
+                chunk = chunks[merged["item"]]
+                splits = best_splits(unpack(merged["packed"]), OpenNodes(*shared.value).only(chunk), width)
+                yield partial_result(merged["item"], 0, pack(*splits._replace(nodes=splits.nodes + chunk.start)))
 
         partial = blocks.units.mapInArrow(count_rows, PARTIAL_SCHEMA)
-        complete = merge_partials(partial, blocks.n_blocks, lambda parts: _sum_by_key(map(unpack, parts)))
+        complete = merge_partials(partial, blocks.n_blocks, lambda parts: pack(*add_up(map(unpack, parts))))
         chosen = complete.mapInArrow(choose_splits, PARTIAL_SCHEMA).toArrow().sort_by("item")
-    return [np.concatenate(arrays) for arrays in zip(*map(unpack, chosen["packed"].to_pylist()))]
+    return Splits(*map(np.concatenate, zip(*map(unpack, chosen["packed"].to_pylist()))))
 
 
-def _root_counts(blocks: Blocks, recipes: np.ndarray, n_classes: int) -> np.ndarray:
+def _root_counts(blocks: Blocks, recipes: np.ndarray) -> np.ndarray:
     """The weight of every class in every tree's training rows."""
-    samples, sample_of_tree = np.unique(recipes[["bootstrap", "seed"]], return_inverse=True)
-    n_shards = blocks.n_shards
+    samples, sample_of_tree = np.unique(recipes[["seed", "bootstrap"]], return_inverse=True)
+    n_shards, n_classes = blocks.n_shards, blocks.n_classes
 
     def count_samples(units: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
         totals = np.zeros((len(samples), N_FOLDS * n_classes))
         for _, shard, block in read_units(units):
             for place in range(shard, len(samples), n_shards):
-                weights = _sample_weights(samples[place], block.ids)
+                weights = sample_weights(*samples[place], block.ids)
                 totals[place] += np.bincount(block.folds * n_classes + block.codes, weights, totals.shape[1])
         return [totals]
 
@@ -239,27 +78,36 @@ def _root_counts(blocks: Blocks, recipes: np.ndarray, n_classes: int) -> np.ndar
     return (by_fold * is_training[:, :, None]).sum(axis=1)
 
 
-def grow(blocks: Blocks, recipes: np.ndarray, width: int, n_classes: int) -> Levels:
+def _may_split(level: np.ndarray, recipes: np.ndarray, depth: int) -> np.ndarray:
+    sizes = level["counts"].sum(axis=1)
+    is_mixed = level["counts"].max(axis=1) < sizes
+    is_large = sizes >= np.maximum(recipes["min_split"], 2 * recipes["min_leaf"])
+    return is_mixed & is_large & (depth < recipes["max_depth"])
+
+
+def _children(parents: np.ndarray, left_counts: np.ndarray) -> np.ndarray:
+    counts = np.stack((left_counts, parents["counts"] - left_counts), axis=1)
+    node_ids = 2 * parents["node_id"][:, None] + [0, 1]
+    return new_nodes(np.repeat(parents["tree"], 2), node_ids.ravel(), counts.reshape(-1, left_counts.shape[1]))
+
+
+def grow(blocks: Blocks, recipes: np.ndarray) -> Levels:
     """One tree per recipe, with bin numbers for thresholds."""
-    levels = [new_nodes(np.arange(len(recipes)), 1, _root_counts(blocks, recipes, n_classes))]
-    recipes = recipes.copy()
-    recipes["n_rows"] = levels[0]["counts"].sum(axis=1)
-    last_lanes = np.zeros(len(recipes), dtype=np.int64)
-    while width:
+    levels = [new_nodes(np.arange(len(recipes)), 1, _root_counts(blocks, recipes))]
+    root_sizes = np.maximum(levels[0]["counts"].sum(axis=1), 1)
+    paths = np.empty((len(recipes), 0), dtype=np.int64)
+    while True:
         level = levels[-1]
-        recipe, sizes = recipes[level["tree"]], level["counts"].sum(axis=1)
-        is_mixed = level["counts"].max(axis=1) < sizes
-        is_large = sizes >= np.maximum(recipe["min_split"], 2 * recipe["min_leaf"])
-        candidates = np.flatnonzero(is_mixed & is_large & (len(levels) <= recipe["max_depth"]))
-        if not len(candidates):
-            break
+        row_shares = level["counts"].sum(axis=1) / root_sizes[level["tree"]]
+        nodes = OpenNodes(recipes.take(level["tree"]), level["node_id"], level["counts"], paths, row_shares)
+        candidates = np.flatnonzero(_may_split(level, nodes.recipes, depth=len(levels) - 1))
+        if not len(candidates) or not blocks.width:
+            return levels
         if sum(map(len, levels)) + 2 * len(candidates) > MAX_NODES:
             raise ValueError(f"The trees would exceed {MAX_NODES:,} nodes; grow fewer or shallower trees")
-        node, feature, threshold, left = _split_level(blocks, levels, level[candidates], recipes, width)
-        level["feature"][candidates[node]], level["threshold"][candidates[node]] = feature, threshold
-        parents = level[candidates[node]]
-        counts = np.stack((left, parents["counts"] - left), axis=1).reshape(-1, n_classes)
-        children = new_nodes(np.repeat(parents["tree"], 2), (2 * parents["node_id"][:, None] + [0, 1]).ravel(), counts)
-        open_lanes(level, children, last_lanes)
-        levels.append(children)
-    return levels
+
+        splits = _find_splits(blocks, nodes.only(candidates))
+        parents = candidates[splits.nodes]
+        level["feature"][parents], level["threshold"][parents] = read_cell_key(splits.tests)
+        levels.append(_children(level.take(parents), splits.left_counts))
+        paths = np.repeat(np.column_stack((paths[parents], splits.tests)), 2, axis=0)

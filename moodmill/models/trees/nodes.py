@@ -1,9 +1,8 @@
-"""Tree nodes as arrays, and how a batch of sparse rows finds its way through them.
+"""Grown trees as arrays, and the class shares that they give to rows.
 
-A forest is a list of levels, each an array of nodes sorted by tree and node id; the root's id is 1 and node k
-has the children 2k and 2k + 1. Most rows lack a split's feature and take the branch of the value 0. So a row's
-place in a tree is kept as a *lane*, which the child on the zero side inherits: a split only has to update the
-few rows that it moves to the other child's new lane.
+A forest is a list of levels, each an array of nodes sorted by tree and node id. The root's id is 1, and node k
+sends a row to 2k if its `feature` is at most `threshold`, else to 2k + 1. So the children of a level's n-th split
+are the nodes 2n and 2n + 1 of the next level.
 """
 
 from __future__ import annotations
@@ -13,23 +12,22 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from moodmill.arrays import SparseRows, places_in_runs, ranges, slices_by_cost
+from moodmill.arrays import SparseRows, offsets_of, slices_by_cost
 
 LEAF = -1
 MAX_DEPTH = 30
-ENTRIES_PER_STEP = 2**15
-LANES_PER_STEP = 2**20
+VISITS_PER_STEP = 2**15
 
 Levels = list[np.ndarray]
+# The greatest depth, and the least number of training rows that a node needs in order to split.
+Pruning = tuple[int, int]
 
 
 def new_nodes(tree: np.ndarray, node_id: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-    """Leaves in lane 0 with the given training rows per class."""
+    """Leaves with the given training rows per class."""
     fields = [
         ("tree", np.int32),
         ("node_id", np.int32),
-        ("lane", np.int32),
-        ("moved_lane", np.int32),
         ("feature", np.int32),
         ("threshold", float),
         ("counts", np.int64, counts.shape[1:]),
@@ -39,24 +37,12 @@ def new_nodes(tree: np.ndarray, node_id: np.ndarray | int, counts: np.ndarray) -
     return nodes
 
 
-def open_lanes(level: np.ndarray, children: np.ndarray, last_lanes: np.ndarray) -> None:
-    """Give every split of `level` a new lane and put its `children` in theirs, counting on per tree."""
-    is_split = level["feature"] != LEAF
-    trees = level["tree"][is_split]
-    moved = last_lanes[trees] + 1 + places_in_runs(trees)
-    np.maximum.at(last_lanes, trees, moved)
-    level["moved_lane"][is_split] = moved
-    lanes = np.stack((level["lane"][is_split], moved), axis=1)
-    zero_goes_left = level["threshold"][is_split, None] >= 0
-    children["lane"] = np.where(zero_goes_left, lanes, lanes[:, ::-1]).ravel()
-
-
 def some_trees(levels: Levels, first: int, stop: int) -> Levels:
     """The trees `first` to `stop - 1`, numbered from 0."""
     parts = [nodes[bisect_left(nodes["tree"], first) : bisect_left(nodes["tree"], stop)].copy() for nodes in levels]
     for part in parts:
         part["tree"] -= first
-    return parts
+    return [part for part in parts if len(part)]
 
 
 def pruned(levels: Levels, max_depth: int, min_split: int) -> Levels:
@@ -70,68 +56,49 @@ def pruned(levels: Levels, max_depth: int, min_split: int) -> Levels:
     return kept
 
 
-def _apply_splits(columns: SparseRows, splits: np.ndarray, lanes: np.ndarray, n_lanes: int) -> None:
-    """Move the rows that one level's splits send away from zero's side.
-
-    A column is read once per tree, however many of the tree's nodes split on it.
-    """
-    keys = splits["tree"].astype(np.int64) * columns.n_rows + splits["feature"]
-    scans, scan_of_split = np.unique(keys, return_inverse=True)
-    trees, features = np.divmod(scans, columns.n_rows)
-    starts = columns.offsets[features]
-    lengths = columns.offsets[features + 1] - starts
-    thresholds, moved_lanes = splits["threshold"].copy(), splits["moved_lane"].astype(lanes.dtype)
-    for part in slices_by_cost(lengths + n_lanes, ENTRIES_PER_STEP):
-        own = np.flatnonzero((scan_of_split >= part.start) & (scan_of_split < part.stop))
-        split_at = np.full((part.stop - part.start, n_lanes), -1)
-        split_at[scan_of_split[own] - part.start, splits["lane"][own]] = own
-        entries = ranges(starts[part], lengths[part])
-        cells = np.repeat(trees[part] * lanes.shape[1], lengths[part]) + columns.indices.take(entries)
-        split = split_at.take(np.repeat(np.arange(0, split_at.size, n_lanes), lengths[part]) + lanes.take(cells))
-        met = np.flatnonzero(split >= 0)
-        threshold = thresholds.take(split.take(met))
-        moving = met[(columns.values.take(entries.take(met)) <= threshold) != (0 <= threshold)]
-        lanes.put(cells.take(moving), moved_lanes.take(split.take(moving)))
-
-
-def route(columns: SparseRows, n_rows: int, levels: Levels, n_trees: int) -> tuple[np.ndarray, int]:
-    """The lane of every row in every tree after all splits in `levels`, and how many lanes there are.
-
-    `columns` holds the rows transposed, one line per feature.
-    """
-    n_lanes = 1 + max((int(level["moved_lane"].max(initial=0)) for level in levels), default=0)
-    lanes = np.zeros((n_trees, n_rows), dtype=np.min_scalar_type(n_lanes))
-    for level in levels:
-        _apply_splits(columns, level[level["feature"] != LEAF], lanes, n_lanes)
-    return lanes, n_lanes
-
-
-def _shares_by_lane(levels: Levels, n_trees: int, n_lanes: int, prunings: Sequence[tuple[int, int]]) -> np.ndarray:
-    """The class shares at the end of every lane, as trees x lanes x prunings x classes."""
+def _leaves(columns: SparseRows, n_rows: int, levels: Levels) -> np.ndarray:
+    """Per tree and row, the position of the row's leaf among the nodes of all levels."""
+    nodes, n_trees = np.concatenate(levels), len(levels[0])
+    is_split = nodes["feature"] != LEAF
+    # A leaf is its own left child and sends nothing to the right, so rows that reach it simply stay.
+    left_child = np.where(is_split, n_trees + 2 * offsets_of(is_split)[:-1], np.arange(len(nodes)))
+    thresholds = np.where(is_split, nodes["threshold"], np.inf)
+
+    features, lines = np.unique(nodes["feature"][is_split], return_inverse=True)
+    used = columns.take(features)
+    values = np.zeros((len(features), n_rows), dtype=used.values.dtype)
+    values[used.entry_rows(), used.indices] = used.values
+    first_value = np.zeros(len(nodes), dtype=np.int64)
+    first_value[is_split] = lines * n_rows
+
+    rows, at = np.arange(n_rows), np.repeat(np.arange(n_trees)[:, None], n_rows, axis=1)
+    for _ in levels[1:]:
+        at = left_child.take(at) + (values.take(first_value.take(at) + rows) > thresholds.take(at))
+    return at
+
+
+def _node_shares(levels: Levels, prunings: Sequence[Pruning]) -> np.ndarray:
+    """Per node and pruning, the class shares of that node or of the ancestor at which the pruning stops."""
     max_depth, min_split = np.array(prunings).T
-    by_lane = np.zeros((n_trees, n_lanes, len(prunings), levels[0]["counts"].shape[1]))
-    is_reached, inherited = np.ones((n_trees, len(prunings)), dtype=bool), 0.0
+    shares, is_reached, inherited = [], np.ones((len(levels[0]), len(prunings)), dtype=bool), 0.0
     for depth, level in enumerate(levels):
         sizes = level["counts"].sum(axis=1, keepdims=True)
-        shares = np.where(is_reached[:, :, None], (level["counts"] / np.maximum(sizes, 1))[:, None], inherited)
-        by_lane[level["tree"], level["lane"]] = shares
+        own = level["counts"] / np.maximum(sizes, 1)
+        shares.append(np.where(is_reached[:, :, None], own[:, None], inherited))
         parents = np.repeat(np.flatnonzero(level["feature"] != LEAF), 2)
-        is_reached, inherited = (depth < max_depth) & (sizes[parents] >= min_split), shares[parents]
-    return by_lane
+        is_reached, inherited = (depth < max_depth) & (sizes[parents] >= min_split), shares[-1][parents]
+    return np.concatenate(shares)
 
 
 def accumulate_shares(
-    rows: SparseRows, width: int, levels: Levels, prunings: Sequence[tuple[int, int]]
+    rows: SparseRows, width: int, levels: Levels, prunings: Sequence[Pruning]
 ) -> Iterator[np.ndarray]:
-    """After each tree, the class shares summed over the trees so far, as rows x prunings x classes.
-
-    A pruning (max depth, least rows to split) stops a row early, just as if the tree had been grown so.
-    """
+    """After each tree, the class shares summed over the trees so far, as rows x prunings x classes."""
     columns = rows.transposed(width)
     total = np.zeros((rows.n_rows, len(prunings), levels[0]["counts"].shape[1]))
-    for part in slices_by_cost(np.full(len(levels[0]), rows.n_rows), LANES_PER_STEP):
-        trees, n_trees = some_trees(levels, part.start, part.stop), part.stop - part.start
-        lanes, n_lanes = route(columns, rows.n_rows, trees, n_trees)
-        for shares, own_lanes in zip(_shares_by_lane(trees, n_trees, n_lanes, prunings), lanes):
-            total += shares.take(own_lanes, axis=0)
+    for part in slices_by_cost(np.full(len(levels[0]), rows.n_rows), VISITS_PER_STEP):
+        trees = some_trees(levels, part.start, part.stop)
+        shares = _node_shares(trees, prunings)
+        for leaves in _leaves(columns, rows.n_rows, trees):
+            total += shares.take(leaves, axis=0)
             yield total

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.arrays import pack, unpack
+from moodmill.execution import parallelism, task_count
 
 PARTIAL_SCHEMA = "item int, part int, packed binary"
-FAN_IN = 16
+FAN_IN = 8
+MOST_PARTITIONS_PER_CORE = 4
 
 
 def partial_result(item: int, part: int, packed: bytes) -> pa.RecordBatch:
@@ -47,6 +49,18 @@ def merge_partials(
     return partials
 
 
+def arrange_for_passes(frame: DataFrame, key: str, n_rows: int, least_rows_per_task: int) -> tuple[DataFrame, int]:
+    """The rows in a fixed arrangement, so that reruns sum in the same order, and the number of partitions.
+
+    Every partition returns a result as large as the model in every pass, so there are never more than a few
+    per core, and none that is too small to be worth its result.
+    """
+    spark = frame.sparkSession
+    worthwhile = max(math.ceil(n_rows / least_rows_per_task), 1)
+    n_partitions = min(task_count(spark, n_rows), MOST_PARTITIONS_PER_CORE * parallelism(spark), worthwhile)
+    return frame.repartition(n_partitions, key).sortWithinPartitions(key), n_partitions
+
+
 def _add_up(parts: list[pa.Buffer]) -> list[np.ndarray]:
     return [sum(arrays) for arrays in zip(*map(unpack, parts))]
 

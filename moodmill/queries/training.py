@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.config import REVIEW_DEFAULTS, TABLE_DEFAULTS
+from moodmill.config import REVIEW_DEFAULTS, TABLE_DEFAULTS, PreparationConfig
 from moodmill.execution import new_run_folder
 from moodmill.functions.vectors import array_sum
-from moodmill.plans.preparation import prepare_reviews, prepare_table
+from moodmill.operators.preparation import Preparation
+from moodmill.plans.preparation import model_rows, prepare_reviews, prepare_table
 from moodmill.plans.scoring import score_reviews, score_table
 from moodmill.plans.training import TrainingResult, train_on_reviews, train_on_table
 from moodmill.queries import datasets
@@ -38,11 +39,15 @@ def prepare_classifier_splits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _winner_name(result: TrainingResult) -> Column:
+    return F.lit(result.winner.name).alias("combination")
+
+
 def _trained_on_reviews(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
     config, output = replace(REVIEW_DEFAULTS, algorithm=algorithm), new_run_folder(spark, "review-classifier")
     result = train_on_reviews(*_review_inputs(spark, folder), "score", config, folder, output)
     real = result.rows.where("origin = 'real'")
-    return real.select("row_id", "split", "label", "predicted", F.lit(result.winner.name).alias("combination"))
+    return real.select("row_id", "split", "label", "predicted", _winner_name(result))
 
 
 def train_knn_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +91,23 @@ def prepare_table_features(spark: SparkSession, folder: str) -> DataFrame:
     return prepared.state.spell_out(prepared.rows, "message_id")
 
 
-def _trained_on_messages(spark: SparkSession, folder: str, output: str) -> TrainingResult:
+def prepare_imputed_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The features of every message under the settings that lose no row, fitted on the labelled ones.
+
+    Gaps are filled by median and mode, numbers are scaled to the training range, categories become one-hot
+    indicators, and text becomes counts of lemmas and lemma pairs.
+    """
+    messages = read_table(spark, folder, "messages")
+    columns = messages.drop("message_id", "label").columns
+    config = PreparationConfig(missing_values="impute", impute_strategy="median", cat2num="one_hot", text_process="bow")
+    rows = model_rows(messages, "message_id", F.col("label"))
+    state, vectors = Preparation.fit_transform(rows, columns, F.col("label").isNotNull(), config, folder)
+    return state.spell_out(vectors, "message_id")
+
+
+def _trained_on_messages(spark: SparkSession, folder: str, output: str, settings: dict | None = None) -> TrainingResult:
     messages = read_table(spark, folder, "messages")
-    return train_on_table(messages, "message_id", "label", TABLE_DEFAULTS, folder, output)
+    return train_on_table(messages, "message_id", "label", TABLE_DEFAULTS.updated(settings or {}), folder, output)
 
 
 def train_table_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +119,18 @@ def train_table_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return result.rows.select("message_id", "split", "label", "predicted", *columns)
 
 
+def train_balanced_table_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune and save a logistic regression for the messages on oversampled rows, so that rare spam is found."""
+    settings = {
+        "algorithm": "logistic_regression",
+        "logistic_regression": {"C": [0.1, 1]},
+        "estimator": "recall_macro",
+        "preprocessing": {"sampling": "oversample", "cat2num": "one_hot"},
+    }
+    result = _trained_on_messages(spark, folder, new_run_folder(spark, "table-classifier"), settings)
+    return result.rows.select("message_id", "split", "label", "predicted", _winner_name(result))
+
+
 def predict_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The class that the saved message classifier gives every complete unlabelled message."""
     trained = new_run_folder(spark, "table-classifier")

@@ -83,16 +83,24 @@ def read_input(spark: SparkSession, path: str, key: str | None = None) -> DataFr
     return checkpoint(spread(table.select(F.monotonically_increasing_id().alias(key), "*"), key))
 
 
-def read_reviews(spark: SparkSession, path: str, key: str | None = "row_id") -> DataFrame:
-    """Read reviews whose columns are named either as in an export or as in a review table."""
-    return read_input(spark, path, key).withColumnsRenamed(EXPORT_COLUMNS)
+def read_reviews(spark: SparkSession, path: str, key: str | None = "row_id", score: str = "score") -> DataFrame:
+    """Read reviews whose columns are named either as in an export or as in a review table.
+
+    A score that is not a number, such as "five", becomes null.
+    """
+    reviews = read_input(spark, path, key).withColumnsRenamed(EXPORT_COLUMNS)
+    is_text = dict(reviews.dtypes).get(score) == "string"
+    return reviews.withColumn(score, named(score).try_cast("double")) if is_text else reviews
 
 
-def read_synthetic_reviews(spark: SparkSession, path: str) -> DataFrame | None:
+def read_synthetic_reviews(spark: SparkSession, path: str, score: str = "score") -> DataFrame | None:
     """Read extra training rows. They are optional, so a failure is reported and gives None."""
     try:
-        return read_reviews(spark, path, key=None)
-    except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+        reviews = read_reviews(spark, path, None, score)
+        if lacking := {"review_id", score} - set(reviews.columns):
+            raise ValueError(f"the columns {sorted(lacking)} are missing")
+        return reviews
+    except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
         log.warning("Going on with the real rows: cannot read synthetic reviews at %s (%.200s)", path, error)
         return None
 

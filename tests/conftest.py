@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -35,12 +36,12 @@ def sample_folder():
 
 
 @pytest.fixture(scope="session")
-def odd_folder(small_folder, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(Path(small_folder), folder)
-    return str(folder)
+def folder(sample_folder, tmp_path_factory):
+    """The sample tables with odd rows mixed in."""
+    return write_odd_tables(Path(sample_folder), tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(scope="session", params=["sample_folder", "odd_folder"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def odd_folder(small_folder, tmp_path_factory):
+    """The smallest tables with the same odd rows, which there make one text a third of all reviews."""
+    return write_odd_tables(Path(small_folder), tmp_path_factory.mktemp("odd"))

@@ -1,4 +1,4 @@
-"""The smallest sample tables plus awkward rows. All added texts, answers and files are made up for the tests."""
+"""Sample tables plus awkward rows. All added texts, answers and files are made up for the tests."""
 
 import datetime
 import math
@@ -132,3 +132,4 @@ def write_odd_tables(source, target):
         rows = original.to_pylist() + extra.get(name, [])
         random.Random(1).shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, original.schema), target / f"{name}.parquet")
+    return str(target)

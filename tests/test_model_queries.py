@@ -186,6 +186,34 @@ def test_table_features(spark, folder):
     assert_same_rows(rows_of(training.prepare_table_features(spark, folder)), expected)
 
 
+def test_imputed_features_keep_every_message(spark, folder):
+    messages, rows = table(folder, "messages"), rows_of(training.prepare_imputed_features(spark, folder))
+    train = [row for row in messages if row["label"] is not None]
+    features = {(row["message_id"], row["kind"], row["feature"]): row["value"] for row in rows}
+    weights = [row["weight"] for row in train if brute_force.is_finite(row["weight"])]
+    channels = list(filter(None, (brute_force.trim(row["channel"]) for row in train)))
+    median, low, high = np.quantile(weights, [0.5, 0, 1])
+    usual_channel = brute_force.commonest(channels)
+
+    def terms_of(row):
+        return brute_force.terms(brute_force.review_tokens(folder, f"{row['subject'] or ''} {row['body'] or ''}"))
+
+    vocabulary = brute_force.fit_idf(list(map(terms_of, train)))
+    for row in messages:
+        weight = row["weight"] if brute_force.is_finite(row["weight"]) else median
+        assert features[row["message_id"], "numeric", "weight"] == pytest.approx((weight - low) / (high - low))
+        channel = brute_force.trim(row["channel"]) or usual_channel
+        assert features.get((row["message_id"], "indicator", f"channel_{channel}"), 0) == (channel in channels)
+        for term, count in Counter(terms_of(row)).items():
+            assert features.get((row["message_id"], "term", term), 0) == count * (term in vocabulary)
+
+
+def test_oversampling_finds_the_rare_class(spark, sample_folder):
+    dev = rows_of(training.train_balanced_table_classifier(spark, sample_folder).where("split = 'dev'"))
+    for label in ("normal", "complaint", "spam"):
+        assert np.mean([row["predicted"] == label for row in dev if row["label"] == label]) >= 0.5
+
+
 def test_table_classifier_beats_the_commonest_label(spark, sample_folder):
     rows = rows_of(training.train_table_classifier(spark, sample_folder))
     dev = [row for row in rows if row["split"] == "dev"]
