@@ -75,8 +75,18 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pairs of 32-bit counts as single integers that sort by first and then by second member."""
+    return (first.astype(np.int64, copy=False) << 32) | second
+
+
+def split_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `pair_keys`."""
+    return keys >> 32, keys & 0xFFFFFFFF
+
+
 def sortable_pairs(first: np.ndarray, second: np.ndarray | float) -> np.ndarray:
-    """Pairs as complex numbers, which numpy sorts and searches by first and then by second member."""
+    """Pairs of reals as complex numbers, which numpy sorts and searches by first and then by second member."""
     pairs = first.astype(complex)
     pairs.imag = second
     return pairs
@@ -135,7 +145,7 @@ class SparseRows(NamedTuple):
 
     def transposed(self, width: int) -> SparseRows:
         """One row per feature, listing the rows that hold it."""
-        order = np.sort((self.indices.astype(np.int64) << 32) | np.arange(len(self.indices))) & 0xFFFFFFFF
+        _, order = split_pairs(np.sort(pair_keys(self.indices, np.arange(len(self.indices)))))
         offsets = offsets_of(np.bincount(self.indices, minlength=width))
         return SparseRows(offsets, self.entry_rows()[order], self.values[order])
 

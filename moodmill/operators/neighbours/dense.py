@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from moodmill.arrays import dense_rows, slices_by_cost
 from moodmill.execution import parallelism, task_count
 from moodmill.functions.hashing import SEED, random_fraction
-from moodmill.operators.neighbours.tiles import Metric, Probe, Shortlist, with_cells
+from moodmill.operators.neighbours.metric import Metric, Probe
+from moodmill.operators.neighbours.shortlist import Shortlist
+from moodmill.operators.neighbours.tiles import with_cells
 
 POINTS_PER_BOX_AND_DIMENSION = 64
 SMALLEST_BOX = 64

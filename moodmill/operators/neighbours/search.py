@@ -16,8 +16,10 @@ from moodmill.functions.hashing import fingerprint
 from moodmill.functions.vectors import to_dense
 from moodmill.operators.lookup import salted_join
 from moodmill.operators.neighbours.dense import BoxIndex
+from moodmill.operators.neighbours.metric import Metric, Probe
+from moodmill.operators.neighbours.shortlist import merge_neighbours
 from moodmill.operators.neighbours.sparse import TermIndex, with_anchors
-from moodmill.operators.neighbours.tiles import CellIndex, Metric, Probe, merge_neighbours, probe_cells
+from moodmill.operators.neighbours.tiles import CellIndex, probe_cells
 from moodmill.operators.ranking import first_rows
 from moodmill.operators.sampling import NO_FOLD
 

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from moodmill.arrays import SparseRows, ranges, run_starts, sortable_pairs, sorted_distinct
 from moodmill.execution import task_count
 from moodmill.functions.vectors import entries
+from moodmill.operators.neighbours.metric import DECIMALS, Metric, Probe
+from moodmill.operators.neighbours.shortlist import Shortlist
 from moodmill.operators.neighbours.sparse_pairs import Profile, Sketches, power_sums
-from moodmill.operators.neighbours.tiles import DECIMALS, Metric, Probe, Shortlist, with_cells
+from moodmill.operators.neighbours.tiles import with_cells
 from moodmill.operators.ranking import first_rows
 
 # The first probe pairs vectors that share a feature within this leading share of their weight.

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from moodmill.arrays import SparseRows, offsets_of, run_starts, segment_sums, slices_by_cost, sorted_distinct
-from moodmill.operators.neighbours.tiles import Metric
+from moodmill.operators.neighbours.metric import Metric
 
 SKETCH_WIDTH = 512
 # So many of the commonest features get a bucket of the sketch to themselves.

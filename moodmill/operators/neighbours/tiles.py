@@ -1,9 +1,13 @@
-"""Bringing queries and candidates together, cell by cell, in tasks of bounded size."""
+"""Bringing queries and candidates together, cell by cell, in tasks of bounded size.
+
+Both sides are tables of points with a `point` key, a `scope` within which they may meet, and a `vector`.
+Queries also have a `radius` and a `barred_fold`; candidates a `fold` and the rows that are their `members`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -13,98 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from moodmill.arrays import flatten_lists, offsets_of, places_in_runs, run_starts, sorted_distinct, to_lists
+from moodmill.arrays import offsets_of, pair_keys, sorted_distinct, split_pairs, to_lists
 from moodmill.operators.lookup import Dictionary
+from moodmill.operators.neighbours.metric import Probe
+from moodmill.operators.neighbours.shortlist import Shortlist
 
-DECIMALS = 9
-# Searching this much beyond a rounded distance finds every candidate that ties with it.
-TIE_MARGIN = 2 * 10.0**-DECIMALS
 POINTS_PER_TILE = 200_000
-LOW_HALF = 2**32 - 1
-PAIRS_PER_STEP = 2**17
-
-
-class Metric(NamedTuple):
-    """The Minkowski distance of order `p`; without `rooted`, its p-th power."""
-
-    p: int
-    rooted: bool = True
-
-    def power(self, differences: np.ndarray) -> np.ndarray:
-        """What each coordinate difference adds to the power sum."""
-        if self.p == 2:
-            return np.square(differences)
-        return np.abs(differences) if self.p == 1 else np.abs(differences) ** self.p
-
-    def distance(self, power_sums: np.ndarray) -> np.ndarray:
-        """Distances as they are compared and reported: rounded, so that summation order breaks no tie."""
-        return np.round(power_sums ** (1 / self.p) if self.rooted else power_sums, DECIMALS)
-
-    def power_limit(self, distances: np.ndarray) -> np.ndarray:
-        """A bound on the power sums whose distance is at most `distances`."""
-        return (distances * (1 + 1e-12) + TIE_MARGIN) ** (self.p if self.rooted else 1)
-
-
-MANHATTAN, EUCLIDEAN, SQUARED_EUCLIDEAN = Metric(1), Metric(2), Metric(2, rooted=False)
-
-
-class Probe(NamedTuple):
-    """One of the two steps of a search.
-
-    The `first` looks where neighbours are likely. In the second, queries carry the `radius` of their k-th
-    neighbour so far and look wherever a closer one can be or, unless `exact`, is likely to be.
-    """
-
-    metric: Metric
-    k: int
-    first: bool
-    exact: bool
-
-
-class Shortlist:
-    """The closest pairs found in a tile so far, and per query the power limit that a new pair has to meet."""
-
-    def __init__(self, queries: pa.Table, known: pa.Table, probe: Probe) -> None:
-        self.probe, self.limits = probe, probe.metric.power_limit(queries["radius"].to_numpy())
-        self._points, self._members = queries["point"], known["members"]
-        self._barred, self._folds = queries["barred_fold"].to_numpy(), known["fold"].to_numpy()
-        offsets, members = flatten_lists(self._members)
-        self._first_ids = members.field("id").to_numpy()[offsets[:-1]]
-        self._pairs, self._distances = np.empty(0, dtype=np.int64), np.empty(0)
-
-    def is_barred(self, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        return self._barred[query] == self._folds[candidate]
-
-    def consider(self, hopeful: Iterator[tuple[np.ndarray, np.ndarray]], measure: Callable) -> None:
-        """Take in (query, candidate) rows, a bounded number at a time. `measure` gives their power sums."""
-        waiting, n_waiting = [self._pairs[:0]], 0
-        for query, candidate in hopeful:
-            waiting.append(((query << 32) | candidate).ravel())
-            n_waiting += len(waiting[-1])
-            if n_waiting >= max(PAIRS_PER_STEP, len(self._pairs)):
-                self._admit(np.concatenate(waiting), measure)
-                waiting, n_waiting = [self._pairs[:0]], 0
-        self._admit(np.concatenate(waiting), measure)
-
-    def _admit(self, pairs: np.ndarray, measure: Callable) -> None:
-        pairs = sorted_distinct(pairs)
-        pairs = pairs[~self.is_barred(pairs >> 32, pairs & LOW_HALF)]
-        power_sums = measure(pairs >> 32, pairs & LOW_HALF)
-        is_close = power_sums <= self.limits[pairs >> 32]
-        pairs = np.append(self._pairs, pairs[is_close])
-        distances = np.append(self._distances, self.probe.metric.distance(power_sums[is_close]))
-        kept = _k_smallest(pairs >> 32, distances, self._first_ids[pairs & LOW_HALF], self.probe.k)
-        self._pairs, self._distances = pairs[kept], distances[kept]
-        is_kth = places_in_runs(self._pairs >> 32) == self.probe.k - 1
-        self.limits[self._pairs[is_kth] >> 32] = self.probe.metric.power_limit(self._distances[is_kth])
-
-    def neighbours(self) -> pa.Table:
-        """(`point`, `neighbours`), with each candidate replaced by the rows that it stands for."""
-        offsets, members = flatten_lists(self._members.take(self._pairs & LOW_HALF))
-        columns = [np.repeat(self._distances, np.diff(offsets)), *members.flatten()]
-        found = pa.StructArray.from_arrays(columns, ["distance", *members.type.names])
-        return _keep_nearest(self._points, np.repeat(self._pairs >> 32, np.diff(offsets)), found, self.probe.k)
-
 
 Placement = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
 
@@ -126,9 +44,8 @@ class CellIndex(Protocol):
 
 def with_cells(points: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     """Append the list column `cells` from (row, cell) pairs, which may repeat."""
-    pairs = sorted_distinct((rows << 32) | cells)
-    offsets = offsets_of(np.bincount(pairs >> 32, minlength=points.num_rows))
-    return points.append_column("cells", to_lists(offsets, pairs & LOW_HALF))
+    rows, cells = split_pairs(sorted_distinct(pair_keys(rows, cells)))
+    return points.append_column("cells", to_lists(offsets_of(np.bincount(rows, minlength=points.num_rows)), cells))
 
 
 def _placed(points: DataFrame, place: Placement, probe: Probe) -> DataFrame:
@@ -158,41 +75,6 @@ def _cut_crowded_cells(queries: DataFrame, candidates: DataFrame) -> tuple[DataF
     return tiled(queries, "row", "column"), tiled(candidates, "column", "row")
 
 
-def _k_smallest(owners: np.ndarray, distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The positions of each owner's k smallest distinct (distance, id), in order."""
-    order = np.lexsort((ids, distances, owners))
-    is_repeat = (np.diff(ids[order]) == 0) & (np.diff(owners[order]) == 0)
-    order = np.delete(order, np.flatnonzero(is_repeat) + 1)
-    return order[places_in_runs(owners[order]) < k]
-
-
-def _keep_nearest(points: pa.Array, owners: np.ndarray, found: pa.StructArray, k: int) -> pa.Table:
-    best = _k_smallest(owners, found.field("distance").to_numpy(), found.field("id").to_numpy(), k)
-    starts = run_starts(owners[best])
-    neighbours = to_lists(np.append(starts, len(best)), found.take(best))
-    return pa.table({"point": points.take(owners[best][starts]), "neighbours": neighbours})
-
-
-def merge_neighbours(found: DataFrame, k: int) -> DataFrame:
-    """One row per `point` with the k nearest of all its lists, for a table that is partitioned by point."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            lists = pa.concat_tables([*unfinished, pa.table(batch.columns, batch.schema.names)])
-            points = lists["point"].combine_chunks()
-            is_new = np.any([np.diff(half.to_numpy()) != 0 for half in points.flatten()], axis=0)
-            first_rows = np.maximum.accumulate(np.append(0, is_new) * np.arange(len(points)))
-            offsets, neighbours = flatten_lists(lists["neighbours"])
-            merged = _keep_nearest(points, np.repeat(first_rows, np.diff(offsets)), neighbours, k)
-            yield from merged[:-1].to_batches()
-            unfinished = [merged[-1:]]
-        for last in unfinished:
-            yield from last.to_batches()
-
-    return found.sortWithinPartitions("point.high", "point.low").mapInArrow(merge, found.schema)
-
-
 def probe_cells(queries: DataFrame, known: DataFrame, n_points: int, index: CellIndex, probe: Probe) -> DataFrame:
     """For every cell that a query visits, its `point` and its k nearest `neighbours` there.
 

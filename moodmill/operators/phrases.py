@@ -1,6 +1,8 @@
 """Phrases: adjacent tokens that meet far more often than chance (Mikolov et al., 2013).
 
-Documents have a unique `row_id`, a `sentiment` and `tokens`; each sentiment has its own phrases.
+Documents have a unique `row_id`, a `sentiment` and `tokens`; each sentiment has its own phrases. Tokens and pairs,
+spelt `a_b`, share one tally of V distinct spellings, so a pair also counts the tokens that an earlier pass formed
+from it. A pair's score is (count(a_b) - min_count) * V / (count(a) * count(b)).
 """
 
 from __future__ import annotations
@@ -17,33 +19,44 @@ THRESHOLD = 10.0
 N_PASSES = 3
 
 
-def _scored_spellings(documents: DataFrame, min_count: int, threshold: float) -> Dictionary:
-    """Every way of cutting a frequent spelling `a_b` into two words that scores above `threshold`, by `pair`.
+def _pair_key(first: Column, second: Column) -> Column:
+    return F.concat_ws("\t", "sentiment", first, second)
 
-    Tokens and pairs share one tally of V distinct spellings, so a pair also counts the tokens that an earlier
-    pass formed from it. The score is (count(a_b) - min_count) * V / (count(a) * count(b)).
-    """
-    spellings = F.explode(F.concat("tokens", adjacent_pairs(F.col("tokens"), "_"))).alias("spelling")
-    tally = checkpoint(documents.select("sentiment", spellings).groupBy("sentiment", "spelling").count())
-    per_sentiment = tally.groupBy("sentiment").agg(F.count("*").cast("double").alias("n_spellings"))
 
-    def count_of(word: str) -> DataFrame:
-        return tally.withColumn("count", F.col("count").cast("double")).toDF("sentiment", word, f"n_{word}")
+def _pair_keys() -> Column:
+    return F.zip_with("tokens", following(F.col("tokens")), _pair_key)
+
+
+def _tally(documents: DataFrame) -> DataFrame:
+    """How often (`n`) every `spelling` occurs, and whether it is ever a single token."""
+    spellings = F.posexplode(F.concat("tokens", adjacent_pairs(F.col("tokens"), "_"))).alias("place", "spelling")
+    return (
+        documents.withColumn("n_tokens", F.size("tokens"))
+        .select("sentiment", "n_tokens", spellings)
+        .groupBy("sentiment", "spelling")
+        .agg(F.count("*").alias("n"), F.max(F.col("place") < F.col("n_tokens")).alias("is_token"))
+    )
+
 
+def _high_scoring_pairs(documents: DataFrame, min_count: int, threshold: float) -> Dictionary:
+    """Every way of cutting a frequent spelling into two tokens that scores above `threshold`, by `pair`."""
+    tally = checkpoint(_tally(documents))
+    token_counts = tally.where("is_token").select("sentiment", "spelling", F.col("n").cast("double"))
+    per_sentiment = tally.groupBy("sentiment").agg(F.count("*").cast("double").alias("n_spellings"))
     n_parts, cut = F.size(F.split("spelling", "_")), F.col("cut")
-    score = (F.col("pair_count") - min_count) * F.col("n_spellings") / (F.col("n_first_word") * F.col("n_second_word"))
+    score = (F.col("pair_count") - min_count) * F.col("n_spellings") / (F.col("n_first") * F.col("n_second"))
     phrases = (
-        tally.where((F.col("count") > min_count) & F.col("spelling").contains("_"))
+        tally.where((F.col("n") > min_count) & F.col("spelling").contains("_"))
         .withColumn("cut", F.explode(F.sequence(F.lit(1), n_parts - 1)))
         .select(
             "sentiment",
             F.call_function("substring_index", "spelling", F.lit("_"), cut).alias("first_word"),
             F.call_function("substring_index", "spelling", F.lit("_"), cut - n_parts).alias("second_word"),
             F.col("spelling").alias("phrase"),
-            F.col("count").alias("pair_count"),
+            F.col("n").alias("pair_count"),
         )
-        .join(count_of("first_word"), ["sentiment", "first_word"])
-        .join(count_of("second_word"), ["sentiment", "second_word"])
+        .join(token_counts.toDF("sentiment", "first_word", "n_first"), ["sentiment", "first_word"])
+        .join(token_counts.toDF("sentiment", "second_word", "n_second"), ["sentiment", "second_word"])
         .join(F.broadcast(per_sentiment), "sentiment")
         .select("sentiment", "first_word", "second_word", "phrase", "pair_count", score.alias("score"))
         .where(F.col("score") > threshold)
@@ -51,27 +64,20 @@ def _scored_spellings(documents: DataFrame, min_count: int, threshold: float) ->
     return Dictionary.of(phrases.withColumn("pair", _pair_key(F.col("first_word"), F.col("second_word"))), "pair")
 
 
-def _pair_key(first: Column, second: Column) -> Column:
-    return F.concat_ws("\t", "sentiment", first, second)
-
-
-def _pair_keys() -> Column:
-    return F.zip_with("tokens", following(F.col("tokens")), _pair_key)
-
-
 def find_phrases(documents: DataFrame, min_count: int = MIN_COUNT, threshold: float = THRESHOLD) -> DataFrame:
     """One row (`sentiment`, `first_word`, `second_word`, `pair_count`, `score`) per adjacent pair that is a phrase."""
     documents = checkpoint(documents)
-    phrases = _scored_spellings(documents, min_count, threshold)
+    phrases = _high_scoring_pairs(documents, min_count, threshold)
     adjacent = documents.select("row_id", F.explode(_pair_keys()).alias("pair"))
     occurrences = phrases.join(adjacent, phrases.table, "pair", ["row_id"]).where(F.col("score").isNotNull())
     return occurrences.drop("row_id", "pair", "phrase").distinct()
 
 
 def _append_once(documents: DataFrame) -> DataFrame:
-    phrases = _scored_spellings(documents, MIN_COUNT, THRESHOLD)
+    phrases = _high_scoring_pairs(documents, MIN_COUNT, THRESHOLD)
     found = phrases.look_up_each(documents, "row_id", _pair_keys(), ["phrase"])
-    # Replacing runs from left to right without overlap, exactly as a greedy scan takes its pairs.
+    # With an x for every pair that is a phrase, `replace` works from the left without overlap, just as a scan
+    # that takes a phrase skips the pair after it.
     marks = F.array_join(F.transform("found.phrase", lambda phrase: F.when(phrase.isNull(), "-").otherwise("x")), "")
     taken = F.split(F.replace(marks, F.lit("xx"), F.lit("x-")), "")
     formed = F.zip_with("found.phrase", taken, lambda phrase, mark: F.when(mark == "x", phrase))

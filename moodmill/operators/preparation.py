@@ -68,7 +68,7 @@ class Preparation:
         config: PreparationConfig,
         word_lists: str | None,
     ) -> tuple[Preparation, DataFrame]:
-        """Fit to the `columns` of the rows where `is_train` holds, and transform all rows.
+        """Fit to the `columns` of the rows where `is_train` holds, and transform all rows, dropping their text.
 
         `word_lists` is the folder with the stop words and lemmas; a table without text needs none.
         """
@@ -81,7 +81,7 @@ class Preparation:
         train = complete.where(is_train)
         if state._has_text:
             state = replace(state, tokenizer=Tokenizer.load(spark, word_lists, config.tokenizer, config.lemmatization))
-            complete = checkpoint(state._tokenized(complete))
+            complete = checkpoint(state._tokenized(complete).drop(*state.columns(TEXT)))
 
         with_all_categories = train if config.missing_category is None else typed.where(is_train)
         spreads, encoder, vocabulary = concurrently(

@@ -36,10 +36,14 @@ class Tokenizer:
     lemmas: Dictionary | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, splitter: str = "clean", word_form: str = LEMMAS) -> Tokenizer:
+    def load(
+        cls, spark: SparkSession, folder: str | None, splitter: str = "clean", word_form: str = LEMMAS
+    ) -> Tokenizer:
         """Read the tables `stop_words` and `lemmas` from `folder`, as far as the word form uses them."""
         if word_form == RAW_WORDS:
             return cls("plain", word_form)
+        if folder is None:
+            raise ValueError("Text columns need a folder with word lists")
         readers = [lambda: Dictionary.of(read_table(spark, folder, "stop_words"), "word")]
         if word_form == LEMMAS:
             readers.append(lambda: Dictionary.of(read_table(spark, folder, "lemmas"), "form"))

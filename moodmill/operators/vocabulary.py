@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.arrays import SparseRows, flatten_lists, offsets_of, segment_sums
+from moodmill.arrays import SparseRows, flatten_lists, offsets_of, pair_keys, segment_sums, split_pairs
 from moodmill.functions.text import adjacent_pairs, following
 from moodmill.functions.vectors import VECTOR_TYPE, entries
 from moodmill.operators.lookup import Dictionary
@@ -61,15 +61,15 @@ def term_vector(occurrences: Column | str, weighting: str, sublinear: bool = Fal
         terms = term_index.fill_null(-1).to_numpy()
         n_rows = len(occurrence_lists)
         known = np.flatnonzero(terms >= 0)
-        cells = np.repeat(np.arange(n_rows) << 32, np.diff(offsets))[known] | terms[known]
+        cells = pair_keys(np.repeat(np.arange(n_rows), np.diff(offsets))[known], terms[known])
         cells, first, counts = np.unique(cells, return_index=True, return_counts=True)
-        rows = cells >> 32
+        rows, indices = split_pairs(cells)
         starts = offsets_of(np.bincount(rows, minlength=n_rows))
         weights = counts.astype(float)
         if weighting == TF_IDF:
             weights = (1 + np.log(weights) if sublinear else weights) * idf.take(known[first]).to_numpy()
             weights /= np.sqrt(segment_sums(weights * weights, starts))[rows]
-        return SparseRows(starts, cells & 0xFFFFFFFF, weights).to_arrow()
+        return SparseRows(starts, indices, weights).to_arrow()
 
     return F.arrow_udf(weigh, VECTOR_TYPE)(occurrences)
 
