@@ -21,7 +21,7 @@ VARIANCE_SMOOTHING = 1e-9
 
 
 def _feature_totals(data: TrainingSet, fold: Column, n_folds: int) -> np.ndarray:
-    """Per fold and class, the sum of every feature followed by the number of rows."""
+    """Per fold and class, the sum of every feature followed by the number of rows: a model-sized table."""
     with_counter = F.arrays_zip(F.array_append("features.indices", data.width), F.array_append("features.values", 1.0))
     sums = (
         data.rows.select(fold.alias("fold"), data.label_code.alias("code"), "features")

@@ -38,6 +38,7 @@ class Bins:
 
     @classmethod
     def fit(cls, data: TrainingSet) -> Bins:
+        """A feature gets a threshold for every bin that its stored values fill, so a rare term gets just 0."""
         share = min(ROWS_FOR_THRESHOLDS / max(data.n_rows, 1), 1.0)
         n_bins = MAX_BINS if data.width <= NARROW_TABLE_WIDTH else WIDE_TABLE_BINS
         rows_per_bin = max(share * data.n_rows / n_bins, 1.0)

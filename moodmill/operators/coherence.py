@@ -114,7 +114,8 @@ def _scores(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def coherences(lists: DataFrame, documents: DataFrame) -> DataFrame:
     """Replace `words`, at most `TOP_WORDS` distinct terms of the list's `sentiment`, by their scores.
 
-    All other columns of `lists` identify a list. `u_mass` and `c_v` are null when `n_words` is below 2.
+    All other columns of `lists` identify a list. `u_mass` and `c_v` are null when `n_words` is below 2. Only
+    the word pairs of about `LISTS_PER_SCAN` lists are sent to the tasks at once.
     """
     lists = checkpoint(lists)
     keys = [name for name in lists.columns if name != "words"]

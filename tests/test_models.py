@@ -194,3 +194,6 @@ def test_planted_topics_are_recovered_and_survive_saving(spark, tmp_path, kind):
     final.save(spark, str(tmp_path))
     tagged = rows_of(dominant_topics(vectors, {"negativo": TopicModel.load(spark, str(tmp_path))}))
     assert len({(row["row_id"] % 3, row["topic"]) for row in tagged}) == 3
+    among_all = dominant_topics(vectors, {"negativo": early}).orderBy("row_id").collect()
+    by_itself = dominant_topics(vectors.where("row_id = 7"), {"negativo": early}).first()
+    assert by_itself.mixture == pytest.approx(among_all[7].mixture, abs=1e-6)
