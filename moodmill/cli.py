@@ -53,6 +53,8 @@ OPTIONS = {
     "reviews": (str, "the reviews that the logged calls were about"),
     "every": (str, "keep running at this interval, such as '1 minute', rather than stop when caught up"),
 }
+# Spark then removes each of the run's own checkpoints as soon as nothing uses it any more.
+SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 COMMANDS = []
 
 
@@ -248,4 +250,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("moodmill").setLevel(logging.INFO)
-    command(SparkSession.builder.appName(f"moodmill {command.__name__}").getOrCreate(), **options)
+    builder = SparkSession.builder.appName(f"moodmill {command.__name__}").config(map=SESSION_SETTINGS)
+    command(SparkSession.getActiveSession() or builder.getOrCreate(), **options)

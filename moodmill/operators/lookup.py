@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from moodmill.arrays import flatten_lists, to_lists
-from moodmill.execution import checkpoint
+from moodmill.execution import checkpoint, parallelism
 from moodmill.operators.ranking import number_in_order
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_KEYS = 10_000
-ROWS_PER_SALT = 250_000
+UNSALTED_ROWS = 2**16
+FEWEST_ROWS_PER_SALT, ROWS_PER_SALT = 10_000, 250_000
+
+
+def rows_per_salt(spark: SparkSession, n_rows: int | None) -> int:
+    """How many of `n_rows` rows one key may bring to a task: half a core's share, within fixed limits."""
+    half_share = ROWS_PER_SALT if n_rows is None else n_rows // (2 * parallelism(spark))
+    return min(max(half_share, FEWEST_ROWS_PER_SALT), ROWS_PER_SALT)
 
 
 def salted_join(
@@ -31,11 +38,11 @@ def salted_join(
     Only the table rows of frequent keys are copied. `spread_by` names columns that differ between the rows
     of a key. If `n_rows` shows that all rows together would fit one task, no key needs to be counted.
     """
-    if n_rows is not None and n_rows <= ROWS_PER_SALT:
+    if n_rows is not None and n_rows <= UNSALTED_ROWS:
         return rows.join(table, on, "left")
     hot_keys = checkpoint(
         rows.groupBy(F.xxhash64(on).alias("_hot"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_salt(rows.sparkSession, n_rows)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_hot")
         .limit(MAX_HOT_KEYS)

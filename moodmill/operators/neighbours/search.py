@@ -25,6 +25,8 @@ from moodmill.operators.sampling import NO_FOLD
 
 MAX_DENSE_WIDTH = 64
 POINTS_PER_MERGE = 50_000
+# Among so few candidates an approximate search would save nothing.
+ALWAYS_EXACT_UP_TO = 1_000
 
 
 def searchable(features: Column, width: int) -> Column:
@@ -114,6 +116,7 @@ class NeighbourSearch:
         Distances are rounded to nine decimals and ties go to the smaller id. Without `exact`, cells that are
         unlikely to matter are skipped; the distances are still true, but a few neighbours may be missed.
         """
+        exact = exact or self.candidate_points.n_points <= ALWAYS_EXACT_UP_TO
         probe = Probe(metric, self.k + self.skip_self, first=True, exact=exact)
         barred = F.col("fold") if self.skip_own_fold else F.lit(NO_FOLD)
         queries = self.query_points.table.select("point", "scope", barred.alias("barred_fold"), "vector")

@@ -15,9 +15,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.execution import ROWS_PER_TASK, collect_bounded, task_count
+from moodmill.execution import collect_bounded, task_count
 from moodmill.functions.hashing import SEED, random_index, random_long
 from moodmill.functions.literals import per_class
+from moodmill.operators.lookup import rows_per_salt
 from moodmill.operators.ranking import BUCKET, BUCKETS_PER_CORE, bucketed_totals, running_totals
 
 MAX_CLASSES = 10_000
@@ -144,7 +145,8 @@ def draw_with_replacement(
         return frame.withColumn("j", F.lit(0).cast("bigint")).limit(0)
     spark, own_class = frame.sparkSession, F.col(label)
     size = per_class(own_class, sizes, "bigint")
-    salts = {name: math.ceil(count / sizes[name] / ROWS_PER_TASK) for name, count in wanted.items()}
+    draws_per_copy = rows_per_salt(spark, sum(wanted.values()))
+    salts = {name: math.ceil(count / sizes[name] / draws_per_copy) for name, count in wanted.items()}
     n_salts = per_class(own_class, salts, "bigint")
 
     n_buckets = BUCKETS_PER_CORE * task_count(spark, sum(sizes[name] for name in wanted))

@@ -25,6 +25,7 @@ def test_joins_give_what_broadcasts_give(spark, odd_folder, monkeypatch, query):
     expected = rows_of(query(spark, odd_folder))
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(lookup, "UNSALTED_ROWS", 0)
     assert_same_rows(rows_of(query(spark, odd_folder)), expected)
 
 

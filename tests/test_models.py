@@ -143,6 +143,18 @@ def test_grids_cope_with_classes_too_small_for_every_fold(spark, algorithm, labe
     assert {row["predicted"] for row in predictions(trial.refit(), data.rows)} <= set(labels)
 
 
+def test_an_iterative_fit_survives_losing_its_cached_rows(spark, monkeypatch):
+    data = training_set(spark, *generated())
+    undisturbed = logistic.fit_logistic(data, C=1, l1_ratio=0.5)
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return reduction.sum_over_partitions(*arguments)
+
+    monkeypatch.setattr(logistic, "sum_over_partitions", after_losing_the_cache)
+    np.testing.assert_array_equal(logistic.fit_logistic(data, C=1, l1_ratio=0.5).weights, undisturbed.weights)
+
+
 def test_refusals(spark, tmp_path):
     data = training_set(spark, *generated(20, signed=True))
     with pytest.raises(ValueError, match="negative"):

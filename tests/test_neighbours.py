@@ -6,7 +6,7 @@ import pytest
 from moodmill.execution import local_frame
 from moodmill.functions.vectors import VECTOR_TYPE
 from moodmill.operators import lookup
-from moodmill.operators.neighbours import EUCLIDEAN, Metric, NeighbourSearch, sparse, tiles
+from moodmill.operators.neighbours import EUCLIDEAN, Metric, NeighbourSearch, shortlist, sparse, tiles
 from tests import brute_force
 from tests.support import rows_of
 
@@ -50,10 +50,11 @@ def assert_nearest(found, queries, known, k, p, is_allowed):
 def cells(request, monkeypatch):
     if request.param == "crowded cells":
         monkeypatch.setattr(tiles, "POINTS_PER_TILE", 50)
-        monkeypatch.setattr(tiles, "PAIRS_PER_STEP", 100)
+        monkeypatch.setattr(shortlist, "PAIRS_PER_STEP", 100)
         monkeypatch.setattr(sparse, "BANDED_ABOVE", 20)
         monkeypatch.setattr(sparse, "MAX_RANKED_FEATURES", 200)
         monkeypatch.setattr(lookup, "ROWS_PER_SALT", 50)
+        monkeypatch.setattr(lookup, "UNSALTED_ROWS", 0)
 
 
 @pytest.mark.parametrize("kind", ["dense", "sparse"])

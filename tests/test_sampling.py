@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.vectors import vector_of
 from moodmill.models.base import TrainingSet
-from moodmill.operators import balancing, sampling
+from moodmill.operators import balancing, lookup, sampling
 from moodmill.operators.ranking import running_totals
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -48,7 +48,7 @@ def test_draws_are_uniform_and_a_tiny_class_can_serve_many(spark, monkeypatch):
     frame, wanted = scored(spark, 27), {1: 30, 5: 9_000}
     sizes = sampling.class_sizes(frame, "score")
     unsalted = rows_of(sampling.draw_with_replacement(frame, "score", "id", sizes, wanted))
-    monkeypatch.setattr(sampling, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
     assert_same_rows(
         rows_of(sampling.draw_with_replacement(frame.repartition(2), "score", "id", sizes, wanted)), unsalted
     )

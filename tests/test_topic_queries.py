@@ -1,9 +1,13 @@
 """Topic inputs, phrases and coherence against plain Python, and the quality of the fitted models."""
 
+import shutil
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from moodmill.queries import topics
@@ -120,6 +124,18 @@ def test_dominant_topics_follow_the_shares(spark, folder):
             assert known.keys() & documents[row["row_id"]] or row["topic"] == -1
 
 
+def test_a_sentiment_without_terms_keeps_its_reviews_but_gets_no_topics(spark, small_folder, tmp_path):
+    reviews = pq.read_table(f"{small_folder}/reviews.parquet")
+    one_complaint = reviews.filter(pc.field("score") == 1).drop_null()[:1]
+    praise = reviews.filter(pc.field("score") > 3)
+    pq.write_table(pa.concat_tables([praise, one_complaint]), tmp_path / "reviews.parquet")
+    for name in ("stop_words.parquet", "lemmas.parquet"):
+        shutil.copyfile(f"{small_folder}/{name}", tmp_path / name)
+    (tagged,) = rows_of(topics.assign_dominant_topics(spark, str(tmp_path)).where("sentiment = 'negativo'"))
+    assert (tagged["topic"], tagged["confidence"], tagged["share_0"]) == (-1, 0, 0)
+    assert {row["sentiment"] for row in rows_of(topics.topic_report(spark, str(tmp_path)))} == {"positivo"}
+
+
 @pytest.mark.parametrize(("query", "n_topics"), [(topics.discover_topics_lda, 10), (topics.discover_topics_nmf, 162)])
 def test_discovered_topics_are_scored_and_the_best_fit_is_marked(spark, folder, query, n_topics):
     def fit_of(row):
