@@ -57,6 +57,7 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct integers in ascending order, by a plain sort."""
     ordered = np.sort(values)
     return ordered[run_starts(ordered)]
 

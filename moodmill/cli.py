@@ -59,6 +59,7 @@ COMMANDS = []
 
 
 def subcommand(function: Callable) -> Callable:
+    """Offer `function` as a job. Its docstring is the help text and its parameters are named in `OPTIONS`."""
     COMMANDS.append(function)
     return function
 
@@ -246,6 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -15,6 +15,7 @@ VECTOR_TYPE = "struct<indices: array<int>, values: array<double>>"
 
 
 def sparse_vector(indices: Column, values: Column) -> Column:
+    """The vector with the given arrays of indices and values."""
     return F.struct(indices.cast("array<int>").alias("indices"), values.cast("array<double>").alias("values"))
 
 
@@ -41,10 +42,12 @@ def to_dense(vector: Column, width: int) -> Column:
 
 
 def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles, 0 if it is empty."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def euclidean_length(vector: Column) -> Column:
+    """The square root of the sum of the squared values."""
     return F.sqrt(F.aggregate(vector["values"], F.lit(0.0), lambda total, value: total + value * value))
 
 

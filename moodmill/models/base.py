@@ -37,6 +37,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, width: int) -> TrainingSet:
+        """The set of all `rows`, with their classes counted."""
         return cls(rows.select("id", "label", "features"), width, class_sizes(rows, "label"))
 
     @property
@@ -85,6 +86,8 @@ class TrainingSet:
 
 
 class Classifier(Protocol):
+    """A fitted model. Its class also has a `KIND` and a `restore` method, by which it is loaded again."""
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted` and its `probability` to rows with `id` and `features`. Ties go to the first class."""
 

@@ -95,6 +95,7 @@ def _check(k: int, p: int, weights: str) -> None:
 
 
 def fit_neighbours(data: TrainingSet, k: int = 3, p: int = 2, weights: str = UNIFORM) -> NeighbourModel:
+    """The model in which the k nearest rows by Minkowski distance of order `p` vote."""
     _check(k, p, weights)
     data.require_rows()
     return NeighbourModel(data.rows.select("id", "label", "features"), data.classes, data.width, k, p, weights)

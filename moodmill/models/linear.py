@@ -47,6 +47,7 @@ class LinearModel:
     KIND = "linear"
 
     def scores(self, vectors: SparseRows) -> np.ndarray:
+        """Every class's score, as rows x classes."""
         return vectors.dot(self.weights.T) + self.bias
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -7,9 +7,7 @@ every model that has not converged yet, and the whole grid needs as many scans a
 
 from __future__ import annotations
 
-import math
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,112 +17,14 @@ from pyspark.sql import functions as F
 from moodmill.arrays import SparseRows
 from moodmill.execution import broadcasting, cached
 from moodmill.models.base import CrossValidation, Parameters, TrainingSet
+from moodmill.models.descent import MAX_ITERATIONS, REMEMBERED_STEPS, Descent, Moments
 from moodmill.models.linear import LinearModel, check_model_size, held_out_counts
 from moodmill.operators.reduction import arrange_for_passes, sum_over_partitions
 from moodmill.operators.sampling import N_FOLDS, NO_FOLD
 
-MAX_ITERATIONS = 10_000
-# A model has converged when this many successful steps together lower its objective by less than this share.
-PATIENCE = 3
-TOLERANCE = 5e-5
-REMEMBERED_STEPS = 8
-FIRST_STEP, STEP_CUT, SMALLEST_STEP = 0.25, 0.3, 1e-3
-# Stands in for p * (1 - p) in the diagonal of the Hessian.
-TYPICAL_VARIANCE = 0.1
 LEAST_ROWS_PER_TASK = 10_000
 
 
-class _Descent:
-    """The search for one model: orthant-wise L-BFGS (Andrew and Gao, 2007) with a diagonal preconditioner.
-
-    A point is a matrix of classes x (features + 1) whose last column holds the intercepts. The caller
-    evaluates the summed log loss at `trial` and reports it to `advance`, until `trial` is None.
-    """
-
-    def __init__(
-        self, moments: list[np.ndarray], fold: int, C: float, l1_ratio: float, max_iter: int = MAX_ITERATIONS
-    ) -> None:
-        if C <= 0 or not 0 <= l1_ratio <= 1:
-            raise ValueError(f"Expected C > 0 and an l1_ratio from 0 to 1, not {C} and {l1_ratio}")
-        counts, sums, squares = moments
-        self.fold, self.iterations_left = fold, max_iter
-        self.class_sizes = counts[np.arange(N_FOLDS) != fold].sum(axis=0)
-        is_penalised = np.append(np.ones(len(sums)), 0.0).astype(np.float32)
-        self.l1, self.l2 = l1_ratio / C * is_penalised, (1 - l1_ratio) / C * is_penalised
-        self.means = np.append(sums / counts.sum(), 0.0).astype(np.float32)
-        spreads = np.append(np.maximum(squares - sums**2 / counts.sum(), 1e-6 * squares), counts.sum())
-        self.inverse_curvature = (1 / (TYPICAL_VARIANCE * spreads + self.l2 + 1e-12)).astype(np.float32)
-        self.trial = np.zeros((counts.shape[1], len(self.means)), dtype=np.float32)
-        self.trial[:, -1] = np.log(self.class_sizes + 1e-6)
-        self.point = self.trial
-        self.objectives = deque([math.inf], maxlen=PATIENCE + 1)
-        self.steps = deque(maxlen=REMEMBERED_STEPS)
-        self.gradient = self.direction = self.orthant = None
-        self.step_size = 1.0
-
-    def advance(self, loss: float, loss_gradient: np.ndarray) -> None:
-        """Accept `trial` if it lowers the objective, or else step shorter, and set the next `trial`."""
-        trial, self.trial = self.trial, None
-        objective = loss + (np.abs(trial) * (self.l1 + np.abs(trial) * self.l2 / 2)).sum(dtype=float)
-        self.iterations_left -= 1
-        if objective < self.objectives[-1]:
-            gradient = loss_gradient + self.l2 * trial
-            if self.gradient is not None:
-                move, change = trial - self.point, gradient - self.gradient
-                if (curvature := np.vdot(move, change)) > 0:
-                    self.steps.append((move, change, curvature))
-            self.point, self.gradient = trial, gradient
-            self.objectives.append(objective)
-            self._aim()
-        else:
-            self.step_size *= STEP_CUT
-        has_converged = self.objectives[0] - self.objectives[-1] <= TOLERANCE * self.objectives[-1]
-        if not has_converged and self.step_size >= SMALLEST_STEP and self.iterations_left > 0:
-            moved = self.point + self.step_size * self.direction
-            self.trial = self._least_penalised(moved * (moved * self.orthant >= 0))
-
-    def _aim(self) -> None:
-        shrunk = self.gradient - np.clip(self.gradient, -self.l1, self.l1)
-        slope = np.where(self.point == 0, shrunk, self.gradient + self.l1 * np.sign(self.point))
-        is_free = (self.point != 0) | (slope != 0)
-
-        def precondition(vector: np.ndarray) -> np.ndarray:
-            centred = (vector - self.means * vector[:, -1:]) * self.inverse_curvature * is_free
-            centred[:, -1] -= centred @ self.means
-            return centred
-
-        remainder, shares = slope.copy(), []
-        for move, change, curvature in reversed(self.steps):
-            shares.append(np.vdot(move, remainder) / curvature)
-            remainder -= shares[-1] * change
-        scale = FIRST_STEP
-        if self.steps:
-            _, change, curvature = self.steps[-1]
-            scale = curvature / max(np.vdot(change, precondition(change)), 1e-30)
-        ascent = scale * precondition(remainder)
-        for (move, change, curvature), share in zip(self.steps, reversed(shares)):
-            ascent += (share - np.vdot(change, ascent) / curvature) * move
-        self.direction, self.step_size = -ascent * is_free, 1.0
-        self.orthant = np.where(self.point == 0, -slope, self.point) * self.l1
-
-    def _least_penalised(self, point: np.ndarray) -> np.ndarray:
-        """Shift each feature's coefficients, all alike, to where they cost least. No probability changes."""
-        if not self.l1.any():
-            return point
-        marks = point
-        if self.l2.any():
-            kinks = self.l1[0] / self.l2[0] * np.linspace(-1, 1, len(point) + 1, dtype=np.float32)
-            marks = np.vstack((point, point.mean(axis=0) + kinks[:, None]))
-        used = np.flatnonzero(point.any(axis=0))
-        point[:, used] -= np.sort(marks[:, used], axis=0)[len(marks) // 2] * (self.l1[used] > 0)
-        return point
-
-    def model(self, classes: list[str]) -> LinearModel:
-        """The best point so far. A class without training rows is never predicted."""
-        point = self.point.astype(float)
-        return LinearModel(classes, point[:, :-1], np.where(self.class_sizes, point[:, -1], -np.inf))
-
-
 def _moments(rows: DataFrame, n_tasks: int, n_classes: int, width: int) -> list[np.ndarray]:
     """The rows per fold and class, and every feature's sum and sum of squares."""
 
@@ -140,11 +40,11 @@ def _moments(rows: DataFrame, n_tasks: int, n_classes: int, width: int) -> list[
     return sum_over_partitions(rows, n_tasks, summarise)
 
 
-def _losses(rows: DataFrame, n_tasks: int, searches: Sequence[_Descent]) -> Iterator[tuple[float, np.ndarray]]:
-    """Every search's log loss and its gradient at `trial`, summed over the rows outside its fold."""
-    trials = np.stack([search.trial for search in searches], axis=1, dtype=np.float32)
+def _losses(rows: DataFrame, n_tasks: int, searches: Mapping[Descent, int]) -> Iterator[tuple[float, np.ndarray]]:
+    """Every search's log loss and its gradient at `trial`, summed over the rows outside its held-out fold."""
+    trials = np.stack([search.trial for search in searches], axis=1)
     n_classes, n_models, n_columns = trials.shape
-    held_out = np.array([search.fold for search in searches])
+    held_out = np.array(list(searches.values()))
     with broadcasting(rows.sparkSession, trials.reshape(-1, n_columns).T.copy()) as shared:
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
@@ -169,18 +69,26 @@ def _losses(rows: DataFrame, n_tasks: int, searches: Sequence[_Descent]) -> Iter
     return zip(losses, gradients.T.reshape(trials.shape).swapaxes(0, 1).copy())
 
 
+def _as_model(classes: list[str], point: np.ndarray, class_sizes: np.ndarray) -> LinearModel:
+    """A class without training rows is never predicted."""
+    point = point.astype(float)
+    return LinearModel(classes, point[:, :-1], np.where(class_sizes, point[:, -1], -np.inf))
+
+
 def _fit_together(data: TrainingSet, fold: Column, fits: Sequence[tuple[Parameters, int]]) -> list[LinearModel]:
     """One model per (parameters, held-out fold)."""
     data.require_rows()
     check_model_size(data, len(fits) * REMEMBERED_STEPS)
     arranged, n_tasks = arrange_for_passes(data.rows, "id", data.n_rows, LEAST_ROWS_PER_TASK)
     with cached(arranged.select(fold.alias("fold"), data.label_code.alias("code"), "features")) as rows:
-        moments = _moments(rows, n_tasks, len(data.classes), data.width)
-        searches = [_Descent(moments, held_out, **parameters) for parameters, held_out in fits]
-        while active := [search for search in searches if search.trial is not None]:
+        counts, *sums = _moments(rows, n_tasks, len(data.classes), data.width)
+        class_sizes = {held_out: counts[np.arange(N_FOLDS) != held_out].sum(axis=0) for _, held_out in fits}
+        moments = Moments(data.n_rows, *sums)
+        searches = {Descent(class_sizes[held_out], moments, **parameters): held_out for parameters, held_out in fits}
+        while active := {search: held_out for search, held_out in searches.items() if search.trial is not None}:
             for search, (loss, gradient) in zip(active, _losses(rows, n_tasks, active)):
                 search.advance(loss, gradient)
-    return [search.model(data.classes) for search in searches]
+    return [_as_model(data.classes, search.point, class_sizes[held_out]) for search, held_out in searches.items()]
 
 
 def fit_logistic(data: TrainingSet, C: float, l1_ratio: float, max_iter: int = MAX_ITERATIONS) -> LinearModel:

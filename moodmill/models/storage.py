@@ -18,5 +18,6 @@ def save_model(spark: SparkSession, path: str, description: dict[str, Any], tabl
 
 
 def read_model(spark: SparkSession, path: str) -> tuple[dict[str, Any], DataFrame]:
+    """The description and the parameter table of a saved model."""
     description = files.read_json(spark, f"{path}/model.json", "the saved model")
     return description, spark.read.parquet(f"{path}/parameters")

@@ -42,6 +42,7 @@ class Splits(NamedTuple):
 
 
 def add_up(parts: Iterable[Sequence[np.ndarray]]) -> Histogram:
+    """The sum of any number of (keys, weights), whose keys may repeat and come in any order."""
     keys, weights = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)
     starts = run_starts(keys[order])

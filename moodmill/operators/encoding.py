@@ -29,6 +29,8 @@ class CategoryEncoder:
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> CategoryEncoder:
+        """Number the non-null values of each of the string `columns`."""
+
         def number(column: str) -> Dictionary:
             values = train.select(named(column).alias("value")).dropna().distinct()
             return Dictionary.numbered(values, "value", "code")
@@ -81,4 +83,5 @@ class CategoryEncoder:
 
 
 def indicator_name(column: str, value: Column) -> Column:
+    """What the one-hot indicator of `value` is called."""
     return F.concat(F.lit(f"{column}_"), value)

@@ -74,6 +74,7 @@ class Dictionary:
 
     @classmethod
     def of(cls, frame: DataFrame, key: str) -> Dictionary:
+        """Compute `frame`, and hold it locally only if it is within both broadcast limits."""
         head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
         is_small = head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
         return cls(frame.sparkSession, key, frame.schema, head if is_small else checkpoint(frame))

@@ -87,6 +87,7 @@ class BoxIndex:
 
     @classmethod
     def build(cls, candidates: DataFrame, n_points: int, n_values: int) -> BoxIndex:
+        """Grow the trees on a sample of at most about `MAX_SAMPLED_VALUES` coordinates."""
         spark = candidates.sparkSession
         n_tasks = task_count(spark, n_values, VALUES_PER_TASK)
         if not n_values:

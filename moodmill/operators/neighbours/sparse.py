@@ -73,6 +73,7 @@ class TermIndex:
 
     @classmethod
     def build(cls, candidates: DataFrame, n_points: int, n_values: int) -> TermIndex:
+        """Rank the commonest features by the number of candidates that hold them."""
         common = (
             candidates.select(entries("vector"))
             .groupBy("feature")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
@@ -78,17 +79,17 @@ class Preparation:
         if config.missing_values == "impute":
             state = replace(state, fillers=state._fit_fillers(typed.where(is_train)))
         complete = state._without_gaps(typed)
-        train = complete.where(is_train)
         if state._has_text:
             state = replace(state, tokenizer=Tokenizer.load(spark, word_lists, config.tokenizer, config.lemmatization))
             complete = checkpoint(state._tokenized(complete).drop(*state.columns(TEXT)))
 
+        train = complete.where(is_train)
         with_all_categories = train if config.missing_category is None else typed.where(is_train)
         spreads, encoder, vocabulary = concurrently(
             spark,
             lambda: scaling.fit_spreads(train, state.columns(NUMERIC) if config.scaling in scaling.METHODS else []),
             lambda: CategoryEncoder.fit(with_all_categories, state.columns(CATEGORICAL)),
-            lambda: Vocabulary.fit(complete.where(is_train), config.terms) if state._has_text else None,
+            lambda: Vocabulary.fit(train, config.terms) if state._has_text else None,
         )
         state = replace(state, spreads=spreads, encoder=encoder, vocabulary=vocabulary)
         return state, state._vectorized(complete)
@@ -115,6 +116,7 @@ class Preparation:
         return legend.join(values, legend.table, "index", [key]).select(key, "kind", "feature", "value")
 
     def columns(self, *roles: str) -> list[str]:
+        """The input columns that have one of `roles`."""
         return [name for name, role in self.roles.items() if role in roles]
 
     @property
@@ -161,7 +163,7 @@ class Preparation:
     def _without_gaps(self, rows: DataFrame) -> DataFrame:
         if self.config.missing_values == "delete":
             present = (named(name).isNotNull() for name in self.columns(NUMERIC, FLAG, CATEGORICAL))
-            return reduce(lambda kept, condition: kept.where(condition), present, rows)
+            return rows.where(reduce(operator.and_, present, F.lit(True)))
         return rows.withColumns({name: F.coalesce(named(name), F.lit(value)) for name, value in self.fillers.items()})
 
     def _tokenized(self, rows: DataFrame) -> DataFrame:
@@ -206,6 +208,7 @@ class Preparation:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preparation:
+        """Read what `save` stored."""
         saved = files.read_json(spark, f"{path}/preparation.json", "the saved preparation state")
         config = PreparationConfig().updated(saved["config"])
         spreads = {name: scaling.Spread(*statistics) for name, statistics in saved["spreads"].items()}

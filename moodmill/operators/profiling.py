@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -32,6 +33,7 @@ def trim_strings(frame: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def require_columns(frame: DataFrame, columns: Sequence[str], purpose: str) -> None:
+    """Fail, saying what they were needed as, if any of `columns` is absent."""
     if unknown := [name for name in columns if name not in frame.columns]:
         raise ValueError(f"Unknown {purpose} {unknown}; the input has the columns {frame.columns}")
 
@@ -55,10 +57,11 @@ def is_missing(frame: DataFrame, column: str) -> Column:
 
 def is_complete(frame: DataFrame, columns: Sequence[str]) -> Column:
     """Whether none of `columns` is missing."""
-    return reduce(Column.__and__, (~is_missing(frame, column) for column in columns), F.lit(True))
+    return reduce(operator.and_, (~is_missing(frame, column) for column in columns), F.lit(True))
 
 
 def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which none of `columns` is missing."""
     return frame.where(is_complete(frame, columns))
 
 

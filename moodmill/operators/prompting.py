@@ -92,6 +92,8 @@ class PromptRun:
 
 
 class Example(NamedTuple):
+    """A solved review that a prompt shows."""
+
     row_id: int
     label: str
     content: str

@@ -46,6 +46,7 @@ def fit_spreads(train: DataFrame, columns: Sequence[str]) -> dict[str, Spread]:
 
 
 def scale_columns(frame: DataFrame, spreads: dict[str, Spread], method: str) -> DataFrame:
+    """Rescale every column that has a fitted spread."""
     return frame.withColumns({name: spread.scale(named(name), method) for name, spread in spreads.items()})
 
 

@@ -33,6 +33,7 @@ class PreparedTable:
     state: Preparation
 
     def training_set(self) -> TrainingSet:
+        """The train rows, or all rows if they have not been split."""
         train = self.rows.where("split = 'train'") if "split" in self.rows.columns else self.rows
         return TrainingSet.of(train, self.state.width)
 

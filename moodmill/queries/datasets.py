@@ -34,6 +34,7 @@ def review_texts(spark: SparkSession, folder: str, table: str = "reviews", rated
 
 
 def synthetic_reviews(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The delivered extra training rows, or None if they cannot be read."""
     return read_synthetic_reviews(spark, table_path(folder, "synthetic_reviews"))
 
 
@@ -58,4 +59,5 @@ def measured_specimens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def specimen_training_set(spark: SparkSession, folder: str) -> TrainingSet:
+    """The fully measured specimens of known species."""
     return TrainingSet.of(measured_specimens(spark, folder).dropna(subset="label"), len(MEASUREMENTS))

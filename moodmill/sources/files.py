@@ -54,6 +54,7 @@ def write_csv(spark: SparkSession, path: str, header: Sequence[str], rows: Itera
 
 
 def read_json(spark: SparkSession, path: str, what: str) -> Any:
+    """The content of a small JSON file; `what` names it in the error if it is missing."""
     require(spark, path, what)
     storage, location = _resolve(spark, path)
     with closing(storage.open(location)) as stream:
