@@ -135,8 +135,9 @@ class Blocks(NamedTuple):
 
     @classmethod
     def of(cls, data: TrainingSet, bins: Bins) -> Blocks:
-        n_blocks = max(math.ceil(data.n_rows / ROWS_PER_BLOCK), 1)
-        n_shards = max(parallelism(data.spark) // n_blocks, 1)
+        cores, least_blocks = parallelism(data.spark), max(math.ceil(data.n_rows / ROWS_PER_BLOCK), 1)
+        n_shards = max(cores // least_blocks, 1)
+        n_blocks = max(least_blocks, cores // n_shards)
         width, n_classes = data.width, len(data.classes)
 
         def to_bins(features: pa.Array) -> pa.Array:

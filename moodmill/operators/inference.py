@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 import urllib.request
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -41,11 +42,12 @@ class LanguageModel(ABC):
     """Anything that answers prompts. Instances are pickled and sent to the tasks.
 
     When a call `is_slow` compared with reading its row, the rows are first dealt into many short tasks. Each
-    task keeps `calls_at_once` calls in flight.
+    task keeps `calls_at_once` calls in flight, and waits `retry_pause_seconds` longer before each retry.
     """
 
     is_slow = True
     calls_at_once = 1
+    retry_pause_seconds = 0.0
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         """Add a `context` column if `complete` needs more than the prompt."""
@@ -61,6 +63,7 @@ class HttpModel(LanguageModel):
 
     def __init__(self, url: str | None, timeout_seconds: float = 120.0, calls_at_once: int = 4) -> None:
         self.url, self.timeout_seconds, self.calls_at_once = url, timeout_seconds, calls_at_once
+        self.retry_pause_seconds = 1.0 if url else 0.0
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> HttpModel:
@@ -130,6 +133,8 @@ def _call_until_answered(model: LanguageModel, call: Call, max_attempts: int) ->
     if call.prompt is None:
         return {"n_attempts": 0}
     for tried in range(max_attempts):
+        if pause := tried * model.retry_pause_seconds:
+            time.sleep(pause)
         try:
             answer, error = model.complete(call._replace(attempt=call.attempt + tried)), "no answer"
         except Exception as failure:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from moodmill.sources import files
 
+SNAPSHOT_EVERY = 32
+
 
 @dataclass(frozen=True)
 class BatchFolder:
@@ -44,13 +46,14 @@ class BatchFolder:
         if not files.matching(self.spark, f"{self._prefix(number)}*/_SUCCESS"):
             frame.write.parquet(self.new_folder(number))
 
-    def read(self, schema: str) -> DataFrame:
-        """The rows of all complete batches."""
-        return self.spark.read.schema(schema).parquet(*self.finished().values())
+    def read(self, schema: str, first: int = 0) -> DataFrame:
+        """The rows of all complete batches from number `first` on."""
+        folders = (folder for number, folder in self.finished().items() if number >= first)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def read_latest(self, schema: str) -> DataFrame:
         """The rows of the newest complete batch, for outputs in which a batch replaces the one before."""
-        return self.spark.read.schema(schema).parquet(*filter(None, [self.latest()]))
+        return self.read(schema, first=max(self.finished(), default=0))
 
     def _prefix(self, number: int) -> str:
         return f"{self.path}/batch-{number:010d}-"
@@ -58,7 +61,10 @@ class BatchFolder:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose rows get updated. A batch holds only the rows that it changed, and the newest one counts."""
+    """A table whose rows get updated. A batch holds only the rows that it changed, and the newest one counts.
+
+    Every `SNAPSHOT_EVERY`-th batch holds all rows instead, which bounds how many batches a reader has to merge.
+    """
 
     folder: BatchFolder
     schema: str
@@ -66,14 +72,19 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in `only`."""
-        versions = self.folder.read(f"{self.schema}, batch bigint")
+        newest = max(self.folder.finished(), default=0)
+        versions = self.folder.read(f"{self.schema}, batch bigint", first=newest - newest % SNAPSHOT_EVERY)
         if only is not None:
             versions = versions.join(only, list(self.keys), "left_semi")
         row = F.struct(*versions.drop("batch", *self.keys).columns)
         return versions.groupBy(*self.keys).agg(F.max_by(row, "batch").alias("row")).select(*self.keys, "row.*")
 
     def merge(self, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int) -> None:
-        """Store as batch `number` what `combine` makes of each key's `arrivals` and its current row."""
+        """Store as batch `number` what `combine` makes of each key's `arrivals` and its current row.
+
+        Batches must be numbered consecutively from 0, as those of a stream are.
+        """
         if self.folder.latest():
-            arrivals = arrivals.unionByName(self.read(only=arrivals.select(*self.keys).distinct()))
+            changed_keys = arrivals.select(*self.keys).distinct()
+            arrivals = arrivals.unionByName(self.read(only=changed_keys if number % SNAPSHOT_EVERY else None))
         self.folder.append(combine(arrivals).withColumn("batch", F.lit(number).cast("bigint")), number)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.text import trim
 from moodmill.sources import files
 from moodmill.sources.inputs import BYTE_ORDER_MARK, EXPORT_COLUMNS, clean_field
+from moodmill.sources.tables import FILES_PER_BATCH
 
 LOADED, REJECTED, NO_RECORDS = "loaded", "rejected", "no_records"
 
@@ -30,7 +31,8 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
 def stream_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """The rows of `read_export_folder` as the files arrive."""
     files.require(spark, path, "review exports")
-    return _as_files(spark.readStream.text(path, wholetext=True, pathGlobFilter="*.csv"))
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return _as_files(reader.text(path, wholetext=True, pathGlobFilter="*.csv"))
 
 
 def _as_files(whole_texts: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ SCHEMAS = {
     "lemmas": "form string, lemma string",
     "keyword_lists": "list_id bigint, words array<string>",
 }
+# A stream works off a backlog in batches of at most this many files.
+FILES_PER_BATCH = 1_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,12 +49,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_arrivals(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that arrive at `path`, with the declared schema of table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -9,12 +9,18 @@ from pyspark.errors import StreamingQueryException
 
 from moodmill.queries import streams
 from moodmill.queries.datasets import bayes_scorer
+from moodmill.sources import batches
 from moodmill.sources.batches import BatchFolder
 from moodmill.sources.tables import read_arrivals, read_table
 from moodmill.streaming import calls, reviews, runner
 from tests.support import assert_same_rows, rows_of
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 2)
+
+
 def run_with_a_crash(spark, folder, name, inbox, start):
     """Deliver a table in four shuffled files. The job dies once, after storing a batch but before logging it."""
 
