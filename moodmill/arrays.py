@@ -99,6 +99,21 @@ def slices_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, bounds[:-1], bounds[1:])
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by a numeric `key`, cut anew so that the rows of a key stay together."""
+    pending, open_key = [], None
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_start = run_starts(keys)[-1]
+        if last_start or (pending and keys[0] != open_key):
+            yield pa.concat_batches([*pending, batch[:last_start]])
+            pending = []
+        pending.append(batch[last_start:])
+        open_key = keys[-1]
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Several arrays as one value of a binary column, for passing them between the tasks of a job."""
     return pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)

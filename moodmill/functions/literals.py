@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +15,14 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(taken: Iterable[str], stem: str) -> str:
+    """A name for a working column that clashes with none of `taken`, whatever their case."""
+    lowered = {name.lower() for name in taken}
+    while stem.lower() in lowered:
+        stem += "_"
+    return stem
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested list or dict as one literal. Catalyst folds the parsing away while it plans."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -11,15 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType, StructField, StructType
 
 from moodmill.arrays import flatten_lists, to_lists
 from moodmill.execution import checkpoint, parallelism
+from moodmill.functions.literals import named
 from moodmill.operators.ranking import number_in_order
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
-MAX_HOT_KEYS = 10_000
+HOT_KEY_SLOTS = 2**21
 UNSALTED_ROWS = 2**16
 FEWEST_ROWS_PER_SALT, ROWS_PER_SALT = 10_000, 250_000
 
@@ -30,10 +31,37 @@ def rows_per_salt(spark: SparkSession, n_rows: int | None) -> int:
     return min(max(half_share, FEWEST_ROWS_PER_SALT), ROWS_PER_SALT)
 
 
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """An upper estimate of the memory that a value takes."""
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0).cast("bigint"))
+    own = F.lit(16).cast("bigint")
+    if isinstance(data_type, ArrayType):
+        return F.coalesce(F.aggregate(value, own, lambda total, item: total + _value_bytes(item, data_type.elementType)), own)
+    return own + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(data_type, StringType | BinaryType) else own
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within both broadcast limits, as measured on the cluster."""
+    row_bytes = _value_bytes(F.struct(*map(named, table.columns)), table.schema)
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def sized_join(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
+    """Left-join `table` to `rows`: by broadcast if it is measured to be small, and else by `salted_join`."""
+    table = checkpoint(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, "left")
+    return salted_join(rows, table, on, spread_by, n_rows)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], n_rows: int | None = None
 ) -> DataFrame:
-    """Left-join `table` to `rows`, dealing the rows of each frequent key out over several tasks.
+    """Left-join `table` to `rows`, dealing the rows of every frequent key out over several tasks.
 
     Only the table rows of frequent keys are copied. `spread_by` names columns that differ between the rows
     of a key. If `n_rows` shows that all rows together would fit one task, no key needs to be counted.
@@ -44,12 +72,19 @@ def salted_join(
         rows.groupBy(F.xxhash64(on).alias("_hot"))
         .agg(F.ceil(F.count("*") / rows_per_salt(rows.sparkSession, n_rows)).alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_hot")
-        .limit(MAX_HOT_KEYS)
     )
+    n_hot_keys = hot_keys.count()
+    if not n_hot_keys:
+        return rows.join(table, on, "left")
+
+    # Keys share a fixed number of slots, so the broadcast is bounded however many of them are frequent.
+    def slot_of(key_hash: Column) -> Column:
+        return key_hash if n_hot_keys <= HOT_KEY_SLOTS else F.pmod(key_hash, F.lit(HOT_KEY_SLOTS))
+
+    salts = hot_keys.groupBy(slot_of(F.col("_hot")).alias("_hot")).agg(F.max("_salts").alias("_salts"))
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(F.broadcast(hot_keys), F.xxhash64(on) == F.col("_hot"), "left")
+        marked = frame.join(F.broadcast(salts), slot_of(F.xxhash64(on)) == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
     n_salts = F.coalesce("_salts", F.lit(1))
@@ -74,10 +109,9 @@ class Dictionary:
 
     @classmethod
     def of(cls, frame: DataFrame, key: str) -> Dictionary:
-        """Compute `frame`, and hold it locally only if it is within both broadcast limits."""
-        head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        is_small = head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
-        return cls(frame.sparkSession, key, frame.schema, head if is_small else checkpoint(frame))
+        """Compute `frame` once, and collect it only if it is measured to be within both broadcast limits."""
+        entries = checkpoint(frame)
+        return cls(frame.sparkSession, key, frame.schema, entries.toArrow() if fits_broadcast(entries) else entries)
 
     @classmethod
     def numbered(cls, frame: DataFrame, key: str, number: str) -> Dictionary:
@@ -132,5 +166,5 @@ class Dictionary:
         elements = rows.select(row_key, F.posexplode(keys).alias("_place", "_key"))
         entries = self.table.select(F.col(self.key).alias("_key"), *fields)
         in_order = F.sort_array(F.collect_list(F.struct("_place", F.struct(*fields).alias("entry"))))
-        matched = salted_join(elements, entries, "_key", [row_key])
+        matched = salted_join(elements, entries, "_key", [row_key, "_place"])
         return matched.groupBy(row_key).agg(in_order["entry"].alias("found"))

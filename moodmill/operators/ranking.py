@@ -6,17 +6,16 @@ buckets: the rows are windowed within their bucket, and only the buckets' totals
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.execution import checkpoint, parallelism, task_count
+from moodmill.execution import checkpoint, task_count
 
 BUCKET = "_bucket"
-BUCKETS_PER_CORE = 8
+# Buckets are hashed to tasks, which evens out only if there are several for each.
+BUCKETS_PER_TASK = 2
 
 
 def bucketed_totals(
@@ -39,22 +38,21 @@ def bucketed_totals(
 
 
 def running_totals(
-    frame: DataFrame, groups: Sequence[str], order: str, measures: Mapping[str, Column]
+    frame: DataFrame, groups: Sequence[str], order: str, measures: Mapping[str, Column], n_rows: int | None = None
 ) -> DataFrame:
-    """Add the running sum of every measure along a numeric column that is unique within each group."""
-    n_buckets = BUCKETS_PER_CORE * parallelism(frame.sparkSession)
-    shares = [place / n_buckets for place in range(1, n_buckets)]
-    edges = sorted(set(frame.approxQuantile(order, shares, 0.25 / n_buckets))) or [0.0]
-    bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=order, outputCol=BUCKET)
-    bucketed = bucketizer.transform(frame).withColumn(BUCKET, F.col(BUCKET).cast("int"))
-    return bucketed_totals(bucketed, groups, order, measures)
+    """Add the running sum of every measure along a column of any sortable type, within each group.
+
+    The buckets are ranges of about equally many rows, and there are as many as the number of rows asks for.
+    `frame` is read more than once, so it should be stored.
+    """
+    n_buckets = BUCKETS_PER_TASK * task_count(frame.sparkSession, frame.count() if n_rows is None else n_rows)
+    ranged = frame.repartitionByRange(n_buckets, *groups, order)
+    return bucketed_totals(checkpoint(ranged.withColumn(BUCKET, F.spark_partition_id())), groups, order, measures)
 
 
 def number_in_order(frame: DataFrame, order: str, name: str, n_rows: int) -> DataFrame:
     """Number the `n_rows` rows from 0 along a unique column of any sortable type."""
-    ranged = frame.repartitionByRange(task_count(frame.sparkSession, n_rows), order)
-    bucketed = checkpoint(ranged.withColumn(BUCKET, F.spark_partition_id()))
-    numbered = bucketed_totals(bucketed, [], order, {name: F.lit(1)})
+    numbered = running_totals(frame, [], order, {name: F.lit(1)}, n_rows)
     return numbered.withColumn(name, (F.col(name) - 1).cast("int"))
 
 

@@ -19,7 +19,7 @@ from moodmill.execution import collect_bounded, task_count
 from moodmill.functions.hashing import SEED, random_index, random_long
 from moodmill.functions.literals import per_class
 from moodmill.operators.lookup import rows_per_salt
-from moodmill.operators.ranking import BUCKET, BUCKETS_PER_CORE, bucketed_totals, running_totals
+from moodmill.operators.ranking import BUCKET, BUCKETS_PER_TASK, bucketed_totals, running_totals
 
 MAX_CLASSES = 10_000
 N_FOLDS = 5
@@ -149,7 +149,7 @@ def draw_with_replacement(
     salts = {name: math.ceil(count / sizes[name] / draws_per_copy) for name, count in wanted.items()}
     n_salts = per_class(own_class, salts, "bigint")
 
-    n_buckets = BUCKETS_PER_CORE * task_count(spark, sum(sizes[name] for name in wanted))
+    n_buckets = BUCKETS_PER_TASK * task_count(spark, sum(sizes[name] for name in wanted))
     pool = frame.where(own_class.isin(*wanted)).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(n_buckets)))
     pool = bucketed_totals(pool, [label], key, {"_rank": F.lit(1)})
     pool = pool.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -18,6 +18,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with the scheme of the storage that it lies on."""
+    storage, location = _resolve(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     storage, location = _resolve(spark, path)
     return storage.exists(location)
@@ -53,9 +59,14 @@ def write_csv(spark: SparkSession, path: str, header: Sequence[str], rows: Itera
     _create(spark, path, text.getvalue())
 
 
-def read_json(spark: SparkSession, path: str, what: str) -> Any:
-    """The content of a small JSON file; `what` names it in the error if it is missing."""
+def read_text(spark: SparkSession, path: str, what: str) -> str:
+    """The content of a small UTF-8 file; `what` names it in the error if it is missing."""
     require(spark, path, what)
     storage, location = _resolve(spark, path)
     with closing(storage.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
+
+
+def read_json(spark: SparkSession, path: str, what: str) -> Any:
+    """The parsed content of a small JSON file."""
+    return json.loads(read_text(spark, path, what))
