@@ -1,9 +1,10 @@
 """Decision trees and random forests over sparse features.
 
 MLlib's trees store a bin for every feature of every row, which for a vocabulary of 10,000 terms is hundreds
-of times the size of the data, and they cannot require a least number of rows to split. These trees are grown
-in the same way, level by level from histograms that Spark aggregates (Panda et al., "PLANET", 2009), but they
-touch stored entries only, and all trees of a cross-validated grid share one scan per level.
+of times the size of the data; they stop at depth 30, and cannot require a least number of rows to split. These trees
+are grown in the same way, level by level from histograms that Spark sums (Panda et al., "PLANET", 2009), but they
+touch stored entries only, refine their bins until every split is the best there is, and share each scan among many
+trees of a cross-validated grid.
 """
 
 from moodmill.models.trees.forest import Forest, cross_validate_forests, fit_forest

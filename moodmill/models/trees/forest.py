@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.arrays import SparseRows, dense_rows, run_starts, to_lists
-from moodmill.execution import broadcasting, checkpoint, spread
+from moodmill.execution import broadcasting, checkpoint, spread, task_count, union_all
 from moodmill.models.base import (
     FOLD_COUNTS_SCHEMA,
     PREDICTION_TYPE,
     CrossValidation,
     Parameters,
     TrainingSet,
+    by_fold,
     fold_counts,
     likeliest,
     with_prediction,
 )
 from moodmill.models.storage import save_model
-from moodmill.models.trees.bins import Bins, Block, Blocks, read_units
-from moodmill.models.trees.growth import grow
-from moodmill.models.trees.nodes import LEAF, MAX_DEPTH, Levels, accumulate_shares, new_nodes, pruned, some_trees
+from moodmill.models.trees.blocks import Blocks
+from moodmill.models.trees.growth import TooManyNodes, grow
+from moodmill.models.trees.nodes import (
+    ANY_DEPTH,
+    LEAF,
+    Levels,
+    accumulate_shares,
+    left_children,
+    new_nodes,
+    pruned,
+    row_steps,
+    some_trees,
+)
 from moodmill.models.trees.recipes import ForestSettings
 from moodmill.operators.sampling import N_FOLDS, NO_FOLD
 
@@ -38,26 +50,33 @@ class Forest:
     """Predicts the class with the highest mean share in the leaves that a row reaches."""
 
     classes: list[str]
-    width: int
     levels: Levels
 
     KIND = "forest"
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def classify(features: pa.Array) -> pa.Array:
-            vectors = SparseRows.from_arrow(features)
-            *_, total = accumulate_shares(vectors, self.width, self.levels, [(MAX_DEPTH, 0)])
-            return likeliest(self.classes, total[:, 0] / len(self.levels[0]))
+            totals = np.empty((len(features), len(self.classes)))
+            for step in row_steps(len(features), self.levels):
+                *_, total = accumulate_shares(SparseRows.from_arrow(features[step]), self.levels, [(ANY_DEPTH, 0)])
+                totals[step] = total[:, 0]
+            return likeliest(self.classes, totals / len(self.levels[0]))
 
         return with_prediction(spread(rows, "id"), F.arrow_udf(classify, PREDICTION_TYPE)("features"))
 
     def rules(self, feature_names: Sequence[str]) -> Iterator[dict[str, Any]]:
-        """Every node with its test, if it has one, and a description of the training rows that reach it."""
-        for node in np.concatenate(self.levels):
+        """Every node with its test, if it has one, and a description of the training rows that reach it.
+
+        A root's `node_id` is 1, and node k sends rows whose feature is at most its threshold to 2k, others to 2k + 1.
+        """
+        node_ids = [1] * len(self.levels[0])
+        for node, node_id in zip(np.concatenate(self.levels), node_ids):
             is_split, n_rows = node["feature"] != LEAF, int(node["counts"].sum())
+            if is_split:
+                node_ids += [2 * node_id, 2 * node_id + 1]
             yield {
                 "tree": node["tree"],
-                "node_id": node["node_id"],
+                "node_id": node_id,
                 "feature": feature_names[node["feature"]] if is_split else None,
                 "threshold": node["threshold"] if is_split else None,
                 "n_rows": n_rows,
@@ -66,45 +85,40 @@ class Forest:
             }
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """One row per node. Rows whose `feature` is at most `threshold` go to node 2k, the others to 2k + 1."""
+        """One row per `node`, numbered from the roots down, with its training rows per class in `counts`.
+
+        Rows whose `feature` is at most `threshold` go to the node `left`, the others to the one after it.
+        """
         every = np.concatenate(self.levels)
         is_leaf = every["feature"] == LEAF
         table = pa.table(
             {
+                "node": np.arange(len(every)),
                 "tree": every["tree"],
                 "depth": np.repeat(np.arange(len(self.levels), dtype=np.int32), list(map(len, self.levels))),
-                "node_id": every["node_id"],
                 "feature": pa.array(every["feature"].copy(), mask=is_leaf),
                 "threshold": pa.array(every["threshold"].copy(), mask=is_leaf),
+                "left": pa.array(left_children(self.levels), mask=is_leaf),
                 "counts": to_lists(np.arange(len(every) + 1) * len(self.classes), every["counts"].ravel()),
             }
         )
-        save_model(spark, path, {"kind": self.KIND, "classes": self.classes, "width": self.width}, table)
+        save_model(spark, path, {"kind": self.KIND, "classes": self.classes}, table)
 
     @classmethod
     def restore(cls, description: dict[str, Any], parameters: DataFrame) -> Forest:
-        table = parameters.toArrow().sort_by([(name, "ascending") for name in ("depth", "tree", "node_id")])
-        every = new_nodes(table["tree"].to_numpy(), table["node_id"].to_numpy(), dense_rows(table["counts"]))
+        table = parameters.toArrow().sort_by("node")
+        every = new_nodes(table["tree"].to_numpy(), dense_rows(table["counts"]))
         every["feature"] = table["feature"].fill_null(LEAF).to_numpy()
         every["threshold"] = table["threshold"].fill_null(0.0).to_numpy()
-        levels = np.split(every, run_starts(table["depth"].to_numpy())[1:])
-        return cls(description["classes"], description["width"], levels)
-
-
-def _with_thresholds(data: TrainingSet, bins: Bins, levels: Levels) -> Forest:
-    for level in levels:
-        splits = level["feature"] != LEAF
-        level["threshold"][splits] = bins.upper_edges(level["feature"][splits], level["threshold"][splits])
-    return Forest(data.classes, data.width, levels)
+        return cls(description["classes"], np.split(every, run_starts(table["depth"].to_numpy())[1:]))
 
 
 def fit_forest(data: TrainingSet, **parameters: Any) -> Forest:
     """Grow the forest that `ForestSettings(**parameters)` describes."""
     data.require_rows()
     recipes = ForestSettings(**parameters).recipes(data.width)
-    bins = Bins.fit(data)
-    blocks = Blocks.of(replace(data, rows=data.rows.withColumn("fold", F.lit(0))), bins)
-    return _with_thresholds(data, bins, grow(blocks, recipes))
+    blocks = Blocks.of(replace(data, rows=data.rows.withColumn("fold", F.lit(0))), len(recipes))
+    return Forest(data.classes, grow(blocks, recipes))
 
 
 def _families(grid: Sequence[Parameters]) -> list[tuple[ForestSettings, dict[int, ForestSettings]]]:
@@ -124,48 +138,71 @@ def _families(grid: Sequence[Parameters]) -> list[tuple[ForestSettings, dict[int
     return families
 
 
-def _score_family(
-    block: Block, fold: int, levels: Levels, members: dict[int, ForestSettings], classes: list[str]
-) -> Iterator[pa.RecordBatch]:
-    held_out = np.flatnonzero(block.folds == fold)
-    prunings = sorted({member.pruning for member in members.values()})
-    running_sums = accumulate_shares(block.rows.take(held_out), block.columns.n_rows, levels, prunings)
-    for n_trees, shares in enumerate(running_sums, 1):
-        for combination, member in members.items():
-            if member.n_estimators == n_trees:
-                predicted = shares[:, prunings.index(member.pruning)].argmax(axis=1)
-                yield fold_counts(combination, fold, classes, block.codes[held_out], predicted)
+class _Fit(NamedTuple):
+    """The `largest` forest of a family, grown without one fold."""
+
+    largest: ForestSettings
+    members: dict[int, ForestSettings]
+    held_out_fold: int
+
+
+def _score(rows: pa.RecordBatch, fit: _Fit, levels: Levels, classes: list[str]) -> Iterator[pa.RecordBatch]:
+    prunings = sorted({member.pruning for member in fit.members.values()})
+    for own in (rows[step] for step in row_steps(len(rows), levels)):
+        running_sums = accumulate_shares(SparseRows.from_arrow(own["features"]), levels, prunings)
+        for n_trees, shares in enumerate(running_sums, 1):
+            for combination, member in fit.members.items():
+                if member.n_estimators == n_trees:
+                    predicted = shares[:, prunings.index(member.pruning)].argmax(axis=1)
+                    yield fold_counts(combination, fit.held_out_fold, classes, own["code"].to_numpy(), predicted)
+
+
+def _held_out_counts(data: TrainingSet, grown: list[tuple[_Fit, tuple[int, int]]], levels: Levels) -> DataFrame:
+    """The confusion counts of every member of the fits, whose trees are the given stretches of `levels`."""
+    classes = data.classes
+    rows = data.scored_rows.repartition(task_count(data.spark, data.n_rows), "id")
+    with broadcasting(data.spark, levels) as shared:
+
+        def count_predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fold, held_out in by_fold(batches):
+                for fit, span in grown:
+                    if fit.held_out_fold == fold:
+                        yield from _score(held_out, fit, some_trees(shared.value, *span), classes)
+
+        coded = rows.select("fold", data.label_code.alias("code"), "features")
+        return checkpoint(coded.mapInArrow(count_predictions, FOLD_COUNTS_SCHEMA))
 
 
 def cross_validate_forests(data: TrainingSet, grid: Sequence[Parameters]) -> CrossValidation:
-    """Grow one forest per family and fold, all at once, and read every combination's predictions off them.
+    """Grow one forest per family and fold, and read every combination's predictions off them.
 
-    The counts are exactly those that fitting each combination and fold by itself would give. Single trees are
-    so cheap that they are grown on all rows too, which saves the scans of a separate refit.
+    The counts are exactly those that fitting each combination and fold by itself would give. Forests are grown in
+    batches that share their scans and are dropped once they are scored; a batch that outgrows the memory limit is
+    halved. Single trees are so cheap that they are grown on all rows too, which saves a separate refit.
     """
     families = _families(grid)
-    fits = [(largest, members, fold) for largest, members in families for fold in range(N_FOLDS)]
-    complete = [(largest, members, NO_FOLD) for largest, members in families if largest.n_estimators == 1]
-    recipes = [largest.recipes(data.width, fold) for largest, _, fold in fits + complete]
-    spans = list(pairwise(accumulate(map(len, recipes), initial=0)))
-    bins = Bins.fit(data)
-    blocks = Blocks.of(data, bins)
-    classes, n_shards = data.classes, blocks.n_shards
-    levels = grow(blocks, np.concatenate(recipes))
+    pending = [_Fit(*family, fold) for family in families for fold in range(N_FOLDS)]
+    pending += [_Fit(largest, members, NO_FOLD) for largest, members in families if largest.n_estimators == 1]
+    blocks = Blocks.of(data, sum(fit.largest.n_estimators for fit in pending))
+    counts, batch_size = [], len(pending)
+    while batch := pending[:batch_size]:
+        recipes = [fit.largest.recipes(data.width, fit.held_out_fold) for fit in batch]
+        try:
+            levels = grow(blocks, np.concatenate(recipes))
+        except TooManyNodes:
+            if len(batch) == 1:
+                raise
+            batch_size = math.ceil(len(batch) / 2)
+            continue
+        grown = list(zip(batch, pairwise(accumulate(map(len, recipes), initial=0))))
+        counts.append(_held_out_counts(data, grown, levels))
+        del pending[:batch_size]
 
     def refit(combination: int) -> Forest:
         settings = ForestSettings(**grid[combination])
-        for (_, members, _), span in zip(complete, spans[len(fits) :]):
-            if combination in members:
-                return _with_thresholds(data, bins, pruned(some_trees(levels, *span), *settings.pruning))
-        return _with_thresholds(data, bins, grow(blocks, settings.recipes(data.width)))
-
-    with broadcasting(data.spark, levels) as grown:
-
-        def count_predictions(units: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, shard, block in read_units(units):
-                for (_, members, fold), span in list(zip(fits, spans))[shard::n_shards]:
-                    yield from _score_family(block, fold, some_trees(grown.value, *span), members, classes)
+        for fit, span in grown:
+            if fit.held_out_fold == NO_FOLD and combination in fit.members:
+                return Forest(data.classes, pruned(some_trees(levels, *span), *settings.pruning))
+        return Forest(data.classes, grow(blocks, settings.recipes(data.width)))
 
-        counts = blocks.units.mapInArrow(count_predictions, FOLD_COUNTS_SCHEMA)
-        return CrossValidation(checkpoint(counts), refit)
+    return CrossValidation(union_all(counts), refit)

@@ -1,62 +1,74 @@
-"""Growing many trees at once, one Spark job per level.
+"""Growing many trees at once, level by level.
 
-The open nodes of a level are cut into chunks. Every block of rows emits one sparse histogram per chunk, Spark
-merges them, and the task that holds a chunk's merged histogram picks its splits. Only the chosen splits are
-collected.
+For the open nodes of a level, every block of rows counts classes per bin, Spark sums these counts, and tasks turn
+the sums into offers of splits. Bins that could hide a better split are counted again, more finely, until none is left.
+Only offers are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-
-from moodmill.arrays import pack, slices_by_cost, unpack
-from moodmill.execution import broadcasting
-from moodmill.models.trees.bins import Blocks, read_cell_key, read_units
-from moodmill.models.trees.histograms import BlockCounter, OpenNodes, Splits, add_up, best_splits
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from moodmill.arrays import sortable_pairs, whole_groups
+from moodmill.execution import broadcasting, checkpoint
+from moodmill.models.trees.blocks import Block, Blocks, OpenNodes, Tests
+from moodmill.models.trees.histograms import (
+    CELL_SCHEMA,
+    FIRST_BIN_SHIFT,
+    OFFER_SCHEMA,
+    Histogram,
+    Offers,
+    finer_bins,
+    make_offers,
+    ordered_bits,
+)
 from moodmill.models.trees.nodes import Levels, new_nodes
-from moodmill.models.trees.recipes import sample_weights
-from moodmill.operators.reduction import PARTIAL_SCHEMA, merge_partials, partial_result, sum_over_partitions
+from moodmill.models.trees.recipes import child_keys, sample_weights
+from moodmill.operators.reduction import sum_over_partitions
 from moodmill.operators.sampling import N_FOLDS
 
-MAX_NODES = 20_000_000
-BYTES_PER_CHUNK = 2**23
-TYPICAL_BYTES_PER_ROW = 256
-
-
-def _chunks(nodes: OpenNodes, blocks: Blocks) -> list[slice]:
-    """Stretches of nodes that take about `BYTES_PER_CHUNK` to count, and enough of them for all shards."""
-    share_read = np.minimum(nodes.row_shares, nodes.recipes["n_tried"] / blocks.width)
-    costs = (blocks.width + blocks.rows_per_block * (1 / 8 + TYPICAL_BYTES_PER_ROW * share_read)).astype(np.int64)
-    return list(slices_by_cost(costs, min(BYTES_PER_CHUNK, costs.sum() // blocks.n_shards + 1)))
-
+# The nodes that are grown together may take this much; what is broadcast for them is at most three times that.
+MAX_NODE_BYTES = 2**27
+MAX_OPENED_BYTES = 2**24
+BY_MERIT = ("impurity", "feature", "low", "is_split")
 
-def _find_splits(blocks: Blocks, open_nodes: OpenNodes) -> Splits:
-    """Run one level's job."""
-    n_shards, width, n_classes = blocks.n_shards, blocks.width, blocks.n_classes
-    chunks = _chunks(open_nodes, blocks)
 
-    with broadcasting(blocks.units.sparkSession, tuple(open_nodes)) as shared:
+class TooManyNodes(ValueError):
+    """The trees that were to be grown together do not fit `MAX_NODE_BYTES`."""
 
-        def count_rows(units: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, shard, block in read_units(units):
-                counter = BlockCounter(block, n_classes)
-                for chunk in range(shard, len(chunks), n_shards):
-                    histogram = counter.histogram(OpenNodes(*shared.value).only(chunks[chunk]))
-                    yield partial_result(chunk, number, pack(*histogram))
 
-        def choose_splits(histograms: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for merged in (row for batch in histograms for row in batch.to_pylist()):
-                chunk = chunks[merged["item"]]
-                splits = best_splits(unpack(merged["packed"]), OpenNodes(*shared.value).only(chunk), width)
-                yield partial_result(merged["item"], 0, pack(*splits._replace(nodes=splits.nodes + chunk.start)))
+def grow(blocks: Blocks, recipes: np.ndarray) -> Levels:
+    """One tree per recipe."""
+    recipes = recipes.copy()
+    # Trees of one seed share their sample, so they go to the same shard.
+    recipes["shard"][np.argsort(recipes["seed"], kind="stable")] = np.arange(len(recipes)) * blocks.n_shards // len(recipes)
+    levels, history = [new_nodes(np.arange(len(recipes)), _root_counts(blocks, recipes))], []
+    root_sizes, keys = np.maximum(levels[0]["counts"].sum(axis=1), 1), np.ones(len(recipes), dtype=np.uint64)
+    while True:
+        level = levels[-1]
+        row_shares = level["counts"].sum(axis=1) / root_sizes[level["tree"]]
+        nodes = OpenNodes(np.arange(len(level)), keys, level["counts"], row_shares, recipes.take(level["tree"]))
+        nodes = nodes.only(_may_split(nodes, depth=len(history)))
+        if not len(nodes.places) or not blocks.width:
+            return levels
+        if (sum(map(len, levels)) + 2 * len(nodes.places)) * level.itemsize > MAX_NODE_BYTES:
+            raise TooManyNodes(f"The nodes would take over {MAX_NODE_BYTES:,} bytes; grow fewer or smaller trees")
 
-        partial = blocks.units.mapInArrow(count_rows, PARTIAL_SCHEMA)
-        complete = merge_partials(partial, blocks.n_blocks, lambda parts: pack(*add_up(map(unpack, parts))))
-        chosen = complete.mapInArrow(choose_splits, PARTIAL_SCHEMA).toArrow().sort_by("item")
-    return Splits(*map(np.concatenate, zip(*map(unpack, chosen["packed"].to_pylist()))))
+        splits = _best_splits(blocks, nodes, history)
+        if not len(splits.node):
+            return levels
+        parents = nodes.places[splits.node]
+        level["feature"][parents], level["threshold"][parents] = splits.feature, splits.thresholds
+        counts = np.stack((splits.left, level["counts"][parents] - splits.left), axis=1)
+        levels.append(new_nodes(np.repeat(level["tree"][parents], 2), counts.reshape(-1, blocks.n_classes)))
+        history.append(Tests(parents, splits.feature, splits.thresholds))
+        keys = child_keys(keys[parents])
 
 
 def _root_counts(blocks: Blocks, recipes: np.ndarray) -> np.ndarray:
@@ -64,50 +76,100 @@ def _root_counts(blocks: Blocks, recipes: np.ndarray) -> np.ndarray:
     samples, sample_of_tree = np.unique(recipes[["seed", "bootstrap"]], return_inverse=True)
     n_shards, n_classes = blocks.n_shards, blocks.n_classes
 
-    def count_samples(units: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    def count_samples(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
         totals = np.zeros((len(samples), N_FOLDS * n_classes))
-        for _, shard, block in read_units(units):
-            for place in range(shard, len(samples), n_shards):
-                weights = sample_weights(*samples[place], block.ids)
-                totals[place] += np.bincount(block.folds * n_classes + block.codes, weights, totals.shape[1])
+        for batch in filter(len, batches):
+            ids, folds, codes, shards = (column.to_numpy() for column in batch.columns)
+            for place in range(shards[0], len(samples), n_shards):
+                weights = sample_weights(*samples[place], ids)
+                totals[place] += np.bincount(folds * n_classes + codes, weights, totals.shape[1])
         return [totals]
 
-    (totals,) = sum_over_partitions(blocks.units, blocks.n_blocks * n_shards, count_samples)
+    (totals,) = sum_over_partitions(blocks.rows.drop("features"), blocks.n_blocks * n_shards, count_samples)
     by_fold = totals.astype(np.int64).reshape(-1, N_FOLDS, n_classes)[sample_of_tree]
     is_training = np.arange(N_FOLDS) != recipes["held_out_fold"][:, None]
     return (by_fold * is_training[:, :, None]).sum(axis=1)
 
 
-def _may_split(level: np.ndarray, recipes: np.ndarray, depth: int) -> np.ndarray:
-    sizes = level["counts"].sum(axis=1)
-    is_mixed = level["counts"].max(axis=1) < sizes
-    is_large = sizes >= np.maximum(recipes["min_split"], 2 * recipes["min_leaf"])
-    return is_mixed & is_large & (depth < recipes["max_depth"])
-
-
-def _children(parents: np.ndarray, left_counts: np.ndarray) -> np.ndarray:
-    counts = np.stack((left_counts, parents["counts"] - left_counts), axis=1)
-    node_ids = 2 * parents["node_id"][:, None] + [0, 1]
-    return new_nodes(np.repeat(parents["tree"], 2), node_ids.ravel(), counts.reshape(-1, left_counts.shape[1]))
+def _may_split(nodes: OpenNodes, depth: int) -> np.ndarray:
+    sizes = nodes.counts.sum(axis=1)
+    is_mixed = nodes.counts.max(axis=1) < sizes
+    is_large = sizes >= np.maximum(nodes.recipes["min_split"], 2 * nodes.recipes["min_leaf"])
+    return is_mixed & is_large & (depth < nodes.recipes["max_depth"])
 
 
-def grow(blocks: Blocks, recipes: np.ndarray) -> Levels:
-    """One tree per recipe, with bin numbers for thresholds."""
-    levels = [new_nodes(np.arange(len(recipes)), 1, _root_counts(blocks, recipes))]
-    root_sizes = np.maximum(levels[0]["counts"].sum(axis=1), 1)
-    paths = np.empty((len(recipes), 0), dtype=np.int64)
+def _best_splits(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests]) -> Offers:
+    """The best split of every node that has an allowed one. The most promising bins are opened first."""
+    with _offers(blocks, nodes, history, None) as offers:
+        if blocks.n_blocks == 1:
+            return Offers.from_arrow(offers.toArrow(), blocks.n_classes)
+        contenders = _contenders(offers)
+    most_bins = max(MAX_OPENED_BYTES // (8 * (len(Offers._fields) + blocks.n_classes)), 1)
     while True:
-        level = levels[-1]
-        row_shares = level["counts"].sum(axis=1) / root_sizes[level["tree"]]
-        nodes = OpenNodes(recipes.take(level["tree"]), level["node_id"], level["counts"], paths, row_shares)
-        candidates = np.flatnonzero(_may_split(level, nodes.recipes, depth=len(levels) - 1))
-        if not len(candidates) or not blocks.width:
-            return levels
-        if sum(map(len, levels)) + 2 * len(candidates) > MAX_NODES:
-            raise ValueError(f"The trees would exceed {MAX_NODES:,} nodes; grow fewer or shallower trees")
-
-        splits = _find_splits(blocks, nodes.only(candidates))
-        parents = candidates[splits.nodes]
-        level["feature"][parents], level["threshold"][parents] = read_cell_key(splits.tests)
-        levels.append(_children(level.take(parents), splits.left_counts))
-        paths = np.repeat(np.column_stack((paths[parents], splits.tests)), 2, axis=0)
+        bins = contenders.where(~F.col("is_split")).orderBy("node", *BY_MERIT).limit(most_bins)
+        opened = Offers.from_arrow(bins.toArrow(), blocks.n_classes)
+        if not len(opened.node):
+            return Offers.from_arrow(contenders.toArrow(), blocks.n_classes)
+        waiting = contenders.exceptAll(bins) if len(opened.node) == most_bins else contenders.where("is_split")
+        with _offers(blocks, nodes, history, opened) as offers:
+            contenders = _contenders(offers.union(waiting))
+
+
+def _contenders(offers: DataFrame) -> DataFrame:
+    """Each node's best split, and the bins that rank ahead of it."""
+    ahead = Window.partitionBy("node").orderBy(*BY_MERIT).rowsBetween(Window.unboundedPreceding, -1)
+    return checkpoint(offers.withColumn("n_ahead", F.count_if("is_split").over(ahead)).where("n_ahead = 0").drop("n_ahead"))
+
+
+@contextmanager
+def _offers(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], opened: Offers | None) -> Iterator[DataFrame]:
+    """One pass over the rows: the offers of all tried features, or those from within the `opened` bins.
+
+    A single block has nothing to be summed with, so each of its values is a bin and its counts stay in their task.
+    """
+    width, n_classes, is_whole = blocks.width, blocks.n_classes, blocks.n_blocks == 1
+    plain = tuple(nodes), list(map(tuple, history)), opened and tuple(opened)
+    with broadcasting(blocks.rows.sparkSession, plain) as shared:
+
+        def received() -> tuple[OpenNodes, list[Tests], Offers | None]:
+            nodes, history, opened = shared.value
+            return OpenNodes(*nodes), [Tests(*tests) for tests in history], opened and Offers(*opened)
+
+        def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            nodes, history, opened = received()
+            for block in Block.read(batches):
+                for histogram in _histograms(block, nodes, history, opened, width, 0 if is_whole else FIRST_BIN_SHIFT):
+                    yield (make_offers(histogram, nodes, opened) if is_whole else histogram).to_arrow()
+
+        def offer_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            nodes, _, opened = received()
+            for cells in whole_groups(batches, "group"):
+                histogram = Histogram.of([column.to_numpy() for column in cells.columns], n_classes)
+                yield make_offers(histogram, nodes, opened).to_arrow()
+
+        if is_whole:
+            yield blocks.rows.mapInArrow(count_rows, OFFER_SCHEMA)
+        else:
+            cells = blocks.rows.mapInArrow(count_rows, CELL_SCHEMA).repartition("group")
+            summed = cells.groupBy("group", "bin", "code").agg(
+                F.sum("weight").alias("weight"), F.min("low").alias("low"), F.max("high").alias("high")
+            )
+            yield summed.sortWithinPartitions("group", "bin").mapInArrow(offer_splits, OFFER_SCHEMA)
+
+
+def _histograms(
+    block: Block, nodes: OpenNodes, history: Sequence[Tests], opened: Offers | None, width: int, first_shift: int
+) -> Iterator[Histogram]:
+    if opened is None:
+        visits = block.visit_features(nodes, history, width)
+    else:
+        ends = (sortable_pairs(opened.feature, values) for values in (opened.low, opened.high))
+        visits = block.visit_ranges(nodes, history, opened.node, *ends)
+    for groups, entries, weights in visits:
+        if len(entries):
+            values, codes = block.values[entries], block.codes[block.owners[entries]]
+            if opened is None:
+                bins = ordered_bits(values) >> first_shift
+            else:
+                bins = finer_bins(values, opened.low[groups], opened.high[groups])
+            yield Histogram.of([groups, bins, codes, weights, values, values], nodes.counts.shape[1])

@@ -1,171 +1,172 @@
-"""What tasks do for the open nodes of a level: count a block's rows, and pick splits from the merged counts."""
+"""Class counts by value, the splits that they offer, and which bins might hide better ones.
+
+Bins are read off the bits of the values, so they need no pass over the data and are the same in every task. Each bin
+knows its lowest and highest value. A bin of several values is looked into only if a bound shows that a split inside
+it could beat the node's best. The chosen split is therefore the one that sorting all rows would give.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from moodmill.arrays import flatten_lists, run_starts, split_pairs, to_lists
+from moodmill.models.trees.blocks import OpenNodes
+
+CELL_SCHEMA = "group bigint, bin bigint, code bigint, weight bigint, low double, high double"
+OFFER_SCHEMA = "node bigint, impurity double, feature bigint, low double, high double, is_split boolean, left array<bigint>"
+# The first bins keep a value's sign, its exponent and four bits of its mantissa. Each later pass adds eight bits.
+FIRST_BIN_SHIFT, BITS_PER_PASS = 48, 8
+ROUNDING_MARGIN = 1e-12
 
-from moodmill.arrays import offsets_of, ranges, run_starts, slices_by_cost, sorted_distinct
-from moodmill.models.trees.bins import BIN_SPAN, Block, cell_key, read_cell_key
-from moodmill.models.trees.recipes import sample_weights, tried_features
 
-ENTRIES_PER_STEP = 2**15
-CACHED_TESTS = 2**13
-CACHED_COLUMNS = 2**8
+def ordered_bits(values: np.ndarray) -> np.ndarray:
+    """Integers that sort like the given doubles."""
+    bits = values.view(np.int64)
+    return bits ^ (bits >> 63 & np.iinfo(np.int64).max)
 
-# Ascending keys that stand for (node, feature, bin, class), and the weight of the rows under each.
-Histogram = tuple[np.ndarray, np.ndarray]
 
+def finer_bins(values: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The bins of values within a coarser bin that reaches from `lows` to `highs`."""
+    _, span_bits = np.frexp(ordered_bits(highs) - ordered_bits(lows))
+    return ordered_bits(values) - ordered_bits(lows) >> np.maximum(span_bits - BITS_PER_PASS, 0)
 
-class OpenNodes(NamedTuple):
-    """Nodes that may still split. A node's `path` holds the cell key of every ancestor's test, root first."""
 
-    recipes: np.ndarray
-    node_ids: np.ndarray
+class Histogram(NamedTuple):
+    """Occupied bins, consecutive and ascending within each group, with their `counts` as classes x bins."""
+
+    groups: np.ndarray
+    bins: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
     counts: np.ndarray
-    paths: np.ndarray
-    row_shares: np.ndarray
-
-    def only(self, which: slice | np.ndarray) -> OpenNodes:
-        return OpenNodes(*(column[which] for column in self))
-
-
-class Splits(NamedTuple):
-    """For the nodes that split: the cell key of the last bin that goes left, and the rows per class that do."""
-
-    nodes: np.ndarray
-    tests: np.ndarray
-    left_counts: np.ndarray
-
-
-def add_up(parts: Iterable[Sequence[np.ndarray]]) -> Histogram:
-    """The sum of any number of (keys, weights), whose keys may repeat and come in any order."""
-    keys, weights = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(weights[order], starts, dtype=np.int64)
-
-
-class BlockCounter:
-    """Counts the non-zero values of one block for any open nodes."""
-
-    def __init__(self, block: Block, n_classes: int) -> None:
-        self.block, self.n_classes = block, n_classes
-        self.n_rows, self.width = block.rows.n_rows, block.columns.n_rows
-        self._sides = lru_cache(CACHED_TESTS)(_tester(block))
-        self._sample = lru_cache(CACHED_COLUMNS)(lambda seed, bootstrap: sample_weights(seed, bootstrap, block.ids))
-
-    def histogram(self, nodes: OpenNodes) -> Histogram:
-        """A node is counted through its rows or through the columns that it tries, whichever is less to read."""
-        is_small = nodes.row_shares <= nodes.recipes["n_tried"] / self.width
-        first_keys = np.arange(len(is_small)) * self.width * BIN_SPAN * self.n_classes
-        by_row = self._count_by_row(nodes.only(is_small), first_keys[is_small])
-        return add_up([by_row, *self._count_by_column(nodes.only(~is_small), first_keys[~is_small])])
-
-    def _members(self, nodes: OpenNodes) -> np.ndarray:
-        """Per node a bit for every row: whether it is outside the held-out fold and follows the node's path."""
-        folds, fold_of_node = np.unique(nodes.recipes["held_out_fold"], return_inverse=True)
-        members = np.packbits(self.block.folds != folds[:, None], axis=1)[fold_of_node]
-        for own, node_id, path in zip(members, nodes.node_ids.tolist(), nodes.paths.tolist()):
-            for steps_up, test in enumerate(reversed(path)):
-                own &= self._sides(test)[node_id >> steps_up & 1]
-        return members
-
-    def _samples(self, nodes: OpenNodes) -> tuple[np.ndarray, np.ndarray]:
-        """The row weights of the distinct samples that the nodes' trees are grown on, and each node's sample."""
-        recipes = nodes.recipes
-        names = recipes["seed"] * 2 + recipes["bootstrap"]
-        _, firsts, sample_of_node = np.unique(names, return_index=True, return_inverse=True)
-        samples = [self._sample(*recipe) for recipe in recipes[["seed", "bootstrap"]][firsts].tolist()]
-        return np.array(samples, dtype=np.uint8).reshape(-1, self.n_rows), sample_of_node
-
-    def _count_by_row(self, nodes: OpenNodes, first_keys: np.ndarray) -> Histogram:
-        members, (samples, sample_of_node) = self._members(nodes), self._samples(nodes)
-        filled_bytes = np.flatnonzero(members != 0)
-        byte, bit = np.divmod(np.flatnonzero(np.unpackbits(members.take(filled_bytes)).view(bool)), 8)
-        node, row = np.divmod(filled_bytes[byte] * 8 + bit, members.shape[1] * 8)
-        weights = samples[sample_of_node[node], row]
-        node, row, weights = node[weights > 0], row[weights > 0], weights[weights > 0]
-
-        is_tried = np.zeros((len(first_keys), self.width), dtype=bool)
-        is_tried[tried_features(nodes.recipes, nodes.node_ids, self.width)] = True
-        is_tried[nodes.recipes["n_tried"] == self.width] = True
-        stored = self.block.rows.take(row)
-        kept = np.flatnonzero(is_tried.take(np.repeat(node * self.width, stored.lengths) + stored.indices))
-        owners, cells = stored.entry_rows()[kept], cell_key(stored.indices[kept], stored.values[kept])
-        return (first_keys[node] + self.block.codes[row])[owners] + cells * self.n_classes, weights[owners]
-
-    def _count_by_column(self, nodes: OpenNodes, first_keys: np.ndarray) -> Iterator[Histogram]:
-        columns, (samples, sample_of_node) = self.block.columns, self._samples(nodes)
-        weights = np.unpackbits(self._members(nodes), axis=1, count=self.n_rows)
-        for own, sample in zip(weights, sample_of_node):
-            own *= samples[sample]
-        node, feature = tried_features(nodes.recipes, nodes.node_ids, self.width)
-        starts, lengths = columns.offsets[feature], columns.lengths[feature]
-        for part in slices_by_cost(lengths, ENTRIES_PER_STEP):
-            visits = np.repeat(node[part] * self.n_rows, lengths[part])
-            visits += columns.indices.take(ranges(starts[part], lengths[part]))
-            runs = self.block.runs.take(feature[part])
-            sums = np.add.reduceat(weights.take(visits), offsets_of(runs.values)[:-1], dtype=np.int32)
-            yield (np.repeat(first_keys[node[part]], runs.lengths) + runs.indices)[sums > 0], sums[sums > 0]
-
-
-def _tester(block: Block) -> Callable[[int], tuple[np.ndarray, np.ndarray]]:
-    """A function from a test's cell key to the bits of the rows that it sends left and right."""
-
-    @lru_cache(CACHED_COLUMNS)
-    def bins_of(feature: int) -> np.ndarray:
-        stored = slice(*block.columns.offsets[feature : feature + 2])
-        bins = np.zeros(block.rows.n_rows, dtype=block.columns.values.dtype)
-        bins[block.columns.indices[stored]] = block.columns.values[stored]
-        return bins
-
-    def sides(test: int) -> tuple[np.ndarray, np.ndarray]:
-        feature, last_left_bin = read_cell_key(test)
-        left = np.packbits(bins_of(feature) <= last_left_bin)
-        return left, ~left
-
-    return sides
+
+    @classmethod
+    def of(cls, cells: list[np.ndarray], n_classes: int) -> Histogram:
+        """Add up the columns of `CELL_SCHEMA`, whose rows are in that order and may repeat a bin."""
+        groups, bins, codes, weights, lows, highs = cells
+        is_start = np.ones(len(groups), dtype=bool)
+        is_start[1:] = (groups[1:] != groups[:-1]) | (bins[1:] != bins[:-1])
+        starts = np.flatnonzero(is_start)
+        counts = np.bincount(codes * np.int64(len(starts)) + is_start.cumsum() - 1, weights, n_classes * len(starts))
+        extremes = np.minimum.reduceat(lows, starts), np.maximum.reduceat(highs, starts)
+        return cls(groups[starts], bins[starts], *extremes, counts.reshape(n_classes, -1))
+
+    def to_arrow(self) -> pa.RecordBatch:
+        codes, at = np.nonzero(self.counts)
+        columns = self.groups[at], self.bins[at], codes, self.counts[codes, at].astype(np.int64), self.lows[at], self.highs[at]
+        return pa.record_batch(list(columns), [column.split()[0] for column in CELL_SCHEMA.split(",")])
+
+    def with_zeros(self, nodes: OpenNodes) -> Histogram:
+        """For groups that are (node, feature): add a bin for the node's rows that store no value of the feature."""
+        starts = run_starts(self.groups)
+        zeros = nodes.counts.T[:, split_pairs(self.groups[starts])[0]] - np.add.reduceat(self.counts, starts, axis=1)
+        has_zeros = zeros.any(axis=0)
+        at = (starts + np.add.reduceat(self.lows < 0, starts, dtype=np.int64))[has_zeros]
+        added = self.groups[starts[has_zeros]], 0, 0.0, 0.0
+        counts = np.array([np.insert(own, at, more) for own, more in zip(self.counts, zeros[:, has_zeros])])
+        return Histogram(*(np.insert(column, at, values) for column, values in zip(self, added)), counts)
+
+
+class Offers(NamedTuple):
+    """Splits between the values `low` and `high`, or bins from `low` to `high` that may hold a better split.
+
+    `left` has the rows per class below that. For a bin, `impurity` is a lower bound.
+    """
+
+    node: np.ndarray
+    impurity: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    is_split: np.ndarray
+    left: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table, n_classes: int) -> Offers:
+        *plain, left = table.sort_by("node").columns
+        return cls(*(column.to_numpy() for column in plain), flatten_lists(left)[1].to_numpy().reshape(-1, n_classes))
+
+    def to_arrow(self) -> pa.RecordBatch:
+        left = to_lists(np.arange(len(self.left) + 1) * self.left.shape[1], self.left.astype(np.int64).ravel())
+        return pa.record_batch([*self[:-1], left], list(self._fields))
+
+    @property
+    def thresholds(self) -> np.ndarray:
+        """Halfway between the values on either side of a split, or the lower one if no double lies between."""
+        halfway = self.low / 2 + self.high / 2
+        return np.where((self.low <= halfway) & (halfway < self.high), halfway, self.low)
+
+
+def make_offers(histogram: Histogram, nodes: OpenNodes, opened: Offers | None) -> Offers:
+    """Each node's best allowed split in the histogram, and the bins that could beat it.
+
+    The groups are the `opened` bins of an earlier pass, or else (node, feature). Ties go to the lowest feature and value.
+    """
+    if opened is None:
+        histogram = histogram.with_zeros(nodes)
+    groups, _, lows, highs, counts = histogram
+    starts = run_starts(groups)
+    node, feature = split_pairs(groups) if opened is None else (opened.node[groups], opened.feature[groups])
+    running = counts.cumsum(axis=1)
+    carried = running[:, starts] - counts[:, starts] - (0 if opened is None else opened.left[groups[starts]].T)
+    up_to = running - np.repeat(carried, np.diff(starts, append=len(groups)), axis=1)
+    above = nodes.counts.T.take(node, axis=1) - up_to
+    entropy, min_leaf = nodes.recipes["entropy"][node], nodes.recipes["min_leaf"][node]
+
+    impurity = _impurity(up_to, entropy) + _impurity(above, entropy)
+    impurity[np.minimum(up_to.sum(axis=0), above.sum(axis=0)) < min_leaf] = impurity[starts - 1] = np.inf
+    lowest = np.full(len(nodes.places), np.inf)
+    np.minimum.at(lowest, node[starts], np.minimum.reduceat(impurity, starts))
+    tied = np.flatnonzero((impurity == lowest[node]) & (impurity < np.inf))
+    tied = tied[np.lexsort((highs[tied], feature[tied], node[tied]))]
+    best = tied[run_starts(node[tied])]
+
+    wide = np.flatnonzero(lows < highs)
+    below = up_to[:, wide] - counts[:, wide]
+    bounds = _lowest_inside(below, counts[:, wide], above[:, wide], entropy[wide], min_leaf[wide])
+    hopeful = (bounds <= lowest[node[wide]]) & (bounds < np.inf)
+    both = np.append(best, wide[hopeful])
+    return Offers(
+        node[both],
+        np.append(impurity[best], bounds[hopeful]),
+        feature[both],
+        np.append(highs[best], lows[wide[hopeful]]),
+        np.append(lows[best + 1], highs[wide[hopeful]]),
+        np.arange(len(both)) < len(best),
+        np.hstack([up_to[:, best], below[:, hopeful]]).T,
+    )
 
 
 def _impurity(counts: np.ndarray, entropy: np.ndarray) -> np.ndarray:
     """Gini impurity, or entropy where asked, times the number of rows, for counts of classes x cases."""
-    sizes = np.maximum(counts.sum(axis=0), 1)
-    impurity = sizes - np.square(counts, dtype=float).sum(axis=0) / sizes
-    own = counts[:, entropy]
-    impurity[entropy] = -(own * np.log(np.maximum(own, 1) / sizes[entropy])).sum(axis=0)
+    sizes = counts.sum(axis=0)
+    impurity = sizes - np.square(counts).sum(axis=0) / np.maximum(sizes, 1)
+    if entropy.any():
+        own = counts.compress(entropy, axis=1)
+        impurity[entropy] = -sum(own * np.log(np.maximum(own, 1) / np.maximum(sizes[entropy], 1)))
     return impurity
 
 
-def best_splits(histogram: Histogram, nodes: OpenNodes, width: int) -> Splits:
-    """Every node's allowed split of least impurity, halfway between the occupied bins on either side."""
-    keys, weights = histogram
-    n_classes = nodes.counts.shape[1]
-    stored_cells, codes = np.divmod(keys, n_classes)
-    zero_cells = cell_key(sorted_distinct(read_cell_key(stored_cells)[0]), 0)
-    cells = sorted_distinct(np.concatenate((stored_cells, zero_cells)))
-    node_and_feature, bins = read_cell_key(cells)
-    node, starts = node_and_feature // width, run_starts(node_and_feature)
-
-    counts = np.zeros((n_classes, len(cells)), dtype=np.int64)
-    counts[codes, np.searchsorted(cells, stored_cells)] = weights
-    totals = nodes.counts.T.take(node, axis=1)
-    # A feature's zeros are whatever the node holds beyond the stored values.
-    counts[:, bins == 0] = totals[:, starts] - np.add.reduceat(counts, starts, axis=1)
-    # Taking off the previous feature's total makes one running sum start afresh at every feature.
-    counts[:, starts[1:]] -= totals[:, starts[:-1]]
-    left = np.cumsum(counts, axis=1)
-    right = totals - left
-
-    entropy, min_leaf = nodes.recipes["entropy"][node], nodes.recipes["min_leaf"][node]
-    allowed = np.flatnonzero(np.minimum(left.sum(axis=0), right.sum(axis=0)) >= min_leaf)
-    impurity = (_impurity(left, entropy) + _impurity(right, entropy))[allowed]
-    lowest = np.full(len(nodes.node_ids), np.inf)
-    np.minimum.at(lowest, node[allowed], impurity)
-    winners = allowed[impurity == lowest[node[allowed]]]
-    best = winners[run_starts(node[winners])]
-    tests = cell_key(node_and_feature[best] % width, (bins[best] + bins[best + 1] - 1) // 2)
-    return Splits(node[best], tests, left[:, best].T)
+def _lowest_inside(
+    below: np.ndarray, inside: np.ndarray, above: np.ndarray, entropy: np.ndarray, min_leaf: np.ndarray
+) -> np.ndarray:
+    """A lower bound on the impurity of any allowed split within a bin; infinite if the bin's edges do as well.
+
+    Two bounds hold. Rows never lower the impurity of the side that they join. And the gain of a split is at most
+    a sum of squares of how far each class on the left departs from its share of the node, which is linear in the
+    rows taken from the bin. Within a bin of one class the impurity is concave, so it is lowest at an edge.
+    """
+    totals = below + inside + above
+    n_below, n_inside, n_above, n_rows = (part.sum(axis=0) for part in (below, inside, above, totals))
+    fewest, most = np.maximum(n_below + 1, min_leaf), n_rows - np.maximum(n_above + 1, min_leaf)
+    shares = totals / n_rows
+    excess = below - n_below * shares
+    departures = np.maximum(np.square(excess + inside * (1 - shares)), np.square(excess - (n_inside - inside) * shares))
+    evenness = np.maximum(np.minimum(fewest * (n_rows - fewest), most * (n_rows - most)), 1) / n_rows
+    most_gain = (departures / np.where(entropy & (shares > 0), shares, 1)).sum(axis=0) / evenness
+    bounds = np.maximum(_impurity(totals, entropy) - most_gain, _impurity(below, entropy) + _impurity(above, entropy))
+    edges_suffice = (inside.max(axis=0) == n_inside) & (np.minimum(n_below, n_above) >= min_leaf)
+    return np.where(edges_suffice | (fewest > most), np.inf, bounds - ROUNDING_MARGIN * n_rows)

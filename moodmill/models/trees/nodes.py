@@ -1,8 +1,7 @@
 """Grown trees as arrays, and the class shares that they give to rows.
 
-A forest is a list of levels, each an array of nodes sorted by tree and node id. The root's id is 1, and node k
-sends a row to 2k if its `feature` is at most `threshold`, else to 2k + 1. So the children of a level's n-th split
-are the nodes 2n and 2n + 1 of the next level.
+A forest is a list of levels, each an array of nodes sorted by tree. The children of a level's n-th split are the
+nodes 2n and 2n + 1 of the next level; a row goes to the first if its `feature` is at most `threshold`.
 """
 
 from __future__ import annotations
@@ -12,28 +11,28 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from moodmill.arrays import SparseRows, offsets_of, slices_by_cost
+from moodmill.arrays import SparseRows, offsets_of, slices_by_cost, sorted_distinct
 
 LEAF = -1
-MAX_DEPTH = 30
+ANY_DEPTH = 2**31 - 1
 VISITS_PER_STEP = 2**15
+TESTED_VALUES_PER_STEP = 2**24
 
 Levels = list[np.ndarray]
 # The greatest depth, and the least number of training rows that a node needs in order to split.
 Pruning = tuple[int, int]
 
 
-def new_nodes(tree: np.ndarray, node_id: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+def new_nodes(tree: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Leaves with the given training rows per class."""
     fields = [
         ("tree", np.int32),
-        ("node_id", np.int32),
         ("feature", np.int32),
         ("threshold", float),
         ("counts", np.int64, counts.shape[1:]),
     ]
     nodes = np.zeros(len(tree), np.dtype(fields, align=True))
-    nodes["tree"], nodes["node_id"], nodes["counts"], nodes["feature"] = tree, node_id, counts, LEAF
+    nodes["tree"], nodes["counts"], nodes["feature"] = tree, counts, LEAF
     return nodes
 
 
@@ -53,19 +52,34 @@ def pruned(levels: Levels, max_depth: int, min_split: int) -> Levels:
         kept.append(level[is_reached])
         kept[-1]["feature"][~may_split[is_reached]] = LEAF
         is_reached = np.repeat(may_split[level["feature"] != LEAF], 2)
-    return kept
+    return [level for level in kept if len(level)]
 
 
-def _leaves(columns: SparseRows, n_rows: int, levels: Levels) -> np.ndarray:
-    """Per tree and row, the position of the row's leaf among the nodes of all levels."""
+def left_children(levels: Levels) -> np.ndarray:
+    """For the nodes of all levels in turn, the position of the left child among them; a leaf's own position."""
+    is_split = np.concatenate(levels)["feature"] != LEAF
+    return np.where(is_split, len(levels[0]) + 2 * offsets_of(is_split)[:-1], np.arange(len(is_split)))
+
+
+def row_steps(n_rows: int, levels: Levels) -> Iterator[slice]:
+    """Stretches of rows that are few enough to spell out all the features that the trees test."""
+    return slices_by_cost(np.full(n_rows, len(_tested_features(levels)) + 1), TESTED_VALUES_PER_STEP)
+
+
+def _tested_features(levels: Levels) -> np.ndarray:
+    return sorted_distinct(np.concatenate([level["feature"][level["feature"] != LEAF] for level in levels]))
+
+
+def _leaves(tested: np.ndarray, columns: SparseRows, n_rows: int, levels: Levels) -> np.ndarray:
+    """Per tree and row, the position of the row's leaf, given the `columns` of the `tested` features."""
     nodes, n_trees = np.concatenate(levels), len(levels[0])
     is_split = nodes["feature"] != LEAF
     # A leaf is its own left child and sends nothing to the right, so rows that reach it simply stay.
-    left_child = np.where(is_split, n_trees + 2 * offsets_of(is_split)[:-1], np.arange(len(nodes)))
+    left_child = left_children(levels)
     thresholds = np.where(is_split, nodes["threshold"], np.inf)
 
     features, lines = np.unique(nodes["feature"][is_split], return_inverse=True)
-    used = columns.take(features)
+    used = columns.take(tested.searchsorted(features))
     values = np.zeros((len(features), n_rows), dtype=used.values.dtype)
     values[used.entry_rows(), used.indices] = used.values
     first_value = np.zeros(len(nodes), dtype=np.int64)
@@ -90,15 +104,16 @@ def _node_shares(levels: Levels, prunings: Sequence[Pruning]) -> np.ndarray:
     return np.concatenate(shares)
 
 
-def accumulate_shares(
-    rows: SparseRows, width: int, levels: Levels, prunings: Sequence[Pruning]
-) -> Iterator[np.ndarray]:
+def accumulate_shares(rows: SparseRows, levels: Levels, prunings: Sequence[Pruning]) -> Iterator[np.ndarray]:
     """After each tree, the class shares summed over the trees so far, as rows x prunings x classes."""
-    columns = rows.transposed(width)
+    tested = _tested_features(levels)
+    places = tested.searchsorted(rows.indices)
+    places[np.append(tested, LEAF)[places] != rows.indices] = len(tested)
+    columns = rows._replace(indices=places).transposed(len(tested) + 1)
     total = np.zeros((rows.n_rows, len(prunings), levels[0]["counts"].shape[1]))
     for part in slices_by_cost(np.full(len(levels[0]), rows.n_rows), VISITS_PER_STEP):
         trees = some_trees(levels, part.start, part.stop)
         shares = _node_shares(trees, prunings)
-        for leaves in _leaves(columns, rows.n_rows, trees):
+        for leaves in _leaves(tested, columns, rows.n_rows, trees):
             total += shares.take(leaves, axis=0)
             yield total

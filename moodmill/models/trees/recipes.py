@@ -1,6 +1,6 @@
 """How each tree is grown, and the random choices that follow from its seed.
 
-The choices are hashes of the seed and a row's or node's id, so every task derives the same ones by itself.
+The choices are hashes of the seed and a row's id or a node's key, so every task derives the same ones by itself.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from itertools import count
 
 import numpy as np
 
-from moodmill.arrays import places_in_runs, ranges
+from moodmill.arrays import places_in_runs, ranges, scrambled
 from moodmill.functions.hashing import SEED
-from moodmill.models.trees.nodes import MAX_DEPTH, Pruning
+from moodmill.models.trees.nodes import ANY_DEPTH, Pruning
 from moodmill.operators.sampling import NO_FOLD
 
 CRITERIA = ("gini", "entropy")
@@ -28,6 +28,7 @@ RECIPE = np.dtype(
         ("max_depth", np.int32),
         ("min_split", np.int32),
         ("min_leaf", np.int32),
+        ("shard", np.int32),
     ],
     align=True,
 )
@@ -35,7 +36,10 @@ RECIPE = np.dtype(
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`max_features` is how many random features a split tries: sqrt, log2, a count, a share or None for all."""
+    """`max_features` is how many random features a split tries: sqrt, log2, a count, a share or None for all.
+
+    A `max_depth` of None sets no limit; every level takes a pass over the rows.
+    """
 
     n_estimators: int = 1
     criterion: str = "gini"
@@ -51,12 +55,12 @@ class ForestSettings:
             raise ValueError(f"Unknown criterion {self.criterion!r}; choose from {CRITERIA}")
         if isinstance(self.max_features, str) and self.max_features not in ("sqrt", "log2"):
             raise ValueError(f"Unknown max_features {self.max_features!r}")
-        if min(self.n_estimators, self.min_samples_leaf) < 1 or not 0 <= self.pruning[0] <= MAX_DEPTH:
-            raise ValueError(f"Expected a tree or more, a row or more per leaf and depth <= {MAX_DEPTH}")
+        if min(self.n_estimators, self.min_samples_leaf) < 1 or self.pruning[0] < 0:
+            raise ValueError("Expected a tree or more, a row or more per leaf and a depth of 0 or more")
 
     @property
     def pruning(self) -> Pruning:
-        return MAX_DEPTH if self.max_depth is None else self.max_depth, self.min_samples_split
+        return ANY_DEPTH if self.max_depth is None else self.max_depth, self.min_samples_split
 
     def _n_tried(self, width: int) -> int:
         if isinstance(self.max_features, float):
@@ -79,10 +83,12 @@ class ForestSettings:
 
 def _random_bits(seeds: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """64 random bits per (seed, key), from the SplitMix64 generator."""
-    bits = seeds.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + keys.astype(np.uint64)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> 31)
+    return scrambled(seeds.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + keys.astype(np.uint64))
+
+
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """The keys of each node's left and right child. A key is a hash of the path from the root, at any depth."""
+    return (scrambled(keys)[:, None] + np.array([1, 2], dtype=np.uint64)).ravel()
 
 
 def sample_weights(seed: int, bootstrap: bool, row_ids: np.ndarray) -> np.ndarray:
@@ -94,16 +100,16 @@ def sample_weights(seed: int, bootstrap: bool, row_ids: np.ndarray) -> np.ndarra
     return (draws > (cumulative * 2**32).astype(np.uint32)[:, None]).sum(axis=0, dtype=np.uint8)
 
 
-def tried_features(recipes: np.ndarray, node_ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def tried_features(recipes: np.ndarray, keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(node, feature) for the distinct random features of those nodes that do not try all of them.
 
     A node's features are a random arithmetic progression modulo a prime.
     """
     prime = next(n for n in count(max(width, 2)) if all(n % d for d in range(2, math.isqrt(n) + 1)))
-    bits, wanted = _random_bits(recipes["seed"], node_ids), recipes["n_tried"]
+    bits, wanted = _random_bits(recipes["seed"], keys), recipes["n_tried"]
     start, stride = (bits % prime).astype(np.int64), ((bits >> 32) % (prime - 1)).astype(np.int64) + 1
     n_steps = np.where(wanted < width, wanted + (prime - width), 0)
-    node = np.repeat(np.arange(len(node_ids)), n_steps)
+    node = np.repeat(np.arange(len(keys)), n_steps)
     feature = (start[node] + stride[node] * ranges(np.zeros_like(start), n_steps)) % prime
     node, feature = node[feature < width], feature[feature < width]
     kept = places_in_runs(node) < wanted[node]

@@ -1,4 +1,4 @@
-"""Combining the array-valued partial results that the tasks of an iterative fit produce."""
+"""Summing the array-valued partial results that the tasks of an iterative fit produce."""
 
 from __future__ import annotations
 
@@ -7,72 +7,71 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.arrays import pack, unpack
-from moodmill.execution import parallelism, task_count
+from moodmill.arrays import dense_rows, run_starts, to_lists
+from moodmill.execution import task_count
 
-PARTIAL_SCHEMA = "item int, part int, packed binary"
-FAN_IN = 8
-MOST_PARTITIONS_PER_CORE = 4
-
-
-def partial_result(item: int, part: int, packed: bytes) -> pa.RecordBatch:
-    """What part `part` of the data contributes to result `item`, as a row of `PARTIAL_SCHEMA`."""
-    columns = [pa.array([item], pa.int32()), pa.array([part], pa.int32()), pa.array([packed], pa.binary())]
-    return pa.record_batch(columns, ["item", "part", "packed"])
-
-
-def _in_part_order(partials: pa.Table) -> list[pa.Buffer]:
-    return [partials["packed"][row].as_buffer() for row in np.argsort(partials["part"].to_numpy())]
-
-
-def merge_partials(
-    partials: DataFrame, n_parts: int, merge: Callable[[list[pa.Buffer]], bytes], down_to: int = 1
-) -> DataFrame:
-    """Merge each item's parts in a tree, until at most `down_to` are left.
-
-    No task sees more than `FAN_IN` parts of an item, and parts merge in a fixed order, so floating-point
-    sums come out the same in every run.
-    """
-
-    def merge_group(key: tuple, group: pa.Table) -> pa.Table:
-        merged = merge(_in_part_order(group))
-        return pa.Table.from_batches([partial_result(key[0].as_py(), key[1].as_py(), merged)])
-
-    while n_parts > down_to:
-        parents = partials.withColumn("parent", F.floor(F.col("part") / FAN_IN))
-        partials = parents.groupBy("item", "parent").applyInArrow(merge_group, PARTIAL_SCHEMA)
-        n_parts = math.ceil(n_parts / FAN_IN)
-    return partials
+PARTIAL_SCHEMA = "item int, shape array<int>, line int, values array<double>"
+VALUES_PER_LINE = 64
+# Up to this many partial results are collected as they are, which spares each pass a shuffle.
+MOST_COLLECTED_PARTS = 8
 
 
 def arrange_for_passes(frame: DataFrame, key: str, n_rows: int, least_rows_per_task: int) -> tuple[DataFrame, int]:
-    """The rows in a fixed arrangement, so that reruns sum in the same order, and the number of partitions.
+    """The rows in a fixed arrangement, so that each task sums them in the same order, and the number of partitions.
 
-    Every partition returns a result as large as the model in every pass, so there are never more than a few
-    per core, and none that is too small to be worth its result.
+    Every partition returns a result as large as the model in every pass, so none is too small to be worth that.
     """
-    spark = frame.sparkSession
     worthwhile = max(math.ceil(n_rows / least_rows_per_task), 1)
-    n_partitions = min(task_count(spark, n_rows), MOST_PARTITIONS_PER_CORE * parallelism(spark), worthwhile)
+    n_partitions = min(task_count(frame.sparkSession, n_rows), worthwhile)
     return frame.repartition(n_partitions, key).sortWithinPartitions(key), n_partitions
 
 
-def _add_up(parts: list[pa.Buffer]) -> list[np.ndarray]:
-    return [sum(arrays) for arrays in zip(*map(unpack, parts))]
-
-
 def sum_over_partitions(
-    frame: DataFrame, n_partitions: int, summarise: Callable[[Iterator[pa.RecordBatch]], list[np.ndarray]]
+    frame: DataFrame, n_partitions: int, summarise: Callable[[Iterator[pa.RecordBatch]], list[np.ndarray | None]]
 ) -> list[np.ndarray]:
-    """The element-wise sums of the model-sized arrays that `summarise` returns for each partition."""
+    """The element-wise sums, as doubles, of the model-sized arrays that `summarise` returns for each partition.
 
-    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield partial_result(0, TaskContext.get().partitionId(), pack(*summarise(batches)))
+    The arrays travel as short lines of numbers, without the lines that are all zero, and Spark sums them by line.
+    A partition that adds nothing to an array may give None for it, as long as some other partition does not.
+    """
 
-    partials = frame.mapInArrow(summarise_partition, PARTIAL_SCHEMA)
-    merged = merge_partials(partials, n_partitions, lambda parts: pack(*_add_up(parts)), down_to=FAN_IN)
-    return _add_up(_in_part_order(merged.toArrow()))
+    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_as_lines(item, array) for item, array in enumerate(summarise(batches)) if array is not None)
+
+    lines = frame.mapInArrow(summarise_partition, PARTIAL_SCHEMA)
+    if n_partitions > MOST_COLLECTED_PARTS:
+        sums = ", ".join(f"sum(values[{place}])" for place in range(VALUES_PER_LINE))
+        lines = lines.groupBy("item", "shape", "line").agg(F.expr(f"array({sums})").alias("values"))
+        lines = lines.sortWithinPartitions("item")
+    return _add_up(lines.toArrow())
+
+
+def _padded_lines(n_values: int) -> np.ndarray:
+    return np.zeros((n_values // VALUES_PER_LINE + 1, VALUES_PER_LINE))
+
+
+def _as_lines(item: int, array: np.ndarray) -> pa.RecordBatch:
+    lines = _padded_lines(array.size)
+    lines.reshape(-1)[: array.size] = array.ravel()
+    kept = np.flatnonzero(np.append(True, lines[1:].any(axis=1))).astype(np.int32)
+    bounds = np.arange(len(kept) + 1)
+    shapes = to_lists(bounds * array.ndim, np.tile(np.array(array.shape, np.int32), len(kept)))
+    columns = [np.full(len(kept), item, np.int32), shapes, kept, to_lists(bounds * VALUES_PER_LINE, lines[kept].ravel())]
+    return pa.record_batch(columns, ["item", "shape", "line", "values"])
+
+
+def _add_up(lines: pa.Table) -> list[np.ndarray]:
+    """A collected batch comes from one partition, so it holds no line of an item twice."""
+    shapes, totals = {}, {}
+    for batch in lines.to_batches():
+        bounds = np.append(run_starts(batch["item"].to_numpy()), len(batch))
+        for own in (batch[start:stop] for start, stop in zip(bounds, bounds[1:])):
+            item = own["item"][0].as_py()
+            if item not in totals:
+                shapes[item] = own["shape"][0].as_py()
+                totals[item] = _padded_lines(math.prod(shapes[item]))
+            totals[item][own["line"].to_numpy()] += dense_rows(own["values"])
+    return [totals[item].reshape(-1)[: math.prod(shape)].reshape(shape) for item, shape in sorted(shapes.items())]
