@@ -1,7 +1,8 @@
-"""Cells for dense vectors: the boxes of a k-d tree.
+"""Cells for dense vectors: the boxes of a k-d tree in a few dimensions, and plain tiles in many.
 
-A query searches its own box first, and then only the boxes that come closer to it than its k-th neighbour
-so far. In a few dimensions that is a handful of boxes however large the table is.
+With boxes, a query searches its own first, and then only those that come closer to it than its k-th neighbour so
+far, which is a handful however large the table is. In many dimensions nearly every box comes that close. An exact
+search then has to weigh all pairs, and does so in one pass with as little copying as tiles of bounded size allow.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moodmill.arrays import dense_rows, slices_by_cost
+from moodmill.arrays import dense_rows
 from moodmill.execution import parallelism, task_count
 from moodmill.functions.hashing import SEED, random_fraction
 from moodmill.operators.neighbours.metric import Metric, Probe
-from moodmill.operators.neighbours.shortlist import Shortlist
+from moodmill.operators.neighbours.shortlist import CANCELLATION, Shortlist
 from moodmill.operators.neighbours.tiles import with_cells
 
 POINTS_PER_BOX_AND_DIMENSION = 64
@@ -27,11 +28,7 @@ SMALLEST_BOX = 64
 SAMPLED_PER_BOX = 32
 MAX_SAMPLED_VALUES = 2**23
 VALUES_PER_TASK = 2**19
-DISTANCES_PER_BLOCK = 2**15
-CANCELLATION = 1e-12
-# An approximate search covers this multiple of the distance that a neighbour is expected to lie away along
-# the axes that the tree cuts.
-APPROXIMATE_REACH = 0.8
+POINTS_PER_SLICE = 2**16
 
 NODE = np.dtype([("axis", np.int32), ("cut", float), ("low", float), ("high", float)])
 
@@ -78,6 +75,24 @@ def _other_boxes(nodes: np.ndarray, points: np.ndarray, limits: np.ndarray, metr
     return rows[len(points) :], at[len(points) :]
 
 
+def compare_all_dense(cell: int, queries: pa.Table, known: pa.Table, best: Shortlist) -> None:
+    """Have `best` consider every pair of a tile."""
+    metric, ours, theirs = best.probe.metric, dense_rows(queries["vector"]), dense_rows(known["vector"])
+    axes, squares = theirs.T.copy(), np.square(theirs).sum(axis=1)
+
+    def bounds(query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        block = ours[query]
+        if metric.p == 2:
+            apart, products = np.square(block).sum(axis=1)[:, None] + squares, 2 * block @ axes
+            return apart * (1 - CANCELLATION) - products, apart * (1 + CANCELLATION) - products
+        exact = np.zeros((len(block), len(theirs)))
+        for positions, axis in zip(block.T, axes):
+            exact += metric.power(positions[:, None] - axis)
+        return exact, exact
+
+    best.consider_all(bounds, lambda query, other: metric.power(ours[query] - theirs[other]).sum(axis=1))
+
+
 @dataclass(frozen=True)
 class BoxIndex:
     """One k-d tree per scope. A scope too small to be sampled is a single box."""
@@ -120,33 +135,37 @@ class BoxIndex:
             return self.place_candidates(points, probe)
         limits, visits = probe.metric.power_limit(points["radius"].to_numpy()), []
         for rows, vectors, nodes in self._by_scope(points):
-            share_of_axes = min(len(nodes).bit_length() / vectors.shape[1], 1.0)
-            reach = 1.0 if probe.exact else APPROXIMATE_REACH**probe.metric.p * share_of_axes
-            visitors, boxes = _other_boxes(nodes, vectors, reach * limits[rows], probe.metric)
+            visitors, boxes = _other_boxes(nodes, vectors, limits[rows], probe.metric)
             visits.append((rows[visitors], boxes))
         return with_cells(points, *map(np.concatenate, zip(*visits)))
 
-    def compare(self, cell: int, queries: pa.Table, known: pa.Table, best: Shortlist) -> None:
-        metric, ours, theirs = best.probe.metric, dense_rows(queries["vector"]), dense_rows(known["vector"])
-        everyone, axes, squares = np.arange(len(theirs)), theirs.T.copy(), np.square(theirs).sum(axis=1)
-        last = min(best.probe.k, len(theirs)) - 1
-
-        def bounds(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """The power sums from below and from above. A matrix product is quick, but cancels digits."""
-            if metric.p == 2:
-                apart, products = np.square(block).sum(axis=1)[:, None] + squares, 2 * block @ axes
-                return apart * (1 - CANCELLATION) - products, apart * (1 + CANCELLATION) - products
-            exact = np.zeros((len(block), len(theirs)))
-            for positions, axis in zip(block.T, axes):
-                exact += metric.power(positions[:, None] - axis)
-            return exact, exact
-
-        def hopeful_pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for part in slices_by_cost(np.full(len(ours), len(theirs)), DISTANCES_PER_BLOCK):
-                query, (lower, upper) = np.arange(part.start, part.stop), bounds(ours[part])
-                upper = np.where(best.is_barred(query[:, None], everyone), np.inf, upper)
-                kth = metric.power_limit(metric.distance(np.partition(upper, last, axis=1)[:, last]))
-                rows, candidate = np.nonzero(lower <= np.minimum(best.limits[query], kth)[:, None])
-                yield query[rows], candidate
-
-        best.consider(hopeful_pairs(), lambda query, other: metric.power(ours[query] - theirs[other]).sum(axis=1))
+    compare = staticmethod(compare_all_dense)
+
+
+@dataclass(frozen=True)
+class TileIndex:
+    """Both sides are dealt into `n_slices`, and every slice of queries meets every slice of candidates."""
+
+    n_slices: int
+
+    @classmethod
+    def build(cls, candidates: DataFrame, n_points: int, n_values: int) -> TileIndex:
+        for_all_cores = math.sqrt(parallelism(candidates.sparkSession))
+        return cls(math.ceil(max(for_all_cores, n_points / POINTS_PER_SLICE)))
+
+    @property
+    def n_tasks(self) -> int:
+        return self.n_slices**2
+
+    def _along(self, points: pa.RecordBatch, own_step: int, other_step: int) -> pa.RecordBatch:
+        own_slices = points["point"].field("high").to_numpy() % self.n_slices
+        cells = own_slices[:, None] * own_step + np.arange(self.n_slices) * other_step
+        return with_cells(points, np.repeat(np.arange(points.num_rows), self.n_slices), cells.ravel())
+
+    def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
+        return self._along(points, 1, self.n_slices)
+
+    def place_queries(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
+        return self._along(points, self.n_slices, 1)
+
+    compare = staticmethod(compare_all_dense)

@@ -42,10 +42,9 @@ class Probe(NamedTuple):
     """One of the two steps of a search.
 
     The `first` looks where neighbours are likely. In the second, queries carry the `radius` of their k-th
-    neighbour so far and look wherever a closer one can be or, unless `exact`, is likely to be.
+    neighbour so far and look wherever a closer one can be.
     """
 
     metric: Metric
     k: int
     first: bool
-    exact: bool

@@ -3,30 +3,30 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from moodmill.execution import checkpoint, concurrently, task_count
-from moodmill.functions.hashing import fingerprint
+from moodmill.functions.hashing import SEED, fingerprint
 from moodmill.functions.vectors import to_dense
 from moodmill.operators.lookup import salted_join
-from moodmill.operators.neighbours.dense import BoxIndex
+from moodmill.operators.neighbours.approximate import nearly_nearest
+from moodmill.operators.neighbours.dense import BoxIndex, TileIndex
 from moodmill.operators.neighbours.metric import Metric, Probe
 from moodmill.operators.neighbours.shortlist import merge_neighbours
 from moodmill.operators.neighbours.sparse import TermIndex, with_anchors
-from moodmill.operators.neighbours.tiles import CellIndex, probe_cells
+from moodmill.operators.neighbours.tiles import CellIndex, is_dense, probe_cells
 from moodmill.operators.ranking import first_rows
 from moodmill.operators.sampling import NO_FOLD
 
 MAX_DENSE_WIDTH = 64
+MAX_BOXED_WIDTH = 16
 POINTS_PER_MERGE = 50_000
-# Among so few candidates an approximate search would save nothing.
-ALWAYS_EXACT_UP_TO = 1_000
 
 
 def searchable(features: Column, width: int) -> Column:
@@ -51,15 +51,11 @@ class Points(NamedTuple):
         kept = first_rows(keyed.select(*own, "vector", member.alias("member")), ["point"], ["member.id"], k)
         members = F.sort_array(F.collect_list("member").over(Window.partitionBy("point")))
         table = checkpoint(kept.withColumn("members", members).where("place = 1").drop("member", "place"))
-        values = "vector" if _is_dense(keyed) else "vector.values"
+        values = "vector" if is_dense(keyed) else "vector.values"
         n_points, n_values = table.agg(F.count("*"), F.sum(F.size(values))).first()
         return cls(table, n_points, n_values or 0)
 
 
-def _is_dense(rows: DataFrame) -> bool:
-    return isinstance(rows.schema["vector"].dataType, ArrayType)
-
-
 def _keyed(rows: DataFrame, scope: Column, fold: Column) -> DataFrame:
     marked = rows.withColumns({"_scope": scope.cast("bigint"), "_fold": fold.cast("int")})
     return marked.withColumn("_point", fingerprint("_scope", "_fold", "vector"))
@@ -78,7 +74,6 @@ class NeighbourSearch:
     n_queries: int
     query_points: Points
     candidate_points: Points
-    index: CellIndex
     k: int
     skip_self: bool = False
     skip_own_fold: bool = False
@@ -89,15 +84,15 @@ class NeighbourSearch:
         return cls._prepare([_keyed(side, F.lit(0), F.lit(0)) for side in (queries, candidates)], k)
 
     @classmethod
-    def among(cls, rows: DataFrame, k: int, same_label: bool = False) -> NeighbourSearch:
-        """Search among the other rows of the same table, or only among those with the same `label`."""
-        scope = F.xxhash64("label") if same_label else F.lit(0)
-        return cls._prepare([_keyed(rows, scope, F.lit(0))], k, skip_self=True)
+    def among(cls, rows: DataFrame, k: int, within: Sequence[str] = ()) -> NeighbourSearch:
+        """Search among the other rows of the same table that agree in the columns `within`."""
+        return cls._prepare([_keyed(rows, F.xxhash64(F.lit(0), *within), F.lit(0))], k, skip_self=True)
 
     @classmethod
-    def across_folds(cls, rows: DataFrame, k: int) -> NeighbourSearch:
-        """Search among the rows with another `fold`, which cross-validates all folds in one join."""
-        return cls._prepare([_keyed(rows, F.lit(0), F.col("fold"))], k, skip_own_fold=True)
+    def across_folds(cls, rows: DataFrame, k: int, queries: DataFrame | None = None) -> NeighbourSearch:
+        """Search for `queries`, by default `rows`, among the rows with another `fold`: all folds in one join."""
+        sides = [rows] if queries is None else [queries, rows]
+        return cls._prepare([_keyed(side, F.lit(0), F.col("fold")) for side in sides], k, skip_own_fold=True)
 
     @classmethod
     def _prepare(
@@ -106,38 +101,47 @@ class NeighbourSearch:
         queries = sides[0]
         collapses = (partial(Points.collapse, side, k + skip_self) for side in sides)
         n_queries, *points = concurrently(queries.sparkSession, queries.count, *collapses)
-        known = points[-1]
-        index = (BoxIndex if _is_dense(queries) else TermIndex).build(*known)
-        return cls(queries, n_queries, points[0], known, index, k, skip_self, skip_own_fold)
+        return cls(queries, n_queries, points[0], points[-1], k, skip_self, skip_own_fold)
+
+    @cached_property
+    def index(self) -> CellIndex:
+        """What an exact search looks candidates up in."""
+        known = self.candidate_points
+        if not is_dense(known.table):
+            return TermIndex.build(*known)
+        return (BoxIndex if known.n_values <= MAX_BOXED_WIDTH * known.n_points else TileIndex).build(*known)
 
-    def find(self, metric: Metric, exact: bool = True) -> DataFrame:
+    def find(self, metric: Metric, exact: bool = True, seed: int = SEED) -> DataFrame:
         """The queries with `neighbours`: up to k structs (`distance`, `id` and any `label`), nearest first.
 
-        Distances are rounded to nine decimals and ties go to the smaller id. Without `exact`, cells that are
-        unlikely to matter are skipped; the distances are still true, but a few neighbours may be missed.
+        Distances are rounded to nine decimals and ties go to the smaller id. Without `exact`, the distances are still
+        true, but a few neighbours may be missed; which ones depends on the data and `seed` alone.
         """
-        exact = exact or self.candidate_points.n_points <= ALWAYS_EXACT_UP_TO
-        probe = Probe(metric, self.k + self.skip_self, first=True, exact=exact)
+        probe = Probe(metric, self.k + self.skip_self, first=True)
         barred = F.col("fold") if self.skip_own_fold else F.lit(NO_FOLD)
         queries = self.query_points.table.select("point", "scope", barred.alias("barred_fold"), "vector")
-        known = self.candidate_points.table
-        n_points = max(self.query_points.n_points, self.candidate_points.n_points)
-        unlimited = F.lit(math.inf)
-
-        likely = with_anchors(known, probe) if isinstance(self.index, TermIndex) else known
-        first = probe_cells(queries.withColumn("radius", unlimited), likely, n_points, self.index, probe)
-        so_far = checkpoint(self._closest(first, probe.k))
-        radii = so_far.select("point", F.get("neighbours", probe.k - 1)["distance"].alias("radius"))
-        bounded = queries.join(radii, "point", "left").withColumn("radius", F.coalesce("radius", unlimited))
-        second = probe_cells(bounded, known, n_points, self.index, probe._replace(first=False))
-        answers = self._closest(second.unionByName(so_far), probe.k).withColumnRenamed("point", "_point")
+        sides = queries, self.candidate_points.table, max(self.query_points.n_points, self.candidate_points.n_points)
+        answers = self._nearest(*sides, probe) if exact else nearly_nearest(*sides, probe, seed)
 
         found = F.coalesce("neighbours", F.array().cast(answers.schema["neighbours"].dataType))
         if self.skip_self:
             found = F.slice(F.filter(found, lambda neighbour: neighbour["id"] != F.col("id")), 1, self.k)
-        answered = salted_join(self.queries, answers, "_point", ["id"], self.n_queries)
+        by_point = answers.withColumnRenamed("point", "_point")
+        answered = salted_join(self.queries, by_point, "_point", ["id"], self.n_queries)
         return answered.withColumn("neighbours", found).drop("_point", "_scope", "_fold")
 
+    def _nearest(self, queries: DataFrame, known: DataFrame, n_points: int, probe: Probe) -> DataFrame:
+        index, unlimited = self.index, F.lit(math.inf)
+        likely = with_anchors(known, probe) if isinstance(index, TermIndex) else known
+        first = probe_cells(queries.withColumn("radius", unlimited), likely, n_points, index, probe)
+        if isinstance(index, TileIndex):
+            return self._closest(first, probe.k)
+        so_far = checkpoint(self._closest(first, probe.k))
+        radii = so_far.select("point", F.get("neighbours", probe.k - 1)["distance"].alias("radius"))
+        bounded = queries.join(radii, "point", "left").withColumn("radius", F.coalesce("radius", unlimited))
+        second = probe_cells(bounded, known, n_points, index, probe._replace(first=False))
+        return self._closest(second.unionByName(so_far), probe.k)
+
     def _closest(self, found: DataFrame, k: int) -> DataFrame:
         n_tasks = task_count(found.sparkSession, self.query_points.n_points, POINTS_PER_MERGE)
         return merge_neighbours(found.repartition(n_tasks, "point"), k)

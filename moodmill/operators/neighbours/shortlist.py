@@ -8,12 +8,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moodmill.arrays import flatten_lists, pair_keys, places_in_runs, run_starts, sorted_distinct, split_pairs, to_lists
+from moodmill.arrays import (
+    flatten_lists,
+    pair_keys,
+    places_in_runs,
+    run_starts,
+    slices_by_cost,
+    sorted_distinct,
+    split_pairs,
+    to_lists,
+)
 from moodmill.operators.neighbours.metric import Probe
 
 PAIRS_PER_STEP = 2**17
+DISTANCES_PER_BLOCK = 2**15
+# The share of two power sums that may be lost when what the vectors have in common is taken off them.
+CANCELLATION = 1e-12
 
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Bounds = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def _k_smallest(owners: np.ndarray, distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -56,6 +69,22 @@ class Shortlist:
                 waiting, n_waiting = [self._pairs[:0]], 0
         self._admit(np.concatenate(waiting), measure)
 
+    def consider_all(self, bounds: Bounds, measure: Measure) -> None:
+        """Take in every pair. `bounds` gives some queries' power sums to all candidates, from below and above."""
+        metric, everyone = self.probe.metric, np.arange(len(self._folds))
+        last = min(self.probe.k, len(everyone)) - 1
+
+        def hopeful_pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for part in slices_by_cost(np.full(len(self.limits), len(everyone)), DISTANCES_PER_BLOCK):
+                query = np.arange(part.start, part.stop)
+                lower, upper = bounds(query)
+                upper = np.where(self.is_barred(query[:, None], everyone), np.inf, upper)
+                kth = metric.power_limit(metric.distance(np.partition(upper, last, axis=1)[:, last]))
+                rows, candidate = np.nonzero(lower <= np.minimum(self.limits[query], kth)[:, None])
+                yield query[rows], candidate
+
+        self.consider(hopeful_pairs(), measure)
+
     def _admit(self, pairs: np.ndarray, measure: Measure) -> None:
         pairs = sorted_distinct(pairs)
         pairs = pairs[~self.is_barred(*split_pairs(pairs))]

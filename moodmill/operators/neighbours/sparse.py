@@ -32,9 +32,6 @@ from moodmill.operators.ranking import first_rows
 
 # The first probe pairs vectors that share a feature within this leading share of their weight.
 LEADING_SHARE = 0.2
-# An approximate search files candidates only under this leading share, and stops where the unshared beginnings
-# of a pair use up this share of the radius.
-APPROXIMATE_SHARE = 0.6
 # Only the most common features need an order among themselves; all others go first, by index.
 MAX_RANKED_FEATURES = 2**18
 POSTINGS_PER_CELL = 2**18
@@ -58,8 +55,8 @@ def _anchors(points: pa.RecordBatch | pa.Table, probe: Probe) -> np.ndarray:
     return np.flatnonzero(points["anchor"].to_numpy(zero_copy_only=False) if probe.first else [])
 
 
-def _leading(points: Profile, share: float = LEADING_SHARE) -> np.ndarray:
-    return np.flatnonzero(points.before <= share * points.totals[points.rows])
+def _leading(points: Profile) -> np.ndarray:
+    return np.flatnonzero(points.before <= LEADING_SHARE * points.totals[points.rows])
 
 
 @dataclass(frozen=True)
@@ -111,8 +108,7 @@ class TermIndex:
         if probe.first:
             leading = _leading(points)
             return leading, features[leading] % self.n_tasks
-        filed = np.arange(len(features)) if probe.exact else _leading(points, APPROXIMATE_SHARE)
-        return filed, self._cells(features[filed], self._bands(features[filed], points.before[filed], probe.metric))
+        return np.arange(len(features)), self._cells(features, self._bands(features, points.before, probe.metric))
 
     def _cells(self, features: np.ndarray, bands: np.ndarray) -> np.ndarray:
         return (features + bands * max(self.n_tasks // N_BANDS, 1)) % self.n_tasks
@@ -123,8 +119,7 @@ class TermIndex:
         if probe.first:
             leading = _leading(points)
             return leading, np.full(len(leading), np.inf)
-        reach = 1.0 if probe.exact else APPROXIMATE_SHARE
-        allowances = reach * probe.metric.power_limit(radii)[points.rows] - points.before
+        allowances = probe.metric.power_limit(radii)[points.rows] - points.before
         return np.flatnonzero(allowances >= 0), allowances[allowances >= 0]
 
     def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:

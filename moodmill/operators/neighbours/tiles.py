@@ -11,7 +11,6 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +24,7 @@ from moodmill.operators.neighbours.shortlist import Shortlist
 POINTS_PER_TILE = 200_000
 
 Placement = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
+Comparison = Callable[[int, pa.Table, pa.Table, Shortlist], None]
 
 
 class CellIndex(Protocol):
@@ -42,6 +42,11 @@ class CellIndex(Protocol):
         """Have `best` consider every pair of the tile that may be among a query's nearest."""
 
 
+def is_dense(points: DataFrame) -> bool:
+    """Whether the vectors are arrays rather than sparse structs."""
+    return isinstance(points.schema["vector"].dataType, ArrayType)
+
+
 def with_cells(points: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     """Append the list column `cells` from (row, cell) pairs, which may repeat."""
     rows, cells = split_pairs(sorted_distinct(pair_keys(rows, cells)))
@@ -76,7 +81,15 @@ def _cut_crowded_cells(queries: DataFrame, candidates: DataFrame) -> tuple[DataF
 
 
 def probe_cells(queries: DataFrame, known: DataFrame, n_points: int, index: CellIndex, probe: Probe) -> DataFrame:
-    """For every cell that a query visits, its `point` and its k nearest `neighbours` there.
+    """`search_cells` in the cells to which the index sends both sides."""
+    sides = _placed(queries, index.place_queries, probe), _placed(known, index.place_candidates, probe)
+    return search_cells(*sides, n_points, index.n_tasks, index.compare, probe)
+
+
+def search_cells(
+    queries: DataFrame, known: DataFrame, n_points: int, n_tasks: int, compare: Comparison, probe: Probe
+) -> DataFrame:
+    """For every `cell` that a query visits, its `point` and its k nearest `neighbours` there.
 
     `n_points` is the size of the larger side; if that fits one tile, no cell can be crowded.
     """
@@ -87,20 +100,17 @@ def probe_cells(queries: DataFrame, known: DataFrame, n_points: int, index: Cell
     def search_tile(key: tuple, own_queries: pa.Table, own_known: pa.Table) -> pa.Table:
         if not own_queries.num_rows or not own_known.num_rows:
             return arrow_schema.empty_table()
-        # Which points share a block can change an approximate result, so their order must not be accidental.
-        sides = [side.sort_by([(pc.field("point", "low"), "ascending")]) for side in (own_queries, own_known)]
-        best = Shortlist(*sides, probe)
-        index.compare(key[0].as_py(), *sides, best)
+        best = Shortlist(own_queries, own_known, probe)
+        compare(key[0].as_py(), own_queries, own_known, best)
         return best.neighbours().cast(arrow_schema)
 
     def by_tile(side: DataFrame) -> GroupedData:
-        task = F.pmod(F.col("cell") + F.hash("scope", "tile"), F.lit(index.n_tasks)).cast("int")
-        dealt = side.withColumn("task", task).repartitionById(index.n_tasks, "task")
+        task = F.pmod(F.col("cell") + F.hash("scope", "tile"), F.lit(n_tasks)).cast("int")
+        dealt = side.withColumn("task", task).repartitionById(n_tasks, "task")
         return dealt.groupBy("cell", "scope", "tile", "task")
 
-    sides = _placed(queries, index.place_queries, probe), _placed(known, index.place_candidates, probe)
     if n_points > POINTS_PER_TILE:
-        left, right = _cut_crowded_cells(*sides)
+        left, right = _cut_crowded_cells(queries, known)
     else:
-        left, right = (side.withColumn("tile", F.lit(0)) for side in sides)
+        left, right = (side.withColumn("tile", F.lit(0)) for side in (queries, known))
     return by_tile(left).cogroup(by_tile(right)).applyInArrow(search_tile, schema)

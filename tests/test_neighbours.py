@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from moodmill import execution
 from moodmill.execution import local_frame
 from moodmill.functions.vectors import VECTOR_TYPE
 from moodmill.operators import lookup
-from moodmill.operators.neighbours import EUCLIDEAN, Metric, NeighbourSearch, shortlist, sparse, tiles
+from moodmill.operators.neighbours import EUCLIDEAN, Metric, NeighbourSearch, dense, shortlist, sparse, tiles
 from tests import brute_force
 from tests.support import rows_of
 
@@ -69,7 +70,7 @@ def test_between_two_tables(spark, cells, kind):
 def test_within_a_label_and_across_folds(spark, cells, kind):
     points = generated(kind, 600)
     rows = as_frame(spark, kind, points)
-    classmates = NeighbourSearch.among(rows, 5, same_label=True).find(Metric(2))
+    classmates = NeighbourSearch.among(rows, 5, within=["label"]).find(Metric(2))
     assert_nearest(classmates, points, points, 5, 2, lambda own, other: own != other and (own - other) % 2 == 0)
     elsewhere = NeighbourSearch.across_folds(rows, 3).find(Metric(1))
     assert_nearest(elsewhere, points, points, 3, 1, lambda own, other: (own - other) % 5)
@@ -91,3 +92,24 @@ def test_approximate_search_in_a_large_class_of_random_vectors(spark):
     )
     fifth = [brute_force.nearest(point, range(len(points)), points, 6)[-1][0] for point in points[:300]]
     assert 0.85 <= np.mean([other["distance"] <= fifth[row["id"]] for row in rows for other in row["neighbours"]]) < 1
+
+
+def test_wide_dense_vectors_are_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(dense, "POINTS_PER_SLICE", 60)
+    points = np.round(np.random.default_rng(0).normal(size=(300, 20)))
+    points[::3] = points[0]
+    found = NeighbourSearch.among(as_frame(spark, "dense", points), 3).find(Metric(1))
+    assert_nearest(found, points, points, 3, 1, lambda own, other: own != other)
+
+
+def test_approximate_neighbours_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    queries, known = generated("sparse", 150, seed=1), generated("sparse", 1_500)
+    results = []
+    for n_tasks in (4, 32):
+        monkeypatch.setattr(execution, "parallelism", lambda spark, n_tasks=n_tasks: n_tasks)
+        search = NeighbourSearch.between(as_frame(spark, "sparse", queries), as_frame(spark, "sparse", known), 3)
+        results.append(rows_of(search.find(EUCLIDEAN, exact=False).orderBy("id")))
+    assert results[0] == results[1]
+    for row in results[0]:
+        true_distances = [np.linalg.norm(queries[row["id"]] - known[other["id"]]) for other in row["neighbours"]]
+        assert [other["distance"] for other in row["neighbours"]] == pytest.approx(true_distances) and len(true_distances) == 3
