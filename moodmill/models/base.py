@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.arrays import to_lists
 from moodmill.execution import checkpoint
 from moodmill.functions.hashing import SEED, random_long
 from moodmill.functions.literals import per_class
@@ -20,7 +21,8 @@ from moodmill.operators.smote import smote
 
 Parameters = dict[str, Any]
 
-PREDICTION_TYPE = "struct<predicted: string, probability: double>"
+PREDICTION_TYPE = "struct<predicted: string, probability: double, probabilities: array<double>>"
+PREDICTION_COLUMNS = ("predicted", "probability", "probabilities")
 FOLD_COUNTS_SCHEMA = "combination int, fold int, label string, predicted string, n_rows bigint"
 
 
@@ -28,12 +30,14 @@ FOLD_COUNTS_SCHEMA = "combination int, fold int, label string, predicted string,
 class TrainingSet:
     """Rows with a unique bigint `id`, a string `label` and sparse `features` of the given `width`.
 
-    Fits scan the rows several times, so they should come from a checkpoint or straight from a table.
+    Fits scan the rows several times, so they should come from a checkpoint or straight from a table. A balanced
+    set remembers the rows that it was made from as `unbalanced`.
     """
 
     rows: DataFrame
     width: int
     sizes: ClassSizes
+    unbalanced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, width: int) -> TrainingSet:
@@ -52,6 +56,11 @@ class TrainingSet:
     def n_rows(self) -> int:
         return sum(self.sizes.values())
 
+    @property
+    def scored_rows(self) -> DataFrame:
+        """The rows on which cross-validation judges models: all real ones, and none that balancing added."""
+        return self.rows if self.unbalanced is None else self.unbalanced
+
     @property
     def label_code(self) -> Column:
         """The position of the row's label among the sorted classes."""
@@ -66,7 +75,11 @@ class TrainingSet:
         return replace(self, rows=random_folds(self.rows, "label", "id", self.sizes, seed=seed))
 
     def balanced(self, method: str, seed: int = SEED) -> TrainingSet:
-        """The set after `undersample`, `oversample`, `smote`, `auto` or `none`. Added rows get new ids."""
+        """The set after `undersample`, `oversample`, `smote`, `auto` or `none`. Added rows get new ids.
+
+        Cut any folds first. An added row then lies in the same fold as the rows that it was made from, so it is
+        held out with them.
+        """
         if method == "auto":
             method = balancing.choose_action(self.sizes)
         if method == "none":
@@ -82,14 +95,19 @@ class TrainingSet:
             rows = checkpoint(smote(self.rows, self.width, self.sizes, seed).select(self.rows.columns))
         else:
             raise ValueError(f"Unknown balancing method {method!r}")
-        return TrainingSet.of(rows, self.width)
+        return TrainingSet(rows, self.width, class_sizes(rows, "label"), self.scored_rows)
 
 
 class Classifier(Protocol):
     """A fitted model. Its class also has a `KIND` and a `restore` method, by which it is loaded again."""
 
+    classes: list[str]
+
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted` and its `probability` to rows with `id` and `features`. Ties go to the first class."""
+        """Add `predicted`, its `probability` and the `probabilities` of all `classes` to rows with `id` and `features`.
+
+        Ties go to the first class.
+        """
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
@@ -102,20 +120,27 @@ class CrossValidation(NamedTuple):
     refit: Callable[[int], Classifier]
 
 
-def prediction(classes: list[str], codes: np.ndarray, probabilities: np.ndarray) -> pa.StructArray:
-    """A column of `PREDICTION_TYPE`."""
-    columns = [pa.array(classes, pa.string()).take(codes), pa.array(probabilities)]
-    return pa.StructArray.from_arrays(columns, ["predicted", "probability"])
+def prediction(classes: list[str], codes: np.ndarray, shares: np.ndarray) -> pa.StructArray:
+    """A column of `PREDICTION_TYPE` from each row's winning class and its `shares` as rows x classes."""
+    rows = np.arange(len(codes) + 1)
+    columns = [pa.array(classes, pa.string()).take(codes), shares[rows[:-1], codes], to_lists(rows * len(classes), shares.ravel())]
+    return pa.StructArray.from_arrays(columns, PREDICTION_COLUMNS)
 
 
 def likeliest(classes: list[str], shares: np.ndarray) -> pa.StructArray:
-    """The winning class of every row of `shares` with its share."""
-    return prediction(classes, shares.argmax(axis=1), shares.max(axis=1))
+    """The `prediction` in which the largest share wins."""
+    return prediction(classes, shares.argmax(axis=1), shares)
+
+
+def posteriors(scores: np.ndarray) -> np.ndarray:
+    """Shares in proportion to the exponentials of the scores of rows x classes."""
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True)).astype(float)
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def with_prediction(rows: DataFrame, outcome: Column) -> DataFrame:
-    """Add the two fields of a `PREDICTION_TYPE` column."""
-    fields = {name: F.col("_prediction")[name] for name in ("predicted", "probability")}
+    """Add the fields of a `PREDICTION_TYPE` column."""
+    fields = {name: F.col("_prediction")[name] for name in PREDICTION_COLUMNS}
     return rows.withColumn("_prediction", outcome).withColumns(fields).drop("_prediction")
 
 

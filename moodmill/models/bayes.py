@@ -1,23 +1,17 @@
-"""Naive Bayes: multinomial for term weights and Gaussian for measurements."""
+"""Multinomial naive Bayes, for term weights and other features that are never negative."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodmill.execution import collect_bounded
-from moodmill.functions.literals import constant, named
-from moodmill.functions.vectors import array_sum
+from moodmill.execution import union_all
 from moodmill.models.base import CrossValidation, Parameters, TrainingSet
-from moodmill.models.linear import LinearModel, check_model_size, held_out_counts
-from moodmill.operators.sampling import MAX_CLASSES, N_FOLDS
-
-VARIANCE_SMOOTHING = 1e-9
+from moodmill.models.linear import LinearModel, check_model_size, held_out_counts, in_batches
+from moodmill.operators.sampling import N_FOLDS
 
 
 def _feature_totals(data: TrainingSet, fold: Column, n_folds: int) -> np.ndarray:
@@ -31,7 +25,7 @@ def _feature_totals(data: TrainingSet, fold: Column, n_folds: int) -> np.ndarray
         .toArrow()
     )
     if (sums["lowest"].to_numpy() < 0).any():
-        raise ValueError("Multinomial naive Bayes cannot be trained on negative feature values")
+        raise ValueError("Multinomial naive Bayes cannot be trained on negative values; use gaussian_naive_bayes")
     totals = np.zeros((n_folds, len(data.classes), data.width + 1))
     totals[tuple(sums[name].to_numpy() for name in ("fold", "code", "feature"))] = sums["total"].to_numpy()
     return totals
@@ -54,65 +48,19 @@ def fit_multinomial(data: TrainingSet, alpha: float = 1.0, fit_prior: bool = Tru
 
 def cross_validate_multinomial(data: TrainingSet, grid: Sequence[Parameters]) -> CrossValidation:
     """Two scans serve the whole grid, since every fold's model follows from the other folds' sums."""
-    check_model_size(data, len(grid) * N_FOLDS)
+    batches = in_batches(data, range(len(grid)), N_FOLDS)
     totals = _feature_totals(data, F.col("fold"), N_FOLDS)
     others = [np.delete(totals, fold, axis=0).sum(axis=0) for fold in range(N_FOLDS)]
-    models = {
-        (combination, fold): _multinomial(data.classes, others[fold], **parameters)
-        for combination, parameters in enumerate(grid)
-        for fold in range(N_FOLDS)
-        if others[fold].any()
-    }
+
+    def models_of(places: Sequence[int]) -> dict[tuple[int, int], LinearModel]:
+        return {
+            (place, fold): _multinomial(data.classes, others[fold], **grid[place])
+            for place in places
+            for fold in range(N_FOLDS)
+            if others[fold].any()
+        }
 
     def refit(place: int) -> LinearModel:
         return _multinomial(data.classes, totals.sum(axis=0), **grid[place])
 
-    return CrossValidation(held_out_counts(data, models), refit)
-
-
-@dataclass(frozen=True)
-class GaussianNaiveBayes:
-    """Per class a prior and, for every column, a normal distribution."""
-
-    columns: list[str]
-    classes: list[str]
-    priors: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
-
-    @classmethod
-    def fit(cls, train: DataFrame, label: str, columns: Sequence[str]) -> GaussianNaiveBayes:
-        """Every variance is widened by a sliver of the largest overall one, so that none is 0."""
-        moments = train.groupBy(label).agg(
-            F.count("*"), *(F.array(*(moment(named(name)) for name in columns)) for moment in (F.avg, F.var_pop))
-        )
-        rows = sorted(collect_bounded(moments, MAX_CLASSES, "classes"))
-        if not rows:
-            raise ValueError("There are no rows to train on")
-        classes, *statistics = zip(*rows)
-        counts, means, variances = map(np.array, statistics)
-        priors = counts / counts.sum()
-        overall = priors @ (variances + (means - priors @ means) ** 2)
-        return cls(list(columns), list(classes), priors, means, variances + VARIANCE_SMOOTHING * (overall.max() or 1))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted` and its posterior `probability`. Working in logarithms keeps outliers finite."""
-        baselines = np.log(self.priors) - np.log(2 * math.pi * self.variances).sum(axis=1) / 2
-        fitted = [
-            {"baseline": baseline, "means": means, "variances": variances}
-            for baseline, means, variances in zip(baselines.tolist(), self.means.tolist(), self.variances.tolist())
-        ]
-
-        def log_joint(own: Column) -> Column:
-            gaps = (named(name) - own["means"][place] for place, name in enumerate(self.columns))
-            return own["baseline"] - sum(gap**2 / own["variances"][place] for place, gap in enumerate(gaps)) / 2
-
-        fitted_type = "array<struct<baseline: double, means: array<double>, variances: array<double>>>"
-        scored = rows.withColumn("_scores", F.transform(constant(fitted, fitted_type), log_joint))
-        best = F.array_max("_scores")
-        return scored.withColumns(
-            {
-                "predicted": F.element_at(F.lit(self.classes), F.array_position("_scores", best).cast("int")),
-                "probability": 1 / array_sum(F.transform("_scores", lambda score: F.exp(score - best))),
-            }
-        ).drop("_scores")
+    return CrossValidation(union_all(held_out_counts(data, models_of(batch)) for batch in batches), refit)

@@ -33,7 +33,7 @@ UNIFORM, BY_DISTANCE = WEIGHTS = ("uniform", "distance")
 
 
 def _elect(neighbour_lists: pa.Array, classes: list[str], k: int, weights: str) -> tuple[np.ndarray, np.ndarray]:
-    """The code of the class that each row's first k neighbours vote for most, and its share of the votes.
+    """The code of the class that each row's first k neighbours vote for most, and every class's share of the votes.
 
     A vote by distance weighs 1 / distance, except that neighbours at distance 0 vote alone and equally. Sums
     that agree to nine decimals count as equal.
@@ -47,12 +47,11 @@ def _elect(neighbour_lists: pa.Array, classes: list[str], k: int, weights: str)
         votes *= np.divide(1, distances, out=(distances == 0).astype(float), where=~has_twin)
     sums = np.zeros((len(offsets) - 1, len(classes)))
     np.add.at(sums, (rows, pc.index_in(neighbours.field("label"), pa.array(classes, pa.string()))), votes)
-    winners = np.round(sums, 9).argmax(axis=1)
-    return winners, sums[np.arange(len(sums)), winners] / np.where(np.diff(offsets), sums.sum(axis=1), 1.0)
+    return np.round(sums, 9).argmax(axis=1), sums / np.where(np.diff(offsets), sums.sum(axis=1), 1.0)[:, None]
 
 
 def vote(classes: list[str], k: int, weights: str) -> Column:
-    """The struct (`predicted`, `probability`) that a row's `neighbours` elect; ties go to the first class."""
+    """The prediction that a row's `neighbours` elect; ties go to the first class."""
 
     def count_votes(neighbour_lists: pa.Array) -> pa.Array:
         return prediction(classes, *_elect(neighbour_lists, classes, k, weights))
@@ -105,8 +104,9 @@ def cross_validate_neighbours(data: TrainingSet, grid: Sequence[Parameters]) ->
     """One search per distance order, for the largest k, serves all folds, smaller k and both kinds of vote."""
     for parameters in grid:
         _check(**parameters)
-    rows = data.rows.withColumn("vector", searchable(F.col("features"), data.width))
-    search = NeighbourSearch.across_folds(rows, max(parameters["k"] for parameters in grid))
+    vector, most = searchable(F.col("features"), data.width), max(parameters["k"] for parameters in grid)
+    queries = None if data.unbalanced is None else data.unbalanced.withColumn("vector", vector)
+    search = NeighbourSearch.across_folds(data.rows.withColumn("vector", vector), most, queries)
     classes = data.classes
 
     def counts_for(p: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.arrays import SparseRows, dense_rows, to_lists
+from moodmill.execution import checkpoint
 from moodmill.models.base import (
     FOLD_COUNTS_SCHEMA,
     PREDICTION_TYPE,
@@ -19,6 +20,7 @@ from moodmill.models.base import (
     by_fold,
     fold_counts,
     likeliest,
+    posteriors,
     with_prediction,
 )
 from moodmill.models.storage import save_model
@@ -26,11 +28,18 @@ from moodmill.models.storage import save_model
 MAX_WEIGHTS = 2**27
 
 
-def check_model_size(data: TrainingSet, n_models: int) -> None:
-    """Refuse a fit whose weights could not be sent to the tasks."""
-    n_weights = n_models * len(data.classes) * data.width
+def check_model_size(data: TrainingSet, n_copies: int) -> None:
+    """Refuse a fit that needs `n_copies` of a model's weights at once, if they could not be held."""
+    n_weights = n_copies * len(data.classes) * data.width
     if n_weights > MAX_WEIGHTS:
-        raise ValueError(f"{n_weights:,} weights are too many; limit the vocabulary (max_terms) or the grid")
+        raise ValueError(f"{n_weights:,} weights are too many; limit the vocabulary (max_terms)")
+
+
+def in_batches(data: TrainingSet, fits: Sequence, copies_per_fit: int) -> list[Sequence]:
+    """The `fits` in batches whose weights can be held, and sent to the tasks, together."""
+    check_model_size(data, copies_per_fit)
+    size = MAX_WEIGHTS // max(copies_per_fit * len(data.classes) * data.width, 1)
+    return [fits[first : first + size] for first in range(0, len(fits), size)]
 
 
 @dataclass(frozen=True)
@@ -52,9 +61,7 @@ class LinearModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def classify(features: pa.Array) -> pa.Array:
-            scores = self.scores(SparseRows.from_arrow(features))
-            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-            return likeliest(self.classes, odds / odds.sum(axis=1, keepdims=True))
+            return likeliest(self.classes, posteriors(self.scores(SparseRows.from_arrow(features))))
 
         return with_prediction(rows, F.arrow_udf(classify, PREDICTION_TYPE)("features"))
 
@@ -85,5 +92,5 @@ def held_out_counts(data: TrainingSet, models: Mapping[tuple[int, int], LinearMo
             for combination, predicted in zip(combinations, winners.T):
                 yield fold_counts(combination, fold, classes, rows["code"].to_numpy(), predicted)
 
-    coded = data.rows.select("fold", data.label_code.alias("code"), "features")
-    return coded.where(F.col("fold").isin(*per_fold)).mapInArrow(count_predictions, FOLD_COUNTS_SCHEMA)
+    coded = data.scored_rows.select("fold", data.label_code.alias("code"), "features")
+    return checkpoint(coded.where(F.col("fold").isin(*per_fold)).mapInArrow(count_predictions, FOLD_COUNTS_SCHEMA))

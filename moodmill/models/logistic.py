@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.arrays import SparseRows
-from moodmill.execution import broadcasting, cached
+from moodmill.execution import broadcasting, cached, union_all
 from moodmill.models.base import CrossValidation, Parameters, TrainingSet
 from moodmill.models.descent import MAX_ITERATIONS, REMEMBERED_STEPS, Descent, Moments
-from moodmill.models.linear import LinearModel, check_model_size, held_out_counts
+from moodmill.models.linear import LinearModel, check_model_size, held_out_counts, in_batches
 from moodmill.operators.reduction import arrange_for_passes, sum_over_partitions
 from moodmill.operators.sampling import N_FOLDS, NO_FOLD
 
@@ -66,7 +66,7 @@ def _losses(rows: DataFrame, n_tasks: int, searches: Mapping[Descent, int]) -> I
             return [losses, gradients]
 
         losses, gradients = sum_over_partitions(rows, n_tasks, summarise)
-    return zip(losses, gradients.T.reshape(trials.shape).swapaxes(0, 1).copy())
+    return zip(losses, gradients.T.reshape(trials.shape).swapaxes(0, 1).astype(np.float32, order="C"))
 
 
 def _as_model(classes: list[str], point: np.ndarray, class_sizes: np.ndarray) -> LinearModel:
@@ -100,8 +100,16 @@ def fit_logistic(data: TrainingSet, C: float, l1_ratio: float, max_iter: int = M
 
 
 def cross_validate_logistic(data: TrainingSet, grid: Sequence[Parameters]) -> CrossValidation:
-    """Every combination is also fitted to all rows in the same scans, so refitting the winner is free."""
+    """Models advance together in batches that fit the memory, and are dropped once they are scored.
+
+    If one batch can also hold every combination's fit to all rows, refitting the winner is free.
+    """
     keys = [(place, fold) for place in range(len(grid)) for fold in (*range(N_FOLDS), NO_FOLD)]
-    models = dict(zip(keys, _fit_together(data, F.col("fold"), [(grid[place], fold) for place, fold in keys])))
-    complete = [models.pop((place, NO_FOLD)) for place in range(len(grid))]
-    return CrossValidation(held_out_counts(data, models), complete.__getitem__)
+    if len(in_batches(data, keys, REMEMBERED_STEPS)) > 1:
+        keys = [(place, fold) for place, fold in keys if fold != NO_FOLD]
+    counts, complete = [], {}
+    for batch in in_batches(data, keys, REMEMBERED_STEPS):
+        models = dict(zip(batch, _fit_together(data, F.col("fold"), [(grid[place], fold) for place, fold in batch])))
+        complete |= {place: models.pop((place, fold)) for place, fold in batch if fold == NO_FOLD}
+        counts.append(held_out_counts(data, models))
+    return CrossValidation(union_all(counts), lambda place: complete.get(place) or fit_logistic(data, **grid[place]))

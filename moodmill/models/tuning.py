@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.execution import collect_bounded
-from moodmill.models import bayes, knn, logistic, trees
+from moodmill.models import bayes, gaussian, knn, logistic, trees
 from moodmill.models.base import Classifier, CrossValidation, Parameters, TrainingSet
 from moodmill.models.linear import LinearModel
 from moodmill.models.storage import read_model
@@ -27,6 +27,7 @@ class Algorithm:
 
     name_format: str
     defaults: Parameters
+    fit: Callable[..., Classifier]
     cross_validate: Callable[[TrainingSet, Sequence[Parameters]], CrossValidation]
 
     def combinations(self, grid: Mapping[str, Sequence[Any]]) -> list[Parameters]:
@@ -41,21 +42,31 @@ ALGORITHMS = {
     "knn": Algorithm(
         "kNN_K{k}_P{p}_{weights}",
         {"k": 5, "p": 2, "weights": knn.UNIFORM},
+        knn.fit_neighbours,
         knn.cross_validate_neighbours,
     ),
     "naive_bayes": Algorithm(
         "NB_Alpha{alpha}_Prior{fit_prior}",
         {"alpha": 1.0, "fit_prior": True},
+        bayes.fit_multinomial,
         bayes.cross_validate_multinomial,
     ),
+    "gaussian_naive_bayes": Algorithm(
+        "GNB_Smoothing{var_smoothing}",
+        {"var_smoothing": gaussian.VARIANCE_SMOOTHING},
+        gaussian.fit_gaussian,
+        gaussian.cross_validate_gaussian,
+    ),
     "logistic_regression": Algorithm(
         "LR_C{C}_L1ratio{l1_ratio}",
         {"C": 1.0, "l1_ratio": 0, "max_iter": logistic.MAX_ITERATIONS},
+        logistic.fit_logistic,
         logistic.cross_validate_logistic,
     ),
     "decision_tree": Algorithm(
         "DT_{criterion}_D{max_depth}_S{min_samples_split}_L{min_samples_leaf}_{max_features}",
         {"criterion": "gini", "max_depth": None, "min_samples_split": 2, "min_samples_leaf": 1, "max_features": None},
+        trees.fit_forest,
         trees.cross_validate_forests,
     ),
     "random_forest": Algorithm(
@@ -69,6 +80,7 @@ ALGORITHMS = {
             "max_features": "sqrt",
             "criterion": "gini",
         },
+        trees.fit_forest,
         trees.cross_validate_forests,
     ),
 }
@@ -128,7 +140,7 @@ def search_grid(
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
     """Read whichever classifier was saved at `path`."""
     description, parameters = read_model(spark, path)
-    kinds = {model.KIND: model for model in (LinearModel, knn.NeighbourModel, trees.Forest)}
+    kinds = {model.KIND: model for model in (LinearModel, gaussian.GaussianModel, knn.NeighbourModel, trees.Forest)}
     if description["kind"] not in kinds:
         raise ValueError(f"The model at {path} is no classifier but of the kind {description['kind']!r}")
     return kinds[description["kind"]].restore(description, parameters)

@@ -21,25 +21,29 @@ def synthesize(rows: DataFrame, width: int, sizes: ClassSizes, k: int = N_NEIGHB
 
     `rows` has `id`, `label` and `features`. New row `j` of a class lies a random `gap` of the way from a random
     row (`base_id`) to a random one of that row's k nearest classmates (`neighbour_id`), and gets a new `id`.
+
+    If the rows have a `fold`, classmates come from the row's own fold, which the new row joins; a row that has none
+    there is copied.
     """
     wanted = {name: missing for name, missing in deficits(sizes).items() if missing and sizes[name] > 1}
-    minority = rows.select("id", "label", "features").where(F.col("label").isin(*wanted))
+    scope = ["label", "fold"] if "fold" in rows.columns else ["label"]
+    minority = rows.select("id", *scope, "features").where(F.col("label").isin(*wanted))
     vectors = minority.withColumn("vector", searchable(F.col("features"), width))
-    bases = checkpoint(NeighbourSearch.among(vectors, k, same_label=True).find(EUCLIDEAN).drop("vector"))
+    bases = checkpoint(NeighbourSearch.among(vectors, k, within=scope).find(EUCLIDEAN).drop("vector"))
 
-    choice = random_index(F.size("neighbours"), "neighbour", seed, "label", "j").cast("int")
+    choice = random_index(F.greatest(F.size("neighbours"), F.lit(1)), "neighbour", seed, "label", "j").cast("int")
     draws = draw_with_replacement(bases, "label", "id", sizes, wanted, seed).select(
-        "label",
+        *scope,
         "j",
         F.col("id").alias("base_id"),
-        F.get("neighbours.id", choice).alias("neighbour_id"),
+        F.coalesce(F.get("neighbours.id", choice), "id").alias("neighbour_id"),
         random_fraction("gap", seed, "label", "j").alias("gap"),
         F.col("features").alias("start"),
     )
     ends = minority.select(F.col("id").alias("neighbour_id"), F.col("features").alias("end"))
     return salted_join(draws, ends, "neighbour_id", ["j"], sum(wanted.values())).select(
         random_long("synthetic row", seed, "label", "j").alias("id"),
-        "label",
+        *scope,
         interpolate(F.col("start"), F.col("end"), F.col("gap")).alias("features"),
         "j",
         "base_id",

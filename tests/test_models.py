@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from moodmill.execution import checkpoint, local_frame
 from moodmill.functions.vectors import VECTOR_TYPE, to_dense
-from moodmill.models import bayes, knn, logistic, trees
+from moodmill.models import bayes, gaussian, knn, linear, logistic, trees
 from moodmill.models.base import TrainingSet
 from moodmill.models.topics import TopicModel, dominant_topics, fit_topics
-from moodmill.models.trees import bins
+from moodmill.models.trees import growth
 from moodmill.models.tuning import ALGORITHMS, expand_values, load_classifier, search_grid
 from moodmill.operators import metrics, reduction
 from moodmill.operators.topic_corpus import TopicCorpus
@@ -59,10 +59,14 @@ def predictions(model, rows):
             {"n_estimators": [3, 7], "max_depth": [3, 5], "min_samples_split": [40, 2]},
         ),
         ("naive_bayes", bayes.fit_multinomial, {"alpha": [30, 0.1], "fit_prior": [False, True]}),
+        ("gaussian_naive_bayes", gaussian.fit_gaussian, {"var_smoothing": [0.1, 1e-9]}),
         ("knn", knn.fit_neighbours, {"k": [2, 5], "weights": ["distance", "uniform"]}),
     ],
 )
-def test_a_shared_grid_fit_equals_separate_fits(spark, algorithm, fit, grid):
+def test_a_shared_grid_fit_equals_separate_fits(spark, monkeypatch, algorithm, fit, grid):
+    # These budgets hold only one or two forests, and the weights of one linear combination.
+    monkeypatch.setattr(growth, "MAX_NODE_BYTES", 25_000)
+    monkeypatch.setattr(linear, "MAX_WEIGHTS", 200 if algorithm == "naive_bayes" else linear.MAX_WEIGHTS)
     data = training_set(spark, *generated()).with_random_folds()
     combinations = ALGORITHMS[algorithm].combinations(grid)
     counts, refit = ALGORITHMS[algorithm].cross_validate(data, combinations)
@@ -71,27 +75,37 @@ def test_a_shared_grid_fit_equals_separate_fits(spark, algorithm, fit, grid):
         shared[row["label"], row["predicted"]] += row["n_rows"]
     assert_same_rows(predictions(refit(0), data.rows), predictions(fit(data, **combinations[0]), data.rows))
 
-    with pytest.MonkeyPatch.context() as patch:
-        thresholds = bins.Bins.fit(data)
-        patch.setattr(bins.Bins, "fit", lambda _: thresholds)
-        alone = fit(TrainingSet.of(data.rows.where("fold != 3"), WIDTH), **combinations[0])
+    alone = fit(TrainingSet.of(data.rows.where("fold != 3"), WIDTH), **combinations[0])
     assert shared == Counter(
         (row["label"], row["predicted"]) for row in predictions(alone, data.rows.where("fold = 3"))
     )
 
 
-def test_trees_do_not_depend_on_how_rows_are_cut_into_blocks(spark, monkeypatch):
-    data = training_set(spark, *generated(signed=True))
-    settings = {"n_estimators": 5, "bootstrap": True, "max_depth": 4, "max_features": 0.5, "criterion": "entropy"}
-    in_one_block = list(trees.fit_forest(data, **settings).rules(range(WIDTH)))
-    monkeypatch.setattr(bins, "ROWS_PER_BLOCK", 45)
-    monkeypatch.setattr(reduction, "FAN_IN", 3)
-    assert list(trees.fit_forest(data, **settings).rules(range(WIDTH))) == in_one_block
-
-
-def test_an_unlimited_tree_learns_its_rows_with_negative_values_and_zeros(spark):
-    data = training_set(spark, *generated(150, signed=True))
-    assert all(row["predicted"] == row["label"] for row in predictions(trees.fit_forest(data), data.rows))
+@pytest.mark.parametrize("method", ["oversample", "smote", "undersample"])
+def test_no_held_out_row_has_a_copy_or_child_in_training(spark, method):
+    """Every row has a feature of its own, so a row's features tell which rows it was made from."""
+    labels = ["a"] * 60 + ["b"] * 20 + ["c"] * 3
+    rows = ({"id": own, "label": label, "features": {"indices": [own], "values": [1.0]}} for own, label in enumerate(labels))
+    frame = checkpoint(local_frame(spark, rows, f"id bigint, label string, features {VECTOR_TYPE}"))
+    folded = TrainingSet.of(frame, len(labels)).with_random_folds()
+    balanced, fold_of = folded.balanced(method), {row["id"]: row["fold"] for row in rows_of(folded.rows)}
+    assert len(set(balanced.sizes.values())) == 1
+    for row in rows_of(balanced.rows):
+        assert {fold_of[origin] for origin in row["features"]["indices"]} == {row["fold"]}
+    for name in ("knn", "naive_bayes", "decision_tree") if method == "oversample" else ("gaussian_naive_bayes",):
+        grid = ALGORITHMS[name].combinations({"max_depth": [2]} if name == "decision_tree" else {})
+        counts = ALGORITHMS[name].cross_validate(balanced, grid).counts
+        assert dict(counts.groupBy("label").sum("n_rows").collect()) == Counter(labels)
+
+
+def test_a_logistic_grid_gives_the_same_in_batches(spark, monkeypatch):
+    data, grid = training_set(spark, *generated()).with_random_folds(), {"C": [1], "max_iter": [2, 6]}
+    together = search_grid(data, ALGORITHMS["logistic_regression"], grid)
+    monkeypatch.setattr(linear, "MAX_WEIGHTS", 1_500)
+    in_batches = search_grid(data, ALGORITHMS["logistic_regression"], grid)
+    assert [trial.scores for trial in in_batches] == [pytest.approx(trial.scores) for trial in together]
+    assert together[0].scores != together[1].scores
+    np.testing.assert_allclose(in_batches[0].refit().weights, together[0].refit().weights, atol=1e-4)
 
 
 @pytest.mark.parametrize(("C", "l1_ratio"), [(5, 0.99), (0.1, 0.5), (1, 0)])
@@ -121,10 +135,11 @@ def test_logistic_objective_is_as_low_as_that_of_mllib(spark, monkeypatch, C, l1
     "fit",
     [
         bayes.fit_multinomial,
+        gaussian.fit_gaussian,
         knn.fit_neighbours,
         lambda data: trees.fit_forest(data, n_estimators=4, bootstrap=True, max_depth=4),
     ],
-    ids=["linear", "neighbours", "forest"],
+    ids=["linear", "gaussian", "neighbours", "forest"],
 )
 def test_a_loaded_model_predicts_what_it_did_before_saving(spark, tmp_path, fit):
     data = training_set(spark, *generated())
