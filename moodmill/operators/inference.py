@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import json
-import logging
 import time
 import urllib.request
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
@@ -21,8 +20,6 @@ from moodmill.execution import parallelism
 from moodmill.operators.prompting import PromptRun
 from moodmill.operators.ranking import first_rows
 
-log = logging.getLogger(__name__)
-
 MODEL_URL_SETTING = "spark.moodmill.modelUrl"
 MAX_ATTEMPTS = 3
 TASKS_PER_CORE = 4
@@ -43,11 +40,13 @@ class LanguageModel(ABC):
 
     When a call `is_slow` compared with reading its row, the rows are first dealt into many short tasks. Each
     task keeps `calls_at_once` calls in flight, and waits `retry_pause_seconds` longer before each retry.
+    A model that cannot be called at all says why in `unavailable`, and no attempt is made.
     """
 
     is_slow = True
     calls_at_once = 1
     retry_pause_seconds = 0.0
+    unavailable: str | None = None
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         """Add a `context` column if `complete` needs more than the prompt."""
@@ -58,30 +57,40 @@ class LanguageModel(ABC):
         """The raw answer. Raising an exception or returning None counts as a failed call."""
 
 
+def post_json(url: str, body: dict[str, Any], timeout_seconds: float) -> dict[str, Any]:
+    """Send `body` as a JSON request and return the parsed reply."""
+    request = urllib.request.Request(url, json.dumps(body).encode(), {"Content-Type": "application/json"})
+    with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
+        return json.load(response)
+
+
 class HttpModel(LanguageModel):
-    """A model behind an Ollama-compatible `/api/generate` endpoint that the executors can reach."""
+    """A model behind an Ollama-compatible `/api/generate` endpoint that the executors can reach.
+
+    Pass a `transport` with the parameters of `post_json` to add authentication or to use another client.
+    """
+
+    retry_pause_seconds = 1.0
 
-    def __init__(self, url: str | None, timeout_seconds: float = 120.0, calls_at_once: int = 4) -> None:
-        self.url, self.timeout_seconds, self.calls_at_once = url, timeout_seconds, calls_at_once
-        self.retry_pause_seconds = 1.0 if url else 0.0
+    def __init__(
+        self,
+        url: str | None,
+        timeout_seconds: float = 120.0,
+        calls_at_once: int = 4,
+        transport: Callable[[str, dict[str, Any], float], dict[str, Any]] = post_json,
+    ) -> None:
+        self.url, self.timeout_seconds, self.calls_at_once, self.transport = url, timeout_seconds, calls_at_once, transport
+        self.unavailable = None if url else f"no model is configured; set {MODEL_URL_SETTING}"
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> HttpModel:
-        """The model that the session names. Without one, no request is made and every call counts as failed."""
-        url = spark.conf.get(MODEL_URL_SETTING, None)
-        if not url:
-            log.warning("%s is not set, so no prompt will be answered", MODEL_URL_SETTING)
-        return cls(url)
+        """The model that the session names; unavailable if it names none."""
+        return cls(spark.conf.get(MODEL_URL_SETTING, None))
 
     def complete(self, call: Call) -> str:
-        if not self.url:
-            raise ConnectionError(f"no model is configured; set {MODEL_URL_SETTING}")
         options = {name: value for name, value in call.settings.items() if name != "model" and value is not None}
         body = {"model": call.settings["model"], "prompt": call.prompt, "stream": False, "options": options}
-        endpoint = f"{self.url.rstrip('/')}/api/generate"
-        request = urllib.request.Request(endpoint, json.dumps(body).encode(), {"Content-Type": "application/json"})
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["response"]
+        return self.transport(f"{self.url.rstrip('/')}/api/generate", body, self.timeout_seconds)["response"]
 
 
 def first_calls(calls: DataFrame, keys: Sequence[str], n: int = MAX_ATTEMPTS) -> DataFrame:
@@ -130,8 +139,8 @@ class ReplayedModel(LanguageModel):
 
 
 def _call_until_answered(model: LanguageModel, call: Call, max_attempts: int) -> dict[str, Any]:
-    if call.prompt is None:
-        return {"n_attempts": 0}
+    if call.prompt is None or model.unavailable:
+        return {"n_attempts": 0, "error": model.unavailable}
     for tried in range(max_attempts):
         if pause := tried * model.retry_pause_seconds:
             time.sleep(pause)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from moodmill.execution import new_run_folder, parallelism
 from moodmill.operators.inference import LanguageModel, ask
 from moodmill.operators.prompting import PromptRun
+from moodmill.sources import files
 from moodmill.sources.batches import BatchFolder
-from moodmill.sources.tables import stored
 
 log = logging.getLogger(__name__)
 
 KEYS = ["run_id", "row_id"]
 ANSWER_SCHEMA = "run_id bigint, row_id bigint, n_attempts int, answer string, error string"
 CALLS_PER_CORE_AND_PORTION = 1_000
-MAX_PORTIONS = 1_000
 
 
 def answer_resumably(
@@ -29,20 +28,34 @@ def answer_resumably(
     """Answer the `prompts` (`run_id`, `row_id`, `prompt`) that `store` lacks, and return all that it then holds.
 
     Answers are committed in portions, so a job that is stopped and started again on the same store pays again
-    for at most one portion.
+    for at most one portion. If the model is unavailable, the open prompts are returned with no attempt and the reason
+    in `error`, and stay open for the next run.
     """
     spark = prompts.sparkSession
     answers = BatchFolder(spark, store)
-    pending = prompts.join(answers.read(ANSWER_SCHEMA), KEYS, "left_anti") if answers.latest() else prompts
-    portion_size = portion_size or CALLS_PER_CORE_AND_PORTION * parallelism(spark)
-    n_portions = min(math.ceil(pending.count() / portion_size), MAX_PORTIONS)
-
-    portioned = model.prepare(pending).withColumn("portion", F.pmod(F.xxhash64(*KEYS), F.lit(max(n_portions, 1))))
-    if n_portions > 1:
-        # Stored by portion, the prompts are rendered once and each portion reads only its own files.
-        portioned = stored(portioned, new_run_folder(spark, "pending-prompts"), "portion")
-    for portion in range(n_portions):
-        answered = ask(model, portioned.where(F.col("portion") == portion), runs)
-        answered.select(*KEYS, "n_attempts", "answer", "error").write.parquet(answers.new_folder())
-        log.info("Stored portion %d of %d", portion + 1, n_portions)
+    first_number = answers.next_number()
+    pending = model.prepare(prompts.join(answers.read(ANSWER_SCHEMA), KEYS, "left_anti") if first_number else prompts)
+
+    def answered(requests: DataFrame) -> DataFrame:
+        return ask(model, requests, runs).select(*KEYS, "n_attempts", "answer", "error")
+
+    if model.unavailable:
+        log.warning("No prompt is sent: %s", model.unavailable)
+        return answers.read(ANSWER_SCHEMA).union(answered(pending))
+    n_portions = math.ceil(pending.count() / (portion_size or CALLS_PER_CORE_AND_PORTION * parallelism(spark)))
+    for number, portion in enumerate(_portions(pending, n_portions)):
+        answered(portion).write.parquet(answers.new_folder(first_number + number))
+        log.info("Stored portion %d of %d", number + 1, n_portions)
     return answers.read(ANSWER_SCHEMA)
+
+
+def _portions(requests: DataFrame, n_portions: int) -> Iterator[DataFrame]:
+    """The requests dealt into portions. They are rendered once, and stored as one file per portion."""
+    spark = requests.sparkSession
+    if n_portions == 1:
+        yield requests
+    elif n_portions:
+        folder, portion = new_run_folder(spark, "pending-prompts"), F.pmod(F.xxhash64(*KEYS), F.lit(n_portions))
+        requests.withColumn("portion", portion).repartition("portion").write.partitionBy("portion").parquet(folder)
+        for path in files.matching(spark, f"{folder}/portion=*"):
+            yield spark.read.schema(requests.schema).parquet(path)

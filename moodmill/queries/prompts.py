@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.execution import new_run_folder
 from moodmill.operators import prompting
-from moodmill.operators.inference import HttpModel, ReplayedModel, ask
+from moodmill.operators.inference import HttpModel, LanguageModel, ReplayedModel
 from moodmill.operators.prompting import CLASSIFY, EVALUATE, PromptRun, for_each_run, load_runs, per_run
 from moodmill.plans import experiments
 from moodmill.plans.inference import answer_resumably
-from moodmill.sources.tables import read_table, stored
+from moodmill.sources.tables import read_table
+
+ANSWER_STORE_SETTING = "spark.moodmill.answerStore"
 
 
 def _runs(spark: SparkSession, folder: str, *tasks: str) -> list[PromptRun]:
@@ -40,17 +42,22 @@ def render_few_shot_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return prompts.select("run_id", "row_id", row_ids.alias("example_row_ids"), "prompt")
 
 
+def answer_all_prompts(spark: SparkSession, folder: str, model: LanguageModel, store: str) -> DataFrame:
+    """Have `model` answer those zero-shot and few-shot prompts for the new reviews that `store` still lacks."""
+    runs = _runs(spark, folder, CLASSIFY, EVALUATE)
+    shown = prompting.shuffled_examples(read_table(spark, folder, "reviews"), runs)
+    prompts = prompting.render_prompts(read_table(spark, folder, "new_reviews"), runs, shown)
+    return answer_resumably(prompts, runs, model, store)
+
+
 def live_model_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The raw answer of the live model at `spark.moodmill.modelUrl` to every zero-shot and few-shot prompt.
 
-    A call that fails three times leaves a null `answer` and says why in `error`. With no model configured,
-    that is every call.
+    Name a folder in `spark.moodmill.answerStore` to let a stopped run resume. A call that fails three times leaves a
+    null `answer` and says why in `error`. With no model configured nothing is sent, and `n_attempts` is 0.
     """
-    runs = _runs(spark, folder, CLASSIFY, EVALUATE)
-    model = HttpModel.from_session(spark)
-    shown = prompting.shuffled_examples(read_table(spark, folder, "reviews"), runs)
-    prompts = prompting.render_prompts(read_table(spark, folder, "new_reviews"), runs, shown)
-    return stored(ask(model, model.prepare(prompts), runs), new_run_folder(spark, "live-answers"))
+    store = spark.conf.get(ANSWER_STORE_SETTING, None) or new_run_folder(spark, "live-answers")
+    return answer_all_prompts(spark, folder, HttpModel.from_session(spark), store)
 
 
 def classify_dev_by_prompt(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,11 +35,13 @@ class BatchFolder:
         """The folder of the newest complete batch."""
         return next(reversed(self.finished().values()), None)
 
+    def next_number(self) -> int:
+        """The number after that of the newest complete batch."""
+        return max(self.finished(), default=-1) + 1
+
     def new_folder(self, number: int | None = None) -> str:
-        """Where to write batch `number`, by default the one after the newest."""
-        if number is None:
-            number = max(self.finished(), default=-1) + 1
-        return f"{self._prefix(number)}{uuid.uuid4().hex}"
+        """Where to write batch `number`, by default the next one."""
+        return f"{self._prefix(self.next_number() if number is None else number)}{uuid.uuid4().hex}"
 
     def append(self, frame: DataFrame, number: int) -> None:
         """Store `frame` as Parquet batch `number`, unless that batch is complete already."""

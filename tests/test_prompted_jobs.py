@@ -17,10 +17,10 @@ from moodmill.operators.inference import Call, HttpModel, LanguageModel
 from moodmill.operators.prompting import PromptRun
 from moodmill.plans import augmentation, experiments
 from moodmill.plans.inference import answer_resumably
-from moodmill.queries.prompts import live_model_inference
+from moodmill.queries.prompts import ANSWER_STORE_SETTING, answer_all_prompts, live_model_inference
 from moodmill.sources.batches import BatchFolder
 from moodmill.sources.inputs import read_reviews
-from tests.support import assert_same_rows, csv_rows, json_file, rows_of
+from tests.support import assert_same_rows, csv_rows, json_file, rows_of, table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -89,10 +89,10 @@ def test_a_stopped_job_resumes_without_repeating_calls(reviews, tmp_path, monkey
             raise TimeoutError("too slow")
         return ""
 
-    def stop_after_two(folder):
+    def stop_after_two(folder, number):
         if len(folder.finished()) == 2:
             raise KeyboardInterrupt
-        return new_folder(folder)
+        return new_folder(folder, number)
 
     model, store = RecordingModel(tmp_path / "calls", flaky), str(tmp_path / "store")
     new_folder = BatchFolder.new_folder
@@ -144,6 +144,26 @@ def test_http_model_sends_the_settings_of_the_run(monkeypatch):
     assert sent == [("http://models.example/api/generate", body)]
 
 
-def test_live_inference_reports_that_no_model_is_configured(spark, small_folder):
-    rows = rows_of(live_model_inference(spark, small_folder))
-    assert rows and all(row["answer"] is None and inference.MODEL_URL_SETTING in row["error"] for row in rows)
+def test_live_inference_leaves_prompts_open_until_a_model_answers_them(spark, small_folder, tmp_path):
+    def echo(url, body, timeout_seconds):
+        return {"response": json.dumps({"url": url, **body})}
+
+    store = str(tmp_path / "store")
+    spark.conf.set(ANSWER_STORE_SETTING, store)
+    try:
+        unanswered = rows_of(live_model_inference(spark, small_folder))
+        answered = rows_of(answer_all_prompts(spark, small_folder, HttpModel("http://models.example", transport=echo), store))
+        assert_same_rows(rows_of(live_model_inference(spark, small_folder)), answered)
+    finally:
+        spark.conf.unset(ANSWER_STORE_SETTING)
+    assert len(answered) == len(unanswered) > 0
+    for row in unanswered:
+        assert (row["answer"], row["n_attempts"]) == (None, 0) and inference.MODEL_URL_SETTING in row["error"]
+
+    runs = {run["run_id"]: run for run in table(small_folder, "prompt_runs")}
+    texts = {review["row_id"]: review["content"] for review in table(small_folder, "new_reviews")}
+    for row in answered:
+        run, sent = runs[row["run_id"]], json.loads(row["answer"])
+        assert (row["n_attempts"], sent["url"], sent["model"]) == (1, "http://models.example/api/generate", run["model"])
+        assert all(sent["options"][name] == run[name] for name in ("temperature", "num_predict", "top_k", "top_p"))
+        assert sent["options"].get("stop") == run["stop_marks"] and texts[row["row_id"]].strip() in sent["prompt"]
