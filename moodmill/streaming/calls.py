@@ -1,7 +1,7 @@
 """Streams over the logs of model calls, whose rows may arrive twice and arbitrarily late.
 
 No watermark is set, since it would silently drop calls that come later than it allows. The price is state that
-grows by one id per call; on a cluster, keep it in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
+grows by one id per call, which is why it is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from moodmill.operators.acceptance import usable_text, wording
 from moodmill.operators.answers import true_labels
 from moodmill.operators.lookup import salted_join
 from moodmill.sources.batches import BatchFolder, KeyedTable
-from moodmill.streaming.runner import start
+from moodmill.streaming.runner import start, state_on_disk
 
 COUNTERS = ("n_calls", "n_failed", "n_invalid", "n_scored", "n_correct")
 HOURLY_SCHEMA = "run_id bigint, hour_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in COUNTERS)
@@ -37,7 +37,8 @@ def _for_new_calls(
         with cached(arrived) as new_calls:
             store(salted_join(new_calls, reviews, "row_id", ["call_id"], new_calls.count()), number)
 
-    return start(calls.dropDuplicates(["call_id"]), join_and_store, "append", output, every)
+    with state_on_disk(calls.sparkSession):
+        return start(calls.dropDuplicates(["call_id"]), join_and_store, "append", output, every)
 
 
 def _hours(spark: SparkSession, output: str) -> KeyedTable:

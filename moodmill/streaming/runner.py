@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, not on the heap, unless the session names another store."""
+    is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(STATE_STORE_SETTING)
+
 
 def start(
     stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str, output: str, every: str | None
