@@ -20,6 +20,8 @@ from moodmill.operators.prompting import AUGMENT, CLASSIFY, EVALUATE, PromptRun,
 from moodmill.plans import augmentation, experiments, measurements, preparation, scoring, training
 from moodmill.plans.inference import answer_resumably
 from moodmill.plans.ingest import ingest_exports
+from moodmill.plans.selection import select_classifier
+from moodmill.plans.tagging import tag_reviews
 from moodmill.plans.topics import discover_topics
 from moodmill.sources.exports import read_export_folder, stream_export_folder
 from moodmill.sources.inputs import read_input, read_reviews, read_synthetic_reviews
@@ -35,7 +37,9 @@ OPTIONS = {
     "target": (str, "column to predict"),
     "key": (str, "unique column; rows are numbered under this name if the input lacks it"),
     "synthetic": (str, "extra training reviews, such as the output folder of augment"),
-    "algorithm": (str, "knn, naive_bayes, logistic_regression, decision_tree or random_forest"),
+    "algorithm": (str, "knn, naive_bayes, gaussian_naive_bayes, logistic_regression, decision_tree or random_forest"),
+    "parameters": (json.loads, "the algorithm's parameters as a JSON object"),
+    "csv": (str, "folder for a readable CSV copy of the result"),
     "scorer": (str, "score that picks the best combination, such as f1_macro or accuracy"),
     "trained": (str, "output folder of a training job"),
     "model": (str, "folder of a saved model"),
@@ -101,10 +105,13 @@ def check_balance(spark, data, config):
 
 
 @subcommand
-def prepare(spark, data, output, word_lists, target="score", config=None, synthetic=None):
+def prepare(spark, data, output, word_lists, target="score", config=None, synthetic=None, csv=None):
     """Split and vectorise reviews, and save the fitted state."""
     settings = _configured(REVIEW_DEFAULTS, config)
-    preparation.prepare_reviews(*_training_inputs(spark, data, synthetic, target), settings, word_lists, output)
+    inputs = _training_inputs(spark, data, synthetic, target)
+    prepared = preparation.prepare_reviews(*inputs, settings, word_lists, output)
+    if csv:
+        preparation.export_splits(prepared, csv)
 
 
 @subcommand
@@ -115,9 +122,25 @@ def train(spark, data, output, word_lists, target="score", config=None, syntheti
 
 
 @subcommand
-def score(spark, data, trained, output, target="score"):
+def select(spark, data, output, word_lists, target="score", config=None, synthetic=None):
+    """Tune all five sentiment classifiers, save the best on dev, and report it on test."""
+    settings, inputs = _configured(REVIEW_DEFAULTS, config), _training_inputs(spark, data, synthetic, target)
+    select_classifier(preparation.prepare_reviews(*inputs, settings, word_lists, output), settings, output)
+
+
+@subcommand
+def score(spark, data, trained, output, target="score", csv=None):
     """Predict the sentiment of reviews with a saved classifier, and report F1 where they have stars."""
-    scoring.score_reviews(read_reviews(spark, data, score=target), target, trained, output)
+    reviews = read_reviews(spark, data, score=target)
+    predictions = scoring.score_reviews(reviews, target, trained, output)
+    if csv:
+        scoring.write_readable(reviews, "row_id", predictions, target, csv)
+
+
+@subcommand
+def score_exports(spark, data, trained, output, target="score"):
+    """Predict every record of a folder of raw CSV review exports, and write them with their predictions as CSV."""
+    scoring.score_exports(read_export_folder(spark, data), target, trained, output)
 
 
 @subcommand
@@ -127,6 +150,12 @@ def topics(spark, data, output, word_lists, target="score", text_column=None, co
     discover_topics(read_reviews(spark, data, score=target), target, settings, word_lists, output)
 
 
+@subcommand
+def tag_topics(spark, data, trained, output, target="score", text_column="content"):
+    """Tag later reviews with their dominant topic, using the output folder of the topics job."""
+    tag_reviews(read_reviews(spark, data, score=target), target, text_column, trained, output)
+
+
 @subcommand
 def prepare_table(spark, data, target, output, key="row_id", word_lists=None, config=None):
     """Vectorise any labelled table, and save the fitted state."""
@@ -142,9 +171,12 @@ def train_table(spark, data, target, output, key="row_id", word_lists=None, conf
 
 
 @subcommand
-def score_table(spark, data, trained, output, key="row_id", target=None):
+def score_table(spark, data, trained, output, key="row_id", target=None, csv=None):
     """Predict the class of a table's rows with a saved classifier."""
-    scoring.score_table(read_input(spark, data, key), key, target, trained, output)
+    table = read_input(spark, data, key)
+    predictions = scoring.score_table(table, key, target, trained, output)
+    if csv:
+        scoring.write_readable(table, key, predictions, target or "class", csv)
 
 
 @subcommand
@@ -156,12 +188,18 @@ def knn_holdout(spark, data, output, key="row_id", k=3, weights="uniform", p=2):
 @subcommand
 def save_neighbours(spark, data, model, key="row_id", k=3, weights="distance", p=2):
     """Save a numeric table whose last column is the class as a nearest-neighbour model."""
-    measurements.save_neighbour_model(read_input(spark, data, key), key, model, k, weights, p)
+    measurements.fit_measurement_model(read_input(spark, data, key), key, model, "knn", k=k, weights=weights, p=p)
+
+
+@subcommand
+def save_model(spark, data, model, algorithm, key="row_id", parameters=None):
+    """Fit any algorithm to a numeric table whose last column is the class, and save the model."""
+    measurements.fit_measurement_model(read_input(spark, data, key), key, model, algorithm, **(parameters or {}))
 
 
 @subcommand
 def classify_items(spark, data, model, output, key="row_id"):
-    """Attach a predicted class and its probability to new numeric items."""
+    """Attach a predicted class, and the probability of every class, to new numeric items."""
     measurements.classify_items(read_input(spark, data, key), key, model, output)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from moodmill.models.tuning import algorithm_named, expand_values
+from moodmill.operators.profiling import FEATURE_ROLES
 from moodmill.operators.vocabulary import EVERY_WORD, TermRules
 
 Grid = Mapping[str, Sequence[Any]]
@@ -24,6 +25,7 @@ CHOICES = {
 }
 # Other spellings of those choices that configuration files use.
 SPELLINGS = {
+    "": "none",
     "drop": "delete",
     "oneHot": "one_hot",
     "one-hot": "one_hot",
@@ -37,6 +39,7 @@ SPELLINGS = {
     "oversampling": "oversample",
     "over": "oversample",
     "kNN": "knn",
+    "GaussianNB": "gaussian_naive_bayes",
 }
 # The configuration sections that may hold each algorithm's grid.
 GRID_SECTIONS = {
@@ -44,6 +47,7 @@ GRID_SECTIONS = {
     "decision_tree": ("decision_tree", "decision_tree_config"),
     "random_forest": ("random_forest", "rf_config"),
     "naive_bayes": ("naive_bayes", "nb_config"),
+    "gaussian_naive_bayes": ("gaussian_naive_bayes",),
     "logistic_regression": ("logistic_regression", "lr_config"),
 }
 # The grids that are searched unless the configuration names others.
@@ -65,6 +69,7 @@ REVIEW_GRIDS = {
         "max_features": ["sqrt", "log2"],
     },
     "naive_bayes": {"alpha": [0.01, 0.1, 0.5, 1.0], "fit_prior": [True, False]},
+    "gaussian_naive_bayes": {},
     "logistic_regression": {"C": [0.01, 0.1, 0.4, 5], "l1_ratio": [0, 0.5, 1]},
 }
 TABLE_GRIDS = REVIEW_GRIDS | {
@@ -81,12 +86,14 @@ TOPIC_GRIDS = {
 class PreparationConfig:
     """How a table becomes feature vectors.
 
-    `text_columns` are text however few values they have. With a `missing_category`, a null category is a
-    value of its own, and categories are numbered before incomplete rows are deleted.
+    `text_columns` are text however few values they have, and `roles` settles any column as `numeric`, `categorical`
+    or `text`. With a `missing_category`, a null category is a value of its own, and categories are numbered before
+    incomplete rows are deleted.
     """
 
     drop_features: Sequence[str] = ()
     text_columns: Sequence[str] = ()
+    roles: Mapping[str, str] = field(default_factory=dict)
     unique_category_threshold: int = 50
     trim_strings: bool = True
     missing_values: str = "delete"
@@ -105,6 +112,8 @@ class PreparationConfig:
         for name, choices in CHOICES.items():
             if getattr(self, name) not in choices:
                 raise ValueError(f"Unknown {name} {getattr(self, name)!r}; choose from {list(choices)}")
+        if unknown := sorted(set(self.roles.values()) - set(FEATURE_ROLES)):
+            raise ValueError(f"Unknown roles {unknown}; choose from {list(FEATURE_ROLES)}")
 
     def updated(self, settings: Mapping[str, Any]) -> PreparationConfig:
         if unknown := sorted(set(settings) - {known.name for known in fields(self)}):
@@ -143,8 +152,6 @@ def _read_grid(section: Mapping[str, Any]) -> Grid:
     grid = {name: values for name, values in section.items() if name not in ("pares", "solver", "n_neighbors")}
     if neighbour_counts := section.get("k", section.get("n_neighbors")):
         grid["k"] = expand_values(neighbour_counts, odd_only=not section.get("pares", True))
-    if "max_iter" in grid:
-        grid["max_iter"] = [max(expand_values(grid["max_iter"]))]
     return grid
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
         return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0).cast("bigint"))
     own = F.lit(16).cast("bigint")
     if isinstance(data_type, ArrayType):
-        return F.coalesce(F.aggregate(value, own, lambda total, item: total + _value_bytes(item, data_type.elementType)), own)
+        with_items = F.aggregate(value, own, lambda total, item: total + _value_bytes(item, data_type.elementType))
+        return F.coalesce(with_items, own)
     return own + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(data_type, StringType | BinaryType) else own
 
 
@@ -93,6 +95,13 @@ def salted_join(
     return dealt.join(copied, [on, "_salt"], "left").drop("_salt")
 
 
+class ArrowStep(NamedTuple):
+    """A function from one Arrow column to another, and the Spark type of its result."""
+
+    compute: Callable[[pa.Array], pa.Array]
+    result_type: str
+
+
 @dataclass(frozen=True)
 class Dictionary:
     """A table with a unique key: lemmas, a vocabulary, category codes, phrases.
@@ -146,21 +155,28 @@ class Dictionary:
             return rows.join(F.broadcast(projection), on, "left")
         return salted_join(rows, projection, on, spread_by)
 
-    def look_up_each(self, rows: DataFrame, row_key: str, keys: Column, fields: Sequence[str]) -> DataFrame:
-        """Add `found`: for each element of the array `keys`, a struct of `fields`, all null if unknown."""
+    def look_up_each(
+        self, rows: DataFrame, row_key: str, keys: Column, fields: Sequence[str], then: ArrowStep | None = None
+    ) -> DataFrame:
+        """Add `found`: for each element of the array `keys`, a struct of `fields`, all null if unknown.
+
+        With `then`, `found` is what that step makes of these arrays, which spares them a trip to the JVM and back.
+        """
         found_type = ArrayType(StructType([self.schema[name] for name in fields]).toNullable())
         if not self.is_small:
             joined = rows.join(self._find_by_join(rows, row_key, keys, fields), row_key, "left")
-            return joined.withColumn("found", F.coalesce("found", F.array().cast(found_type)))
+            found = F.coalesce("found", F.array().cast(found_type))
+            return joined.withColumn("found", F.arrow_udf(*then)(found) if then else found)
         known = self.entries[self.key].combine_chunks()
         columns = [self.entries[name].combine_chunks() for name in fields]
 
         def look_up(key_lists: pa.Array) -> pa.Array:
             offsets, flat = flatten_lists(key_lists)
             places = pc.index_in(flat, value_set=known)
-            return to_lists(offsets, pa.StructArray.from_arrays([c.take(places) for c in columns], fields))
+            found = to_lists(offsets, pa.StructArray.from_arrays([c.take(places) for c in columns], fields))
+            return then.compute(found) if then else found
 
-        return rows.withColumn("found", F.arrow_udf(look_up, found_type)(keys))
+        return rows.withColumn("found", F.arrow_udf(look_up, then.result_type if then else found_type)(keys))
 
     def _find_by_join(self, rows: DataFrame, row_key: str, keys: Column, fields: Sequence[str]) -> DataFrame:
         elements = rows.select(row_key, F.posexplode(keys).alias("_place", "_key"))

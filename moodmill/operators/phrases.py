@@ -73,8 +73,8 @@ def find_phrases(documents: DataFrame, min_count: int = MIN_COUNT, threshold: fl
     return occurrences.drop("row_id", "pair", "phrase").distinct()
 
 
-def _append_once(documents: DataFrame) -> DataFrame:
-    phrases = _high_scoring_pairs(documents, MIN_COUNT, THRESHOLD)
+def append_known_phrases(documents: DataFrame, phrases: Dictionary) -> DataFrame:
+    """One pass: append those of `phrases` that a scan from the left finds without overlap."""
     found = phrases.look_up_each(documents, "row_id", _pair_keys(), ["phrase"])
     # With an x for every pair that is a phrase, `replace` works from the left without overlap, just as a scan
     # that takes a phrase skips the pair after it.
@@ -84,11 +84,19 @@ def _append_once(documents: DataFrame) -> DataFrame:
     return found.withColumn("tokens", F.concat("tokens", F.array_compact(formed))).drop("found")
 
 
-def with_phrases(documents: DataFrame, passes: int = N_PASSES) -> DataFrame:
-    """Append to every document's tokens the phrases that a scan from the left finds without overlap.
+def learn_phrases(documents: DataFrame, passes: int = N_PASSES) -> tuple[DataFrame, list[Dictionary]]:
+    """The documents with their phrases appended to their tokens, and the phrases of each pass.
 
     Each pass looks for phrases in the lists as the previous pass left them, so longer phrases can form.
     """
+    learned = []
     for _ in range(passes):
-        documents = _append_once(checkpoint(documents))
-    return documents
+        documents = checkpoint(documents)
+        learned.append(_high_scoring_pairs(documents, MIN_COUNT, THRESHOLD))
+        documents = append_known_phrases(documents, learned[-1])
+    return documents, learned
+
+
+def with_phrases(documents: DataFrame, passes: int = N_PASSES) -> DataFrame:
+    """The documents of `learn_phrases`."""
+    return learn_phrases(documents, passes)[0]

@@ -30,14 +30,15 @@ FEATURE_KINDS = {NUMERIC: "numeric", CATEGORICAL: "category", FLAG: "flag"}
 
 
 def _fit_roles(train: DataFrame, config: PreparationConfig) -> dict[str, str]:
-    strings = [name for name in profiling.string_columns(train) if name not in config.text_columns]
+    settled = {**config.roles, **dict.fromkeys(config.text_columns, TEXT)}
+    strings = [name for name in profiling.string_columns(train) if name not in settled]
     values = profiling.trim_strings(train) if config.trim_strings else train
     n_distinct = profiling.estimated_distinct_counts(values, strings, config.unique_category_threshold)
 
     def role(name: str) -> str:
         data_type = train.schema[name].dataType
-        if name in config.text_columns:
-            return TEXT
+        if name in settled:
+            return settled[name]
         if isinstance(data_type, BooleanType):
             return FLAG if config.booleans == FLAG else CATEGORICAL
         return profiling.column_role(data_type, n_distinct.get(name), config.unique_category_threshold)
@@ -99,8 +100,8 @@ class Preparation:
         profiling.require_columns(rows, self.columns(NUMERIC, FLAG, CATEGORICAL, TEXT), "feature columns")
         return self._vectorized(self._tokenized(self._without_gaps(self._typed(rows))))
 
-    def spell_out(self, vectors: DataFrame, key: str) -> DataFrame:
-        """The `features` as one row (`key`, `kind`, `feature`, `value`) per stored value."""
+    def spell_out(self, vectors: DataFrame, key: str, *others: str) -> DataFrame:
+        """The `features` as one row (`key`, the `others`, `kind`, `feature`, `value`) per stored value."""
         plain = (
             {"index": index, "kind": FEATURE_KINDS[self.roles[name]], "feature": name}
             for index, name in enumerate(self.plain_features, self.n_terms)
@@ -112,8 +113,8 @@ class Preparation:
             index = F.col("indicator_index") + self.n_terms + len(self.plain_features)
             names = names.union(self.encoder.table().select(index, F.lit("indicator"), "indicator"))
         legend = Dictionary.of(names, "index")
-        values = vectors.select(key, entries("features", "index"))
-        return legend.join(values, legend.table, "index", [key]).select(key, "kind", "feature", "value")
+        values = vectors.select(key, *others, entries("features", "index"))
+        return legend.join(values, legend.table, "index", [key]).select(key, *others, "kind", "feature", "value")
 
     def columns(self, *roles: str) -> list[str]:
         """The input columns that have one of `roles`."""

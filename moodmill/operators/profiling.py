@@ -17,6 +17,7 @@ from moodmill.functions.numbers import finite_or_null
 from moodmill.functions.text import trim_to_null
 
 NUMERIC, CATEGORICAL, TEXT, TARGET, OTHER = "numeric", "categorical", "text", "target", "other"
+FEATURE_ROLES = (NUMERIC, CATEGORICAL, TEXT)
 MAX_CATEGORIES = 50
 # A HyperLogLog sketch with 2**15 registers has a standard error of 0.6%.
 SKETCH_BITS = 15

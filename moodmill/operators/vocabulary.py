@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodmill.arrays import SparseRows, flatten_lists, offsets_of, pair_keys, segment_sums, split_pairs
 from moodmill.functions.text import adjacent_pairs, following
 from moodmill.functions.vectors import VECTOR_TYPE, entries
-from moodmill.operators.lookup import Dictionary
+from moodmill.operators.lookup import ArrowStep, Dictionary
 from moodmill.sources import files
 
 TF_IDF, COUNTS = WEIGHTINGS = ("tf-idf", "bow")
@@ -49,8 +49,8 @@ def term_statistics(documents: DataFrame, terms: Column, groups: Sequence[str] =
     return occurrences.agg(F.count_if(is_last).alias("df"), F.count("*").alias("total_count"))
 
 
-def term_vector(occurrences: Column | str, weighting: str, sublinear: bool = False) -> Column:
-    """The sparse vector for an array with one struct (`term_index`, `idf`) per occurrence of a term.
+def term_vector(weighting: str, sublinear: bool = False) -> ArrowStep:
+    """Makes the sparse vector for an array with one struct (`term_index`, `idf`) per occurrence of a term.
 
     Unknown terms, whose index is null, are ignored. TF-IDF vectors have unit length.
     """
@@ -71,7 +71,7 @@ def term_vector(occurrences: Column | str, weighting: str, sublinear: bool = Fal
             weights /= np.sqrt(segment_sums(weights * weights, starts))[rows]
         return SparseRows(starts, indices, weights).to_arrow()
 
-    return F.arrow_udf(weigh, VECTOR_TYPE)(occurrences)
+    return ArrowStep(weigh, VECTOR_TYPE)
 
 
 def _with_terms(documents: DataFrame, rules: TermRules) -> DataFrame:
@@ -106,10 +106,9 @@ class Vocabulary:
 
     def vectorize(self, documents: DataFrame, key: str, weighting: str = TF_IDF) -> DataFrame:
         """Replace `tokens` by the sparse vector `features`."""
-        with_terms = _with_terms(documents, self.rules)
-        found = self.terms.look_up_each(with_terms, key, F.col("_terms"), ["term_index", "idf"])
-        vector = term_vector("found", weighting, self.rules.sublinear)
-        return found.withColumn("features", vector).drop("tokens", "_terms", "found")
+        with_terms, weigh = _with_terms(documents, self.rules), term_vector(weighting, self.rules.sublinear)
+        found = self.terms.look_up_each(with_terms, key, F.col("_terms"), ["term_index", "idf"], weigh)
+        return found.withColumn("features", F.col("found")).drop("tokens", "_terms", "found")
 
     def name_terms(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add `term` to rows that have a `term_index`."""

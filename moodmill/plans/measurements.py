@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from moodmill.functions.literals import named
 from moodmill.functions.vectors import vector_of
 from moodmill.models.base import Classifier, TrainingSet
 from moodmill.models.knn import UNIFORM, fit_neighbours
-from moodmill.models.tuning import load_classifier
+from moodmill.models.tuning import algorithm_named, load_classifier
 from moodmill.operators.profiling import drop_incomplete, is_complete, require_columns
 from moodmill.operators.sampling import holdout_split
 from moodmill.operators.scaling import fit_spreads
@@ -63,18 +64,25 @@ def save_measurement_model(spark: SparkSession, model: Classifier, columns: Sequ
     files.write_json(spark, f"{path}/measurements.json", list(columns))
 
 
-def save_neighbour_model(table: DataFrame, key: str, path: str, k: int, weights: str, p: int = 2) -> None:
-    """Store the labelled rows of a table whose last column is the class, unscaled, for `classify_items`."""
+def fit_measurement_model(table: DataFrame, key: str, path: str, algorithm: str, **parameters: Any) -> None:
+    """Fit any algorithm to a table whose last column is the class, unscaled, and store it for `classify_items`."""
     labelled, columns = _labelled_by_last_column(table, key)
-    model = fit_neighbours(TrainingSet.of(labelled, len(columns)), k, p, weights)
+    chosen = algorithm_named(algorithm)
+    (combination,) = chosen.combinations({name: [value] for name, value in parameters.items()})
+    model = chosen.fit(TrainingSet.of(labelled, len(columns)), **combination)
     save_measurement_model(table.sparkSession, model, columns, path)
 
 
 def classify_items(items: DataFrame, key: str, model_path: str, output: str) -> DataFrame:
-    """Write and return every item with `predicted_value` and `probability`, null if a measurement is missing."""
+    """Write and return every item with what a saved model of any kind makes of it, null if a measurement is missing.
+
+    That is `predicted_value`, its `probability`, and `probabilities`, a map with every class that the model knows.
+    """
     spark = items.sparkSession
     columns = files.read_json(spark, f"{model_path}/measurements.json", "the saved model")
-    predicted = load_classifier(spark, model_path).predict(measured_rows(items, key, columns)).drop("features")
+    model = load_classifier(spark, model_path)
+    predicted = model.predict(measured_rows(items, key, columns)).drop("features")
+    predicted = predicted.withColumn("probabilities", F.map_from_arrays(F.lit(model.classes), "probabilities"))
     unmeasured = model_rows(items.where(~is_complete(items, columns)), key, F.lit(None))
     everything = predicted.unionByName(unmeasured, allowMissingColumns=True).drop("id", "label")
     return stored(everything.withColumnRenamed("predicted", "predicted_value"), f"{output}/predictions")

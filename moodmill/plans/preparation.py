@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from moodmill.config import JobConfig
-from moodmill.execution import collect_bounded, concurrently
+from moodmill.execution import collect_bounded, concurrently, union_all
 from moodmill.functions.labels import is_rated, sentiment
 from moodmill.functions.literals import named, per_class
-from moodmill.models.base import TrainingSet
+from moodmill.models.base import PREDICTION_COLUMNS, TrainingSet
 from moodmill.operators.preparation import Preparation
 from moodmill.operators.profiling import drop_columns, require_columns
 from moodmill.operators.sampling import MAX_CLASSES, stratified_split
-from moodmill.sources.inputs import EXPORT_COLUMNS
+from moodmill.sources.inputs import EXPORT_COLUMNS, stored_as_csv
 from moodmill.sources.tables import stored
 
 # Jobs add columns with these names, so an input column that has one gets an underscore appended.
-RESERVED = ("id", "label", "split", "tokens", "found", "features", "vector", "neighbours", "predicted", "probability")
+RESERVED = ("id", "label", "split", "tokens", "found", "features", "vector", "neighbours", *PREDICTION_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -119,6 +119,21 @@ def prepare_table(
     return _store(prepared, state, output)
 
 
+def export_splits(prepared: PreparedTable, output: str) -> DataFrame:
+    """Write prepared reviews as CSV to `<output>/train`, `dev` and `test`, and return them as read back.
+
+    A line is one feature of one review: `row_id`, `label`, the feature's `kind`, its name, and its `value`. Terms that
+    a review lacks have no line. A synthetic row has its review id for a `row_id`.
+    """
+    spelled = prepared.state.spell_out(prepared.rows, "row_key", "split", "label").withColumnRenamed("row_key", "row_id")
+
+    def export(split: str) -> DataFrame:
+        own = spelled.where(F.col("split") == split).drop("split")
+        return stored_as_csv(own, f"{output}/{split}").withColumn("split", F.lit(split))
+
+    return union_all(concurrently(spelled.sparkSession, *(partial(export, split) for split in ("train", "dev", "test"))))
+
+
 def _store(prepared: DataFrame, state: Preparation, output: str, *partition_by: str) -> PreparedTable:
     spark = prepared.sparkSession
     rows, _ = concurrently(

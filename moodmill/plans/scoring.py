@@ -8,14 +8,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.execution import concurrently
+from moodmill.execution import checkpoint, concurrently
 from moodmill.functions.labels import sentiment
 from moodmill.functions.literals import named
 from moodmill.models.base import Classifier
 from moodmill.models.tuning import load_classifier
 from moodmill.operators.preparation import Preparation
-from moodmill.plans.preparation import model_rows
+from moodmill.operators.profiling import require_columns
+from moodmill.plans.ingest import ingest_exports
+from moodmill.plans.preparation import model_rows, unreserved
 from moodmill.plans.reports import report_quality
+from moodmill.sources.inputs import stored_as_csv
 from moodmill.sources.tables import stored
 
 
@@ -59,3 +62,30 @@ def score_reviews(reviews: DataFrame, target: str, trained: str, output: str) ->
 def score_table(table: DataFrame, key: str, target: str | None, trained: str, output: str) -> DataFrame:
     """Predict the class of a table's rows, and report F1 if it has a `target` column."""
     return _score(table, key, named(target) if target in table.columns else None, trained, output)
+
+
+def write_readable(table: DataFrame, key: str, predictions: DataFrame, target: str, path: str) -> DataFrame:
+    """Write the rows of `table` as they came, with `Predict_<target>`, as CSV, and return them as read back.
+
+    The prediction is empty for a row that the preparation deleted as incomplete.
+    """
+    return stored_as_csv(_with_predictions(table, key, predictions, target), path)
+
+
+def _with_predictions(table: DataFrame, key: str, predictions: DataFrame, target: str) -> DataFrame:
+    predicted = predictions.select(named(unreserved(key)).alias(key), F.col("predicted").alias(f"Predict_{target}"))
+    return table.join(predicted, key, "left")
+
+
+def score_exports(exports: DataFrame, target: str, trained: str, output: str) -> DataFrame:
+    """From raw export files (`file_id`, `body`) to CSV of their records with `label` and `Predict_<target>`.
+
+    Returns that CSV as read back. Writes `records`, with the rejected ones set aside, `predictions`, `report` and
+    `csv` into `output`.
+    """
+    ingested = ingest_exports(exports, f"{output}/records")
+    require_columns(ingested, [target], "target column")
+    records = checkpoint(ingested.withColumn("row_id", F.monotonically_increasing_id()))
+    predictions = score_reviews(records, target, trained, output)
+    labelled = _with_predictions(records.withColumn("label", sentiment(target)), "row_id", predictions, target)
+    return stored_as_csv(labelled.drop("row_id"), f"{output}/csv")

@@ -17,12 +17,13 @@ from moodmill.functions.literals import constant
 from moodmill.models.topics import Fit, TopicModel, dominant_topics, fit_topics
 from moodmill.models.tuning import expand_values
 from moodmill.operators.coherence import TOP_WORDS, coherences
-from moodmill.operators.phrases import with_phrases
+from moodmill.operators.phrases import learn_phrases
 from moodmill.operators.profiling import require_columns
 from moodmill.operators.ranking import first_rows
 from moodmill.operators.topic_corpus import TopicCorpus, topic_documents
 from moodmill.operators.vocabulary import COUNTS, TF_IDF
 from moodmill.plans.reports import write_report
+from moodmill.plans.tagging import save_for_tagging
 from moodmill.sources import files
 
 log = logging.getLogger(__name__)
@@ -91,13 +92,16 @@ def _write_results(
 def discover_topics(reviews: DataFrame, score: str, config: JobConfig, word_lists: str, output: str) -> TopicResult:
     """Find phrases, fit the configured grid of topic models per sentiment and keep the most coherent.
 
-    Writes one folder per sentiment with `grid.csv` (mean coherences), `best.json`, `report.csv` and `model`.
+    Writes one folder per sentiment with `grid.csv` (mean coherences), `best.json`, `report.csv` and `model`,
+    and beside them all else that `tagging.tag_reviews` needs.
     """
     settings = config.clustering
     require_columns(reviews, [score, settings.text_column], "score or text column")
     documents = topic_documents(reviews, word_lists, score, settings.text_column)
-    corpus = TopicCorpus.build(checkpoint(with_phrases(documents.select("row_id", "sentiment", "tokens"))))
-    vectors = corpus.vectors(features=TF_IDF if config.preprocessing.text_process == TF_IDF else COUNTS)
+    extended, phrases = learn_phrases(documents.select("row_id", "sentiment", "tokens"))
+    corpus = TopicCorpus.build(checkpoint(extended))
+    weighting = TF_IDF if config.preprocessing.text_process == TF_IDF else COUNTS
+    vectors = corpus.vectors(features=weighting)
     grid = {name: expand_values(values) for name, values in settings.grids[settings.kind].items()}
     models = fit_topics(corpus, vectors, settings.kind, **grid, least_terms=2, seed=config.seed)
 
@@ -108,6 +112,7 @@ def discover_topics(reviews: DataFrame, score: str, config: JobConfig, word_list
     texts = reviews.select("row_id", F.col(settings.text_column).alias("content"))
     report = checkpoint(_describe(best_models, vectors, texts))
     _write_results(means, report, winners, best_models, output)
+    save_for_tagging(corpus, phrases, weighting, list(best_models), word_lists, output)
 
     best_fits = constant([fit.asDict() for fit in winners.values()], f"array<struct<{FIT_SCHEMA}>>")
     return TopicResult(topics.withColumn("is_best", F.array_contains(best_fits, F.struct(*Fit._fields))), report)

@@ -61,7 +61,10 @@ def check_class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each column is a number, a category or free text. The roles are saved for later data."""
+    """Whether each column is a number, a category or free text.
+
+    The roles are saved as job configurations, under which later data is routed the same way.
+    """
     output = new_run_folder(spark, "column-roles")
 
     def route(name: str) -> list[dict]:
@@ -69,7 +72,8 @@ def route_columns(spark: SparkSession, folder: str) -> DataFrame:
         counts = profiling.distinct_counts(table, profiling.string_columns(table))
         roles = {own.name: profiling.column_role(own.dataType, counts.get(own.name)) for own in table.schema}
         roles[TARGETS[name]] = profiling.TARGET
-        files.write_json(spark, f"{output}/{name}.json", roles)
+        settled = {column: role for column, role in roles.items() if role in profiling.FEATURE_ROLES}
+        files.write_json(spark, f"{output}/{name}.json", {"preprocessing": {"roles": settled}})
         return [
             {"table_name": name, "column_name": column, "n_distinct": counts.get(column), "role": role}
             for column, role in roles.items()

@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.config import REVIEW_GRIDS, Grid
-from moodmill.execution import checkpoint, local_frame, new_run_folder
+from moodmill.execution import checkpoint, concurrently, local_frame, new_run_folder
 from moodmill.models.base import TrainingSet
-from moodmill.models.bayes import GaussianNaiveBayes
+from moodmill.models.gaussian import GaussianModel, fit_gaussian
 from moodmill.models.logistic import fit_logistic
 from moodmill.models.storage import read_model
-from moodmill.models.trees import fit_forest
+from moodmill.models.trees import Forest, fit_forest
 from moodmill.models.tuning import algorithm_named, expand_values, search_grid
 from moodmill.operators.metrics import SCORERS
 from moodmill.operators.sampling import consecutive_folds, holdout_split
-from moodmill.plans.measurements import save_measurement_model
+from moodmill.plans.measurements import classify_items, save_measurement_model
 from moodmill.plans.reports import report_trials
 from moodmill.plans.scoring import Scorer
 from moodmill.queries import datasets
 from moodmill.queries.datasets import MEASUREMENTS
+from moodmill.queries.neighbours import save_specimen_neighbours
+from moodmill.sources.tables import read_table
+
+SMALLEST_POSTERIOR = 1e-12
 
 
 def _saved_weights(spark: SparkSession, scorer: Scorer, weight: str, bias: str) -> DataFrame:
@@ -45,35 +50,71 @@ def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
     return _saved_weights(spark, Scorer(state, model), "coefficient", "intercept")
 
 
+def _saved_gaussian(spark: SparkSession, folder: str, path: str) -> GaussianModel:
+    model = fit_gaussian(datasets.specimen_training_set(spark, folder))
+    save_measurement_model(spark, model, MEASUREMENTS, path)
+    return model
+
+
+def _saved_tree(spark: SparkSession, folder: str, path: str) -> Forest:
+    data = datasets.specimen_training_set(spark, folder)
+    tree = fit_forest(data, max_depth=6, min_samples_split=5, min_samples_leaf=2)
+    save_measurement_model(spark, tree, MEASUREMENTS, path)
+    return tree
+
+
+def _saved_forest(spark: SparkSession, folder: str, path: str) -> tuple[Forest, DataFrame]:
+    """The forest, and the measured specimens with their `split`: train, dev or new."""
+    specimens, is_new = datasets.measured_specimens(spark, folder), F.col("species").isNull()
+    labelled = holdout_split(specimens.where(~is_new), "id", 0.2, "dev")
+    data = TrainingSet.of(labelled.where("split = 'train'"), len(MEASUREMENTS))
+    forest = fit_forest(data, n_estimators=100, bootstrap=True, max_depth=10, max_features=2)
+    save_measurement_model(spark, forest, MEASUREMENTS, path)
+    return forest, labelled.unionByName(specimens.where(is_new).withColumn("split", F.lit("new")))
+
+
 def gaussian_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """The likeliest species and its posterior for every unlabelled, fully measured specimen."""
-    specimens, is_new = datasets.measured_specimens(spark, folder), F.col("species").isNull()
-    model = GaussianNaiveBayes.fit(specimens.where(~is_new), "species", MEASUREMENTS)
-    return model.predict(specimens.where(is_new)).select("specimen_id", "predicted", "probability")
+    model = _saved_gaussian(spark, folder, new_run_folder(spark, "gaussian"))
+    items = datasets.measured_specimens(spark, folder).where(F.col("species").isNull())
+    return model.predict(items).select("specimen_id", "predicted", "probability")
 
 
 def decision_tree_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The nodes of one saved decision tree for the species, as readable rules."""
-    data = datasets.specimen_training_set(spark, folder)
-    tree = fit_forest(data, max_depth=6, min_samples_split=5, min_samples_leaf=2)
-    save_measurement_model(spark, tree, MEASUREMENTS, new_run_folder(spark, "tree"))
+    tree = _saved_tree(spark, folder, new_run_folder(spark, "tree"))
     schema = "node_id int, feature string, threshold double, n_rows bigint, gini double, predicted string"
     return local_frame(spark, tree.rules(MEASUREMENTS), schema)
 
 
 def random_forest_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Species and probability from a saved random forest, for a held-out fifth and for unlabelled specimens."""
-    specimens, is_new = datasets.measured_specimens(spark, folder), F.col("species").isNull()
-    labelled = holdout_split(specimens.where(~is_new), "id", 0.2, "dev")
-    train = labelled.where("split = 'train'")
-    data = TrainingSet.of(train, len(MEASUREMENTS))
-    forest = fit_forest(data, n_estimators=100, bootstrap=True, max_depth=10, max_features=2)
-    save_measurement_model(spark, forest, MEASUREMENTS, new_run_folder(spark, "forest"))
-    unseen = labelled.where("split = 'dev'").unionByName(specimens.where(is_new).withColumn("split", F.lit("new")))
-    rows = forest.predict(unseen).unionByName(train, allowMissingColumns=True)
+    forest, specimens = _saved_forest(spark, folder, new_run_folder(spark, "forest"))
+    is_train = F.col("split") == "train"
+    rows = forest.predict(specimens.where(~is_train)).unionByName(specimens.where(is_train), allowMissingColumns=True)
     return rows.select("specimen_id", "species", "split", "predicted", "probability")
 
 
+def predict_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every species' probability for every unlabelled specimen, by four kinds of saved model."""
+    savers = {"neighbours": save_specimen_neighbours, "naive_bayes": _saved_gaussian, "tree": _saved_tree, "forest": _saved_forest}
+    items, output = read_table(spark, folder, "specimens").where("species IS NULL"), new_run_folder(spark, "new-items")
+
+    def score_by(kind: str) -> DataFrame:
+        savers[kind](spark, folder, f"{output}/{kind}/model")
+        classified = classify_items(items, "specimen_id", f"{output}/{kind}/model", f"{output}/{kind}")
+        return classified.select("specimen_id", F.col("probabilities").alias(kind))
+
+    def share_by(kind: str) -> Column:
+        share, least = F.try_element_at(kind, "species"), SMALLEST_POSTERIOR if kind == "naive_bayes" else 0.0
+        return F.when(share >= least, share).when(F.col(kind).isNotNull(), 0.0).alias(f"by_{kind}")
+
+    scored = concurrently(spark, *(partial(score_by, kind) for kind in savers))
+    classes = F.lit(datasets.specimen_training_set(spark, folder).classes)
+    joined = reduce(lambda left, right: left.join(right, "specimen_id"), scored)
+    return joined.withColumn("species", F.explode(classes)).select("specimen_id", "species", *map(share_by, savers))
+
+
 def _ranked_grid(data: TrainingSet, algorithm: str, grid: Grid, parameter_schema: str) -> DataFrame:
     folded = replace(data, rows=checkpoint(consecutive_folds(data.rows, "label", "id")))
     trials = search_grid(folded, algorithm_named(algorithm), grid)

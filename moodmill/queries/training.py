@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from moodmill.config import REVIEW_DEFAULTS, TABLE_DEFAULTS, PreparationConfig
 from moodmill.execution import new_run_folder
 from moodmill.functions.vectors import array_sum
+from moodmill.models.tuning import load_classifier
 from moodmill.operators.preparation import Preparation
-from moodmill.plans.preparation import model_rows, prepare_reviews, prepare_table
-from moodmill.plans.scoring import score_reviews, score_table
+from moodmill.plans.preparation import export_splits, model_rows, prepare_reviews, prepare_table
+from moodmill.plans.scoring import score_exports, score_reviews, score_table
+from moodmill.plans.selection import select_classifier
 from moodmill.plans.training import TrainingResult, train_on_reviews, train_on_table
 from moodmill.queries import datasets
 from moodmill.sources.tables import read_table
@@ -39,6 +41,23 @@ def prepare_classifier_splits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def export_prepared_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review's terms and weights, as read back from the CSV export of the unbalanced splits."""
+    config, output = REVIEW_DEFAULTS.updated({"preprocessing": {"sampling": ""}}), new_run_folder(spark, "exported")
+    prepared = prepare_reviews(read_table(spark, folder, "reviews"), None, "score", config, folder, output)
+    is_term = F.col("kind") == "term"
+    reviews = (
+        export_splits(prepared, f"{output}/csv")
+        .groupBy(F.col("row_id").cast("bigint").alias("row_id"), "split", "label")
+        .agg(
+            F.max(F.when(~is_term & (F.col("feature") == "anonymous"), F.col("value").cast("int"))).alias("anonymous_code"),
+            F.sort_array(F.collect_list(F.when(is_term, F.struct("feature", "value")))).alias("found"),
+        )
+    )
+    lists = {"terms": F.col("found.feature"), "weights": F.col("found.value").cast("array<string>")}
+    return reviews.withColumns({name: F.array_join(values, ",") for name, values in lists.items()}).drop("found")
+
+
 def _winner_name(result: TrainingResult) -> Column:
     return F.lit(result.winner.name).alias("combination")
 
@@ -75,15 +94,34 @@ def train_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _trained_on_reviews(spark, folder, "random_forest")
 
 
-def score_new_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """The true and predicted sentiment of every new review, from a saved vocabulary and classifier."""
+def select_best_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune all five algorithms and save the best on dev; per algorithm, every review with its predictions."""
+    output = new_run_folder(spark, "selected-classifier")
+    prepared = prepare_reviews(*_review_inputs(spark, folder), "score", REVIEW_DEFAULTS, folder, output)
+    real = select_classifier(prepared, REVIEW_DEFAULTS, output).where("origin = 'real'")
+    return real.select("algorithm", "row_id", "split", "label", "combination", "predicted", "is_best")
+
+
+def _saved_bayes_scorer(spark: SparkSession, folder: str) -> str:
     trained = new_run_folder(spark, "review-classifier")
     datasets.bayes_scorer(spark, folder).save(spark, trained)
-    reviews = read_table(spark, folder, "new_reviews")
+    return trained
+
+
+def score_new_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The true and predicted sentiment of every new review, from a saved vocabulary and classifier."""
+    reviews, trained = read_table(spark, folder, "new_reviews"), _saved_bayes_scorer(spark, folder)
     scored = score_reviews(reviews, "score", trained, new_run_folder(spark, "scored-reviews"))
     return scored.select("row_id", "label", "predicted")
 
 
+def predict_review_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the raw exports with its true and predicted sentiment, as read back from the written CSV."""
+    exports, trained = read_table(spark, folder, "review_files"), _saved_bayes_scorer(spark, folder)
+    scored = score_exports(exports, "score", trained, new_run_folder(spark, "scored-exports"))
+    return scored.withColumnRenamed("Predict_score", "predicted")
+
+
 def prepare_table_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored feature of every complete labelled message: numbers, categories, flags and terms."""
     messages, output = read_table(spark, folder, "messages"), new_run_folder(spark, "prepared-table")
@@ -131,6 +169,16 @@ def train_balanced_table_classifier(spark: SparkSession, folder: str) -> DataFra
     return result.rows.select("message_id", "split", "label", "predicted", _winner_name(result))
 
 
+def train_gaussian_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save Gaussian naive Bayes for the messages; every message with the loaded model's dev prediction."""
+    output, is_dev = new_run_folder(spark, "table-classifier"), F.col("split") == "dev"
+    rows = _trained_on_messages(spark, folder, output, {"algorithm": "gaussian_naive_bayes"}).prepared.rows
+    model = load_classifier(spark, f"{output}/model")
+    dev = model.predict(rows.where(is_dev)).withColumn("log_joint", model.highest_log_joint())
+    everything = dev.unionByName(rows.where(~is_dev), allowMissingColumns=True)
+    return everything.select("message_id", "split", "label", "predicted", "log_joint")
+
+
 def predict_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The class that the saved message classifier gives every complete unlabelled message."""
     trained = new_run_folder(spark, "table-classifier")

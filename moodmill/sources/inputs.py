@@ -110,6 +110,12 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.format("csv").options(**CSV_OPTIONS)
 
 
+def stored_as_csv(frame: DataFrame, path: str) -> DataFrame:
+    """Write `frame` as new CSV files, with nulls as empty fields, and return them as read back."""
+    csv_writer(frame).option("lineSep", "\n").save(path)
+    return frame.sparkSession.read.options(**CSV_OPTIONS, lineSep="\n").schema(frame.schema).csv(path)
+
+
 def export_layout(reviews: DataFrame) -> DataFrame:
     """Exactly the columns of a review export; those that `reviews` lacks are empty."""
     absent = F.lit(None).cast("string")

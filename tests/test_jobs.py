@@ -15,9 +15,10 @@ from moodmill.cli import main
 from moodmill.config import REVIEW_DEFAULTS, TABLE_DEFAULTS, PreparationConfig
 from moodmill.execution import shared_folder
 from moodmill.functions.vectors import to_dense
+from moodmill.models.tuning import load_classifier
 from moodmill.operators.preparation import Preparation
 from moodmill.plans.preparation import prepare_reviews, prepare_table
-from moodmill.sources.inputs import read_input
+from moodmill.sources.inputs import read_input, stored_as_csv
 from moodmill.streaming.reviews import read_ingested
 from tests.support import assert_same_rows, csv_rows, json_file, rows_of, table
 
@@ -86,7 +87,10 @@ def test_train_then_score_an_export(spark, small_folder, export, tmp_path, caplo
     assert roles == {"content": "text", "gender": "categorical", "anonymous": "categorical"}
     assert len(csv_rows(trained / "dev_report/confusion_matrix.csv")) == 9
 
-    run("score", data=export, trained=trained, output=tmp_path / "scored")
+    run("score", data=export, trained=trained, output=tmp_path / "scored", csv=tmp_path / "readable")
+    readable = csv_rows(tmp_path / "readable")
+    assert len(readable) == len(table(small_folder, "reviews")) and "content" in readable[0]
+    assert {row["Predict_score"] for row in readable} == {"negativo", "neutro", "positivo", ""}
     dev, scored = (
         spark.read.parquet(str(path)) for path in (trained / "dev_predictions", tmp_path / "scored/predictions")
     )
@@ -112,6 +116,30 @@ def test_topics_are_written_per_sentiment(small_folder, export, tmp_path):
         assert len(grid) == 2 and best["u_mass"] == pytest.approx(max(float(row["u_mass"]) for row in grid))
         assert len(csv_rows(tmp_path / f"out/{name}/report.csv")) == 10 * best["num_topics"]
         assert json_file(tmp_path / f"out/{name}/model/model.json")["kind"] == "nmf"
+    run("tag-topics", data=export, trained=tmp_path / "out", output=tmp_path / "tagged")
+    assert {path.name for path in (tmp_path / "tagged").glob("s*")} == {"sentiment=negativo", "sentiment=positivo"}
+    with pytest.raises(FileNotFoundError, match="the saved topic models"):
+        run("tag-topics", data=export, trained=tmp_path / "nothing", output=tmp_path / "other")
+
+
+def test_the_best_algorithm_on_dev_is_saved_and_tested(spark, small_folder, export, tmp_path):
+    grids = {
+        "knn_config": {"k": [1]},
+        "lr_config": {"C": [5], "max_iter": [4]},
+        "decision_tree": {"max_depth": [1]},
+        "random_forest": {"n_estimators": [3], "max_depth": [1]},
+    }
+    output = tmp_path / "selected"
+    run("select", data=export, output=output, word_lists=small_folder, config=write_json(tmp_path / "c.json", SETTINGS | grids))
+    scores = {row["algorithm"]: float(row["dev_f1_macro"]) for row in csv_rows(output / "selection.csv")}
+    assert len(scores) == 5 and csv_rows(output / "test_report/class_report.csv")
+
+    run("score-exports", data=export.parent, trained=output, output=tmp_path / "scored")
+    predicted = [row.predicted for row in spark.read.parquet(f"{tmp_path}/scored/predictions").orderBy("row_id").collect()]
+    assert sorted(predicted) == sorted(filter(None, (row["Predict_score"] for row in csv_rows(tmp_path / "scored/csv"))))
+    best = spark.read.parquet(f"{output}/algorithms/{max(scores, key=scores.get)}/dev_predictions", f"{output}/test_predictions")
+    again = load_classifier(spark, f"{output}/model").predict(spark.read.parquet(f"{output}/features").where("split != 'train'"))
+    assert_same_rows(*(rows_of(frame.select("row_id", "predicted")) for frame in (best, again)))
 
 
 def test_a_folder_of_exports_is_ingested_at_once_or_as_a_stream(spark, small_folder, export, tmp_path):
@@ -136,7 +164,8 @@ def test_rewordings_flow_from_augmentation_into_training(spark, small_folder, tm
         answers=f"{small_folder}/paraphrases.parquet",
         output=tmp_path / "extra",
     )
-    run("prepare", data=reviews, output=tmp_path / "out", word_lists=small_folder, synthetic=tmp_path / "extra")
+    run("prepare", data=reviews, output=tmp_path / "out", word_lists=small_folder, synthetic=tmp_path / "extra", csv=tmp_path / "csv")
+    assert any(row["row_id"].startswith("gen_") and row["kind"] == "term" for row in csv_rows(tmp_path / "csv/train"))
     synthetic = rows_of(
         spark.read.parquet(str(tmp_path / "out/features")).where("origin = 'synthetic'").select("row_key", "split")
     )
@@ -181,6 +210,17 @@ def test_numeric_tables_with_awkward_column_names(spark, tmp_path, capsys):
     classified = spark.read.parquet(str(tmp_path / "items/predictions")).collect()
     assert {row.predicted_value for row in classified} == {"2", None}
 
+    run("save-model", data=data, model=tmp_path / "bayes", algorithm="gaussian_naive_bayes", parameters='{"var_smoothing": 0.01}')
+    run("classify-items", data=items, model=tmp_path / "bayes", output=tmp_path / "shares")
+    shares = spark.read.parquet(str(tmp_path / "shares/predictions")).dropna().first().probabilities
+    assert shares == pytest.approx({"0": 0, "1": 0, "2": 1}, abs=1e-3)
+
+
+def test_csv_output_is_read_back_as_it_was(spark, tmp_path):
+    texts = ['"', '""a" b"', "a,b", "end\\", 'x\\"y', "one\rtwo", "one\r\ntwo\n", " nan ", "#", "\N{BOM}é", "a\x00b", "", None]
+    frame = spark.createDataFrame(enumerate(texts), "id int, text string")
+    assert_same_rows(rows_of(stored_as_csv(frame, str(tmp_path / "out"))), rows_of(frame))
+
 
 def test_csv_types_are_inferred_after_missing_markers(spark, tmp_path):
     (tmp_path / "a.csv").write_text(' whole ,real,flag,text\n1,1.5,True," a ""b"",\nc "\nNA,2,null,   \n')
@@ -195,6 +235,7 @@ def test_csv_types_are_inferred_after_missing_markers(spark, tmp_path):
     [
         ({"missing_values": "drop", "scaling": "min-max"}, [[1 / 3, 0], [1, 1], [0, 1], [2, -1]]),
         ({"scaling": "maxAbs", "cat2num": "oneHot"}, [[0.5, 1, 0], [1, 0, 1], [0.25, 0, 1], [1.75, 0, 0]]),
+        ({"roles": {"age": "categorical"}}, [[1, 0], [2, 1], [0, 1], [-1, -1]]),
         ({"scaling": "normalizer"}, [[1, 0], [1, 1], [1, 1], [1, -1]]),
         ({"missing_values": "impute", "scaling": "none"}, [[20, 0], [40, 1], [10, 1], [70 / 3, 1], [70, -1]]),
         (
@@ -217,12 +258,15 @@ def test_preparation_is_fitted_on_train_and_survives_saving(spark, tmp_path, set
 
 def test_configurations_are_read_and_checked():
     config = REVIEW_DEFAULTS.updated(SETTINGS)
-    assert config.grids["knn"]["k"] == [3, 5] and config.grids["logistic_regression"] == {"C": [1], "max_iter": [100]}
+    assert config.grids["knn"]["k"] == [3, 5]
+    assert config.grids["logistic_regression"] == {"C": [1], "max_iter": [50, 100]}
+    assert config.updated({"preprocessing": {"sampling": ""}}).preprocessing.sampling == "none"
     mistakes = [
         {"algorithm": "svm"},
         {"clustering": {"cluster": "kmeans"}},
         {"preprocessing": {"scaling": "robust"}},
         {"preprocessing": {"scalling": "none"}},
+        {"preprocessing": {"roles": {"age": "date"}}},
         {"knn": {"leaf_size": [3]}},
     ]
     for settings in mistakes:

@@ -29,7 +29,17 @@ def test_joins_give_what_broadcasts_give(spark, odd_folder, monkeypatch, query):
     assert_same_rows(rows_of(query(spark, odd_folder)), expected)
 
 
-def test_salted_join_keeps_hot_null_and_unknown_keys(spark, monkeypatch):
+def test_a_dictionary_is_measured_before_it_is_collected(spark, monkeypatch):
+    long_texts = spark.range(10).select("id", F.array(F.struct(F.repeat(F.lit("x"), 1_000))).alias("texts"))
+    assert lookup.Dictionary.of(long_texts, "id").is_small
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.delattr(type(long_texts), "toArrow")
+    assert lookup.Dictionary.of(long_texts, "id").entries.count() == 10
+
+
+@pytest.mark.parametrize("n_slots", [lookup.HOT_KEY_SLOTS, 1])
+def test_salted_join_keeps_hot_null_and_unknown_keys(spark, monkeypatch, n_slots):
+    monkeypatch.setattr(lookup, "HOT_KEY_SLOTS", n_slots)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
     rows = spark.range(3_000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END"))
     table = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))

@@ -6,10 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from moodmill.queries import comparisons, models, training
+from moodmill.queries import columns, comparisons, models, neighbours, training
 from tests import brute_force
 from tests.brute_force import LABELS, MEASUREMENTS
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, json_file, rows_of, table
 
 NUMBERS = ["age", "weight", "height", "balance", "form_version"]
 
@@ -222,11 +222,85 @@ def test_table_classifier_beats_the_commonest_label(spark, sample_folder):
     assert sum(row["predicted"] == row["label"] for row in dev) > max(Counter(row["label"] for row in dev).values())
 
 
-def test_every_complete_unlabelled_message_gets_a_known_class(spark, odd_folder):
-    rows, messages = rows_of(training.predict_table_rows(spark, odd_folder)), table(odd_folder, "messages")
+def test_every_complete_unlabelled_message_gets_the_class_of_its_leaf(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "new_run_folder", lambda spark, purpose: str(tmp_path / purpose))
+    rows, messages = rows_of(training.predict_table_rows(spark, folder)), table(folder, "messages")
     wanted = [row["message_id"] for row in messages if row["label"] is None and is_complete(row)]
     assert sorted(row["message_id"] for row in rows) == sorted(wanted)
-    assert {row["predicted"] for row in rows} <= {row["label"] for row in messages} - {None}
+
+    classes = json_file(tmp_path / "table-classifier/model/model.json")["classes"]
+    nodes = {row["node"]: row for row in rows_of(spark.read.parquet(f"{tmp_path}/table-classifier/model/parameters"))}
+    expected = {}
+    for row in rows_of(spark.read.parquet(f"{tmp_path}/scored-table/predictions")):
+        node, values = nodes[0], dict(zip(*row["features"].values()))
+        while node["feature"] is not None:
+            node = nodes[node["left"] + (values.get(node["feature"], 0) > node["threshold"])]
+        expected[row["message_id"]] = classes[np.argmax(node["counts"])]
+    assert {row["message_id"]: row["predicted"] for row in rows} == expected and len(set(expected.values())) > 1
+
+
+def test_gaussian_totals_cover_absent_terms_too(spark, odd_folder):
+    rows, cells = (
+        rows_of(query(spark, odd_folder)) for query in (training.train_gaussian_classifier, training.prepare_table_features)
+    )
+    lines = {row["message_id"]: line for line, row in enumerate(rows)}
+    names = {name: place for place, name in enumerate({(cell["kind"], cell["feature"]) for cell in cells})}
+    features = np.zeros((len(lines), len(names)))
+    for cell in cells:
+        features[lines[cell["message_id"]], names[cell["kind"], cell["feature"]]] = cell["value"]
+    labels, is_train = np.array([row["label"] for row in rows]), np.array([row["split"] == "train" for row in rows])
+    totals = {}
+    for label in sorted(set(labels[is_train])):
+        own = features[is_train & (labels == label)]
+        variances = own.var(axis=0) + 1e-9 * features[is_train].var(axis=0).max()
+        densities = -(np.log(2 * np.pi * variances) + (features - own.mean(axis=0)) ** 2 / variances) / 2
+        totals[label] = np.log(len(own) / is_train.sum()) + densities.sum(axis=1)
+    assert (~is_train).sum() == -(-len(rows) // 5)
+    for line, row in enumerate(rows):
+        best = max(totals, key=lambda label: totals[label][line])
+        expected = (None, None) if is_train[line] else (best, pytest.approx(totals[best][line], rel=1e-9))
+        assert (row["predicted"], row["log_joint"]) == expected
+
+
+def test_every_class_gets_a_probability_from_every_saved_model(spark, odd_folder):
+    rows, measured = rows_of(models.predict_class_probabilities(spark, odd_folder)), brute_force.measured(odd_folder)
+    classes = sorted({species for species, _ in measured.values()} - {None})
+    items = sorted(row["specimen_id"] for row in table(odd_folder, "specimens") if row["species"] is None)
+    shares = {(row.pop("specimen_id"), row.pop("species")): row for row in rows}
+    assert sorted(shares) == [(item, species) for item in items for species in classes] and len(shares) == len(rows)
+    assert all(set(own.values()) == {None} for (item, _), own in shares.items() if item not in measured)
+    winners = {
+        "by_neighbours": neighbours.classify_new_items(spark, odd_folder).dropna(),
+        "by_naive_bayes": models.gaussian_naive_bayes(spark, odd_folder),
+        "by_forest": models.random_forest_predict(spark, odd_folder).where("split = 'new'").drop("species", "split"),
+    }
+    for name, frame in winners.items():
+        assert all(shares[item, species][name] == pytest.approx(share) for item, species, share in frame.collect())
+    for item in measured.keys() & items:
+        for name in [*winners, "by_tree"]:
+            assert sum(shares[item, species][name] for species in classes) == pytest.approx(1)
+
+
+def test_exported_splits_name_their_features(spark, odd_folder):
+    rows = {row["row_id"]: row for row in rows_of(training.export_prepared_splits(spark, odd_folder))}
+    reviews = [row for row in brute_force.rated(odd_folder) if row["anonymous"] is not None]
+    terms = {row["row_id"]: brute_force.terms(brute_force.review_tokens(odd_folder, row["content"])) for row in reviews}
+    assert rows.keys() == terms.keys()
+    idf = brute_force.fit_idf([own for key, own in terms.items() if rows[key]["split"] == "train"])
+    for review in reviews:
+        row, weights = rows[review["row_id"]], dict(sorted(brute_force.weigh(terms[review["row_id"]], idf).items()))
+        assert (row["label"], row["anonymous_code"]) == (LABELS[review["score"]], review["anonymous"])
+        assert row["terms"] == ",".join(weights)
+        assert list(map(float, filter(None, row["weights"].split(",")))) == pytest.approx(list(weights.values()))
+
+
+def test_exports_come_back_from_csv_unchanged_and_predicted(spark, odd_folder):
+    rows, train = rows_of(training.predict_review_files(spark, odd_folder)), brute_force.rated(odd_folder)
+    known, queries = brute_force.review_matrices(odd_folder, train, rows)
+    expected = brute_force.bayes_predictions(known, [LABELS[row["score"]] for row in train], queries)
+    assert [row.pop("predicted") for row in rows] == expected
+    assert all(row.pop("label") == LABELS.get(row["score"]) for row in rows)
+    assert_same_rows(rows, rows_of(columns.ingest_review_files(spark, odd_folder)))
 
 
 def test_text_settings_are_compared_by_naive_bayes(spark, folder):

@@ -47,7 +47,7 @@ def test_a_split_reads_two_columns_and_pushes_its_filter_down(spark, small_folde
 
 def test_scoring_is_one_stage_that_runs_the_model_once(spark, small_folder, plan_of):
     plan = plan_of(bayes_scorer(spark, small_folder).predict(read_table(spark, small_folder, "new_reviews"), "row_id"))
-    assert "Exchange" not in plan and plan.count("classify(") == 1
+    assert "Exchange" not in plan and plan.count("classify(") == 1 and "weigh(" not in plan
 
 
 def test_running_accuracy_windows_rows_by_bucket(spark, small_folder, plan_of):

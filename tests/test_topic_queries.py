@@ -10,7 +10,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from moodmill.config import REVIEW_DEFAULTS
+from moodmill.plans.tagging import tag_reviews
+from moodmill.plans.topics import discover_topics
 from moodmill.queries import topics
+from moodmill.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, table
 
@@ -172,3 +176,29 @@ def test_topic_report_is_ordered_and_repeatable(spark, odd_folder):
         for column in ("word_weight", "confidence"):
             values = [row[column] or 0 for row in rows[start : start + 10]]
             assert values == sorted(values, reverse=True)
+
+
+def test_saved_topic_models_tag_reviews_as_the_topic_job_did(spark, small_folder, tmp_path):
+    reviews, trained = read_table(spark, small_folder, "reviews"), str(tmp_path / "topics")
+    config = REVIEW_DEFAULTS.updated({"clustering": {"lda": {"passes": [3]}}})
+    result = discover_topics(reviews, "score", config, small_folder, trained)
+    typical = rows_of(result.report.dropna(subset="row_id").select("row_id", "sentiment", "topic", "confidence"))
+    few = reviews.where(reviews.row_id.isin([row["row_id"] for row in typical]))
+    tagged = rows_of(tag_reviews(few, "score", "content", trained, str(tmp_path / "tagged")))
+    words = {(row["sentiment"], row["topic"]): row["top_words"] for row in rows_of(result.topics)}
+    assert all(row.pop("top_words") == words[row["sentiment"], row["topic"]] and row.pop("n_terms") >= 0 for row in tagged)
+    assert_same_rows(tagged, typical)
+
+
+def test_new_reviews_hold_the_words_of_their_topic(spark, sample_folder):
+    rows = rows_of(topics.tag_new_review_topics(spark, sample_folder))
+    polar = (row for row in table(sample_folder, "new_reviews") if row["score"] in (1, 2, 4, 5))
+    words = {row["row_id"]: set(row["content"].lower().split()) for row in polar if brute_force.trim(row["content"])}
+    assert sorted(row["row_id"] for row in rows) == sorted(words)
+    assert {(row["topic"], row["confidence"]) for row in rows if not row["n_terms"]} == {(0, 0.2)}
+    for name in ("negativo", "positivo"):
+        own = [row for row in rows if row["sentiment"] == name]
+        lists = {row["top_words"] for row in own}
+        of_own_topic = sum(len(words[row["row_id"]].intersection(row["top_words"].split())) for row in own)
+        of_any_topic = sum(len(words[row["row_id"]].intersection(top.split())) for row in own for top in lists)
+        assert len(lists) >= 3 and of_own_topic >= 1.3 * of_any_topic / len(lists)
