@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.arrays import scrambled
 from moodmill.execution import checkpoint
-from moodmill.llm.texts import scrambled
 from moodmill.operators.lookup import salted_join
 
 LINKS_PER_TASK = 500_000

@@ -115,11 +115,3 @@ class Words(NamedTuple):
     def original_ends(self, words: np.ndarray) -> np.ndarray:
         """The byte of the batch that follows each of the given words."""
         return self.origins[words] + self.bounds[words + 1] - self.bounds[words] - 1
-
-
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A bijection of unsigned 64-bit integers that spreads every bit over all others."""
-    # The shifts and multipliers of the SplitMix64 finaliser.
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.arrays import run_starts
+from moodmill.arrays import run_starts, scrambled
 from moodmill.functions.hashing import SEED
-from moodmill.llm.texts import TextBatch, scrambled, steps
+from moodmill.llm.texts import TextBatch, steps
 
 SPACE, PUNCTUATION, ALPHANUMERIC = range(3)
 BYTE_KINDS = bytes(
