@@ -29,6 +29,8 @@ ORDER = 2
 # A context's own counts weigh at most this much against the next shorter context's estimate, and half of that
 # when it was seen `HALF_TRUST_COUNT` times.
 MOST_TRUST, HALF_TRUST_COUNT = 0.7, 30
+# A string that follows the ordinary model reaches this ratio with a probability below e to the minus this.
+MIN_LOG_RATIO = 12.0
 
 ASSIGNMENT_CUES = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 ASSIGNMENT = re.compile(
@@ -63,22 +65,22 @@ class SecretScanner:
         return cls(samples.sparkSession.sparkContext.broadcast(log_ratios.ravel()))
 
     def randomness(self, word: Column | str) -> Column:
-        """The log-likelihood ratio per byte: above 0 if the string looks random. Null and empty strings give 0."""
+        """The log-likelihood ratio: above 0 if the string looks random. Null and empty strings give 0."""
 
         def score_randomness(words: pa.Array) -> pa.Array:
-            return pa.array(self._mean_log_ratios(encoded(words)))
+            return pa.array(self._log_ratios_of(encoded(words)))
 
         return text_function(score_randomness, "double")(word)
 
-    def find(self, text: Column | str, min_length: int = 16, min_randomness: float = 0.75) -> Column:
+    def find(self, text: Column | str, min_length: int = 16, min_randomness: float = MIN_LOG_RATIO) -> Column:
         """The secrets in the whole text, as spans ordered by start and then by kind, as in `KINDS`.
 
         * `assign`: a name such as `password` or `token`, in any case, with the value of six or more characters
           that `:` or `=` gives it.
         * `access`: `AKIA` and at least 16 more capitals and digits.
         * `hex`: 24 or more lower-case hexadecimal digits.
-        * `random`: a run of `min_length` or more `KEY_CHARACTERS`, with a letter, that reaches `min_randomness`
-          and lies inside no other span.
+        * `random`: a run of `min_length` or more `KEY_CHARACTERS`, with a letter, whose `randomness` reaches
+          `min_randomness` and that lies inside no other span.
 
         A null or empty text has no spans. Pass the result to `spans.redact` to remove what was found.
         """
@@ -93,7 +95,7 @@ class SecretScanner:
                 by_pattern.append([*_assignments(raw, content), *_shapes(own_runs)])
                 runs += [(row, run) for run in own_runs if len(run[0]) >= min_length and has_letter(run[0])]
             by_model = [[] for _ in by_pattern]
-            scores = self._mean_log_ratios([run[0].encode() for _, run in runs])
+            scores = self._log_ratios_of([run[0].encode() for _, run in runs])
             for row, run in map(runs.__getitem__, np.flatnonzero(scores >= min_randomness)):
                 by_model[row].append(Span("random", *run.span()))
             merged = (known + not_inside(more, known) for known, more in zip(by_pattern, by_model))
@@ -101,9 +103,9 @@ class SecretScanner:
 
         return text_function(find_secrets, SPANS)(text)
 
-    def _mean_log_ratios(self, words: Sequence[bytes]) -> np.ndarray:
+    def _log_ratios_of(self, words: Sequence[bytes]) -> np.ndarray:
         cells, lengths = _transitions(words)
-        return segment_sums(self.log_ratios.value[cells], offsets_of(lengths)) / np.maximum(lengths, 1)
+        return segment_sums(self.log_ratios.value[cells], offsets_of(lengths))
 
 
 def _by_start_and_kind(span: Span) -> tuple[int, int]:

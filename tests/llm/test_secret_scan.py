@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.llm.corpus import read_documents
 from moodmill.llm.queries import secret_spans
 from moodmill.llm.secret_samples import labelled_samples
-from moodmill.llm.secret_scan import PATTERN_KINDS, SecretScanner
+from moodmill.llm.secret_scan import MIN_LOG_RATIO, PATTERN_KINDS, SecretScanner
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, corpus, with_clashing_columns
 from tests.support import rows_of, table
 
@@ -54,7 +54,7 @@ def test_spans_by_pattern_equal_the_plain_patterns(spark, scanner):
 
 def test_unseen_samples_are_told_apart(spark, sample_folder, scanner):
     unseen = labelled_samples(read_documents(spark, sample_folder).where("doc_id >= 500"), n_samples=2_000, seed=7)
-    flagged = (scanner.randomness("sample") >= 0.75).cast("int")
+    flagged = (scanner.randomness("sample") >= MIN_LOG_RATIO).cast("int")
     shares = dict(unseen.where("length(sample) >= 16").groupBy("is_random").agg(F.avg(flagged)).collect())
     assert shares[True] > 0.97 and shares[False] < 0.002
 
