@@ -45,7 +45,8 @@ class Grammar(NamedTuple):
             symbols, new_rules = _replace_pairs(symbols, len(sizes), (most_symbols - len(sizes)) // rounds_left)
             if not len(new_rules):
                 break
-            rules, sizes = np.vstack([rules, new_rules]), np.append(sizes, sizes[new_rules].sum(axis=1, dtype=np.uint32))
+            rules = np.vstack([rules, new_rules])
+            sizes = np.append(sizes, sizes[new_rules].sum(axis=1, dtype=np.uint32))
         stretches = np.add.reduceat(sizes.take(symbols), np.arange(0, len(symbols), SYMBOLS_PER_MARK), dtype=np.int64)
         return cls(n_terminals, rules, sizes[n_terminals:], symbols, offsets_of(stretches))
 

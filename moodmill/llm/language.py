@@ -169,7 +169,9 @@ def _kernel_rows(sample: DataFrame, spectrum: Spectrum, landmarks: np.ndarray) -
     return dense_rows(rows["kernels"]), rows["language"].to_numpy()
 
 
-def _solve_ridge(to_landmarks: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
+def _solve_ridge(
+    to_landmarks: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float
+) -> np.ndarray:
     """The landmarks' coefficients, by ridge regression on Nystroem features. Redundant landmarks drop out."""
     values, vectors = np.linalg.eigh(among_landmarks)
     kept = values > 1e-8 * values[-1]

@@ -93,7 +93,8 @@ def mix(
     row, copy = unused_name(documents.columns, "row"), unused_name(documents.columns, "copy")
     plan = plan_mix(documents, weights, key=identity, text=text, source=source, **options)
     taken = plan.select(F.col("key").alias(row), F.explode(F.array_repeat(F.lit(0), "copies")).alias(copy))
-    return documents.withColumn(row, identity).dropDuplicates([row]).join(taken, row).select(*map(named, documents.columns))
+    distinct = documents.withColumn(row, identity).dropDuplicates([row])
+    return distinct.join(taken, row).select(*map(named, documents.columns))
 
 
 def _group_of(source: Column) -> Column:

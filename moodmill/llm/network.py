@@ -90,7 +90,8 @@ def _descend(weights: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray,
     for step in range(1, STEPS + 1):
         rows = generator.integers(len(labels), size=BATCH_ROWS)
         rate = LEARNING_RATE * (1 - step / STEPS) * (1 - SQUARE_MOMENTUM**step) ** 0.5 / (1 - MOMENTUM**step)
-        for part, gradient, mean, square in zip(weights, _gradients(weights, inputs[rows], labels[rows]), means, squares):
+        gradients = _gradients(weights, inputs[rows], labels[rows])
+        for part, gradient, mean, square in zip(weights, gradients, means, squares):
             mean += (1 - MOMENTUM) * (gradient - mean)
             square += (1 - SQUARE_MOMENTUM) * (gradient**2 - square)
             part -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -86,7 +86,7 @@ def _phrases(texts: DataFrame, n_phrases: int, max_documents: int, seed: int) ->
 
 def _identifier(words: Column, seed: int) -> Column:
     """The words joined in a naming style drawn by their hash, at times with a number at the end."""
-    lower, capitalised = F.transform(words, lambda word: F.lower(word)), F.transform(words, lambda word: F.initcap(word))
+    lower, capitalised = F.transform(words, F.lower), F.transform(words, F.initcap)
     styles = [
         F.concat(lower[0], F.array_join(F.slice(capitalised, 2, WORDS_PER_IDENTIFIER), "")),
         F.array_join(capitalised, ""),

@@ -129,7 +129,7 @@ def _shapes(runs: Sequence[re.Match]) -> list[Span]:
 
 
 def _transitions(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word, the table cell of its symbol after the `ORDER` before it; and the words' lengths."""
+    """The table cell of every byte of every word, given the `ORDER` before it; and the words' lengths."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     padding = bytes([BEFORE_START] * ORDER)
     symbols = np.frombuffer(b"".join(padding + word.translate(SYMBOLS) for word in words), np.uint8)

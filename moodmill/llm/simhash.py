@@ -39,7 +39,8 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS, seed: int =
         words = Words.of(TextBatch.of(texts), FOLDING)
         firsts, stops = words.windows(shingle_words)
         cuts = map(slice, words.bounds[firsts].tolist(), (words.bounds[stops] - 1).tolist())
-        hashes = np.fromiter(map(xxh64_intdigest, map(words.joined.__getitem__, cuts), repeat(seed)), "<u8", len(firsts))
+        shingles = map(words.joined.__getitem__, cuts)
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(seed)), "<u8", len(firsts))
         n_shingles = np.diff(firsts.searchsorted(words.offsets))
         rows = np.repeat(256 * np.arange(len(texts)), n_shingles)
         votes = [

@@ -74,7 +74,7 @@ def matching_positions(first: Column | str, second: Column | str) -> Column:
     """
 
     def tagged(found: Column | str, side: int) -> Column:
-        return F.transform(found, lambda anchor: F.struct(anchor["hash"], F.lit(side).alias("side"), anchor["position"]))
+        return F.transform(found, lambda own: F.struct(own["hash"], F.lit(side), own["position"]))
 
     def match(anchor: Column, following: Column) -> Column:
         pair = F.struct(anchor["position"].alias("position"), following["position"].alias("other_position"))

@@ -64,7 +64,8 @@ def count_tokens(
 def _blocks(spark: SparkSession, path: str, id_bytes: int, tokens_per_block: int) -> DataFrame:
     """`file`, `file_tokens` and `first_token` of every block. Only the files' names and sizes are read."""
     files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length")
-    n_bytes, cut_short = files.agg(F.sum("length"), F.min(F.when(F.col("length") % id_bytes != 0, F.col("file")))).first()
+    is_cut = F.col("length") % id_bytes != 0
+    n_bytes, cut_short = files.agg(F.sum("length"), F.min(F.when(is_cut, F.col("file")))).first()
     if cut_short:
         raise ValueError(f"{cut_short} does not hold whole ids of {id_bytes} bytes")
     sized = files.where("length > 0").select("file", F.expr(f"length div {id_bytes}").alias("file_tokens"))

@@ -12,23 +12,24 @@ from moodmill.llm.spans import redact
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, corpus, with_clashing_columns
 from tests.support import rows_of, table
 
-PIECES = ["a", "Z_", "@", "x@y.z", ".", "-", " ", "+", "(", ")", "0", "7", "25", "256", "1.2.3", "é", "\U0001f600", "\n"]
-PIECES += ["4111 1111 1111 1111", "+1 555", "٣", "İ", ":"]
+PIECES = ["a", "Z_", "@", "x@y.z", ".", "-", " ", "+", "(", ")", "0", "7", "25", "256", "1.2.3", "é", "\U0001f600"]
+PIECES += ["\n", "4111 1111 1111 1111", "+1 555", "٣", "İ", ":"]
 
 
 def digits_of(value):
     return [int(digit) for digit in re.findall("[0-9]", value)]
 
 
-def passes_luhn(digits):
-    return (sum(digits[-1::-2]) + sum((0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[digit] for digit in digits[-2::-2])) % 10 == 0
+def is_card(digits):
+    doubled = sum((0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[digit] for digit in digits[-2::-2])
+    return 16 <= len(digits) <= 19 and (sum(digits[-1::-2]) + doubled) % 10 == 0
 
 
 def plain_spans(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(float, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits_of(value)) <= 19 and passes_luhn(digits_of(value))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda value: is_card(digits_of(value))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits_of(value)) <= 15),
     }
     return [

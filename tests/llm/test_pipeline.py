@@ -14,7 +14,8 @@ from tests.support import rows_of, table
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, small_folder, tmp_path):
     item = table(small_folder, "benchmark")[0]["text"]
-    planted = {40: None, 41: "", 42: "12 !!", 43: prose(0, 900), 44: prose(1, 900) + " ka", 45: f"{prose(99, 50)} {item}"}
+    planted = {40: None, 41: "", 42: "12 !!", 43: prose(0, 900), 44: prose(1, 900) + " ka"}
+    planted[45] = f"{prose(99, 50)} {item}"
     texts = [prose(seed, 900) for seed in range(40)] + list(planted.values()) + [prose(2, 900), prose(98, 9), LONG_TEXT]
     ids = [*range(40), *planted, 2, None, 46]
     sources = ["a", "b", "c", "c", "c", "c", None] * 7
