@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # Task-side helpers travel with the tasks that use them, so executors need no copy of this package.
 # Task code should therefore name functions, not modules: a module would travel with everything in it.

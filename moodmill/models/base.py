@@ -123,7 +123,8 @@ class CrossValidation(NamedTuple):
 def prediction(classes: list[str], codes: np.ndarray, shares: np.ndarray) -> pa.StructArray:
     """A column of `PREDICTION_TYPE` from each row's winning class and its `shares` as rows x classes."""
     rows = np.arange(len(codes) + 1)
-    columns = [pa.array(classes, pa.string()).take(codes), shares[rows[:-1], codes], to_lists(rows * len(classes), shares.ravel())]
+    winners = pa.array(classes, pa.string()).take(codes)
+    columns = [winners, shares[rows[:-1], codes], to_lists(rows * len(classes), shares.ravel())]
     return pa.StructArray.from_arrays(columns, PREDICTION_COLUMNS)
 
 

@@ -116,9 +116,9 @@ def _moments(data: TrainingSet, fold: Column, n_folds: int) -> _Moments:
         .agg(F.count("*"), F.avg("value"), F.var_pop("value"))
         .toArrow()
     )
-    cells, measures = (tuple(column.to_numpy() for column in columns) for columns in (found.columns[:3], found.columns[3:]))
+    folds, codes, features, *measures = (column.to_numpy() for column in found.columns)
     stored = np.zeros((len(measures), n_folds, len(data.classes), data.width + 1))
-    stored[:, *cells] = measures
+    stored[:, folds, codes, features] = measures
     zeros = np.zeros_like(stored)
     zeros[0] = stored[0, ..., -1:] - stored[0]
     counts, means, variances = _Moments(*np.stack([stored, zeros], axis=1)).pooled()

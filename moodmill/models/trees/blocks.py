@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -96,7 +96,7 @@ class Block:
     def __init__(self, rows: pa.Table) -> None:
         self.ids, self.folds, self.codes = (rows[name].to_numpy() for name in ("id", "fold", "code"))
         self.shard, self.n_rows = rows["shard"][0].as_py(), rows.num_rows
-        self.sample = lru_cache(CACHED_SAMPLES)(lambda seed, bootstrap, ids=self.ids: sample_weights(seed, bootstrap, ids))
+        self.sample = lru_cache(CACHED_SAMPLES)(partial(sample_weights, row_ids=self.ids))
 
         vectors = SparseRows.from_arrow(rows["features"])
         stored = np.flatnonzero(vectors.values)
@@ -211,7 +211,8 @@ class Block:
         is_tried[nodes.recipes["n_tried"] == width] = True
         lengths = self._by_row.offsets[row + 1] - self._by_row.offsets[row]
         stored = ranges(self._by_row.offsets[row], lengths)
-        kept = np.flatnonzero(is_tried.take(np.repeat(node * len(self._features), lengths) + self._by_row.values[stored]))
+        cells = np.repeat(node * len(self._features), lengths) + self._by_row.values[stored]
+        kept = np.flatnonzero(is_tried.take(cells))
         holders = lengths.cumsum().searchsorted(kept, side="right")
         packed = np.sort(pair_keys(node[holders], self._by_row.indices[stored[kept]]) << WEIGHT_BITS | weights[holders])
         node, entries = split_pairs(packed >> WEIGHT_BITS)

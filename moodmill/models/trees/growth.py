@@ -47,7 +47,8 @@ def grow(blocks: Blocks, recipes: np.ndarray) -> Levels:
     """One tree per recipe."""
     recipes = recipes.copy()
     # Trees of one seed share their sample, so they go to the same shard.
-    recipes["shard"][np.argsort(recipes["seed"], kind="stable")] = np.arange(len(recipes)) * blocks.n_shards // len(recipes)
+    by_seed = np.argsort(recipes["seed"], kind="stable")
+    recipes["shard"][by_seed] = np.arange(len(recipes)) * blocks.n_shards // len(recipes)
     levels, history = [new_nodes(np.arange(len(recipes)), _root_counts(blocks, recipes))], []
     root_sizes, keys = np.maximum(levels[0]["counts"].sum(axis=1), 1), np.ones(len(recipes), dtype=np.uint64)
     while True:
@@ -118,7 +119,8 @@ def _best_splits(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests]) ->
 def _contenders(offers: DataFrame) -> DataFrame:
     """Each node's best split, and the bins that rank ahead of it."""
     ahead = Window.partitionBy("node").orderBy(*BY_MERIT).rowsBetween(Window.unboundedPreceding, -1)
-    return checkpoint(offers.withColumn("n_ahead", F.count_if("is_split").over(ahead)).where("n_ahead = 0").drop("n_ahead"))
+    ranked = offers.withColumn("splits_ahead", F.count_if("is_split").over(ahead))
+    return checkpoint(ranked.where("splits_ahead = 0").drop("splits_ahead"))
 
 
 @contextmanager

@@ -16,7 +16,9 @@ from moodmill.arrays import flatten_lists, run_starts, split_pairs, to_lists
 from moodmill.models.trees.blocks import OpenNodes
 
 CELL_SCHEMA = "group bigint, bin bigint, code bigint, weight bigint, low double, high double"
-OFFER_SCHEMA = "node bigint, impurity double, feature bigint, low double, high double, is_split boolean, left array<bigint>"
+OFFER_SCHEMA = (
+    "node bigint, impurity double, feature bigint, low double, high double, is_split boolean, left array<bigint>"
+)
 # The first bins keep a value's sign, its exponent and four bits of its mantissa. Each later pass adds eight bits.
 FIRST_BIN_SHIFT, BITS_PER_PASS = 48, 8
 ROUNDING_MARGIN = 1e-12
@@ -56,8 +58,9 @@ class Histogram(NamedTuple):
 
     def to_arrow(self) -> pa.RecordBatch:
         codes, at = np.nonzero(self.counts)
-        columns = self.groups[at], self.bins[at], codes, self.counts[codes, at].astype(np.int64), self.lows[at], self.highs[at]
-        return pa.record_batch(list(columns), [column.split()[0] for column in CELL_SCHEMA.split(",")])
+        weights = self.counts[codes, at].astype(np.int64)
+        columns = [self.groups[at], self.bins[at], codes, weights, self.lows[at], self.highs[at]]
+        return pa.record_batch(columns, [column.split()[0] for column in CELL_SCHEMA.split(",")])
 
     def with_zeros(self, nodes: OpenNodes) -> Histogram:
         """For groups that are (node, feature): add a bin for the node's rows that store no value of the feature."""
@@ -103,7 +106,8 @@ class Offers(NamedTuple):
 def make_offers(histogram: Histogram, nodes: OpenNodes, opened: Offers | None) -> Offers:
     """Each node's best allowed split in the histogram, and the bins that could beat it.
 
-    The groups are the `opened` bins of an earlier pass, or else (node, feature). Ties go to the lowest feature and value.
+    The groups are the `opened` bins of an earlier pass, or else (node, feature). Ties go to the lowest feature
+    and value.
     """
     if opened is None:
         histogram = histogram.with_zeros(nodes)

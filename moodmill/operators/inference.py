@@ -79,7 +79,8 @@ class HttpModel(LanguageModel):
         calls_at_once: int = 4,
         transport: Callable[[str, dict[str, Any], float], dict[str, Any]] = post_json,
     ) -> None:
-        self.url, self.timeout_seconds, self.calls_at_once, self.transport = url, timeout_seconds, calls_at_once, transport
+        self.url, self.transport = url, transport
+        self.timeout_seconds, self.calls_at_once = timeout_seconds, calls_at_once
         self.unavailable = None if url else f"no model is configured; set {MODEL_URL_SETTING}"
 
     @classmethod

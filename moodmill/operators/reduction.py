@@ -59,7 +59,8 @@ def _as_lines(item: int, array: np.ndarray) -> pa.RecordBatch:
     kept = np.flatnonzero(np.append(True, lines[1:].any(axis=1))).astype(np.int32)
     bounds = np.arange(len(kept) + 1)
     shapes = to_lists(bounds * array.ndim, np.tile(np.array(array.shape, np.int32), len(kept)))
-    columns = [np.full(len(kept), item, np.int32), shapes, kept, to_lists(bounds * VALUES_PER_LINE, lines[kept].ravel())]
+    values = to_lists(bounds * VALUES_PER_LINE, lines[kept].ravel())
+    columns = [np.full(len(kept), item, np.int32), shapes, kept, values]
     return pa.record_batch(columns, ["item", "shape", "line", "values"])
 
 

@@ -125,13 +125,14 @@ def export_splits(prepared: PreparedTable, output: str) -> DataFrame:
     A line is one feature of one review: `row_id`, `label`, the feature's `kind`, its name, and its `value`. Terms that
     a review lacks have no line. A synthetic row has its review id for a `row_id`.
     """
-    spelled = prepared.state.spell_out(prepared.rows, "row_key", "split", "label").withColumnRenamed("row_key", "row_id")
+    rows = prepared.rows.withColumn("row_id", F.col("row_key"))
+    spelled = prepared.state.spell_out(rows, "row_id", "split", "label")
 
     def export(split: str) -> DataFrame:
         own = spelled.where(F.col("split") == split).drop("split")
         return stored_as_csv(own, f"{output}/{split}").withColumn("split", F.lit(split))
 
-    return union_all(concurrently(spelled.sparkSession, *(partial(export, split) for split in ("train", "dev", "test"))))
+    return union_all(concurrently(rows.sparkSession, *(partial(export, split) for split in ("train", "dev", "test"))))
 
 
 def _store(prepared: DataFrame, state: Preparation, output: str, *partition_by: str) -> PreparedTable:

@@ -97,7 +97,12 @@ def random_forest_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every species' probability for every unlabelled specimen, by four kinds of saved model."""
-    savers = {"neighbours": save_specimen_neighbours, "naive_bayes": _saved_gaussian, "tree": _saved_tree, "forest": _saved_forest}
+    savers = {
+        "neighbours": save_specimen_neighbours,
+        "naive_bayes": _saved_gaussian,
+        "tree": _saved_tree,
+        "forest": _saved_forest,
+    }
     items, output = read_table(spark, folder, "specimens").where("species IS NULL"), new_run_folder(spark, "new-items")
 
     def score_by(kind: str) -> DataFrame:

@@ -46,11 +46,12 @@ def export_prepared_splits(spark: SparkSession, folder: str) -> DataFrame:
     config, output = REVIEW_DEFAULTS.updated({"preprocessing": {"sampling": ""}}), new_run_folder(spark, "exported")
     prepared = prepare_reviews(read_table(spark, folder, "reviews"), None, "score", config, folder, output)
     is_term = F.col("kind") == "term"
+    is_anonymous = ~is_term & (F.col("feature") == "anonymous")
     reviews = (
         export_splits(prepared, f"{output}/csv")
         .groupBy(F.col("row_id").cast("bigint").alias("row_id"), "split", "label")
         .agg(
-            F.max(F.when(~is_term & (F.col("feature") == "anonymous"), F.col("value").cast("int"))).alias("anonymous_code"),
+            F.max(F.when(is_anonymous, F.col("value").cast("int"))).alias("anonymous_code"),
             F.sort_array(F.collect_list(F.when(is_term, F.struct("feature", "value")))).alias("found"),
         )
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -113,7 +114,9 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
 def stored_as_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` as new CSV files, with nulls as empty fields, and return them as read back."""
     csv_writer(frame).option("lineSep", "\n").save(path)
-    return frame.sparkSession.read.options(**CSV_OPTIONS, lineSep="\n").schema(frame.schema).csv(path)
+    # Unless some other text stands for null, Spark reads a quoted empty string as null too.
+    reader = frame.sparkSession.read.options(**CSV_OPTIONS, lineSep="\n", nullValue=uuid.uuid4().hex)
+    return reader.schema(frame.schema).csv(path)
 
 
 def export_layout(reviews: DataFrame) -> DataFrame:

@@ -130,15 +130,20 @@ def test_the_best_algorithm_on_dev_is_saved_and_tested(spark, small_folder, expo
         "random_forest": {"n_estimators": [3], "max_depth": [1]},
     }
     output = tmp_path / "selected"
-    run("select", data=export, output=output, word_lists=small_folder, config=write_json(tmp_path / "c.json", SETTINGS | grids))
+    config = write_json(tmp_path / "c.json", SETTINGS | grids)
+    run("select", data=export, output=output, word_lists=small_folder, config=config)
     scores = {row["algorithm"]: float(row["dev_f1_macro"]) for row in csv_rows(output / "selection.csv")}
     assert len(scores) == 5 and csv_rows(output / "test_report/class_report.csv")
 
     run("score-exports", data=export.parent, trained=output, output=tmp_path / "scored")
-    predicted = [row.predicted for row in spark.read.parquet(f"{tmp_path}/scored/predictions").orderBy("row_id").collect()]
-    assert sorted(predicted) == sorted(filter(None, (row["Predict_score"] for row in csv_rows(tmp_path / "scored/csv"))))
-    best = spark.read.parquet(f"{output}/algorithms/{max(scores, key=scores.get)}/dev_predictions", f"{output}/test_predictions")
-    again = load_classifier(spark, f"{output}/model").predict(spark.read.parquet(f"{output}/features").where("split != 'train'"))
+    predicted = [row.predicted for row in spark.read.parquet(f"{tmp_path}/scored/predictions").collect()]
+    written = [row["Predict_score"] for row in csv_rows(tmp_path / "scored/csv")]
+    assert sorted(predicted) == sorted(filter(None, written)) and len(written) == len(csv_rows(export))
+
+    winner = max(scores, key=scores.get)
+    best = spark.read.parquet(f"{output}/algorithms/{winner}/dev_predictions", f"{output}/test_predictions")
+    unseen = spark.read.parquet(f"{output}/features").where("split != 'train'")
+    again = load_classifier(spark, f"{output}/model").predict(unseen)
     assert_same_rows(*(rows_of(frame.select("row_id", "predicted")) for frame in (best, again)))
 
 
@@ -164,7 +169,8 @@ def test_rewordings_flow_from_augmentation_into_training(spark, small_folder, tm
         answers=f"{small_folder}/paraphrases.parquet",
         output=tmp_path / "extra",
     )
-    run("prepare", data=reviews, output=tmp_path / "out", word_lists=small_folder, synthetic=tmp_path / "extra", csv=tmp_path / "csv")
+    more = {"synthetic": tmp_path / "extra", "csv": tmp_path / "csv"}
+    run("prepare", data=reviews, output=tmp_path / "out", word_lists=small_folder, **more)
     assert any(row["row_id"].startswith("gen_") and row["kind"] == "term" for row in csv_rows(tmp_path / "csv/train"))
     synthetic = rows_of(
         spark.read.parquet(str(tmp_path / "out/features")).where("origin = 'synthetic'").select("row_key", "split")
@@ -210,14 +216,16 @@ def test_numeric_tables_with_awkward_column_names(spark, tmp_path, capsys):
     classified = spark.read.parquet(str(tmp_path / "items/predictions")).collect()
     assert {row.predicted_value for row in classified} == {"2", None}
 
-    run("save-model", data=data, model=tmp_path / "bayes", algorithm="gaussian_naive_bayes", parameters='{"var_smoothing": 0.01}')
+    algorithm = {"algorithm": "gaussian_naive_bayes", "parameters": '{"var_smoothing": 0.01}'}
+    run("save-model", data=data, model=tmp_path / "bayes", **algorithm)
     run("classify-items", data=items, model=tmp_path / "bayes", output=tmp_path / "shares")
     shares = spark.read.parquet(str(tmp_path / "shares/predictions")).dropna().first().probabilities
     assert shares == pytest.approx({"0": 0, "1": 0, "2": 1}, abs=1e-3)
 
 
 def test_csv_output_is_read_back_as_it_was(spark, tmp_path):
-    texts = ['"', '""a" b"', "a,b", "end\\", 'x\\"y', "one\rtwo", "one\r\ntwo\n", " nan ", "#", "\N{BOM}é", "a\x00b", "", None]
+    texts = ['"', '""a" b"', "a,b", "end\\", 'x\\"y', "one\rtwo", "one\r\ntwo\n"]
+    texts += [" nan ", "#", "\N{BOM}é", "a\x00b", "", None]
     frame = spark.createDataFrame(enumerate(texts), "id int, text string")
     assert_same_rows(rows_of(stored_as_csv(frame, str(tmp_path / "out"))), rows_of(frame))
 

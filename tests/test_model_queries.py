@@ -240,9 +240,8 @@ def test_every_complete_unlabelled_message_gets_the_class_of_its_leaf(spark, fol
 
 
 def test_gaussian_totals_cover_absent_terms_too(spark, odd_folder):
-    rows, cells = (
-        rows_of(query(spark, odd_folder)) for query in (training.train_gaussian_classifier, training.prepare_table_features)
-    )
+    rows = rows_of(training.train_gaussian_classifier(spark, odd_folder))
+    cells = rows_of(training.prepare_table_features(spark, odd_folder))
     lines = {row["message_id"]: line for line, row in enumerate(rows)}
     names = {name: place for place, name in enumerate({(cell["kind"], cell["feature"]) for cell in cells})}
     features = np.zeros((len(lines), len(names)))

@@ -85,7 +85,9 @@ def test_a_shared_grid_fit_equals_separate_fits(spark, monkeypatch, algorithm, f
 def test_no_held_out_row_has_a_copy_or_child_in_training(spark, method):
     """Every row has a feature of its own, so a row's features tell which rows it was made from."""
     labels = ["a"] * 60 + ["b"] * 20 + ["c"] * 3
-    rows = ({"id": own, "label": label, "features": {"indices": [own], "values": [1.0]}} for own, label in enumerate(labels))
+    rows = (
+        {"id": own, "label": label, "features": {"indices": [own], "values": [1.0]}} for own, label in enumerate(labels)
+    )
     frame = checkpoint(local_frame(spark, rows, f"id bigint, label string, features {VECTOR_TYPE}"))
     folded = TrainingSet.of(frame, len(labels)).with_random_folds()
     balanced, fold_of = folded.balanced(method), {row["id"]: row["fold"] for row in rows_of(folded.rows)}

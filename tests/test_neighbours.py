@@ -112,4 +112,5 @@ def test_approximate_neighbours_do_not_depend_on_the_number_of_tasks(spark, monk
     assert results[0] == results[1]
     for row in results[0]:
         true_distances = [np.linalg.norm(queries[row["id"]] - known[other["id"]]) for other in row["neighbours"]]
-        assert [other["distance"] for other in row["neighbours"]] == pytest.approx(true_distances) and len(true_distances) == 3
+        assert [other["distance"] for other in row["neighbours"]] == pytest.approx(true_distances)
+        assert len({other["id"] for other in row["neighbours"]}) == 3

@@ -152,7 +152,8 @@ def test_live_inference_leaves_prompts_open_until_a_model_answers_them(spark, sm
     spark.conf.set(ANSWER_STORE_SETTING, store)
     try:
         unanswered = rows_of(live_model_inference(spark, small_folder))
-        answered = rows_of(answer_all_prompts(spark, small_folder, HttpModel("http://models.example", transport=echo), store))
+        model = HttpModel("http://models.example", transport=echo)
+        answered = rows_of(answer_all_prompts(spark, small_folder, model, store))
         assert_same_rows(rows_of(live_model_inference(spark, small_folder)), answered)
     finally:
         spark.conf.unset(ANSWER_STORE_SETTING)
@@ -164,6 +165,7 @@ def test_live_inference_leaves_prompts_open_until_a_model_answers_them(spark, sm
     texts = {review["row_id"]: review["content"] for review in table(small_folder, "new_reviews")}
     for row in answered:
         run, sent = runs[row["run_id"]], json.loads(row["answer"])
-        assert (row["n_attempts"], sent["url"], sent["model"]) == (1, "http://models.example/api/generate", run["model"])
+        assert row["n_attempts"] == 1
+        assert (sent["url"], sent["model"]) == ("http://models.example/api/generate", run["model"])
         assert all(sent["options"][name] == run[name] for name in ("temperature", "num_predict", "top_k", "top_p"))
         assert sent["options"].get("stop") == run["stop_marks"] and texts[row["row_id"]].strip() in sent["prompt"]

@@ -186,7 +186,8 @@ def test_saved_topic_models_tag_reviews_as_the_topic_job_did(spark, small_folder
     few = reviews.where(reviews.row_id.isin([row["row_id"] for row in typical]))
     tagged = rows_of(tag_reviews(few, "score", "content", trained, str(tmp_path / "tagged")))
     words = {(row["sentiment"], row["topic"]): row["top_words"] for row in rows_of(result.topics)}
-    assert all(row.pop("top_words") == words[row["sentiment"], row["topic"]] and row.pop("n_terms") >= 0 for row in tagged)
+    for row in tagged:
+        assert row.pop("top_words") == words[row["sentiment"], row["topic"]] and row.pop("n_terms") > 0
     assert_same_rows(tagged, typical)
 
 
