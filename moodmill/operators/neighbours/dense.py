@@ -20,7 +20,7 @@ from moodmill.execution import parallelism, task_count
 from moodmill.functions.hashing import SEED, random_fraction
 from moodmill.operators.neighbours.metric import Metric, Probe
 from moodmill.operators.neighbours.shortlist import CANCELLATION, Shortlist
-from moodmill.operators.neighbours.tiles import with_cells
+from moodmill.operators.neighbours.tiles import in_cells
 
 POINTS_PER_BOX_AND_DIMENSION = 64
 SMALLEST_BOX = 64
@@ -100,6 +100,8 @@ class BoxIndex:
     trees: dict[int, np.ndarray]
     n_tasks: int
 
+    PLACED_SCHEMA = "cell bigint"
+
     @classmethod
     def build(cls, candidates: DataFrame, n_points: int, n_values: int) -> BoxIndex:
         """Grow the trees on a sample of at most about `MAX_SAMPLED_VALUES` coordinates."""
@@ -124,20 +126,20 @@ class BoxIndex:
             rows = np.flatnonzero(scopes == scope)
             yield rows, vectors[rows], self.trees.get(int(scope), np.zeros(1, NODE))
 
-    def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
+    def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> Iterator[pa.RecordBatch]:
         boxes = np.empty(points.num_rows, dtype=np.int64)
         for rows, vectors, nodes in self._by_scope(points):
             boxes[rows] = _home_boxes(nodes, vectors)
-        return with_cells(points, np.arange(points.num_rows), boxes)
+        yield in_cells(points, np.arange(points.num_rows), boxes)
 
-    def place_queries(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
-        if probe.first:
-            return self.place_candidates(points, probe)
-        limits, visits = probe.metric.power_limit(points["radius"].to_numpy()), []
+    def place_queries(self, points: pa.RecordBatch, probe: Probe) -> Iterator[pa.RecordBatch]:
+        limits = probe.metric.power_limit(points["radius"].to_numpy())
         for rows, vectors, nodes in self._by_scope(points):
-            visitors, boxes = _other_boxes(nodes, vectors, limits[rows], probe.metric)
-            visits.append((rows[visitors], boxes))
-        return with_cells(points, *map(np.concatenate, zip(*visits)))
+            if probe.first:
+                yield in_cells(points, rows, _home_boxes(nodes, vectors))
+            else:
+                visitors, boxes = _other_boxes(nodes, vectors, limits[rows], probe.metric)
+                yield in_cells(points, rows[visitors], boxes)
 
     compare = staticmethod(compare_all_dense)
 
@@ -148,6 +150,8 @@ class TileIndex:
 
     n_slices: int
 
+    PLACED_SCHEMA = "cell bigint"
+
     @classmethod
     def build(cls, candidates: DataFrame, n_points: int, n_values: int) -> TileIndex:
         for_all_cores = math.sqrt(parallelism(candidates.sparkSession))
@@ -157,15 +161,15 @@ class TileIndex:
     def n_tasks(self) -> int:
         return self.n_slices**2
 
-    def _along(self, points: pa.RecordBatch, own_step: int, other_step: int) -> pa.RecordBatch:
+    def _along(self, points: pa.RecordBatch, own_step: int, other_step: int) -> Iterator[pa.RecordBatch]:
         own_slices = points["point"].field("high").to_numpy() % self.n_slices
-        cells = own_slices[:, None] * own_step + np.arange(self.n_slices) * other_step
-        return with_cells(points, np.repeat(np.arange(points.num_rows), self.n_slices), cells.ravel())
+        for other_slice in range(self.n_slices):
+            yield points.append_column("cell", pa.array(own_slices * own_step + other_slice * other_step))
 
-    def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
+    def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> Iterator[pa.RecordBatch]:
         return self._along(points, 1, self.n_slices)
 
-    def place_queries(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
+    def place_queries(self, points: pa.RecordBatch, probe: Probe) -> Iterator[pa.RecordBatch]:
         return self._along(points, self.n_slices, 1)
 
     compare = staticmethod(compare_all_dense)

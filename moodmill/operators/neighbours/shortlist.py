@@ -30,10 +30,11 @@ Bounds = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def _k_smallest(owners: np.ndarray, distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The positions of each owner's k smallest distinct (distance, id), in order."""
-    order = np.lexsort((ids, distances, owners))
-    is_repeat = (np.diff(ids[order]) == 0) & (np.diff(owners[order]) == 0)
-    order = np.delete(order, np.flatnonzero(is_repeat) + 1)
+    """The positions of each owner's k smallest (distance, id), in order. A repeated id counts at its nearest."""
+    by_id = np.lexsort((distances, ids, owners))
+    is_repeat = (np.diff(ids[by_id]) == 0) & (np.diff(owners[by_id]) == 0)
+    distinct = np.delete(by_id, np.flatnonzero(is_repeat) + 1)
+    order = distinct[np.lexsort((distances[distinct], owners[distinct]))]
     return order[places_in_runs(owners[order]) < k]
 
 

@@ -6,6 +6,9 @@ while those two beginnings together fit into its radius. Common features come la
 is left, which keeps their long posting lists from pairing everything with everything (after Bayardo, Ma and
 Srikant, "Scaling up all pairs similarity search", 2007).
 
+For the same reason a posting under w carries no whole vector: only the power sum ahead of w, and the *tail* from
+w on. Under a pair's first shared feature that gives the exact distance; elsewhere a greater one, which loses to it.
+
 Of the candidates that share nothing with a query the shortest are the nearest. Those few, the anchors, are
 compared with every query. This requires that a feature which can be negative is stored in every vector.
 """
@@ -21,13 +24,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.arrays import SparseRows, ranges, run_starts, sortable_pairs, sorted_distinct
+from moodmill.arrays import (
+    SparseRows,
+    offsets_of,
+    pair_keys,
+    ranges,
+    run_starts,
+    segment_sums,
+    slices_by_cost,
+    sortable_pairs,
+    sorted_distinct,
+)
 from moodmill.execution import task_count
 from moodmill.functions.vectors import entries
 from moodmill.operators.neighbours.metric import DECIMALS, Metric, Probe
 from moodmill.operators.neighbours.shortlist import Shortlist
 from moodmill.operators.neighbours.sparse_pairs import Profile, Sketches, power_sums
-from moodmill.operators.neighbours.tiles import with_cells
 from moodmill.operators.ranking import first_rows
 
 # The first probe pairs vectors that share a feature within this leading share of their weight.
@@ -38,6 +50,7 @@ POSTINGS_PER_CELL = 2**18
 # Posting lists longer than this are banded by the weight ahead of the feature, so queries skip late bands.
 BANDED_ABOVE = 2**15
 N_BANDS = 8
+ENTRIES_PER_BATCH = 2**20
 PROBES_PER_BLOCK = 64
 CANDIDATES_PER_BLOCK = 256
 
@@ -55,19 +68,30 @@ def _anchors(points: pa.RecordBatch | pa.Table, probe: Probe) -> np.ndarray:
     return np.flatnonzero(points["anchor"].to_numpy(zero_copy_only=False) if probe.first else [])
 
 
+def _profile_of_postings(postings: pa.Table, metric: Metric) -> Profile:
+    totals, units_cut = postings["total"].to_numpy(), postings["units_cut"].to_numpy()
+    return Profile.of_tails(SparseRows.from_arrow(postings["vector"]), totals, units_cut, metric)
+
+
 def _leading(points: Profile) -> np.ndarray:
     return np.flatnonzero(points.before <= LEADING_SHARE * points.totals[points.rows])
 
 
 @dataclass(frozen=True)
 class TermIndex:
-    """Postings, dealt into `n_tasks` cells by feature and, from rank `first_banded` on, by band."""
+    """Postings, dealt into `n_tasks` cells by feature and, from rank `first_banded` on, by band.
+
+    Features from rank `first_universal` on are in every candidate and may be negative, so every tail keeps them.
+    """
 
     common_features: pa.Array
     first_banded: int
+    first_universal: int
     mean_power_sums: dict[int, float]
     n_tasks: int
 
+    PLACED_SCHEMA = "total double, units_cut bigint, cell bigint"
+
     @classmethod
     def build(cls, candidates: DataFrame, n_points: int, n_values: int) -> TermIndex:
         """Rank the commonest features by the number of candidates that hold them."""
@@ -83,20 +107,39 @@ class TermIndex:
         return cls(
             common_features=common["feature"].combine_chunks(),
             first_banded=int(np.searchsorted(common["df"].to_numpy(), BANDED_ABOVE, side="right")),
+            first_universal=int(np.searchsorted(common["df"].to_numpy(), n_points)),
             mean_power_sums={p: common[f"sum_{p}"].to_numpy().sum() / max(n_points, 1) for p in (1, 2)},
             n_tasks=task_count(candidates.sparkSession, n_values, POSTINGS_PER_CELL),
         )
 
-    def _in_rarity_order(self, points: pa.RecordBatch, metric: Metric) -> tuple[pa.RecordBatch, Profile]:
+    def _in_rarity_order(self, points: pa.RecordBatch, metric: Metric) -> Profile:
         """Renumber the features: common ones by rank from 0, all others below 0."""
         vectors = SparseRows.from_arrow(points["vector"])
         places = pc.index_in(vectors.indices.astype(np.int32), self.common_features).fill_null(-1).to_numpy()
         ranks = np.where(places < 0, ~vectors.indices, places)
         order = np.argsort((vectors.entry_rows() << 33) + ranks)
-        ranked = SparseRows(vectors.offsets, ranks[order], vectors.values[order])
-        column = points.schema.get_field_index("vector")
-        field = points.schema.field(column)
-        return points.set_column(column, field, ranked.to_arrow().cast(field.type)), Profile.of(ranked, metric)
+        return Profile.of(SparseRows(vectors.offsets, ranks[order], vectors.values[order]), metric)
+
+    def _tails(
+        self, points: pa.RecordBatch, profile: Profile, rows: np.ndarray, starts: np.ndarray, cells: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """One posting per distinct (row, cell), whose tail begins at the earliest of the entries in `starts`."""
+        vectors, keys = profile.vectors, pair_keys(rows, cells)
+        order = np.lexsort((starts, keys))
+        rows, starts, cells = (column[order[run_starts(keys[order])]] for column in (rows, starts, cells))
+        n_universal = segment_sums((vectors.indices >= self.first_universal).astype(np.int64), vectors.offsets)
+        lengths = np.maximum(vectors.offsets[rows + 1] - starts, n_universal[rows])
+        starts = vectors.offsets[rows + 1] - lengths
+        units_cut = np.append(profile.units_before, 0)[starts]
+        for part in slices_by_cost(lengths + 1, ENTRIES_PER_BATCH):
+            kept = ranges(starts[part], lengths[part])
+            tails = SparseRows(offsets_of(lengths[part]), vectors.indices[kept], vectors.values[kept]).to_arrow()
+            columns = {
+                field.name: tails.cast(field.type) if field.name == "vector" else points[field.name].take(rows[part])
+                for field in points.schema
+            }
+            added = {"total": profile.totals[rows[part]], "units_cut": units_cut[part], "cell": cells[part]}
+            yield pa.record_batch(columns | added)
 
     def _bands(self, features: np.ndarray, before: np.ndarray, metric: Metric) -> np.ndarray:
         band_width = (self.mean_power_sums.get(metric.p) or 1.0) / N_BANDS
@@ -122,23 +165,22 @@ class TermIndex:
         allowances = probe.metric.power_limit(radii)[points.rows] - points.before
         return np.flatnonzero(allowances >= 0), allowances[allowances >= 0]
 
-    def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
-        points, profile = self._in_rarity_order(points, probe.metric)
+    def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> Iterator[pa.RecordBatch]:
+        profile = self._in_rarity_order(points, probe.metric)
         filed, cells = self._postings(profile, probe)
-        anchors = _anchors(points, probe)
-        rows = np.concatenate((profile.rows[filed], np.repeat(anchors, self.n_tasks)))
-        return with_cells(points, rows, np.concatenate((cells, np.tile(np.arange(self.n_tasks), len(anchors)))))
+        anchors = np.repeat(_anchors(points, probe), self.n_tasks)
+        rows, starts = np.append(profile.rows[filed], anchors), np.append(filed, profile.vectors.offsets[anchors])
+        return self._tails(points, profile, rows, starts, np.append(cells, np.arange(len(anchors)) % self.n_tasks))
 
-    def place_queries(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
-        points, profile = self._in_rarity_order(points, probe.metric)
+    def place_queries(self, points: pa.RecordBatch, probe: Probe) -> Iterator[pa.RecordBatch]:
+        profile = self._in_rarity_order(points, probe.metric)
         asked, allowances = self._probes(profile, points["radius"].to_numpy(), probe)
         n_bands = self._bands(profile.vectors.indices[asked], allowances, probe.metric) * (not probe.first) + 1
         asked = np.repeat(asked, n_bands)
         cells = self._cells(profile.vectors.indices[asked], ranges(np.zeros_like(n_bands), n_bands))
-        rows = profile.rows[asked]
-        if probe.first:
-            rows, cells = np.append(rows, np.arange(points.num_rows)), np.append(cells, self._home_cells(profile))
-        return with_cells(points, rows, cells)
+        at_home = np.arange(points.num_rows if probe.first else 0)
+        rows, starts = np.append(profile.rows[asked], at_home), np.append(asked, profile.vectors.offsets[at_home])
+        return self._tails(points, profile, rows, starts, np.append(cells, self._home_cells(profile)[at_home]))
 
     def _home_cells(self, queries: Profile) -> np.ndarray:
         """Where each query meets the anchors: in the cell of its rarest feature, if it has any."""
@@ -147,12 +189,13 @@ class TermIndex:
 
     def compare(self, cell: int, queries: pa.Table, known: pa.Table, best: Shortlist) -> None:
         probe, metric = best.probe, best.probe.metric
-        sides = [Profile.of(SparseRows.from_arrow(side["vector"]), metric) for side in (queries, known)]
+        sides = [_profile_of_postings(side, metric) for side in (queries, known)]
         our_sketches, their_sketches = (Sketches.of(side, len(self.common_features) - 1, metric) for side in sides)
         ours, theirs = sides
 
         def hopeful_pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            yield np.flatnonzero(self._home_cells(ours) == cell)[:, None], _anchors(known, probe)
+            at_home = (self._home_cells(ours) == cell) & (queries["units_cut"].to_numpy() == 0)
+            yield np.flatnonzero(at_home)[:, None], _anchors(known, probe)
             for query, candidate in self._meetings(cell, ours, theirs, queries["radius"].to_numpy(), probe):
                 bounds = our_sketches.take(query).lower_bounds(their_sketches.take(candidate), metric)
                 if probe.first:
@@ -164,7 +207,7 @@ class TermIndex:
                     rows, columns = np.divmod(np.flatnonzero(bounds <= best.limits[query, None]), len(candidate))
                     yield query[rows], candidate[columns]
 
-        best.consider(hopeful_pairs(), lambda query, other: power_sums(ours, query, theirs.vectors, other, metric))
+        best.consider(hopeful_pairs(), lambda query, other: power_sums(ours, query, theirs, other, metric))
 
     def _meetings(
         self, cell: int, ours: Profile, theirs: Profile, radii: np.ndarray, probe: Probe

@@ -20,21 +20,30 @@ FIXED_POINT = 2**40
 
 
 class Profile(NamedTuple):
-    """Vectors with their power sums (`totals`), and per entry its row and the power sum `before` it."""
+    """Vectors, or their tails, with the power sums of the whole vectors (`totals`).
+
+    Every entry has its row and the power sum `before` it, which `units_before` holds in fixed point. That makes it
+    the same in any batch, and in any tail that the entry travels in.
+    """
 
     vectors: SparseRows
     totals: np.ndarray
     rows: np.ndarray
+    units_before: np.ndarray
     before: np.ndarray
 
     @classmethod
     def of(cls, vectors: SparseRows, metric: Metric) -> Profile:
-        # Running sums in fixed point make a vector's profile independent of the batch that it arrives in.
-        powers, rows = metric.power(vectors.values), vectors.entry_rows()
-        totals = segment_sums(powers, vectors.offsets)
+        totals = segment_sums(metric.power(vectors.values), vectors.offsets)
+        return cls.of_tails(vectors, totals, np.zeros(vectors.n_rows, dtype=np.int64), metric)
+
+    @classmethod
+    def of_tails(cls, tails: SparseRows, totals: np.ndarray, units_cut: np.ndarray, metric: Metric) -> Profile:
+        rows = tails.entry_rows()
         unit = np.where(totals > 0, totals / FIXED_POINT, 1.0)[rows]
-        running = offsets_of((powers / unit).astype(np.int64))
-        return cls(vectors, totals, rows, (running[:-1] - running[vectors.offsets[rows]]) * unit)
+        running = offsets_of((metric.power(tails.values) / unit).astype(np.int64))
+        units_before = running[:-1] + (units_cut - running[tails.offsets[:-1]])[rows]
+        return cls(tails, totals, rows, units_before, units_before * unit)
 
 
 class Sketches(NamedTuple):
@@ -77,11 +86,20 @@ class Sketches(NamedTuple):
         return bounds
 
 
-def power_sums(ours: Profile, query: np.ndarray, theirs: SparseRows, known: np.ndarray, metric: Metric) -> np.ndarray:
-    """The exact power sums of the pairs (`query`, `known`), sorted by query. Equal vectors give exactly 0."""
+def _saved(first: np.ndarray, second: np.ndarray, metric: Metric) -> np.ndarray:
+    """What two vectors' values of one feature take off the sum of their power sums."""
+    return metric.power(first) + metric.power(second) - metric.power(first - second)
+
+
+def power_sums(ours: Profile, query: np.ndarray, others: Profile, known: np.ndarray, metric: Metric) -> np.ndarray:
+    """The power sums of the pairs (`query`, `known`), sorted by query. Equal vectors give exactly 0.
+
+    They are exact if the two tails hold all features that the vectors share, and too high otherwise.
+    """
+    theirs = others.vectors
     features = np.append(ours.vectors.indices, theirs.indices)
     column_of = np.zeros(features.max(initial=0) - features.min(initial=0) + 1, dtype=np.intp)
-    sums, lengths, starts = ours.totals[query], theirs.lengths[known], run_starts(query)
+    sums, lengths, starts = ours.totals[query] + others.totals[known], theirs.lengths[known], run_starts(query)
     costs = lengths.copy()
     costs[starts] += ENTRIES_PER_STEP // QUERIES_PER_STEP + 8 * ours.vectors.lengths[query[starts]]
     for part in slices_by_cost(costs, ENTRIES_PER_STEP):
@@ -92,7 +110,7 @@ def power_sums(ours: Profile, query: np.ndarray, theirs: SparseRows, known: np.n
         dense[own.entry_rows(), column_of[own.indices]] = own.values
         lines = np.repeat(np.searchsorted(askers, query[part]) * dense.shape[1], lengths[part])
         held = dense.take(lines + column_of.take(met.indices))
-        sums[part] += segment_sums(metric.power(held - met.values) - metric.power(held), met.offsets)
+        sums[part] -= segment_sums(_saved(held, met.values, metric), met.offsets)
         column_of[own.indices] = 0
     return np.maximum(sums, 0.0)
 
@@ -109,11 +127,10 @@ def compare_all_sparse(cell: int, queries: pa.Table, known: pa.Table, best: Shor
         starts = features.searchsorted(own.indices)
         n_holders = features.searchsorted(own.indices, side="right") - starts
         met = by_feature[ranges(starts, n_holders)]
-        first, second = np.repeat(own.values, n_holders), theirs.vectors.values[met]
-        saved = metric.power(first) + metric.power(second) - metric.power(first - second)
+        saved = _saved(np.repeat(own.values, n_holders), theirs.vectors.values[met], metric)
         pairs = np.repeat(own.entry_rows() * known.num_rows, n_holders) + theirs.rows[met]
         apart = ours.totals[query, None] + theirs.totals
         savings = np.bincount(pairs, saved, apart.size).reshape(apart.shape)
         return apart * (1 - CANCELLATION) - savings, apart * (1 + CANCELLATION) - savings
 
-    best.consider_all(bounds, lambda query, other: power_sums(ours, query, theirs.vectors, other, metric))
+    best.consider_all(bounds, lambda query, other: power_sums(ours, query, theirs, other, metric))

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from moodmill.arrays import offsets_of, pair_keys, sorted_distinct, split_pairs, to_lists
 from moodmill.operators.lookup import Dictionary
 from moodmill.operators.neighbours.metric import Probe
 from moodmill.operators.neighbours.shortlist import Shortlist
 
 POINTS_PER_TILE = 200_000
 
-Placement = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
+Placement = Callable[[pa.RecordBatch, Probe], Iterator[pa.RecordBatch]]
 Comparison = Callable[[int, pa.Table, pa.Table, Shortlist], None]
 
 
@@ -31,12 +30,14 @@ class CellIndex(Protocol):
     """Divides the search into cells. Its methods run inside tasks, on batches of points."""
 
     n_tasks: int
+    # The columns that placing adds to a point, of which `cell` is the last.
+    PLACED_SCHEMA: str
 
-    def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
-        """Add `cells`: where each candidate can be found."""
+    def place_candidates(self, points: pa.RecordBatch, probe: Probe) -> Iterator[pa.RecordBatch]:
+        """One row for each `cell` in which a candidate can be found."""
 
-    def place_queries(self, points: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
-        """Add `cells`: where each query has to look."""
+    def place_queries(self, points: pa.RecordBatch, probe: Probe) -> Iterator[pa.RecordBatch]:
+        """One row for each `cell` in which a query has to look."""
 
     def compare(self, cell: int, queries: pa.Table, known: pa.Table, best: Shortlist) -> None:
         """Have `best` consider every pair of the tile that may be among a query's nearest."""
@@ -47,18 +48,16 @@ def is_dense(points: DataFrame) -> bool:
     return isinstance(points.schema["vector"].dataType, ArrayType)
 
 
-def with_cells(points: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    """Append the list column `cells` from (row, cell) pairs, which may repeat."""
-    rows, cells = split_pairs(sorted_distinct(pair_keys(rows, cells)))
-    return points.append_column("cells", to_lists(offsets_of(np.bincount(rows, minlength=points.num_rows)), cells))
+def in_cells(points: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    """The given rows of `points`, each with its `cell`."""
+    return points.take(rows).append_column("cell", pa.array(cells, pa.int64()))
 
 
-def _placed(points: DataFrame, place: Placement, probe: Probe) -> DataFrame:
+def _placed(points: DataFrame, place: Placement, added_columns: str, probe: Probe) -> DataFrame:
     def place_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (place(batch, probe) for batch in batches)
+        return (placed for batch in batches for placed in place(batch, probe))
 
-    schema = StructType([*points.schema, StructField("cells", ArrayType(LongType()))])
-    return points.mapInArrow(place_points, schema).withColumn("cell", F.explode("cells")).drop("cells")
+    return points.mapInArrow(place_points, StructType([*points.schema, *StructType.fromDDL(added_columns)]))
 
 
 def _cut_crowded_cells(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,8 +81,9 @@ def _cut_crowded_cells(queries: DataFrame, candidates: DataFrame) -> tuple[DataF
 
 def probe_cells(queries: DataFrame, known: DataFrame, n_points: int, index: CellIndex, probe: Probe) -> DataFrame:
     """`search_cells` in the cells to which the index sends both sides."""
-    sides = _placed(queries, index.place_queries, probe), _placed(known, index.place_candidates, probe)
-    return search_cells(*sides, n_points, index.n_tasks, index.compare, probe)
+    queries = _placed(queries, index.place_queries, index.PLACED_SCHEMA, probe)
+    known = _placed(known, index.place_candidates, index.PLACED_SCHEMA, probe)
+    return search_cells(queries, known, n_points, index.n_tasks, index.compare, probe)
 
 
 def search_cells(
