@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -29,6 +29,9 @@ from moodmill.sources.tables import read_arrivals
 from moodmill.streaming import calls as call_streams
 from moodmill.streaming import reviews as review_streams
 
+# For each option, what turns its text into a value, and its help text.
+Options = Mapping[str, tuple[Callable[[str], Any], str]]
+
 OPTIONS = {
     "data": (str, "input file or folder, CSV or Parquet"),
     "output": (str, "folder for the results"),
@@ -270,25 +273,32 @@ def stream_rewordings(spark, data, reviews, output, every=None):
     call_streams.start_collecting_rewordings(arrivals, sources, output, every).awaitTermination()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="moodmill", description="Spark jobs for review and table classification.")
+def _parser(program: str, purpose: str, commands: Sequence[Callable], options: Options) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     subcommands = parser.add_subparsers(required=True, metavar="job")
-    for command in COMMANDS:
+    for command in commands:
         job = command.__name__.replace("_", "-")
         own = subcommands.add_parser(job, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            kind, meaning = OPTIONS[name]
+            kind, meaning = options[name]
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             own.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning, **presence)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
+def run_job(
+    program: str, purpose: str, commands: Sequence[Callable], options: Options, arguments: Sequence[str] | None
+) -> None:
+    """Run the one of `commands` that the arguments name, in the active session or a new one."""
+    chosen = vars(_parser(program, purpose, commands, options).parse_args(arguments))
+    command = chosen.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("moodmill").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"moodmill {command.__name__}").config(map=SESSION_SETTINGS)
-    command(SparkSession.getActiveSession() or builder.getOrCreate(), **options)
+    builder = SparkSession.builder.appName(f"{program} {command.__name__}").config(map=SESSION_SETTINGS)
+    command(SparkSession.getActiveSession() or builder.getOrCreate(), **chosen)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
+    run_job("moodmill", "Spark jobs for review and table classification.", COMMANDS, OPTIONS, arguments)
