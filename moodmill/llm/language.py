@@ -8,18 +8,19 @@ N-grams are hashed into a fixed number of slots, so a batch of texts is a 0/1 ma
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.arrays import dense_rows, to_lists
 from moodmill.execution import broadcasting, checkpoint, collect_bounded
 from moodmill.functions.hashing import SEED, random_fraction
 from moodmill.functions.literals import per_class
+from moodmill.llm.saving import load_arrays, save_arrays
 from moodmill.llm.texts import decode, encoded, folding_table, text_function
 
 UNDETERMINED = "und"
@@ -137,6 +138,16 @@ class LanguageIdentifier:
         found = self.identify(text)
         return (found["language"] != UNDETERMINED) & (found["score"] >= min_score)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        settings = {"spectrum": asdict(self.spectrum), "languages": self.languages}
+        save_arrays(spark, path, "languages", {"weights": self.weights.value}, **settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        arrays, settings = load_arrays(spark, path, "languages")
+        weights = spark.sparkContext.broadcast(arrays["weights"])
+        return cls(Spectrum(**settings["spectrum"]), tuple(settings["languages"]), weights)
+
 
 def _balanced_sample(labelled: DataFrame, max_rows: int, seed: int) -> tuple[DataFrame, list[float]]:
     """The rows with the lowest draws, and those draws, ascending. A language's draws spread as far as it has rows."""

@@ -6,17 +6,18 @@ labelled documents. Scoring is one more scan, without a shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.arrays import flatten_lists, to_lists
 from moodmill.functions.hashing import random_long
 from moodmill.llm.network import Network
+from moodmill.llm.saving import load_arrays, save_arrays
 from moodmill.llm.texts import text_function
 from moodmill.llm.word_vectors import RandomIndexing
 
@@ -81,3 +82,15 @@ class QualityClassifier:
             return pa.array(np.where(pooled.any(axis=1), self.network.probabilities(pooled), 0.0))
 
         return text_function(score_quality, "double")(text)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        arrays = {"word_vectors": self.word_vectors.value, **asdict(self.network)}
+        temperature = arrays.pop("temperature")
+        save_arrays(spark, path, "quality", arrays, indexing=asdict(self.indexing), temperature=temperature)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        arrays, settings = load_arrays(spark, path, "quality")
+        word_vectors = spark.sparkContext.broadcast(arrays.pop("word_vectors"))
+        network = Network(**arrays, temperature=settings["temperature"])
+        return cls(RandomIndexing(**settings["indexing"]), word_vectors, network)

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.arrays import offsets_of, ranges, segment_sums
+from moodmill.llm.saving import load_arrays, save_arrays
 from moodmill.llm.spans import ARROW_SPANS, SPANS, Span, not_inside
 from moodmill.llm.texts import decode, encoded, steps, text_function
 
@@ -103,6 +104,14 @@ class SecretScanner:
 
         return text_function(find_secrets, SPANS)(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, "secrets", {"log_ratios": self.log_ratios.value})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretScanner:
+        arrays, _ = load_arrays(spark, path, "secrets")
+        return cls(spark.sparkContext.broadcast(arrays["log_ratios"]))
+
     def _log_ratios_of(self, words: Sequence[bytes]) -> np.ndarray:
         cells, lengths = _transitions(words)
         return segment_sums(self.log_ratios.value[cells], offsets_of(lengths))
