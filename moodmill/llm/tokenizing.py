@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain, product
 
@@ -24,6 +27,11 @@ BYTES_PER_LOOKUP = 2**23
 # Words of every sort and the ASCII white space, to see whether a tokenizer treats words apart from each other.
 PROBE_WORDS = ("", "the", "The", "it's", "'s", "7", "2024", ".", "!?", "\u00e9", "\u0301", "\u03a3", "\u4e2d", "\u00a0")
 PROBE_GAPS = (" ", "  ", "\t", "\n", "\v", "\f", "\r", "\n\n")
+# Latin letters, and then ASCII punctuation.
+PLAIN_WORD = "^(?P<letters>[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*)(?P<marks>[!-/:-@\\[-`{-~]*)$"
+
+# The ids of several texts end to end, and the offsets at which each text's ids begin.
+Ids = tuple[np.ndarray, np.ndarray]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,12 +50,14 @@ class Encoder:
     """A tokenizer that is shared with the tasks. It adds no special tokens, and never truncates or pads.
 
     If the tokenizer drops white space, a word has the same ids wherever it stands. Each Python worker then
-    remembers the ids of the words it has met, up to a fixed amount, and asks the tokenizer only about new ones.
+    remembers the ids of the words it has met, up to a fixed amount, and asks the tokenizer only about new ones. If it
+    also folds spelling, `The`, `the` and `the,` all come down to the same remembered word.
     """
 
     worker_state: Broadcast
     n_ids: int
     drops_white_space: bool
+    folds_spelling: bool
     special_tokens_as_text: bool
 
     @classmethod
@@ -61,7 +71,7 @@ class Encoder:
         tokenizer.no_padding()
         n_ids = max(tokenizer.get_vocab().values()) + 1
         state = spark.sparkContext.broadcast({"tokenizer": tokenizer})
-        return cls(state, n_ids, _drops_white_space(tokenizer), special_tokens_as_text)
+        return cls(state, n_ids, _drops_white_space(tokenizer), _folds_spelling(tokenizer), special_tokens_as_text)
 
     def token_ids(self, text: Column | str, id_type: str = "<u4") -> Column:
         """The ids of the whole text as binary, each of the numpy type `id_type`. Null counts as empty."""
@@ -73,18 +83,15 @@ class Encoder:
 
         return text_function(encode_texts, "binary", 2**16, BYTES_PER_LOOKUP)(text)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Within a task: the ids of all texts end to end, and the offsets at which each text's ids begin."""
+    def encode(self, texts: pa.Array) -> Ids:
+        """The ids of whole texts, within a task."""
         if not self.drops_white_space:
             return self._tokenize(texts)
-        word_offsets, words = flatten_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
-        coded = words.dictionary_encode()
-        ids, id_offsets, places = self._look_up(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        starts, lengths = id_offsets[places], id_offsets[places + 1] - id_offsets[places]
-        return ids[ranges(starts[codes], lengths[codes])], offsets_of(lengths[codes])[word_offsets]
-
-    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self.folds_spelling:
+            return _word_by_word(texts, self._remembered)
+        return _word_by_word(texts, lambda words: _word_by_word(_respelled(words), self._remembered))
+
+    def _tokenize(self, texts: pa.Array) -> Ids:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, id_type = self.worker_state.value["tokenizer"], np.min_scalar_type(self.n_ids)
@@ -97,8 +104,8 @@ class Encoder:
             lengths += map(len, found)
         return np.concatenate(ids), offsets_of(np.array(lengths, dtype=np.int64))
 
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids and offsets of the remembered and the new words, and the place of each of `words` among them."""
+    def _remembered(self, words: pa.Array) -> Ids:
+        """The ids of distinct words, of which only the new ones are tokenized."""
         state = self.worker_state.value
         known, ids, offsets = state.get("memory") or (words[:0], *self._tokenize(words[:0]))
         # Hashing the few words at hand and probing with the many remembered ones keeps the hash table small.
@@ -114,16 +121,48 @@ class Encoder:
         known = pa.concat_arrays([known, new_words])
         if len(known) <= MAX_REMEMBERED_WORDS and known.nbytes <= MAX_REMEMBERED_BYTES:
             state["memory"] = known, ids, offsets
-        return ids, offsets, places
+        return _taken(ids, offsets, places)
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def _taken(ids: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> Ids:
+    starts = offsets.take(places)
+    lengths = offsets[1:].take(places) - starts
+    return ids.take(ranges(starts, lengths)), offsets_of(lengths)
+
+
+def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], Ids]) -> Ids:
+    word_offsets, words = flatten_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
+    coded = words.dictionary_encode()
+    ids, offsets = _taken(*encode_distinct(coded.dictionary), coded.indices.to_numpy().astype(np.intp))
+    return ids, offsets[word_offsets]
+
+
+def _respelled(words: pa.Array) -> pa.Array:
+    """Plain words with A-Z lower-cased and their punctuation set apart; all others as they are."""
+    letters, marks = pc.extract_regex(words, PLAIN_WORD).flatten()
+    return pc.coalesce(pc.binary_join_element_wise(pc.ascii_lower(letters), marks, " "), words)
+
 
-    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if tokenizer.pre_tokenizer is None or any(map(str.isspace, added)):
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    if tokenizer.pre_tokenizer is None or any(map(str.isspace, "".join(_added_tokens(tokenizer)))):
         return False
-    alone = {word: ids(word) for word in PROBE_WORDS}
+    alone = {word: _ids(tokenizer, word) for word in PROBE_WORDS}
     probes = product(PROBE_WORDS, PROBE_GAPS, PROBE_WORDS)
-    return all(ids(left + gap + right) == alone[left] + alone[right] for left, gap, right in probes)
+    return all(_ids(tokenizer, left + gap + right) == alone[left] + alone[right] for left, gap, right in probes)
+
+
+def _folds_spelling(tokenizer: Tokenizer) -> bool:
+    if any(re.match(PLAIN_WORD, token) for token in _added_tokens(tokenizer)):
+        return False
+    endings = ["", *string.punctuation, string.punctuation]
+    words = list(map("".join, product(["the", "The", string.ascii_uppercase, "\u00c9t\u00e9"], endings)))
+    respelled = _respelled(pa.array(words)).to_pylist()
+    return all(_ids(tokenizer, word) == _ids(tokenizer, plain) for word, plain in zip(words, respelled))

@@ -19,6 +19,7 @@ from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import rows_of, table
 
 TRICKY = ["It's  a\tTEST's\n's e ́ é", 'a<|endoftext|>b "" <|startoftext|>', "ΟΣ  x\x1cy\x85z  "]
+TRICKY += ["The the THE, Été!? J\u030c. I\u0307! dogs' (A). A<|endoftext|> <|ENDOFTEXT|>. a×B,"]
 
 
 def plain_ids(texts, name=TOKENIZER):
@@ -55,7 +56,7 @@ def test_rules_build_on_rules():
 def test_ids_equal_those_of_whole_texts(spark, name, drops_white_space):
     encoder, texts = Encoder.load(spark, tokenizer_path(name)), [*TRICKY, *ODD_TEXTS[:-1]] * 3
     packed = corpus(spark, texts).select(encoder.token_ids("text").alias("ids")).toArrow()["ids"].to_pylist()
-    assert encoder.drops_white_space == drops_white_space
+    assert encoder.drops_white_space == encoder.folds_spelling == drops_white_space
     assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == plain_ids(texts, name)
 
 
