@@ -17,6 +17,7 @@ ROUNDS = 5
 MIN_USES = 5
 FEWEST_RULES, MOST_RULES = 2**12, 2**16
 SYMBOLS_PER_MARK = 256
+PAIRS_PER_STEP = 2**16
 # An odd multiplier near 2**64 divided by the golden ratio, for hashing pairs.
 HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -107,9 +108,13 @@ def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     multiplier = pairs.dtype.type(HASH_MULTIPLIER >> (64 - pair_bits))
     table = np.full(2**slot_bits, len(frequent), dtype=np.min_scalar_type(2 * len(frequent) + 1))
     np.minimum.at(table, frequent * multiplier >> (pair_bits - slot_bits), np.arange(len(frequent), dtype=table.dtype))
-    ranks = table.take((pairs * multiplier >> (pair_bits - slot_bits)).astype(np.intp))
-    is_other = np.append(frequent, pairs.dtype.type(0)).take(ranks) != pairs
-    return np.maximum(ranks, is_other * table.dtype.type(len(frequent)))
+    ranks, expected = np.empty(len(pairs), dtype=table.dtype), np.append(frequent, pairs.dtype.type(0))
+    for start in range(0, len(pairs), PAIRS_PER_STEP):
+        own = pairs[start : start + PAIRS_PER_STEP]
+        found = table.take((own * multiplier >> (pair_bits - slot_bits)).astype(np.intp))
+        is_other = expected.take(found) != own
+        ranks[start : start + PAIRS_PER_STEP] = np.maximum(found, is_other * table.dtype.type(len(frequent)))
+    return ranks
 
 
 def _without_overlaps(ranks: np.ndarray, n_frequent: int) -> np.ndarray:

@@ -131,10 +131,18 @@ def _taken(ids: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> Ids:
 
 
 def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], Ids]) -> Ids:
-    word_offsets, words = flatten_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
-    coded = words.dictionary_encode()
-    ids, offsets = _taken(*encode_distinct(coded.dictionary), coded.indices.to_numpy().astype(np.intp))
-    return ids, offsets[word_offsets]
+    """Texts are split, and their ids gathered, in small steps that share one dictionary of words."""
+    split = [flatten_lists(pc.ascii_split_whitespace(texts[step].cast(pa.string()))) for step in steps(texts)]
+    coded = pa.chunked_array([words for _, words in split], pa.string()).dictionary_encode().combine_chunks()
+    of_words, codes = encode_distinct(coded.dictionary), coded.indices.to_numpy()
+    ids, lengths = [of_words[0][:0]], [np.empty(0, dtype=np.int64)]
+    for word_offsets, words in split:
+        own_ids, offsets = _taken(*of_words, codes[: len(words)].astype(np.intp))
+        codes = codes[len(words) :]
+        ids.append(own_ids)
+        lengths.append(np.diff(offsets[word_offsets]))
+    pa.default_memory_pool().release_unused()
+    return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
 
 def _respelled(words: pa.Array) -> pa.Array:
