@@ -28,11 +28,12 @@ def test_loaded_models_score_as_fresh_ones_do(spark, small_folder, tmp_path):
         "quality_score": QualityClassifier.fit(documents, read_labels(spark, small_folder)).score("text"),
         "identified": LanguageIdentifier.fit(documents).identify("text"),
     }
-    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/both")), rows_of(documents.withColumns(fresh)), tolerance=0)
+    written = rows_of(spark.read.parquet(f"{tmp_path}/both"))
+    assert_same_rows(written, rows_of(documents.withColumns(fresh)), tolerance=0)
 
 
-def test_redaction_leaves_no_address_or_key(spark, small_folder, tmp_path):
-    data = f"{small_folder}/documents.parquet"
+def test_redaction_leaves_no_address_or_key(spark, sample_folder, tmp_path):
+    data = f"{sample_folder}/documents.parquet"
     run("fit-secrets", data=data, model=tmp_path / "secrets")
     run("redact-private", data=data, model=tmp_path / "secrets", output=tmp_path / "redacted")
     everything = " ".join(row.text for row in spark.read.parquet(f"{tmp_path}/redacted").collect())
