@@ -25,7 +25,9 @@ from moodmill.functions.literals import unused_name
 from moodmill.llm.texts import TextBatch, Words, folding_table, text_function
 
 FOLDING = folding_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
+WINDOWS_PER_PIECE = 256
 # An automaton takes up to about 50 bytes of memory for each byte of its windows.
 MAX_WINDOW_BYTES = 2**22
 PASSAGE_FIELDS = ("start", "end", "first_word", "n_words")
@@ -54,12 +56,12 @@ def with_overlap(
     `window_words` words is a single window; a null or wordless one has none. Repeated items count once, and an item
     with a null key marks words but is not listed. Every row is scanned whole and kept, repeated or not.
 
-    The benchmark is measured before it is collected. If its windows exceed `max_window_bytes`, it is cut into
-    parts that each take a scan of their own, with the same result.
+    The benchmark is measured before it is collected. If its windows exceed `max_window_bytes`, even those of one
+    very long item, it is cut into parts that each take a scan of their own, with the same result.
     """
     items = benchmark.select(F.col(item_key).cast("string").alias("key"), F.explode(F.array(*item_texts)).alias("text"))
     context, found = documents.sparkSession.sparkContext, unused_name(documents.columns, output)
-    for number, part in enumerate(_parts(items.where("text <> ''"), window_words, max_window_bytes)):
+    for number, part in enumerate(_parts(_pieces(items, window_words), window_words, max_window_bytes)):
         index = context.broadcast(_build_index(part.toArrow(), window_words))
         if number == 0:
             documents = documents.withColumn(found, _scan(index, text, F.array().cast(PASSAGES)))
@@ -87,21 +89,29 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, one_word_in: i
     return scanned.where(~is_contaminated(F.col(found), one_word_in)).drop(found)
 
 
-def _parts(items: DataFrame, window_words: int, max_window_bytes: int) -> Iterator[DataFrame]:
-    """The items in as few parts as keep the windows of each within the limit; always at least one part."""
+def _pieces(items: DataFrame, window_words: int) -> DataFrame:
+    """The items cut into distinct, overlapping pieces that together have the same windows."""
+    last_window = F.greatest(F.size("words") - window_words + 1, F.lit(1))
+    piece = F.slice("words", F.col("first"), WINDOWS_PER_PIECE + window_words - 1)
+    return (
+        items.select("key", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+        .where("size(words) > 0")
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last_window, F.lit(WINDOWS_PER_PIECE))))
+        .select("key", F.array_join(piece, " ").alias("text"))
+        .distinct()
+    )
+
+
+def _parts(pieces: DataFrame, window_words: int, max_window_bytes: int) -> Iterator[DataFrame]:
+    """The pieces in one part or more, each within the limit but for its largest piece."""
     window_bytes = window_words * (F.octet_length("text").cast("bigint") + 2)
-    draw = F.xxhash64("key", "text")
-    items, n_parts = items.distinct(), 1
+    draw, n_parts = F.xxhash64("key", "text"), 1
     while True:
-        sizes = items.groupBy(F.pmod(draw, F.lit(n_parts))).agg(
-            F.sum(window_bytes).alias("part"), F.max(window_bytes).alias("item")
-        )
-        largest_part, largest_item = sizes.agg(F.max("part"), F.max("item")).na.fill(0).first()
-        if largest_item > max_window_bytes:
-            raise ValueError(f"One benchmark item alone needs max_window_bytes of {largest_item:,}")
-        if largest_part <= max_window_bytes:
-            return (items.where(F.pmod(draw, F.lit(n_parts)) == part) for part in range(n_parts))
-        n_parts = math.ceil(n_parts * largest_part / max_window_bytes)
+        parts = pieces.groupBy(F.pmod(draw, F.lit(n_parts)))
+        (largest,) = parts.agg((F.sum(window_bytes) - F.max(window_bytes)).alias("size")).agg(F.max("size")).first()
+        if (largest or 0) <= max_window_bytes:
+            return (pieces.where(F.pmod(draw, F.lit(n_parts)) == part) for part in range(n_parts))
+        n_parts = math.ceil(n_parts * largest / max_window_bytes)
 
 
 def _build_index(items: pa.Table, window_words: int) -> dict:

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, rows_of, run_sql
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 QUESTION = prose(100, 30)
 ITEMS = [(9, QUESTION), (10, QUESTION.upper()), (9, QUESTION), (2, "Grüß Gott"), (3, "?!"), (4, None), (None, "lone")]
-ITEMS += [(5, "ab ab ab"), (6, "gott mit"), (7, " ".join(LONG_TEXT.split()[-14:]))]
+ITEMS += [(5, "ab ab ab"), (6, "gott mit"), (7, " ".join(LONG_TEXT.split()[-14:])), (8, prose(101, 530))]
 TEXTS = [
     f"Ä\U0001f600 {prose(1, 20)}: {QUESTION.title().replace(' ', ' -- ')}. {prose(2, 10)}",
     " ".join(QUESTION.split()[:12]),
@@ -22,6 +22,8 @@ TEXTS = [
     "GRüß, gott mit dir; GRÜß GOTT grüß gotte grüß",
     "gott alone lone ab ab ab ab x ab ab ab",
     "lone",
+    " ".join(prose(101, 530).split()[255:268]),
+    prose(101, 530),
     *ODD_TEXTS,
 ]
 
@@ -48,7 +50,7 @@ def plain_overlap(text, items):
     return {"n_words": len(words), "passages": passages, "items": sorted(map(str, keys - {None}))}
 
 
-@pytest.mark.parametrize("max_window_bytes", [10**6, 6_000], ids=["one automaton", "several parts"])
+@pytest.mark.parametrize("max_window_bytes", [10**6, 20_000], ids=["one automaton", "several parts"])
 def test_overlap_matches_a_plain_search(spark, max_window_bytes):
     documents = with_clashing_columns(corpus(spark, TEXTS, [None, *[1] * (len(TEXTS) - 1)]))
     rows = rows_of(with_overlap(documents, benchmark_of(spark, ITEMS), max_window_bytes=max_window_bytes))
