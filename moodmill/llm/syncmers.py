@@ -9,7 +9,7 @@ chosen, and two texts that share `2k - s - 1` consecutive code points always sha
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 K, S = 24, 5
 # Texts are cut in UTF-32, where a position is found without walking the text.
 CODE_POINT_BYTES = 4
+# Long texts are worked off in stretches of this many k-mers, which bounds the arrays of hashes.
+K_MERS_PER_STRETCH = 2**14
 
 
 def anchors(text: Column | str, k: int = K, s: int = S) -> Column:
@@ -28,25 +30,20 @@ def anchors(text: Column | str, k: int = K, s: int = S) -> Column:
     if not 0 < s < k - 1:
         raise ValueError("A k-mer needs a run between its edges: 0 < s < k - 1")
 
-    def of_code_points(code_points: Column) -> Column:
-        def anchor(position: Column, piece: Column) -> Column:
-            return F.struct(position.alias("position"), F.hash(piece).alias("hash"))
+    def of_text(whole: Column) -> Column:
+        def of_stretch(first: Column) -> Column:
+            stretch = _cut(whole, first, K_MERS_PER_STRETCH + k - 1)
+            places = _given(stretch, lambda own: _given(_run_hashes(own, s), partial(_edge_minima, width=k - s + 1)))
+            return F.transform(places, lambda place: _anchor(first + place, _cut(whole, first + place, k)))
 
-        def k_mer(position: Column) -> Column:
-            return anchor(position, F.substring(code_points, position * CODE_POINT_BYTES + 1, k * CODE_POINT_BYTES))
-
-        last_run = F.length(code_points) - s * CODE_POINT_BYTES + 1
-        run_hashes = F.transform(
-            F.sequence(F.lit(1), last_run, F.lit(CODE_POINT_BYTES)),
-            lambda byte: F.hash(F.substring(code_points, byte, s * CODE_POINT_BYTES)),
-        )
-        chosen = F.transform(_given(run_hashes, lambda hashes: _edge_minima(hashes, k - s + 1)), k_mer)
+        last_k_mer = (F.length(whole) / CODE_POINT_BYTES).cast("int") - k
+        chosen = F.flatten(F.transform(F.sequence(F.lit(0), last_k_mer, F.lit(K_MERS_PER_STRETCH)), of_stretch))
         return _given(
-            F.when(F.length(code_points) >= k * CODE_POINT_BYTES, chosen),
-            lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(anchor(F.lit(0), code_points))),
+            F.when(last_k_mer >= 0, chosen),
+            lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(_anchor(F.lit(0), whole))),
         )
 
-    return _given(F.encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))), "UTF-32"), of_code_points)
+    return _given(F.encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))), "UTF-32"), of_text)
 
 
 def fingerprint(text: Column | str, k: int = K, s: int = S) -> Column:
@@ -87,7 +84,22 @@ def matching_positions(first: Column | str, second: Column | str) -> Column:
 
 def _given(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Used directly, it would be computed for every array element."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda computed: body(computed))[0]
+
+
+def _cut(code_points: Column, position: Column, length: int) -> Column:
+    return F.substring(code_points, position * CODE_POINT_BYTES + 1, length * CODE_POINT_BYTES)
+
+
+def _anchor(position: Column, code_points: Column) -> Column:
+    return F.struct(position.alias("position"), F.hash(code_points).alias("hash"))
+
+
+def _run_hashes(code_points: Column, length: int) -> Column:
+    """The hash of every run of `length` code points, in order."""
+    n_bytes = length * CODE_POINT_BYTES
+    first_bytes = F.sequence(F.lit(1), F.length(code_points) - n_bytes + 1, F.lit(CODE_POINT_BYTES))
+    return F.transform(first_bytes, lambda byte: F.hash(F.substring(code_points, byte, n_bytes)))
 
 
 def _after(values: Column, n_skipped: int) -> Column:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from moodmill.llm import syncmers
 from moodmill.llm.syncmers import anchors, as_hex, fingerprint, likeness, matching_positions
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import rows_of
@@ -15,7 +16,8 @@ def hashes_of(spark, pieces):
 
 
 @pytest.mark.parametrize("k, s", [(24, 5), (9, 3), (5, 3), (5, 2)])
-def test_anchors_are_the_closed_syncmers(spark, k, s):
+def test_anchors_are_the_closed_syncmers(spark, monkeypatch, k, s):
+    monkeypatch.setattr(syncmers, "K_MERS_PER_STRETCH", 16)
     texts = [prose(1, 200), "\U0001f600ä" + prose(2, 30), "a" * 40, prose(3, 20)[:k], *ODD_TEXTS[:-1]]
     filled = [text or "" for text in texts]
     pieces = {text[at : at + size] for text in filled for size in (k, s, len(text)) for at in range(len(text) + 1)}
