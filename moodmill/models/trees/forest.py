@@ -29,7 +29,7 @@ from moodmill.models.base import (
 )
 from moodmill.models.storage import save_model
 from moodmill.models.trees.blocks import Blocks
-from moodmill.models.trees.growth import TooManyNodes, grow
+from moodmill.models.trees.growth import MAX_NODE_BYTES, TooManyNodes, grow
 from moodmill.models.trees.nodes import (
     ANY_DEPTH,
     LEAF,
@@ -44,6 +44,8 @@ from moodmill.models.trees.nodes import (
 from moodmill.models.trees.recipes import ForestSettings
 from moodmill.operators.sampling import N_FOLDS, NO_FOLD
 
+NODE_BYTES_PER_BATCH = 2**27
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -188,7 +190,7 @@ def cross_validate_forests(data: TrainingSet, grid: Sequence[Parameters]) -> Cro
     while batch := pending[:batch_size]:
         recipes = [fit.largest.recipes(data.width, fit.held_out_fold) for fit in batch]
         try:
-            levels = grow(blocks, np.concatenate(recipes))
+            levels = grow(blocks, np.concatenate(recipes), NODE_BYTES_PER_BATCH if len(batch) > 1 else MAX_NODE_BYTES)
         except TooManyNodes:
             if len(batch) == 1:
                 raise

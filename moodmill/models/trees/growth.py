@@ -33,18 +33,17 @@ from moodmill.models.trees.recipes import child_keys, sample_weights
 from moodmill.operators.reduction import sum_over_partitions
 from moodmill.operators.sampling import N_FOLDS
 
-# The nodes that are grown together may take this much; what is broadcast for them is at most three times that.
-MAX_NODE_BYTES = 2**27
+MAX_NODE_BYTES = 2**29
 MAX_OPENED_BYTES = 2**24
 BY_MERIT = ("impurity", "feature", "low", "is_split")
 
 
 class TooManyNodes(ValueError):
-    """The trees that were to be grown together do not fit `MAX_NODE_BYTES`."""
+    """The trees that were to be grown together do not fit their memory limit."""
 
 
-def grow(blocks: Blocks, recipes: np.ndarray) -> Levels:
-    """One tree per recipe."""
+def grow(blocks: Blocks, recipes: np.ndarray, max_bytes: int = MAX_NODE_BYTES) -> Levels:
+    """One tree per recipe, with nodes of at most `max_bytes`. No broadcast is more than three times that."""
     recipes = recipes.copy()
     # Trees of one seed share their sample, so they go to the same shard.
     by_seed = np.argsort(recipes["seed"], kind="stable")
@@ -58,8 +57,8 @@ def grow(blocks: Blocks, recipes: np.ndarray) -> Levels:
         nodes = nodes.only(_may_split(nodes, depth=len(history)))
         if not len(nodes.places) or not blocks.width:
             return levels
-        if (sum(map(len, levels)) + 2 * len(nodes.places)) * level.itemsize > MAX_NODE_BYTES:
-            raise TooManyNodes(f"The nodes would take over {MAX_NODE_BYTES:,} bytes; grow fewer or smaller trees")
+        if (sum(map(len, levels)) + 2 * len(nodes.places)) * level.itemsize > max_bytes:
+            raise TooManyNodes(f"The nodes would take over {max_bytes:,} bytes; grow fewer or smaller trees")
 
         splits = _best_splits(blocks, nodes, history)
         if not len(splits.node):

@@ -219,7 +219,7 @@ def test_numeric_tables_with_awkward_column_names(spark, tmp_path, capsys):
     algorithm = {"algorithm": "gaussian_naive_bayes", "parameters": '{"var_smoothing": 0.01}'}
     run("save-model", data=data, model=tmp_path / "bayes", **algorithm)
     run("classify-items", data=items, model=tmp_path / "bayes", output=tmp_path / "shares")
-    shares = spark.read.parquet(str(tmp_path / "shares/predictions")).dropna().first().probabilities
+    shares = spark.read.parquet(str(tmp_path / "shares/predictions")).agg(F.first("probabilities", True)).first()[0]
     assert shares == pytest.approx({"0": 0, "1": 0, "2": 1}, abs=1e-3)
 
 

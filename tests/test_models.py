@@ -14,7 +14,7 @@ from moodmill.functions.vectors import VECTOR_TYPE, to_dense
 from moodmill.models import bayes, gaussian, knn, linear, logistic, trees
 from moodmill.models.base import TrainingSet
 from moodmill.models.topics import TopicModel, dominant_topics, fit_topics
-from moodmill.models.trees import growth
+from moodmill.models.trees import forest
 from moodmill.models.tuning import ALGORITHMS, expand_values, load_classifier, search_grid
 from moodmill.operators import metrics, reduction
 from moodmill.operators.topic_corpus import TopicCorpus
@@ -65,7 +65,7 @@ def predictions(model, rows):
 )
 def test_a_shared_grid_fit_equals_separate_fits(spark, monkeypatch, algorithm, fit, grid):
     # These budgets hold only one or two forests, and the weights of one linear combination.
-    monkeypatch.setattr(growth, "MAX_NODE_BYTES", 25_000)
+    monkeypatch.setattr(forest, "NODE_BYTES_PER_BATCH", 25_000)
     monkeypatch.setattr(linear, "MAX_WEIGHTS", 200 if algorithm == "naive_bayes" else linear.MAX_WEIGHTS)
     data = training_set(spark, *generated()).with_random_folds()
     combinations = ALGORITHMS[algorithm].combinations(grid)

@@ -11,7 +11,7 @@ from moodmill.queries import streams
 from moodmill.queries.datasets import bayes_scorer
 from moodmill.sources import batches
 from moodmill.sources.batches import BatchFolder
-from moodmill.sources.tables import read_arrivals, read_table
+from moodmill.sources.tables import read_arrivals, read_table, stream_table
 from moodmill.streaming import calls, reviews, runner
 from tests.support import assert_same_rows, rows_of
 
@@ -103,6 +103,14 @@ def test_late_and_repeated_calls_update_stored_rows(spark, odd_folder, tmp_path,
     assert_same_rows(rows_of(read(spark, output)), rows_of(at_once(spark, odd_folder)))
 
 
+def test_call_ids_are_kept_in_rocksdb(spark, small_folder, tmp_path):
+    log, known = stream_table(spark, small_folder, "model_answers"), read_table(spark, small_folder, "new_reviews")
+    query = calls.start_hourly_metrics(log, known, str(tmp_path))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get(runner.STATE_STORE_SETTING, None) is None
+
+
 def test_half_written_batches_are_invisible(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path))
     assert folder.read("id bigint").count() == 0
