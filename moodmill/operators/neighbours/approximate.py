@@ -31,8 +31,9 @@ from moodmill.operators.ranking import first_rows, running_totals
 log = logging.getLogger(__name__)
 
 CANDIDATES_PER_LEAF = 256
-FIRST_TREES = 8
-MAX_SHARE_FOUND_ONCE = 0.15
+FIRST_TREES = 12
+# If trees find neighbours independently, this share of single finds means that nine in ten have been found.
+MAX_SHARE_FOUND_ONCE = 0.25
 POINTS_PER_TASK = 100_000
 N_HYPERPLANES = 64
 POINTS_FOR_CENTRE = 256
