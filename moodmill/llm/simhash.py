@@ -74,9 +74,8 @@ def near_duplicate_groups(
     linked = checkpoint(components.toDF("fingerprint", "component").join(distinct, "fingerprint"))
     first_keys = linked.groupBy("component").agg(F.min("first_key").alias("group"))
     merged = salted_join(linked, first_keys, "component", ["fingerprint"], linked.count())
-    groups = distinct.join(merged.select("fingerprint", "group"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group", "first_key").alias("group")
-    )
+    with_unlinked = distinct.join(merged.select("fingerprint", "group"), "fingerprint", "left")
+    groups = checkpoint(with_unlinked.select("fingerprint", F.coalesce("group", "first_key").alias("group")))
     return salted_join(prints, groups, "fingerprint", ["key"]).select("key", "fingerprint", "group")
 
 
