@@ -7,16 +7,18 @@ wanted by a single slot.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.execution import checkpoint, union_all
+from moodmill.execution import checkpoint, task_count, union_all
 from moodmill.functions.text import trim, trim_to_empty
 from moodmill.operators.balancing import deficits
-from moodmill.operators.lookup import salted_join
+from moodmill.operators.components import connected_components
+from moodmill.operators.lookup import salted_join, sized_join
 from moodmill.operators.sampling import ClassSizes
 
 # A class may get at most this many synthetic rows per real one, and a text must be longer than this.
@@ -66,7 +68,7 @@ def _judge(offers: DataFrame, n_offers: int) -> DataFrame:
 
 
 def _serve_one_by_one(offers: DataFrame) -> DataFrame:
-    """The accepted ones of a few offers, found by applying the rule literally in one task."""
+    """The accepted offers, found by applying the rule literally. No slot or wording may span partitions."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken, last_served = set(), None
@@ -79,17 +81,34 @@ def _serve_one_by_one(offers: DataFrame) -> DataFrame:
                     taken.add(key)
             yield batch.filter(accepted)
 
-    return offers.repartition(1).sortWithinPartitions("turn", "attempt").mapInArrow(serve, offers.schema)
+    return offers.sortWithinPartitions("turn", "attempt").mapInArrow(serve, offers.schema)
+
+
+def _serve_small_contests(offers: DataFrame, n_offers: int) -> tuple[DataFrame, DataFrame]:
+    """The accepted offers of all contests that fit a task, and all offers of the larger ones.
+
+    A contest is a set of slots that shared wordings connect. No other slot bears on its outcome.
+    """
+    earliest = offers.groupBy("wording").agg(F.min("turn").alias("rival"))
+    rivals = salted_join(offers, earliest, "wording", ["turn"], n_offers).select("turn", "rival")
+    grouped = offers.join(connected_components(rivals).toDF("turn", "contest"), "turn", "left")
+    grouped = checkpoint(grouped.withColumn("contest", F.coalesce("contest", "turn")))
+    large = grouped.groupBy("contest").agg(F.count("*").alias("size")).where(F.col("size") > MAX_SERIAL_OFFERS)
+    marked = sized_join(grouped, large, "contest", ["turn"], n_offers)
+    n_tasks = task_count(offers.sparkSession, n_offers)
+    small = marked.where("size is null").repartition(n_tasks, "contest").select(*offers.columns)
+    return _serve_one_by_one(small), checkpoint(marked.where("size is not null").select(*offers.columns))
 
 
 def accept_in_turn(texts: DataFrame) -> DataFrame:
     """Of the usable texts (`turn`, `attempt`, `text`), those that are accepted.
 
-    Distributed steps decide all that they can. What is left goes through one task only when it is no more
-    than `MAX_SERIAL_OFFERS`; a longer chain of slots that displace each other is cut into such pieces.
+    Joins decide all that they can. When they stall, independent contests are served side by side, none with more than
+    `MAX_SERIAL_OFFERS`. Only a longer chain of slots that displace each other is served piece after piece.
     """
     texts = checkpoint(texts.withColumn("wording", wording()))
     offers, n_offers, accepted = texts.drop("text"), texts.count(), []
+    n_when_separated = math.inf
     while True:
         judged = checkpoint(_judge(offers, n_offers))
         accepted.append(judged.where("accepted").drop("accepted"))
@@ -97,9 +116,14 @@ def accept_in_turn(texts: DataFrame) -> DataFrame:
         n_before, n_offers = n_offers, offers.count()
         if n_offers <= MAX_SERIAL_OFFERS:
             break
-        if 2 * n_offers > n_before:
+        is_stalled = 2 * n_offers > n_before
+        if is_stalled and 2 * n_offers <= n_when_separated:
+            served, offers = _serve_small_contests(offers, n_offers)
+            accepted.append(served)
+            n_when_separated = n_offers = offers.count()
+        elif is_stalled:
             (last_turn,) = offers.orderBy("turn").limit(MAX_SERIAL_OFFERS).agg(F.max("turn")).first()
             is_early = F.col("turn") <= last_turn
-            offers = _serve_one_by_one(offers.where(is_early)).unionByName(offers.where(~is_early))
-    winners = union_all([*accepted, _serve_one_by_one(offers)])
+            offers = _serve_one_by_one(offers.where(is_early).repartition(1)).unionByName(offers.where(~is_early))
+    winners = union_all([*accepted, _serve_one_by_one(offers.repartition(1))])
     return texts.join(winners, ["turn", "attempt"], "left_semi").drop("wording")

@@ -36,6 +36,15 @@ def test_a_long_chain_of_slots_that_displace_each_other(spark, monkeypatch):
     check(spark, [["wording 0"]] + [[f"wording {place}", f"wording {place + 1}"] for place in range(3_000)])
 
 
+def test_independent_chains_are_served_side_by_side(spark, monkeypatch):
+    judge, rounds = acceptance._judge, []
+    monkeypatch.setattr(acceptance, "MAX_SERIAL_OFFERS", 100)
+    monkeypatch.setattr(acceptance, "_judge", lambda offers, n: rounds.append(n) or judge(offers, n))
+    links = [(chain, max(place - 1, 0), place) for place in range(40) for chain in range(200)]
+    check(spark, [[f"wording {chain} {place}" for place in places] for chain, *places in links])
+    assert len(rounds) == 2
+
+
 def test_slots_are_limited_by_deficit_size_and_cap():
     sizes = {"negative": 40, "neutral": 10, "positive": 100}
     assert list(acceptance.plan_slots(sizes).items()) == [("positive", 0), ("negative", 60), ("neutral", 20)]
