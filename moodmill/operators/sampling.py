@@ -12,7 +12,7 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodmill.execution import collect_bounded, task_count
@@ -25,6 +25,7 @@ MAX_CLASSES = 10_000
 N_FOLDS = 5
 NO_FOLD = -1
 LOWEST_HASH, HIGHEST_HASH = -(2**63), 2**63 - 1
+MAX_SORTED_HASHES = 2**17
 
 ClassSizes = dict[Any, int]
 
@@ -49,34 +50,54 @@ def apportion(total: int, sizes: ClassSizes) -> ClassSizes:
     return {name: quota + (name in favoured) for name, (quota, _) in quotas.items()}
 
 
-def _band_around(rank: int, n_rows: int) -> dict[str, int]:
-    """Bounds that the rank-th smallest of `n_rows` hashes leaves with probability below 1e-21 (Hoeffding)."""
-    margin = 5 * (math.isqrt(n_rows) + 1)
-    low, high = (LOWEST_HASH + (rank + side * margin) * 2**64 // n_rows for side in (-1, 1))
-    return {"rank": rank, "low": max(low, LOWEST_HASH), "high": min(high, HIGHEST_HASH)}
+def _margin(n_hashes: int) -> int:
+    """How many places a hash lies from where it is expected, but for a probability below 1e-21 (Hoeffding)."""
+    return 5 * (math.isqrt(n_hashes) + 1)
+
+
+def _band_around(rank: int, low: int, high: int, n_below: int, n_inside: int) -> dict[str, int]:
+    """Closer bounds on the rank-th smallest hash, which is among the `n_inside` from `low` to `high`."""
+    places = (rank - n_below + side * _margin(n_inside) for side in (-1, 1))
+    lower, upper = (low + place * (high - low + 1) // n_inside for place in places)
+    return {"rank": rank, "low": max(lower, low), "high": min(upper, high)}
+
+
+def _ranked_hashes(hashes: DataFrame, ranks: Mapping[Any, Sequence[int]], sizes: ClassSizes) -> dict[tuple, int]:
+    """Per (`stratum`, positive rank), the `hash` with that rank in the stratum.
+
+    A band around each is narrowed by counting, to about the square root of its hashes per pass, until it is small
+    enough to sort. Up to 170 million rows per stratum need no such pass, and 290 trillion need one.
+    """
+    known = [(name, rank, LOWEST_HASH, HIGHEST_HASH, 0, sizes[name]) for name in ranks for rank in {*ranks[name]} - {0}]
+    is_below = F.col("hash") < F.col("low")
+
+    def per_band(*aggregates: Column) -> list[Row]:
+        bands = {name: [] for name in ranks}
+        for name, *counted in known:
+            bands[name].append(_band_around(*counted))
+        own_bands = per_class(F.col("stratum"), bands, "array<struct<rank: bigint, low: bigint, high: bigint>>")
+        up_to_band = hashes.select("*", F.inline(own_bands)).where(F.col("hash") <= F.col("high"))
+        summaries = up_to_band.groupBy("stratum", "rank", "low", "high").agg(*aggregates)
+        return collect_bounded(summaries, len(known), "boundaries")
+
+    band_size = max(sizes.values(), default=0)
+    while (band_size := 2 * _margin(band_size)) > MAX_SORTED_HASHES:
+        known = per_band(F.count_if(is_below), F.count_if(~is_below))
+    in_band = F.sort_array(F.collect_list(F.when(~is_below, F.col("hash"))))
+    found = per_band(in_band[(F.col("rank") - F.count_if(is_below) - 1).cast("int")])
+    return {(name, rank): value for name, rank, _, _, value in found}
 
 
 def random_part(frame: DataFrame, stratum: Column, order: Column, sizes: Mapping[Any, Sequence[int]]) -> Column:
     """A column that numbers the part of its stratum into which a row falls, with parts of the given sizes.
 
-    The parts are consecutive stretches of the hash `order`. Only the hashes close to a boundary are sorted,
-    about the square root of the stratum's rows (Meng, "Scalable simple random sampling and stratified
-    sampling", 2013). The result is a comparison with constants, so the rows are never shuffled.
+    The parts are consecutive stretches of the hash `order`. Only a bounded number of hashes close to each boundary
+    are sorted (after Meng, "Scalable simple random sampling and stratified sampling", 2013). The result is a
+    comparison with constants, so the rows are never shuffled.
     """
     ranks = {name: list(accumulate(parts))[:-1] for name, parts in sizes.items()}
-    bands = {name: [_band_around(r, sum(sizes[name])) for r in set(ranks[name]) if r] for name in sizes}
-    band_type = "array<struct<rank: bigint, low: bigint, high: bigint>>"
-    is_below = F.col("hash") < F.col("low")
-    in_band = F.sort_array(F.collect_list(F.when(~is_below, F.col("hash"))))
-    boundaries = (
-        frame.select(stratum.alias("stratum"), order.alias("hash"))
-        .select("*", F.inline(per_class(F.col("stratum"), bands, band_type)))
-        .where(F.col("hash") <= F.col("high"))
-        .groupBy("stratum", "rank")
-        .agg(in_band[(F.col("rank") - F.count_if(is_below) - 1).cast("int")])
-    )
-    n_boundaries = sum(map(len, bands.values()))
-    found = {(name, rank): cut for name, rank, cut in collect_bounded(boundaries, n_boundaries, "boundaries")}
+    hashes = frame.select(stratum.alias("stratum"), order.alias("hash"))
+    found = _ranked_hashes(hashes, ranks, {name: sum(parts) for name, parts in sizes.items()})
     cuts = {name: [found[name, rank] if rank else LOWEST_HASH for rank in ranks[name]] for name in sizes}
     own_cuts = per_class(stratum, cuts, "array<bigint>")
     n_cuts = max(map(len, cuts.values()), default=0)

@@ -37,6 +37,13 @@ def test_split_ignores_layout_and_row_order_but_follows_the_seed(spark):
     assert abs(np.corrcoef([row["id"] for row in rows], [row["split"] == "test" for row in rows])[0, 1]) < 0.03
 
 
+def test_narrowing_the_boundaries_by_counting_gives_the_same_split(spark, monkeypatch):
+    frame = scored(spark, 50_000)
+    rows = rows_of(sampling.stratified_split(frame, "score", "id"))
+    monkeypatch.setattr(sampling, "MAX_SORTED_HASHES", 250)
+    assert rows_of(sampling.stratified_split(frame, "score", "id")) == rows
+
+
 def test_random_folds_differ_by_at_most_one_row_per_label(spark):
     frame = scored(spark, 1_003)
     sizes = sampling.class_sizes(frame, "score")
