@@ -4,20 +4,23 @@ Each document is expected `target / source size` times. These expectations are s
 offset is added, and a document is taken once for every integer that its stretch of the sum crosses. It is thus
 taken its expectation rounded down or up. As the documents are lined up by size, the rounding errors cancel: a source
 misses its target by less than its largest document.
+
+Neither a source's documents nor the list of sources has to fit one task, so a source can be as fine as a web host.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.execution import checkpoint
 from moodmill.functions.hashing import SEED, random_fraction, random_long
-from moodmill.functions.literals import named, unused_name
-from moodmill.operators.lookup import sized_join
-from moodmill.operators.ranking import running_totals
+from moodmill.functions.literals import named
+from moodmill.functions.numbers import finite_or_null
+from moodmill.operators.lookup import salted_join, sized_join
+from moodmill.operators.ranking import number_in_order, running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Decimal sums are exact, so the draw depends neither on the partitioning nor on the order of additions.
@@ -31,9 +34,10 @@ def word_count(text: Column | str) -> Column:
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
     """`source` and `weight`: the sources in code point order, null last, take the weights of `cycle` in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    sources = documents.select(F.col(source).alias("source")).distinct()
-    return sources.withColumn("weight", F.lit([float(weight) for weight in cycle])[place % len(cycle)])
+    sources = checkpoint(documents.select(F.col(source).alias("source")).distinct())
+    null_last = sources.withColumn("order", F.struct(F.isnull("source").alias("is_null"), "source"))
+    weight = F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
+    return number_in_order(null_last, "order", "place", sources.count()).select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -50,11 +54,13 @@ def plan_mix(
     """One row per input row: `key`, `source`, `size`, `source_size`, `target` and the `copies` that the mix takes.
 
     The sources share `budget_share` of all words in proportion to `weights` (`source`, `weight`). No target exceeds
-    `max_epochs` times its source's size; what a source cannot supply goes to the others, again by weight.
+    `max_epochs` times its source's size; what a source cannot supply goes to the others, again by weight. The copies
+    of a source are numbered from 0, and `first_copy` is the number at which those of a document begin.
 
-    A null source is a source like any other. One without a positive weight gets a target of 0, and several weights
-    for one source add up. A null or blank text has size 0 and is drawn like the rest; a source without words gives
-    nothing. Repeated rows and null keys are separate documents. Other columns are ignored.
+    A null source is a source like any other. One without a positive, finite weight gets a target of 0, and several
+    weights for one source add up. A null or blank text has size 0 and is drawn like the rest; a source without words
+    gives nothing. Repeated rows and null keys are separate documents. Other columns are ignored, and an empty table
+    gives an empty plan.
     """
     sized = checkpoint(
         documents.select(
@@ -71,8 +77,9 @@ def plan_mix(
     )
     summed = running_totals(lined_up, ["group"], "place", {"reached": expected}, n_rows)
     end = F.col("reached") + random_fraction("mix offset", seed, "group").cast(EXACT)
-    copies = (F.floor(end) - F.floor(end - expected)).cast("int")
-    return summed.select("key", "group.source", "size", "source_size", "target", copies.alias("copies"))
+    first_copy = F.floor(end - expected).cast("bigint")
+    drawn = summed.withColumns({"copies": (F.floor(end) - first_copy).cast("int"), "first_copy": first_copy})
+    return drawn.select("key", "group.source", "size", "source_size", "target", "copies", "first_copy")
 
 
 def mix(
@@ -87,14 +94,14 @@ def mix(
     """The rows of `documents` with all their columns, each as often as `plan_mix` takes it, given its `options`.
 
     The plan is made without the texts, which are shuffled once to meet it. Rows that agree in key, text and source
-    are interchangeable: one of them stands in for all their copies.
+    are interchangeable: one of them stands in for all their copies, which several tasks share if they are many.
     """
     identity = F.struct(F.col(key).alias("key"), F.col(source).alias("source"), F.xxhash64(text).alias("text"))
-    row, copy = unused_name(documents.columns, "row"), unused_name(documents.columns, "copy")
     plan = plan_mix(documents, weights, key=identity, text=text, source=source, **options)
-    taken = plan.select(F.col("key").alias(row), F.explode(F.array_repeat(F.lit(0), "copies")).alias(copy))
-    distinct = documents.withColumn(row, identity).dropDuplicates([row])
-    return distinct.join(taken, row).select(*map(named, documents.columns))
+    taken = checkpoint(plan.where("copies > 0").select("key", "copies", "first_copy"))
+    rows = documents.select(identity.alias("key"), F.struct(*map(named, documents.columns)).alias("row"))
+    filled = salted_join(taken, rows.dropDuplicates(["key"]), "key", ["first_copy"], taken.count())
+    return filled.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
 def _group_of(source: Column) -> Column:
@@ -107,15 +114,18 @@ def _targets(sized: DataFrame, weights: DataFrame, budget_share: float, max_epoc
 
     Every target is its weight times a common level, or its limit if that is less. Sources reach their limits in the
     order of limit over weight. Supposing that exactly those before a given source do gives a level that is never
-    too high, and is right for one source; so the level is the highest of these.
+    too high, and is right for one source; so the level is the highest of these. Summing in the reverse order gives
+    the weights and sizes of the sources that are then still open.
     """
-    wanted = weights.groupBy(_group_of(F.col("source")).alias("group")).agg(F.sum("weight").alias("weight"))
+    size, weight = F.col("source_size"), F.col("weight")
+    wanted = weights.groupBy(_group_of(F.col("source")).alias("group")).agg(F.sum(weight).alias("weight"))
     sources = sized.groupBy("group").agg(F.sum("size").alias("source_size")).join(wanted, "group", "left")
-    weight, limit = F.greatest(F.col("weight").cast("double"), F.lit(0.0)), F.col("source_size") * float(max_epochs)
-    in_order, everything = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "group"), Window.partitionBy()
-    budget = F.sum("source_size").over(everything) * float(budget_share)
-    exhausted = F.coalesce(F.sum(limit).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    weight_before = F.coalesce(F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    level = F.when(weight > 0, F.try_divide(budget - exhausted, F.sum(weight).over(everything) - weight_before))
-    target = F.least(limit, weight * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-    return sources.withColumn("level", level).select("group", "source_size", target.alias("target"))
+    sources = checkpoint(sources.withColumn("weight", F.greatest(finite_or_null(weight.cast("double")), F.lit(0.0))))
+    sums = (F.zeroifnull(F.sum(value)) for value in (size, F.when(weight > 0, size)))
+    n_sources, whole_size, weighted_size = sources.agg(F.count("*"), *sums).first()
+
+    last_first = sources.where(weight > 0).withColumn("order", F.struct((-size / weight).alias("room"), "group"))
+    summed = running_totals(last_first, [], "order", {"open_size": size, "open_weight": weight}, n_sources)
+    unspent = whole_size * float(budget_share) - (weighted_size - F.col("open_size")) * float(max_epochs)
+    (level,) = summed.agg(F.max(unspent / F.col("open_weight"))).first()
+    return sources.select("group", size, F.least(size * float(max_epochs), weight * (level or 0.0)).alias("target"))

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill.llm.mixing import cycled_weights, mix, plan_mix
 from moodmill.llm.queries import source_mix
+from moodmill.operators import lookup
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, table
 
@@ -77,6 +79,38 @@ def test_the_mix_repeats_whole_rows(spark, skewed):
     assert words == pytest.approx({"Z": 0.75 * budget, None: 0.25 * budget}, abs=150)
 
 
+def test_thousands_of_sources_get_their_targets(spark):
+    documents = spark.range(6_000).selectExpr(
+        "id AS doc_id", "repeat('w ', 1 + id % 2000 % 37 * (id % 2000 % 11)) AS text", "'host' || id % 2000 AS source"
+    )
+    assert_follows_the_targets(rows_of(plan_mix(documents, cycled_weights(documents, (5, 2, 1)))))
+
+
+def test_weights_that_are_not_positive_and_finite_take_nothing(spark):
+    documents = corpus(spark, ["two words"] * 5, source=list("abcde"))
+    given = zip("abcd", [math.nan, math.inf, -1.0, 1e-30])
+    rows = rows_of(plan_mix(documents, spark.createDataFrame(given, "source string, weight double")))
+    assert {row["source"]: row["copies"] for row in rows} == {"a": 0, "b": 0, "c": 0, "d": 3, "e": 0}
+
+
+def test_the_copies_of_one_much_repeated_row_come_from_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "UNSALTED_ROWS", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 50)
+    documents = spark.range(3_000).selectExpr("if(id < 1500, id, NULL) doc_id", "'w' text", "'web' source", "1 _salt")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        mixed = mix(documents, cycled_weights(documents, [1]))
+        rows = rows_of(mixed.withColumn("task", F.spark_partition_id()))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    per_task = Counter(row["task"] for row in rows if row["doc_id"] is None)
+    assert mixed.columns == documents.columns and len(rows) == 3_000
+    assert per_task.total() == 1_500 and max(per_task.values()) < 600
+
+
 def test_empty_table(spark):
     documents = corpus(spark, [])
     assert mix(documents, cycled_weights(documents, (5, 2, 1))).count() == 0
