@@ -2,7 +2,7 @@
 
 Both sides are normalised alike: A-Z is lower-cased, and a word is a run of ASCII letters, digits and non-ASCII
 characters. The automaton holds every *window* of consecutive words of every test item, so one pass over a text finds
-all of them, however many there are. Matches are mapped back to offsets in the original text. Nothing is shuffled.
+all of them, however many there are. Matches are mapped back to offsets in the original text.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.arrays import offsets_of, pair_keys, ranges, sorted_distinct, split_pairs, to_lists
-from moodmill.execution import checkpoint
-from moodmill.functions.literals import unused_name
+from moodmill.execution import broadcasting, checkpoint, union_all
+from moodmill.functions.hashing import fingerprint
+from moodmill.functions.literals import named, unused_name
 from moodmill.llm.texts import TextBatch, Words, folding_table, text_function
+from moodmill.operators.lookup import sized_join
 
 FOLDING = folding_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -57,18 +59,17 @@ def with_overlap(
     with a null key marks words but is not listed. Every row is scanned whole and kept, repeated or not.
 
     The benchmark is measured before it is collected. If its windows exceed `max_window_bytes`, even those of one
-    very long item, it is cut into parts that each take a scan of their own, with the same result.
+    very long item, it is cut into parts that each take a scan of their own, with the same result. Between these scans
+    only the findings are stored, never the texts.
     """
     items = benchmark.select(F.col(item_key).cast("string").alias("key"), F.explode(F.array(*item_texts)).alias("text"))
-    context, found = documents.sparkSession.sparkContext, unused_name(documents.columns, output)
-    for number, part in enumerate(_parts(_pieces(items, window_words), window_words, max_window_bytes)):
-        index = context.broadcast(_build_index(part.toArrow(), window_words))
-        if number == 0:
-            documents = documents.withColumn(found, _scan(index, text, F.array().cast(PASSAGES)))
-        else:
-            overlap = _scan(index, text, F.col(found)["passages"])
-            all_items = F.sort_array(F.array_union(F.col(found)["items"], overlap["items"]))
-            documents = checkpoint(documents).withColumn(found, overlap.withField("items", all_items))
+    *earlier, last = _parts(checkpoint(_pieces(items, window_words)), window_words, max_window_bytes)
+    found = unused_name(documents.columns, output)
+    documents = _with_findings(documents, text, earlier, window_words, found)
+    index = documents.sparkSession.sparkContext.broadcast(_build_index(last.toArrow(), window_words))
+    overlap = _scan(index, text, F.coalesce(F.col(found)["passages"], F.array()))
+    all_items = F.sort_array(F.array_union(F.coalesce(F.col(found)["items"], F.array()), overlap["items"]))
+    documents = documents.withColumn(found, overlap.withField("items", all_items) if earlier else overlap)
     return documents if found == output else documents.drop(output).withColumnRenamed(found, output)
 
 
@@ -114,6 +115,26 @@ def _parts(pieces: DataFrame, window_words: int, max_window_bytes: int) -> Itera
         n_parts = math.ceil(n_parts * largest / max_window_bytes)
 
 
+def _with_findings(
+    documents: DataFrame, text: str, parts: Sequence[DataFrame], window_words: int, name: str
+) -> DataFrame:
+    """Add the struct `name` with the `passages` and `items` of all `parts`, unmerged; null for a text with none."""
+    if not parts:
+        return documents.withColumn(name, F.lit(None).cast(f"struct<passages: {PASSAGES}, items: array<string>>"))
+
+    def findings_of(part: DataFrame) -> DataFrame:
+        with broadcasting(documents.sparkSession, _build_index(part.toArrow(), window_words)) as index:
+            overlap = _scan(index, text, F.array().cast(PASSAGES))
+            if_hit = F.inline(F.filter(F.array(overlap), lambda own: F.size(own["passages"]) > 0))
+            return checkpoint(documents.select(fingerprint(text).alias("digest"), if_hit).distinct())
+
+    gathered = F.struct(*(F.flatten(F.collect_list(field)).alias(field) for field in ("passages", "items")))
+    findings = union_all(map(findings_of, parts)).groupBy("digest").agg(gathered.alias("findings"))
+    row = F.struct(*map(named, documents.columns))
+    rows = documents.select(row.alias("row"), fingerprint(text).alias("digest"), F.spark_partition_id().alias("split"))
+    return sized_join(rows, findings, "digest", ["split"]).select("row.*", F.col("findings").alias(name))
+
+
 def _build_index(items: pa.Table, window_words: int) -> dict:
     """The automaton, which yields window numbers, and each window's length and items."""
     words = Words.of(TextBatch.of(items["text"].combine_chunks()), FOLDING)

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from moodmill.execution import local_frame
+from moodmill.execution import checkpoint, local_frame
+from moodmill.llm import decontamination
 from moodmill.llm.decontamination import drop_contaminated, with_overlap
 from moodmill.llm.queries import benchmark_overlap
 from moodmill.llm.queries_sql import BENCHMARK_OVERLAP
+from moodmill.operators import lookup
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, ascii_lower, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -58,6 +60,19 @@ def test_overlap_matches_a_plain_search(spark, max_window_bytes):
     assert sorted(rows[0]) == sorted(documents.columns)
 
 
+def test_several_parts_store_findings_alone_and_join_them_at_any_size(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "checkpoint", lambda frame: stored.append(frame.columns) or checkpoint(frame))
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 3)
+    texts = TEXTS + [f"lone {QUESTION} {prose(101, 530)}"] * 10
+    rows = rows_of(with_overlap(corpus(spark, texts), benchmark_of(spark, ITEMS), max_window_bytes=20_000))
+    assert len(rows) == len(texts)
+    assert all(row["overlap"] == plain_overlap(texts[row["doc_id"]], ITEMS) for row in rows)
+    _, *between_scans = stored
+    assert between_scans and all("text" not in columns for columns in between_scans)
+
+
 def test_query_matches_its_sql(spark, sample_folder):
     actual, expected = benchmark_overlap(spark, sample_folder).toArrow(), run_sql(sample_folder, BENCHMARK_OVERLAP)
     assert actual.schema.types == expected.schema.types and any(expected["contaminated"].to_pylist())
