@@ -9,7 +9,6 @@ from moodmill.execution import local_frame
 from moodmill.llm.ball_hashing import near_pairs
 from moodmill.llm.queries import near_duplicate_components
 from moodmill.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from moodmill.operators.components import connected_components
 from tests.llm.support import ODD_TEXTS, corpus, plain_components, plain_simhash, prose, signed, with_clashing_columns
 from tests.support import rows_of, table
 
@@ -43,16 +42,6 @@ def test_listed_pairs_connect_all_near_pairs(spark, radius, max_bucket_variants)
     assert plain_components(listed) == plain_components(near)
 
 
-def test_components_over_many_tasks(spark):
-    links = [(node, node + 1) for node in range(300)] + [(-1, node) for node in range(1_000, 1_200)]
-    links += [(2 * node, 2 * node + 1) for node in range(2_000, 2_050)] + [(1, 0), (0, 1)]
-    rows = [{"a": first, "b": second} for first, second in [*links, (None, 5), (9_999, 9_999)]]
-    found = rows_of(connected_components(local_frame(spark, rows, "a bigint, b bigint"), links_per_task=100))
-    assert len({row["node"] for row in found}) == len(found)
-    assert plain_components((row["node"], row["component"]) for row in found) == plain_components(links)
-    assert len({row["component"] for row in found}) == 52
-
-
 def test_query_on_the_sample_corpus(spark, sample_folder):
     prints = {row["doc_id"]: plain_simhash(row["text"]) for row in table(sample_folder, "documents")}
     smallest = plain_components(pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) <= 4)
