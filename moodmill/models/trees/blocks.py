@@ -29,9 +29,10 @@ from moodmill.models.trees.recipes import sample_weights, tried_features
 
 ROWS_PER_BLOCK = 100_000
 ENTRIES_PER_BLOCK = 4_000_000
-BYTES_PER_CHUNK = 2**23
+BYTES_PER_CHUNK = 2**24
 BYTES_PER_ENTRY = 16
 CACHED_SAMPLES = 2**8
+CACHED_TESTS = 2**11
 WEIGHT_BITS = 4
 
 
@@ -90,6 +91,13 @@ class Visits(NamedTuple):
     weights: np.ndarray
 
 
+def _owner_bits(owners: np.ndarray, n_rows: int, start: int, stop: int) -> np.ndarray:
+    """A bit for every row: whether it owns one of the entries from `start` to `stop`."""
+    marked = np.zeros(n_rows, dtype=bool)
+    marked[owners[start:stop]] = True
+    return np.packbits(marked)
+
+
 class Block:
     """One partition's rows. Their non-zero values, the *entries*, are sorted by feature and value."""
 
@@ -104,6 +112,7 @@ class Block:
         features, ranks = split_pairs(np.sort(pair_keys(vectors.indices[stored[by_value]], np.arange(len(stored)))))
         order = by_value[ranks]
         self.values, self.owners = vectors.values[stored[order]], vectors.entry_rows()[stored[order]]
+        self._owner_bits = lru_cache(CACHED_TESTS)(partial(_owner_bits, self.owners, self.n_rows))
         self._sorted = sortable_pairs(features, self.values)
         self._column_offsets = np.append(run_starts(features), len(features))
         self._features = features[self._column_offsets[:-1]]
@@ -122,9 +131,11 @@ class Block:
     def visit_features(self, nodes: OpenNodes, history: Sequence[Tests], width: int) -> Iterator[Visits]:
         """The entries of the features that this shard's nodes try, grouped by `pair_keys(node, feature)`.
 
-        A node is read through its rows or through the columns that it tries, whichever is less.
+        A node is read through its rows or through the columns that it tries, whichever is less. Trees of one seed
+        are read together, as many of their tests are the same.
         """
         own = np.flatnonzero(nodes.recipes["shard"] == self.shard)
+        own = own[np.argsort(nodes.recipes["seed"][own], kind="stable")]
         row_shares, column_shares = nodes.row_shares[own], nodes.recipes["n_tried"][own] / width
         by_row = row_shares <= column_shares
         costs = np.where(by_row, self.n_rows // 8 + len(self._features), self.n_rows) + 1
@@ -169,12 +180,7 @@ class Block:
         far_ends = sortable_pairs(features, np.where(thresholds >= 0, np.inf, -np.inf))
         bounds = np.sort(self._sorted.searchsorted([sortable_pairs(features, thresholds), far_ends], "right"), axis=0)
         distinct, places = np.unique(pair_keys(*bounds), return_inverse=True)
-        bits = np.empty((len(distinct), math.ceil(self.n_rows / 8)), dtype=np.uint8)
-        for own, start, stop in zip(bits, *split_pairs(distinct)):
-            marked = np.zeros(self.n_rows, dtype=bool)
-            marked[self.owners[start:stop]] = True
-            own[:] = np.packbits(marked)
-        return bits[places]
+        return np.array(list(map(self._owner_bits, *split_pairs(distinct))))[places]
 
     def _samples(self, nodes: OpenNodes) -> tuple[np.ndarray, np.ndarray]:
         """The row weights of the distinct samples that the nodes' trees are grown on, and each node's sample."""

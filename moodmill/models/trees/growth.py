@@ -3,6 +3,9 @@
 For the open nodes of a level, every block of rows counts classes per bin, Spark sums these counts, and tasks turn
 the sums into offers of splits. Bins that could hide a better split are counted again, more finely, until none is left.
 Only offers are collected.
+
+In a grid, many trees differ only in their limits and so begin alike. Their nodes are *twins* as long as they hold the
+same rows, and twins share one search.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.arrays import sortable_pairs, whole_groups
+from moodmill.arrays import pair_keys, run_starts, sortable_pairs, whole_groups
 from moodmill.execution import broadcasting, checkpoint
 from moodmill.models.trees.blocks import Block, Blocks, OpenNodes, Tests
 from moodmill.models.trees.histograms import (
@@ -36,6 +39,8 @@ from moodmill.operators.sampling import N_FOLDS
 MAX_NODE_BYTES = 2**29
 MAX_OPENED_BYTES = 2**24
 BY_MERIT = ("impurity", "feature", "low", "is_split")
+# Roots that agree in these fields of their recipes rate every split alike.
+SAME_IN_TWINS = ["seed", "held_out_fold", "bootstrap", "entropy", "n_tried"]
 
 
 class TooManyNodes(ValueError):
@@ -50,6 +55,7 @@ def grow(blocks: Blocks, recipes: np.ndarray, max_bytes: int = MAX_NODE_BYTES) -
     recipes["shard"][by_seed] = np.arange(len(recipes)) * blocks.n_shards // len(recipes)
     levels, history = [new_nodes(np.arange(len(recipes)), _root_counts(blocks, recipes))], []
     root_sizes, keys = np.maximum(levels[0]["counts"].sum(axis=1), 1), np.ones(len(recipes), dtype=np.uint64)
+    twins = _numbered(recipes[SAME_IN_TWINS])
     while True:
         level = levels[-1]
         row_shares = level["counts"].sum(axis=1) / root_sizes[level["tree"]]
@@ -60,7 +66,7 @@ def grow(blocks: Blocks, recipes: np.ndarray, max_bytes: int = MAX_NODE_BYTES) -
         if (sum(map(len, levels)) + 2 * len(nodes.places)) * level.itemsize > max_bytes:
             raise TooManyNodes(f"The nodes would take over {max_bytes:,} bytes; grow fewer or smaller trees")
 
-        splits = _best_splits(blocks, nodes, history)
+        splits = _shared_splits(blocks, nodes, twins[nodes.places], history)
         if not len(splits.node):
             return levels
         parents = nodes.places[splits.node]
@@ -69,6 +75,13 @@ def grow(blocks: Blocks, recipes: np.ndarray, max_bytes: int = MAX_NODE_BYTES) -
         levels.append(new_nodes(np.repeat(level["tree"][parents], 2), counts.reshape(-1, blocks.n_classes)))
         history.append(Tests(parents, splits.feature, splits.thresholds))
         keys = child_keys(keys[parents])
+        same_test = _numbered(sortable_pairs(splits.feature, splits.thresholds))
+        twins = (2 * _numbered(pair_keys(twins[parents], same_test))[:, None] + np.arange(2)).ravel()
+
+
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0, without gaps, that are equal where the values are."""
+    return np.unique(values, return_inverse=True)[1]
 
 
 def _root_counts(blocks: Blocks, recipes: np.ndarray) -> np.ndarray:
@@ -98,6 +111,33 @@ def _may_split(nodes: OpenNodes, depth: int) -> np.ndarray:
     return is_mixed & is_large & (depth < nodes.recipes["max_depth"])
 
 
+def _shared_splits(blocks: Blocks, nodes: OpenNodes, twins: np.ndarray, history: Sequence[Tests]) -> Offers:
+    """The `_best_splits`, searched once for all nodes with the same number in `twins`.
+
+    The twin that allows the smallest leaves goes first. Its split is also the best of every twin that allows it, and
+    if it has none, neither have they. Only the others need a search of their own.
+    """
+
+    def search(chosen: np.ndarray) -> Offers:
+        found = _best_splits(blocks, nodes.only(chosen), history)
+        return found._replace(node=chosen[found.node])
+
+    twins, min_leaf = _numbered(twins), nodes.recipes["min_leaf"]
+    lenient_first = np.lexsort((min_leaf, twins))
+    first = search(np.sort(lenient_first[run_starts(twins[lenient_first])]))
+    split_of_twins = np.full(len(twins), -1)
+    split_of_twins[twins[first.node]] = np.arange(len(first.node))
+    node = np.flatnonzero(split_of_twins[twins] >= 0)
+    shared = first.only(split_of_twins[twins[node]])._replace(node=node)
+
+    n_left = shared.left.sum(axis=1)
+    is_allowed = np.minimum(n_left, nodes.counts[node].sum(axis=1) - n_left) >= min_leaf[node]
+    if is_allowed.all():
+        return shared
+    both = Offers(*map(np.concatenate, zip(shared.only(is_allowed), search(node[~is_allowed]))))
+    return both.only(np.argsort(both.node))
+
+
 def _best_splits(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests]) -> Offers:
     """The best split of every node that has an allowed one. The most promising bins are opened first."""
     with _offers(blocks, nodes, history, None) as offers:

@@ -96,6 +96,9 @@ class Offers(NamedTuple):
         left = to_lists(np.arange(len(self.left) + 1) * self.left.shape[1], self.left.astype(np.int64).ravel())
         return pa.record_batch([*self[:-1], left], list(self._fields))
 
+    def only(self, which: np.ndarray) -> Offers:
+        return Offers(*(column[which] for column in self))
+
     @property
     def thresholds(self) -> np.ndarray:
         """Halfway between the values on either side of a split, or the lower one if no double lies between."""

@@ -8,6 +8,9 @@ from moodmill.execution import checkpoint, local_frame
 from moodmill.functions.vectors import VECTOR_TYPE, vector_of
 from moodmill.models.base import TrainingSet
 from moodmill.models.trees import blocks, fit_forest, growth
+from moodmill.models.trees.forest import Forest
+from moodmill.models.trees.nodes import some_trees
+from moodmill.models.trees.recipes import ForestSettings
 from moodmill.operators import reduction
 from tests.support import rows_of
 
@@ -72,6 +75,20 @@ def test_trees_do_not_depend_on_how_rows_are_cut_into_blocks(spark, monkeypatch)
     assert rules(fit_forest(data, **settings), 6) == in_one_block
 
 
+@pytest.mark.parametrize("rows_per_block", [120, 60])
+def test_trees_that_share_searches_equal_trees_grown_alone(spark, monkeypatch, rows_per_block):
+    data = training_set(spark, *noisy_points(120)).with_random_folds()
+    common = {"n_estimators": 3, "bootstrap": True, "max_depth": 3, "max_features": 0.5}
+    grid = [common | {"min_samples_leaf": size} for size in (20, 1, 6)] + [common | {"criterion": "entropy"}]
+    alone = [rules(fit_forest(data, **settings), 6) for settings in grid]
+    assert alone[0] != alone[1] != alone[2]
+
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", rows_per_block)
+    recipes = np.concatenate([ForestSettings(**settings).recipes(6) for settings in grid])
+    levels = growth.grow(blocks.Blocks.of(data, len(recipes)), recipes)
+    assert [rules(Forest(data.classes, some_trees(levels, first, first + 3)), 6) for first in (0, 3, 6, 9)] == alone
+
+
 def test_a_boundary_is_found_exactly_among_many_continuous_values(spark):
     length, label = 4 + 4 * F.col("id") / 400_000, F.when(F.col("id") < 200_040, "a").otherwise("b")
     rows = spark.range(400_000).select("id", label.alias("label"), vector_of([length, F.lit(1.0)]).alias("features"))
