@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from moodmill.arrays import dense_rows, run_starts, to_lists
 from moodmill.execution import task_count
 
-PARTIAL_SCHEMA = "item int, shape array<int>, line int, values array<double>"
+# A line fills one of the last two columns, so that single-precision arrays travel at their own size.
+PARTIAL_SCHEMA = "item int, shape array<int>, line int, doubles array<double>, singles array<float>"
 VALUES_PER_LINE = 64
 # Up to this many partial results are collected as they are, which spares each pass a shuffle.
 MOST_COLLECTED_PARTS = 8
@@ -43,25 +44,28 @@ def sum_over_partitions(
 
     lines = frame.mapInArrow(summarise_partition, PARTIAL_SCHEMA)
     if n_partitions > MOST_COLLECTED_PARTS:
-        sums = ", ".join(f"sum(values[{place}])" for place in range(VALUES_PER_LINE))
-        lines = lines.groupBy("item", "shape", "line").agg(F.expr(f"array({sums})").alias("values"))
+        sums = ", ".join(f"sum(coalesce(doubles[{place}], singles[{place}]))" for place in range(VALUES_PER_LINE))
+        lines = lines.groupBy("item", "shape", "line").agg(F.expr(f"array({sums})").alias("doubles"))
         lines = lines.sortWithinPartitions("item")
     return _add_up(lines.toArrow())
 
 
-def _padded_lines(n_values: int) -> np.ndarray:
-    return np.zeros((n_values // VALUES_PER_LINE + 1, VALUES_PER_LINE))
+def _padded_lines(n_values: int, dtype: type = np.float64) -> np.ndarray:
+    return np.zeros((n_values // VALUES_PER_LINE + 1, VALUES_PER_LINE), dtype)
 
 
 def _as_lines(item: int, array: np.ndarray) -> pa.RecordBatch:
-    lines = _padded_lines(array.size)
+    is_single = array.dtype == np.float32
+    lines = _padded_lines(array.size, np.float32 if is_single else np.float64)
     lines.reshape(-1)[: array.size] = array.ravel()
     kept = np.flatnonzero(np.append(True, lines[1:].any(axis=1))).astype(np.int32)
     bounds = np.arange(len(kept) + 1)
     shapes = to_lists(bounds * array.ndim, np.tile(np.array(array.shape, np.int32), len(kept)))
     values = to_lists(bounds * VALUES_PER_LINE, lines[kept].ravel())
-    columns = [np.full(len(kept), item, np.int32), shapes, kept, values]
-    return pa.record_batch(columns, ["item", "shape", "line", "values"])
+    doubles = pa.nulls(len(kept), pa.list_(pa.float64())) if is_single else values
+    singles = values if is_single else pa.nulls(len(kept), pa.list_(pa.float32()))
+    columns = [np.full(len(kept), item, np.int32), shapes, kept, doubles, singles]
+    return pa.record_batch(columns, ["item", "shape", "line", "doubles", "singles"])
 
 
 def _add_up(lines: pa.Table) -> list[np.ndarray]:
@@ -74,5 +78,5 @@ def _add_up(lines: pa.Table) -> list[np.ndarray]:
             if item not in totals:
                 shapes[item] = own["shape"][0].as_py()
                 totals[item] = _padded_lines(math.prod(shapes[item]))
-            totals[item][own["line"].to_numpy()] += dense_rows(own["values"])
+            totals[item][own["line"].to_numpy()] += dense_rows(own["singles" if own["doubles"].null_count else "doubles"])
     return [totals[item].reshape(-1)[: math.prod(shape)].reshape(shape) for item, shape in sorted(shapes.items())]
