@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,9 @@ class Tokenizer:
 
     def save(self, folder: str) -> None:
         """Store the word lists for `load`, so that later data is tokenised exactly like the training data."""
-        for name, words in (("stop_words", self.stop_words), ("lemmas", self.lemmas)):
-            if words is not None:
-                words.save(table_path(folder, name))
+        lists = {"stop_words": self.stop_words, "lemmas": self.lemmas}
+        if writes := [partial(words.save, table_path(folder, name)) for name, words in lists.items() if words]:
+            concurrently(self.stop_words.spark, *writes)
 
     def tokenize(self, frame: DataFrame, key: str, source: Column | str) -> DataFrame:
         """Add the array `tokens`, which is empty for null text. `key` is a unique column."""
