@@ -7,8 +7,9 @@ from moodmill import execution
 from moodmill.execution import local_frame
 from moodmill.functions.vectors import VECTOR_TYPE
 from moodmill.operators import lookup
-from moodmill.operators.neighbours import EUCLIDEAN, Metric, NeighbourSearch, dense, shortlist, sparse, tiles
+from moodmill.operators.neighbours import EUCLIDEAN, Metric, NeighbourSearch, dense, shortlist, slices, sparse, tiles
 from tests import brute_force
+from tests.shuffles import shuffled_bytes
 from tests.support import rows_of
 
 
@@ -114,3 +115,20 @@ def test_approximate_neighbours_do_not_depend_on_the_number_of_tasks(spark, monk
         true_distances = [np.linalg.norm(queries[row["id"]] - known[other["id"]]) for other in row["neighbours"]]
         assert [other["distance"] for other in row["neighbours"]] == pytest.approx(true_distances)
         assert len({other["id"] for other in row["neighbours"]}) == 3
+
+
+def long_sparse_points(n_rows):
+    generator = np.random.default_rng(2)
+    return generator.random((n_rows, 600)) * (generator.random((n_rows, 600)) < 0.2)
+
+
+def copies_shuffled(spark, points, find):
+    """What a search shuffles, in multiples of the size of its vectors."""
+    return shuffled_bytes(spark, lambda: rows_of(find().select("neighbours"))) / (12 * np.count_nonzero(points))
+
+
+def test_an_exact_sparse_search_does_not_copy_vectors_per_feature(spark):
+    points = long_sparse_points(1_000)
+    queries, known = as_frame(spark, "sparse", points[:200]), as_frame(spark, "sparse", points[200:])
+    search = NeighbourSearch.between(queries, known, 3)
+    assert 0 < copies_shuffled(spark, points, lambda: search.find(EUCLIDEAN)) < 2
