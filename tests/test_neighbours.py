@@ -132,3 +132,11 @@ def test_an_exact_sparse_search_does_not_copy_vectors_per_feature(spark):
     queries, known = as_frame(spark, "sparse", points[:200]), as_frame(spark, "sparse", points[200:])
     search = NeighbourSearch.between(queries, known, 3)
     assert 0 < copies_shuffled(spark, points, lambda: search.find(EUCLIDEAN)) < 2
+
+
+@pytest.mark.parametrize("scale", [1e-3, 1e4])
+def test_manhattan_neighbours_are_exact_over_many_slices(spark, monkeypatch, scale):
+    monkeypatch.setattr(slices, "VALUES_PER_SLICE", 1_000)
+    queries, known = generated("sparse", 60, seed=1) * scale, generated("sparse", 600) * scale
+    found = NeighbourSearch.between(as_frame(spark, "sparse", queries), as_frame(spark, "sparse", known), 3)
+    assert_nearest(found.find(Metric(1)), queries, known, 3, 1, lambda own, other: True)
