@@ -140,3 +140,10 @@ def test_manhattan_neighbours_are_exact_over_many_slices(spark, monkeypatch, sca
     queries, known = generated("sparse", 60, seed=1) * scale, generated("sparse", 600) * scale
     found = NeighbourSearch.between(as_frame(spark, "sparse", queries), as_frame(spark, "sparse", known), 3)
     assert_nearest(found.find(Metric(1)), queries, known, 3, 1, lambda own, other: True)
+
+
+def test_a_search_across_folds_over_many_slices_skips_the_own_fold(spark, monkeypatch):
+    monkeypatch.setattr(slices, "VALUES_PER_SLICE", 2_000)
+    points = generated("sparse", 300)
+    found = NeighbourSearch.across_folds(as_frame(spark, "sparse", points), 3).find(EUCLIDEAN)
+    assert_nearest(found, points, points, 3, 2, lambda own, other: (own - other) % 5)
