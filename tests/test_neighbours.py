@@ -147,3 +147,9 @@ def test_a_search_across_folds_over_many_slices_skips_the_own_fold(spark, monkey
     points = generated("sparse", 300)
     found = NeighbourSearch.across_folds(as_frame(spark, "sparse", points), 3).find(EUCLIDEAN)
     assert_nearest(found, points, points, 3, 2, lambda own, other: (own - other) % 5)
+
+
+def test_a_search_among_classmates_does_not_copy_vectors_per_feature(spark):
+    points = long_sparse_points(1_000)
+    search = NeighbourSearch.among(as_frame(spark, "sparse", points), 5, within=["label"])
+    assert 0 < copies_shuffled(spark, points, lambda: search.find(EUCLIDEAN)) < 3
