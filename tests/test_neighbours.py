@@ -153,3 +153,11 @@ def test_a_search_among_classmates_does_not_copy_vectors_per_feature(spark):
     points = long_sparse_points(1_000)
     search = NeighbourSearch.among(as_frame(spark, "sparse", points), 5, within=["label"])
     assert 0 < copies_shuffled(spark, points, lambda: search.find(EUCLIDEAN)) < 3
+
+
+@pytest.mark.parametrize("within, period", [(["label"], 2), (["label", "fold"], 10)])
+def test_scopes_that_span_or_share_slices_stay_apart(spark, monkeypatch, within, period):
+    monkeypatch.setattr(slices, "VALUES_PER_SLICE", 1_500)
+    points = generated("sparse", 300)
+    found = NeighbourSearch.among(as_frame(spark, "sparse", points), 5, within=within).find(EUCLIDEAN)
+    assert_nearest(found, points, points, 5, 2, lambda own, other: own != other and (own - other) % period == 0)
