@@ -8,8 +8,9 @@ search then has to weigh all pairs, and does so in one pass with as little copyi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from moodmill.arrays import dense_rows
 from moodmill.execution import parallelism, task_count
 from moodmill.functions.hashing import SEED, random_fraction
 from moodmill.operators.neighbours.metric import Metric, Probe
-from moodmill.operators.neighbours.shortlist import CANCELLATION, Shortlist
+from moodmill.operators.neighbours.shortlist import CANCELLATION, Rating, Screen, Shortlist
 from moodmill.operators.neighbours.tiles import in_cells
 
 POINTS_PER_BOX_AND_DIMENSION = 64
@@ -29,6 +30,8 @@ SAMPLED_PER_BOX = 32
 MAX_SAMPLED_VALUES = 2**23
 VALUES_PER_TASK = 2**19
 POINTS_PER_SLICE = 2**16
+# The range of the levels comes from so many candidates. It affects how many pairs are measured, never the result.
+POINTS_FOR_RANGE, CLIPPED_SHARE = 2**12, 0.001
 
 NODE = np.dtype([("axis", np.int32), ("cut", float), ("low", float), ("high", float)])
 
@@ -93,6 +96,64 @@ def compare_all_dense(cell: int, queries: pa.Table, known: pa.Table, best: Short
     best.consider_all(bounds, lambda query, other: metric.power(ours[query] - theirs[other]).sum(axis=1))
 
 
+def _by_products(ours: np.ndarray, theirs: np.ndarray) -> Callable[[np.ndarray], Rating]:
+    """For order 2, a pair's score is twice its inner product less the candidate's sum of squares."""
+    our_squares, their_squares = (np.square(side).sum(axis=1) * (1 - CANCELLATION) for side in (ours, theirs))
+    ours, theirs = np.column_stack((2 * ours, np.ones(len(ours)))), np.column_stack((theirs, -their_squares))
+
+    def prepare(candidates: np.ndarray) -> Rating:
+        axes = theirs[candidates].T
+        return lambda block, limits: (ours[block] @ axes, our_squares[block] - limits)
+
+    return prepare
+
+
+def _by_levels(ours: np.ndarray, theirs: np.ndarray) -> Callable[[np.ndarray], Rating]:
+    """For order 1, coordinates are rounded down to 16-bit levels, which errs by less than one level per axis.
+
+    |a - b| is a + b - 2 min(a, b), so only minima have to be summed. Clipping outliers never lengthens a distance.
+    """
+    width = ours.shape[1]
+    low, high = np.quantile(theirs[:POINTS_FOR_RANGE], [CLIPPED_SHARE, 1 - CLIPPED_SHARE], axis=0)
+    step = (high - low).sum() / (2**14 - 1) or 1.0
+    ours, theirs = (((np.clip(side, low, high) - low) / step).astype(np.int16) for side in (ours, theirs))
+
+    def prepare(candidates: np.ndarray) -> Rating:
+        axes = theirs[candidates].T.copy()
+        minima, totals = np.empty_like(axes), axes.sum(axis=0, dtype=np.int16)
+
+        def rate(block: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            shared = np.empty((len(block), len(candidates)), dtype=np.int16)
+            for levels, line in zip(ours[block], shared):
+                np.copyto(minima, levels[:, None])
+                np.add.reduce(np.minimum(minima, axes, out=minima), out=line)
+            return (2 * shared - totals).astype(float), ours[block].sum(axis=1) - width - 1 - limits / step
+
+        return rate
+
+    return prepare
+
+
+def _by_power_sums(ours: np.ndarray, theirs: np.ndarray, metric: Metric) -> Callable[[np.ndarray], Rating]:
+    def prepare(candidates: np.ndarray) -> Rating:
+        axes = theirs[candidates].T.copy()
+
+        def rate(block: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            sums = np.array([metric.power(axes - point[:, None]).sum(axis=0) for point in ours[block]])
+            return -sums, -limits
+
+        return rate
+
+    return prepare
+
+
+def dense_screen(queries: pa.Table, known: pa.Table, metric: Metric) -> Screen:
+    """The cheapest rating that the metric allows."""
+    ours, theirs = (dense_rows(side["vector"]).astype(float, copy=False) for side in (queries, known))
+    rating = {1: _by_levels, 2: _by_products}.get(metric.p, partial(_by_power_sums, metric=metric))
+    return Screen(rating(ours, theirs), lambda query, other: metric.power(ours[query] - theirs[other]).sum(axis=1))
+
+
 @dataclass(frozen=True)
 class BoxIndex:
     """One k-d tree per scope. A scope too small to be sampled is a single box."""
@@ -172,4 +233,5 @@ class TileIndex:
     def place_queries(self, points: pa.RecordBatch, probe: Probe) -> Iterator[pa.RecordBatch]:
         return self._along(points, self.n_slices, 1)
 
-    compare = staticmethod(compare_all_dense)
+    def compare(self, cell: int, queries: pa.Table, known: pa.Table, best: Shortlist) -> None:
+        best.sweep(dense_screen(queries, known, best.probe.metric))

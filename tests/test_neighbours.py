@@ -1,6 +1,7 @@
 """The neighbour join against comparing every pair, on generated vectors with many ties and copies."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodmill import execution
@@ -161,3 +162,15 @@ def test_scopes_that_span_or_share_slices_stay_apart(spark, monkeypatch, within,
     points = generated("sparse", 300)
     found = NeighbourSearch.among(as_frame(spark, "sparse", points), 5, within=within).find(EUCLIDEAN)
     assert_nearest(found, points, points, 5, 2, lambda own, other: own != other and (own - other) % period == 0)
+
+
+@pytest.mark.parametrize("p", [1, 2, 3])
+def test_the_dense_screen_passes_all_close_pairs_and_few_others(p):
+    points = np.random.default_rng(3).normal(size=(5_000, 64))
+    points[[7, 4_500]] *= 1_000
+    table = pa.table({"vector": list(points)})
+    power_sums = np.array([Metric(p).power(points - point).sum(axis=1) for point in points[:20]])
+    limits = Metric(p, rooted=False).power_limit(np.sort(power_sums)[:, 3])
+    scores, least = dense.dense_screen(table, table, Metric(p)).prepare(np.arange(5_000))(np.arange(20), limits)
+    passed = scores >= least[:, None]
+    assert passed[power_sums <= limits[:, None]].all() and np.median(passed.sum(axis=1)) < 10
