@@ -174,3 +174,10 @@ def test_the_dense_screen_passes_all_close_pairs_and_few_others(p):
     scores, least = dense.dense_screen(table, table, Metric(p)).prepare(np.arange(5_000))(np.arange(20), limits)
     passed = scores >= least[:, None]
     assert passed[power_sums <= limits[:, None]].all() and np.median(passed.sum(axis=1)) < 10
+
+
+def test_an_approximate_sparse_search_does_not_copy_vectors_per_tree(spark):
+    points = long_sparse_points(1_000)
+    queries, known = as_frame(spark, "sparse", points[:200]), as_frame(spark, "sparse", points[200:])
+    search = NeighbourSearch.between(queries, known, 3)
+    assert 0 < copies_shuffled(spark, points, lambda: search.find(EUCLIDEAN, exact=False)) < 3
