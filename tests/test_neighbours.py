@@ -181,3 +181,14 @@ def test_an_approximate_sparse_search_does_not_copy_vectors_per_tree(spark):
     queries, known = as_frame(spark, "sparse", points[:200]), as_frame(spark, "sparse", points[200:])
     search = NeighbourSearch.between(queries, known, 3)
     assert 0 < copies_shuffled(spark, points, lambda: search.find(EUCLIDEAN, exact=False)) < 3
+
+
+def test_approximate_classmates_over_several_slices_are_found_without_copies_per_tree(spark, monkeypatch):
+    monkeypatch.setattr(slices, "VALUES_PER_SLICE", 80_000)
+    points, rows = np.random.default_rng(0).normal(size=(3_000, 64)), []
+    search = NeighbourSearch.among(as_frame(spark, "dense", points), 5, within=["label"])
+    moved = shuffled_bytes(spark, lambda: rows.extend(rows_of(search.find(EUCLIDEAN, exact=False).where("id < 100"))))
+    fifth = [brute_force.nearest(points[own], range(1_500), points[own % 2 :: 2], 6)[-1][0] for own in range(100)]
+    assert np.mean([other["distance"] <= fifth[row["id"]] for row in rows for other in row["neighbours"]]) >= 0.9
+    assert all((other["id"] - row["id"]) % 2 == 0 for row in rows for other in row["neighbours"])
+    assert 0 < moved < 8 * points.nbytes
