@@ -30,6 +30,8 @@ EXPORT_COLUMNS = {
     "date": "review_date",
     "anonymous": "anonymous",
 }
+# A file whose fields may hold line breaks cannot be split, so one task reads all of it.
+RECORDS_PER_CSV_FILE = 500_000
 CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
@@ -113,7 +115,7 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
 
 def stored_as_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` as new CSV files, with nulls as empty fields, and return them as read back."""
-    csv_writer(frame).option("lineSep", "\n").save(path)
+    csv_writer(frame).options(lineSep="\n", maxRecordsPerFile=RECORDS_PER_CSV_FILE).save(path)
     # Unless some other text stands for null, Spark reads a quoted empty string as null too.
     reader = frame.sparkSession.read.options(**CSV_OPTIONS, lineSep="\n", nullValue=uuid.uuid4().hex)
     return reader.schema(frame.schema).csv(path)
