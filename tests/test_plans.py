@@ -5,7 +5,7 @@ import re
 import pytest
 
 from moodmill import execution
-from moodmill.queries import answers, columns, prompts, sampling, text
+from moodmill.queries import answers, columns, prompts, sampling, text, topics
 from moodmill.queries.datasets import bayes_scorer
 from moodmill.sources.tables import read_table
 
@@ -55,3 +55,7 @@ def test_running_accuracy_windows_rows_by_bucket(spark, small_folder, plan_of):
         r"windowspecdefinition\(([^(]*row_id)", plan_of(answers.running_accuracy(spark, small_folder))
     )
     assert row_windows and all("_bucket" in window for window in row_windows)
+
+
+def test_topic_terms_are_looked_up_and_weighed_in_one_python_step(spark, small_folder, plan_of):
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(topics.topic_corpus(spark, small_folder)))) == 1
