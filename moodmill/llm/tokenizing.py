@@ -29,6 +29,7 @@ PROBE_WORDS = ("", "the", "The", "it's", "'s", "7", "2024", ".", "!?", "\u00e9",
 PROBE_GAPS = (" ", "  ", "\t", "\n", "\v", "\f", "\r", "\n\n")
 # Latin letters, and then ASCII punctuation.
 PLAIN_WORD = "^(?P<letters>[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*)(?P<marks>[!-/:-@\\[-`{-~]*)$"
+SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
 
 # The ids of several texts end to end, and the offsets at which each text's ids begin.
 Ids = tuple[np.ndarray, np.ndarray]
@@ -51,7 +52,8 @@ class Encoder:
 
     If the tokenizer drops white space, a word has the same ids wherever it stands. Each Python worker then
     remembers the ids of the words it has met, up to a fixed amount, and asks the tokenizer only about new ones. If it
-    also folds spelling, `The`, `the` and `the,` all come down to the same remembered word.
+    also folds spelling, `The`, `the` and `the,` all come down to the same remembered word. And if its
+    `model_spelling` is known, a word of small letters goes straight to its model, past steps that would not split it.
     """
 
     worker_state: Broadcast
@@ -59,6 +61,7 @@ class Encoder:
     drops_white_space: bool
     folds_spelling: bool
     special_tokens_as_text: bool
+    model_spelling: dict[int, str] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, special_tokens_as_text: bool = False) -> Encoder:
@@ -71,7 +74,8 @@ class Encoder:
         tokenizer.no_padding()
         n_ids = max(tokenizer.get_vocab().values()) + 1
         state = spark.sparkContext.broadcast({"tokenizer": tokenizer})
-        return cls(state, n_ids, _drops_white_space(tokenizer), _folds_spelling(tokenizer), special_tokens_as_text)
+        traits = _drops_white_space(tokenizer), _folds_spelling(tokenizer)
+        return cls(state, n_ids, *traits, special_tokens_as_text, _model_spelling(tokenizer))
 
     def token_ids(self, text: Column | str, id_type: str = "<u4") -> Column:
         """The ids of the whole text as binary, each of the numpy type `id_type`. Null counts as empty."""
@@ -104,6 +108,19 @@ class Encoder:
             lengths += map(len, found)
         return np.concatenate(ids), offsets_of(np.array(lengths, dtype=np.int64))
 
+    def _tokenize_words(self, words: pa.Array) -> Ids:
+        if self.model_spelling is None:
+            return self._tokenize(words)
+        is_small = pc.match_substring_regex(words, f"^[{SMALL_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        other_ids, other_offsets = self._tokenize(words.filter(~is_small))
+        split, ids, ends = self.worker_state.value["tokenizer"].model.tokenize, [], []
+        for word in words.filter(is_small).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in split(word if word.isascii() else word.translate(self.model_spelling))]
+            ends.append(len(ids))
+        offsets = np.append(other_offsets, other_offsets[-1] + np.array(ends, dtype=np.int64))
+        places = np.where(is_small, len(other_offsets) - 1 + is_small.cumsum(), (~is_small).cumsum()) - 1
+        return _taken(np.append(other_ids, np.array(ids, other_ids.dtype)), offsets, places)
+
     def _remembered(self, words: pa.Array) -> Ids:
         """The ids of distinct words, of which only the new ones are tokenized."""
         state = self.worker_state.value
@@ -116,7 +133,7 @@ class Encoder:
         places[is_new] = len(known) + np.arange(is_new.sum())
 
         new_words = words.filter(is_new)
-        new_ids, new_offsets = self._tokenize(new_words)
+        new_ids, new_offsets = self._tokenize_words(new_words)
         ids, offsets = np.append(ids, new_ids), np.append(offsets, offsets[-1] + new_offsets[1:])
         known = pa.concat_arrays([known, new_words])
         if len(known) <= MAX_REMEMBERED_WORDS and known.nbytes <= MAX_REMEMBERED_BYTES:
@@ -174,3 +191,19 @@ def _folds_spelling(tokenizer: Tokenizer) -> bool:
     words = list(map("".join, product(["the", "The", string.ascii_uppercase, "\u00c9t\u00e9"], endings)))
     respelled = _respelled(pa.array(words)).to_pylist()
     return all(_ids(tokenizer, word) == _ids(tokenizer, plain) for word, plain in zip(words, respelled))
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each small letter reaches the model, if a word of them does so in one piece and with a-z unchanged."""
+    if tokenizer.pre_tokenizer is None or not _folds_spelling(tokenizer):
+        return None
+
+    def pieces(word: str) -> list[str]:
+        normalized = word if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(word)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in SMALL_LETTERS if not letter.isascii()}
+    spelling |= {ord(letter): letter for letter in string.ascii_lowercase}
+    pairs = list(map("".join, product(SMALL_LETTERS, repeat=2)))
+    probes = [*SMALL_LETTERS, "".join(pairs)]
+    return spelling if all(pieces(word) == [word.translate(spelling)] for word in probes) else None

@@ -5,6 +5,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -116,3 +117,14 @@ def test_no_files_and_cut_files(spark, tmp_path):
     (tmp_path / "cut.bin").write_bytes(bytes(3))
     with pytest.raises(ValueError, match="whole ids"):
         count_tokens(spark, str(tmp_path), 1)
+
+
+def test_words_of_small_letters_go_straight_to_the_model(spark, monkeypatch):
+    # The words are made up for the test.
+    generator, letters = np.random.default_rng(0), list("abcdelmrstvzßàçéíñöøÿ")
+    words = ["".join(generator.choice(letters, length)) for length in generator.integers(1, 15, 2_000)]
+    texts, asked, tokenize = [" ".join(words), "Été it's 42 plain"], [], Encoder._tokenize
+    monkeypatch.setattr(Encoder, "_tokenize", lambda self, own: asked.extend(own.to_pylist()) or tokenize(self, own))
+    ids, offsets = Encoder.load(spark, tokenizer_path(TOKENIZER)).encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(texts)
+    assert set(asked) - {""} == {"Été", "it's", "42"}
