@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
-from functools import reduce
+from functools import reduce, wraps
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +22,8 @@ ROWS_PER_TASK = 250_000
 LEAST_BYTES_PER_TASK = 2**16
 SPREAD_BELOW_BYTES_PER_CORE = 2**23
 
+ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # Threads start on demand and are reused, as each needs a connection of its own to the JVM.
 _THREADS = ThreadPoolExecutor(max_workers=128, thread_name_prefix="moodmill")
 
@@ -71,6 +73,21 @@ def broadcasting(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
         variable.destroy()
 
 
+def releasing_memory(task: ArrowTask) -> ArrowTask:
+    """Have a function for `mapInArrow` hand the memory that it freed back to the system when it ends.
+
+    Spark reuses its Python workers in turn, so each of them, idle or not, would stay as large as its largest task.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moodmill.arrays import (
     SparseRows,
+    flatten_lists,
     offsets_of,
     pair_keys,
     ranges,
@@ -22,8 +23,9 @@ from moodmill.arrays import (
     sortable_pairs,
     sorted_distinct,
     split_pairs,
+    to_lists,
 )
-from moodmill.execution import checkpoint, parallelism
+from moodmill.execution import checkpoint, parallelism, releasing_memory
 from moodmill.models.base import TrainingSet
 from moodmill.models.trees.recipes import sample_weights, tried_features
 
@@ -34,10 +36,16 @@ BYTES_PER_ENTRY = 16
 CACHED_SAMPLES = 2**8
 CACHED_TESTS = 2**11
 WEIGHT_BITS = 4
+# A block is stored as arrays by row, by feature and by entry. Each Spark row holds the next piece of all of them.
+BLOCK_SCHEMA = (
+    "shard int, ids array<bigint>, folds array<int>, codes array<int>, row_lengths array<int>, features array<int>, "
+    "column_lengths array<int>, values array<double>, owners array<int>, row_entries array<int>"
+)
+VALUES_PER_PIECE = 2**14
 
 
 class Blocks(NamedTuple):
-    """`rows` (`id`, `fold`, `code`, `features`, `shard`) with one partition per block and shard.
+    """`rows` of `BLOCK_SCHEMA`, with one partition per block and shard.
 
     With fewer blocks than cores, every block is copied to several shards, which divide the trees among them.
     """
@@ -58,6 +66,7 @@ class Blocks(NamedTuple):
             data.rows.select("id", "fold", data.label_code.alias("code"), "features")
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
             .repartitionById(n_blocks * n_shards, block * n_shards + F.col("shard"))
+            .mapInArrow(sort_block, BLOCK_SCHEMA)
         )
         return cls(rows, n_blocks, n_shards, data.width, len(data.classes))
 
@@ -98,29 +107,55 @@ def _owner_bits(owners: np.ndarray, n_rows: int, start: int, stop: int) -> np.nd
     return np.packbits(marked)
 
 
+def _non_zero(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The `id`, `fold`, `code`, `shard` and number of non-zero values of each row, and those features and values."""
+    offsets, indices, values = SparseRows.from_arrow(batch["features"])
+    is_stored = values != 0
+    per_row = (batch[name].to_numpy().copy() for name in ("id", "fold", "code", "shard"))
+    return *per_row, np.diff(offsets_of(is_stored)[offsets]), indices[is_stored].astype(np.int32), values[is_stored]
+
+
+@releasing_memory
+def sort_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's rows in `BLOCK_SCHEMA`. They are sorted here once, so that no pass has to."""
+    if not (columns := list(map(np.concatenate, zip(*map(_non_zero, filter(len, batches)))))):
+        return
+    ids, folds, codes, shards, row_lengths, indices, values = columns
+    order = np.lexsort((values, indices))
+    row_entries = np.empty(len(order), dtype=np.int32)
+    row_entries[order] = np.arange(len(order), dtype=np.int32)
+    owners = np.repeat(np.arange(len(ids), dtype=np.int32), row_lengths)
+    counts = [own.astype(np.int32) for own in (folds, codes, row_lengths, *np.unique(indices, return_counts=True))]
+    names = [column.split()[0] for column in BLOCK_SCHEMA.split(",")]
+    for start in range(0, max(len(ids), len(order)), VALUES_PER_PIECE):
+        piece = slice(start, start + VALUES_PER_PIECE)
+        by_entry = values[order[piece]].astype(float), owners[order[piece]], row_entries[piece]
+        arrays = ids[piece].astype(np.int64), *(own[piece] for own in counts), *by_entry
+        yield pa.record_batch([shards[:1], *(to_lists(np.array([0, len(own)]), own) for own in arrays)], names)
+
+
+def stored_arrays(pieces: pa.Table, *names: str) -> list[np.ndarray]:
+    """The named arrays of a stored block, put together from their pieces."""
+    return [flatten_lists(pieces[name])[1].to_numpy() for name in names]
+
+
 class Block:
     """One partition's rows. Their non-zero values, the *entries*, are sorted by feature and value."""
 
-    def __init__(self, rows: pa.Table) -> None:
-        self.ids, self.folds, self.codes = (rows[name].to_numpy() for name in ("id", "fold", "code"))
-        self.shard, self.n_rows = rows["shard"][0].as_py(), rows.num_rows
+    def __init__(self, pieces: pa.Table) -> None:
+        self.ids, self.folds, self.codes, self.owners = stored_arrays(pieces, "ids", "folds", "codes", "owners")
+        self.shard, self.n_rows = pieces["shard"][0].as_py(), len(self.ids)
         self.sample = lru_cache(CACHED_SAMPLES)(partial(sample_weights, row_ids=self.ids))
-
-        vectors = SparseRows.from_arrow(rows["features"])
-        stored = np.flatnonzero(vectors.values)
-        by_value = np.argsort(vectors.values[stored])
-        features, ranks = split_pairs(np.sort(pair_keys(vectors.indices[stored[by_value]], np.arange(len(stored)))))
-        order = by_value[ranks]
-        self.values, self.owners = vectors.values[stored[order]], vectors.entry_rows()[stored[order]]
         self._owner_bits = lru_cache(CACHED_TESTS)(partial(_owner_bits, self.owners, self.n_rows))
-        self._sorted = sortable_pairs(features, self.values)
-        self._column_offsets = np.append(run_starts(features), len(features))
-        self._features = features[self._column_offsets[:-1]]
-
-        entries = np.empty_like(order)
-        entries[order] = np.arange(len(order))
-        self._columns = np.repeat(np.arange(len(self._features), dtype=np.int32), np.diff(self._column_offsets))
-        self._by_row = SparseRows(offsets_of(vectors.values != 0)[vectors.offsets], entries, self._columns[entries])
+
+        features, column_lengths = stored_arrays(pieces, "features", "column_lengths")
+        self._features, self._column_offsets = features.astype(np.int64), offsets_of(column_lengths)
+        self._sorted = sortable_pairs(np.repeat(features, column_lengths), *stored_arrays(pieces, "values"))
+        self.values = self._sorted.imag
+
+        row_lengths, entries = stored_arrays(pieces, "row_lengths", "row_entries")
+        self._columns = np.repeat(np.arange(len(features), dtype=np.int32), column_lengths)
+        self._by_row = SparseRows(offsets_of(row_lengths), entries, self._columns[entries])
 
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.arrays import SparseRows, dense_rows, run_starts, to_lists
-from moodmill.execution import broadcasting, checkpoint, spread, task_count, union_all
+from moodmill.execution import broadcasting, checkpoint, releasing_memory, spread, task_count, union_all
 from moodmill.models.base import (
     FOLD_COUNTS_SCHEMA,
     PREDICTION_TYPE,
@@ -165,6 +165,7 @@ def _held_out_counts(data: TrainingSet, grown: list[tuple[_Fit, tuple[int, int]]
     rows = data.scored_rows.repartition(task_count(data.spark, data.n_rows), "id")
     with broadcasting(data.spark, levels) as shared:
 
+        @releasing_memory
         def count_predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for fold, held_out in by_fold(batches):
                 for fit, span in grown:

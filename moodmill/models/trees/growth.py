@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.arrays import pair_keys, run_starts, sortable_pairs
-from moodmill.execution import broadcasting, checkpoint
-from moodmill.models.trees.blocks import Block, Blocks, OpenNodes, Tests
+from moodmill.execution import broadcasting, checkpoint, releasing_memory
+from moodmill.models.trees.blocks import Block, Blocks, OpenNodes, Tests, stored_arrays
 from moodmill.models.trees.histograms import (
     LINE_SCHEMA,
     OFFER_SCHEMA,
@@ -93,13 +93,14 @@ def _root_counts(blocks: Blocks, recipes: np.ndarray) -> np.ndarray:
     def count_samples(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
         totals = np.zeros((len(samples), N_FOLDS * n_classes))
         for batch in filter(len, batches):
-            ids, folds, codes, shards = (column.to_numpy() for column in batch.columns)
-            for place in range(shards[0], len(samples), n_shards):
+            ids, folds, codes = stored_arrays(pa.table(batch), "ids", "folds", "codes")
+            for place in range(batch["shard"][0].as_py(), len(samples), n_shards):
                 weights = sample_weights(*samples[place], ids)
                 totals[place] += np.bincount(folds * n_classes + codes, weights, totals.shape[1])
         return [totals]
 
-    (totals,) = sum_over_partitions(blocks.rows.drop("features"), blocks.n_blocks * n_shards, count_samples)
+    labels = blocks.rows.select("shard", "ids", "folds", "codes").where(F.size("ids") > 0)
+    (totals,) = sum_over_partitions(labels, blocks.n_blocks * n_shards, count_samples)
     by_fold = totals.astype(np.int64).reshape(-1, N_FOLDS, n_classes)[sample_of_tree]
     is_training = np.arange(N_FOLDS) != recipes["held_out_fold"][:, None]
     return (by_fold * is_training[:, :, None]).sum(axis=1)
@@ -177,6 +178,7 @@ def _offers(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], opened:
             nodes, history, opened = shared.value
             return OpenNodes(*nodes), [Tests(*tests) for tests in history], opened and Offers(*opened)
 
+        @releasing_memory
         def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes, history, opened = received()
             for block in Block.read(batches):
@@ -186,6 +188,7 @@ def _offers(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], opened:
                     else:
                         yield histogram.to_lines(parts_of(histogram.groups, nodes, opened, width))
 
+        @releasing_memory
         def offer_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes, _, opened = received()
             for histogram in summed_parts(batches, opened):

@@ -1,9 +1,12 @@
 """What growing trees shuffles and holds in a task."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
-from moodmill.models.trees import histograms
+from moodmill.arrays import SparseRows
+from moodmill.models.trees import blocks, histograms
 from moodmill.models.trees.histograms import Histogram
 
 
@@ -25,3 +28,35 @@ def test_bins_travel_many_to_a_row_and_add_up_to_those_of_all_rows(monkeypatch):
     assert [np.unique(own.groups).tolist() for own in sums] == np.arange(20).reshape(5, 4).tolist()
     for found, expected in zip(map(np.hstack, zip(*sums)), counted(*entries), strict=True):
         np.testing.assert_array_equal(found, expected)
+
+
+def stored_block(points):
+    n_rows, width = points.shape
+    vectors = SparseRows(np.arange(n_rows + 1) * width, np.tile(np.arange(width), n_rows), points.ravel())
+    columns = dict.fromkeys(("fold", "code", "shard"), np.zeros(n_rows, dtype=np.int32))
+    rows = pa.table(columns | {"id": np.arange(n_rows), "features": vectors.to_arrow()})
+    return list(blocks.sort_block(iter(rows.to_batches(max_chunksize=7_000))))
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_stored_block_is_read_without_the_room_that_sorting_takes():
+    points = np.random.default_rng(4).integers(-50, 50, (20_000, 10)).astype(float)
+    pieces = stored_block(points)
+    (block,), peak = with_peak_bytes(lambda: list(blocks.Block.read(iter(pieces))))
+    assert peak < 40 * points.size
+    assert block.values.tolist() == [value for column in points.T for value in np.sort(column) if value]
+    features = np.repeat(np.arange(10), np.count_nonzero(points, axis=0))
+    np.testing.assert_array_equal(points[block.owners, features], block.values)
+
+
+def test_rows_without_values_still_make_a_block():
+    (block,) = blocks.Block.read(iter(stored_block(np.zeros((5, 2)))))
+    assert (block.n_rows, len(block.values)) == (5, 0)
+    assert not stored_block(np.zeros((0, 2)))
