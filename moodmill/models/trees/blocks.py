@@ -33,6 +33,9 @@ ROWS_PER_BLOCK = 100_000
 ENTRIES_PER_BLOCK = 4_000_000
 BYTES_PER_CHUNK = 2**24
 BYTES_PER_ENTRY = 16
+ENTRIES_PER_STEP = 2**18
+# Entries that are found through their rows have to be sorted, which pays for small nodes only.
+LARGEST_SHARE_BY_ROW = 1 / 8
 CACHED_SAMPLES = 2**8
 CACHED_TESTS = 2**11
 WEIGHT_BITS = 4
@@ -166,21 +169,21 @@ class Block:
     def visit_features(self, nodes: OpenNodes, history: Sequence[Tests], width: int) -> Iterator[Visits]:
         """The entries of the features that this shard's nodes try, grouped by `pair_keys(node, feature)`.
 
-        A node is read through its rows or through the columns that it tries, whichever is less. Trees of one seed
-        are read together, as many of their tests are the same.
+        A small node is read through its rows, unless the columns that it tries are less. Any other is read through
+        those columns, a few at a time. Trees of one seed are read together, as many of their tests are the same.
         """
         own = np.flatnonzero(nodes.recipes["shard"] == self.shard)
         own = own[np.argsort(nodes.recipes["seed"][own], kind="stable")]
         row_shares, column_shares = nodes.row_shares[own], nodes.recipes["n_tried"][own] / width
-        by_row = row_shares <= column_shares
+        by_row = row_shares <= np.minimum(column_shares, LARGEST_SHARE_BY_ROW)
         costs = np.where(by_row, self.n_rows // 8 + len(self._features), self.n_rows) + 1
-        costs += (np.minimum(row_shares, column_shares) * len(self.values) * BYTES_PER_ENTRY).astype(np.int64)
+        costs += (np.where(by_row, row_shares, column_shares) * len(self.values) * BYTES_PER_ENTRY).astype(np.int64)
         for chunk in slices_by_cost(costs, BYTES_PER_CHUNK):
             members = self._members(nodes.only(own[chunk]), history)
-            for chosen, visit in ((by_row[chunk], self._through_rows), (~by_row[chunk], self._through_columns)):
-                if chosen.any():
-                    numbers = own[chunk][chosen]
-                    yield visit(numbers, nodes.only(numbers), members[chosen], width)
+            if len(numbers := own[chunk][by_row[chunk]]):
+                yield self._through_rows(numbers, nodes.only(numbers), members[by_row[chunk]], width)
+            if len(numbers := own[chunk][~by_row[chunk]]):
+                yield from self._through_columns(numbers, nodes.only(numbers), members[~by_row[chunk]], width)
 
     def visit_ranges(
         self, nodes: OpenNodes, history: Sequence[Tests], node: np.ndarray, lowest: np.ndarray, highest: np.ndarray
@@ -260,11 +263,16 @@ class Block:
         groups = pair_keys(numbers[node], self._features[self._columns[entries]])
         return Visits(groups, entries, packed & (2**WEIGHT_BITS - 1))
 
-    def _through_columns(self, numbers: np.ndarray, nodes: OpenNodes, members: np.ndarray, width: int) -> Visits:
-        node, column = self._tried_columns(nodes, width)
+    def _through_columns(
+        self, numbers: np.ndarray, nodes: OpenNodes, members: np.ndarray, width: int
+    ) -> Iterator[Visits]:
+        trying_all, every = np.flatnonzero(nodes.recipes["n_tried"] == width), np.arange(len(self._features))
+        of_all = np.repeat(trying_all, len(every)), np.tile(every, len(trying_all))
+        node, column = map(np.append, self._tried_columns(nodes, width), of_all)
         starts, stops = self._column_offsets[column], self._column_offsets[column + 1]
-        groups = pair_keys(numbers[node], self._features[column])
-        return self._in_ranges(self._weights(nodes, members), node, starts, stops, groups)
+        groups, weights = pair_keys(numbers[node], self._features[column]), self._weights(nodes, members)
+        for step in slices_by_cost(stops - starts, ENTRIES_PER_STEP):
+            yield self._in_ranges(weights, node[step], starts[step], stops[step], groups[step])
 
     def _in_ranges(
         self, weights: np.ndarray, lines: np.ndarray, starts: np.ndarray, stops: np.ndarray, groups: np.ndarray

@@ -144,7 +144,7 @@ def _best_splits(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests]) ->
     """The best split of every node that has an allowed one. The most promising bins are opened first."""
     with _offers(blocks, nodes, history, None) as offers:
         if blocks.n_blocks == 1:
-            return Offers.from_arrow(offers.toArrow(), blocks.n_classes)
+            return Offers.from_arrow(offers.toArrow(), blocks.n_classes).best_per_node()
         contenders = _contenders(offers)
     most_bins = max(MAX_OPENED_BYTES // (8 * (len(Offers._fields) + blocks.n_classes)), 1)
     while True:

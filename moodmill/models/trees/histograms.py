@@ -146,6 +146,11 @@ class Offers(NamedTuple):
     def only(self, which: np.ndarray) -> Offers:
         return Offers(*(column[which] for column in self))
 
+    def best_per_node(self) -> Offers:
+        """Of splits, each node's purest. Ties go to the lowest feature and value."""
+        order = np.lexsort((self.low, self.feature, self.impurity, self.node))
+        return self.only(order[run_starts(self.node[order])])
+
     @property
     def thresholds(self) -> np.ndarray:
         """Halfway between the values on either side of a split, or the lower one if no double lies between."""

@@ -8,6 +8,7 @@ import pyarrow as pa
 from moodmill.arrays import SparseRows
 from moodmill.models.trees import blocks, histograms
 from moodmill.models.trees.histograms import Histogram
+from moodmill.models.trees.recipes import ForestSettings
 
 
 def counted(groups, codes, values):
@@ -60,3 +61,18 @@ def test_rows_without_values_still_make_a_block():
     (block,) = blocks.Block.read(iter(stored_block(np.zeros((5, 2)))))
     assert (block.n_rows, len(block.values)) == (5, 0)
     assert not stored_block(np.zeros((0, 2)))
+
+
+def open_nodes(n_nodes, width, **settings):
+    recipes = ForestSettings(**settings).recipes(width).repeat(n_nodes)
+    keys, counts = np.ones(n_nodes, dtype=np.uint64), np.ones((n_nodes, 1), dtype=np.int64)
+    return blocks.OpenNodes(np.arange(n_nodes), keys, counts, np.full(n_nodes, 1 / n_nodes), recipes)
+
+
+def test_a_node_that_tries_all_features_reads_a_few_whole_columns_at_a_time():
+    points = 1 + np.random.default_rng(6).random((10_000, 70))
+    (block,) = blocks.Block.read(iter(stored_block(points)))
+    visits = list(block.visit_features(open_nodes(1, 70), [], 70))
+    assert max(len(own.entries) for own in visits) < points.size / 2
+    assert np.concatenate([np.unique(own.groups) for own in visits]).tolist() == list(range(70))
+    np.testing.assert_array_equal(np.concatenate([own.entries for own in visits]), np.arange(points.size))
