@@ -38,6 +38,7 @@ ENTRIES_PER_STEP = 2**18
 LARGEST_SHARE_BY_ROW = 1 / 8
 CACHED_SAMPLES = 2**8
 CACHED_TESTS = 2**11
+ENTRIES_PER_STRETCH = 2**11
 WEIGHT_BITS = 4
 # A block is stored as arrays by row, by feature and by entry. Each Spark row holds the next piece of all of them.
 BLOCK_SCHEMA = (
@@ -103,10 +104,28 @@ class Visits(NamedTuple):
     weights: np.ndarray
 
 
+class Weights(NamedTuple):
+    """How often rows count in nodes: as in the node's sample if the row's bit in `members` is set, else never."""
+
+    members: np.ndarray
+    samples: np.ndarray
+    sample_of_node: np.ndarray
+
+    def listed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(node, row, weight) for every row that counts in a node."""
+        filled_bytes = np.flatnonzero(self.members != 0)
+        bits = np.flatnonzero(np.unpackbits(self.members.take(filled_bytes)).view(bool))
+        node, byte = (own.take(bits >> 3) for own in np.divmod(filled_bytes, self.members.shape[1]))
+        row = byte * 8 + (bits & 7)
+        weights = self.samples.take(self.sample_of_node.take(node) * self.samples.shape[1] + row)
+        kept = np.flatnonzero(weights != 0)
+        return node.take(kept), row.take(kept), weights.take(kept)
+
+
 def _owner_bits(owners: np.ndarray, n_rows: int, start: int, stop: int) -> np.ndarray:
     """A bit for every row: whether it owns one of the entries from `start` to `stop`."""
     marked = np.zeros(n_rows, dtype=bool)
-    marked[owners[start:stop]] = True
+    marked[owners[start:stop].astype(np.intp)] = True
     return np.packbits(marked)
 
 
@@ -176,7 +195,8 @@ class Block:
         own = own[np.argsort(nodes.recipes["seed"][own], kind="stable")]
         row_shares, column_shares = nodes.row_shares[own], nodes.recipes["n_tried"][own] / width
         by_row = row_shares <= np.minimum(column_shares, LARGEST_SHARE_BY_ROW)
-        costs = np.where(by_row, self.n_rows // 8 + len(self._features), self.n_rows) + 1
+        n_tried = np.minimum(nodes.recipes["n_tried"][own].astype(np.int64), len(self._features))
+        costs = np.where(by_row, len(self._features), n_tried * BYTES_PER_ENTRY) + self.n_rows // 8 + 1
         costs += (np.where(by_row, row_shares, column_shares) * len(self.values) * BYTES_PER_ENTRY).astype(np.int64)
         for chunk in slices_by_cost(costs, BYTES_PER_CHUNK):
             members = self._members(nodes.only(own[chunk]), history)
@@ -188,15 +208,22 @@ class Block:
     def visit_ranges(
         self, nodes: OpenNodes, history: Sequence[Tests], node: np.ndarray, lowest: np.ndarray, highest: np.ndarray
     ) -> Iterator[Visits]:
-        """The entries of `node[i]` from the pair (feature, value) `lowest[i]` to `highest[i]`, in group `i`."""
+        """The entries of `node[i]` from the pair (feature, value) `lowest[i]` to `highest[i]`, in group `i`.
+
+        A node that has fewer entries than lie in its ranges is read through its rows.
+        """
         own = np.flatnonzero(nodes.recipes["shard"][node] == self.shard)
         starts, stops = self._sorted.searchsorted(lowest[own]), self._sorted.searchsorted(highest[own], side="right")
-        costs = (stops - starts) * BYTES_PER_ENTRY
-        costs[run_starts(node[own])] += self.n_rows
-        for chunk in slices_by_cost(costs, BYTES_PER_CHUNK):
-            numbers, lines = np.unique(node[own[chunk]], return_inverse=True)
-            weights = self._weights(nodes.only(numbers), self._members(nodes.only(numbers), history))
-            yield self._in_ranges(weights, lines, starts[chunk], stops[chunk], own[chunk])
+        in_nodes = (nodes.row_shares * len(self.values)).astype(np.int64)
+        by_row = (in_nodes < np.bincount(node[own], stops - starts, len(in_nodes)))[node[own]]
+        costs, firsts = np.where(by_row, 0, stops - starts) * BYTES_PER_ENTRY, run_starts(node[own])
+        costs[firsts] += self.n_rows // 4 + by_row[firsts] * in_nodes[node[own[firsts]]] * BYTES_PER_ENTRY
+        for chosen, visit in ((by_row, self._in_rows_and_ranges), (~by_row, self._in_ranges)):
+            places = np.flatnonzero(chosen)
+            for chunk in (places[part] for part in slices_by_cost(costs[places], BYTES_PER_CHUNK)):
+                numbers, lines = np.unique(node[own[chunk]], return_inverse=True)
+                weights = Weights(self._members(nodes.only(numbers), history), *self._samples(nodes.only(numbers)))
+                yield visit(weights, lines, starts[chunk], stops[chunk], own[chunk])
 
     def _members(self, nodes: OpenNodes, history: Sequence[Tests]) -> np.ndarray:
         """Per node a bit for every row: whether it is outside the held-out fold and follows the node's path."""
@@ -218,7 +245,14 @@ class Block:
         far_ends = sortable_pairs(features, np.where(thresholds >= 0, np.inf, -np.inf))
         bounds = np.sort(self._sorted.searchsorted([sortable_pairs(features, thresholds), far_ends], "right"), axis=0)
         distinct, places = np.unique(pair_keys(*bounds), return_inverse=True)
-        return np.array(list(map(self._owner_bits, *split_pairs(distinct))))[places]
+        return np.array(list(map(self._owners_between, *(ends.tolist() for ends in split_pairs(distinct)))))[places]
+
+    def _owners_between(self, start: int, stop: int) -> np.ndarray:
+        """The `_owner_bits` of a range. Tests with close thresholds share those of its whole stretches."""
+        first, last = start + -start % ENTRIES_PER_STRETCH, stop - stop % ENTRIES_PER_STRETCH
+        if last <= first + ENTRIES_PER_STRETCH:
+            return self._owner_bits(start, stop)
+        return self._owner_bits(start, first) | self._owner_bits(first, last) | self._owner_bits(last, stop)
 
     def _samples(self, nodes: OpenNodes) -> tuple[np.ndarray, np.ndarray]:
         """The row weights of the distinct samples that the nodes' trees are grown on, and each node's sample."""
@@ -227,14 +261,6 @@ class Block:
         _, firsts, sample_of_node = np.unique(names, return_index=True, return_inverse=True)
         return np.array([self.sample(*own) for own in recipes[["seed", "bootstrap"]][firsts].tolist()]), sample_of_node
 
-    def _weights(self, nodes: OpenNodes, members: np.ndarray) -> np.ndarray:
-        """Per node and row, how often the row counts in the node."""
-        samples, sample_of_node = self._samples(nodes)
-        weights = np.unpackbits(members, axis=1, count=self.n_rows)
-        for own, sample in zip(weights, sample_of_node):
-            own *= samples[sample]
-        return weights
-
     def _tried_columns(self, nodes: OpenNodes, width: int) -> tuple[np.ndarray, np.ndarray]:
         """(node, column) for those of the `tried_features` that have entries in this block."""
         node, feature = tried_features(nodes.recipes, nodes.keys, width)
@@ -243,13 +269,7 @@ class Block:
         return node[is_here], column[is_here]
 
     def _through_rows(self, numbers: np.ndarray, nodes: OpenNodes, members: np.ndarray, width: int) -> Visits:
-        samples, sample_of_node = self._samples(nodes)
-        filled_bytes = np.flatnonzero(members != 0)
-        byte, bit = np.divmod(np.flatnonzero(np.unpackbits(members.take(filled_bytes)).view(bool)), 8)
-        node, row = np.divmod(filled_bytes[byte] * 8 + bit, members.shape[1] * 8)
-        weights = samples[sample_of_node[node], row]
-        node, row, weights = node[weights > 0], row[weights > 0], weights[weights > 0]
-
+        node, row, weights = Weights(members, *self._samples(nodes)).listed()
         is_tried = np.zeros((len(numbers), len(self._features)), dtype=bool)
         is_tried[self._tried_columns(nodes, width)] = True
         is_tried[nodes.recipes["n_tried"] == width] = True
@@ -270,16 +290,35 @@ class Block:
         of_all = np.repeat(trying_all, len(every)), np.tile(every, len(trying_all))
         node, column = map(np.append, self._tried_columns(nodes, width), of_all)
         starts, stops = self._column_offsets[column], self._column_offsets[column + 1]
-        groups, weights = pair_keys(numbers[node], self._features[column]), self._weights(nodes, members)
+        groups, weights = pair_keys(numbers[node], self._features[column]), Weights(members, *self._samples(nodes))
         for step in slices_by_cost(stops - starts, ENTRIES_PER_STEP):
             yield self._in_ranges(weights, node[step], starts[step], stops[step], groups[step])
 
     def _in_ranges(
-        self, weights: np.ndarray, lines: np.ndarray, starts: np.ndarray, stops: np.ndarray, groups: np.ndarray
+        self, weights: Weights, lines: np.ndarray, starts: np.ndarray, stops: np.ndarray, groups: np.ndarray
     ) -> Visits:
         """Per group, the entries from its start to its stop whose rows count in its line of `weights`."""
         lengths = stops - starts
         entries = ranges(starts, lengths)
-        found = weights.take(np.repeat(lines * self.n_rows, lengths) + self.owners.take(entries))
+        owners = self.owners.take(entries)
+        places = np.repeat(lines * weights.members.shape[1], lengths)
+        places += owners >> 3
+        inside = np.flatnonzero(weights.members.take(places) << (owners.astype(np.uint8) & 7) >= 0x80)
+        n_inside = np.diff(inside.searchsorted(offsets_of(lengths)))
+        first_weights = np.repeat(weights.sample_of_node[lines] * self.n_rows, n_inside)
+        found = weights.samples.take(first_weights + owners.take(inside))
         kept = np.flatnonzero(found != 0)
-        return Visits(np.repeat(groups, lengths)[kept], entries[kept], found[kept])
+        return Visits(np.repeat(groups, n_inside).take(kept), entries.take(inside.take(kept)), found.take(kept))
+
+    def _in_rows_and_ranges(
+        self, weights: Weights, lines: np.ndarray, starts: np.ndarray, stops: np.ndarray, groups: np.ndarray
+    ) -> Visits:
+        """What `_in_ranges` gives, picked from all entries of the rows that count."""
+        node, row, found = weights.listed()
+        lengths = self._by_row.offsets[row + 1] - self._by_row.offsets[row]
+        entries = self._by_row.indices.take(ranges(self._by_row.offsets[row], lengths))
+        packed = np.sort(pair_keys(np.repeat(node, lengths), entries) << WEIGHT_BITS | np.repeat(found, lengths))
+        firsts, ends = (packed.searchsorted(pair_keys(lines, bound) << WEIGHT_BITS) for bound in (starts, stops))
+        packed = packed.take(ranges(firsts, ends - firsts))
+        _, entries = split_pairs(packed >> WEIGHT_BITS)
+        return Visits(np.repeat(groups, ends - firsts), entries, packed & (2**WEIGHT_BITS - 1))

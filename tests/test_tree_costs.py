@@ -4,11 +4,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from moodmill.arrays import SparseRows
+from moodmill.arrays import SparseRows, sortable_pairs
 from moodmill.models.trees import blocks, histograms
 from moodmill.models.trees.histograms import Histogram
-from moodmill.models.trees.recipes import ForestSettings
+from moodmill.models.trees.recipes import ForestSettings, sample_weights
 
 
 def counted(groups, codes, values):
@@ -76,3 +77,20 @@ def test_a_node_that_tries_all_features_reads_a_few_whole_columns_at_a_time():
     assert max(len(own.entries) for own in visits) < points.size / 2
     assert np.concatenate([np.unique(own.groups) for own in visits]).tolist() == list(range(70))
     np.testing.assert_array_equal(np.concatenate([own.entries for own in visits]), np.arange(points.size))
+
+
+@pytest.mark.parametrize(("highest", "bytes_per_node_and_row"), [(1.005, 1), (1.9, 3)])
+def test_ranges_of_many_small_nodes_are_read_in_little_room(highest, bytes_per_node_and_row):
+    points = 1 + np.random.default_rng(7).random((40_000, 8))
+    (block,) = blocks.Block.read(iter(stored_block(points)))
+    history = [blocks.Tests(np.arange(2**at), np.full(2**at, at), np.full(2**at, 1.5)) for at in range(7)]
+    nodes = open_nodes(128, 8, bootstrap=True)
+    ends = [sortable_pairs(np.full(128, 7), value) for value in (1.0, highest)]
+    visits, peak = with_peak_bytes(lambda: list(block.visit_ranges(nodes, history, nodes.places, *ends)))
+    assert peak < bytes_per_node_and_row * 128 * len(points)
+
+    groups, entries, weights = map(np.concatenate, zip(*visits))
+    sample = sample_weights(nodes.recipes["seed"][0], True, np.arange(len(points)))
+    rows = np.flatnonzero((points[:, 7] <= highest) & (sample > 0))
+    leaves = (points[rows, :7] > 1.5) @ 2 ** np.arange(6, -1, -1)
+    assert sorted(zip(block.owners[entries], groups, weights)) == list(zip(rows, leaves, sample[rows]))
