@@ -7,12 +7,15 @@ from it. A pair's score is (count(a_b) - min_count) * V / (count(a) * count(b)).
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.arrays import flatten_lists, places_in_runs, to_lists
 from moodmill.execution import checkpoint
 from moodmill.functions.text import adjacent_pairs, following
-from moodmill.operators.lookup import Dictionary
+from moodmill.operators.lookup import ArrowStep, Dictionary
 
 MIN_COUNT = 20
 THRESHOLD = 10.0
@@ -73,15 +76,24 @@ def find_phrases(documents: DataFrame, min_count: int = MIN_COUNT, threshold: fl
     return occurrences.drop("row_id", "pair", "phrase").distinct()
 
 
+def _without_overlap(found_lists: pa.Array) -> pa.Array:
+    """From the `phrase`, if any, of each adjacent pair, the phrases that a scan from the left takes.
+
+    A scan that takes a phrase skips the pair after it, so it takes every other one of consecutive phrases.
+    """
+    offsets, found = flatten_lists(found_lists)
+    (phrases,) = found.flatten()
+    places = np.flatnonzero(phrases.is_valid().to_numpy(zero_copy_only=False))
+    runs = places - np.arange(len(places)) + offsets.searchsorted(places, side="right")
+    taken = places[places_in_runs(runs) % 2 == 0]
+    return to_lists(taken.searchsorted(offsets), phrases.take(taken))
+
+
 def append_known_phrases(documents: DataFrame, phrases: Dictionary) -> DataFrame:
     """One pass: append those of `phrases` that a scan from the left finds without overlap."""
-    found = phrases.look_up_each(documents, "row_id", _pair_keys(), ["phrase"])
-    # With an x for every pair that is a phrase, `replace` works from the left without overlap, just as a scan
-    # that takes a phrase skips the pair after it.
-    marks = F.array_join(F.transform("found.phrase", lambda phrase: F.when(phrase.isNull(), "-").otherwise("x")), "")
-    taken = F.split(F.replace(marks, F.lit("xx"), F.lit("x-")), "")
-    formed = F.zip_with("found.phrase", taken, lambda phrase, mark: F.when(mark == "x", phrase))
-    return found.withColumn("tokens", F.concat("tokens", F.array_compact(formed))).drop("found")
+    scan = ArrowStep(_without_overlap, "array<string>")
+    found = phrases.look_up_each(documents, "row_id", _pair_keys(), ["phrase"], scan)
+    return found.withColumn("tokens", F.concat("tokens", "found")).drop("found")
 
 
 def learn_phrases(documents: DataFrame, passes: int = N_PASSES) -> tuple[DataFrame, list[Dictionary]]:

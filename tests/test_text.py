@@ -2,13 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from moodmill.execution import local_frame
 from moodmill.functions import text
 from moodmill.functions.stemming import porter_stem
-from moodmill.operators import coherence
+from moodmill.operators import coherence, phrases
 from moodmill.operators.phrases import find_phrases, with_phrases
 from moodmill.operators.tokens import Tokenizer
 from moodmill.operators.topic_corpus import TopicCorpus
@@ -96,6 +97,13 @@ def test_overlapping_phrases_are_taken_from_the_left(spark):
     assert [row["tokens"] for row in rows] == [["ha"] * 5 + ["ha_ha"] * 2, []]
 
 
+def test_only_taken_phrases_leave_the_lookup_and_no_overlap_spans_two_documents():
+    pair_marks = "abc", "", "de-f", "-", "-gh"
+    found = pa.array([[{"phrase": own.strip("-") or None} for own in marks] for marks in pair_marks])
+    assert phrases._without_overlap(found).to_pylist() == [["a", "c"], [], ["d", "f"], [], ["g"]]
+    assert phrases._without_overlap(found[1:2]).to_pylist() == [[]]
+
+
 def test_coherence_over_long_documents_and_many_lists(spark, monkeypatch):
     monkeypatch.setattr(coherence, "LISTS_PER_SCAN", 4)
     generator, words = random.Random(3), [f"w{place}" for place in range(150)]
