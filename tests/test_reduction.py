@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from moodmill.operators.reduction import MOST_COLLECTED_PARTS, sum_over_partitions
+from moodmill.operators.reduction import MOST_COLLECTED_PARTS, bundled, sum_over_partitions, unbundled
 
 
 @pytest.mark.parametrize("n_partitions", [3, MOST_COLLECTED_PARTS + 1])
@@ -19,3 +19,10 @@ def test_sums_keep_the_precision_and_shape_of_every_array(spark, n_partitions):
     sums = sum_over_partitions(spark.range(0, n_partitions, 1, n_partitions), n_partitions, summarise)
     expected = [n_partitions * singles.astype(float), n_partitions * doubles, np.array([[2.0**40 + 1]])]
     assert [own.tolist() for own in sums] == [own.tolist() for own in expected]
+
+
+def test_bundles_hold_a_whole_batch_each_and_give_it_back(spark):
+    rows = spark.range(0, 500, 1, 2).selectExpr("id", "struct(array_repeat(id / 7, int(id % 3)) AS values) AS vector")
+    bundles = bundled(rows).toArrow()
+    assert bundles.num_rows == 2
+    assert [row for batch in unbundled(bundles.to_batches()) for row in batch.to_pylist()] == rows.toArrow().to_pylist()
