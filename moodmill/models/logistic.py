@@ -65,7 +65,7 @@ def _losses(rows: DataFrame, n_tasks: int, searches: Mapping[Descent, int]) -> I
                 gradients[-1] += errors.sum(axis=0)
             return [losses, gradients]
 
-        losses, gradients = sum_over_partitions(rows, n_tasks, summarise)
+        losses, gradients = sum_over_partitions(rows, n_tasks, summarise, np.float32)
     return zip(losses, gradients.T.reshape(trials.shape).swapaxes(0, 1).astype(np.float32, order="C"))
 
 

@@ -51,12 +51,16 @@ def unbundled(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sum_over_partitions(
-    frame: DataFrame, n_partitions: int, summarise: Callable[[Iterator[pa.RecordBatch]], list[np.ndarray | None]]
+    frame: DataFrame,
+    n_partitions: int,
+    summarise: Callable[[Iterator[pa.RecordBatch]], list[np.ndarray | None]],
+    precision: type = np.float64,
 ) -> list[np.ndarray]:
     """The element-wise sums, as doubles, of the model-sized arrays that `summarise` returns for each partition.
 
     The arrays travel as short lines of numbers, without the lines that are all zero, and Spark sums them by line.
     A partition that adds nothing to an array may give None for it, as long as some other partition does not.
+    Spark's sums of single-precision arrays are collected in the given `precision`: `np.float32` halves their size.
     """
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +69,11 @@ def sum_over_partitions(
     lines = frame.mapInArrow(summarise_partition, PARTIAL_SCHEMA)
     if n_partitions > MOST_COLLECTED_PARTS:
         sums = ", ".join(f"sum(coalesce(doubles[{place}], singles[{place}]))" for place in range(VALUES_PER_LINE))
-        lines = lines.groupBy("item", "shape", "line").agg(F.expr(f"array({sums})").alias("doubles"))
+        is_single = (F.lit(precision is np.float32) & F.col("singles").isNotNull()).alias("is_single")
+        summed = lines.groupBy("item", "shape", "line", is_single).agg(F.expr(f"array({sums})").alias("sums"))
+        doubles = F.when(~F.col("is_single"), F.col("sums")).alias("doubles")
+        singles = F.when(F.col("is_single"), F.col("sums").cast("array<float>")).alias("singles")
+        lines = summed.select("item", "shape", "line", doubles, singles)
         lines = lines.sortWithinPartitions("item")
     return _add_up(lines.toArrow())
 

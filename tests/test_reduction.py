@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from moodmill.operators import reduction
 from moodmill.operators.reduction import MOST_COLLECTED_PARTS, bundled, sum_over_partitions, unbundled
 
 
@@ -26,3 +27,14 @@ def test_bundles_hold_a_whole_batch_each_and_give_it_back(spark):
     bundles = bundled(rows).toArrow()
     assert bundles.num_rows == 2
     assert [row for batch in unbundled(bundles.to_batches()) for row in batch.to_pylist()] == rows.toArrow().to_pylist()
+
+
+def test_sums_that_are_needed_in_single_precision_are_collected_at_that_size(spark, monkeypatch):
+    collected, add_up = [], reduction._add_up
+    monkeypatch.setattr(reduction, "MOST_COLLECTED_PARTS", 1)
+    monkeypatch.setattr(reduction, "_add_up", lambda lines: collected.append(lines.nbytes) or add_up(lines))
+    singles, doubles = np.random.default_rng(2).random(20_000, np.float32), np.array([1 + 2.0**-40])
+    sums = sum_over_partitions(spark.range(0, 3, 1, 3), 3, lambda batches: [doubles, singles], np.float32)
+    expected = [3 * doubles, (3 * singles.astype(float)).astype(np.float32)]
+    assert [own.tolist() for own in sums] == [own.tolist() for own in expected]
+    assert sum(collected) < 1.25 * singles.nbytes
