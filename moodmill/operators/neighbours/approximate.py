@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
@@ -25,7 +25,7 @@ from moodmill.execution import checkpoint, union_all
 from moodmill.operators.neighbours.dense import dense_screen
 from moodmill.operators.neighbours.metric import Metric, Probe
 from moodmill.operators.neighbours.shortlist import Screen, Shortlist
-from moodmill.operators.neighbours.slices import search_slices
+from moodmill.operators.neighbours.slices import SlicedSearch
 from moodmill.operators.neighbours.sparse import sparse_screen
 from moodmill.operators.neighbours.tiles import is_dense, neighbour_lists
 from moodmill.operators.ranking import first_rows
@@ -43,16 +43,19 @@ N_MIN_HASHES, BITS_PER_MIN_HASH = 3, 21
 
 # For a column of vectors, the function that gives their signatures in a tree.
 Signer = Callable[[pa.ChunkedArray], Callable[[int], np.ndarray]]
+Screener = Callable[[pa.Table, pa.Table, Metric], Screen]
 
 
 def nearly_nearest(queries: DataFrame, known: DataFrame, probe: Probe, seed: int) -> DataFrame:
     """`point` and `neighbours` for stored query and candidate points."""
     signer = _hyperplane_sides(known, seed) if is_dense(known) else _min_hashes(probe, seed)
+    screen_of = dense_screen if is_dense(known) else sparse_screen
+    slices = SlicedSearch(queries, known, neighbour_lists(known, StructField("hits", LongType())), probe.k)
     found, trees = [], range(FIRST_TREES)
     while True:
         passes = (trees[start : start + TREES_PER_PASS] for start in range(0, len(trees), TREES_PER_PASS))
-        found += [_hits(queries, known, signer, own, probe) for own in passes]
-        counted = union_all(found).groupBy("point", "neighbour").agg(F.sum("hits").alias("hits"))
+        found += [_hits(slices, signer, screen_of, own, probe) for own in passes]
+        counted = union_all(found).repartition("point").groupBy("point", "neighbour").agg(F.sum("hits").alias("hits"))
         found = [checkpoint(first_rows(counted, ["point"], ["neighbour"], probe.k).drop("place"))]
         (found_once,) = found[0].where("neighbour.distance > 0").agg(F.avg((F.col("hits") == 1).cast("int"))).first()
         log.info("After %d trees, %.1f%% of the neighbours were found once", trees.stop, 100 * (found_once or 0))
@@ -61,19 +64,21 @@ def nearly_nearest(queries: DataFrame, known: DataFrame, probe: Probe, seed: int
         trees = range(trees.stop, 2 * trees.stop)
 
 
-def _hits(queries: DataFrame, known: DataFrame, signer: Signer, trees: range, probe: Probe) -> DataFrame:
+def _hits(slices: SlicedSearch, signer: Signer, screen_of: Screener, trees: range, probe: Probe) -> DataFrame:
     """One row for each of the k nearest that the trees find for a `point`, with the number of trees that found it."""
-    ties = F.array(*(F.shiftright(F.xxhash64(F.lit(tree), "point"), 32).cast("int") for tree in trees))
-    sides = (side.withColumn("ties", ties) for side in (queries, known))
-    search = partial(_search_trees, signer, dense_screen if is_dense(known) else sparse_screen, trees, probe)
-    met = search_slices(*sides, search, neighbour_lists(known, StructField("hits", LongType())), probe.k)
+
+    def with_ties(row: Column) -> Column:
+        ties = (F.shiftright(F.xxhash64(F.lit(tree), row["point"]), 32).cast("int") for tree in trees)
+        return row.withField("ties", F.array(*ties))
+
+    met = slices.run(partial(_search_trees, signer, screen_of, trees, probe), with_ties)
     exploded = met.select("point", F.explode("neighbours").alias("found"))
     return exploded.select("point", F.col("found").dropFields("hits").alias("neighbour"), "found.hits")
 
 
 def _search_trees(
     signer: Signer,
-    screen_of: Callable[[pa.Table, pa.Table, Metric], Screen],
+    screen_of: Screener,
     trees: range,
     probe: Probe,
     queries: pa.Table,

@@ -19,7 +19,7 @@ from moodmill.operators.neighbours.approximate import nearly_nearest
 from moodmill.operators.neighbours.dense import BoxIndex, TileIndex
 from moodmill.operators.neighbours.metric import Metric, Probe
 from moodmill.operators.neighbours.shortlist import Shortlist, merge_neighbours
-from moodmill.operators.neighbours.slices import search_slices, with_radius
+from moodmill.operators.neighbours.slices import SlicedSearch, with_radius
 from moodmill.operators.neighbours.sparse import sparse_screen
 from moodmill.operators.neighbours.tiles import CellIndex, is_dense, neighbour_lists, probe_cells
 from moodmill.operators.ranking import first_rows
@@ -138,7 +138,7 @@ class NeighbourSearch:
 
     def _nearest(self, queries: DataFrame, known: DataFrame, probe: Probe) -> DataFrame:
         if not is_dense(known):
-            return search_slices(queries, known, partial(_search_sparse, probe), neighbour_lists(known), probe.k)
+            return SlicedSearch(queries, known, neighbour_lists(known), probe.k).run(partial(_search_sparse, probe))
         index, n_points = self.index, max(self.query_points.n_points, self.candidate_points.n_points)
         first = probe_cells(with_radius(queries, None, probe.k), known, n_points, index, probe)
         if isinstance(index, TileIndex):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill.arrays import run_starts
-from moodmill.execution import checkpoint, concurrently, local_frame, parallelism, task_count
+from moodmill.execution import checkpoint, concurrently, local_frame, parallelism, task_count, union_all
 from moodmill.operators.neighbours.shortlist import merge_neighbours
 from moodmill.operators.neighbours.tiles import is_dense
 
@@ -32,7 +32,10 @@ VALUES_PER_POINT = 16
 N_GROUPS = 2**12
 STAGE_GROWTH = 8
 
+# Gives the neighbour lists of some queries, which have a `radius`, among some candidates of their scope.
 TileSearch = Callable[[pa.Table, pa.Table], pa.Table]
+# Adds fields to the struct of a query or candidate as it is read, so that they are neither shuffled nor stored.
+Extension = Callable[[Column], Column]
 
 
 def _group() -> Column:
@@ -88,34 +91,63 @@ def with_radius(queries: DataFrame, so_far: DataFrame | None, k: int) -> DataFra
     return queries.join(radii, "point", "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
 
 
-def search_slices(queries: DataFrame, known: DataFrame, search: TileSearch, schema: StructType, k: int) -> DataFrame:
-    """Every query's `point` and its k nearest `neighbours`. Both sides are read several times, so should be stored.
+class SlicedSearch:
+    """Finds every query's `point` and its k nearest `neighbours`, as rows of `schema`.
 
-    `search` gives rows of `schema` for some queries, which have a `radius`, among some candidates of their scope.
+    Both sides are read several times, so should be stored.
     """
-    spark, arrow_schema = known.sparkSession, to_arrow_schema(schema)
-
-    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ours, theirs in zip(*(map(_by_scope, side) for side in batch.columns)):
-                for scope in ours.keys() & theirs.keys():
-                    yield from search(ours[scope], theirs[scope]).cast(arrow_schema).to_batches()
-
-    query_sizes, known_sizes = concurrently(spark, *(partial(_group_sizes, side) for side in (queries, known)))
-    n_asked = sum(query_sizes.values())
-    query_limit = min(max(math.ceil(n_asked / parallelism(spark)), FEWEST_VALUES_PER_SLICE), VALUES_PER_SLICE)
-    n_parts, so_far = math.ceil(max(known_sizes.values(), default=1) / VALUES_PER_SLICE), None
-    for first, stop in _stages(n_parts):
-        own = known.where(F.pmod("point.high", F.lit(n_parts)).between(first, stop - 1))
-        own_sizes = {group: size * (stop - first) / n_parts for group, size in known_sizes.items()}
-        left, right = concurrently(
-            spark,
-            partial(_sliced, with_radius(queries, so_far, k), query_sizes, query_limit, "queries"),
-            partial(_sliced, own, own_sizes, VALUES_PER_SLICE, "known"),
-        )
+
+    def __init__(self, queries: DataFrame, known: DataFrame, schema: StructType, k: int) -> None:
+        self._queries, self._known, self._schema, self._k = queries, known, schema, k
+        self._spark, self._known_slices, self._first_found = known.sparkSession, [], None
+        sizes = (partial(_group_sizes, side) for side in (queries, known))
+        self._query_sizes, self._known_sizes = concurrently(self._spark, *sizes)
+        self._n_asked = sum(self._query_sizes.values())
+
+    def run(self, search: TileSearch, extend: Extension | None = None) -> DataFrame:
+        """What `search` finds. Any later run reports only what is as close as the k-th neighbour of the first.
+
+        With that radius it needs no stages, so all later runs read the same slices and move no vector.
+        """
+        if self._first_found is not None:
+            found = self._tiles(self._bounded_queries, union_all(self._known_slices), search, extend)
+            return self._merged(found)
+        n_parts, so_far = math.ceil(max(self._known_sizes.values(), default=1) / VALUES_PER_SLICE), None
+        for first, stop in _stages(n_parts):
+            own = self._known.where(F.pmod("point.high", F.lit(n_parts)).between(first, stop - 1))
+            own_sizes = {group: size * (stop - first) / n_parts for group, size in self._known_sizes.items()}
+            left, right = concurrently(
+                self._spark,
+                partial(self._query_slices, so_far),
+                partial(_sliced, own, own_sizes, VALUES_PER_SLICE, "known"),
+            )
+            self._known_slices.append(right)
+            found = self._tiles(left, right, search, extend)
+            so_far = self._merged(found if so_far is None else found.union(so_far))
+        self._first_found = so_far
+        return so_far
+
+    @cached_property
+    def _bounded_queries(self) -> DataFrame:
+        return self._query_slices(self._first_found)
+
+    def _query_slices(self, so_far: DataFrame | None) -> DataFrame:
+        limit = min(max(math.ceil(self._n_asked / parallelism(self._spark)), FEWEST_VALUES_PER_SLICE), VALUES_PER_SLICE)
+        return _sliced(with_radius(self._queries, so_far, self._k), self._query_sizes, limit, "queries")
+
+    def _tiles(self, left: DataFrame, right: DataFrame, search: TileSearch, extend: Extension | None) -> DataFrame:
+        arrow_schema = to_arrow_schema(self._schema)
+
+        def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for ours, theirs in zip(*(map(_by_scope, side) for side in batch.columns)):
+                    for scope in ours.keys() & theirs.keys():
+                        yield from search(ours[scope], theirs[scope]).cast(arrow_schema).to_batches()
+
         tiles = left.join(right.hint("shuffle_replicate_nl"), F.arrays_overlap("groups_of_queries", "groups_of_known"))
-        found = tiles.select("queries", "known").mapInArrow(search_tiles, schema)
-        lists = found if so_far is None else found.union(so_far)
-        n_tasks = task_count(spark, n_asked, VALUES_PER_SLICE)
-        so_far = checkpoint(merge_neighbours(lists.repartition(n_tasks, "point"), k))
-    return so_far
+        sides = (F.transform(name, extend).alias(name) if extend else name for name in ("queries", "known"))
+        return tiles.select(*sides).mapInArrow(search_tiles, self._schema)
+
+    def _merged(self, lists: DataFrame) -> DataFrame:
+        n_tasks = task_count(self._spark, self._n_asked, VALUES_PER_SLICE)
+        return checkpoint(merge_neighbours(lists.repartition(n_tasks, "point"), self._k))

@@ -8,7 +8,17 @@ from moodmill import execution
 from moodmill.execution import local_frame
 from moodmill.functions.vectors import VECTOR_TYPE
 from moodmill.operators import lookup
-from moodmill.operators.neighbours import EUCLIDEAN, Metric, NeighbourSearch, dense, shortlist, slices, sparse, tiles
+from moodmill.operators.neighbours import (
+    EUCLIDEAN,
+    Metric,
+    NeighbourSearch,
+    approximate,
+    dense,
+    shortlist,
+    slices,
+    sparse,
+    tiles,
+)
 from tests import brute_force
 from tests.shuffles import shuffled_bytes
 from tests.support import rows_of
@@ -192,3 +202,14 @@ def test_approximate_classmates_over_several_slices_are_found_without_copies_per
     assert np.mean([other["distance"] <= fifth[row["id"]] for row in rows for other in row["neighbours"]]) >= 0.9
     assert all((other["id"] - row["id"]) % 2 == 0 for row in rows for other in row["neighbours"])
     assert 0 < moved < 8 * points.nbytes
+
+
+def test_further_passes_of_trees_move_no_vectors_and_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr(slices, "VALUES_PER_SLICE", 300_000)
+    points, at_once, in_passes = np.random.default_rng(0).normal(size=(1_100, 512)), [], []
+    search = NeighbourSearch.among(as_frame(spark, "dense", points), 2)
+    moved = shuffled_bytes(spark, lambda: at_once.extend(search.find(EUCLIDEAN, exact=False).drop("vector").collect()))
+    monkeypatch.setattr(approximate, "TREES_PER_PASS", 4)
+    more = shuffled_bytes(spark, lambda: in_passes.extend(search.find(EUCLIDEAN, exact=False).drop("vector").collect()))
+    assert sorted(in_passes) == sorted(at_once)
+    assert more - moved < 3 * points.nbytes
