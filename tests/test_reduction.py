@@ -1,6 +1,9 @@
 """Partial results of either precision, collected as they are or summed by Spark."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodmill.operators import reduction
@@ -38,3 +41,12 @@ def test_sums_that_are_needed_in_single_precision_are_collected_at_that_size(spa
     expected = [3 * doubles, (3 * singles.astype(float)).astype(np.float32)]
     assert [own.tolist() for own in sums] == [own.tolist() for own in expected]
     assert sum(collected) < 1.25 * singles.nbytes
+
+
+def test_a_summing_task_hands_its_memory_back_when_it_ends(monkeypatch):
+    pool, frame = Mock(), Mock()
+    monkeypatch.setattr(pa, "system_memory_pool", lambda: pool)
+    frame.mapInArrow = lambda task, schema: Mock(toArrow=lambda: pa.Table.from_batches(list(task(iter([])))))
+    (total,) = sum_over_partitions(frame, 1, lambda batches: [np.ones(3)])
+    assert total.tolist() == [1, 1, 1]
+    pool.release_unused.assert_called_once()
