@@ -19,3 +19,10 @@ def test_a_stage_shuffles_the_queries_once(spark, monkeypatch, no_broadcasts):
     points = long_sparse_points(700)
     search = NeighbourSearch.between(as_frame(spark, "sparse", points[100:]), as_frame(spark, "sparse", points[:100]), 1)
     assert 0 < copies_shuffled(spark, points, lambda: search.find(MANHATTAN)) < 2.6
+
+
+def test_a_second_metric_reads_the_slices_of_the_first(spark):
+    points = long_sparse_points(500)
+    search = NeighbourSearch.across_folds(as_frame(spark, "sparse", points), 3)
+    search.find(MANHATTAN)
+    assert 0 < copies_shuffled(spark, points, lambda: search.find(EUCLIDEAN)) < 0.5
