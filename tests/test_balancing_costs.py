@@ -1,6 +1,10 @@
 """What balancing sparse vectors shuffles and stores."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from moodmill.execution import checkpoint
@@ -22,3 +26,14 @@ def test_smote_draws_its_bases_without_moving_their_vectors(spark):
     data = nearly_balanced(spark, points)
     moved = shuffled_bytes(spark, lambda: rows.extend(synthesize(data.rows, data.width, data.sizes).collect()))
     assert len(rows) == 20 and moved / (12 * np.count_nonzero(points[:490])) < 4
+
+
+@pytest.mark.parametrize("method, most_copies", [("oversample", 0.5), ("smote", 2.1)])
+def test_balancing_does_not_store_the_original_rows_again(spark, method, most_copies):
+    points = long_sparse_points(1_000)
+    data = nearly_balanced(spark, points)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.rglob("part-*"))
+    assert data.balanced(method).sizes == {"few": 510, "many": 510}
+    added = sum(file.stat().st_size for file in set(folder.rglob("part-*")) - before)
+    assert 0 < added / (12 * np.count_nonzero(points)) < most_copies
