@@ -178,6 +178,20 @@ class Dictionary:
 
         return rows.withColumn("found", F.arrow_udf(look_up, then.result_type if then else found_type)(keys))
 
+    def replace_each(self, rows: DataFrame, row_key: str, column: str, field: str) -> DataFrame:
+        """Replace every element of the array `column` by its `field`, if it has one."""
+        if not self.is_small:
+            found = self.look_up_each(rows, row_key, F.col(column), [field])
+            replaced = F.zip_with(F.col("found")[field], column, lambda value, key: F.coalesce(value, key))
+            return found.withColumn(column, replaced).drop("found")
+        known, values = (self.entries[name].combine_chunks() for name in (self.key, field))
+
+        def replace(key_lists: pa.Array) -> pa.Array:
+            offsets, flat = flatten_lists(key_lists)
+            return to_lists(offsets, pc.coalesce(values.take(pc.index_in(flat, value_set=known)), flat))
+
+        return rows.withColumn(column, F.arrow_udf(replace, ArrayType(self.schema[field].dataType))(column))
+
     def _find_by_join(self, rows: DataFrame, row_key: str, keys: Column, fields: Sequence[str]) -> DataFrame:
         elements = rows.select(row_key, F.posexplode(keys).alias("_place", "_key"))
         entries = self.table.select(F.col(self.key).alias("_key"), *fields)

@@ -180,6 +180,9 @@ class Preparation:
         if self.config.scaling == "normalizer":
             rows = scaling.to_unit_length(rows, self.columns(NUMERIC))
         rows = self.encoder.encode(scaling.scale_columns(rows, self.spreads, self.config.scaling), "id")
+        if not self.columns(NUMERIC, FLAG, CATEGORICAL):
+            # With no expression between them, Spark tokenises, weighs and predicts in a single Python worker.
+            return rows
 
         # Gaps that were neither deleted nor filled count as 0 or as an unseen category.
         codes = {name: F.coalesce(named(code_column(name)), F.lit(UNSEEN)) for name in self.columns(CATEGORICAL)}

@@ -64,9 +64,7 @@ class Tokenizer:
         tokenized = self._drop_stop_words(tokenized, key)
         if self.word_form == STEMS:
             return tokenized.withColumn("tokens", stems("tokens"))
-        found = self.lemmas.look_up_each(tokenized, key, F.col("tokens"), ["lemma"])
-        lemmas = F.zip_with("found.lemma", "tokens", lambda lemma, token: F.coalesce(lemma, token))
-        return found.withColumn("tokens", lemmas).drop("found")
+        return self.lemmas.replace_each(tokenized, key, "tokens", "lemma")
 
     def _drop_stop_words(self, frame: DataFrame, key: str) -> DataFrame:
         if self.stop_words.is_small and self.stop_words.size <= MAX_INLINE_STOP_WORDS:

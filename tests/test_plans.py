@@ -59,3 +59,8 @@ def test_running_accuracy_windows_rows_by_bucket(spark, small_folder, plan_of):
 
 def test_topic_terms_are_looked_up_and_weighed_in_one_python_step(spark, small_folder, plan_of):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(topics.topic_corpus(spark, small_folder)))) == 1
+
+
+def test_scoring_text_takes_one_python_worker_per_task(spark, small_folder, plan_of):
+    plan = plan_of(bayes_scorer(spark, small_folder).predict(read_table(spark, small_folder, "new_reviews"), "row_id"))
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
