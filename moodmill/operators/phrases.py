@@ -7,14 +7,17 @@ from it. A pair's score is (count(a_b) - min_count) * V / (count(a) * count(b)).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.arrays import flatten_lists, places_in_runs, to_lists
-from moodmill.execution import checkpoint
-from moodmill.functions.text import adjacent_pairs, following
+from moodmill.execution import checkpoint, releasing_memory
+from moodmill.functions.text import joined_pairs, prefixed
 from moodmill.operators.lookup import ArrowStep, Dictionary
 
 MIN_COUNT = 20
@@ -27,17 +30,33 @@ def _pair_key(first: Column, second: Column) -> Column:
 
 
 def _pair_keys() -> Column:
-    return F.zip_with("tokens", following(F.col("tokens")), _pair_key)
+    """The `_pair_key` of every token and the next. Spark builds them in the worker that looks them up."""
+
+    def pair_keys(sentiments: pa.Array, token_lists: pa.Array) -> pa.Array:
+        return prefixed(sentiments, joined_pairs(token_lists, "\t"), "\t")
+
+    return F.arrow_udf(pair_keys, "array<string>")("sentiment", "tokens")
 
 
 def _tally(documents: DataFrame) -> DataFrame:
     """How often (`n`) every `spelling` occurs, and whether it is ever a single token."""
-    spellings = F.posexplode(F.concat("tokens", adjacent_pairs(F.col("tokens"), "_"))).alias("place", "spelling")
+
+    @releasing_memory
+    def count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sentiments = batch["sentiment"].dictionary_encode(null_encoding="encode")
+            for code, name in enumerate(sentiments.dictionary):
+                own = batch["tokens"].filter(pc.equal(sentiments.indices, code))
+                for is_token, lists in ((True, own), (False, joined_pairs(own, "_"))):
+                    spellings, counts = pc.value_counts(lists.flatten()).flatten()
+                    columns = [pa.repeat(name, len(counts)), spellings, counts, pa.repeat(is_token, len(counts))]
+                    yield pa.record_batch(columns, ["sentiment", "spelling", "n", "is_token"])
+
     return (
-        documents.withColumn("n_tokens", F.size("tokens"))
-        .select("sentiment", "n_tokens", spellings)
+        documents.select("sentiment", "tokens")
+        .mapInArrow(count_spellings, "sentiment string, spelling string, n bigint, is_token boolean")
         .groupBy("sentiment", "spelling")
-        .agg(F.count("*").alias("n"), F.max(F.col("place") < F.col("n_tokens")).alias("is_token"))
+        .agg(F.sum("n").alias("n"), F.max("is_token").alias("is_token"))
     )
 
 
