@@ -167,16 +167,25 @@ class Dictionary:
             joined = rows.join(self._find_by_join(rows, row_key, keys, fields), row_key, "left")
             found = F.coalesce("found", F.array().cast(found_type))
             return joined.withColumn("found", F.arrow_udf(*then)(found) if then else found)
+        find = self.finder(fields)
+
+        def look_up(key_lists: pa.Array) -> pa.Array:
+            found = find(key_lists)
+            return then.compute(found) if then else found
+
+        return rows.withColumn("found", F.arrow_udf(look_up, then.result_type if then else found_type)(keys))
+
+    def finder(self, fields: Sequence[str]) -> Callable[[pa.Array], pa.Array]:
+        """For a small dictionary, the function by which a task gets from lists of keys to what was `found`."""
         known = self.entries[self.key].combine_chunks()
         columns = [self.entries[name].combine_chunks() for name in fields]
 
-        def look_up(key_lists: pa.Array) -> pa.Array:
+        def find(key_lists: pa.Array) -> pa.Array:
             offsets, flat = flatten_lists(key_lists)
             places = pc.index_in(flat, value_set=known)
-            found = to_lists(offsets, pa.StructArray.from_arrays([c.take(places) for c in columns], fields))
-            return then.compute(found) if then else found
+            return to_lists(offsets, pa.StructArray.from_arrays([c.take(places) for c in columns], fields))
 
-        return rows.withColumn("found", F.arrow_udf(look_up, then.result_type if then else found_type)(keys))
+        return find
 
     def replace_each(self, rows: DataFrame, row_key: str, column: str, field: str) -> DataFrame:
         """Replace every element of the array `column` by its `field`, if it has one."""

@@ -7,7 +7,8 @@ from it. A pair's score is (count(a_b) - min_count) * V / (count(a) * count(b)).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.arrays import flatten_lists, places_in_runs, to_lists
+from moodmill.arrays import concat_lists, flatten_lists, places_in_runs, to_lists
 from moodmill.execution import checkpoint, releasing_memory
 from moodmill.functions.text import joined_pairs, prefixed
 from moodmill.operators.lookup import ArrowStep, Dictionary
@@ -29,13 +30,13 @@ def _pair_key(first: Column, second: Column) -> Column:
     return F.concat_ws("\t", "sentiment", first, second)
 
 
-def _pair_keys() -> Column:
-    """The `_pair_key` of every token and the next. Spark builds them in the worker that looks them up."""
+def _keys_of_pairs(sentiments: pa.Array, token_lists: pa.Array) -> pa.Array:
+    return prefixed(sentiments, joined_pairs(token_lists, "\t"), "\t")
 
-    def pair_keys(sentiments: pa.Array, token_lists: pa.Array) -> pa.Array:
-        return prefixed(sentiments, joined_pairs(token_lists, "\t"), "\t")
 
-    return F.arrow_udf(pair_keys, "array<string>")("sentiment", "tokens")
+def _pair_keys() -> Column:
+    """The `_pair_key` of every token and the next. Spark builds them in the worker that looks them up."""
+    return F.arrow_udf(_keys_of_pairs, "array<string>")("sentiment", "tokens")
 
 
 def _tally(documents: DataFrame) -> DataFrame:
@@ -115,6 +116,20 @@ def append_known_phrases(documents: DataFrame, phrases: Dictionary) -> DataFrame
     return found.withColumn("tokens", F.concat("tokens", "found")).drop("found")
 
 
+def append_learned_phrases(documents: DataFrame, learned: Sequence[Dictionary]) -> DataFrame:
+    """`append_known_phrases` for each pass in turn. With small dictionaries, one Python worker makes all passes."""
+    if not all(phrases.is_small for phrases in learned):
+        return reduce(append_known_phrases, learned, documents)
+    finders = [phrases.finder(["phrase"]) for phrases in learned]
+
+    def extend(sentiments: pa.Array, token_lists: pa.Array) -> pa.Array:
+        for find in finders:
+            token_lists = concat_lists(token_lists, _without_overlap(find(_keys_of_pairs(sentiments, token_lists))))
+        return token_lists
+
+    return documents.withColumn("tokens", F.arrow_udf(extend, "array<string>")("sentiment", "tokens"))
+
+
 def learn_phrases(documents: DataFrame, passes: int = N_PASSES) -> tuple[DataFrame, list[Dictionary]]:
     """The documents with their phrases appended to their tokens, and the phrases of each pass.
 

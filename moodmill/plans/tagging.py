@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from moodmill.functions.literals import per_class
 from moodmill.models.topics import TopicModel, dominant_topics
 from moodmill.operators.coherence import TOP_WORDS
 from moodmill.operators.lookup import Dictionary
-from moodmill.operators.phrases import append_known_phrases
+from moodmill.operators.phrases import append_learned_phrases
 from moodmill.operators.profiling import require_columns
 from moodmill.operators.tokens import Tokenizer
 from moodmill.operators.topic_corpus import TopicCorpus, topic_documents
@@ -61,7 +61,7 @@ def tag_reviews(reviews: DataFrame, score: str, text: str, trained: str, output:
         *(partial(read_dictionary, f"phrases/pass-{number}", "pair") for number in range(saved["passes"])),
     )
     documents = topic_documents(reviews, f"{trained}/word_lists", score, text).where(F.col("sentiment").isin(*models))
-    extended = reduce(append_known_phrases, phrases, documents.select("row_id", "sentiment", "tokens"))
+    extended = append_learned_phrases(documents.select("row_id", "sentiment", "tokens"), phrases)
     vectors = TopicCorpus(extended, saved["sizes"], dictionary).vectors(features=saved["weighting"])
 
     top_words = {name: list(map(" ".join, model.top_words(TOP_WORDS))) for name, model in models.items()}

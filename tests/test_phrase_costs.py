@@ -1,7 +1,10 @@
 """The steps in which phrases are counted and appended."""
 
+from functools import reduce
+
 from moodmill.execution import local_frame
 from moodmill.operators import phrases
+from moodmill.operators.lookup import Dictionary
 
 
 def as_documents(spark, texts):
@@ -20,3 +23,14 @@ def test_spellings_are_tallied_without_a_row_per_occurrence(spark, capsys):
     ]
     tally.explain()
     assert "Generate" not in capsys.readouterr().out
+
+
+def test_all_learned_passes_share_one_python_worker(spark, capsys):
+    documents = as_documents(spark, [("x", "a b c"), ("y", "a b c"), ("x", ""), ("x", "a"), ("x", "b")])
+    entries = {"pair": "x\ta\tb", "phrase": "a_b"}, {"pair": "x\tc\ta_b", "phrase": "c_a_b"}
+    learned = [Dictionary.of(local_frame(spark, [own], "pair string, phrase string"), "pair") for own in entries]
+    extended = phrases.append_learned_phrases(documents, learned)
+    extended.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert extended.collect() == reduce(phrases.append_known_phrases, learned, documents).collect()
+    assert extended.first().tokens == ["a", "b", "c", "a_b", "c_a_b"]
