@@ -17,7 +17,9 @@ def no_broadcasts(spark):
 def test_a_stage_shuffles_the_queries_once(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(slices, "VALUES_PER_SLICE", 10_000)
     points = long_sparse_points(700)
-    search = NeighbourSearch.between(as_frame(spark, "sparse", points[100:]), as_frame(spark, "sparse", points[:100]), 1)
+    search = NeighbourSearch.between(
+        as_frame(spark, "sparse", points[100:]), as_frame(spark, "sparse", points[:100]), 1
+    )
     assert 0 < copies_shuffled(spark, points, lambda: search.find(MANHATTAN)) < 2.6
 
 
