@@ -20,6 +20,7 @@ from moodmill.arrays import (
     pair_keys,
     ranges,
     run_starts,
+    segment_sums,
     slices_by_cost,
     sortable_pairs,
     sorted_distinct,
@@ -34,13 +35,13 @@ ROWS_PER_BLOCK = 100_000
 ENTRIES_PER_BLOCK = 4_000_000
 BYTES_PER_CHUNK = 2**24
 BYTES_PER_ENTRY = 16
-ENTRIES_PER_STEP = 2**18
+# Few enough for the arrays of a step to stay in the processor's cache.
+ENTRIES_PER_STEP = 2**16
 # Entries that are found through their rows have to be sorted, which pays for small nodes only.
 LARGEST_SHARE_BY_ROW = 1 / 8
 CACHED_SAMPLES = 2**8
 CACHED_TESTS = 2**11
 ENTRIES_PER_STRETCH = 2**11
-WEIGHT_BITS = 4
 # A block is stored as arrays by row, by feature and by entry. Each Spark row holds the next piece of all of them.
 BLOCK_SCHEMA = (
     "shard int, ids array<bigint>, folds array<int>, codes array<int>, row_lengths array<int>, features array<int>, "
@@ -65,7 +66,11 @@ class Blocks(NamedTuple):
     def of(cls, data: TrainingSet, n_trees: int) -> Blocks:
         (n_entries,) = data.rows.agg(F.sum(F.size("features.indices"))).first()
         n_blocks = math.ceil(max(data.n_rows / ROWS_PER_BLOCK, n_entries / ENTRIES_PER_BLOCK))
-        n_shards = min(max(parallelism(data.spark) // n_blocks, 1), n_trees)
+        cores = parallelism(data.spark)
+        if n_blocks > cores:
+            # Every pass waits for its last wave of tasks, so that wave is filled too.
+            n_blocks += -n_blocks % cores
+        n_shards = min(max(cores // n_blocks, 1), n_trees)
         block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
         rows = checkpoint(
             data.rows.select("id", "fold", data.label_code.alias("code"), "features")
@@ -106,21 +111,24 @@ class Visits(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """How often rows count in nodes: as in the node's sample if the row's bit in `members` is set, else never."""
+    """Per node a bit for every row that counts in it, and the sample that says how often."""
 
     members: np.ndarray
     samples: np.ndarray
     sample_of_node: np.ndarray
 
-    def listed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(node, row, weight) for every row that counts in a node."""
+    def listed(self) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets of the nodes in the list of all their rows, and that list."""
         filled_bytes = np.flatnonzero(self.members != 0)
         bits = np.flatnonzero(np.unpackbits(self.members.take(filled_bytes)).view(bool))
-        node, byte = (own.take(bits >> 3) for own in np.divmod(filled_bytes, self.members.shape[1]))
-        row = byte * 8 + (bits & 7)
-        weights = self.samples.take(self.sample_of_node.take(node) * self.samples.shape[1] + row)
-        kept = np.flatnonzero(weights != 0)
-        return node.take(kept), row.take(kept), weights.take(kept)
+        places = (filled_bytes << 3).take(bits >> 3) | bits & 7
+        first_places = np.arange(len(self.members) + 1) * self.members.shape[1] * 8
+        offsets = places.searchsorted(first_places)
+        return offsets, places - np.repeat(first_places[:-1], np.diff(offsets))
+
+    def of_rows(self, node: slice | np.ndarray, n_rows: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The weights of `rows`, which are `n_rows` of each `node` in turn."""
+        return self.samples.take(np.repeat(self.sample_of_node[node] * self.samples.shape[1], n_rows) + rows)
 
 
 class OwnerBits:
@@ -201,6 +209,7 @@ class Block:
         row_lengths, entries = stored_arrays(pieces, "row_lengths", "row_entries")
         self._columns = np.repeat(np.arange(len(features), dtype=np.int32), column_lengths)
         self._by_row = SparseRows(offsets_of(row_lengths), entries, self._columns[entries])
+        self._row_lengths = row_lengths
 
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -224,7 +233,7 @@ class Block:
         for chunk in slices_by_cost(costs, BYTES_PER_CHUNK):
             members = self._members(nodes.only(own[chunk]), history)
             if len(numbers := own[chunk][by_row[chunk]]):
-                yield self._through_rows(numbers, nodes.only(numbers), members[by_row[chunk]], width)
+                yield from self._through_rows(numbers, nodes.only(numbers), members[by_row[chunk]], width)
             if len(numbers := own[chunk][~by_row[chunk]]):
                 yield from self._through_columns(numbers, nodes.only(numbers), members[~by_row[chunk]], width)
 
@@ -245,8 +254,8 @@ class Block:
             places = np.flatnonzero(chosen)
             for chunk in (places[part] for part in slices_by_cost(costs[places], BYTES_PER_CHUNK)):
                 numbers, lines = np.unique(node[own[chunk]], return_inverse=True)
-                weights = Weights(self._members(nodes.only(numbers), history), *self._samples(nodes.only(numbers)))
-                yield visit(weights, lines, starts[chunk], stops[chunk], own[chunk])
+                weights = self._weights(nodes.only(numbers), self._members(nodes.only(numbers), history))
+                yield from visit(weights, lines, starts[chunk], stops[chunk], own[chunk])
 
     @cached_property
     def entry_codes(self) -> np.ndarray:
@@ -291,12 +300,16 @@ class Block:
         cuts = self._sorted.searchsorted(sortable_pairs(features, thresholds), "right")
         return np.array([np.minimum(cuts, far_ends), np.maximum(cuts, far_ends)])
 
-    def _samples(self, nodes: OpenNodes) -> tuple[np.ndarray, np.ndarray]:
-        """The row weights of the distinct samples that the nodes' trees are grown on, and each node's sample."""
+    def _weights(self, nodes: OpenNodes, members: np.ndarray) -> Weights:
+        """Narrow the nodes' `members`, in place, to the samples that their trees are grown on."""
         recipes = nodes.recipes
         names = (recipes["seed"] * 2 + 1) * recipes["bootstrap"]
         _, firsts, sample_of_node = np.unique(names, return_index=True, return_inverse=True)
-        return np.array([self.sample(*own) for own in recipes[["seed", "bootstrap"]][firsts].tolist()]), sample_of_node
+        samples = np.array([self.sample(*own) for own in recipes[["seed", "bootstrap"]][firsts].tolist()])
+        is_drawn = np.packbits(samples, axis=1)
+        for start, stop in pairwise([*run_starts(sample_of_node), len(members)]):
+            members[start:stop] &= is_drawn[sample_of_node[start]]
+        return Weights(members, samples, sample_of_node)
 
     def _tried_columns(self, nodes: OpenNodes, width: int) -> tuple[np.ndarray, np.ndarray]:
         """(node, column) for those of the `tried_features` that have entries in this block."""
@@ -305,20 +318,29 @@ class Block:
         is_here = np.append(self._features, -1)[column] == feature
         return node[is_here], column[is_here]
 
-    def _through_rows(self, numbers: np.ndarray, nodes: OpenNodes, members: np.ndarray, width: int) -> Visits:
-        node, row, weights = Weights(members, *self._samples(nodes)).listed()
+    def _rows_in_steps(self, weights: Weights) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few nodes at a time, with the node, counted from the first, and the place by row of all their entries."""
+        offsets, rows = weights.listed()
+        lengths = self._row_lengths.take(rows)
+        n_entries = segment_sums(lengths, offsets)
+        for step in slices_by_cost(n_entries, ENTRIES_PER_STEP):
+            own = slice(offsets[step.start], offsets[step.stop])
+            node = np.repeat(np.arange(step.stop - step.start), n_entries[step])
+            yield step, node, ranges(self._by_row.offsets.take(rows[own]), lengths[own])
+
+    def _through_rows(self, numbers: np.ndarray, nodes: OpenNodes, members: np.ndarray, width: int) -> Iterator[Visits]:
+        weights = self._weights(nodes, members)
         is_tried = np.zeros((len(numbers), len(self._features)), dtype=bool)
         is_tried[self._tried_columns(nodes, width)] = True
         is_tried[nodes.recipes["n_tried"] == width] = True
-        lengths = self._by_row.offsets[row + 1] - self._by_row.offsets[row]
-        stored = ranges(self._by_row.offsets[row], lengths)
-        cells = np.repeat(node * len(self._features), lengths) + self._by_row.values[stored]
-        kept = np.flatnonzero(is_tried.take(cells))
-        holders = lengths.cumsum().searchsorted(kept, side="right")
-        packed = np.sort(pair_keys(node[holders], self._by_row.indices[stored[kept]]) << WEIGHT_BITS | weights[holders])
-        node, entries = split_pairs(packed >> WEIGHT_BITS)
-        groups = pair_keys(numbers[node], self._features[self._columns[entries]])
-        return Visits(groups, entries, packed & (2**WEIGHT_BITS - 1))
+        for step, node, stored in self._rows_in_steps(weights):
+            if (nodes.recipes["n_tried"][step] < width).any():
+                kept = np.flatnonzero(is_tried[step].take(node * is_tried.shape[1] + self._by_row.values.take(stored)))
+                node, stored = node.take(kept), stored.take(kept)
+            _, entries = split_pairs(np.sort(pair_keys(node, self._by_row.indices.take(stored))))
+            n_entries = np.diff(node.searchsorted(np.arange(step.stop - step.start + 1)))
+            groups = pair_keys(numbers[step].take(node), self._features.take(self._columns.take(entries)))
+            yield Visits(groups, entries, weights.of_rows(step, n_entries, self.owners.take(entries)))
 
     def _through_columns(
         self, numbers: np.ndarray, nodes: OpenNodes, members: np.ndarray, width: int
@@ -327,35 +349,32 @@ class Block:
         of_all = np.repeat(trying_all, len(every)), np.tile(every, len(trying_all))
         node, column = map(np.append, self._tried_columns(nodes, width), of_all)
         starts, stops = self._column_offsets[column], self._column_offsets[column + 1]
-        groups, weights = pair_keys(numbers[node], self._features[column]), Weights(members, *self._samples(nodes))
-        for step in slices_by_cost(stops - starts, ENTRIES_PER_STEP):
-            yield self._in_ranges(weights, node[step], starts[step], stops[step], groups[step])
+        groups = pair_keys(numbers[node], self._features[column])
+        return self._in_ranges(self._weights(nodes, members), node, starts, stops, groups)
 
     def _in_ranges(
         self, weights: Weights, lines: np.ndarray, starts: np.ndarray, stops: np.ndarray, groups: np.ndarray
-    ) -> Visits:
+    ) -> Iterator[Visits]:
         """Per group, the entries from its start to its stop whose rows count in its line of `weights`."""
-        lengths = stops - starts
-        entries = ranges(starts, lengths)
-        owners = self.owners.take(entries)
-        places = np.repeat(lines * weights.members.shape[1], lengths)
-        places += owners >> 3
-        inside = np.flatnonzero(weights.members.take(places) << (owners.astype(np.uint8) & 7) >= 0x80)
-        n_inside = np.diff(inside.searchsorted(offsets_of(lengths)))
-        first_weights = np.repeat(weights.sample_of_node[lines] * self.n_rows, n_inside)
-        found = weights.samples.take(first_weights + owners.take(inside))
-        kept = np.flatnonzero(found != 0)
-        return Visits(np.repeat(groups, n_inside).take(kept), entries.take(inside.take(kept)), found.take(kept))
+        for step in slices_by_cost(stops - starts, ENTRIES_PER_STEP):
+            lengths = stops[step] - starts[step]
+            entries = ranges(starts[step], lengths)
+            owners = self.owners.take(entries)
+            places = np.repeat(lines[step] * weights.members.shape[1], lengths)
+            places += owners >> 3
+            inside = np.flatnonzero(weights.members.take(places) << (owners.astype(np.uint8) & 7) >= 0x80)
+            n_inside = np.diff(inside.searchsorted(offsets_of(lengths)))
+            found = weights.of_rows(lines[step], n_inside, owners.take(inside))
+            yield Visits(np.repeat(groups[step], n_inside), entries.take(inside), found)
 
     def _in_rows_and_ranges(
         self, weights: Weights, lines: np.ndarray, starts: np.ndarray, stops: np.ndarray, groups: np.ndarray
-    ) -> Visits:
-        """What `_in_ranges` gives, picked from all entries of the rows that count."""
-        node, row, found = weights.listed()
-        lengths = self._by_row.offsets[row + 1] - self._by_row.offsets[row]
-        entries = self._by_row.indices.take(ranges(self._by_row.offsets[row], lengths))
-        packed = np.sort(pair_keys(np.repeat(node, lengths), entries) << WEIGHT_BITS | np.repeat(found, lengths))
-        firsts, ends = (packed.searchsorted(pair_keys(lines, bound) << WEIGHT_BITS) for bound in (starts, stops))
-        packed = packed.take(ranges(firsts, ends - firsts))
-        _, entries = split_pairs(packed >> WEIGHT_BITS)
-        return Visits(np.repeat(groups, ends - firsts), entries, packed & (2**WEIGHT_BITS - 1))
+    ) -> Iterator[Visits]:
+        """What `_in_ranges` gives, picked from all entries of the rows that count. `lines` must ascend."""
+        for step, node, stored in self._rows_in_steps(weights):
+            own = slice(*lines.searchsorted([step.start, step.stop]))
+            pairs = np.sort(pair_keys(node, self._by_row.indices.take(stored)))
+            firsts, ends = (pairs.searchsorted(pair_keys(lines[own] - step.start, end[own])) for end in (starts, stops))
+            _, entries = split_pairs(pairs.take(ranges(firsts, ends - firsts)))
+            found = weights.of_rows(lines[own], ends - firsts, self.owners.take(entries))
+            yield Visits(np.repeat(groups[own], ends - firsts), entries, found)

@@ -17,6 +17,7 @@ from moodmill.models.trees.nodes import ANY_DEPTH, Pruning
 from moodmill.operators.sampling import NO_FOLD
 
 CRITERIA = ("gini", "entropy")
+DRAWS_PER_STEP = 2**13
 # One record per tree. Trees with the same `seed` draw the same bootstrap sample and try the same features.
 RECIPE = np.dtype(
     [
@@ -96,8 +97,12 @@ def sample_weights(seed: int, bootstrap: bool, row_ids: np.ndarray) -> np.ndarra
     if not bootstrap:
         return np.ones(len(row_ids), dtype=np.uint8)
     cumulative = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
-    draws = (_random_bits(np.array([~seed]), row_ids) >> 32).astype(np.uint32)
-    return (draws > (cumulative * 2**32).astype(np.uint32)[:, None]).sum(axis=0, dtype=np.uint8)
+    limits, weights = (cumulative * 2**32).astype(np.uint32)[:, None], np.empty(len(row_ids), dtype=np.uint8)
+    for start in range(0, len(row_ids), DRAWS_PER_STEP):
+        step = slice(start, start + DRAWS_PER_STEP)
+        draws = (_random_bits(np.array([~seed]), row_ids[step]) >> 32).astype(np.uint32)
+        weights[step] = (draws > limits).view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return weights
 
 
 def tried_features(recipes: np.ndarray, keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
