@@ -4,13 +4,16 @@ For the open nodes of a level, every block of rows counts classes per bin. Spark
 bins to a row, and tasks turn their sums into offers of splits. Bins that could hide a better split are counted again,
 more finely, until none is left. Only offers are collected.
 
+Where nodes try very many features, the exact ends of all their bins would be most of what is shuffled. The bins then
+travel *widened* to their edges, and only the two values around each chosen split are looked up.
+
 In a grid, many trees differ only in their limits and so begin alike. Their nodes are *twins* as long as they hold the
 same rows, and twins share one search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from moodmill.arrays import pair_keys, run_starts, sortable_pairs
 from moodmill.execution import broadcasting, checkpoint, releasing_memory
-from moodmill.models.trees.blocks import Block, Blocks, OpenNodes, Tests, stored_arrays
+from moodmill.models.trees.blocks import Block, Blocks, OpenNodes, Tests, Visits, stored_arrays
 from moodmill.models.trees.histograms import (
     BINS_PER_STEP,
     LINE_SCHEMA,
@@ -28,6 +31,7 @@ from moodmill.models.trees.histograms import (
     Histogram,
     Offers,
     bins_of,
+    first_bin_edges,
     in_steps,
     make_offers,
     ordered_bits,
@@ -41,6 +45,8 @@ from moodmill.operators.sampling import N_FOLDS
 
 MAX_NODE_BYTES = 2**29
 MAX_OPENED_BYTES = 2**24
+# Widening bins takes one more pass per level, which pays where nodes try more features than this.
+WIDENED_ABOVE = 2**9
 BY_MERIT = ("impurity", "feature", "low", "is_split")
 # Roots that agree in these fields of their recipes rate every split alike.
 SAME_IN_TWINS = ["seed", "held_out_fold", "bootstrap", "entropy", "n_tried"]
@@ -155,7 +161,8 @@ def _best_splits(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests]) ->
         bins = contenders.where(~F.col("is_split")).orderBy("node", *BY_MERIT).limit(most_bins)
         opened = Offers.from_arrow(bins.toArrow(), blocks.n_classes)
         if not len(opened.node):
-            return Offers.from_arrow(contenders.toArrow(), blocks.n_classes)
+            splits = Offers.from_arrow(contenders.toArrow(), blocks.n_classes)
+            return _located(blocks, nodes, history, splits) if _is_widened(nodes) and len(splits.node) else splits
         waiting = contenders.exceptAll(bins) if len(opened.node) == most_bins else contenders.where("is_split")
         with _offers(blocks, nodes, history, opened) as offers:
             contenders = _contenders(offers.union(waiting))
@@ -168,13 +175,38 @@ def _contenders(offers: DataFrame) -> DataFrame:
     return checkpoint(ranked.where("splits_ahead = 0").drop("splits_ahead"))
 
 
-@contextmanager
-def _offers(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], opened: Offers | None) -> Iterator[DataFrame]:
-    """One pass over the rows: the offers of all tried features, or those from within the `opened` bins.
+def _is_widened(nodes: OpenNodes) -> bool:
+    return bool(nodes.recipes["n_tried"].max() > WIDENED_ABOVE)
 
-    A single block has nothing to be summed with, so each of its values is a bin and its counts stay in their task.
-    """
-    width, n_classes, is_whole = blocks.width, blocks.n_classes, blocks.n_blocks == 1
+
+def _located(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], splits: Offers) -> Offers:
+    """Splits between widened bins, with the node's nearest value on either side as their `low` and `high`."""
+    ends = np.column_stack((splits.low, splits.high)).ravel()
+    stored = np.flatnonzero(ends)
+    is_low, (lowest, highest) = stored % 2 == 0, first_bin_edges(ends[stored])
+    bounds = {"low": np.where(is_low, lowest, ends[stored]), "high": np.where(is_low, ends[stored], highest)}
+    with _sharing(blocks, nodes, history, splits.only(stored // 2)._replace(**bounds)) as received:
+
+        @releasing_memory
+        def find_extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in Block.read(batches):
+                for sides, entries, _ in _visit_opened(block, *received()):
+                    values, starts = block.values[entries], run_starts(sides)
+                    extremes = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+                    yield pa.record_batch([sides[starts], *extremes], ["side", "low", "high"])
+
+        per_block = blocks.rows.mapInArrow(find_extremes, "side bigint, low double, high double")
+        found = per_block.groupBy("side").agg(F.min("low"), F.max("high")).toArrow()
+    side, lows, highs = (column.to_numpy() for column in found.columns)
+    ends[stored[side]] = np.where(is_low[side], highs, lows)
+    return splits._replace(low=ends[0::2], high=ends[1::2])
+
+
+@contextmanager
+def _sharing(
+    blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], opened: Offers | None
+) -> Iterator[Callable[[], tuple[OpenNodes, list[Tests], Offers | None]]]:
+    """Broadcast what a pass works on, and give the function by which its tasks receive that."""
     plain = tuple(nodes), list(map(tuple, history)), opened and tuple(opened)
     with broadcasting(blocks.rows.sparkSession, plain) as shared:
 
@@ -182,6 +214,18 @@ def _offers(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], opened:
             nodes, history, opened = shared.value
             return OpenNodes(*nodes), [Tests(*tests) for tests in history], opened and Offers(*opened)
 
+        yield received
+
+
+@contextmanager
+def _offers(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], opened: Offers | None) -> Iterator[DataFrame]:
+    """One pass over the rows: the offers of all tried features, or those from within the `opened` bins.
+
+    A single block has nothing to be summed with, so each of its values is a bin and its counts stay in their task.
+    """
+    width, is_whole, is_widened = blocks.width, blocks.n_blocks == 1, opened is None and _is_widened(nodes)
+    with _sharing(blocks, nodes, history, opened) as received:
+
         @releasing_memory
         def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes, history, opened = received()
@@ -190,7 +234,8 @@ def _offers(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], opened:
                     if is_whole:
                         yield make_offers(histogram, nodes, opened).to_arrow()
                     else:
-                        yield histogram.to_lines(parts_of(histogram.groups, nodes, opened, width))
+                        sent = histogram.widened() if is_widened else histogram
+                        yield sent.to_lines(parts_of(sent.groups, nodes, opened, width))
 
         @releasing_memory
         def offer_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,14 +250,18 @@ def _offers(blocks: Blocks, nodes: OpenNodes, history: Sequence[Tests], opened:
             yield lines.sortWithinPartitions("part").mapInArrow(offer_splits, OFFER_SCHEMA)
 
 
+def _visit_opened(block: Block, nodes: OpenNodes, history: Sequence[Tests], opened: Offers) -> Iterator[Visits]:
+    ends = (sortable_pairs(opened.feature, values) for values in (opened.low, opened.high))
+    return block.visit_ranges(nodes, history, opened.node, *ends)
+
+
 def _histograms(
     block: Block, nodes: OpenNodes, history: Sequence[Tests], opened: Offers | None, width: int, by_value: bool
 ) -> Iterator[Histogram]:
     if opened is None:
         visits = block.visit_features(nodes, history, width)
     else:
-        ends = (sortable_pairs(opened.feature, values) for values in (opened.low, opened.high))
-        visits = block.visit_ranges(nodes, history, opened.node, *ends)
+        visits = _visit_opened(block, nodes, history, opened)
     for groups, entries, weights in visits:
         if len(entries):
             values, codes = block.values[entries], block.entry_codes.take(entries)

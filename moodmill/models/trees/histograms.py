@@ -37,6 +37,14 @@ def ordered_bits(values: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> 63 & np.iinfo(np.int64).max)
 
 
+def first_bin_edges(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest non-zero double in each value's first bin. A non-finite value is its own edge."""
+    bits, dropped = values.view(np.int64), 2**FIRST_BIN_SHIFT - 1
+    inner, outer = (np.where(np.isfinite(values), own.view(float), values) for own in (bits & ~dropped, bits | dropped))
+    inner[inner == 0] = np.nextafter(0, values[inner == 0])
+    return np.minimum(inner, outer), np.maximum(inner, outer)
+
+
 def finer_bins(values: np.ndarray, lows: np.ndarray, highs: np.ndarray, n_values: np.ndarray) -> np.ndarray:
     """The bins of values within coarser bins that reach from `lows` to `highs` and hold `n_values` of them in turn."""
     _, span_bits = np.frexp(ordered_bits(highs) - ordered_bits(lows))
@@ -142,6 +150,11 @@ class Histogram(NamedTuple):
     def only(self, which: np.ndarray) -> Histogram:
         return Histogram(*(column.take(which, axis=-1) for column in self))
 
+    def widened(self) -> Histogram:
+        """First bins that reach from edge to edge. Unlike the values in them, edges compress to almost nothing."""
+        lows, highs = first_bin_edges(self.lows)
+        return self._replace(lows=lows, highs=highs)
+
     def with_zeros(self, nodes: OpenNodes) -> Histogram:
         """For groups that are (node, feature): add a bin for the node's rows that store no value of the feature."""
         starts = run_starts(self.groups)
